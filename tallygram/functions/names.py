@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,13 @@ SURNAME_PREFIX_LENGTH = 3
 
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
+# Lower-case Latin letters and their unaccented base. Letters with a stroke have no Unicode decomposition.
+_BASE_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xE0, 0x250))
+    if letter.islower() and len(unicodedata.normalize("NFD", letter)) > 1
+} | {"đ": "d", "ł": "l", "ø": "o"}
+
 
 def trim_name(name: Column | str) -> Column:
     """A name without the spaces and control characters at its ends."""
@@ -55,3 +64,10 @@ def normalize_name(name: Column | str) -> Column:
     """A name in lower case, without digits, and with single spaces for hyphens, periods and spaces."""
     spaced = F.translate(F.regexp_replace(name, "[0-9]", ""), "-.", "  ")
     return F.trim(F.regexp_replace(F.lower(spaced), " +", " "))
+
+
+def fold_name(name: Column | str) -> Column:
+    """The loosest form of a name: unaccented lower-case words of letters, without "Jr." and "Sr."."""
+    unmarked = F.replace(F.regexp_replace(F.lower(name), r"\p{M}", ""), F.lit("ß"), F.lit("ss"))
+    plain = F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\b[js]r\b", ""), r"\P{L}+", " "))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.operators.joins import fits_broadcast, lookup
-from tallygram.workspace import materialize, measure
+from tallygram.workspace import materialize, measure, new_folder
 
 DAMPING = 0.85
 
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moves = merged.project(f"node AS {end}", f"into AS new_{end}", "degree")
             ends = lookup(ends, moves, end, weight="degree").drop("degree")
         remaining = ends.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        graph = measure(remaining.distinct(), as_table=True)
+        graph = measure(remaining.distinct(), new_folder(edges.sparkSession, "contraction"))
 
     components = layers.pop().project("node", "into AS component")
     finished = "into"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
 from tallygram.operators.joins import lookup
-from tallygram.workspace import Measured, materialize, measure
+from tallygram.workspace import Measured, materialize, measure, new_folder
 
 _BASE = 8
 
@@ -35,7 +35,8 @@ def maximal_frequent_phrases(texts: DataFrame, min_lines: int = 10, text: str =
         "*", "transform(slice(terms, 2, size(terms)), term -> struct(0 AS n, '' AS code, 0L AS lines)) AS best"
     )
     while step > 1:
-        extended = materialize(_extend(state.where(f"size(terms) >= {step}"), step, min_lines), as_table=True)
+        extended = _extend(state.where(f"size(terms) >= {step}"), step, min_lines)
+        extended = materialize(extended, new_folder(texts.sparkSession, "phrases"))
         state = state.where(f"size(terms) < {step}").unionByName(extended)
         step //= _BASE
     found = (

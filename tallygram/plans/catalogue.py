@@ -14,6 +14,7 @@ from tallygram.plans import (
     forum,
     ingestion,
     merges,
+    models,
     names,
     reports,
     search,
@@ -23,7 +24,7 @@ from tallygram.plans import (
 
 Query = Callable[..., DataFrame]
 
-MODULES = (reports, ingestion, merges, corpus, search, names, forum, streams, estimates, formats, steps)
+MODULES = (reports, ingestion, merges, corpus, search, names, forum, streams, estimates, models, formats, steps)
 
 
 def all_queries() -> dict[str, Query]:

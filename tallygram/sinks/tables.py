@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallygram.workspace import materialize
+
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as stored.
@@ -13,5 +15,4 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFr
     With ``order``, the files in name order are sorted by those columns. Each then covers a narrow
     range of keys, and a reader that filters on the first of them skips all other files by their statistics.
     """
-    (rows.orderBy(*order) if order else rows).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize(rows.orderBy(*order) if order else rows, path)

@@ -42,18 +42,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *, as_table: bool = False) -> DataFrame:
-    """Compute ``rows`` once and continue from a reliable checkpoint of them.
+def materialize(rows: DataFrame, table: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from a reliable checkpoint, or from a new Parquet ``table`` at that path.
 
-    A checkpoint inherits the planner's size estimate, and each join multiplies estimates. Loops that join
-    their own result to itself therefore pass ``as_table``: a Parquet table starts from its real size.
+    A checkpoint is cheaper, but it inherits the planner's size estimate, and each join multiplies
+    estimates. Loops that join their own result to itself use a table, which starts from its real size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    if not as_table:
+    if table is None:
+        shared_folder(spark)
         return rows.checkpoint()
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,13 @@ class Measured:
         return replace(self, rows=self.rows.where(condition))
 
 
-def measure(rows: DataFrame, *, as_table: bool = False, **totals: str) -> Measured:
+def measure(rows: DataFrame, table: str | None = None, **totals: str) -> Measured:
     """Materialize ``rows``; the same pass counts them, sizes them and computes the SQL aggregates ``totals``."""
     row_bytes = " + ".join(_value_bytes(field) for field in rows.schema)
     metrics = {"_count": "count(1)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **totals}
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
-    stored = materialize(observed, as_table=as_table)
+    stored = materialize(observed, table)
     found = dict(observation.get)
     return Measured(stored, found.pop("_count"), found.pop("_bytes"), found)
 
