@@ -21,8 +21,21 @@ from tallygram.operators.ordering import number_rows, top_k
 from tallygram.sources.lines import name_lists, name_mentions
 from tallygram.workspace import Measured, materialize, measure
 
-# Having a co-author in common multiplies the odds that two names are one person by this much; more add less.
-COAUTHOR_ODDS = 4.0
+# The odds that two spellings are one person grow by up to this factor, with the share of the lesser one's
+# co-authors that the better one has too. A count would instead tie all prolific authors together.
+COAUTHOR_ODDS = 20.0
+
+# What the spellings in one block have in common.
+_SPELLING_RULES = {
+    "all words": "sort_array(words)",
+    "outer words": "sort_array(array(words[0], element_at(words, -1)))",
+    "initials and surname": "transform(words, word -> left(word, 1)), element_at(words, -1)",
+    "first initial and surname": "left(words[0], 1), element_at(words, -1)",
+}
+_COMPANY_RULES = {
+    "surname and a co-author": "element_at(words, -1), coauthor",
+    "first name and a co-author": "words[0], coauthor",
+}
 
 
 def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) -> tuple[DataFrame, DataFrame]:
@@ -33,8 +46,8 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     mentions = name_mentions(lines).select("line_id", "position", "name")
     names = _spellings(count_names(mentions))
     coauthors = _coauthors(lines)
-    scored = name_match.score(_with_shared_coauthors(_candidates(names, coauthors), coauthors), model_path)
-    odds = f"probability / greatest(1 - probability, 1e-9) * pow({COAUTHOR_ODDS}D, log2(1 + shared)) AS odds"
+    scored = name_match.score(_with_company(_candidates(names, coauthors), coauthors), model_path)
+    odds = f"probability / greatest(1 - probability, 1e-9) * pow({COAUTHOR_ODDS}D, company) AS odds"
     likely = scored.selectExpr("*", odds).where(f"odds / (1 + odds) >= {min_probability}D")
     links = top_k(likely, ["node_a"], [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1)
 
@@ -65,16 +78,13 @@ def _coauthors(lines: DataFrame) -> Measured:
 
 def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
     """Pairs of a spelling ``a`` and a better one ``b``: the best of each of its blocks, and all near spellings."""
-    surname = "element_at(words, -1)"
-    initials = "array_join(transform(words, word -> left(word, 1)), '')"
-    by_form = names.selectExpr(
-        "standing",
-        f"explode(array(xxhash64(1, sort_array(words)), xxhash64(2, sort_array(array(words[0], {surname}))),"
-        f" xxhash64(3, {initials}, {surname}), xxhash64(4, left(folded, 1), {surname}))) AS block",
-    )
-    by_company = lookup(coauthors.rows, names.selectExpr("name", "mentions", "standing", f"{surname} AS surname"), "name", weight="mentions")
-    by_company = by_company.selectExpr("standing", "xxhash64(5, surname, coauthor) AS block")
-    members = materialize(by_form.union(by_company))
+
+    def blocks(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
+        keys = ", ".join(f"xxhash64('{rule}', {parts})" for rule, parts in rules.items())
+        return rows.selectExpr("standing", f"explode(array({keys})) AS block")
+
+    in_company = lookup(coauthors.rows, names.select("name", "mentions", "words", "standing"), "name", weight="mentions")
+    members = materialize(blocks(names, _SPELLING_RULES).union(blocks(in_company, _COMPANY_RULES)))
     leaders = members.groupBy("block").agg(F.expr("max(standing) AS b"), F.expr("count(1) AS size"))
     in_blocks = lookup(members, leaders.where("size > 1"), "block", weight="size").selectExpr("standing AS a", "b")
 
@@ -88,11 +98,12 @@ def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
     )
 
 
-def _with_shared_coauthors(pairs: DataFrame, coauthors: Measured) -> DataFrame:
-    theirs = lookup(coauthors.rows.toDF("name_a", "coauthor"), pairs.select("name_a", "name_b"), "name_a")
-    common = lookup(theirs, coauthors.project("name AS name_b", "coauthor"), ["name_b", "coauthor"], "left_semi")
-    counts = common.groupBy("name_a", "name_b").agg(F.expr("count(1) AS shared"))
-    return pairs.join(counts, ["name_a", "name_b"], "left").fillna({"shared": 0})
+def _with_company(pairs: DataFrame, coauthors: Measured) -> DataFrame:
+    """Add ``company``: the share of the co-authors of ``name_a`` that are also co-authors of ``name_b``."""
+    theirs = lookup(pairs, coauthors.project("name AS name_a", "coauthor"), "name_a", "left")
+    others = coauthors.project("name AS name_b", "coauthor", "true AS shared")
+    checked = lookup(theirs, others, ["name_b", "coauthor"], "left")
+    return materialize(checked.groupBy(*pairs.columns).agg(F.expr("count(shared) / count(1) AS company")))
 
 
 def pairwise_quality(resolved: DataFrame, judgements: DataFrame) -> DataFrame:

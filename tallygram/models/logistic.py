@@ -3,41 +3,44 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygram import files
+from tallygram.workspace import materialize
 
 _PENALTY = 1e-3
 _PROBABILITY_BINS = 10_000
 
 
-def _vector(features: Iterable[str]) -> Column:
-    values = ", ".join(f"coalesce(double({feature}), 0D)" for feature in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+def _numbers(expressions: Iterable[str]) -> list[str]:
+    return [f"coalesce(double({expression}), 0D)" for expression in expressions]
 
 
-def fit(examples: DataFrame, features: list[str], outcome: str, path: str) -> None:
-    """Learn the boolean column ``outcome`` from the SQL expressions ``features``, and save the model."""
-    labelled = examples.select(_vector(features), F.expr(f"double({outcome}) AS label"), F.expr("1D AS weight"))
+def fit(examples: DataFrame, features: Mapping[str, str], outcome: str, path: str) -> None:
+    """Learn the boolean column ``outcome`` from named SQL expressions, and save their weights as a JSON file."""
+    alike = examples.groupBy(F.expr(f"array({', '.join(_numbers(features.values()))})"), F.expr(f"double({outcome})"))
     # Two faint, featureless examples keep the fit defined when one outcome, or both, never occurs.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        _vector("0" for _ in features), F.expr("double(id)"), F.lit(_PENALTY)
-    )
-    learner = LogisticRegression(weightCol="weight", regParam=_PENALTY, maxIter=50, tol=1e-4)
-    learner.fit(labelled.union(prior)).save(path)
-
-
-def predict(rows: DataFrame, features: list[str], path: str) -> DataFrame:
-    """Add the ``probability`` of the outcome by the saved model."""
-    model = LogisticRegressionModel.load(path).setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(rows.select("*", _vector(features)))
-    return scored.withColumn("probability", vector_to_array("probability")[1]).drop("features")
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(features)})", "id", "0.1D")
+    weighted = materialize(alike.count().union(prior).toDF("features", "label", "weight"))
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_PENALTY, tol=1e-2)
+    model = learner.fit(weighted.withColumn("features", array_to_vector(F.col("features"))))
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    files.write_text(examples.sparkSession, path, json.dumps({"intercept": model.intercept, "weights": weights}))
+
+
+def predict(rows: DataFrame, features: Mapping[str, str], path: str) -> DataFrame:
+    """Add the ``probability`` of the outcome by the saved weights."""
+    model = json.loads(files.read_text(rows.sparkSession, path))
+    if set(model["weights"]) != set(features):
+        raise ValueError(f"the model {path} was trained on other features")
+    terms = (f"{model['weights'][name]!r}D * {value}" for name, value in zip(features, _numbers(features.values())))
+    return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({model['intercept']!r}D + {' + '.join(terms)})))"))
 
 
 @dataclass(frozen=True)

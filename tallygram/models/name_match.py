@@ -24,36 +24,40 @@ _BOTH_MIDDLES = "a.middle <> '' AND b.middle <> ''"
 _SWAPPED = "(a.first = b.last OR a.last = b.first)"
 
 # Each feature is symmetric in the two names, so their order cannot matter.
-FEATURES = [
-    "a.whole = b.whole",
-    "sort_array(a.words) = sort_array(b.words)",
-    _near("whole"),
-    "a.last = b.last",
-    _near("last"),
-    "a.first = b.first AND length(a.first) > 1",
-    _near("first"),
-    f"{_near('first')} AND {_near('last')}",
-    _SAME_INITIAL,
-    _ABBREVIATED,
-    f"{_ABBREVIATED} AND {_SAME_INITIAL} AND {_near('last')}",
-    f"{_BOTH_MIDDLES} AND a.middle = b.middle",
-    f"{_BOTH_MIDDLES} AND NOT contains(a.middle, b.middle) AND NOT contains(b.middle, a.middle)",
-    _SWAPPED,
-    f"{_SWAPPED} AND left(a.first, 1) = left(b.last, 1) AND left(a.last, 1) = left(b.first, 1)",
-    "least(size(a.words), size(b.words)) = 1",
-    "least(3, size(filter(array_intersect(a.words, b.words), word -> length(word) > 1)))",
-    f"if({_near('last')}, ln(least(length(a.last), length(b.last))), 0)",
-]
+FEATURES = {
+    "equal": "a.whole = b.whole",
+    "same_words": "sort_array(a.words) = sort_array(b.words)",
+    "near": _near("whole"),
+    "equal_last": "a.last = b.last",
+    "near_last": _near("last"),
+    "near_last_length": f"if({_near('last')}, ln(least(length(a.last), length(b.last))), 0)",
+    "equal_first": "a.first = b.first AND length(a.first) > 1",
+    "near_first": _near("first"),
+    "near_first_and_last": f"{_near('first')} AND {_near('last')}",
+    "same_initial": _SAME_INITIAL,
+    "abbreviated": _ABBREVIATED,
+    "abbreviation_fits": f"{_ABBREVIATED} AND {_SAME_INITIAL} AND {_near('last')}",
+    "equal_middle": f"{_BOTH_MIDDLES} AND a.middle = b.middle",
+    "conflicting_middle": f"{_BOTH_MIDDLES} AND NOT contains(a.middle, b.middle) AND NOT contains(b.middle, a.middle)",
+    "swapped": _SWAPPED,
+    "swapped_initials": f"{_SWAPPED} AND left(a.first, 1) = left(b.last, 1) AND left(a.last, 1) = left(b.first, 1)",
+    "single_word": "least(size(a.words), size(b.words)) = 1",
+    "shared_words": "least(3, size(array_intersect(a.long_words, b.long_words)))",
+}
 
 
 def _with_parts(pairs: DataFrame) -> DataFrame:
     """Add the structs ``a`` and ``b`` that describe the folded ``name_a`` and ``name_b``."""
-    split = pairs.withColumns({side: F.split(fold_name(f"name_{side}"), " ") for side in "ab"})
     parts = (
-        "struct({0} AS words, array_join({0}, ' ') AS whole, {0}[0] AS first, element_at({0}, -1) AS last,"
-        " array_join(transform(slice({0}, 2, greatest(0, size({0}) - 2)), word -> left(word, 1)), '') AS middle)"
+        "struct(words, array_join(words, ' ') AS whole, words[0] AS first, element_at(words, -1) AS last,"
+        " filter(words, word -> length(word) > 1) AS long_words,"
+        " array_join(transform(slice(words, 2, greatest(0, size(words) - 2)), word -> left(word, 1)), '') AS middle)"
     )
-    return split.withColumns({side: F.expr(parts.format(side)) for side in "ab"})
+    for side in "ab":
+        # Coming out of a generator, the words are computed once rather than once per feature that uses them.
+        split = pairs.withColumn("words", F.explode(F.array(F.split(fold_name(f"name_{side}"), " "))))
+        pairs = split.withColumn(side, F.expr(parts)).drop("words")
+    return pairs
 
 
 def train(judgements: DataFrame, path: str) -> None:

@@ -22,7 +22,13 @@ GOOD_SCORE = 3
 # A term's success rate is pulled towards the overall rate by this many imagined posts.
 _PRIOR_POSTS = 10
 
-_FEATURES = ["evidence", "evidence / sqrt(terms + 1)", "ln(1 + title_len)", "ln(1 + body_len)", "title_len > 0"]
+_FEATURES = {
+    "evidence": "evidence",
+    "damped_evidence": "evidence / sqrt(terms)",
+    "title_length": "ln(1 + title_len)",
+    "body_length": "ln(1 + body_len)",
+    "titled": "title_len > 0",
+}
 
 # Every post holds the empty term, whose row therefore counts all posts.
 _OVERALL = {"posts": "sum(if(term = '', posts, 0))", "good": "sum(if(term = '', good, 0))"}
@@ -34,14 +40,14 @@ def train(posts: DataFrame, path: str, good_score: int = GOOD_SCORE) -> None:
     counts = held.groupBy("term").agg(F.expr("count(1) AS posts"), F.expr("count_if(well_received) AS good"))
     table = measure(counts, f"{path}/terms", **_OVERALL)
     examples = _with_evidence(held, table, posts="posts - 1", good="good - int(well_received)")
-    logistic.fit(materialize(examples), _FEATURES, "well_received", f"{path}/weights")
+    logistic.fit(examples, _FEATURES, "well_received", f"{path}/weights.json")
 
 
 def score(posts: DataFrame, path: str, good_score: int = GOOD_SCORE) -> DataFrame:
     """``post_id``, the true ``well_received`` and its predicted ``probability``, by the saved model."""
     table = measure(posts.sparkSession.read.parquet(f"{path}/terms"), **_OVERALL)
     described = _with_evidence(_terms(_texts(posts, good_score)), table, posts="posts", good="good")
-    return logistic.predict(described, _FEATURES, f"{path}/weights").select("post_id", "well_received", "probability")
+    return logistic.predict(described, _FEATURES, f"{path}/weights.json").select("post_id", "well_received", "probability")
 
 
 def _texts(posts: DataFrame, good_score: int) -> DataFrame:
@@ -51,10 +57,10 @@ def _texts(posts: DataFrame, good_score: int) -> DataFrame:
 
 def _terms(texts: DataFrame) -> DataFrame:
     terms = F.array_append(distinct_tokens(F.concat_ws(" ", "title", clean_body("body"))), "")
-    lengths = F.expr("length(title) AS title_len"), F.expr("length(body) AS body_len")
-    return texts.select("post_id", "well_received", F.inline(F.array(F.struct(*lengths, terms.alias("terms"))))).selectExpr(
-        "post_id", "well_received", "title_len", "body_len", "explode(terms) AS term"
-    )
+    parts = F.struct(F.expr("length(title) AS title_len"), F.expr("length(body) AS body_len"), terms.alias("terms"))
+    # Coming out of a generator, the lengths are computed once per post rather than once per term.
+    measured = texts.select("post_id", "well_received", F.inline(F.array(parts)))
+    return measured.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _with_evidence(held: DataFrame, table: Measured, posts: str, good: str) -> DataFrame:

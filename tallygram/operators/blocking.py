@@ -62,16 +62,15 @@ def normalized_name_blocks(mentions: DataFrame) -> DataFrame:
 def blocks_containing(mentions: DataFrame, probe: str | None) -> DataFrame:
     """The members of the blocks that hold ``probe``: none if nobody has that name, all without a probe.
 
-    The probe's keys follow from its name, so all other blocks are dropped before the shuffle.
+    The probe's keys follow from its name, so the names in neither block are dropped before the shuffle.
     """
     if probe is None:
         return block_members(mentions)
     name = F.lit(probe)
+    nearby = mentions.where((surname("name") == surname(name)) | (prefix_key("name") == prefix_key(name)))
+    found = measure(nearby.select("name", (F.col("name") == name).alias("is_probe")).distinct(), known="any(is_probe)")
     own_keys = F.col("block_key").isin(surname_key(name), prefix_key(name))
-    members = assign_blocks(mentions.select("name")).where(own_keys).distinct()
-    # One name is in two blocks at most.
-    holding = F.broadcast(members.groupBy("block_key").agg(F.bool_or(F.col("name") == name).alias("holds")))
-    return members.join(holding.where("holds"), "block_key", "left_semi")
+    return assign_blocks(found.rows.select("name")).where(own_keys & F.lit(bool(found.totals["known"])))
 
 
 def probe_blocks(mentions: DataFrame, probes: DataFrame) -> DataFrame:

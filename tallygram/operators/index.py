@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
@@ -95,13 +95,18 @@ def segmented_postings(texts: DataFrame, min_docs: int = MIN_DOCUMENTS, length:
 def positional_index(texts: DataFrame, text: str = "line", key: str = "line_id") -> DataFrame:
     """Per ``term`` and document, its ``term_freq`` and comma-joined ``positions`` from 1, in that order.
 
-    One range shuffle serves both the grouping and the order, and it splits a common term between tasks.
+    One range shuffle and one sort serve both the grouping and the order, and a common term is split between
+    tasks. A window gathers the positions because, unlike an aggregation, it keeps that order.
     """
     occurrences = texts.select(key, F.posexplode(tokens(text)).alias("place", "term"))
+    posting = Window.partitionBy("term", key).orderBy("place")
+    places = F.collect_list(F.expr("place + 1")).over(
+        posting.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     return (
         occurrences.repartitionByRange("term", key)
-        .groupBy("term", key)
-        .agg(F.expr("sort_array(collect_list(place + 1)) AS places"))
+        .withColumn("places", places)
+        .where("place + 1 = places[0]")
         .selectExpr("term", key, "size(places) AS term_freq", "array_join(places, ',') AS positions")
         .sortWithinPartitions("term", key)
     )

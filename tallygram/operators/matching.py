@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallygram.functions.edits import MAX_EDITS, edit_keys
 from tallygram.functions.names import initial_and_stem, name_words
 from tallygram.operators.graphs import connected_components
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import lookup, shuffle_width
 from tallygram.workspace import materialize
 
 # Up to this many names, comparing them directly costs less per name than forming their edit keys.
-DIRECT_COMPARISON_LIMIT = 128
+DIRECT_COMPARISON_LIMIT = 256
 
 
 def similar_names(
@@ -35,6 +35,7 @@ def similar_names(
     keys = F.when(F.col("size").isNull(), F.expr("array(0L)")).otherwise(edit_keys("name", max_edits))
     keyed = (
         lookup(grouped, large, "stem", "left", weight="size")
+        .repartition(shuffle_width(names.sparkSession), "name")
         .withColumn("edit_key", F.explode(keys))
         .selectExpr("xxhash64(stem, edit_key) AS bucket", "name", *keep)
     )

@@ -17,6 +17,9 @@ SIZES = (2, 3, 4)
 # An n-gram is frequent if it occurs more than 1,000 times.
 MIN_OCCURRENCES = 1001
 
+# In natural text, the commonest n-grams of a language each make up far more than one in this many.
+_FLOOR_ONE_IN = 1_000_000
+
 
 def expand_ngrams(
     texts: DataFrame,
@@ -91,19 +94,29 @@ def frequent_ngrams(
     frequent than its rarest word. A first pass counts words, and if the frequent ones are few enough to
     broadcast, n-grams that hold any other word are never formed.
     """
-    words = _count(texts.select(F.explode(_items(text, start)).alias("item")), "item")
-    common = measure(words.where(f"occurrences >= {min_count}").select("item"))
-    places = _places(texts, text, start)
-    if fits_broadcast(common):
-        offsets = range(max(sizes, default=1))
-        for offset in offsets:
-            known = F.broadcast(common.rows.toDF(f"common_{offset}"))
-            places = places.join(known, F.expr(f"common_{offset} = get(items, place + {offset})"), "left")
-        first_rare = " ".join(f"WHEN common_{offset} IS NULL THEN {offset}" for offset in offsets)
-        places = places.withColumn("room", F.expr(f"CASE {first_rare} ELSE {len(offsets)} END"))
+    words = _count(texts.select(F.explode(_items(text, start)).alias("ngram")), "ngram")
+    places = _made_of(_places(texts, text, start), words.where(f"occurrences >= {min_count}"), 1, sizes)
     return _count(_cut(places, sizes, start), "ngram").where(f"occurrences >= {min_count}")
 
 
+def _made_of(places: DataFrame, parts: DataFrame, width: int, sizes: Sequence[int]) -> DataFrame:
+    """End the ``room`` of each place before the first run of ``width`` items that is no ``ngram`` of ``parts``.
+
+    This only ever saves work, so it is left undone if the hashes of the parts are too many to broadcast.
+    """
+    words = ", ".join(f"split_part(ngram, ' ', {word + 1})" for word in range(width))
+    known = measure(parts.selectExpr(f"xxhash64({words}) AS part"))
+    if not fits_broadcast(known):
+        return places
+    offsets = range(max(sizes) - width + 1)
+    for offset in offsets:
+        part = f"xxhash64({', '.join(f'get(items, place + {offset + word})' for word in range(width))})"
+        probe = f"if(part_{offset - 1} IS NULL, NULL, {part})" if offset else part
+        places = places.join(F.broadcast(known.rows.toDF(f"part_{offset}")), F.expr(f"part_{offset} = {probe}"), "left")
+    first_unknown = " ".join(f"WHEN part_{offset} IS NULL THEN {offset + width - 1}" for offset in offsets)
+    return places.withColumn("room", F.expr(f"least(room, CASE {first_unknown} END)"))
+
+
 def frequency_spectrum(counts: DataFrame) -> DataFrame:
     """Per size and count: the ``ngrams`` with just that count, and ``ngrams_at_least`` that frequent.
 
@@ -174,13 +187,37 @@ def trends(texts: DataFrame, period: str, text: str = "line", min_count: int = 4
 def top_ngrams(documents: DataFrame, by: str, k: int = 100, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The ``k`` commonest n-grams of each size and group of multi-line documents, with their ``doc_freq``.
 
-    Documents are counted in a second pass, for the winners only. Carrying document ids through the
-    count of all n-grams would multiply its shuffle.
+    Documents are counted in a last pass, for the winners only. Carrying document ids through the count of
+    all n-grams would multiply its shuffle.
     """
     lines = documents.select(key, by, F.explode(physical_lines(text)).alias("line"))
-    order = [F.desc("occurrences"), "ngram"]
-    winners = top_k(count_ngrams(lines, by=[by]), [by, "n"], order, k, "freq_rank")
-    hits = lookup(expand_ngrams(lines, keep=[key, by]), winners, [by, "n", "ngram"], weight="occurrences")
-    return hits.groupBy(by, "n", "freq_rank", "ngram", "occurrences").agg(
-        F.count_distinct(key).alias("doc_freq")
-    )
+    winners = measure(_commonest(lines, by, k))
+    parts = expand_ngrams(winners.rows, "ngram", [2], start=None).distinct()
+    places = _made_of(_places(lines, "line", LINE_START, [key, by]), parts, 2, SIZES)
+    hits = lookup(_cut(places, SIZES, LINE_START, [key, by]), winners, [by, "n", "ngram"], weight="occurrences")
+    return hits.groupBy(by, "n", "freq_rank", "ngram", "occurrences").agg(F.count_distinct(key).alias("doc_freq"))
+
+
+def _commonest(lines: DataFrame, by: str, k: int) -> DataFrame:
+    """The exact top ``k`` per group and size, mostly without counting the long tail of longer n-grams.
+
+    An n-gram that occurs more often than some floor consists of bigrams that do. Only those are counted at
+    first. A group in which they fill every list is settled; the others, small ones, are counted in full.
+    """
+
+    def ranked(counts: DataFrame) -> DataFrame:
+        return top_k(counts, [by, "n"], [F.desc("occurrences"), "ngram"], k, "freq_rank")
+
+    bigrams = measure(count_ngrams(lines, sizes=[2], by=[by]), occurrences="coalesce(sum(occurrences), 0)")
+    above_floor = f"occurrences > {max(1, bigrams.totals['occurrences'] // _FLOOR_ONE_IN)}"
+    common = bigrams.rows.where(above_floor)
+    places = _made_of(_places(lines, "line", LINE_START, [by]), common.select("ngram").distinct(), 2, SIZES)
+    longer = _count(_cut(places, SIZES[1:], LINE_START, [by]), by, "n", "ngram").where(above_floor)
+    found = materialize(ranked(common.union(longer)))
+
+    settled = found.groupBy(by).count().where(f"count = {k * len(SIZES)}")
+    unsettled = measure(bigrams.rows.select(by).distinct().join(settled, by, "left_anti"))
+    if not unsettled.count:
+        return found
+    recounted = ranked(count_ngrams(lookup(lines, unsettled, by, "left_semi"), by=[by]))
+    return found.join(settled, by, "left_semi").union(recounted)

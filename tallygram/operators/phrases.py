@@ -6,8 +6,8 @@ longest frequent phrase one base-8 digit of the length at a time: it tries multi
 then adds multiples of 8, then single tokens. Passes, and rows per position, are logarithmic in the length.
 
 All occurrences of a phrase that cannot be extended to the right make the same choices, so such a phrase
-is found with its exact count. Others may be found as well, but each of those lies inside a maximal one
-and is removed at the end.
+is found with its exact count. Others are found as well, but each of those lies inside a maximal one and
+is removed at the end.
 """
 
 from __future__ import annotations
@@ -16,65 +16,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import lookup, shuffle_width
 from tallygram.workspace import Measured, materialize, measure, new_folder
 
 _BASE = 8
 
 
-def maximal_frequent_phrases(texts: DataFrame, min_lines: int = 10, text: str = "line") -> DataFrame:
+def maximal_frequent_phrases(
+    texts: DataFrame, min_lines: int = 10, text: str = "line", key: str = "line_id"
+) -> DataFrame:
     """Each ``phrase`` of ``n`` >= 2 tokens that ``min_lines`` distinct ``lines`` hold and no such phrase extends."""
-    lines = materialize(
-        texts.select(text).distinct().select(F.monotonically_increasing_id(), tokens(text)).toDF("line", "terms")
-    )
-    runs = _promising_runs(lines, min_lines)
+    distinct = texts.groupBy(text).agg(F.min(key).alias("line_id"))
+    runs = _promising_runs(_by_line(distinct).select("line_id", tokens(text).alias("terms")), min_lines)
     step = 1
     while step * _BASE <= runs.totals["longest"]:
         step *= _BASE
-    state = runs.rows.selectExpr(
-        "*", "transform(slice(terms, 2, size(terms)), term -> struct(0 AS n, '' AS code, 0L AS lines)) AS best"
-    )
+
+    # ``best`` maps a position of the run to the longest frequent phrase found there so far.
+    state = runs.rows.selectExpr("*", "CAST(NULL AS MAP<INT, STRUCT<n: INT, code: STRING>>) AS best")
     while step > 1:
-        extended = _extend(state.where(f"size(terms) >= {step}"), step, min_lines)
-        extended = materialize(extended, new_folder(texts.sparkSession, "phrases"))
-        state = state.where(f"size(terms) < {step}").unionByName(extended)
+        chosen = _longest_frequent(_trials(state.where(f"size(terms) >= {step}"), step), min_lines)
+        chosen = measure(chosen, new_folder(texts.sparkSession, "phrases"))
+        if chosen.count:
+            state = runs.rows.join(chosen.rows, "run", "left")
         step //= _BASE
-    found = (
-        _extend(state, 1, min_lines)
-        .selectExpr("terms", "best", "posexplode(best) AS (start, own)")
-        .where("own.n >= 2 AND own.n >= coalesce(get(best, start - 1).n, 0)")
-        .selectExpr("array_join(slice(terms, start + 1, own.n), ' ') AS phrase", "own.n", "own.lines")
-    )
-    return _uncontained(materialize(found.distinct()))
+    return _uncontained(materialize(_spell_out(_frequent(_trials(state, 1), min_lines), runs.rows)))
+
+
+def _by_line(rows: DataFrame) -> DataFrame:
+    """Partition rows by line before they are exploded, so that counting each line once needs no shuffle."""
+    return rows.repartition(shuffle_width(rows.sparkSession), "line_id")
 
 
-def _adjacent(rows: DataFrame, *keep: str) -> DataFrame:
+def _adjacent(rows: DataFrame, key: str) -> DataFrame:
     """Each ``pair`` of neighbouring ``terms`` with its ``start``."""
     return rows.selectExpr("*", "posexplode(slice(terms, 2, size(terms))) AS (start, second)").selectExpr(
-        *keep, "start", "concat(terms[start], ' ', second) AS pair"
+        key, "start", "xxhash64(terms[start], second) AS pair"
     )
 
 
-def _frequent(rows: DataFrame, keys: list[str], min_lines: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count_distinct("line").alias("lines")).where(f"lines >= {min_lines}")
-
-
 def _promising_runs(lines: DataFrame, min_lines: int) -> Measured:
-    """Cut the lines between every two tokens that are not a frequent pair; no frequent phrase spans a cut."""
-    pairs = _adjacent(lines.repartition("line"), "line")
-    counts = pairs.select("line", "pair").distinct().groupBy("pair").agg(F.expr("count(1) AS lines"))
-    kept = lookup(pairs, counts.where(f"lines >= {min_lines}"), "pair", "left_semi", weight="lines")
-    island = F.col("start") - F.row_number().over(Window.partitionBy("line").orderBy("start"))
+    """Cut the lines between every two tokens that are not a frequent pair; no frequent phrase spans a cut.
+
+    Lines that are left with the same runs become one, with its number of ``copies``.
+    """
+    pairs = _adjacent(lines, "line_id")
+    counts = pairs.select("line_id", "pair").distinct().groupBy("pair").count().where(f"count >= {min_lines}")
+    cuts = lookup(pairs, counts, "pair", "left_anti", weight="count").groupBy("line_id").agg(
+        F.expr("sort_array(collect_list(start + 1)) AS cuts")
+    )
+    # Inside a lambda, slice would copy the whole line for every piece.
+    piece = "transform(sequence(start, coalesce(get(starts, at + 1), size(terms)) - 1), place -> get(terms, place))"
+    pieces = f"if(size(terms) > 1, transform(starts, (start, at) -> {piece}), array())"
     runs = (
-        kept.withColumn("run", island)
-        .groupBy("line", "run")
-        .agg(F.expr("sort_array(collect_list(struct(start, pair))).pair AS pairs"))
-        .selectExpr(
-            "line",
-            "run",
-            "concat(array(substring_index(pairs[0], ' ', 1)),"
-            " transform(pairs, pair -> substring_index(pair, ' ', -1))) AS terms",
-        )
+        lines.join(cuts.hint("merge"), "line_id", "left")
+        .selectExpr("*", "concat(array(0), coalesce(cuts, array())) AS starts")
+        .groupBy(F.expr(f"filter({pieces}, piece -> size(piece) > 1) AS runs"))
+        .agg(F.expr("min(line_id) AS line_id"), F.expr("count(1) AS copies"))
+        .selectExpr("line_id", "copies", "explode(runs) AS terms")
+        .withColumn("run", F.monotonically_increasing_id())
     )
     return measure(runs, longest="coalesce(max(size(terms)), 0)")
 
@@ -83,52 +83,70 @@ def _with_blocks(state: DataFrame, step: int) -> DataFrame:
     """Add ``blocks``: for each position, a digest of the ``step`` tokens from there, built from shorter digests."""
     state, width = state.withColumn("blocks", F.col("terms")), 1
     while width < step:
-        parts = ", ".join(f"get(blocks, at + {part * width})" for part in range(_BASE))
-        state = state.withColumn("blocks", F.expr(f"transform(blocks, (block, at) -> md5(concat_ws(' ', {parts})))"))
+        parts = ", ".join(f"blocks[at + {part * width}]" for part in range(_BASE))
         width *= _BASE
+        digests = f"transform(sequence(0, size(terms) - {width}), at -> md5(concat_ws(' ', {parts})))"
+        state = state.withColumn("blocks", F.expr(digests))
     return state
 
 
-def _extend(state: DataFrame, step: int, min_lines: int) -> DataFrame:
-    """Lengthen the ``best`` phrase at each position by as many blocks of ``step`` tokens as keep it frequent."""
-    added = ", ".join(
-        f"if(more > {block}, get(blocks, start + own.n + {block * step}), NULL)" for block in range(_BASE - 1)
-    )
-    trials = (
-        _with_blocks(state, step)
-        .selectExpr("line", "run", "blocks", "posexplode(best) AS (start, own)")
-        .selectExpr(
-            "*", f"explode(sequence(0, least({_BASE - 1}, int((size(blocks) - start - own.n) div {step})))) AS more"
-        )
+def _trials(state: DataFrame, step: int) -> DataFrame:
+    """Each position's best phrase and its extensions by up to seven blocks: length ``n`` and identifying ``code``."""
+    added = ", ".join(f"if(more > {at}, get(blocks, start + known + {at * step}), NULL)" for at in range(_BASE - 1))
+    most = f"least({_BASE - 1}, int((size(terms) - start - known) div {step}))"
+    return (
+        _with_blocks(_by_line(state), step)
+        .selectExpr("*", f"explode(sequence(0, size(terms) - {max(2, step)})) AS start")
+        .selectExpr("*", "explode(array(best[start])) AS own")
+        .selectExpr("*", "coalesce(own.n, 0) AS known")
+        .selectExpr("*", f"explode(sequence(0, {most})) AS more")
         .selectExpr(
-            "line",
+            "line_id",
+            "copies",
             "run",
             "start",
-            f"own.n + more * {step} AS n",
+            f"known + more * {step} AS n",
             f"concat_ws(' ', own.code, {added}) AS code",
-            "if(more = 0, own.lines, NULL) AS known",
         )
+        .where("n > 1")
     )
-    frequent = _frequent(trials.where("known IS NULL AND n > 1"), ["n", "code"], min_lines)
-    best = (
-        lookup(trials, frequent, ["n", "code"], "left")
-        .selectExpr("line", "run", "start", "struct(n, code, coalesce(known, lines) AS lines) AS own")
-        .where("own.lines IS NOT NULL")
-        .repartition("line", "run")
-        .groupBy("line", "run", "start")
-        .agg(F.expr("max(own) AS own"))
-        .groupBy("line", "run")
-        .agg(F.expr("sort_array(collect_list(struct(start, own))).own AS best"))
+
+
+def _frequent(trials: DataFrame, min_lines: int) -> DataFrame:
+    """The tried phrases that enough ``lines`` hold, each with the ``run`` and ``start`` of one occurrence."""
+    example = F.expr("min(run) AS run"), F.expr("min_by(start, run) AS start")
+    per_line = trials.groupBy("line_id", "copies", "n", "code").agg(*example)
+    return per_line.groupBy("n", "code").agg(F.expr("sum(copies) AS lines"), *example).where(f"lines >= {min_lines}")
+
+
+def _longest_frequent(trials: DataFrame, min_lines: int) -> DataFrame:
+    passed = lookup(trials, _frequent(trials, min_lines), ["n", "code"], "left_semi", weight="lines")
+    return (
+        passed.groupBy("line_id", "run", "start")
+        .agg(F.expr("max(struct(n, code)) AS phrase"))
+        .groupBy("line_id", "run")
+        .agg(F.expr("map_from_entries(collect_list(struct(start, phrase))) AS best"))
+        .drop("line_id")
+    )
+
+
+def _spell_out(found: DataFrame, runs: DataFrame) -> DataFrame:
+    """The text of the phrases, except for those whose sample occurrence lies within that of another."""
+    earlier = Window.partitionBy("run").orderBy("start", F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        found.withColumn("covered", F.max(F.expr("start + n")).over(earlier))
+        .where("start + n > coalesce(covered, 0)")
+        .join(runs, "run")
+        .selectExpr("array_join(slice(terms, start + 1, n), ' ') AS phrase", "n", "lines")
     )
-    return state.drop("best").join(best.hint("merge"), ["line", "run"])
 
 
 def _uncontained(found: DataFrame) -> DataFrame:
     """The phrases that are not a part of another one."""
-    beginnings = found.groupBy(F.expr("substring_index(phrase, ' ', 2) AS pair")).agg(
-        F.expr("collect_set(n) AS lengths")
+    hosts = found.selectExpr("md5(phrase) AS host", "split(phrase, ' ') AS terms")
+    beginnings = hosts.groupBy(F.expr("xxhash64(terms[0], terms[1]) AS pair")).agg(
+        F.expr("collect_set(size(terms)) AS lengths")
     )
-    hosts = found.where("n > 2").selectExpr("md5(phrase) AS host", "split(phrase, ' ') AS terms")
     parts = (
         lookup(_adjacent(hosts, "host"), beginnings, "pair")
         .join(hosts, "host")

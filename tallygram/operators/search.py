@@ -50,20 +50,20 @@ def prepare_searches(searches: DataFrame, *, exclusions: bool = True) -> Measure
     )
 
 
-def _candidates(records: DataFrame, key: str, searches: Measured) -> DataFrame:
-    """Pair each record, which has an array of ``terms``, with the searches whose anchor is among them."""
-    anchors = F.expr("explode(array_distinct(terms)) AS anchor")
+def _candidates(records: DataFrame, key: str, searches: Measured, anchors: str) -> DataFrame:
+    """Pair each record, which has an array of ``terms``, with the searches for each of its generated ``anchors``."""
     if fits_broadcast(searches) or records.isStreaming:
-        return lookup(records.select("*", anchors), searches, "anchor")
+        return lookup(records.selectExpr("*", anchors), searches, "anchor")
     # A shuffle would copy a record's terms once per term, so only keys travel and the terms follow.
     records = records.dropDuplicates([key])
-    return lookup(records.select(key, anchors), searches, "anchor").join(records.hint("merge"), key)
+    return lookup(records.selectExpr(key, anchors), searches, "anchor").join(records.hint("merge"), key)
 
 
 def match_searches(records: DataFrame, key: str, searches: Measured) -> DataFrame:
     """One row per record and search with all ``wanted`` and no ``unwanted`` token among the record's ``terms``."""
-    matched = _candidates(records, key, searches).where(
-        "size(array_except(wanted, terms)) = 0 AND NOT arrays_overlap(unwanted, terms)"
+    matched = _candidates(records, key, searches, "explode(array_distinct(terms)) AS anchor").where(
+        "(size(wanted) = 1 OR size(array_intersect(terms, wanted)) = size(array_distinct(wanted)))"
+        " AND NOT arrays_overlap(unwanted, terms)"
     )
     return matched.drop("terms", "anchor", "wanted", "unwanted")
 
@@ -84,19 +84,16 @@ def phrase_search(
 ) -> DataFrame:
     """The texts that hold a search as a phrase: its ``hits``, the ``first_position`` and a ``snippet`` around that."""
     records = texts.select(key, tokens(text).alias("terms"))
-    candidates = _candidates(records, key, prepare_searches(searches, exclusions=False))
-    starts = "filter(sequence(1, size(terms)), at -> terms[at - 1] = wanted[0] AND slice(terms, at, size(wanted)) = wanted)"
-    first, last = f"greatest(1, starts[0] - {context})", f"starts[0] + size(wanted) - 1 + {context}"
-    return (
-        candidates.selectExpr("query_id", key, "terms", "wanted", f"explode(array({starts})) AS starts")
-        .where("size(starts) > 0")
-        .selectExpr(
-            "query_id",
-            key,
-            "size(starts) AS hits",
-            "starts[0] AS first_position",
-            f"array_join(slice(terms, {first}, {last} - {first} + 1), ' ') AS snippet",
-        )
+    prepared = prepare_searches(searches, exclusions=False)
+    first, last = f"greatest(1, start - {context})", f"start + size(wanted) - 1 + {context}"
+    hits = (
+        _candidates(records, key, prepared, "posexplode_outer(terms) AS (place, anchor)")
+        .selectExpr("*", "place + 2 - int(array_position(wanted, anchor)) AS start")
+        .where("start > 0 AND slice(terms, greatest(1, start), size(wanted)) = wanted")
+        .selectExpr("query_id", key, "start", f"array_join(slice(terms, {first}, {last} - {first} + 1), ' ') AS snippet")
+    )
+    return hits.groupBy("query_id", key).agg(
+        F.expr("int(count(1)) AS hits"), F.expr("min(start) AS first_position"), F.expr("min_by(snippet, start) AS snippet")
     )
 
 

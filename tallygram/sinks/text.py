@@ -14,8 +14,8 @@ def text_order(key: str) -> Column:
 
 
 def key_value_line() -> Column:
-    """The columns ``key`` and ``value`` with a tab between them."""
-    return F.expr(r"concat_ws('\t', string(key), string(value))")
+    """The columns ``key`` and ``value`` with a tab between them; a null is printed as nothing."""
+    return F.expr(r"concat(coalesce(string(key), ''), '\t', coalesce(string(value), ''))")
 
 
 def write_key_values(

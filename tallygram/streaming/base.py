@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallygram.sinks.deliveries import AppendTable
 from tallygram.sources.faults import QUARANTINE_SCHEMA
 
 
@@ -75,6 +76,20 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 
 
-def each_batch(rows: DataFrame, store: Callable[[str, DataFrame], object]) -> DataStreamWriter:
-    """Hand the new and changed rows of each batch to ``store``, with a delivery label for that batch."""
+def each_batch(rows: DataFrame, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:
+    """Hand the new and changed rows of each batch to ``store``, with a delivery label for that batch.
+
+    If ``rows`` are stateful, ``store`` has to compute them even when it has stored that batch before: the
+    state advances only as the rows are computed.
+    """
     return rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: store(f"batch-{number}", batch))
+
+
+def into_table(rows: DataFrame, table: AppendTable) -> DataStreamWriter:
+    """Deliver the new and changed rows of each batch to a table."""
+
+    def store(label: str, batch: DataFrame) -> None:
+        if not table.deliver(label, batch):
+            batch.write.format("noop").mode("append").save()
+
+    return each_batch(rows, store)

@@ -13,7 +13,7 @@ from tallygram.sinks.deliveries import SumTable, UpsertTable
 from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
 from tallygram.sources.faults import rejected, usable
 from tallygram.sources.tables import SCHEMAS
-from tallygram.streaming.base import StreamJob, each_batch
+from tallygram.streaming.base import StreamJob, each_batch, into_table
 
 
 class UserActivityStream(StreamJob):
@@ -83,7 +83,7 @@ class DailyPostStream(StreamJob):
             *(F.expr(f"{name}(if(late, NULL, score)) AS {name}_score") for name in ("avg", "min", "max")),
         )
         return {
-            "days": each_batch(days, self.days.deliver),
+            "days": into_table(days, self.days),
             "late_posts": self._append(stream.where(late).dropDuplicates(["post_id"]), "late_posts"),
         }
 

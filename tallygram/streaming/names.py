@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallygram.operators.blocking import assign_blocks, block_sizes
 from tallygram.sinks.deliveries import UpsertTable
 from tallygram.sources.lines import name_mentions
-from tallygram.streaming.base import StreamJob, each_batch
+from tallygram.streaming.base import StreamJob, into_table
 
 
 class NameBlockStream(StreamJob):
@@ -30,7 +30,7 @@ class NameBlockStream(StreamJob):
         tallies = assign_blocks(mentions).groupBy("block_key").agg(
             F.expr("count(1) AS mentions"), F.expr("min(received_at) AS first_seen")
         )
-        return {"members": self._append(newcomers, "members"), "tallies": each_batch(tallies, self.tallies.deliver)}
+        return {"members": self._append(newcomers, "members"), "tallies": into_table(tallies, self.tallies)}
 
     def members(self) -> DataFrame:
         """The block table: ``block_key`` and ``name``."""

@@ -16,7 +16,7 @@ from tallygram.operators.terms import distinct_terms
 from tallygram.sinks.deliveries import AppendTable, SumTable, UpsertTable
 from tallygram.sources.faults import rejected
 from tallygram.sources.lines import numbered_texts, parse_numbered_lines
-from tallygram.streaming.base import StreamJob, each_batch
+from tallygram.streaming.base import StreamJob, each_batch, into_table
 from tallygram.workspace import materialize, measure
 
 
@@ -34,7 +34,7 @@ class DocumentFrequencyStream(StreamJob):
             F.expr("min(received_at) AS first_seen"),
             F.expr("max(received_at) AS last_seen"),
         )
-        return {"frequencies": each_batch(frequencies, self.frequencies.deliver)}
+        return {"frequencies": into_table(frequencies, self.frequencies)}
 
     def result(self) -> DataFrame:
         return self.frequencies.read()

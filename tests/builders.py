@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygram.operators.joins import BROADCAST_SETTING
 from tallygram.sources.tables import LINE_SCHEMA, SCHEMAS
 
 _TYPES = {
@@ -21,6 +23,20 @@ _TYPES = {
 }
 
 
+def large_scale_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session that treats small tables as large ones: no lookup is broadcast and no partitions are merged.
+
+    Its time zone is far from UTC, which must not matter.
+    """
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    return session
+
+
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
@@ -111,3 +127,11 @@ def edit_distance(a: str, b: str) -> int:
         for j, y in enumerate(b, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
     return row[-1]
+
+
+def misspell(word: str, edits: int, chance: random.Random) -> str:
+    """A word after at most that many insertions, deletions and substitutions."""
+    for _ in range(edits):
+        at = chance.randint(0, len(word))
+        word = word[:at] + chance.choice(["", "x", "a"]) + word[at + chance.randint(0, 1) :]
+    return word

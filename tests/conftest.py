@@ -1,14 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallygram.operators.joins import BROADCAST_SETTING
 from tallygram.session import build_session
-from tests.builders import write_tables
+from tallygram.sinks.deliveries import AppendTable
+from tests.builders import large_scale_session, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -27,17 +27,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def at_scale(spark: SparkSession) -> SparkSession:
-    """A session that treats small tables as large ones: no lookup is broadcast and no partitions are merged.
-
-    Its time zone is far from UTC, which must not matter.
-    """
-    session = spark.newSession()
-    session.conf.set(BROADCAST_SETTING, "-1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "5")
-    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    return session
+    return large_scale_session(spark, partitions=5)
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +43,27 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Makes the next delivery to a table fail, before it is stored or just after."""
+
+    def arm(table: AppendTable, *, after_storing: bool = False) -> None:
+        deliver = table.deliver
+
+        def stop(label: str, rows: DataFrame) -> None:
+            monkeypatch.setattr(table, "deliver", deliver)
+            if after_storing:
+                deliver(label, rows)
+            raise OSError("stopped for the test")
+
+        monkeypatch.setattr(table, "deliver", stop)
+
+    return arm
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def tables(request: pytest.FixtureRequest) -> str:
+    """Each of the three sets of tables in turn."""
+    return request.getfixturevalue(request.param)
