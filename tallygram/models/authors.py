@@ -83,7 +83,8 @@ def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
         keys = ", ".join(f"xxhash64('{rule}', {parts})" for rule, parts in rules.items())
         return rows.selectExpr("standing", f"explode(array({keys})) AS block")
 
-    in_company = lookup(coauthors.rows, names.select("name", "mentions", "words", "standing"), "name", weight="mentions")
+    described = names.select("name", "mentions", "words", "standing")
+    in_company = lookup(coauthors.rows, described, "name", weight="mentions")
     members = materialize(blocks(names, _SPELLING_RULES).union(blocks(in_company, _COMPANY_RULES)))
     leaders = members.groupBy("block").agg(F.expr("max(standing) AS b"), F.expr("count(1) AS size"))
     in_blocks = lookup(members, leaders.where("size > 1"), "block", weight="size").selectExpr("standing AS a", "b")
@@ -93,7 +94,7 @@ def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
     return materialize(
         in_blocks.union(near)
         .where("a < b")
-        .selectExpr("a.name AS name_a", "a.node AS node_a", "b.name AS name_b", "b.node AS node_b", "b.mentions AS mentions_b")
+        .selectExpr(*(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("name", "node", "mentions")))
         .distinct()
     )
 

@@ -52,7 +52,7 @@ def term_vectors(
     if not cells.count:
         return terms.rows.selectExpr("term", "array(0F) AS vector").limit(0)
     blocks = shuffle_width(texts.sparkSession)
-    learner = ALS(rank=dimensions, maxIter=4, implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, seed=_SEED)
+    learner = ALS(rank=dimensions, maxIter=4, implicitPrefs=True, seed=_SEED).setNumBlocks(blocks)
     return learner.fit(cells.rows).userFactors.join(terms.rows, "id").selectExpr("term", "features AS vector")
 
 

@@ -26,7 +26,8 @@ def fit(examples: DataFrame, features: Mapping[str, str], outcome: str, path: st
     """Learn the boolean column ``outcome`` from named SQL expressions, and save their weights as a JSON file."""
     alike = examples.groupBy(F.expr(f"array({', '.join(_numbers(features.values()))})"), F.expr(f"double({outcome})"))
     # Two faint, featureless examples keep the fit defined when one outcome, or both, never occurs.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(features)})", "id", "0.1D")
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr(f"array_repeat(0D, {len(features)})", "id", "0.1D")
     weighted = materialize(alike.count().union(prior).toDF("features", "label", "weight"))
     learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=_PENALTY, tol=1e-2)
     model = learner.fit(weighted.withColumn("features", array_to_vector(F.col("features"))))

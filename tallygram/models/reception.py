@@ -47,7 +47,8 @@ def score(posts: DataFrame, path: str, good_score: int = GOOD_SCORE) -> DataFram
     """``post_id``, the true ``well_received`` and its predicted ``probability``, by the saved model."""
     table = measure(posts.sparkSession.read.parquet(f"{path}/terms"), **_OVERALL)
     described = _with_evidence(_terms(_texts(posts, good_score)), table, posts="posts", good="good")
-    return logistic.predict(described, _FEATURES, f"{path}/weights.json").select("post_id", "well_received", "probability")
+    scored = logistic.predict(described, _FEATURES, f"{path}/weights.json")
+    return scored.select("post_id", "well_received", "probability")
 
 
 def _texts(posts: DataFrame, good_score: int) -> DataFrame:

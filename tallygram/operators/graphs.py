@@ -64,18 +64,19 @@ def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     those are all that each step has to be compared with.
     """
     links = materialize(both_ways(edges))
-    recent = measure(origins.toDF("node").distinct().selectExpr("node", "0 AS hops"))
+    recent = measure(origins.toDF("node").distinct().selectExpr("node", "0 AS age"))
     levels = []
     for hops in count():
-        frontier = recent.where(f"hops = {hops}")
-        levels.append(frontier.rows)
+        frontier = recent.where("age = 0")
+        levels.append(frontier.rows.selectExpr("node", f"{hops} AS hops"))
         reached = lookup(links, frontier.project("node AS source"), "source", "left_semi")
         recent = measure(
-            recent.rows.union(reached.selectExpr("target", f"{hops + 1}"))
+            recent.rows.selectExpr("node", "age + 1 AS age")
+            .union(reached.selectExpr("target", "0"))
             .groupBy("node")
-            .agg(F.expr("min(hops) AS hops"))
-            .where(f"hops >= {hops}"),
-            new=f"count_if(hops > {hops})",
+            .agg(F.expr("max(age) AS age"))
+            .where("age <= 1"),
+            new="count_if(age = 0)",
         )
         if not recent.totals["new"]:
             return reduce(DataFrame.union, levels)

@@ -16,8 +16,8 @@ _SKEW_PROBE_FRACTION = 0.01
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to deal work out over: the session's shuffle partitions if it sets them, else its cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def fits_broadcast(table: Measured) -> bool:

@@ -4,6 +4,10 @@ The join is exact without comparing all pairs. With the terms of every set order
 that share ``t`` terms share at least two among the first ``size - t + 2`` of each (the extended prefix
 filter of Wang, Li and Feng, 2012). Pairs of rare terms are so selective that candidates stay few even
 when single terms no longer are.
+
+Titles made from one template would still all meet on its words. But entries of one size that agree from
+such a pair onwards are equally good for a text whose overlap begins there, so only the one with the lowest
+id takes part.
 """
 
 from __future__ import annotations
@@ -54,11 +58,7 @@ def _least_overlap(threshold: Fraction) -> str:
 
 
 def _comparable_sets(bags: DataFrame, threshold: Fraction) -> Measured:
-    """Each bag's ``size`` and those of its ``terms`` that occur on both sides, rarest first.
-
-    Catalogue entries that differ only in other terms, such as a serial number, are interchangeable and
-    collapse into the one with the lowest id.
-    """
+    """Each bag's ``size`` and those of its ``terms`` that occur on both sides, rarest first."""
     members = bags.selectExpr("bag_id", "doc_id", "split(bag, ' ') AS terms").selectExpr(
         "bag_id", "doc_id", "size(terms) AS size", "explode_outer(terms) AS term"
     )
@@ -73,32 +73,34 @@ def _comparable_sets(bags: DataFrame, threshold: Fraction) -> Measured:
         .groupBy("bag_id", "doc_id", "size")
         .agg(F.expr("sort_array(collect_list(struct(bags, term))).term AS terms"))
         .where(f"size(terms) >= {_least_overlap(threshold)}")
-        .groupBy("terms", "size", F.expr("if(doc_id IS NULL, bag_id, NULL) AS own_id"))
-        .agg(F.expr("min(bag_id) AS bag_id"), F.expr("min(doc_id) AS doc_id"))
-        .drop("own_id")
     )
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, paired_up_to: int, single_from: int) -> DataFrame:
-    pairs = (
-        "flatten(transform(slice(terms, 1, spare + 1), (term, at) ->"
-        " transform(slice(terms, at + 2, spare + 1 - at), later -> xxhash64(term, later))))"
+    """Each way in which a set's overlap with a match can begin: a ``signature`` and the place ``last`` it ends at."""
+    seconds = f"if(size <= {paired_up_to}, sequence(first + 1, spare + 1), array())"
+    alone = f"if(size >= {single_from}, array(first), array())"
+    return (
+        sets.selectExpr("*", f"size(terms) - {_least_overlap(threshold)} AS spare")
+        .selectExpr("*", "explode(sequence(0, spare)) AS first")
+        .selectExpr("*", f"explode(concat({seconds}, {alone})) AS last")
+        .selectExpr("*", "xxhash64(terms[first], get(terms, last)) AS signature")
     )
-    singles = "transform(slice(terms, 1, spare + 1), term -> xxhash64(term))"
-    both = f"concat(if(size <= {paired_up_to}, {pairs}, array()), if(size >= {single_from}, {singles}, array()))"
-    spared = sets.selectExpr("*", f"size(terms) - {_least_overlap(threshold)} AS spare")
-    return spared.selectExpr("bag_id", "size", f"explode({both}) AS signature")
 
 
 def _best_matches(sets: Measured, threshold: Fraction) -> DataFrame:
     top, bottom, limit = threshold.numerator, threshold.denominator, _LARGEST_PAIRED_SET
     probes = _signatures(sets.rows.where("doc_id IS NULL"), threshold, limit, limit + 1)
     # An entry offers each kind of signature that a probe of a matching size may use.
-    entries = _signatures(
-        sets.rows.where("doc_id IS NOT NULL"), threshold, int(limit / threshold), int(limit * threshold)
+    entries = (
+        _signatures(sets.rows.where("doc_id IS NOT NULL"), threshold, int(limit / threshold), int(limit * threshold))
+        .selectExpr("*", "md5(array_join(slice(terms, last + 1, size), ' ')) AS remainder")
+        .groupBy("signature", F.expr("size AS entry_size"), "remainder")
+        .agg(F.expr("min_by(bag_id, doc_id) AS entry_id"))
+        .drop("remainder")
     )
     candidates = (
-        lookup(probes, entries.toDF("entry_id", "entry_size", "signature"), "signature")
+        lookup(probes.select("bag_id", "size", "signature"), entries, "signature")
         .where(f"least(size, entry_size) * {bottom} >= greatest(size, entry_size) * {top}")
         .selectExpr("bag_id", "entry_id", "size + entry_size AS sizes")
         .distinct()

@@ -90,10 +90,12 @@ def phrase_search(
         _candidates(records, key, prepared, "posexplode_outer(terms) AS (place, anchor)")
         .selectExpr("*", "place + 2 - int(array_position(wanted, anchor)) AS start")
         .where("start > 0 AND slice(terms, greatest(1, start), size(wanted)) = wanted")
-        .selectExpr("query_id", key, "start", f"array_join(slice(terms, {first}, {last} - {first} + 1), ' ') AS snippet")
+        .selectExpr("*", f"array_join(slice(terms, {first}, {last} - {first} + 1), ' ') AS snippet")
     )
     return hits.groupBy("query_id", key).agg(
-        F.expr("int(count(1)) AS hits"), F.expr("min(start) AS first_position"), F.expr("min_by(snippet, start) AS snippet")
+        F.expr("int(count(1)) AS hits"),
+        F.expr("min(start) AS first_position"),
+        F.expr("min_by(snippet, start) AS snippet"),
     )
 
 

@@ -39,7 +39,8 @@ def term_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TERM_OCCURRENCES_SQL = f"""
 SELECT *, row_number() OVER w AS freq_rank, sum(occurrences) OVER w / sum(occurrences) OVER () AS coverage
-FROM (SELECT term, count(*) AS occurrences, count(DISTINCT line_id) AS doc_freq FROM {sql.ABSTRACT_TOKENS} GROUP BY term)
+FROM (SELECT term, count(*) AS occurrences, count(DISTINCT line_id) AS doc_freq
+      FROM {sql.ABSTRACT_TOKENS} GROUP BY term)
 WINDOW w AS (ORDER BY occurrences DESC, term)
 """
 
@@ -164,7 +165,8 @@ def ngram_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NGRAM_TRENDS_SQL = f"""
-WITH titles AS (SELECT post_id, title AS line, date_trunc('quarter', created_at)::DATE AS quarter_start FROM {sql.POSTS})
+WITH titles AS (
+    SELECT post_id, title AS line, date_trunc('quarter', created_at)::DATE AS quarter_start FROM {sql.POSTS})
 SELECT ngram, quarter_start, count(*) AS occurrences,
        count(*) / sum(count(*)) OVER (PARTITION BY quarter_start, n) AS share
 FROM {sql.ngrams("titles", "post_id, quarter_start")} GROUP BY ngram, n, quarter_start

@@ -26,7 +26,8 @@ def _owned_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_ngrams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How the numbers of distinct terms and n-grams grow by month, to within 5%, from stored sketches."""
     dated = _abstracts(spark, data_dir).withColumn("month_start", utc_period_start("received_at", "month"))
-    stored = write_table(sketches.distinct_ngram_sketches(dated, "month_start"), output or new_folder(spark, "sketches"))
+    monthly = sketches.distinct_ngram_sketches(dated, "month_start")
+    stored = write_table(monthly, output or new_folder(spark, "sketches"))
     growth = sketches.distinct_ngram_growth(stored, "month_start")
     return growth.withColumnRenamed("distinct_in_period", "distinct_in_month")
 
@@ -38,7 +39,8 @@ def approx_heavy_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of each owner's cleaned body lengths, to within 0.1% in rank."""
-    lengths = _owned_bodies(spark, data_dir).select("owner_user_id", F.length(clean_body("body"))).toDF("user_id", "length")
+    length = F.length(clean_body("body")).alias("length")
+    lengths = _owned_bodies(spark, data_dir).select(F.expr("owner_user_id AS user_id"), length)
     quantiles = sketches.quantiles_by_key(lengths, "user_id", "length", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return quantiles.withColumnRenamed("records", "posts")
 

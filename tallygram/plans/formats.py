@@ -87,7 +87,9 @@ def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.metrics_layout(layouts.metrics_long(statistics)).select("key", "value")
 
 
-METRICS_LONG_SQL = f"SELECT user_id || ':' || metric AS key, value FROM {sql.metrics(sql.owner_statistics('forum_posts'))}"
+METRICS_LONG_SQL = f"""
+SELECT user_id || ':' || metric AS key, value FROM {sql.metrics(sql.owner_statistics("forum_posts"))}
+"""
 
 
 def postings_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,9 @@ def ngram_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.ngram_layout(frequent).select("key", "value")
 
 
-NGRAM_REPORT_SQL = f"SELECT ngram || repeat(' ', 30 - length(ngram)) AS key, occurrences AS value FROM ({FREQUENT_NGRAMS_SQL})"
+NGRAM_REPORT_SQL = f"""
+SELECT ngram || repeat(' ', 30 - length(ngram)) AS key, occurrences AS value FROM ({FREQUENT_NGRAMS_SQL})
+"""
 
 
 def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ WITH cells AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, a.value AS x, b.value AS y
     FROM cells a JOIN cells b USING (post_id) WHERE a.feature < b.feature AND x IS NOT NULL AND y IS NOT NULL
 ), ranked AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x, (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
+    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS rank_x,
+           (rank() OVER by_y + count(*) OVER by_y) / 2 AS rank_y
     FROM points WINDOW by_x AS (PARTITION BY feature_a, feature_b ORDER BY x),
                        by_y AS (PARTITION BY feature_a, feature_b ORDER BY y))
 SELECT feature_a, feature_b, count(x) AS posts, {sql.pearson("x", "y")} AS pearson,

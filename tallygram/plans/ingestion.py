@@ -96,7 +96,8 @@ def dump_attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DUMP_ATTRIBUTE_PROFILE_SQL = f"""
-WITH records AS (SELECT dump, attrs, count(*) OVER (PARTITION BY dump) AS total FROM {_BOTH_DUMPS} WHERE opens AND closes)
+WITH records AS (
+    SELECT dump, attrs, count(*) OVER (PARTITION BY dump) AS total FROM {_BOTH_DUMPS} WHERE opens AND closes)
 SELECT dump, attribute, count(*) AS records, total - count(*) AS absent, count(*) FILTER (text = '') AS empty_values,
        count({sql.integer("text")}) AS integer_values, count(DISTINCT text) AS distinct_values,
        max(length(text)) AS max_length

@@ -113,7 +113,8 @@ WITH a AS (SELECT pair_id, {sql.trimmed("name_a")} AS name, same_person FROM nam
     SELECT rule, count(*) FILTER (same_person) AS matches, count(*) FILTER (kept AND same_person) AS matches_kept,
            count(*) FILTER (kept AND NOT same_person) AS non_matches_kept
     FROM (SELECT unnest(['s1', 's2', 'either']) AS rule)
-    LEFT JOIN (SELECT same_person, unnest(['s1', 's2', 'either']) AS rule, unnest([s1, s2, s1 OR s2]) AS kept FROM pairs)
+    LEFT JOIN (
+        SELECT same_person, unnest(['s1', 's2', 'either']) AS rule, unnest([s1, s2, s1 OR s2]) AS kept FROM pairs)
     USING (rule) GROUP BY rule)
 SELECT *, matches_kept / nullif(matches, 0) AS pair_recall,
        matches_kept / nullif(matches_kept + non_matches_kept, 0) AS pair_precision

@@ -72,7 +72,7 @@ def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATCH_WORD_SEARCH_SQL = f"""
 SELECT query_id, doc_id, count(DISTINCT line_id) AS lines
-FROM (SELECT line_id, doc_id, unnest(string_split(upper(replace(full_text, 'ß', 'ss')), ' ')) AS word FROM {sql.NUMBERED})
+FROM (SELECT *, unnest(string_split(upper(replace(full_text, 'ß', 'ss')), ' ')) AS word FROM {sql.NUMBERED})
 JOIN (SELECT query_id, unnest(string_split(upper(replace(query_text, 'ß', 'ss')), ' ')) AS word FROM search_queries)
 USING (word) WHERE word <> '' GROUP BY query_id, doc_id
 """
@@ -137,7 +137,8 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPELLING_SUGGESTIONS_SQL = f"""
-WITH indexed AS (SELECT term, count(DISTINCT line_id) AS doc_freq FROM {sql.ABSTRACT_TOKENS} GROUP BY term HAVING doc_freq > 3
+WITH indexed AS (
+    SELECT term, count(DISTINCT line_id) AS doc_freq FROM {sql.ABSTRACT_TOKENS} GROUP BY term HAVING doc_freq > 3
 ), words AS (SELECT unnest(wanted) AS word FROM {sql.SEARCHES} EXCEPT SELECT term FROM indexed
 ), near AS (
     SELECT word, term, {sql.edit_distance("word", "term")} AS distance, doc_freq

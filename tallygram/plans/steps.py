@@ -62,7 +62,8 @@ def distinct_ids_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_IDS_BY_KEY_SQL = f"""
-SELECT term, string_agg(doc_id::VARCHAR, ',' ORDER BY doc_id) AS ids, count(*) AS id_count FROM {sql.POSTINGS} GROUP BY term
+SELECT term, string_agg(doc_id::VARCHAR, ',' ORDER BY doc_id) AS ids, count(*) AS id_count
+FROM {sql.POSTINGS} GROUP BY term
 """
 
 
@@ -71,7 +72,9 @@ def sort_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.rank_within(index.postings(_numbered(spark, data_dir)), "term", "doc_id")
 
 
-SORT_WITHIN_GROUP_SQL = f"SELECT *, row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1 AS place FROM {sql.POSTINGS}"
+SORT_WITHIN_GROUP_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1 AS place FROM {sql.POSTINGS}
+"""
 
 
 def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +172,8 @@ MEAN_BY_KEY_SQL = f"SELECT user_id, sum(title_len) / count(*) AS mean FROM {_FEA
 
 def median_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median title length of each owner."""
-    return aggregates.distribution_by_key(_features(spark, data_dir), ["user_id"], "title_len").select("user_id", "median")
+    lengths = aggregates.distribution_by_key(_features(spark, data_dir), ["user_id"], "title_len")
+    return lengths.select("user_id", "median")
 
 
 MEDIAN_BY_KEY_SQL = f"SELECT user_id, median(title_len) AS median FROM {_FEATURES} GROUP BY user_id"

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygram import files
+from tallygram.operators.joins import lookup
 from tallygram.operators.ordering import top_k
 from tallygram.sinks.publish import publishing
+from tallygram.workspace import Measured
 
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER = re.compile(rf"(?P<number>[0-9]+)(?:-(?P<label>{_LABEL})|\.snapshot)")
@@ -108,6 +110,10 @@ class _KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
+    def matching(self, wanted: Measured, before: str | None = None) -> DataFrame:
+        """The rows with the keys of ``wanted``. If those are few, the table is filtered without being shuffled."""
+        return lookup(self.read(before), wanted.project(*self.keys), self.keys, "left_semi")
+
 
 class UpsertTable(_KeyedTable):
     """A table in which a delivered row replaces the earlier row with its key."""

@@ -9,7 +9,7 @@ from tallygram.operators.joins import lookup
 from tallygram.operators.ordering import number_rows
 from tallygram.workspace import materialize
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33

@@ -25,6 +25,8 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING",
 }
 
+_UNIQUE_IDS = ("line_id", "pair_id", "doc_id")
+
 # Below the first size a table is not worth spreading; above the second, per core, its scan is wide enough.
 _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES_PER_CORE = 4 << 20
@@ -42,5 +44,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
         cores = spark.sparkContext.defaultParallelism
         file_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
         if _SPREAD_FROM_BYTES <= file_bytes < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-            return table.repartition(cores, table.columns[0])
+            # Hashing a unique id spreads rows as evenly as dealing them out in turn, which needs a sort first.
+            return table.repartition(cores, *(column for column in table.columns if column in _UNIQUE_IDS))
     return table

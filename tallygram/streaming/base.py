@@ -8,16 +8,30 @@ stored once.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallygram.operators.joins import shuffle_width
 from tallygram.sinks.deliveries import AppendTable
 from tallygram.sources.faults import QUARANTINE_SCHEMA
 
+# State that is never evicted outgrows the heap. RocksDB keeps it on disk and checkpoints only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_STARTING = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
@@ -48,12 +62,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
         """Start the queries; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer)
-            .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .start()
-            for name, writer in self.writers(stream).items()
-        ]
+        writers = self.writers(stream)
+        with _state_settings(self.spark):
+            return [
+                (writer.trigger(**trigger) if trigger else writer)
+                .option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                .start()
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
@@ -76,6 +92,22 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as queries start; each keeps a copy."""
+    # Stream state is partitioned once and for all, without the adaptive sizing that batch shuffles get.
+    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    with _STARTING:
+        unset = [key for key in wanted if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def each_batch(rows: DataFrame, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand the new and changed rows of each batch to ``store``, with a delivery label for that batch.
 

@@ -14,6 +14,7 @@ from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
 from tallygram.sources.faults import rejected, usable
 from tallygram.sources.tables import SCHEMAS
 from tallygram.streaming.base import StreamJob, each_batch, into_table
+from tallygram.workspace import materialize, measure
 
 
 class UserActivityStream(StreamJob):
@@ -41,14 +42,17 @@ class UserActivityStream(StreamJob):
         return {"totals": each_batch(records, self._apply), "quarantine": self._append(rejected(parsed), "quarantine")}
 
     def _apply(self, label: str, records: DataFrame) -> None:
-        stored = self.versions.read(before=label)
-        latest = records.groupBy("post_id").agg(
-            F.expr("max(line_id) AS line_id"),
-            F.expr("max_by(user_id, line_id) AS user_id"),
-            F.expr("max_by(score, line_id) AS score"),
+        latest = measure(
+            records.groupBy("post_id").agg(
+                F.expr("max(line_id) AS line_id"),
+                F.expr("max_by(user_id, line_id) AS user_id"),
+                F.expr("max_by(score, line_id) AS score"),
+            )
         )
-        newer = latest.join(stored.selectExpr("post_id", "line_id AS stored_line"), "post_id", "left")
-        self.versions.deliver(label, newer.where("stored_line IS NULL OR line_id > stored_line").drop("stored_line"))
+        stored = materialize(self.versions.matching(latest, before=label))
+        compared = latest.rows.join(stored.selectExpr("post_id", "line_id AS stored_line"), "post_id", "left")
+        newer = compared.where("stored_line IS NULL OR line_id > stored_line").drop("stored_line")
+        self.versions.deliver(label, newer)
 
         added = self.versions.delivery(label)
         replaced = stored.join(added, "post_id", "left_semi")

@@ -20,7 +20,9 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -
     """
     spark, pending, inbox = job.spark, f"{job.folder}/pending", f"{job.folder}/inbox"
     files_per_batch = math.ceil(shuffle_width(spark) / batches)
-    ordered = archive.repartitionByRange(batches * files_per_batch, arrival, archive.columns[0])
+    # The row number breaks ties, so that rows which arrived together can still be split between tasks.
+    untied = archive.withColumn("_row", F.monotonically_increasing_id())
+    ordered = untied.repartitionByRange(batches * files_per_batch, arrival, "_row").drop("_row")
     numbered = ordered.withColumn("batch", F.expr(f"spark_partition_id() div {files_per_batch}"))
     numbered.write.partitionBy("batch").parquet(pending)
 

@@ -11,15 +11,19 @@ from datetime import timedelta
 from tests.builders import line_rows, post, utc, xml_row
 
 HUGE = 999_999_999_999_999_999
-WORDS = ["the", "The", "of", "data", "spark", "#", "a/b", "é", "é", "straße", "😀", "～", "x\vy", "x\xa0y", "43", "5"]
+WORDS = ["the", "The", "of", "data", "spark", "#", "a/b", "é"]
+WORDS += ["e\u0301", "straße", "😀", "～", "x\vy", "x\xa0y", "43", "5"]
 SEPARATORS = [" "] * 6 + ["  ", "\t", "\f", ", ", "-", "; ", "'", "[", "?!"]
-ODD_TEXTS = ["", " ", "?!.", "#", "# # #", "﻿the mark", "a\x00b", "a b\x85", "back\\slash", "w" * 300, "r1 c2 " * 1100]
+ODD_TEXTS = ["", " ", "?!.", "#", "# # #", "\ufeffthe mark", "a\x00b", "a\u2028b\x85", "back\\slash"]
+ODD_TEXTS += ["w" * 300, "r1 c2 " * 1100]
 
 
 def _texts(chance: random.Random, count: int, longest: int) -> list[str]:
     weights = [1 / rank for rank in range(1, len(WORDS) + 1)]
     return [
-        "".join(word + chance.choice(SEPARATORS) for word in chance.choices(WORDS, weights, k=chance.randint(1, longest)))
+        "".join(
+            word + chance.choice(SEPARATORS) for word in chance.choices(WORDS, weights, k=chance.randint(1, longest))
+        )
         for _ in range(count)
     ]
 
@@ -39,7 +43,8 @@ def _name_lines(chance: random.Random) -> list[str]:
     pairs = [f"{a},{b}" for a, b in zip(people[::2], people[1::2])]
     crowd = [f"A{number:03}x Costa, Zoéra T. Valdrimek" for number in range(0, 980, 7)]
     chain = ["Zoéra T. Valdrimek,N0 Far"] + [f"N{link} Far,N{link + 1} Far" for link in range(4)]
-    ragged = ["", ",", ",,,", " ", ",Eva Lund", "A,B,,", "A,B, ", "A,B,C", "\tEva  Lund\x01", '"Eva Lund"', "Solo,Solo", "1 2", "A."]
+    ragged = ["", ",", ",,,", " ", ",Eva Lund", "A,B,,", "A,B, ", "A,B,C"]
+    ragged += ["\tEva  Lund\x01", '"Eva Lund"', "Solo,Solo", "1 2", "A."]
     return pairs + crowd + chain + ragged + ["Eva\tLund,Eva\xa0Lund"]
 
 
@@ -58,13 +63,15 @@ def _post_dump(chance: random.Random) -> list[str]:
         )
         for _ in range(300)
     ]
-    broken = ['<?xml version="1.0"?>', "<posts>", "", "<row ", "<row />", '<!-- <row Id="1" /> -->', '<row Id="2" Body="cut']
+    broken = ['<?xml version="1.0"?>', "<posts>", "", "<row ", "<row />"]
+    broken += ['<!-- <row Id="1" /> -->', '<row Id="2" Body="cut']
     edges = ['\t<row Id="x" Id="9" OwnerUserId="30"\tScore="1" Score="2" score="3" ParentId="4"/> ']
     return records + broken + edges + [xml_row(Id=70, OwnerUserId=33, Score=HUGE)] * 20
 
 
 def _user_dump(chance: random.Random) -> list[str]:
-    names = [None, "", " ", "Ann", "ann", "É", "&amp;lt;", "&#39;&#x1F600;&#065;", "&#0;&#xD800;&#X41;&nbsp;&#99999999999;&"]
+    names = [None, "", " ", "Ann", "ann", "É"]
+    names += ["&amp;lt;", "&#39;&#x1F600;&#065;", "&#0;&#xD800;&#X41;&nbsp;&#99999999999;&"]
     return ["<users>", '<row Id="20" DisplayName="cut'] + [
         xml_row(
             Id=chance.choice([*range(15, 45), "021", None, "x"]),
@@ -101,7 +108,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     chance = random.Random(7)
     names = _name_lines(chance)
     judged = [name for line in names for name in line.split(",")]
-    searches = [None, "", "?!", "the", "THE", "the the", "data of", "of, DATA", "STRASSE", "sprak", "😁", "#", "w" * 299, "r1 c2 r1"]
+    searches = [None, "", "?!", "the", "THE", "the the", "data of", "of, DATA"]
+    searches += ["STRASSE", "sprak", "😁", "#", "w" * 299, "r1 c2 r1"]
     documents = [None, *ODD_TEXTS, *map("\r\n".join, zip(_texts(chance, 40, 9), _texts(chance, 40, 9)))]
     return {
         "title_lines": line_rows(ODD_TEXTS[5:] + ODD_TEXTS + _texts(chance, 200, 9) + ["The Data of Spark."] * 100),
@@ -112,7 +120,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         "user_dump": line_rows(_user_dump(chance)),
         "forum_posts": _posts(chance),
         "forum_users": [
-            (chance.randint(10, 40), chance.choice([None, "", " ", "Ann", "É"]), chance.choice([None, -5, 0, 5, 10, HUGE]))
+            (
+                chance.randint(10, 40),
+                chance.choice([None, "", " ", "Ann", "É"]),
+                chance.choice([None, -5, 0, 5, 10, HUGE]),
+            )
             for _ in range(60)
         ],
         "name_judgements": [
@@ -120,8 +132,11 @@ def odd_tables() -> dict[str, list[tuple]]:
         ]
         + [(200, "", " ", True)],
         "search_queries": [
-            (query_id, text, chance.choice([None, None, "", "spark", "43 5"])) for query_id, text in enumerate(searches * 2)
+            (query_id, text, chance.choice([None, None, "", "spark", "43 5"]))
+            for query_id, text in enumerate(searches * 2)
         ],
         "name_probes": list(enumerate([None, "", "Ana Costa", "Ana Costa", " Ana Costa", "Axel Costa", "Solo"])),
-        "documents": [(doc_id, text, chance.choice([None, "unknown", "en", "EN", ""])) for doc_id, text in enumerate(documents)],
+        "documents": [
+            (doc_id, text, chance.choice([None, "unknown", "en", "EN", ""])) for doc_id, text in enumerate(documents)
+        ],
     }

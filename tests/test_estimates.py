@@ -38,7 +38,8 @@ def test_heavy_ngrams_miss_none(spark, tables, monkeypatch):
     lines = spark.read.parquet(f"{tables}/abstract_lines.parquet").repartition(6)
     for found in (estimates.approx_heavy_ngrams(spark, tables).collect(), sketches.heavy_ngrams(lines).collect()):
         for n in (2, 3, 4):
-            counts = Counter(item for row in stored_rows(tables, "abstract_lines") for item in plain_ngrams(row["line"], n))
+            texts = (row["line"] for row in stored_rows(tables, "abstract_lines"))
+            counts = Counter(item for text in texts for item in plain_ngrams(text, n))
             total, reported = counts.total(), [row for row in found if row.n == n]
             assert {ngram for ngram, count in counts.items() if count > total / 1000} <= {row.ngram for row in reported}
             for row in reported:
@@ -95,6 +96,7 @@ def test_a_very_large_vocabulary_is_summarized_in_pages(spark):
     lines = spark.range(100_000).selectExpr("'big' AS file_name", "concat('w', id) AS line")
     summaries = sketches.file_summaries(lines)
     asked = [(number, f"w{number} w7", None) for number in range(99_000, 101_000)]
-    found = {row.query_id for row in sketches.files_to_read(summaries, frame(spark, asked, SCHEMAS["search_queries"])).collect()}
+    searches = frame(spark, asked, SCHEMAS["search_queries"])
+    found = {row.query_id for row in sketches.files_to_read(summaries, searches).collect()}
     assert summaries.count() == 4
     assert set(range(99_000, 100_000)) <= found and len(found) <= 1010

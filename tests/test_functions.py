@@ -23,7 +23,7 @@ EXAMPLES = {
     text.tokens: {
         "Don't re-use a/b_c#!": ["don", "t", "re", "use", "a/b_c#"],
         "a\vb\xa0c\fd\te": ["a\vb\xa0c", "d", "e"],
-        "ΟΔΟΣ İ": ["οδος", "i̇"],
+        "ΟΔΟΣ İ": ["οδος", "i\u0307"],
         '"!\'?()-.:;=,[]': [],
         None: None,
     },
@@ -32,12 +32,12 @@ EXAMPLES = {
     names.surname_key: {"Ana B. Costa": "s1_Costa", "Wei": "s1_Wei", "": "s1_"},
     names.prefix_key: {"Ana B. Costa": "s2_ACos", "Wei Li": None, "Lin": "s2_LLin", "😀 a😀cd": "s2_😀a😀c", "": None},
     names.normalize_name: {"ANA B.  Costa-Lí 0001": "ana b costa lí", "A1b": "ab", "1.-2": ""},
-    names.fold_name: {'"Zoéra\xa0T. Łø-Groß, Jr. 0001"': "zoera t lo gross", "Zoéra": "zoera"},
+    names.fold_name: {'"Zoéra\xa0T. Łø-Groß, Jr. 0001"': "zoera t lo gross", "Zoe\u0301ra": "zoera"},
     markup.clean_body: {"&lt;p&gt;a/b; c&lt;/p&gt;&#xA;": "ab c", "&lt;sup&gt;2&lt;/sup&gt;": "su2su", None: None},
     markup.decode_entities: {
         " &lt;&gt;&amp;&quot;&apos; ": " <>&\"' ",
         "&amp;lt; &&amp;": "&lt; &&",
-        "&#39;&#x1f600;&#000000000065;&#xFEFF;": "'😀A﻿",
+        "&#39;&#x1f600;&#000000000065;&#xFEFF;": "'😀A\ufeff",
         "&#0; &#xD800; &#x110000; &#X41; &nbsp; &#; &lt": "&#0; &#xD800; &#x110000; &#X41; &nbsp; &#; &lt",
         "": "",
     },
@@ -71,7 +71,14 @@ def test_timestamps_are_utc_in_any_session_zone(at_scale):
 
 
 def test_a_mean_is_printed_exactly(spark):
-    cases = {(1, 8): "0.13", (-1, 8): "-0.13", (201, 200): "1.01", (-1, 1000): "-0.00", (1999, 1000): "2.00", (0, 3): "0.00"}
+    cases = {
+        (1, 8): "0.13",
+        (-1, 8): "-0.13",
+        (201, 200): "1.01",
+        (-1, 1000): "-0.00",
+        (1999, 1000): "2.00",
+        (0, 3): "0.00",
+    }
     rows = frame(spark, cases, "total BIGINT, n BIGINT").select(numbers.format_mean("total", "n"))
     assert [row[0] for row in rows.collect()] == list(cases.values())
 

@@ -18,7 +18,8 @@ def test_every_row_line_is_in_the_table_or_in_quarantine(spark, odd_dir, tmp_pat
     lines = {row["line_id"]: row for row in stored_rows(odd_dir, "post_dump")}
     row_lines = [line_id for line_id, row in lines.items() if row["line"].strip(" \t").startswith("<row ")]
     assert sorted(row.line_id for row in loaded + set_aside) == row_lines
-    assert all((row.file_name, row.line) == (lines[row.line_id]["file_name"], lines[row.line_id]["line"]) for row in set_aside)
+    for row in set_aside:
+        assert (row.file_name, row.line) == (lines[row.line_id]["file_name"], lines[row.line_id]["line"])
     assert {row.reason.split(":")[0] for row in set_aside} == {"cut_short", "bad_number"}
 
 

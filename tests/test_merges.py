@@ -13,7 +13,8 @@ def test_only_a_strictly_newer_version_replaces_a_post(spark, tmp_path, stop_onc
     store = PostStore(spark, str(tmp_path))
     stored = [post(post_id, 1, title="old", active=utc(2023, 1, 1)) for post_id in (1, 1, 2, 3, 4)]
     store.load(post_table(spark, [*stored, post(5, 1, title="old")]))
-    versions = [(1, 2024, None), (2, 2023, "equal"), (3, 2022, "stale"), (5, 2020, "dated"), (6, 2024, "a"), (6, 2024, "b")]
+    versions = [(1, 2024, None), (2, 2023, "equal"), (3, 2022, "stale"), (5, 2020, "dated")]
+    versions += [(6, 2024, "a"), (6, 2024, "b")]
     lines = [xml_row(Id=i, LastActivityDate=f"{year}-01-01T00:00:00.000", Title=title) for i, year, title in versions]
     dump = line_table(spark, [*lines, xml_row(Id=4, Title="undated"), xml_row(Title="no id")])
 
@@ -45,7 +46,8 @@ def test_user_changes_are_logged_once(spark, tmp_path, stop_once):
     assert [row[1] for row in rows_of(store.merge(dump, "dump"))] == ["unchanged", "updated", "absent", "inserted"]
     assert {row.action for row in store.merge(dump, "same-dump").collect()} == {"unchanged", "absent"}
     assert rows_of(store.users.read()) == sorted([*dumped, (3, "Cy", 1)])
-    assert rows_of(store.log.read().select("user_id", "action", "old_up_votes")) == [(2, "updated", 1), (4, "inserted", None)]
+    logged = rows_of(store.log.read().select("user_id", "action", "old_up_votes"))
+    assert logged == [(2, "updated", 1), (4, "inserted", None)]
 
 
 def test_terms_cross_the_index_threshold_in_both_directions(spark, tmp_path, stop_once):

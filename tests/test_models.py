@@ -38,7 +38,8 @@ def test_name_matching_ignores_the_order_of_names_and_held_out_verdicts(spark, o
     changed = [(i, a, b, not same if i % 5 == 0 else same) for i, a, b, same in pairs]
     mirrored = [(5 * (1000 + i), b, a, True) for i, a, b, _ in pairs]
     original = [p for *_, p in rows_of(models.name_match_model(spark, odd_dir))]
-    both = [p for *_, p in rows_of(models.name_match_model(spark, write_tables(tmp_path, name_judgements=changed + mirrored)))]
+    tables = write_tables(tmp_path, name_judgements=changed + mirrored)
+    both = [p for *_, p in rows_of(models.name_match_model(spark, tables))]
     assert both[: len(pairs)] == both[len(pairs) :] == pytest.approx(original)
     assert all(0 <= p <= 1 for p in original)
 
@@ -78,7 +79,13 @@ def test_regression_agrees_with_numpy(spark, tables):
         if None not in (row["score"], row["title"], row["body"], row["view_count"]) and row["view_count"] >= 0
     ]
     design = [
-        [1, len(row["title"]), len(plain_clean(row["body"])), math.log1p(row["view_count"]), math.log1p(max(0, votes.get(row["owner_user_id"], 0)))]
+        [
+            1,
+            len(row["title"]),
+            len(plain_clean(row["body"])),
+            math.log1p(row["view_count"]),
+            math.log1p(max(0, votes.get(row["owner_user_id"], 0))),
+        ]
         for row in posts
     ]
     scores = [row["score"] for row in posts]
@@ -96,7 +103,8 @@ def test_a_fit_that_is_not_unique_has_no_coefficients(spark, second):
 
 
 def test_reception_is_predicted_for_later_posts(spark, data_dir, tmp_path):
-    later = {row["post_id"]: row["score"] for row in stored_rows(data_dir, "forum_posts") if row["created_at"] >= utc(2023, 1, 1)}
+    posts = stored_rows(data_dir, "forum_posts")
+    later = {row["post_id"]: row["score"] for row in posts if row["created_at"] >= utc(2023, 1, 1)}
     scored = rows_of(models.post_reception_model(spark, data_dir, str(tmp_path)))
     assert [row[:2] for row in scored] == [(i, None if later[i] is None else later[i] >= 3) for i in sorted(later)]
     area = area_under_roc([row[1:] for row in scored])
@@ -106,7 +114,10 @@ def test_reception_is_predicted_for_later_posts(spark, data_dir, tmp_path):
 def test_reception_depends_on_the_text_alone(spark, tmp_path):
     earlier = [post(i, i, score=5 * (i % 2), title=["dull", "fine"][i % 2], body=f"w{i % 7}") for i in range(60)]
     texts = [("fine", "w1", 0), ("fine", "w1", 9), ("dull", "w1", 9), (None, None, None), ("", "", 3)]
-    later = [post(100 + i, i, score, title=title, body=body, created=utc(2023, 1, 1)) for i, (title, body, score) in enumerate(texts)]
+    later = [
+        post(100 + i, i, score, title=title, body=body, created=utc(2023, 1, 1))
+        for i, (title, body, score) in enumerate(texts)
+    ]
     tables = write_tables(tmp_path, forum_posts=earlier + later * 2)
     fine, same, dull, missing, blank = (p for *_, p in rows_of(models.post_reception_model(spark, tables)))
     assert fine == same > 0.5 > dull and missing == blank
@@ -130,7 +141,8 @@ def planted(spark):
     """Texts 1 to 400 each use the words of one subject, by their id modulo 4; a few odd texts follow."""
     chance = random.Random(5)
     texts = [
-        "the " + " ".join(f"{SUBJECTS[line_id % 4]}{chance.randrange(30)}" for _ in range(15)) for line_id in range(1, 401)
+        "the " + " ".join(f"{SUBJECTS[line_id % 4]}{chance.randrange(30)}" for _ in range(15))
+        for line_id in range(1, 401)
     ]
     return line_table(spark, [*texts, texts[0], "", "the", "the rare"]).coalesce(1)
 
@@ -188,14 +200,21 @@ def test_the_neighbour_search_finds_what_brute_force_finds(spark, block_size, le
     matrix = np.repeat(chance.normal(size=(100, 32)), 10, axis=0) + 0.4 * chance.normal(size=(1000, 32))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     nearest = {(str(a), str(b)) for a, row in enumerate(np.argsort(-matrix @ matrix.T)) for b in row[1:6]}
-    vectors = spark.createDataFrame([(str(i), row) for i, row in enumerate(matrix.tolist())], "term STRING, vector ARRAY<DOUBLE>")
+    rows = [(str(term), vector) for term, vector in enumerate(matrix.tolist())]
+    vectors = spark.createDataFrame(rows, "term STRING, vector ARRAY<DOUBLE>")
     found = {(row.term, row.related_term) for row in embeddings.nearest_terms(vectors, block_size=block_size).collect()}
     assert len(found) == len(nearest) and len(found & nearest) >= least_recall * len(nearest)
 
 
 @pytest.mark.parametrize(
     "query",
-    [models.post_reception_model, models.resolve_authors, models.abstract_clusters, models.abstract_topics, models.related_terms],
+    [
+        models.post_reception_model,
+        models.resolve_authors,
+        models.abstract_clusters,
+        models.abstract_topics,
+        models.related_terms,
+    ],
 )
 def test_odd_tables_give_complete_rows_and_empty_tables_none(spark, odd_dir, empty_dir, query):
     odd, empty = query(spark, odd_dir), query(spark, empty_dir)

@@ -26,7 +26,8 @@ def skewed_rows(session):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(at_scale, how):
-    rows, table = skewed_rows(at_scale), frame(at_scale, [(0, 1), (0, 2), (7, 3), (500, 4), (None, 5)], "key BIGINT, fact BIGINT")
+    rows = skewed_rows(at_scale)
+    table = frame(at_scale, [(0, 1), (0, 2), (7, 3), (500, 4), (None, 5)], "key BIGINT, fact BIGINT")
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
@@ -44,14 +45,16 @@ def test_rows_are_numbered_across_ranges(at_scale):
     numbered = number_rows(frame(at_scale, rows, "key BIGINT, weight BIGINT"), [F.desc("key")], "weight")
     rows.sort(reverse=True)
     before = accumulate((weight for _, weight in rows), initial=0)
-    assert rows_of(numbered.rows)[::-1] == [(*row, place, total) for place, (row, total) in enumerate(zip(rows, before), 1)]
+    expected = [(*row, place, total) for place, (row, total) in enumerate(zip(rows, before), 1)]
+    assert rows_of(numbered.rows)[::-1] == expected
     assert (numbered.count, numbered.total_weight) == (500, sum(weight for _, weight in rows))
 
 
 @pytest.mark.parametrize("continuous", [False, True])
 def test_medians_are_exact(at_scale, continuous):
     chance = random.Random(2)
-    groups = {size: [chance.choice([0.5, 2.0, chance.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 400, 401)}
+    sizes = (1, 2, 3, 4, 400, 401)
+    groups = {size: [chance.choice([0.5, 2.0, chance.random()]) for _ in range(size)] for size in sizes}
     groups[None] = [1.0, 4.0]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(0, None)]
     found = distribution_by_key(frame(at_scale, rows, "key BIGINT, x DOUBLE"), ["key"], "x", continuous=continuous)
@@ -96,7 +99,11 @@ def test_similar_names_are_all_found_with_and_without_edit_keys(spark, direct_li
 def test_oversized_blocks_are_reported_instead_of_paired(spark):
     names = ["Ana Costa", "Abel Costa", "Rui Costa", "Eva Lund", "Emil Lund", "Wei Li", "Na Li"]
     pairs, oversized = blocking.candidate_pairs(frame(spark, zip(names), "name STRING"), max_block_size=2)
-    assert rows_of(pairs) == [("Abel Costa", "Ana Costa", "s2"), ("Emil Lund", "Eva Lund", "both"), ("Na Li", "Wei Li", "s1")]
+    assert rows_of(pairs) == [
+        ("Abel Costa", "Ana Costa", "s2"),
+        ("Emil Lund", "Eva Lund", "both"),
+        ("Na Li", "Wei Li", "s1"),
+    ]
     assert rows_of(oversized) == [("s1_Costa", 3)]
 
 
@@ -110,7 +117,9 @@ def test_linkage_misses_no_match_at_any_set_size(spark, threshold):
         | set(chance.sample([*words, "new"], chance.randint(0, 1 + len(entry) // 5)))
         for entry in catalogue * 3
     ]
-    best = [max((Fraction(len(text & entry), len(text | entry)), -i) for i, entry in enumerate(catalogue)) for text in texts]
+    best = [
+        max((Fraction(len(text & entry), len(text | entry)), -i) for i, entry in enumerate(catalogue)) for text in texts
+    ]
     expected = [(line_id, -i, float(value)) for line_id, (value, i) in enumerate(best, 1) if value >= threshold]
     entries = frame(spark, enumerate(map(" ".join, catalogue)), "doc_id BIGINT, text STRING")
     assert rows_of(linkage.link_texts(line_table(spark, map(" ".join, texts)), entries, threshold)) == expected
@@ -159,14 +168,16 @@ def test_top_ngrams_are_exact_for_large_and_small_groups(spark):
             held = [plain_ngrams(text, n) for _, text, own in documents if own == lang]
             counts = Counter(ngram for found in held for ngram in found)
             best = sorted(counts, key=lambda ngram: (-counts[ngram], ngram))[:10]
-            expected += [(lang, n, rank, g, counts[g], sum(g in found for found in held)) for rank, g in enumerate(best, 1)]
+            for rank, ngram in enumerate(best, 1):
+                expected.append((lang, n, rank, ngram, counts[ngram], sum(ngram in found for found in held)))
     rows = frame(spark, documents, "doc_id BIGINT, text STRING, lang STRING")
     assert rows_of(ngrams.top_ngrams(rows, "lang", k=10)) == expected
 
 
 def test_segments_decode_to_the_whole_posting_list(at_scale):
     ids = sorted(random.Random(7).sample(range(-(10**17), 10**17), 300))
-    segments = rows_of(index.segmented_postings(frame(at_scale, [(i, "the") for i in ids * 2], "doc_id BIGINT, text STRING")))
+    texts = frame(at_scale, [(doc_id, "the") for doc_id in ids * 2], "doc_id BIGINT, text STRING")
+    segments = rows_of(index.segmented_postings(texts))
     decoded = [list(accumulate(map(int, gaps.split(",")), initial=first)) for *_, first, _, gaps in segments]
     assert decoded == [ids[:128], ids[128:256], ids[256:]]
 

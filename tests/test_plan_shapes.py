@@ -56,7 +56,8 @@ def test_top_posts_are_cut_before_the_shuffle(spark, odd_dir, plan):
 
 
 @pytest.mark.parametrize(
-    "query", [forum.all_user_activity, forum.observed_user_post_stats, forum.post_stats_rollup, forum.top_posts_per_user]
+    "query",
+    [forum.all_user_activity, forum.observed_user_post_stats, forum.post_stats_rollup, forum.top_posts_per_user],
 )
 def test_statistics_read_no_bodies_and_buffer_no_group(spark, odd_dir, plan, query):
     text = plan(query(spark, odd_dir))

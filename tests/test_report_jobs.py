@@ -113,14 +113,16 @@ def test_frequent_ngrams_need_more_than_a_thousand_occurrences(run):
 
 def test_ngrams_start_with_a_marker_unless_it_is_turned_off(run):
     def ngrams(**settings):
-        return [line.split("\t")[0].strip() for line in run(reports.FrequentNgrams, ["a b. c", ""], min_count=1, **settings)]
+        lines = run(reports.FrequentNgrams, ["a b. c", ""], min_count=1, **settings)
+        return [line.split("\t")[0].strip() for line in lines]
 
     assert ngrams() == ["# a", "# a b", "# a b c", "a b", "a b c", "b c"]
     assert ngrams(start=None, sizes=[1, 3]) == ["a", "a b c", "b", "c"]
 
 
 @pytest.mark.parametrize(
-    "job, bad_line", [(reports.InvertedIndex, "no colon"), (reports.UserPostStats, xml_row(OwnerUserId=500, Score="n/a"))]
+    "job, bad_line",
+    [(reports.InvertedIndex, "no colon"), (reports.UserPostStats, xml_row(OwnerUserId=500, Score="n/a"))],
 )
 def test_a_malformed_line_is_set_aside_or_fails_a_strict_job(spark, tmp_path, job, bad_line):
     source = text_file(tmp_path / "input", [bad_line])
@@ -154,7 +156,8 @@ def test_a_stopped_run_resumes_without_touching_finished_reports(spark, tmp_path
     published = run_jobs(spark, settings, str(root))
     finished = modification_times(root)
     assert after_stop.items() <= finished.items()
-    assert rows_of(count_report_lines(spark, published)) == [("document_frequency", 5), ("inverted_index", 1), ("word_search", 2)]
+    counts = dict(count_report_lines(spark, published).collect())
+    assert counts == {"document_frequency": 5, "inverted_index": 1, "word_search": 2}
     visible = " ".join(sorted(path.name for path in root.glob("[a-z]*")))
     assert re.fullmatch(r"document_frequency inverted_index\d{8}_\d{6} word_search\d{8}_\d{6}", visible)
 

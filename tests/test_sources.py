@@ -21,7 +21,8 @@ def test_lines_come_from_a_file_or_a_folder_with_any_line_ends(spark, tmp_path):
 def test_keyed_text_ends_at_the_second_colon_unless_asked_for_in_full(spark, tmp_path):
     path = text_file(tmp_path / "titles", ["04: Intro: the end", "5::x"])
     assert rows_of(read_keyed_lines(spark, path)) == [(4, " Intro"), (5, "")]
-    assert rows_of(read_keyed_lines(spark, path, full_text=True, id_type="string")) == [("04", " Intro: the end"), ("5", ":x")]
+    as_written = read_keyed_lines(spark, path, full_text=True, id_type="string")
+    assert rows_of(as_written) == [("04", " Intro: the end"), ("5", ":x")]
 
 
 @pytest.mark.parametrize("line, reason", [("no colon", "no_colon"), ("x: a", "bad_id"), ("7::", "no_text")])
@@ -79,7 +80,8 @@ def test_an_attribute_needs_a_known_type():
 
 
 def test_archived_lines_are_numbered_in_input_order_across_splits(spark, tmp_path):
-    files = {name: [f"{name} line {number}" for number in range(size)] for name, size in [("a", 5), ("b", 400), ("c", 90)]}
+    sizes = {"a": 5, "b": 400, "c": 90}
+    files = {name: [f"{name} line {number}" for number in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         text_file(tmp_path / name, lines)
     session = spark.newSession()
@@ -90,6 +92,6 @@ def test_archived_lines_are_numbered_in_input_order_across_splits(spark, tmp_pat
 
 
 def test_restored_files_give_the_archived_lines_back(spark, tmp_path):
-    lines = ["﻿marked", "", ' "quoted"\t', "a\x00b\v\x85 "]
+    lines = ["\ufeffmarked", "", ' "quoted"\t', "a\x00b\v\x85 "]
     path = restore_text_files(line_table(spark, lines), str(tmp_path / "files"))
     assert sorted(row.line for row in read_lines(spark, path).collect()) == sorted(lines)

@@ -26,7 +26,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch, master
         shared_folder(spark)
 
 
-@pytest.mark.parametrize("wide", ["repeat('é', 5000)", "sequence(1, 2000)", "array_repeat('abc', 1000)", "struct(space(9000))"])
+@pytest.mark.parametrize(
+    "wide", ["repeat('é', 5000)", "sequence(1, 2000)", "array_repeat('abc', 1000)", "struct(space(9000))"]
+)
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark, wide):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "50000")
