@@ -7,6 +7,8 @@ label that is offered twice is merged once.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,10 +170,12 @@ class NgramStore:
         return self.counts.read().groupBy("ngram").agg(F.expr("sum(occurrences) AS occurrences"))
 
     def frequent(self) -> DataFrame:
-        """The totals of at least ``min_count``, with the delivery since which they are that ``frequent_since``."""
-        # Only the few frequent n-grams have their history put in order.
-        chosen = self.totals().where(f"occurrences >= {self.min_count}").select("ngram")
-        return self._summarize(lookup(self.counts.read(), chosen, "ngram", "left_semi")).drop("latest")
+        """The totals of at least ``min_count``, with the delivery that made them so as ``frequent_since``."""
+        # A frequent n-gram has at least an even share of the threshold in some delivery, which few others do.
+        counts, deliveries = self.counts.read(), max(1, len(self.counts.labels()))
+        possible = counts.where(f"occurrences >= {math.ceil(self.min_count / deliveries)}").select("ngram").distinct()
+        summaries = self._summarize(lookup(counts, possible, "ngram", "left_semi"))
+        return summaries.where("frequent_since IS NOT NULL").drop("latest")
 
     def compact(self) -> None:
         """Fold the deliveries into one row per n-gram, dated so that ``frequent`` keeps its answers."""

@@ -13,6 +13,7 @@ BROADCAST_SETTING = "spark.tallygram.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _SKEW_PROBE_FRACTION = 0.01
+_MIN_HEAD_SHARE = 0.7
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -20,10 +21,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: Measured) -> bool:
     """Whether a table is within ``spark.tallygram.broadcastBytes``."""
-    limit = int(table.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return table.size_in_bytes <= limit
+    return table.size_in_bytes <= _broadcast_limit(table.rows.sparkSession)
 
 
 def lookup(
@@ -34,12 +38,15 @@ def lookup(
     *,
     weight: str | None = None,
 ) -> DataFrame:
-    """``rows.join(table, on, how)`` for an inner, left, semi or anti join, safe against hot keys in ``rows``.
+    """``rows.join(table, on, how)`` for ``inner``, ``left``, ``left_semi`` or ``left_anti``, safe against hot keys.
+
+    The table is materialized and its real size checked. A small one is broadcast, and ``rows`` stay where
+    they are. Otherwise both sides are shuffled, with the rows of each hot key dealt out over as many tasks
+    as its share calls for.
 
-    The table is materialized and its real size checked. A small one is broadcast, and ``rows`` stay
-    where they are. Otherwise both sides are shuffled, with the rows of each hot key dealt out over as
-    many tasks as its share calls for. ``weight`` names a column of ``table`` that is about proportional
-    to a key's rows; it saves the pass over ``rows`` that would find the hot keys.
+    ``weight`` names a column of ``table`` that depends only on the key and is about proportional to that
+    key's rows. It saves the pass over ``rows`` that would find the hot keys. And where the heaviest keys fit
+    a broadcast and cover most rows, as the commonest words do, only the remaining rows are shuffled.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
@@ -48,20 +55,36 @@ def lookup(
     if rows.isStreaming:
         # A stream cannot be probed ahead of time; the size of its batches bounds its hot keys.
         return rows.join(table.rows.hint("merge"), keys, how)
-    if weight:
-        loads = table.rows.select(*keys, F.col(weight).alias("count"))
-    else:
-        loads = materialize(rows.select(*keys).sample(_SKEW_PROBE_FRACTION, seed=0).groupBy(*keys).count())
-    return _salted_join(rows, table.rows, keys, how, _hot_keys(loads, keys))
-
-
-def _hot_keys(loads: DataFrame, keys: list[str]) -> DataFrame:
+    if not weight:
+        sampled = rows.select(*keys).sample(_SKEW_PROBE_FRACTION, seed=0).groupBy(*keys).count()
+        loads = measure(sampled, total="sum(count)")
+        return _salted_join(rows, table.rows, keys, how, _hot_keys(loads.rows, keys, "count", loads.totals["total"]))
+
+    total = table.rows.agg(F.sum(weight)).first()[0]
+    hot = _hot_keys(table.rows, keys, weight, total)
+    head = _broadcastable_head(table, weight, total)
+    if head is None:
+        return _salted_join(rows, table.rows, keys, how, hot)
+    tail = _salted_join(rows.join(head, keys, "left_anti"), table.rows, keys, how, hot)
+    return tail if how == "left_anti" else tail.union(rows.join(head, keys, "inner" if how == "left" else how))
+
+
+def _broadcastable_head(table: Measured, weight: str, total: int | None) -> DataFrame | None:
+    """The heaviest keys, if they fit a broadcast and spare enough rows the shuffle to pay for a second scan."""
+    room = table.count * _broadcast_limit(table.rows.sparkSession) // max(1, table.size_in_bytes)
+    if room < 1 or not total:
+        return None
+    head = measure(table.rows.where(F.col(weight) > total / room), covered=f"coalesce(sum({weight}), 0)")
+    worthwhile = fits_broadcast(head) and head.totals["covered"] >= _MIN_HEAD_SHARE * total
+    return F.broadcast(head.rows) if worthwhile else None
+
+
+def _hot_keys(loads: DataFrame, keys: list[str], weight: str, total: int | None) -> DataFrame:
     """The keys with more than one task's fair share of the load, and the number of tasks each deserves.
 
     Fewer keys than there are tasks can exceed that share, which bounds the broadcast.
     """
-    total = loads.agg(F.sum("count")).first()[0] or 1
-    tasks = F.ceil(F.col("count") / (total / shuffle_width(loads.sparkSession))).cast("int")
+    tasks = F.ceil(F.col(weight) / ((total or 1) / shuffle_width(loads.sparkSession))).cast("int")
     return loads.where(tasks > 1).groupBy(*keys).agg(F.max(tasks).alias("_tasks"))
 
 

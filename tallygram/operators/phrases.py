@@ -27,7 +27,8 @@ def maximal_frequent_phrases(
 ) -> DataFrame:
     """Each ``phrase`` of ``n`` >= 2 tokens that ``min_lines`` distinct ``lines`` hold and no such phrase extends."""
     distinct = texts.groupBy(text).agg(F.min(key).alias("line_id"))
-    runs = _promising_runs(_by_line(distinct).select("line_id", tokens(text).alias("terms")), min_lines)
+    lines = materialize(_with_pairs(_by_line(distinct).select("line_id", tokens(text).alias("terms"))))
+    runs = _promising_runs(lines, min_lines)
     step = 1
     while step * _BASE <= runs.totals["longest"]:
         step *= _BASE
@@ -48,33 +49,35 @@ def _by_line(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), "line_id")
 
 
-def _adjacent(rows: DataFrame, key: str) -> DataFrame:
-    """Each ``pair`` of neighbouring ``terms`` with its ``start``."""
-    return rows.selectExpr("*", "posexplode(slice(terms, 2, size(terms))) AS (start, second)").selectExpr(
-        key, "start", "xxhash64(terms[start], second) AS pair"
-    )
+def _with_pairs(rows: DataFrame) -> DataFrame:
+    """Add a hash of each two neighbouring ``terms``. These only ever rule phrases out, so a collision is harmless."""
+    pairs = "transform(slice(terms, 2, size(terms)), (term, before) -> xxhash64(terms[before], term))"
+    return rows.withColumn("pairs", F.expr(pairs))
 
 
 def _promising_runs(lines: DataFrame, min_lines: int) -> Measured:
     """Cut the lines between every two tokens that are not a frequent pair; no frequent phrase spans a cut.
 
-    Lines that are left with the same runs become one, with its number of ``copies``.
+    Near copies that are left with the same runs become one line, with its number of ``copies``.
     """
-    pairs = _adjacent(lines, "line_id")
-    counts = pairs.select("line_id", "pair").distinct().groupBy("pair").count().where(f"count >= {min_lines}")
-    cuts = lookup(pairs, counts, "pair", "left_anti", weight="count").groupBy("line_id").agg(
-        F.expr("sort_array(collect_list(start + 1)) AS cuts")
-    )
-    # Inside a lambda, slice would copy the whole line for every piece.
-    piece = "transform(sequence(start, coalesce(get(starts, at + 1), size(terms)) - 1), place -> get(terms, place))"
-    pieces = f"if(size(terms) > 1, transform(starts, (start, at) -> {piece}), array())"
+    held = lines.selectExpr("explode(array_distinct(pairs)) AS pair")
+    counts = held.groupBy("pair").count().where(f"count >= {min_lines}")
+    placed = _by_line(lines).selectExpr("line_id", "posexplode(pairs) AS (start, pair)")
+    # Along a run, the start and the row number rise together.
+    island = F.col("start") - F.row_number().over(Window.partitionBy("line_id").orderBy("start"))
     runs = (
-        lines.join(cuts.hint("merge"), "line_id", "left")
-        .selectExpr("*", "concat(array(0), coalesce(cuts, array())) AS starts")
-        .groupBy(F.expr(f"filter({pieces}, piece -> size(piece) > 1) AS runs"))
+        lookup(placed, counts, "pair", "left_semi", weight="count")
+        .withColumn("island", island)
+        .groupBy("line_id", "island")
+        .agg(F.expr("min(start) AS start"), F.expr("int(count(1)) + 1 AS length"))
+        .join(lines.hint("merge"), "line_id")
+        .selectExpr("line_id", "array_join(slice(terms, start + 1, length), ' ') AS text")
+        .groupBy("line_id")
+        .agg(F.expr("sort_array(collect_set(text)) AS texts"))
+        .groupBy("texts")
         .agg(F.expr("min(line_id) AS line_id"), F.expr("count(1) AS copies"))
-        .selectExpr("line_id", "copies", "explode(runs) AS terms")
-        .withColumn("run", F.monotonically_increasing_id())
+        .selectExpr("line_id", "copies", "explode(texts) AS text")
+        .selectExpr("line_id", "copies", "split(text, ' ') AS terms", "monotonically_increasing_id() AS run")
     )
     return measure(runs, longest="coalesce(max(size(terms)), 0)")
 
@@ -143,12 +146,10 @@ def _spell_out(found: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _uncontained(found: DataFrame) -> DataFrame:
     """The phrases that are not a part of another one."""
-    hosts = found.selectExpr("md5(phrase) AS host", "split(phrase, ' ') AS terms")
-    beginnings = hosts.groupBy(F.expr("xxhash64(terms[0], terms[1]) AS pair")).agg(
-        F.expr("collect_set(size(terms)) AS lengths")
-    )
+    hosts = _with_pairs(found.selectExpr("md5(phrase) AS host", "n", "split(phrase, ' ') AS terms"))
+    beginnings = hosts.groupBy(F.expr("pairs[0] AS pair")).agg(F.expr("collect_set(n) AS lengths"))
     parts = (
-        lookup(_adjacent(hosts, "host"), beginnings, "pair")
+        lookup(hosts.selectExpr("host", "posexplode(pairs) AS (start, pair)"), beginnings, "pair")
         .join(hosts, "host")
         .selectExpr("terms", "start", "explode(lengths) AS n")
         .where("n < size(terms) AND start + n <= size(terms)")

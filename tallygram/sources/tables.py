@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygram import files
+
 # A line table holds text files as they were delivered, one row per line.
 LINE_SCHEMA = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, line STRING"
 
@@ -29,7 +31,7 @@ _UNIQUE_IDS = ("line_id", "pair_id", "doc_id")
 
 # Below the first size a table is not worth spreading; above the second, per core, its scan is wide enough.
 _SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_UP_TO_BYTES_PER_CORE = 4 << 20
+_SPREAD_UP_TO_BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
@@ -39,11 +41,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     Jobs that do much work per row pass ``spread`` to deal such a table out over all cores. A table that
     is large enough to occupy them is never shuffled for this.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        file_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-        if _SPREAD_FROM_BYTES <= file_bytes < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+        if _SPREAD_FROM_BYTES <= files.size_in_bytes(spark, path) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
             # Hashing a unique id spreads rows as evenly as dealing them out in turn, which needs a sort first.
             return table.repartition(cores, *(column for column in table.columns if column in _UNIQUE_IDS))
     return table

@@ -6,6 +6,7 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
 from dataclasses import dataclass, replace
 from typing import Any
@@ -16,6 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SLOT_BYTES = 16
+_OBSERVATION_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,13 +80,22 @@ def measure(rows: DataFrame, table: str | None = None, **totals: str) -> Measure
     """Materialize ``rows``; the same pass counts them, sizes them and computes the SQL aggregates ``totals``."""
     row_bytes = " + ".join(_value_bytes(field) for field in rows.schema)
     metrics = {"_count": "count(1)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **totals}
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
     observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
-    stored = materialize(observed, table)
-    found = dict(observation.get)
+    stored = materialize(rows.observe(observation, *aggregates), table)
+    found = _observed(observation) or stored.agg(*aggregates).first().asDict()
     return Measured(stored, found.pop("_count"), found.pop("_bytes"), found)
 
 
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, unless they fail to arrive: they come as an event, and a busy application may drop those."""
+    arrived = []
+    waiting = threading.Thread(target=lambda: arrived.append(dict(observation.get)), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_SECONDS)
+    return arrived[0] if arrived else None
+
+
 def _value_bytes(field: StructField) -> str:
     """SQL for about the memory that one value of a column takes."""
     column = f"`{field.name}`"

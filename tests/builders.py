@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import random
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -104,6 +106,12 @@ def rows_of(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def plain_tokens(text: str | None) -> list[str]:
     spaced = "".join(" " if letter in "\t\r\n\f\"!'?()-.:;=,[]" else letter for letter in (text or "").lower())
     return [piece for piece in spaced.split(" ") if piece]

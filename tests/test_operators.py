@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -14,9 +15,18 @@ from pyspark.sql import functions as F
 from tallygram.models.vectors import assign_dimensions
 from tallygram.operators import blocking, graphs, index, linkage, matching, ngrams, phrases, term_sets
 from tallygram.operators.aggregates import distribution_by_key
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import BROADCAST_SETTING, lookup
 from tallygram.operators.ordering import number_rows
-from tests.builders import edit_distance, frame, large_scale_session, line_table, misspell, plain_ngrams, rows_of
+from tests.builders import (
+    edit_distance,
+    frame,
+    large_scale_session,
+    line_table,
+    misspell,
+    physical_plan,
+    plain_ngrams,
+    rows_of,
+)
 
 
 def skewed_rows(session):
@@ -31,6 +41,17 @@ def test_a_salted_lookup_equals_the_plain_join(at_scale, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_that_broadcasts_only_the_heaviest_keys_equals_the_plain_join(spark, how):
+    session = large_scale_session(spark, partitions=5)
+    session.conf.set(BROADCAST_SETTING, "2000")
+    rows = session.range(5000).selectExpr("id", "CASE id % 10 WHEN 0 THEN id WHEN 1 THEN NULL ELSE id % 4 END AS key")
+    table = rows.where("key < 4000").groupBy("key").count()
+    joined = lookup(rows, table, "key", how, weight="count")
+    assert re.search(r"BroadcastHashJoin.* LeftAnti", physical_plan(joined))
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize("weight", ["count", None])
 def test_a_salted_lookup_deals_hot_and_missing_keys_out(spark, weight):
     session = large_scale_session(spark, partitions=40)

@@ -12,53 +12,45 @@ from tallygram.sources.dumps import POST_SCHEMA, parse_rows
 from tallygram.sources.faults import usable
 from tallygram.sources.lines import numbered_texts
 from tallygram.sources.tables import read_table
-
-
-@pytest.fixture
-def plan(capsys):
-    def explain(rows):
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from tests.builders import physical_plan
 
 
 def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_the_word_search_does_not_shuffle(spark, odd_dir, plan):
+def test_the_word_search_does_not_shuffle(spark, odd_dir):
     titles = numbered_texts(read_table(spark, odd_dir, "numbered_titles"))
-    assert shuffles(plan(search.filter_by_word(titles, "text", "the"))) == 0
+    assert shuffles(physical_plan(search.filter_by_word(titles, "text", "the"))) == 0
 
 
 @pytest.mark.parametrize(
     "count, expected_shuffles",
     [(terms.document_frequency, 1), (terms.term_counts, 1), (ngrams.count_ngrams, 1), (terms.term_frequencies, 0)],
 )
-def test_counting_tokenizes_once_and_sums_before_any_shuffle(spark, odd_dir, plan, count, expected_shuffles):
-    text = plan(count(read_table(spark, odd_dir, "abstract_lines")))
+def test_counting_tokenizes_once_and_sums_before_any_shuffle(spark, odd_dir, count, expected_shuffles):
+    text = physical_plan(count(read_table(spark, odd_dir, "abstract_lines")))
     assert shuffles(text) == expected_shuffles and ("partial_" in text) == bool(expected_shuffles)
     assert text.count("regexp_extract_all") == 1 and "received_at" not in text and "Python" not in text
 
 
-def test_a_dump_line_is_scanned_once_however_it_is_filtered(spark, odd_dir, plan):
+def test_a_dump_line_is_scanned_once_however_it_is_filtered(spark, odd_dir):
     posts = usable(parse_rows(read_table(spark, odd_dir, "post_dump"), POST_SCHEMA))
-    assert plan(posts.where("score > 0 AND owner_user_id < 100")).count("regexp_extract_all") == 1
+    assert physical_plan(posts.where("score > 0 AND owner_user_id < 100")).count("regexp_extract_all") == 1
 
 
-def test_an_id_range_reaches_the_scan(spark, odd_dir, plan):
-    assert "GreaterThanOrEqual(owner_user_id,-99)" in plan(steps.filter_id_range(spark, odd_dir))
+def test_an_id_range_reaches_the_scan(spark, odd_dir):
+    assert "GreaterThanOrEqual(owner_user_id,-99)" in physical_plan(steps.filter_id_range(spark, odd_dir))
 
 
-def test_top_posts_are_cut_before_the_shuffle(spark, odd_dir, plan):
-    assert re.search(r"row_number\(\), 3, Partial", plan(forum.top_posts_per_user(spark, odd_dir)))
+def test_top_posts_are_cut_before_the_shuffle(spark, odd_dir):
+    assert re.search(r"row_number\(\), 3, Partial", physical_plan(forum.top_posts_per_user(spark, odd_dir)))
 
 
 @pytest.mark.parametrize(
     "query",
     [forum.all_user_activity, forum.observed_user_post_stats, forum.post_stats_rollup, forum.top_posts_per_user],
 )
-def test_statistics_read_no_bodies_and_buffer_no_group(spark, odd_dir, plan, query):
-    text = plan(query(spark, odd_dir))
+def test_statistics_read_no_bodies_and_buffer_no_group(spark, odd_dir, query):
+    text = physical_plan(query(spark, odd_dir))
     assert not re.search("body|collect_list|percentile|SinglePartition|Cartesian|NestedLoop", text)

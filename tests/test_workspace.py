@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 
+from tallygram import workspace
 from tallygram.operators.joins import BROADCAST_SETTING, fits_broadcast
+from tallygram.operators.ordering import number_rows
 from tallygram.workspace import CHECKPOINT_SETTING, measure, new_folder, shared_folder
+from tests.builders import rows_of
 
 
 def test_the_session_names_the_shared_folder(spark, tmp_path):
@@ -35,3 +39,20 @@ def test_a_few_wide_rows_are_too_large_to_broadcast(spark, wide):
     table = measure(session.range(10).selectExpr("id", f"{wide} AS wide"), highest="max(id)")
     assert (table.count, table.totals) == (10, {"highest": 9})
     assert fits_broadcast(measure(session.range(10))) and not fits_broadcast(table)
+
+
+def test_rows_are_counted_again_if_their_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_observed", lambda observation: None)
+    table = measure(spark.range(10), highest="max(id)")
+    assert (table.count, table.totals) == (10, {"highest": 9})
+
+
+def test_retried_tasks_change_neither_counts_nor_positions(at_scale):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+
+    rows = at_scale.range(60_000, numPartitions=2).mapInArrow(fail_at_the_end_of_the_first_attempt, "id BIGINT")
+    assert measure(rows).count == 60_000
+    assert rows_of(number_rows(rows, ["id"]).rows) == [(number, number + 1) for number in range(60_000)]
