@@ -48,8 +48,8 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     coauthors = _coauthors(lines)
     scored = name_match.score(_with_company(_candidates(names, coauthors), coauthors), model_path)
     odds = f"probability / greatest(1 - probability, 1e-9) * pow({COAUTHOR_ODDS}D, company) AS odds"
-    likely = scored.selectExpr("*", odds).where(f"odds / (1 + odds) >= {min_probability}D")
-    links = top_k(likely, ["node_a"], [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1)
+    likeliest = top_k(scored.selectExpr("*", odds), ["node_a"], [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1)
+    links = likeliest.where(f"odds / (1 + odds) >= {min_probability}D")
 
     clustered = materialize(cluster(names.select("name", "mentions", "node"), links.select("node_a", "node_b")))
     canonical = clustered.where("name = canonical_name").select("canonical_name", "cluster_size")

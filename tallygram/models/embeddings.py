@@ -12,7 +12,7 @@ import random
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
@@ -25,7 +25,7 @@ from tallygram.workspace import measure
 DIMENSIONS = 32
 
 _SEED = 1
-_SIGNATURE_BITS = 30
+_SIGNATURE_BITS = 20
 
 
 def term_vectors(
@@ -77,9 +77,8 @@ def nearest_terms(
         columns = [block["term"].take(own), block["term"].take(near), closeness[own, near].astype("float64")]
         return pa.table(columns, names=["term", "related_term", "similarity"])
 
-    chance = random.Random(_SEED)
-    signatures = ", ".join(_signature(dimensions, chance) for _ in range(orders))
-    signed = vectors.selectExpr("term", "vector", f"posexplode(array({signatures})) AS (ordering, signature)")
+    copies = vectors.selectExpr("term", "vector", f"explode(sequence(0, {orders - 1})) AS ordering")
+    signed = copies.withColumn("signature", _signature(dimensions, orders))
     ordered = number_rows(signed, ["ordering", "signature", "term"])
     terms = max(1, ordered.count // orders)
     blocks = -(-terms // block_size)
@@ -93,8 +92,12 @@ def nearest_terms(
     return best.select("term", "choice", "related_term", "similarity")
 
 
-def _signature(dimensions: int, chance: random.Random) -> str:
-    """SQL for an integer whose bits each tell which of two randomly chosen coordinates is greater."""
-    planes = (chance.sample(range(dimensions), 2) for _ in range(_SIGNATURE_BITS))
-    listed = ", ".join(f"array({a}, {b})" for a, b in planes)
-    return f"aggregate(array({listed}), 0, (bits, plane) -> 2 * bits + int(vector[plane[0]] > vector[plane[1]]))"
+def _signature(dimensions: int, orders: int) -> Column:
+    """An integer whose bits each compare two coordinates of the ``vector``, chosen at random for its ``ordering``."""
+    chance = random.Random(_SEED)
+    bits = []
+    for bit in range(_SIGNATURE_BITS):
+        sides = zip(*(chance.sample(range(dimensions), 2) for _ in range(orders)))
+        a, b = (f"vector[array({', '.join(map(str, side))})[ordering]]" for side in sides)
+        bits.append(f"if({a} > {b}, {1 << bit}, 0)")
+    return F.expr(" + ".join(bits))

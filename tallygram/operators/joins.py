@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygram.workspace import Measured, materialize, measure
+from tallygram.workspace import Measured, measure
 
 BROADCAST_SETTING = "spark.tallygram.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 _SKEW_PROBE_FRACTION = 0.01
 _MIN_HEAD_SHARE = 0.7
 
+# Slices are hashed to tasks, and some tasks get more than others. Small slices even that out.
+_SLICES_PER_TASK = 8
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to deal work out over: the session's shuffle partitions if it sets them, else its cores."""
@@ -80,21 +83,23 @@ def _broadcastable_head(table: Measured, weight: str, total: int | None) -> Data
 
 
 def _hot_keys(loads: DataFrame, keys: list[str], weight: str, total: int | None) -> DataFrame:
-    """The keys with more than one task's fair share of the load, and the number of tasks each deserves.
+    """The keys that carry more than one even slice of the load, and the number of ``_slices`` each is cut into.
 
-    Fewer keys than there are tasks can exceed that share, which bounds the broadcast.
+    Fewer keys than there are slices can do so, which bounds the broadcast.
     """
-    tasks = F.ceil(F.col(weight) / ((total or 1) / shuffle_width(loads.sparkSession))).cast("int")
-    return loads.where(tasks > 1).groupBy(*keys).agg(F.max(tasks).alias("_tasks"))
+    even_slice = (total or 1) / (_SLICES_PER_TASK * shuffle_width(loads.sparkSession))
+    slices = F.ceil(F.col(weight) / even_slice).cast("int")
+    return loads.where(slices > 1).groupBy(*keys).agg(F.max(slices).alias("_slices"))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
-    # The salt is a hash of the row, not a random number, so a retried task deals its rows out alike.
     hot = F.broadcast(hot)
-    tasks = F.coalesce("_tasks", F.lit(1))
+    slices = F.coalesce("_slices", F.lit(1))
+    # Unlike a random number, this is the same when a task is retried. The partition tells copies of a row apart.
+    scatter = F.hash(F.spark_partition_id(), *rows.columns)
     # Rows without a key match nothing and may go anywhere.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-    salt = F.when(keyless, F.hash(*rows.columns)).otherwise(F.pmod(F.hash(*rows.columns), tasks))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_tasks")
-    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return salted.join(copies.drop("_tasks").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, slices))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
+    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -40,16 +40,15 @@ def link_texts(texts: DataFrame, catalogue: DataFrame, threshold: Fraction = MIN
         .groupBy("bag")
         .agg(F.expr("max(asked) AS asked"), F.expr("min(doc_id) AS doc_id"))
         .withColumn("bag_id", F.monotonically_increasing_id())
-        .where("bag <> ''")
     )
-    equal = bags.where("asked AND doc_id IS NOT NULL").selectExpr("bag", "doc_id", "1D AS similarity")
+    equal = bags.where("asked AND doc_id IS NOT NULL AND bag <> ''").selectExpr("bag", "doc_id", "1D AS similarity")
     near = _best_matches(_comparable_sets(bags, threshold), threshold)
     answers = equal.unionByName(near.join(bags.select("bag_id", "bag"), "bag_id").drop("bag_id"))
     return lookup(asked, answers, "bag").select("line_id", "doc_id", "similarity")
 
 
 def _bag(text: str) -> Column:
-    return F.array_join(F.sort_array(distinct_tokens(text)), " ").alias("bag")
+    return F.concat_ws(" ", F.sort_array(distinct_tokens(text))).alias("bag")
 
 
 def _least_overlap(threshold: Fraction) -> str:

@@ -37,14 +37,13 @@ def similar_names(
         lookup(grouped, large, "stem", "left", weight="size")
         .repartition(shuffle_width(names.sparkSession), "name")
         .withColumn("edit_key", F.explode(keys))
-        .selectExpr("xxhash64(stem, edit_key) AS bucket", "name", *keep)
+        .selectExpr("xxhash64(stem, edit_key) AS bucket", "stem", "name", *keep)
     )
-    a, b = (keyed.toDF("bucket", *(f"{column}_{side}" for column in ("name", *keep))) for side in "ab")
+    a, b = (keyed.toDF("bucket", "stem", *(f"{column}_{side}" for column in ("name", *keep))) for side in "ab")
     return (
-        a.join(b.hint("merge"), "bucket")
+        a.join(b.hint("merge"), ["bucket", "stem"])
         .where(f"name_a < name_b AND levenshtein(name_a, name_b, {max_edits}) >= 0")
-        .where(initial_and_stem("name_a") == initial_and_stem("name_b"))
-        .drop("bucket")
+        .drop("bucket", "stem")
         .distinct()
         .withColumn("distance", F.levenshtein("name_a", "name_b", max_edits))
     )

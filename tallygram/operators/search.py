@@ -52,6 +52,8 @@ def prepare_searches(searches: DataFrame, *, exclusions: bool = True) -> Measure
 
 def _candidates(records: DataFrame, key: str, searches: Measured, anchors: str) -> DataFrame:
     """Pair each record, which has an array of ``terms``, with the searches for each of its generated ``anchors``."""
+    # Were the terms nullable, the planner would add a filter for that and compute them a second time.
+    records = records.withColumn("terms", F.expr("coalesce(terms, array())"))
     if fits_broadcast(searches) or records.isStreaming:
         return lookup(records.selectExpr("*", anchors), searches, "anchor")
     # A shuffle would copy a record's terms once per term, so only keys travel and the terms follow.

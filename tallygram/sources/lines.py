@@ -80,8 +80,9 @@ def name_lists(lines: DataFrame, max_fields: int = MAX_NAMES_PER_LINE) -> DataFr
 
 def explode_fields(lists: DataFrame) -> DataFrame:
     """One row per field of parsed name lists, with its ``position`` from 1 and the trimmed ``name``."""
-    fields = lists.selectExpr("*", "posexplode(fields) AS (position, name)").drop("fields")
-    return fields.withColumns({"position": F.expr("position + 1"), "name": trim_name("name")})
+    # For an inner explode the planner would add a filter that splits each line twice more.
+    fields = lists.selectExpr("*", "posexplode_outer(fields) AS (position, name)").where("name IS NOT NULL")
+    return fields.drop("fields").withColumns({"position": F.expr("position + 1"), "name": trim_name("name")})
 
 
 def name_mentions(lines: DataFrame, *, keep_empty: bool = False) -> DataFrame:

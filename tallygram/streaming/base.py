@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallygram.operators.joins import shuffle_width
 from tallygram.sinks.deliveries import AppendTable
-from tallygram.sources.faults import QUARANTINE_SCHEMA
+from tallygram.sources.faults import QUARANTINE_SCHEMA, rejected
 
 # State that is never evicted outgrows the heap. RocksDB keeps it on disk and checkpoints only its changes.
 STATE_SETTINGS = {
@@ -83,13 +84,10 @@ class StreamJob(ABC):
 
     def quarantine(self) -> DataFrame:
         """The malformed lines that a job which parses its input has set aside."""
-        return self._appended("quarantine", QUARANTINE_SCHEMA)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{self.folder}/quarantine")
 
-    def _append(self, rows: DataFrame, table: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
-
-    def _appended(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+    def _set_aside(self, parsed: DataFrame) -> DataStreamWriter:
+        return rejected(parsed).writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
 
 
 @contextmanager
@@ -108,6 +106,17 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For ``each_batch`` and ``into_table``.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
+    shuffle; a row is new as long as all its copies carry the time of the same batch.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
+    return seen.where("_new").drop("_new")
+
+
 def each_batch(rows: DataFrame, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand the new and changed rows of each batch to ``store``, with a delivery label for that batch.
 

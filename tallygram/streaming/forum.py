@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.functions.dates import utc_date
-from tallygram.functions.numbers import parse_integer
+from tallygram.functions.numbers import exact_sum, parse_integer
 from tallygram.operators.users import ACTIVITY_COLUMNS, activity_from_totals
-from tallygram.sinks.deliveries import SumTable, UpsertTable
+from tallygram.sinks.deliveries import AppendTable, SumTable, UpsertTable
 from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
-from tallygram.sources.faults import rejected, usable
+from tallygram.sources.faults import usable
 from tallygram.sources.tables import SCHEMAS
-from tallygram.streaming.base import StreamJob, each_batch, into_table
+from tallygram.streaming.base import StreamJob, each_batch, first_arrivals
 from tallygram.workspace import materialize, measure
 
 
@@ -39,7 +39,7 @@ class UserActivityStream(StreamJob):
         parsed = parse_rows(stream, self._SCHEMA)
         numbers = {"user_id": parse_integer(F.col("owner")), "score": parse_integer(F.col("score"))}
         records = usable(parsed).withColumns(numbers).select("post_id", "line_id", "user_id", "score")
-        return {"totals": each_batch(records, self._apply), "quarantine": self._append(rejected(parsed), "quarantine")}
+        return {"totals": each_batch(records, self._apply), "quarantine": self._set_aside(parsed)}
 
     def _apply(self, label: str, records: DataFrame) -> None:
         latest = measure(
@@ -75,25 +75,41 @@ class DailyPostStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self.grace_hours = grace_hours
-        schema = "post_day DATE, posts BIGINT, late_posts BIGINT, avg_score DOUBLE, min_score BIGINT, max_score BIGINT"
+        schema = (
+            "post_day DATE, posts BIGINT, late_posts BIGINT, scored BIGINT, total_score DECIMAL(38, 0),"
+            " min_score BIGINT, max_score BIGINT"
+        )
         self.days = UpsertTable(spark, f"{folder}/days", schema, ["post_day"])
+        self.late_posts = AppendTable(spark, f"{folder}/late_posts", SCHEMAS["forum_posts"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         late = F.expr(f"unix_micros(loaded_at) - unix_micros(created_at) > {self.grace_hours * 3_600_000_000}L")
-        posts = stream.select("post_id", utc_date("created_at").alias("post_day"), late.alias("late"), "score")
-        days = posts.dropDuplicates(["post_id"]).groupBy("post_day").agg(
-            F.expr("count_if(NOT late) AS posts"),
-            F.expr("count_if(late) AS late_posts"),
-            *(F.expr(f"{name}(if(late, NULL, score)) AS {name}_score") for name in ("avg", "min", "max")),
-        )
+        day, timely_score = utc_date("created_at"), F.when(~late, F.col("score"))
+        posts = stream.select("post_id", day.alias("post_day"), late.alias("late"), timely_score.alias("score"))
         return {
-            "days": into_table(days, self.days),
-            "late_posts": self._append(stream.where(late).dropDuplicates(["post_id"]), "late_posts"),
+            "days": each_batch(first_arrivals(posts), self._count),
+            "late_posts": each_batch(stream.where(late), self._keep_apart),
         }
 
-    def late_posts(self) -> DataFrame:
-        """The side table: each late post once."""
-        return self._appended("late_posts", SCHEMAS["forum_posts"])
+    def _count(self, label: str, posts: DataFrame) -> None:
+        added = measure(
+            posts.groupBy("post_day").agg(
+                F.expr("count_if(NOT late) AS posts"),
+                F.expr("count_if(late) AS late_posts"),
+                F.expr("count(score) AS scored"),
+                exact_sum("score").alias("total_score"),
+                F.expr("min(score) AS min_score"),
+                F.expr("max(score) AS max_score"),
+            )
+        )
+        sums = (F.sum(column).alias(column) for column in ("posts", "late_posts", "scored", "total_score"))
+        extremes = F.expr("min(min_score) AS min_score"), F.expr("max(max_score) AS max_score")
+        touched = added.rows.unionByName(self.days.matching(added, before=label))
+        self.days.deliver(label, touched.groupBy("post_day").agg(*sums, *extremes))
+
+    def _keep_apart(self, label: str, posts: DataFrame) -> None:
+        self.late_posts.deliver(label, posts.distinct().join(self.late_posts.read(label), "post_id", "left_anti"))
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        mean = "try_divide(double(total_score), scored) AS avg_score"
+        return self.days.read().selectExpr("post_day", "posts", "late_posts", mean, "min_score", "max_score")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.operators.blocking import assign_blocks, block_sizes
-from tallygram.sinks.deliveries import UpsertTable
+from tallygram.sinks.deliveries import AppendTable, UpsertTable
 from tallygram.sources.lines import name_mentions
-from tallygram.streaming.base import StreamJob, into_table
+from tallygram.streaming.base import StreamJob, first_arrivals, into_table
 
 
 class NameBlockStream(StreamJob):
@@ -23,18 +23,14 @@ class NameBlockStream(StreamJob):
         super().__init__(spark, folder)
         schema = "block_key STRING, mentions BIGINT, first_seen TIMESTAMP"
         self.tallies = UpsertTable(spark, f"{folder}/tallies", schema, ["block_key"])
+        self.members = AppendTable(spark, f"{folder}/members", "block_key STRING, name STRING")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         mentions = name_mentions(stream, keep_empty=True)
-        newcomers = assign_blocks(mentions.select("name").dropDuplicates(["name"]))
-        tallies = assign_blocks(mentions).groupBy("block_key").agg(
-            F.expr("count(1) AS mentions"), F.expr("min(received_at) AS first_seen")
-        )
-        return {"members": self._append(newcomers, "members"), "tallies": into_table(tallies, self.tallies)}
-
-    def members(self) -> DataFrame:
-        """The block table: ``block_key`` and ``name``."""
-        return self._appended("members", "block_key STRING, name STRING")
+        newcomers = assign_blocks(first_arrivals(mentions.select("name")))
+        by_block = assign_blocks(mentions).groupBy("block_key")
+        tallies = by_block.agg(F.expr("count(1) AS mentions"), F.expr("min(received_at) AS first_seen"))
+        return {"members": into_table(newcomers, self.members), "tallies": into_table(tallies, self.tallies)}
 
     def result(self) -> DataFrame:
-        return block_sizes(self.members()).toDF("block_key", "members").join(self.tallies.read(), "block_key")
+        return block_sizes(self.members.read()).toDF("block_key", "members").join(self.tallies.read(), "block_key")

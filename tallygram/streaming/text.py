@@ -14,9 +14,8 @@ from tallygram.operators.ngrams import count_ngrams
 from tallygram.operators.search import match_searches, prepare_searches
 from tallygram.operators.terms import distinct_terms
 from tallygram.sinks.deliveries import AppendTable, SumTable, UpsertTable
-from tallygram.sources.faults import rejected
 from tallygram.sources.lines import numbered_texts, parse_numbered_lines
-from tallygram.streaming.base import StreamJob, each_batch, into_table
+from tallygram.streaming.base import StreamJob, each_batch, first_arrivals, into_table
 from tallygram.workspace import materialize, measure
 
 
@@ -46,17 +45,15 @@ class SearchAlertStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, searches: DataFrame) -> None:
         super().__init__(spark, folder)
         self.searches = prepare_searches(searches)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", "query_id BIGINT, doc_id BIGINT")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         titles = numbered_texts(stream, full_text=True).select("doc_id", tokens("text").alias("terms"))
-        alerts = match_searches(titles, "doc_id", self.searches).dropDuplicates(["query_id", "doc_id"])
-        return {
-            "alerts": self._append(alerts, "alerts"),
-            "quarantine": self._append(rejected(parse_numbered_lines(stream)), "quarantine"),
-        }
+        alerts = first_arrivals(match_searches(titles, "doc_id", self.searches))
+        return {"alerts": into_table(alerts, self.alerts), "quarantine": self._set_aside(parse_numbered_lines(stream))}
 
     def result(self) -> DataFrame:
-        return self._appended("alerts", "query_id BIGINT, doc_id BIGINT")
+        return self.alerts.read()
 
 
 class InvertedIndexStream(StreamJob):
@@ -76,11 +73,8 @@ class InvertedIndexStream(StreamJob):
         self.counts = SumTable(spark, f"{folder}/counts", "term STRING, doc_freq BIGINT", ["term"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        unseen = distinct_terms(numbered_texts(stream), "text", ["doc_id"]).dropDuplicates(["term", "doc_id"])
-        return {
-            "index": each_batch(unseen.select("term", "doc_id"), self._publish),
-            "quarantine": self._append(rejected(parse_numbered_lines(stream)), "quarantine"),
-        }
+        unseen = first_arrivals(distinct_terms(numbered_texts(stream), "text", ["doc_id"]))
+        return {"index": each_batch(unseen, self._publish), "quarantine": self._set_aside(parse_numbered_lines(stream))}
 
     def _publish(self, label: str, batch: DataFrame) -> None:
         unseen = materialize(batch)
@@ -126,7 +120,7 @@ class WindowedNgramStream(StreamJob):
     def result(self) -> DataFrame:
         starts = ", ".join(f"date_sub(pane_start, {pane * self.pane_days})" for pane in range(self.panes_per_window))
         return (
-            self.counts.read()
+            self.counts.entries()
             .selectExpr(f"explode(array({starts})) AS window_start", "ngram", "occurrences")
             .groupBy("window_start", "ngram")
             .agg(F.expr("sum(occurrences) AS occurrences"))

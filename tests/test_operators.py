@@ -61,6 +61,13 @@ def test_a_salted_lookup_deals_hot_and_missing_keys_out(spark, weight):
     assert loads.total() == 30_000 and max(loads.values()) < 30_000 / 8
 
 
+def test_a_salted_lookup_deals_copies_of_one_row_out(spark):
+    session = large_scale_session(spark, partitions=20)
+    copies = session.range(30_000, numPartitions=60).selectExpr("0L AS id")
+    joined = lookup(copies, session.range(3), "id")
+    assert max(Counter(row[0] for row in joined.select(F.spark_partition_id()).collect()).values()) < 30_000 / 3
+
+
 def test_rows_are_numbered_across_ranges(at_scale):
     rows = [(key, key % 7) for key in random.Random(1).sample(range(10_000), 500)]
     numbered = number_rows(frame(at_scale, rows, "key BIGINT, weight BIGINT"), [F.desc("key")], "weight")

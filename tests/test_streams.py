@@ -68,7 +68,7 @@ def test_document_frequencies(feed, odd_dir):
 
 
 def test_search_alerts(feed, odd_dir):
-    job = feed(SearchAlertStream, "numbered_titles", "search_queries")
+    job = feed(SearchAlertStream, "numbered_titles", "search_queries", stop_after="alerts")
     assert_matches_sql(job.result(), streams.STREAM_SEARCH_ALERTS_SQL, odd_dir)
     assert Counter(row.reason for row in job.quarantine().collect()) == MALFORMED_TITLES
 
@@ -87,10 +87,11 @@ def test_windowed_ngrams(feed, odd_dir):
     assert_matches_sql(job.result(), streams.STREAM_WINDOWED_NGRAMS_SQL, odd_dir)
 
 
-def test_name_blocks(feed, odd_dir):
-    job = feed(NameBlockStream, "name_lines", stop_after="tallies")
+@pytest.mark.parametrize("stop_after", ["members", "tallies"])
+def test_name_blocks(feed, odd_dir, stop_after):
+    job = feed(NameBlockStream, "name_lines", stop_after=stop_after)
     assert_matches_sql(job.result(), streams.STREAM_NAME_BLOCKS_SQL, odd_dir)
-    assert_matches_sql(job.members(), steps.DISTINCT_BLOCK_MEMBERS_SQL, odd_dir)
+    assert_matches_sql(job.members.read(), steps.DISTINCT_BLOCK_MEMBERS_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("stop_after", ["versions", "totals"])
@@ -105,4 +106,4 @@ def test_daily_post_statistics(feed, odd_dir):
     assert_matches_sql(job.result(), streams.STREAM_DAILY_POST_STATS_SQL, odd_dir)
     posts = stored_rows(odd_dir, "forum_posts")
     late = {row["post_id"] for row in posts if row["loaded_at"] - row["created_at"] > timedelta(hours=24)}
-    assert sorted(row.post_id for row in job.late_posts().collect()) == sorted(late)
+    assert sorted(row.post_id for row in job.late_posts.read().collect()) == sorted(late)
