@@ -53,7 +53,7 @@ def owner_totals(posts: DataFrame) -> DataFrame:
 
 def activity_from_totals(totals: DataFrame, users: DataFrame) -> DataFrame:
     """``ACTIVITY_COLUMNS`` and ``total_score`` for the rows of ``owner_totals``."""
-    averaged = totals.selectExpr("*", "double(total_score) / posts AS avg_score")
+    averaged = totals.selectExpr("*", "try_divide(double(total_score), posts) AS avg_score")
     return with_users(averaged, users).select(*ACTIVITY_COLUMNS, "total_score")
 
 

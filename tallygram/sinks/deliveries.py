@@ -130,10 +130,6 @@ class UpsertTable(_KeyedTable):
 class SumTable(_KeyedTable):
     """A table in which the numbers of a delivered row are added to those stored under its key."""
 
-    def entries(self) -> DataFrame:
-        """The stored rows before they are added up, for a reader that sums them by other keys anyway."""
-        return self._scan(_since_snapshot(self._parts()))
-
     def _combine(self, parts: list[_Part]) -> DataFrame:
         rows = self._scan(parts)
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in self.keys]

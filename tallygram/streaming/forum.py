@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.functions.dates import utc_date
 from tallygram.functions.numbers import exact_sum, parse_integer
+from tallygram.operators.joins import lookup
 from tallygram.operators.users import ACTIVITY_COLUMNS, activity_from_totals
-from tallygram.sinks.deliveries import AppendTable, SumTable, UpsertTable
+from tallygram.sinks.deliveries import AppendTable, UpsertTable
 from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
 from tallygram.sources.faults import usable
 from tallygram.sources.tables import SCHEMAS
@@ -31,17 +32,31 @@ class UserActivityStream(StreamJob):
         super().__init__(spark, folder)
         self.users = users
         version = "post_id BIGINT, line_id BIGINT, user_id BIGINT, score BIGINT"
-        totals = "user_id BIGINT, posts BIGINT, total_score DECIMAL(38, 0)"
+        activity = (
+            "user_id BIGINT, name STRING, posts BIGINT, avg_score DOUBLE, up_votes BIGINT, total_score DECIMAL(38, 0)"
+        )
         self.versions = UpsertTable(spark, f"{folder}/versions", version, ["post_id"])
-        self.totals = SumTable(spark, f"{folder}/totals", totals, ["user_id"])
+        self.activity = UpsertTable(spark, f"{folder}/activity", activity, ["user_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_rows(stream, self._SCHEMA)
         numbers = {"user_id": parse_integer(F.col("owner")), "score": parse_integer(F.col("score"))}
         records = usable(parsed).withColumns(numbers).select("post_id", "line_id", "user_id", "score")
-        return {"totals": each_batch(records, self._apply), "quarantine": self._set_aside(parsed)}
+        return {"activity": each_batch(records, self._apply), "quarantine": self._set_aside(parsed)}
 
     def _apply(self, label: str, records: DataFrame) -> None:
+        entries = self._replace_versions(label, records).where("user_id IS NOT NULL AND score IS NOT NULL")
+        signed = entries.selectExpr("user_id", "sign AS posts", "sign * score AS total_score")
+        sums = F.expr("sum(posts) AS posts"), exact_sum("total_score").alias("total_score")
+        changes = measure(signed.groupBy("user_id").agg(*sums))
+
+        earlier = self.activity.matching(changes, before=label).select(*signed.columns)
+        totals = changes.rows.union(earlier).groupBy("user_id").agg(*sums)
+        users = lookup(self.users, changes, "user_id", "left_semi")
+        self.activity.deliver(label, activity_from_totals(totals, users))
+
+    def _replace_versions(self, label: str, records: DataFrame) -> DataFrame:
+        """Store the newer versions, and return them with the ``sign`` 1 and those they replace with -1."""
         latest = measure(
             records.groupBy("post_id").agg(
                 F.expr("max(line_id) AS line_id"),
@@ -56,14 +71,11 @@ class UserActivityStream(StreamJob):
 
         added = self.versions.delivery(label)
         replaced = stored.join(added, "post_id", "left_semi")
-        entries = added.selectExpr("*", "1 AS sign").unionByName(replaced.selectExpr("*", "-1 AS sign"))
-        changes = entries.where("user_id IS NOT NULL AND score IS NOT NULL").groupBy("user_id").agg(
-            F.expr("sum(sign) AS posts"), F.expr("sum(CAST(sign * score AS DECIMAL(38, 0))) AS total_score")
-        )
-        self.totals.deliver(label, changes)
+        return added.selectExpr("*", "1 AS sign").unionByName(replaced.selectExpr("*", "-1 AS sign"))
 
     def result(self) -> DataFrame:
-        return activity_from_totals(self.totals.read().where("posts > 0"), self.users).select(*ACTIVITY_COLUMNS)
+        """The owners who have a scored post now; one whose posts were all replaced stays stored with none."""
+        return self.activity.read().where("posts > 0").select(*ACTIVITY_COLUMNS)
 
 
 class DailyPostStream(StreamJob):

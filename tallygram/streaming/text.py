@@ -94,35 +94,27 @@ class InvertedIndexStream(StreamJob):
 
 
 class WindowedNgramStream(StreamJob):
-    """Counts n-grams in windows of ``panes_per_window`` panes of ``pane_days``, sliding by one pane.
+    """Counts n-grams in windows of ``window_days`` that start every ``slide_days`` from 1970-01-01 UTC.
 
-    Late files may correct any window, so the counts can never be closed. They are too many to hold as
-    stream state and live in a table instead, to which each batch adds its own. A line is counted once, in
-    its pane; a window is the sum of its panes.
+    A late file may correct any window, so no count can ever be closed. They are too many to hold as stream
+    state and live in a table instead, to which each batch adds its own without reading the others.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, pane_days: int = 14, panes_per_window: int = 2, min_count: int = 4
+        self, spark: SparkSession, folder: str, window_days: int = 28, slide_days: int = 14, min_count: int = 4
     ) -> None:
         super().__init__(spark, folder)
-        self.pane_days, self.panes_per_window, self.min_count = pane_days, panes_per_window, min_count
-        schema = "pane_start DATE, ngram STRING, occurrences BIGINT"
-        self.counts = SumTable(spark, f"{folder}/counts", schema, ["pane_start", "ngram"])
+        self.window = F.window("received_at", f"{window_days} days", f"{slide_days} days")
+        self.min_count = min_count
+        schema = "window_start DATE, ngram STRING, occurrences BIGINT"
+        self.counts = SumTable(spark, f"{folder}/counts", schema, ["window_start", "ngram"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        day = utc_date("received_at")
-        lines = stream.select("line", F.date_sub(day, F.pmod(F.unix_date(day), self.pane_days)).alias("pane_start"))
-        return {"counts": each_batch(lines, self._add)}
+        windowed = stream.select("line", utc_date(self.window.start).alias("window_start"))
+        return {"counts": each_batch(windowed, self._add)}
 
     def _add(self, label: str, lines: DataFrame) -> None:
-        self.counts.deliver(label, count_ngrams(lines, by=["pane_start"]).drop("n"))
+        self.counts.deliver(label, count_ngrams(lines, by=["window_start"]).drop("n"))
 
     def result(self) -> DataFrame:
-        starts = ", ".join(f"date_sub(pane_start, {pane * self.pane_days})" for pane in range(self.panes_per_window))
-        return (
-            self.counts.entries()
-            .selectExpr(f"explode(array({starts})) AS window_start", "ngram", "occurrences")
-            .groupBy("window_start", "ngram")
-            .agg(F.expr("sum(occurrences) AS occurrences"))
-            .where(f"occurrences >= {self.min_count}")
-        )
+        return self.counts.read().where(f"occurrences >= {self.min_count}")

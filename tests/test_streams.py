@@ -94,7 +94,7 @@ def test_name_blocks(feed, odd_dir, stop_after):
     assert_matches_sql(job.members.read(), steps.DISTINCT_BLOCK_MEMBERS_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("stop_after", ["versions", "totals"])
+@pytest.mark.parametrize("stop_after", ["versions", "activity"])
 def test_user_activity(feed, odd_dir, stop_after):
     job = feed(UserActivityStream, "post_dump", "forum_users", stop_after=stop_after)
     assert_matches_sql(job.result(), streams.STREAM_USER_ACTIVITY_SQL, odd_dir)
