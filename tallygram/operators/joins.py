@@ -47,7 +47,7 @@ def lookup(
     they are. Otherwise both sides are shuffled, with the rows of each hot key dealt out over as many tasks
     as its share calls for.
 
-    ``weight`` names a column of ``table`` that depends only on the key and is about proportional to that
+    ``weight`` names a count in ``table`` that depends only on the key and is about proportional to that
     key's rows. It saves the pass over ``rows`` that would find the hot keys. And where the heaviest keys fit
     a broadcast and cover most rows, as the commonest words do, only the remaining rows are shuffled.
     """
@@ -63,23 +63,28 @@ def lookup(
         loads = measure(sampled, total="sum(count)")
         return _salted_join(rows, table.rows, keys, how, _hot_keys(loads.rows, keys, "count", loads.totals["total"]))
 
-    total = table.rows.agg(F.sum(weight)).first()[0]
+    total, head = _weigh(table, weight)
     hot = _hot_keys(table.rows, keys, weight, total)
-    head = _broadcastable_head(table, weight, total)
     if head is None:
         return _salted_join(rows, table.rows, keys, how, hot)
     tail = _salted_join(rows.join(head, keys, "left_anti"), table.rows, keys, how, hot)
     return tail if how == "left_anti" else tail.union(rows.join(head, keys, "inner" if how == "left" else how))
 
 
-def _broadcastable_head(table: Measured, weight: str, total: int | None) -> DataFrame | None:
-    """The heaviest keys, if they fit a broadcast and spare enough rows the shuffle to pay for a second scan."""
+def _weigh(table: Measured, weight: str) -> tuple[int, DataFrame | None]:
+    """The total weight, and the heaviest keys if broadcasting them spares enough rows to pay for a second scan."""
+    # One row per power of two, heaviest first.
+    bands = table.rows.groupBy(F.length(F.bin(weight))).agg(F.count("*"), F.sum(weight)).collect()
     room = table.count * _broadcast_limit(table.rows.sparkSession) // max(1, table.size_in_bytes)
-    if room < 1 or not total:
-        return None
-    head = measure(table.rows.where(F.col(weight) > total / room), covered=f"coalesce(sum({weight}), 0)")
-    worthwhile = fits_broadcast(head) and head.totals["covered"] >= _MIN_HEAD_SHARE * total
-    return F.broadcast(head.rows) if worthwhile else None
+    total, covered, lightest = sum(band[2] for band in bands), 0, 0
+    for bits, band_keys, band_weight in sorted(bands, reverse=True):
+        room -= band_keys
+        if room >= 0:
+            covered, lightest = covered + band_weight, 1 << (bits - 1)
+    if covered <= _MIN_HEAD_SHARE * total:
+        return total, None
+    head = measure(table.rows.where(F.col(weight) >= lightest))
+    return total, F.broadcast(head.rows) if fits_broadcast(head) else None
 
 
 def _hot_keys(loads: DataFrame, keys: list[str], weight: str, total: int | None) -> DataFrame:
