@@ -37,11 +37,18 @@ _COMPANY_RULES = {
     "first name and a co-author": "words[0], coauthor",
 }
 
+# Judged pairs come from blocks of like surnames, so the model is not asked about names with unlike ones.
+_SURNAMES_AGREE = (
+    "(array_contains(b.words, element_at(a.words, -1)) OR array_contains(a.words, element_at(b.words, -1))"
+    " OR levenshtein(element_at(a.words, -1), element_at(b.words, -1), 2)"
+    " BETWEEN 0 AND length(element_at(b.words, -1)) / 2)"
+)
+
 
 def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """The ``person_id`` and ``canonical_name`` of every mention in a line table, and of every distinct name.
 
-    Persons are numbered from 1 in the order of their canonical names, each person's commonest spelling.
+    Persons are numbered from 1 in the order of their canonical names, each person's best spelling.
     """
     mentions = name_mentions(lines).select("line_id", "position", "name")
     names = _spellings(count_names(mentions))
@@ -51,7 +58,7 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     likeliest = top_k(scored.selectExpr("*", odds), ["node_a"], [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1)
     links = likeliest.where(f"odds / (1 + odds) >= {min_probability}D")
 
-    clustered = materialize(cluster(names.select("name", "mentions", "node"), links.select("node_a", "node_b")))
+    clustered = cluster(names, links.select("node_a", "node_b"), "max(standing).name")
     canonical = clustered.where("name = canonical_name").select("canonical_name", "cluster_size")
     persons = number_rows(canonical, ["canonical_name"]).rows.withColumnRenamed("position", "person_id")
     resolved = measure(
@@ -66,7 +73,7 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
 def _spellings(names: DataFrame) -> DataFrame:
     """Add a ``node`` id, the ``folded`` name and its ``words``, and the ``standing`` by which spellings rank."""
     folded = names.withColumn("folded", fold_name("name")).withColumn("words", F.split("folded", " "))
-    standing = "struct(size(words) > 1 AND length(words[0]) > 1 AS full, mentions, name, node) AS standing"
+    standing = "struct(size(words) > 1 AND length(words[0]) > 1 AS full, mentions, name, node, words) AS standing"
     return identify(folded).selectExpr("*", standing)
 
 
@@ -93,7 +100,7 @@ def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
     near = similar_names(forms, keep=["best"]).selectExpr("least(best_a, best_b)", "greatest(best_a, best_b)")
     return materialize(
         in_blocks.union(near)
-        .where("a < b")
+        .where(f"a < b AND {_SURNAMES_AGREE}")
         .selectExpr(*(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("name", "node", "mentions")))
         .distinct()
     )

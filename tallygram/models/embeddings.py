@@ -7,6 +7,7 @@ the whole vocabulary on every machine.
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
 from tallygram.operators.index import MIN_DOCUMENTS
-from tallygram.operators.joins import lookup, shuffle_width
+from tallygram.operators.joins import lookup
 from tallygram.operators.ordering import number_rows, top_k
 from tallygram.operators.terms import term_counts
 from tallygram.workspace import measure
@@ -27,6 +28,9 @@ DIMENSIONS = 32
 _SEED = 1
 _SIGNATURE_BITS = 20
 
+# The matrix is cut into blocks along both axes, so the tiles are as many as the blocks squared.
+_CELLS_PER_TILE = 25_000
+
 
 def term_vectors(
     texts: DataFrame, text: str = "line", window: int = 2, dimensions: int = DIMENSIONS, min_docs: int = MIN_DOCUMENTS
@@ -51,7 +55,7 @@ def term_vectors(
     )
     if not cells.count:
         return terms.rows.selectExpr("term", "array(0F) AS vector").limit(0)
-    blocks = shuffle_width(texts.sparkSession)
+    blocks = math.ceil(math.sqrt(cells.count / _CELLS_PER_TILE))
     learner = ALS(rank=dimensions, maxIter=4, implicitPrefs=True, seed=_SEED).setNumBlocks(blocks)
     return learner.fit(cells.rows).userFactors.join(terms.rows, "id").selectExpr("term", "features AS vector")
 

@@ -16,6 +16,8 @@ from tallygram.workspace import materialize
 # Up to this many names, comparing them directly costs less per name than forming their edit keys.
 DIRECT_COMPARISON_LIMIT = 256
 
+_MOST_MENTIONED = "min(struct(-mentions, name)).name"
+
 
 def similar_names(
     names: DataFrame,
@@ -61,17 +63,15 @@ def identify(names: DataFrame) -> DataFrame:
     return materialize(names.withColumn("node", F.monotonically_increasing_id()))
 
 
-def cluster(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to linked names the most mentioned ``canonical_name`` of their component and its ``cluster_size``."""
+def cluster(nodes: DataFrame, links: DataFrame, choice: str = _MOST_MENTIONED) -> DataFrame:
+    """Add each name's ``cluster_size`` and the ``canonical_name`` that the SQL aggregate ``choice`` picks for it."""
     members = materialize(
         nodes.join(connected_components(links), "node", "left").selectExpr(
             *nodes.columns, "component IS NOT NULL AS linked", "coalesce(component, node) AS component"
         )
     )
     keys = ["linked", "component"]
-    clusters = members.groupBy(*keys).agg(
-        F.expr("min(struct(-mentions, name)).name AS canonical_name"), F.expr("count(1) AS cluster_size")
-    )
+    clusters = members.groupBy(*keys).agg(F.expr(f"{choice} AS canonical_name"), F.expr("count(1) AS cluster_size"))
     return lookup(members, clusters, keys, weight="cluster_size").drop(*keys)
 
 
@@ -98,7 +98,7 @@ def resolve_abbreviations(names: DataFrame) -> DataFrame:
         shaped.where("NOT abbreviated")
         .withColumn("middle", F.expr("explode(array_distinct(array('', middle)))"))
         .groupBy("ends", "middle")
-        .agg(F.expr("count(1) AS candidates"), F.expr("min(struct(-mentions, name)).name AS best_name"))
+        .agg(F.expr("count(1) AS candidates"), F.expr(f"{_MOST_MENTIONED} AS best_name"))
     )
     return lookup(shaped.where("abbreviated"), patterns, ["ends", "middle"], "left").selectExpr(
         "name", "coalesce(candidates, 0) AS candidates", "best_name"

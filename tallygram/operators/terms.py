@@ -72,19 +72,14 @@ def _frequencies_and_firsts(texts: DataFrame, text: str, by: Sequence[str] = ())
 
 def term_frequencies(texts: DataFrame, text: str = "line", key: str = "line_id") -> DataFrame:
     """``term_freq`` per document and ``term``, read off each text's sorted tokens without a shuffle."""
-    ordered = texts.select(key, F.sort_array(tokens(text)).alias("terms"))
-    return runs_of_equal_terms(ordered).select(key, "term", "term_freq")
-
-
-def runs_of_equal_terms(rows: DataFrame) -> DataFrame:
-    """One row per distinct ``term`` of the sorted array ``terms``, with its ``term_freq`` and first ``offset``."""
+    # Where each run of equal tokens ends.
     ends = "filter(sequence(1, size(terms) + 1), at -> NOT get(terms, at - 1) <=> get(terms, at)) AS ends"
     return (
-        rows.selectExpr("*", ends)
+        texts.select(key, F.sort_array(tokens(text)).alias("terms"))
+        .selectExpr("*", ends)
         .selectExpr("*", "posexplode_outer(ends) AS (run, end)")
         .where("end IS NOT NULL")
-        .selectExpr("*", "terms[end - 1] AS term", "coalesce(get(ends, run - 1), 0) AS offset")
-        .selectExpr(*rows.columns, "term", "offset", "end - offset AS term_freq")
+        .selectExpr(key, "terms[end - 1] AS term", "end - coalesce(get(ends, run - 1), 0) AS term_freq")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from tallygram.operators.joins import shuffle_width
 from tallygram.sinks.deliveries import AppendTable
 from tallygram.sources.faults import QUARANTINE_SCHEMA, rejected
 
+PARTITIONS_SETTING = "spark.tallygram.streamPartitions"
+
 # State that is never evicted outgrows the heap. RocksDB keeps it on disk and checkpoints only its changes.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,6 +36,15 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+def stream_width(spark: SparkSession) -> int:
+    """The partitions of a stream, fixed at its first start: ``spark.tallygram.streamPartitions`` or one per core.
+
+    The number for batch shuffles is usually too high, as every batch opens and commits each state partition.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or min(cores, shuffle_width(spark)))
+
+
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -92,18 +103,24 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as queries start; each keeps a copy."""
-    # Stream state is partitioned once and for all, without the adaptive sizing that batch shuffles get.
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    """Adjust the session for as long as queries start; each keeps a copy. Its own choice of state store stands."""
     with _STARTING:
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
+        wanted = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(stream_width(spark))
+        earlier = {key: spark.conf.get(key, None) for key in wanted}
+        _configure(spark, wanted)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            _configure(spark, earlier)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram import files
-from tallygram.operators.joins import shuffle_width
-from tallygram.streaming.base import StreamJob, read_inbox
+from tallygram.streaming.base import StreamJob, read_inbox, stream_width
 
 
 def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
@@ -19,7 +18,7 @@ def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -
     one. The job stops after each and resumes from its checkpoint for the next, as a scheduled job does.
     """
     spark, pending, inbox = job.spark, f"{job.folder}/pending", f"{job.folder}/inbox"
-    files_per_batch = math.ceil(shuffle_width(spark) / batches)
+    files_per_batch = math.ceil(stream_width(spark) / batches)
     # The row number breaks ties, so that rows which arrived together can still be split between tasks.
     untied = archive.withColumn("_row", F.monotonically_increasing_id())
     ordered = untied.repartitionByRange(batches * files_per_batch, arrival, "_row").drop("_row")

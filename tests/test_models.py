@@ -56,12 +56,14 @@ def test_an_ambiguous_spelling_goes_with_its_coauthors_and_joins_no_two_persons(
     anabela = ["Anabela Costa", "ANABELA COSTA", "Anabéla Costa", "Anabela Cotsa", "Costa Anabela"]
     lines = [f"{name}, Eva Lund" for name in anabela + anabela[:1] * 5]
     lines += ["Augusto Costa, Wei Zhang"] * 2 + ["A. Costa, W. Zhang", "", "A,B,C"]
+    lines += ["Anabela Moreira, Eva Lund", "Rodrigo Costa, Eva Lund"]
     mentions, names = authors.resolve(line_table(spark, lines), model)
 
     persons = {row.name: row.canonical_name for row in names.collect()}
     assert {persons[name] for name in anabela} == {"Anabela Costa"}
     assert persons["A. Costa"] == persons["Augusto Costa"] == "Augusto Costa"
-    assert Counter(row.person_id for row in mentions.collect()) == {1: 10, 2: 3, 3: 10, 4: 3}
+    assert all(persons[name] == name for name in ("Anabela Moreira", "Rodrigo Costa"))
+    assert Counter(row.person_id for row in mentions.collect()) == {1: 10, 2: 1, 3: 3, 4: 12, 5: 1, 6: 3}
 
 
 def test_resolved_authors_agree_with_held_out_judgements(spark, data_dir, tmp_path):
