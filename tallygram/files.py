@@ -44,6 +44,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for paths that the caller has made up and written itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file; fails if it exists."""
     system, location = _resolve(spark, path)

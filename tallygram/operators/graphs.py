@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.operators.joins import fits_broadcast, lookup
-from tallygram.workspace import materialize, measure, new_folder
+from tallygram.workspace import materialize, measure, scratch_folder
 
 DAMPING = 0.85
+TASK_EDGES_SETTING = "spark.tallygram.taskEdges"
+DEFAULT_TASK_EDGES = 100_000
 
 _NEIGHBOURS_PER_ROW = 1000
 _STEPS_PER_CHECKPOINT = 5
@@ -24,39 +29,59 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and an arbitrary ``component`` id for each node of edges between BIGINT ids.
+    """``node`` and ``component``, which is one of the nodes connected to it, for each end of the edges.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or
     itself, with the least hash. That removes a constant share of the nodes whatever the shape of the
-    graph, so even a long chain takes a logarithmic number of steps, each smaller than the last. The hash
-    of a BIGINT is a bijection, so it can serve as the merged node's id.
+    graph, so even a long chain takes a logarithmic number of steps, each smaller than the last. A remainder
+    of at most ``spark.tallygram.taskEdges`` edges is not worth further steps and is finished by one task.
     """
+    spark = edges.sparkSession
     layers = []
-    graph = measure(edges.toDF("a", "b"))
-    while not layers or graph.count:
-        merged = measure(
-            both_ways(graph.rows)
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.expr("min(least(xxhash64(source), xxhash64(target))) AS into"), F.expr("count(1) AS degree"))
-        )
-        layers.append(merged)
-        ends = graph.rows
-        for end in "ab":
-            moves = merged.project(f"node AS {end}", f"into AS new_{end}", "degree")
-            ends = lookup(ends, moves, end, weight="degree").drop("degree")
-        remaining = ends.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        graph = measure(remaining.distinct(), new_folder(edges.sparkSession, "contraction"))
-
-    components = layers.pop().project("node", "into AS component")
-    finished = "into"
+    with scratch_folder(spark, "contraction") as folder:
+        graph = measure(edges.toDF("a", "b"))
+        while graph.count > int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES))):
+            source, target = (f"(xxhash64({len(layers)}, {end}) AS rank, {end} AS id)" for end in ("source", "target"))
+            merged = measure(
+                both_ways(graph.rows)
+                .groupBy(F.col("source").alias("node"))
+                .agg(F.expr(f"min(least({source}, {target})).id AS into"), F.expr("count(1) AS degree"))
+            )
+            layers.append(merged)
+            ends = graph.rows
+            for end in "ab":
+                moves = merged.project(f"node AS {end}", f"into AS new_{end}", "degree")
+                ends = lookup(ends, moves, end, weight="degree").drop("degree")
+            left = ends.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+            graph = measure(left.distinct(), f"{folder}/{len(layers)}")
+        kind = graph.rows.dtypes[0][1]
+        components = measure(graph.rows.coalesce(1).mapInArrow(_finish_components, f"node {kind}, component {kind}"))
+
     for layer in reversed(layers):
-        # A component that was complete early is hashed as often as the others, which keeps ids distinct.
-        finished = f"xxhash64({finished})"
         followed = lookup(layer.rows, components.project("node AS into", "component"), "into", "left")
-        components = measure(followed.selectExpr("node", f"coalesce(component, {finished}) AS component"))
+        components = measure(followed.selectExpr("node", "coalesce(component, into) AS component"))
     return components.rows
 
 
+def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = unite(np.arange(len(nodes)), *ends.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find within a task: given the root of each index, the roots after linking every ``a[i]`` to ``b[i]``."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+    return roots
+
+
 def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node`` and the fewest ``hops`` from any of the ``origins``, for every node that can be reached.
 

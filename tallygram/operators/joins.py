@@ -101,7 +101,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     hot = F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
     # Unlike a random number, this is the same when a task is retried. The partition tells copies of a row apart.
-    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    scatter = F.hash(F.spark_partition_id(), *hashable)
     # Rows without a key match nothing and may go anywhere.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, slices))

@@ -8,6 +8,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
+from tallygram import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SLOT_BYTES = 16
 _OBSERVATION_SECONDS = 30
@@ -44,6 +48,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder that is removed when the block ends. Nothing that outlives the block may read from it."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files.remove(spark, folder)
+
+
 def materialize(rows: DataFrame, table: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint, or from a new Parquet ``table`` at that path.
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygram.operators.graphs import TASK_EDGES_SETTING
 from tallygram.operators.joins import BROADCAST_SETTING
 from tallygram.sources.tables import LINE_SCHEMA, SCHEMAS
 
@@ -32,6 +33,7 @@ def large_scale_session(spark: SparkSession, partitions: int) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set(TASK_EDGES_SETTING, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
