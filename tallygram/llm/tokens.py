@@ -10,6 +10,7 @@ from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,8 +21,8 @@ from tallygram.llm.documents import or_empty
 ID_BYTES = 4
 
 _CACHED_WORDS = 1_000_000
-_CACHED_BYTES = 64 << 20
-_SLICE_BYTES = 1 << 20
+_LONGEST_CACHED_WORD = 32
+_TEXTS_AT_ONCE = 64
 _PIECE_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
@@ -57,26 +58,33 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.by_word = vocabulary.drops_space
         self.end = pack("<I", vocabulary.end_id)
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [ids + self.end for ids in (map(self._by_word, texts) if self.by_word else self._whole(texts))]
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        found = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in found]
-
-    def _by_word(self, text: bytes) -> bytes:
-        if len(self.known) > _CACHED_WORDS or self.known_bytes > _CACHED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        words = text.split()
-        if new := list(set(words).difference(self.known)):
-            ids = self._whole(new)
-            self.known.update(zip(new, ids))
-            self.known_bytes += sum(map(len, new + ids))
-        return b"".join(map(self.known.__getitem__, words))
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        return [ids + self.end for ids in (self._by_word(texts) if self.by_word else self._whole(texts.to_pylist()))]
+
+    def _whole(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[start : start + _TEXTS_AT_ONCE]
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def _by_word(self, texts: pa.StringArray) -> list[bytes]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        new = [place for place, found in enumerate(ids) if found is None]
+        for place, found in zip(new, self._whole([distinct[place] for place in new])):
+            ids[place] = found
+            if len(distinct[place]) <= _LONGEST_CACHED_WORD:
+                self.known[distinct[place]] = found
+        # Common words are met early, so those that came last make room.
+        if len(self.known) > _CACHED_WORDS:
+            for _ in range(len(self.known) - _CACHED_WORDS * 3 // 4):
+                self.known.popitem()
+        per_word = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
 
 
 def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: Vocabulary = WORD_BPE) -> DataFrame:
@@ -87,7 +95,7 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: Vocabulary = WORD
     and each of several repeated rows gives pieces of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition()})
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
     return texts.mapInArrow(partial(_cut, shared=shared, vocabulary=vocabulary, max_tokens=max_tokens), _PIECE_SCHEMA)
 
 
@@ -98,9 +106,9 @@ def _cut(
     if "encoder" not in shared.value:
         shared.value["encoder"] = _Encoder(shared.value["definition"], vocabulary)
     encoder = shared.value["encoder"]
-    for batch in text_slices(batches, ["text"], _SLICE_BYTES):
+    for batch in text_slices(batches, ["text"]):
         pieces = []
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             total = len(ids) // ID_BYTES
             for start in range(0, total, max_tokens):
                 end = min(start + max_tokens, total)
