@@ -34,7 +34,9 @@ FUNCTION_WORDS = """
     el los las y del se por con una para no es
 """.split()
 
-_PRIOR_ACCURACY = 0.8
+# Each rule looks for one defect, so it is expected to be right on nearly all good documents and on some bad ones.
+# Starting from there, the fit finds junk of every kind rather than the one kind on which most rules agree.
+_PRIOR_ACCURACY = {1: 0.98, -1: 0.4}
 _PRIOR_DOCUMENTS = 5
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-7
@@ -42,14 +44,15 @@ _TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class Rule:
-    """Two SQL conditions on the columns of ``text_signals``. Where neither holds, the rule abstains."""
+    """Two SQL conditions on the columns of ``text_signals``. Where neither holds, or words are too few, it abstains."""
 
     name: str
     bad: str
     good: str
 
     def vote(self) -> Column:
-        return F.expr(f"CASE WHEN n_words = 0 THEN 0 WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1 ELSE 0 END")
+        opinion = f"WHEN {self.bad} THEN -1 WHEN {self.good} THEN 1"
+        return F.expr(f"CASE WHEN n_words < {MIN_WORDS} THEN 0 {opinion} ELSE 0 END")
 
 
 RULES = (
@@ -60,8 +63,8 @@ RULES = (
     Rule("function_words", "n_function_words < 0.04 * n_words", "n_function_words > 0.1 * n_words"),
     Rule("sentences", "n_sentences < 0.005 * n_words", "n_sentences / n_words BETWEEN 0.02 AND 0.25"),
     Rule("vocabulary", "n_distinct_words < pow(n_words, 0.6)", "n_distinct_words > pow(n_words, 0.75)"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0"),
-    Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
+    Rule("repeated_lines", "n_dup_lines > 0.5 * n_lines", "n_dup_lines = 0"),
+    Rule("repeated_phrases", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.05 * n_words"),
 )
 
 VoteCounts = Sequence[tuple[Sequence[int], int]]
@@ -95,7 +98,7 @@ class LabelModel:
 
 def fit_label_model(patterns: VoteCounts, n_rules: int) -> LabelModel:
     """Expectation-maximisation over the distinct patterns of votes, each with its number of documents."""
-    model = LabelModel(0.5, ((_PRIOR_ACCURACY, _PRIOR_ACCURACY),) * n_rules)
+    model = LabelModel(0.5, ((_PRIOR_ACCURACY[1], _PRIOR_ACCURACY[-1]),) * n_rules)
     beliefs = _expect(model, patterns)
     for _ in range(_MAX_ITERATIONS):
         model = _maximise(patterns, beliefs, n_rules)
@@ -118,7 +121,7 @@ def _maximise(patterns: VoteCounts, beliefs: list[float], n_rules: int) -> Label
     def accuracy(documents: list[tuple[Sequence[int], float]], rule: int, right: int) -> float:
         hits = sum(mass for votes, mass in documents if votes[rule] == right)
         cast = sum(mass for votes, mass in documents if votes[rule])
-        return (hits + _PRIOR_ACCURACY * _PRIOR_DOCUMENTS) / (cast + _PRIOR_DOCUMENTS)
+        return (hits + _PRIOR_ACCURACY[right] * _PRIOR_DOCUMENTS) / (cast + _PRIOR_DOCUMENTS)
 
     good_share = (sum(mass for _, mass in good) + 1) / (sum(count for _, count in patterns) + 2)
     return LabelModel(good_share, tuple((accuracy(good, rule, 1), accuracy(bad, rule, -1)) for rule in range(n_rules)))
