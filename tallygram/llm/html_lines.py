@@ -114,6 +114,10 @@ class _Stripper(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if element.in_link else 0
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers read ``<![`` as the start of a comment, where Python's parser may raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             holder = self._holder
