@@ -1,6 +1,6 @@
 """Writing pages as web archives, and reading archives, damaged ones too, as a table.
 
-Both go through Spark's own file sources, so they reach any file system and a retried task leaves nothing behind.
+Archives are written through Spark's own file sink, so a task that is lost or retried leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from io import BytesIO
 from string import punctuation
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +28,7 @@ from tallygram.llm.warc_records import Gap, Record, format_record, salvage, sha1
 from tallygram.operators.joins import lookup
 
 ARCHIVE_BYTES = 32 << 20
+STREAM_FROM_BYTES = 64 << 20
 
 _BLOCK_BYTES = 1 << 20
 _ENTRIES_AT_ONCE = 10_000
@@ -119,21 +122,36 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     return format_record(fields, _HTTP_HEADER.format(len(payload)).encode() + (b"" if is_revisit else payload))
 
 
-def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+def scan_archives(spark: SparkSession, folder: str, stream_from: int = STREAM_FROM_BYTES) -> DataFrame:
     """One row for each record and each gap of the files in a folder, with its ``archive``, ``offset`` and ``length``.
 
     A gap has a ``reason``. A record has its ``fields`` and ``payload``, and ``payload_bytes`` and ``payload_digest``;
-    these are measured, except for a revisit, which states them. A task holds one file, of under 2 GB, at a time.
+    these are measured, except for a revisit, which states them.
+
+    Spark hands small files to the tasks whole. One of ``stream_from`` bytes or more is streamed through PyArrow
+    instead, so the executors' PyArrow must be able to reach its file system.
     """
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return archives.select("path", "content").mapInArrow(_scan, from_arrow_schema(_ENTRY))
+    small = archives.where(F.col("length") < stream_from).select("path", "content")
+    large = archives.where(F.col("length") >= stream_from).select("path", F.lit(None))
+    return small.union(large).mapInArrow(_scan, from_arrow_schema(_ENTRY))
+
+
+def _read(path: str, content: bytes | None) -> Iterator[Record | Gap]:
+    with _stream(path) if content is None else BytesIO(content) as archive:
+        yield from salvage(archive)
+
+
+def _stream(path: str) -> BinaryIO:
+    system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+    return system.open_input_stream(location, compression=None)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for item in salvage(content.as_py()):
+            for item in _read(path, content.as_py()):
                 entries.append({"archive": path, **item._asdict(), **_full_payload(item)})
                 size += len(entries[-1].get("payload", b""))
                 if size >= SLICE_BYTES or len(entries) >= _ENTRIES_AT_ONCE:

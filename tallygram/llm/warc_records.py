@@ -7,18 +7,21 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from io import BytesIO
+from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 MAX_HEADER_BYTES = 1 << 20
-MAX_MEMBER_BYTES = 1 << 30
+MAX_RECORD_BYTES = 1 << 30
 REQUIRED_FIELDS = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
+_LONGEST_START = len(b"WARC/1.1\r\n")
 _INFLATED_AT_ONCE = 1 << 14
+_READ_AT_ONCE = 8 << 20
 
 
 class Record(NamedTuple):
@@ -39,7 +42,43 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    pass
+    """A check failed."""
+
+
+class _Truncation(_Damage):
+    """A check ran out of bytes."""
+
+
+class _Window:
+    """The part of a stream that a scan has reached. ``data`` starts at the offset ``start``; ``at`` indexes it."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.data, self.start, self.at = b"", 0, 0
+        self._stream = stream
+        self._ended = False
+
+    def widen(self) -> bool:
+        """Forget what lies behind and at least double what lies ahead, unless the stream has ended."""
+        more = b"" if self._ended else self._stream.read(max(_READ_AT_ONCE, len(self.data) - self.at))
+        if more:
+            self.data, self.start, self.at = self.data[self.at :] + more, self.start + self.at, 0
+        self._ended = not more
+        return bool(more)
+
+    def has_more(self) -> bool:
+        """Whether any byte lies ahead, after reading enough to hold a header."""
+        while len(self.data) - self.at < MAX_HEADER_BYTES and self.widen():
+            pass
+        return self.at < len(self.data)
+
+    def skip_to_next_start(self) -> None:
+        self.at += 1
+        while not (candidate := _RECORD_START.search(self.data, self.at)):
+            self.at = max(self.at, len(self.data) - _LONGEST_START)
+            if not self.widen():
+                self.at = len(self.data)
+                return
+        self.at = candidate.start()
 
 
 def sha1_label(data: bytes) -> str:
@@ -53,37 +92,38 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return header.encode() + block + BLANK_LINE
 
 
-def salvage(archive: bytes, *, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, *, inflate: bool = True) -> Iterator[Record | Gap]:
     """The records of an archive, plain or in gzip members, and the gaps between them; every byte is in one of them.
 
     A member must inflate and match its checksum. A record must have a version line, well-formed and required fields,
     its stated length, its closing blank line, and the digests that it states. After a failed check the scan goes on at
-    the next gzip signature or version line that passes them all.
+    the next gzip signature or version line that passes them all. Memory follows the largest record, not the archive.
     """
-    position, gap = 0, None
-    while position < len(archive):
+    window, gap = _Window(archive), None
+    while window.has_more():
+        offset = window.start + window.at
         try:
-            found, end = _read_at(archive, position, inflate)
+            found, length = _read_at(window.data, window.at, inflate)
         except _Damage as damage:
-            gap = gap or Gap(position, 0, str(damage))
-            candidate = _RECORD_START.search(archive, position + 1)
-            position = candidate.start() if candidate else len(archive)
+            if not (isinstance(damage, _Truncation) and window.widen()):
+                gap = gap or Gap(offset, 0, str(damage))
+                window.skip_to_next_start()
             continue
         if gap:
-            yield gap._replace(length=position - gap.offset)
-        yield from found
-        position, gap = end, None
+            yield gap._replace(length=offset - gap.offset)
+        # What a member holds has no place in the file but that of the member.
+        yield from (item._replace(offset=offset, length=length) for item in found)
+        window.at, gap = window.at + length, None
     if gap:
-        yield gap._replace(length=position - gap.offset)
+        yield gap._replace(length=window.start + window.at - gap.offset)
 
 
 def _read_at(archive: bytes, start: int, inflate: bool) -> tuple[Iterator[Record | Gap], int]:
     if inflate and archive.startswith(GZIP_MAGIC, start):
         member, end = _inflate(archive, start)
-        # What a member holds has no place in the file but that of the member.
-        return (item._replace(offset=start, length=end - start) for item in salvage(member, inflate=False)), end
+        return salvage(BytesIO(member), inflate=False), end - start
     record = _parse(archive, start)
-    return iter([record]), start + record.length
+    return iter([record]), record.length
 
 
 def _inflate(archive: bytes, start: int) -> tuple[bytes, int]:
@@ -91,13 +131,13 @@ def _inflate(archive: bytes, start: int) -> tuple[bytes, int]:
     while not inflater.eof:
         chunk = archive[position : position + _INFLATED_AT_ONCE]
         if not chunk:
-            raise _Damage("truncated member")
+            raise _Truncation("truncated member")
         try:
             parts.append(inflater.decompress(chunk))
         except zlib.error:
             raise _Damage("corrupt member") from None
         position, size = position + len(chunk), size + len(parts[-1])
-        if size > MAX_MEMBER_BYTES:
+        if size > MAX_RECORD_BYTES:
             raise _Damage("oversized member")
     return b"".join(parts), position - len(inflater.unused_data)
 
@@ -114,11 +154,13 @@ def _parse(archive: bytes, start: int) -> Record:
         fields[name], position = field[2].replace(b"\r\n", b"").strip().decode(errors="replace"), field.end()
     if not archive.startswith(b"\r\n", position) or not REQUIRED_FIELDS <= fields.keys():
         raise _Damage("malformed header")
-    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > MAX_RECORD_BYTES:
         raise _Damage("wrong length")
     end = position + 2 + int(fields["content-length"])
+    if end + len(BLANK_LINE) > len(archive):
+        raise _Truncation("truncated record")
     if not archive.startswith(BLANK_LINE, end):
-        raise _Damage("truncated record" if end + len(BLANK_LINE) > len(archive) else "wrong length")
+        raise _Damage("wrong length")
 
     block = archive[position + 2 : end]
     is_http = fields.get("content-type", "").startswith("application/http")

@@ -6,13 +6,15 @@ import gzip
 import hashlib
 import random
 from base64 import b32encode
+from io import BytesIO
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygram.llm import queries
+from tallygram.llm import queries, warc_records
 from tallygram.llm.warc import page_id_in, salvage_archives, scan_archives, write_archives
 from tallygram.llm.warc_records import Gap, Record, format_record, salvage
 from tests.builders import rows_of
@@ -27,11 +29,13 @@ PLAIN = [
 MEMBERS = [gzip.compress(record, mtime=0) for record in PLAIN]
 
 
-@given(st.sampled_from([PLAIN, MEMBERS]), st.integers(0, 4), st.integers(0, 600), st.integers(0, 600), st.binary(max_size=9))
+@given(st.sampled_from([PLAIN, MEMBERS]), st.integers(0, 4), *[st.integers(0, 600)] * 2, st.binary(max_size=9))
 @settings(max_examples=1000, deadline=None, derandomize=True)
 def test_damage_to_one_record_costs_no_other(parts, hit, start, lost, noise):
     damaged = [*parts[:hit], parts[hit][:start] + noise + parts[hit][start + lost :], *parts[hit + 1 :]]
-    found = list(salvage(b"".join(damaged)))
+    found = list(salvage(BytesIO(b"".join(damaged))))
+    with patch.multiple(warc_records, _READ_AT_ONCE=7, MAX_HEADER_BYTES=200):
+        assert [item[:2] for item in salvage(BytesIO(b"".join(damaged)))] == [item[:2] for item in found]
     payloads = [item.payload for item in found if isinstance(item, Record)]
     assert payloads in (PAYLOADS, PAYLOADS[:hit] + PAYLOADS[hit + 1 :])
     ends = list(accumulate((item.length for item in found), initial=0))
@@ -52,13 +56,13 @@ def test_damage_to_one_record_costs_no_other(parts, hit, start, lost, noise):
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_gap_names_its_bytes_and_the_failed_check(broken, reason):
-    first, gap, last = salvage(MEMBERS[0] + broken + PLAIN[2])
+    first, gap, last = salvage(BytesIO(MEMBERS[0] + broken + PLAIN[2]))
     assert (first.payload, last.payload) == (PAYLOADS[0], PAYLOADS[2])
     assert gap == Gap(len(MEMBERS[0]), len(broken), reason)
 
 
 def test_gaps_are_logged_beside_the_records(spark, tmp_path):
-    folder = tmp_path / "archives"
+    folder = tmp_path / "the archives #1"
     folder.mkdir()
     (folder / "a.warc.gz").write_bytes(MEMBERS[0] + MEMBERS[1][:50] + MEMBERS[2] + MEMBERS[3][:70])
     (folder / "b.warc.gz").write_bytes(gzip.compress(PLAIN[3] + PLAIN[4]))
@@ -69,10 +73,13 @@ def test_gaps_are_logged_beside_the_records(spark, tmp_path):
         (len(MEMBERS[0]), 50, "corrupt member"),
         (len(MEMBERS[0]) + 50 + len(MEMBERS[2]), 70, "truncated member"),
     ]
+    whole, streamed = (scan_archives(spark, str(folder), size).drop("fields") for size in (10**6, 0))
+    assert rows_of(streamed) == rows_of(whole)
 
 
 def test_odd_pages_come_back_with_their_revisits(at_scale, tmp_path):
-    rows = [(3, "u", "é😀\0"), (-1, None, "é😀\0"), (4, "a\r\n\r\nb", None), (5, "", ""), (None, "u", ""), *[(6, "u", "x")] * 2]
+    rows = [(3, "u", "é😀\0"), (-1, None, "é😀\0"), (4, "a\r\n\r\nb", None), (5, "", ""), (None, "u", "")]
+    rows += [(6, "u", "x")] * 2
     pages(at_scale, rows).write.parquet(str(tmp_path / "pages.parquet"))
 
     def described(page_id, html, refers_to=None):
