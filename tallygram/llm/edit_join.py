@@ -89,7 +89,7 @@ def link_lines(lines: DataFrame, n_lines: int, settings: EditJoin = EditJoin())
         .selectExpr("key", "least(own, other) low", "greatest(own, other) high", "own > other side", "indexed", "line")
         .repartition(*_TILE)
         .withColumn("length", F.length("line"))
-        .sortWithinPartitions(*_TILE, "length", "line")
+        .sortWithinPartitions(*_TILE, "length", "line", "indexed")
         .withColumn("id", line_id())
     )
     return tiles.mapInArrow(partial(_verify, limit=settings.max_edits), "a BINARY, b BINARY").distinct()
@@ -143,7 +143,8 @@ def _with_layouts(members: DataFrame, settings: EditJoin) -> DataFrame:
     layouts = map_texts(samples, partial(_balance, parts=settings.max_edits + 1), ["one", "all"], "bounds ARRAY<INT>")
     lengths = F.sequence(F.length("line") - settings.max_edits, F.length("line"))
     probing = lookup(members.withColumn("length", F.explode(lengths)), layouts, ["key", "length"])
-    return probing.selectExpr("line", "xxhash64(line) AS hash", "xxhash64(key, length) >>> 1 scope", "bounds", "indexed")
+    scope = "xxhash64(key, length) >>> 1 AS scope"
+    return probing.selectExpr("line", "xxhash64(line) AS hash", scope, "bounds", "indexed")
 
 
 def _balance(one: str, sample: str, parts: int) -> tuple[list[int]]:
@@ -168,8 +169,10 @@ def _buckets(lines: DataFrame, n_lines: int, signer: Signer, settings: EditJoin)
     """``line``, ``key`` and ``indexed`` for the signatures that distinct lines share."""
     signatures = n_lines * (settings.max_edits + 1) ** 2
     shards = max(_SHARDS_PER_TASK * shuffle_width(lines.sparkSession), signatures // _SIGNATURES_PER_SHARD)
+    # Sorting brings copies together, and makes a task that is run again send every signature where it went before.
     shared = (
-        lines.mapInArrow(partial(_sign, signer=signer, shards=shards), "shard BIGINT, signatures BINARY")
+        lines.sortWithinPartitions("hash", *lines.columns)
+        .mapInArrow(partial(_sign, signer=signer, shards=shards), "shard BIGINT, signatures BINARY")
         .groupBy("shard")
         .applyInArrow(_keep_shared, "hash BIGINT, key BIGINT, indexed BOOLEAN")
         .groupBy("hash")
