@@ -24,7 +24,11 @@ def deduplicate_lines(docs: DataFrame, settings: EditJoin = EditJoin()) -> DataF
     gives no rows.
     """
     return _without_repeats(docs.select("doc_id", "text"), settings).selectExpr(
-        "row.doc_id", "text", "bigint(coalesce(array_size(lines), 0)) n_lines", "bigint(size(removed)) n_removed", "removed"
+        "row.doc_id",
+        "text",
+        "bigint(coalesce(array_size(lines), 0)) AS n_lines",
+        "bigint(size(removed)) AS n_removed",
+        "removed",
     )
 
 

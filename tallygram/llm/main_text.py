@@ -65,7 +65,7 @@ def _lay_out(lines: list[Line], window: int) -> tuple[list[str], list[int]]:
 
 
 def _declared_content(lines: list[Line]) -> tuple[set[int], bool]:
-    """The articles that can be believed, and whether ``<main>`` can: they hold a headline or a fair share of the text."""
+    """The articles that can be believed, and whether ``<main>`` can: they hold a headline or much of the text."""
     enough = _DECLARED_SHARE * sum(len(line.text) for line in lines)
     articles: Counter[int] = Counter()
     in_main = 0.0

@@ -143,7 +143,7 @@ def compare_stored_trees(pairs: DataFrame) -> DataFrame:
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep``, the ``fingerprint`` of ``text``, and in place of each text in ``versions`` a ``Comparison``.
+    """The columns ``keep``, the ``fingerprint`` of ``text``, and for each text in ``versions`` a ``Comparison``.
 
     Null texts are empty, and two empty texts have the likeness 1. Each row gives one row; nothing is shuffled.
     """

@@ -45,7 +45,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     depends only on seed, id (which may be null) and text, so reruns agree; repeated rows each count and get the
     same number of copies. An empty table gives no rows.
     """
-    sized = materialize(docs.select("doc_id", "source", F.size(words("text")).cast("long").alias("size"), _draw(recipe)))
+    size = F.size(words("text")).cast("long").alias("size")
+    sized = materialize(docs.select("doc_id", "source", size, _draw(recipe)))
     planned = _with_copies(sized, source_rates(sized, recipe))
     return planned.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 

@@ -115,14 +115,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 def packing_manifest(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: Vocabulary = WORD_BPE) -> DataFrame:
     """Where each of the ``token_pieces`` goes, with the checksum ``ids_crc32`` in place of its ids."""
-    pieces = token_pieces(docs, capacity, vocabulary)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"), capacity)
+    pieces = token_pieces(docs, capacity, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"), capacity)
 
 
 def training_sequences(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: Vocabulary = WORD_BPE, pad_id: int = 0
 ) -> DataFrame:
-    """The sequences of the manifest: ``sequence_id``, the padded ``ids``, and the pieces' ``doc_ids`` and ``lengths``."""
+    """Per sequence: ``sequence_id``, the padded ``ids``, and the pieces' ``doc_ids`` and ``lengths``."""
     placed = pack_pieces(token_pieces(docs, capacity, vocabulary), capacity)
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

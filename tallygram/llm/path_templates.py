@@ -52,7 +52,8 @@ class TemplateTree:
 
         A path that leaves the tree is judged by the last node it reached, and an unknown host by the prior.
         """
-        walking = lookup(urls.select(F.struct("*").alias("row"), *_address()), self.hosts, "host", "left", weight="urls")
+        addressed = urls.select(F.struct("*").alias("row"), *_address())
+        walking = lookup(addressed, self.hosts, "host", "left", weight="urls")
         walking = walking.withColumns({"template": F.lit(""), "purity": F.coalesce("purity", F.lit(self.prior))})
         for depth, level in enumerate(self.levels):
             walking = _step(walking.select("row", "segments", "purity", *_NODE), level, depth)

@@ -42,7 +42,7 @@ _ITERATIONS = 1000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``weights`` of words and phrases, where one that ends in ``*`` matches any ending, and the log odds without any."""
+    """``weights`` of words and phrases, where a final ``*`` matches any ending, and the log odds without any."""
 
     weights: Mapping[str, float]
     bias: float = -3.0

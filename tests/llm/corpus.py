@@ -29,8 +29,8 @@ def plain_words(text: str | None) -> list[str]:
 
 def sentence(chance: random.Random, n_words: int = 12) -> str:
     words = [
-        chance.choice(_FUNCTION_WORDS) if place % 4 == 1 else "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 3)))
-        for place in range(n_words)
+        chance.choice(_FUNCTION_WORDS) if at % 4 == 1 else "".join(chance.choices(_SYLLABLES, k=chance.randint(2, 3)))
+        for at in range(n_words)
     ]
     return " ".join(words).capitalize() + "."
 

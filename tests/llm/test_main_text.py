@@ -75,7 +75,8 @@ def test_sample_pages_give_their_articles(spark, data_dir):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None), (1, "u", ""), *[(2, "u", "<p>é😀")] * 2, (3, "u", "<div><b>" * 9000 + "<p>word" * 50_000)]
+    rows = [(None, None, None), (1, "u", ""), *[(2, "u", "<p>é😀")] * 2]
+    rows += [(3, "u", "<div><b>" * 9000 + "<p>word" * 50_000)]
     assert rows_of(extract_main_text(with_clashing_columns(pages(spark, rows)))) == [
         (None, None, "", 0),
         (1, "u", "", 0),

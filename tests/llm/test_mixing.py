@@ -43,7 +43,8 @@ def assert_follows_the_recipe(planned, rows):
 
 def test_the_sample(spark, data_dir):
     planned = queries.source_mix(spark, data_dir).collect()
-    assert_follows_the_recipe(planned, [(r["doc_id"], r["text"], r["source"]) for r in stored_rows(data_dir, "documents")])
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(data_dir, "documents")]
+    assert_follows_the_recipe(planned, rows)
     assert all(row.taken == row.copies * row.size for row in planned)
 
 

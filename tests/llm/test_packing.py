@@ -29,7 +29,8 @@ ODD_TEXTS = [
 
 
 def plain_ids(vocabulary, texts):
-    encodings = Tokenizer.from_str(vocabulary.definition()).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(vocabulary.definition())
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, vocabulary.end_id] for encoding in encodings]
 
 

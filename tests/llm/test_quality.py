@@ -38,9 +38,10 @@ def test_base_signals_of_odd_rows(spark):
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, data_dir):
     judged = queries.document_quality(spark, data_dir)
-    assert rows_of(judged.select(BASE)) == [plain_base(r["doc_id"], r["text"]) for r in stored_rows(data_dir, "documents")]
+    docs, labels = stored_rows(data_dir, "documents"), stored_rows(data_dir, "labels")
+    assert rows_of(judged.select(BASE)) == [plain_base(row["doc_id"], row["text"]) for row in docs]
     kept = dict(judged.where("n_words >= 20").select("doc_id", "kept").collect())
-    outcomes = Counter((r["quality"], kept[r["doc_id"]]) for r in stored_rows(data_dir, "labels") if r["doc_id"] in kept)
+    outcomes = Counter((row["quality"], kept[row["doc_id"]]) for row in labels if row["doc_id"] in kept)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
@@ -62,7 +63,8 @@ def test_a_careless_rule_is_outvoted(at_scale):
     # Junk made up for the test.
     junk = [prose(chance).upper().replace(" ", "$$!! ") for _ in range(20)]
     rules = [*RULES, Rule("careless", "word_chars % 2 = 0", "word_chars % 2 = 1")]
-    docs = with_clashing_columns(documents(at_scale, [*enumerate(good + junk), (0, good[0]), (0, junk[0]), (None, None)]))
+    rows = [*enumerate(good + junk), (0, good[0]), (0, junk[0]), (None, None)]
+    docs = with_clashing_columns(documents(at_scale, rows))
     kept = keep_good_documents(docs, rules)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [(0, good[0]), *enumerate(good)]

@@ -25,7 +25,9 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "É two", "a b c d", "A\x0bb\u00a0c\x1cd e", "a b c " * 20_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "É two", "a b c d", "A\x0bb\u00a0c\x1cd e", "a b c " * 20_000], ids=len
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 

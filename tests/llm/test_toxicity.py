@@ -67,6 +67,7 @@ def test_odd_rows(spark):
     expected = [(None, 1), (1, 0), (2, 0), (3, 1), (3, 1), (4, 0)]
     assert rows_of(score_toxicity(docs, LEXICON).select("doc_id", "predicted")) == expected
     for labels in ([], [(3, 1)], [(1, 0), (2, 1), (4, 0)]):
-        assert score_toxicity(docs, learn_lexicon(docs, frame(spark, labels, LABELS))).where("predicted = 0").count() == 6
+        lexicon = learn_lexicon(docs, frame(spark, labels, LABELS))
+        assert score_toxicity(docs, lexicon).where("predicted = 0").count() == 6
     nothing = documents(spark, [])
     assert score_toxicity(nothing, learn_lexicon(nothing, frame(spark, [(1, 1)], LABELS))).isEmpty()

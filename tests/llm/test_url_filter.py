@@ -77,7 +77,8 @@ def test_purity_is_smoothed_towards_the_parent_and_serves_unseen_addresses(spark
 
 
 def test_odd_rows(spark):
-    rows = pages(spark, [(None, None, None), *[(1, "a://b/c", "")] * 2, (2, "a://d" + "/e" * 50_000, "<script" * 10**5)])
+    endless = 2, "a://d" + "/e" * 50_000, "<script" * 10**5
+    rows = pages(spark, [(None, None, None), *[(1, "a://b/c", "")] * 2, endless])
     tie = [UrlRule("allow", "b"), UrlRule("block", "b")]
     judged = judge_urls(rows, is_junk_page(), tie, TreeSettings(max_depth=2)).select("page_id", "verdict")
     assert rows_of(judged) == [(None, "allow"), (1, "block"), (1, "block"), (2, "allow")]
