@@ -14,25 +14,47 @@ def edit_keys(text: str, max_edits: int = MAX_EDITS) -> Column:
     """Hashes of which two strings within ``max_edits`` Levenshtein edits always share one.
 
     An equi-join on them replaces the comparison of all pairs; its candidates still have to be verified.
+    """
+    return F.array_distinct(edit_cuts(text, max_edits)["key"])
+
+
+def edit_cuts(text: str, max_edits: int = MAX_EDITS) -> Column:
+    """The ``edit_keys`` as structs like those of ``segment_cuts``; ``rest`` is null for the keys of a short string.
+
     Short strings are keyed by what is left after deleting up to ``max_edits`` code points (Bocek, Hunt and
-    Stiller, 2007). Long ones would have too many such variants. They are keyed by ``max_edits + 1``
-    segments, one of which must survive the edits, at every shift the edits can cause (Li et al., 2011).
+    Stiller, 2007). Long ones would have too many such variants and are keyed by segments.
     """
     length = f"length({text})"
     variants = f"array({text})"
     for _ in range(max_edits):
         shortened = "transform(sequence(1, length(variant) + 1), at -> overlay(variant, '', at, 1))"
         variants = f"array_distinct(flatten(transform({variants}, variant -> {shortened})))"
-    deletions = f"transform({variants}, variant -> xxhash64(variant))"
-
-    # Both strings of a pair cut their segments by the length of the shorter one.
-    width = f"int(shorter div {max_edits + 1})"
-    segment = f"xxhash64(shorter, part, substring({text}, greatest(1, 1 + part * {width} + shift), {width}))"
-    shifts = f"transform(sequence(-{max_edits}, {max_edits}), shift -> {segment})"
-    parts = f"flatten(transform(sequence(0, {max_edits}), part -> {shifts}))"
-    segments = f"array_distinct(flatten(transform(sequence({length} - {max_edits}, {length}), shorter -> {parts})))"
-
+    deletions = f"transform({variants}, variant -> (xxhash64(variant) AS key, string(NULL) AS rest, 0 AS shorter))"
+    cuts = _segment_cuts(text, "shorter", max_edits)
+    segments = f"flatten(transform(sequence({length} - {max_edits}, {length}), shorter -> {cuts}))"
     return F.expr(
         f"concat(if({length} <= {_LONG_TEXT + max_edits}, {deletions}, array()),"
         f" if({length} > {_LONG_TEXT}, {segments}, array()))"
     )
+
+
+def segment_cuts(text: str, shorter: str, max_edits: int = MAX_EDITS) -> Column:
+    """The keys by which a string meets its close partners, if the shorter of the two has ``shorter`` code points.
+
+    Of ``max_edits + 1`` segments one survives the edits, shifted by no more than the edits before it or after it
+    allow (Li et al., 2011). Each ``key`` comes with the ``rest`` of the string and the ``shorter`` length without
+    that segment. The rests of close partners are as close, so they can be keyed again.
+    """
+    return F.expr(_segment_cuts(text, shorter, max_edits))
+
+
+def _segment_cuts(text: str, shorter: str, max_edits: int) -> str:
+    width, longer_by = f"int({shorter} div {max_edits + 1})", f"(length({text}) - {shorter})"
+    start = f"greatest(1, 1 + part * {width} + shift)"
+    cut = (
+        f"(xxhash64({shorter}, part, substring({text}, {start}, {width})) AS key,"
+        f" overlay({text}, '', {start}, {width}) AS rest, {shorter} - {width} AS shorter)"
+    )
+    after = f"({max_edits} - part)"
+    shifts = f"sequence(greatest(-part, {longer_by} - {after}), least(part, {longer_by} + {after}))"
+    return f"flatten(transform(sequence(0, {max_edits}), part -> transform({shifts}, shift -> {cut})))"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygram.functions.names import surname_key
 from tallygram.operators.blocking import assign_blocks
 from tallygram.operators.graphs import both_ways, hop_distances, page_rank
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import lookup, pairs_within
 from tallygram.workspace import materialize, measure
 
 
@@ -36,7 +36,7 @@ def shared_coauthor_pairs(lists: DataFrame) -> DataFrame:
     Names meet through a co-author, not through the block. A prolific co-author would still bring a great
     many of them together, so each name leaves out its most prolific one. That loses no pair: of two shared
     co-authors, the less prolific is left out by neither name. The one co-author that the count may have
-    missed is then looked up for the pairs that were found.
+    missed is then looked up for the pairs that were found. The names around a second hub are paired by many tasks.
     """
     links = measure(both_ways(coauthor_links(lists)).toDF("name", "coauthor"))
     degrees = links.rows.groupBy("coauthor").agg(F.expr("count(1) AS reach"))
@@ -47,13 +47,10 @@ def shared_coauthor_pairs(lists: DataFrame) -> DataFrame:
     )
     offered = lookup(ranked.where("reach IS NOT NULL"), profiles, "name", weight="coauthors")
     offered = assign_blocks(offered.where("coauthor <> top.coauthor"))
-    a, b = (
-        offered.selectExpr("block_key", "coauthor", f"struct(name, coauthors, top) AS {side}") for side in "ab"
-    )
     # A pair that shares both blocks is counted in that of its surname.
     once = (F.col("block_key") == surname_key("a.name")) | (surname_key("a.name") != surname_key("b.name"))
     counted = (
-        a.join(b.hint("merge"), ["block_key", "coauthor"])
+        pairs_within(offered.select("block_key", "coauthor", "name", "coauthors", "top"), ["block_key", "coauthor"])
         .where(F.expr("a.name < b.name") & once)
         .groupBy("a", "b")
         .count()

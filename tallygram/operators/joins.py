@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygram.workspace import Measured, measure
+from tallygram.workspace import Measured, materialize, measure
 
 BROADCAST_SETTING = "spark.tallygram.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
+BLOCK_ROWS = 1000
 
 _SKEW_PROBE_FRACTION = 0.01
 _MIN_HEAD_SHARE = 0.7
+_STREAM_SLICES = 16
+_MAX_PUSHED_KEYS = 1000
 
 # Slices are hashed to tasks, and some tasks get more than others. Small slices even that out.
 _SLICES_PER_TASK = 8
@@ -56,8 +59,9 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), keys, how)
     if rows.isStreaming:
-        # A stream cannot be probed ahead of time; the size of its batches bounds its hot keys.
-        return rows.join(table.rows.hint("merge"), keys, how)
+        # A stream cannot be probed ahead of time, so any key may turn out to be hot.
+        slices = F.lit(_STREAM_SLICES)
+        return _sliced_join(rows.withColumn("_slices", slices), table.rows.withColumn("_slices", slices), keys, how)
     if not weight:
         sampled = rows.select(*keys).sample(_SKEW_PROBE_FRACTION, seed=0).groupBy(*keys).count()
         loads = measure(sampled, total="sum(count)")
@@ -71,6 +75,39 @@ def lookup(
     return tail if how == "left_anti" else tail.union(rows.join(head, keys, "inner" if how == "left" else how))
 
 
+def with_keys(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows that have the keys of ``wanted``.
+
+    A few keys also become a filter on the first of them. That reaches the scan, so a table that is stored in key
+    order is read only where they can be.
+    """
+    if wanted.count <= _MAX_PUSHED_KEYS:
+        rows = rows.where(F.col(keys[0]).isin({value for (value,) in wanted.rows.select(keys[0]).collect()}))
+        if len(keys) == 1:
+            return rows
+    return lookup(rows, wanted.project(*keys), keys, "left_semi").select(*rows.columns)
+
+
+def pairs_within(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``keys``, and the other columns as structs ``a`` and ``b``, for every ordered pair of rows that share them.
+
+    A group of more than ``block_rows`` is cut into blocks, and every two blocks meet in a task of their own.
+    """
+    members = materialize(rows.select(*keys, F.struct(*rows.drop(*keys).columns).alias("row")))
+    large = members.groupBy(*keys).count().where(F.col("count") > block_rows)
+    blocks = f"coalesce(ceil(count / {block_rows}), 1)"
+    tiles = lookup(members, large, keys, "left", weight="count").selectExpr(
+        *keys, "row", f"pmod(xxhash64(row), {blocks}) AS own", f"explode(sequence(0, {blocks} - 1)) AS other"
+    )
+    tile, width = [*keys, "_block_a", "_block_b"], shuffle_width(rows.sparkSession)
+    # Tiles hold few bytes but much work, so their partitions must not be merged by size.
+    a, b = (
+        tiles.toDF(*keys, side, f"_block_{side}", f"_block_{other}").repartition(width, *tile)
+        for side, other in ("ab", "ba")
+    )
+    return a.join(b.hint("merge"), tile).select(*keys, "a", "b")
+
+
 def _weigh(table: Measured, weight: str) -> tuple[int, DataFrame | None]:
     """The total weight, and the heaviest keys if broadcasting them spares enough rows to pay for a second scan."""
     # One row per power of two, heaviest first.
@@ -99,6 +136,11 @@ def _hot_keys(loads: DataFrame, keys: list[str], weight: str, total: int | None)
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     hot = F.broadcast(hot)
+    return _sliced_join(rows.join(hot, keys, "left"), table.join(hot, keys, "left"), keys, how)
+
+
+def _sliced_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal each key's rows out over its number of ``_slices``, one if that is null, and copy the table to each."""
     slices = F.coalesce("_slices", F.lit(1))
     # Unlike a random number, this is the same when a task is retried. The partition tells copies of a row apart.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
@@ -106,6 +148,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
     # Rows without a key match nothing and may go anywhere.
     keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
     salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, slices))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
-    copies = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    salted = rows.withColumn("_salt", salt).drop("_slices")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.functions.edits import MAX_EDITS, edit_keys
+from tallygram.functions.edits import MAX_EDITS, edit_cuts, segment_cuts
 from tallygram.functions.names import initial_and_stem, name_words
 from tallygram.operators.graphs import connected_components
-from tallygram.operators.joins import lookup, shuffle_width
-from tallygram.workspace import materialize
+from tallygram.operators.joins import lookup, pairs_within, shuffle_width
+from tallygram.workspace import materialize, measure
 
 # Up to this many names, comparing them directly costs less per name than forming their edit keys.
 DIRECT_COMPARISON_LIMIT = 256
 
+# Each cut takes a third off the names, so after this many a shared part of 85% is gone.
+_MAX_CUTS = 5
+
 _MOST_MENTIONED = "min(struct(-mentions, name)).name"
 
 
@@ -29,23 +33,32 @@ def similar_names(
     """``name_a``, ``name_b`` and ``distance`` of all near spellings that share a block and their initial.
 
     Sharing either block and the initial is the same as sharing ``initial_and_stem``, so every name is in
-    exactly one group here. A group of more than ``direct_limit`` names is split by edit keys, which finds
-    all its matches with work proportional to its size. Columns in ``keep`` come along for both names.
+    exactly one group here. A group of more than ``direct_limit`` names is split by edit keys. Where that many
+    long names share a segment, it is cut out and their rests are keyed again. No match is lost, and a bucket
+    that stays large is compared by several tasks. Columns in ``keep`` come along for both names.
     """
-    grouped = materialize(names.select("name", *keep, initial_and_stem("name").alias("stem")))
-    large = grouped.groupBy("stem").agg(F.expr("count(1) AS size")).where(f"size > {direct_limit}")
-    keys = F.when(F.col("size").isNull(), F.expr("array(0L)")).otherwise(edit_keys("name", max_edits))
-    keyed = (
-        lookup(grouped, large, "stem", "left", weight="size")
-        .repartition(shuffle_width(names.sparkSession), "name")
-        .withColumn("edit_key", F.explode(keys))
-        .selectExpr("xxhash64(stem, edit_key) AS bucket", "stem", "name", *keep)
-    )
-    a, b = (keyed.toDF("bucket", "stem", *(f"{column}_{side}" for column in ("name", *keep))) for side in "ab")
+
+    def split(rows: DataFrame, cuts: Column) -> DataFrame:
+        cut = rows.repartition(shuffle_width(names.sparkSession), "name").withColumn("cut", F.explode(cuts))
+        return cut.selectExpr("xxhash64(bucket, cut.key) AS bucket", "cut.rest", "cut.shorter", "stem", "name", *keep)
+
+    stem = initial_and_stem("name").alias("stem")
+    open_buckets = materialize(names.select(F.xxhash64(stem).alias("bucket"), stem, "name", *keep))
+    columns, cuts, settled = open_buckets.columns, edit_cuts("name", max_edits), []
+    for _ in range(_MAX_CUTS):
+        large = measure(open_buckets.groupBy("bucket").agg(F.expr("count(1) AS size")).where(f"size > {direct_limit}"))
+        if not large.count:
+            break
+        sized = lookup(open_buckets, large, "bucket", "left", weight="size")
+        keyed = materialize(split(sized.where("size IS NOT NULL"), cuts))
+        settled += [sized.where("size IS NULL"), keyed.where("rest IS NULL")]
+        open_buckets, cuts = keyed.where("rest IS NOT NULL"), segment_cuts("rest", "shorter", max_edits)
+
+    members = reduce(DataFrame.union, (rows.select(columns) for rows in [open_buckets, *settled]))
     return (
-        a.join(b.hint("merge"), ["bucket", "stem"])
-        .where(f"name_a < name_b AND levenshtein(name_a, name_b, {max_edits}) >= 0")
-        .drop("bucket", "stem")
+        pairs_within(members, ["bucket", "stem"])
+        .where(f"a.name < b.name AND levenshtein(a.name, b.name, {max_edits}) >= 0")
+        .selectExpr(*(f"{side}.{column} AS {column}_{side}" for side in "ab" for column in ("name", *keep)))
         .distinct()
         .withColumn("distance", F.levenshtein("name_a", "name_b", max_edits))
     )
@@ -65,14 +78,11 @@ def identify(names: DataFrame) -> DataFrame:
 
 def cluster(nodes: DataFrame, links: DataFrame, choice: str = _MOST_MENTIONED) -> DataFrame:
     """Add each name's ``cluster_size`` and the ``canonical_name`` that the SQL aggregate ``choice`` picks for it."""
-    members = materialize(
-        nodes.join(connected_components(links), "node", "left").selectExpr(
-            *nodes.columns, "component IS NOT NULL AS linked", "coalesce(component, node) AS component"
-        )
-    )
-    keys = ["linked", "component"]
-    clusters = members.groupBy(*keys).agg(F.expr(f"{choice} AS canonical_name"), F.expr("count(1) AS cluster_size"))
-    return lookup(members, clusters, keys, weight="cluster_size").drop(*keys)
+    linked = nodes.join(connected_components(links), "node", "left")
+    members = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    sizes = F.expr(f"{choice} AS canonical_name"), F.expr("count(1) AS cluster_size")
+    clusters = members.groupBy("component").agg(*sizes)
+    return lookup(members, clusters, "component", weight="cluster_size").drop("component")
 
 
 def resolve_abbreviations(names: DataFrame) -> DataFrame:
