@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.operators.joins import fits_broadcast, lookup
-from tallygram.workspace import materialize, measure, scratch_folder
+from tallygram.workspace import Measured, materialize, measure, scratch_folder
 
 DAMPING = 0.85
 TASK_EDGES_SETTING = "spark.tallygram.taskEdges"
@@ -21,6 +22,10 @@ DEFAULT_TASK_EDGES = 100_000
 _NEIGHBOURS_PER_ROW = 1000
 _STEPS_PER_CHECKPOINT = 5
 
+# A search is slow once, past its first steps, a step leaves more than this share of the arcs.
+_FIRST_STEPS = 3
+_SLOW_SHARE = 0.9
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """``source`` and ``target`` of each edge, given as two columns, in both directions."""
@@ -40,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     layers = []
     with scratch_folder(spark, "contraction") as folder:
         graph = measure(edges.toDF("a", "b"))
-        while graph.count > int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES))):
+        while graph.count > _task_edges(graph):
             source, target = (f"(xxhash64({len(layers)}, {end}) AS rank, {end} AS id)" for end in ("source", "target"))
             merged = measure(
                 both_ways(graph.rows)
@@ -85,26 +90,86 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def hop_distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node`` and the fewest ``hops`` from any of the ``origins``, for every node that can be reached.
 
-    Breadth-first search. In an undirected graph a step can only fall back on the last two levels, so
-    those are all that each step has to be compared with.
+    A search by levels in a graph that shrinks. Each step appends the nearest nodes to one table and drops their arcs;
+    what remains of those is an arc without a source, whose length bounds its target's distance. When steps achieve
+    little, a third of the inner nodes of every chain is bypassed as well, so a chain takes a logarithmic number of
+    steps. A remainder of at most ``spark.tallygram.taskEdges`` arcs is finished by one task.
     """
-    links = materialize(both_ways(edges))
-    recent = measure(origins.toDF("node").distinct().selectExpr("node", "0 AS age"))
-    levels = []
-    for hops in count():
-        frontier = recent.where("age = 0")
-        levels.append(frontier.rows.selectExpr("node", f"{hops} AS hops"))
-        reached = lookup(links, frontier.project("node AS source"), "source", "left_semi")
-        recent = measure(
-            recent.rows.selectExpr("node", "age + 1 AS age")
-            .union(reached.selectExpr("target", "0"))
-            .groupBy("node")
-            .agg(F.expr("max(age) AS age"))
-            .where("age <= 1"),
-            new="count_if(age = 0)",
-        )
-        if not recent.totals["new"]:
-            return reduce(DataFrame.union, levels)
+    spark, schema = edges.sparkSession, f"node {edges.dtypes[0][1]}, hops INT"
+    links = both_ways(edges).where("source <> target").selectExpr("*", "1 AS length")
+    bypassed = []
+    with scratch_folder(spark, "search") as folder:
+        levels = f"{folder}/levels"
+        arcs = _shortest(links.union(origins.select(F.lit(None), "*", F.lit(0))), f"{folder}/arcs")
+        for step in count():
+            if arcs.totals["nearest"] is None or arcs.count <= _task_edges(arcs):
+                break
+            nearest = arcs.rows.where(f"source IS NULL AND length = {arcs.totals['nearest']}")
+            level = measure(nearest.selectExpr("target AS node", "length AS hops"))
+            level.rows.write.parquet(levels, mode="append")
+            before, arcs = arcs.count, _shortest(_settle(arcs.rows, level), f"{folder}/arcs-{step}")
+            if step >= _FIRST_STEPS and arcs.count > _SLOW_SHARE * before:
+                bypassed.append(_chain_nodes(arcs.rows, step))
+                arcs = _shortest(_bypass(arcs.rows, bypassed[-1]), f"{folder}/shortcuts-{step}")
+
+        remainder = arcs.rows.where(F.lit(arcs.totals["nearest"] is not None))
+        remainder.coalesce(1).mapInArrow(_finish_distances, schema).write.parquet(levels, mode="append")
+        for nodes in reversed(bypassed):
+            ways_in = nodes.rows.selectExpr("node", "inline(array(a, b))")
+            known = lookup(ways_in, spark.read.schema(schema).parquet(levels).toDF("source", "hops"), "source")
+            known.groupBy("node").agg(F.expr("min(hops + length) AS hops")).write.parquet(levels, mode="append")
+        return materialize(spark.read.schema(schema).parquet(levels))
+
+
+def _task_edges(graph: Measured) -> int:
+    return int(graph.rows.sparkSession.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
+
+
+def _shortest(arcs: DataFrame, table: str) -> Measured:
+    merged = arcs.groupBy("source", "target").agg(F.min("length").alias("length"))
+    return measure(merged, table, nearest="min(if(source IS NULL, length, NULL))")
+
+
+def _settle(arcs: DataFrame, level: Measured) -> DataFrame:
+    onward = lookup(arcs, level.project("node AS target"), "target", "left_anti")
+    return lookup(onward, level.project("node AS source", "hops"), "source", "left").selectExpr(
+        "if(hops IS NULL, source, NULL) AS source", "target", "length + coalesce(hops, 0) AS length"
+    )
+
+
+def _chain_nodes(arcs: DataFrame, seed: int) -> Measured:
+    """Nodes with only the ways in ``a`` and ``b``, which may be one. Each hashes below both, so none adjoin."""
+    ways_in = arcs.groupBy(F.col("target").alias("node")).agg(
+        F.expr(f"count(1) <= 2 AND every(source IS NOT NULL AND hash({seed}, target) < hash({seed}, source)) AS inner"),
+        F.expr("min(struct(source, length)) AS a"),
+        F.expr("max(struct(source, length)) AS b"),
+    )
+    return measure(ways_in.where(F.col("inner")).drop("inner"))
+
+
+def _bypass(arcs: DataFrame, nodes: Measured) -> DataFrame:
+    for end in ("source", "target"):
+        arcs = lookup(arcs, nodes.project(f"node AS {end}"), end, "left_anti")
+    ends = "stack(2, a.source, b.source, b.source, a.source) AS (source, target)"
+    return arcs.unionByName(nodes.rows.where("a <> b").selectExpr(ends, "a.length + b.length AS length"))
+
+
+def _finish_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's algorithm."""
+    onward, hops, kind = defaultdict(list), {}, None
+    for batch in batches:
+        kind = batch["target"].type
+        for source, target, length in zip(*(column.to_pylist() for column in batch.columns)):
+            onward[source].append((length, target))
+    queue = sorted(onward[None])
+    while queue:
+        distance, node = heapq.heappop(queue)
+        if node not in hops:
+            hops[node] = distance
+            for length, target in onward[node]:
+                heapq.heappush(queue, (distance + length, target))
+    if hops:
+        yield pa.record_batch({"node": pa.array(hops.keys(), kind), "hops": pa.array(hops.values(), pa.int32())})
 
 
 def page_rank(edges: DataFrame, iterations: int = 15, damping: float = DAMPING) -> DataFrame:
