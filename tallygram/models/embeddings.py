@@ -1,4 +1,4 @@
-"""Term vectors learned from word contexts, and each term's nearest neighbours among them.
+"""Term vectors learned from word contexts.
 
 The vectors factorize the positive pointwise mutual information of terms and the terms near them (Levy
 and Goldberg, 2014). Alternating least squares keeps both factors distributed, where Word2Vec would need
@@ -8,25 +8,21 @@ the whole vocabulary on every machine.
 from __future__ import annotations
 
 import math
-import random
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
 from tallygram.operators.index import MIN_DOCUMENTS
 from tallygram.operators.joins import lookup
-from tallygram.operators.ordering import number_rows, top_k
+from tallygram.operators.ordering import number_rows
 from tallygram.operators.terms import term_counts
 from tallygram.workspace import measure
 
 DIMENSIONS = 32
 
 _SEED = 1
-_SIGNATURE_BITS = 20
 
 # The matrix is cut into blocks along both axes, so the tiles are as many as the blocks squared.
 _CELLS_PER_TILE = 25_000
@@ -35,7 +31,7 @@ _CELLS_PER_TILE = 25_000
 def term_vectors(
     texts: DataFrame, text: str = "line", window: int = 2, dimensions: int = DIMENSIONS, min_docs: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """``term`` and ``vector`` for each indexed term that has another within ``window`` tokens more than by chance."""
+    """``term`` and ``vector`` for each indexed term; null if others come within ``window`` tokens only by chance."""
     indexed = number_rows(term_counts(texts, text).where(f"doc_freq >= {min_docs}"), ["term"]).rows
     terms = measure(indexed.selectExpr("term", "int(position) AS id", "occurrences"), tokens="sum(occurrences)")
     pairs = (
@@ -54,54 +50,7 @@ def term_vectors(
         pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (user, item)", pmi).where("rating > 0")
     )
     if not cells.count:
-        return terms.rows.selectExpr("term", "array(0F) AS vector").limit(0)
+        return terms.rows.selectExpr("term", "CAST(NULL AS ARRAY<FLOAT>) AS vector")
     blocks = math.ceil(math.sqrt(cells.count / _CELLS_PER_TILE))
     learner = ALS(rank=dimensions, maxIter=4, implicitPrefs=True, seed=_SEED).setNumBlocks(blocks)
-    return learner.fit(cells.rows).userFactors.join(terms.rows, "id").selectExpr("term", "features AS vector")
-
-
-def nearest_terms(
-    vectors: DataFrame, k: int = 5, dimensions: int = DIMENSIONS, orders: int = 8, block_size: int = 2048
-) -> DataFrame:
-    """For each ``term``, ``k`` rows of ``choice``, ``related_term`` and cosine ``similarity``.
-
-    The search is exact up to ``block_size`` terms and approximate beyond, at a cost linear in the vocabulary.
-    Terms are sorted by a locality-sensitive signature, which puts similar vectors near one another
-    (Charikar, 2002), and searched within blocks of that order. More ``orders`` miss fewer neighbours.
-    """
-
-    def search(block: pa.Table) -> pa.Table:
-        matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
-        closeness = matrix @ matrix.T
-        np.fill_diagonal(closeness, -np.inf)
-        kept = min(k, len(block) - 1)
-        own = np.repeat(np.arange(len(block)), kept)
-        near = np.argpartition(-closeness, kept, axis=1)[:, :kept].ravel()
-        columns = [block["term"].take(own), block["term"].take(near), closeness[own, near].astype("float64")]
-        return pa.table(columns, names=["term", "related_term", "similarity"])
-
-    copies = vectors.selectExpr("term", "vector", f"explode(sequence(0, {orders - 1})) AS ordering")
-    signed = copies.withColumn("signature", _signature(dimensions, orders))
-    ordered = number_rows(signed, ["ordering", "signature", "term"])
-    terms = max(1, ordered.count // orders)
-    blocks = -(-terms // block_size)
-    found = (
-        ordered.rows.groupBy(F.expr(f"(position - 1) * {blocks} div {terms} AS block"))
-        .applyInArrow(search, "term STRING, related_term STRING, similarity DOUBLE")
-        .groupBy("term", "related_term")
-        .agg(F.expr("least(1D, max(similarity)) AS similarity"))
-    )
-    best = top_k(found, ["term"], [F.desc("similarity"), "related_term"], k, "choice")
-    return best.select("term", "choice", "related_term", "similarity")
-
-
-def _signature(dimensions: int, orders: int) -> Column:
-    """An integer whose bits each compare two coordinates of the ``vector``, chosen at random for its ``ordering``."""
-    chance = random.Random(_SEED)
-    bits = []
-    for bit in range(_SIGNATURE_BITS):
-        sides = zip(*(chance.sample(range(dimensions), 2) for _ in range(orders)))
-        a, b = (f"vector[array({', '.join(map(str, side))})[ordering]]" for side in sides)
-        bits.append(f"if({a} > {b}, {1 << bit}, 0)")
-    return F.expr(" + ".join(bits))
+    return terms.rows.join(learner.fit(cells.rows).userFactors, "id", "left").selectExpr("term", "features AS vector")
