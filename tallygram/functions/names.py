@@ -71,3 +71,8 @@ def fold_name(name: Column | str) -> Column:
     unmarked = F.replace(F.regexp_replace(F.lower(name), r"\p{M}", ""), F.lit("ß"), F.lit("ss"))
     plain = F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\b[js]r\b", ""), r"\P{L}+", " "))
+
+
+def name_suffix(name: Column | str) -> Column:
+    """The last word, in lower case, if it tells namesakes apart: a number, "jr" or "sr". Else the empty text."""
+    return F.regexp_extract(F.lower(name), r" ([0-9]+|[js]r)\W*$", 1)

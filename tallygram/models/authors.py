@@ -1,8 +1,9 @@
-"""Resolving author mentions to persons: block, match, cluster.
+"""Resolving author mentions to persons: block, match, cluster, then place each ambiguous mention by its co-author.
 
-Spellings are ranked by how well they could stand for a person: a written-out first name comes before an
-initial, then more mentions before fewer. Each spelling joins at most one better one, the likeliest. An
-ambiguous ``A. Costa`` thus goes to Ana or to Abel, but cannot chain the two together.
+Names that differ only in case, accents or punctuation are one form. Forms are ranked by how well they could stand for
+a person: a written-out first name before an initial, then one with a suffix such as ``Jr.`` or ``0001``, then more
+mentions. Each form joins at most one better one, the likeliest, and never one with another suffix. So ``A. Costa``
+cannot chain Ana to Abel; and each of its mentions goes to whichever of them has written with the co-author on its line.
 """
 
 from __future__ import annotations
@@ -10,32 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.functions.names import fold_name
+from tallygram.functions.edits import edit_keys
+from tallygram.functions.names import fold_name, name_suffix
 from tallygram.models import name_match
 from tallygram.operators.blocking import count_names
-from tallygram.operators.coauthors import coauthor_links
 from tallygram.operators.graphs import both_ways
-from tallygram.operators.joins import lookup
-from tallygram.operators.matching import cluster, identify, similar_names
+from tallygram.operators.joins import lookup, pairs_within
+from tallygram.operators.matching import cluster, similar_names
 from tallygram.operators.ordering import number_rows, top_k
-from tallygram.sources.lines import name_lists, name_mentions
+from tallygram.sources.lines import name_lists
 from tallygram.workspace import Measured, materialize, measure
 
-# The odds that two spellings are one person grow by up to this factor, with the share of the lesser one's
+# The odds that two forms are one person grow by up to this factor, with the share of the lesser one's
 # co-authors that the better one has too. A count would instead tie all prolific authors together.
 COAUTHOR_ODDS = 20.0
 
-# What the spellings in one block have in common.
-_SPELLING_RULES = {
-    "all words": "sort_array(words)",
-    "outer words": "sort_array(array(words[0], element_at(words, -1)))",
-    "initials and surname": "transform(words, word -> left(word, 1)), element_at(words, -1)",
-    "first initial and surname": "left(words[0], 1), element_at(words, -1)",
-}
-_COMPANY_RULES = {
-    "surname and a co-author": "element_at(words, -1), coauthor",
-    "first name and a co-author": "words[0], coauthor",
-}
+# The ways in which a name's ``words`` may be written shorter. Their order never matters.
+_SURNAME, _MIDDLE = "slice(words, -1, 1)", "slice(words, 2, greatest(0, size(words) - 2))"
+_SHORTENINGS = [
+    f"concat(array({first}), {middle}, {_SURNAME})"
+    for first in ("words[0]", "left(words[0], 1)")
+    for middle in (_MIDDLE, f"transform({_MIDDLE}, word -> left(word, 1))", "array()")
+]
 
 # Judged pairs come from blocks of like surnames, so the model is not asked about names with unlike ones.
 _SURNAMES_AGREE = (
@@ -48,70 +45,110 @@ _SURNAMES_AGREE = (
 def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) -> tuple[DataFrame, DataFrame]:
     """The ``person_id`` and ``canonical_name`` of every mention in a line table, and of every distinct name.
 
-    Persons are numbered from 1 in the order of their canonical names, each person's best spelling.
+    A name has the person that it most likely means when nothing else is known. Persons are numbered from 1 in
+    the order of their canonical names, each person's most used full spelling.
     """
-    mentions = name_mentions(lines).select("line_id", "position", "name")
-    names = _spellings(count_names(mentions))
-    coauthors = _coauthors(lines)
-    scored = name_match.score(_with_company(_candidates(names, coauthors), coauthors), model_path)
-    odds = f"probability / greatest(1 - probability, 1e-9) * pow({COAUTHOR_ODDS}D, company) AS odds"
-    likeliest = top_k(scored.selectExpr("*", odds), ["node_a"], [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1)
-    links = likeliest.where(f"odds / (1 + odds) >= {min_probability}D")
-
-    clustered = cluster(names, links.select("node_a", "node_b"), "max(standing).name")
-    canonical = clustered.where("name = canonical_name").select("canonical_name", "cluster_size")
-    persons = number_rows(canonical, ["canonical_name"]).rows.withColumnRenamed("position", "person_id")
-    resolved = measure(
-        lookup(clustered.drop("cluster_size"), persons, "canonical_name", weight="cluster_size").select(
-            "name", "mentions", "person_id", "canonical_name"
-        )
+    mentions = _mentions(lines)
+    spellings, forms = _forms(count_names(mentions))
+    placed = lookup(mentions, spellings, "name", weight="mentions")
+    coauthors = measure(placed.where("coauthor IS NOT NULL").select("node", "coauthor").distinct())
+
+    candidates = _candidates(forms, coauthors)
+    scored = name_match.score(candidates, model_path).selectExpr(
+        *candidates.columns, "probability / greatest(1 - probability, 1e-9) AS odds"
+    )
+    theirs = lookup(materialize(scored), coauthors.project("node AS node_a", "coauthor"), "node_a", "left")
+    others = coauthors.project("node AS node_b", "coauthor", "true AS shared")
+    evidence = materialize(lookup(theirs, others, ["node_b", "coauthor"], "left"))
+
+    def likeliest(pairs: DataFrame, within: list[str], company: str) -> DataFrame:
+        likely = pairs.withColumn("odds", F.expr(f"odds * pow({COAUTHOR_ODDS}D, {company})"))
+        likely = likely.where(f"odds / (1 + odds) >= {min_probability}D")
+        return top_k(likely, within, [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1).select(*within, "node_b")
+
+    in_company = evidence.groupBy(*scored.columns).agg(F.expr("count(shared) / count(1) AS company"))
+    persons = _persons(forms.rows, likeliest(in_company, ["node_a"], "company"))
+    by_coauthor = likeliest(evidence.where("shared AND is_ambiguous"), ["node_a", "coauthor"], "1")
+    settled = lookup(placed, by_coauthor.toDF("node", "coauthor", "meant"), ["node", "coauthor"], "left")
+    settled = settled.selectExpr("line_id", "position", "name", "coalesce(meant, node) AS node")
+    person = ["person_id", "canonical_name"]
+    return (
+        lookup(settled, persons, "node", weight="uses").select("line_id", "position", "name", *person),
+        lookup(spellings.rows, persons, "node").select("name", "mentions", *person),
     )
-    placed = lookup(mentions, resolved, "name", weight="mentions")
-    return placed.select(*mentions.columns, "person_id", "canonical_name"), resolved.rows
-
-
-def _spellings(names: DataFrame) -> DataFrame:
-    """Add a ``node`` id, the ``folded`` name and its ``words``, and the ``standing`` by which spellings rank."""
-    folded = names.withColumn("folded", fold_name("name")).withColumn("words", F.split("folded", " "))
-    standing = "struct(size(words) > 1 AND length(words[0]) > 1 AS full, mentions, name, node, words) AS standing"
-    return identify(folded).selectExpr("*", standing)
 
 
-def _coauthors(lines: DataFrame) -> Measured:
-    """Each ``name`` with its distinct co-authors, these reduced to initial and surname so that spellings meet."""
-    links = both_ways(coauthor_links(name_lists(lines))).select("source", fold_name("target")).toDF("name", "other")
-    return measure(links.selectExpr("name", "left(other, 1) || substring_index(other, ' ', -1) AS coauthor").distinct())
+def _mentions(lines: DataFrame) -> DataFrame:
+    """Each ``name`` with the ``coauthor`` on its line, cut to initial and surname so that spellings meet."""
+    return (
+        name_lists(lines)
+        .selectExpr("line_id", "names", "posexplode(names) AS (place, name)")
+        .where("name <> ''")
+        .withColumn("other", fold_name(F.expr("nullif(get(names, 1 - place), name)")))
+        .selectExpr(
+            "line_id",
+            "place + 1 AS position",
+            "name",
+            "nullif(left(other, 1) || substring_index(other, ' ', -1), '') AS coauthor",
+        )
+    )
 
 
-def _candidates(names: DataFrame, coauthors: Measured) -> DataFrame:
-    """Pairs of a spelling ``a`` and a better one ``b``: the best of each of its blocks, and all near spellings."""
+def _forms(names: DataFrame) -> tuple[Measured, Measured]:
+    """Each name with the ``node`` of its form, and each form with its best ``name`` and its ``standing``."""
+    # A name without letters is a form of its own.
+    parts = {"folded": F.coalesce(F.nullif(fold_name("name"), F.lit("")), "name"), "suffix": name_suffix("name")}
+    folded = materialize(names.withColumns(parts))
+    forms = measure(
+        folded.groupBy(*parts)
+        .agg(F.expr("max(struct(mentions, name)).name AS name"), F.expr("sum(mentions) AS mentions"))
+        .withColumns({"node": F.monotonically_increasing_id(), "words": F.split("folded", " ")})
+        .withColumn("full", F.expr("size(words) > 1 AND length(words[0]) > 1"))
+        .withColumn("standing", F.expr("struct(full, suffix <> '' AS marked, mentions, name, node, words, suffix)"))
+    )
+    spellings = lookup(folded, forms.project(*parts, "node"), list(parts))
+    return measure(spellings.select("name", "mentions", "node")), forms
 
-    def blocks(rows: DataFrame, rules: dict[str, str]) -> DataFrame:
-        keys = ", ".join(f"xxhash64('{rule}', {parts})" for rule, parts in rules.items())
-        return rows.selectExpr("standing", f"explode(array({keys})) AS block")
 
-    described = names.select("name", "mentions", "words", "standing")
-    in_company = lookup(coauthors.rows, described, "name", weight="mentions")
-    members = materialize(blocks(names, _SPELLING_RULES).union(blocks(in_company, _COMPANY_RULES)))
-    leaders = members.groupBy("block").agg(F.expr("max(standing) AS b"), F.expr("count(1) AS size"))
-    in_blocks = lookup(members, leaders.where("size > 1"), "block", weight="size").selectExpr("standing AS a", "b")
+def _candidates(forms: Measured, coauthors: Measured) -> DataFrame:
+    """Every pair of a form ``a`` and a better one ``b`` of which one is a shortening or a near spelling of the other.
 
-    forms = names.groupBy(F.col("folded").alias("name")).agg(F.expr("max(standing) AS best"))
-    near = similar_names(forms, keep=["best"]).selectExpr("least(best_a, best_b)", "greatest(best_a, best_b)")
+    Each form names its few variants and finds those that occur by an equi-join. An abbreviation thus meets all
+    full names of its block, while those are never compared with one another.
+    """
+    near = similar_names(forms.rows.selectExpr("folded AS name").distinct()).select("name_a", "name_b")
+    # A slip in the initial or the start of the surname leaves the block. Then a common co-author has to vouch.
+    in_company = lookup(coauthors.rows, forms.project("node", "folded", "mentions"), "node", weight="mentions")
+    keyed = in_company.select("coauthor", F.explode(edit_keys("folded", 1)).alias("key"), "folded")
+    vouched = pairs_within(keyed, ["coauthor", "key"]).where("a < b").select("a.folded", "b.folded")
+    misspelt = both_ways(near.union(vouched).distinct()).selectExpr("source AS folded", "split(target, ' ') AS variant")
+
+    shortened = f"explode(if(size(words) > 1, array_distinct(array({', '.join(_SHORTENINGS)})), array(words)))"
+    variants = (
+        forms.rows.selectExpr("standing", "suffix", f"{shortened} AS variant")
+        .union(forms.rows.join(misspelt, "folded").select("standing", "suffix", "variant"))
+        .selectExpr("standing", "sort_array(variant) AS key", "explode(array_distinct(array(suffix, ''))) AS suffix")
+    )
     return materialize(
-        in_blocks.union(near)
-        .where(f"a < b AND {_SURNAMES_AGREE}")
-        .selectExpr(*(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("name", "node", "mentions")))
+        lookup(variants, forms.project("sort_array(words) AS key", "suffix", "standing AS found"), ["key", "suffix"])
+        .selectExpr("least(standing, found) AS a", "greatest(standing, found) AS b")
+        .where(f"a < b AND a.suffix IN ('', b.suffix) AND {_SURNAMES_AGREE}")
+        .selectExpr(
+            *(f"{side}.{part} AS {part}_{side}" for side in "ab" for part in ("name", "node", "mentions")),
+            "b.full AND (NOT a.full OR a.marked < b.marked) AS is_ambiguous",
+        )
         .distinct()
     )
 
 
-def _with_company(pairs: DataFrame, coauthors: Measured) -> DataFrame:
-    """Add ``company``: the share of the co-authors of ``name_a`` that are also co-authors of ``name_b``."""
-    theirs = lookup(pairs, coauthors.project("name AS name_a", "coauthor"), "name_a", "left")
-    others = coauthors.project("name AS name_b", "coauthor", "true AS shared")
-    checked = lookup(theirs, others, ["name_b", "coauthor"], "left")
-    return materialize(checked.groupBy(*pairs.columns).agg(F.expr("count(shared) / count(1) AS company")))
+def _persons(forms: DataFrame, links: DataFrame) -> Measured:
+    """Each form's ``node`` and ``uses`` with its ``person_id`` and ``canonical_name``."""
+    best_spelling = "max(struct(full, mentions, name)).name"
+    clustered = cluster(forms.select("node", "full", "mentions", "name"), links, best_spelling)
+    canonical = clustered.where("name = canonical_name").select("canonical_name", "cluster_size")
+    numbered = number_rows(canonical, ["canonical_name"]).rows
+    persons = lookup(clustered.drop("cluster_size"), numbered, "canonical_name", weight="cluster_size")
+    return measure(persons.selectExpr("node", "mentions AS uses", "position AS person_id", "canonical_name"))
 
 
 def pairwise_quality(resolved: DataFrame, judgements: DataFrame) -> DataFrame:

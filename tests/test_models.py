@@ -6,11 +6,13 @@ import json
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from tallygram.models import authors, embeddings, language, name_match, regression, subjects
+from tallygram.models.neighbours import nearest_terms
 from tallygram.plans import models
 from tallygram.sources.tables import read_table
 from tests.builders import frame, line_table, plain_clean, plain_tokens, post, rows_of, stored_rows, utc, write_tables
@@ -50,9 +52,30 @@ def test_name_matching_needs_neither_verdict_to_occur(spark, tmp_path, verdict):
     assert 0.5 <= models.name_match_model(spark, tables).first().probability <= 1
 
 
-def test_an_ambiguous_spelling_goes_with_its_coauthors_and_joins_no_two_persons(spark, data_dir, tmp_path):
-    model = str(tmp_path / "model.json")
-    name_match.train(read_table(spark, data_dir, "name_judgements"), model)
+@pytest.fixture(scope="module")
+def model(spark, data_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("names") / "model.json")
+    name_match.train(read_table(spark, data_dir, "name_judgements"), path)
+    return path
+
+
+def test_each_mention_of_an_ambiguous_name_goes_with_its_own_coauthor(spark, model):
+    lines = ["Anabela Costa, Eva Lund"] * 3 + ["Augusto Costa, Wei Zhang"] * 2 + ["Amadeu Costa, Olga Berg"]
+    lines += ["Wei Wang 0001, Ivo Prat", "Wei Wang 0002, Rita Moser"]
+    meant = {
+        "A. Costa, Wei Zhang": "Augusto Costa",
+        "A. Costa, Eva Lund": "Anabela Costa",
+        "A. Costa, O. Berg": "Amadeu Costa",
+        "Wei Wang, Ivo Prat": "Wei Wang 0001",
+        "W. Wang, Rita Moser": "Wei Wang 0002",
+    }
+    mentions, names = authors.resolve(line_table(spark, [*meant, *lines]), model)
+    placed = mentions.where(f"position = 1 AND line_id <= {len(meant)}").select("line_id", "canonical_name")
+    assert rows_of(placed) == list(enumerate(meant.values(), 1))
+    assert all(row.name == row.canonical_name for row in names.collect() if row.name in meant.values())
+
+
+def test_an_ambiguous_spelling_goes_with_its_coauthors_and_joins_no_two_persons(spark, model):
     anabela = ["Anabela Costa", "ANABELA COSTA", "Anabéla Costa", "Anabela Cotsa", "Costa Anabela"]
     lines = [f"{name}, Eva Lund" for name in anabela + anabela[:1] * 5]
     lines += ["Augusto Costa, Wei Zhang"] * 2 + ["A. Costa, W. Zhang", "", "A,B,C"]
@@ -150,9 +173,9 @@ def planted(spark):
 
 
 def test_clusters_recover_planted_subjects(spark, planted, tmp_path):
-    clusters = dict(subjects.cluster_texts(planted, str(tmp_path / "centres"), k=8).collect())
+    clusters = dict(subjects.cluster_texts(planted, str(tmp_path), k=8).collect())
     assert sorted(clusters) == list(range(1, 402)) and clusters[401] == clusters[1]
-    leading = spark.read.parquet(str(tmp_path / "centres")).where("term_rank = 1").collect()
+    leading = spark.read.parquet(str(tmp_path / "leading_terms")).where("term_rank = 1").collect()
     subject_of = {row.cluster_id: row.term[0] for row in leading}
     assert all(subject_of[cluster] == SUBJECTS[line_id % 4] for line_id, cluster in clusters.items())
 
@@ -184,28 +207,55 @@ def test_abstracts_are_nearest_to_their_own_cluster(spark, data_dir):
 def test_topics_recover_planted_subjects(spark, planted, tmp_path):
     rows = subjects.learn_topics(planted, str(tmp_path), k=8).collect()
     main = {row.line_id: row for row in sorted(rows, key=lambda row: row.share)}
-    assert sorted(main) == list(range(1, 402))
+    assert sorted(main) == [*range(1, 402), 403, 404]
     fitting = [{term[0] for term in row.leading_terms.split()} == {SUBJECTS[i % 4]} for i, row in main.items()]
     assert np.mean(fitting) >= 0.9
     assert all(sum(row.shares) == pytest.approx(1) for row in spark.read.parquet(str(tmp_path / "mixes")).collect())
 
 
 def test_related_terms_share_their_subject(planted):
-    related = embeddings.nearest_terms(embeddings.term_vectors(planted)).where("term <> 'the'").collect()
+    related = nearest_terms(embeddings.term_vectors(planted)).where("term <> 'the'").collect()
     assert Counter(row.term for row in related) == {f"{subject}{word}": 5 for subject in SUBJECTS for word in range(30)}
     assert np.mean([row.term[0] == row.related_term[0] for row in related]) >= 0.9
 
 
-@pytest.mark.parametrize("block_size, least_recall", [(1000, 1.0), (100, 0.9)])
-def test_the_neighbour_search_finds_what_brute_force_finds(spark, block_size, least_recall):
-    chance = np.random.default_rng(1)
-    matrix = np.repeat(chance.normal(size=(100, 32)), 10, axis=0) + 0.4 * chance.normal(size=(1000, 32))
+@pytest.mark.parametrize("learn", [subjects.cluster_texts, partial(subjects.learn_topics, iterations=2)])
+def test_the_rarest_terms_of_a_large_vocabulary_can_lead(spark, tmp_path, learn):
+    chance, common = random.Random(6), [f"w{number}" for number in range(66_000)] * 5
+    chance.shuffle(common)
+    texts = [" ".join(common[at : at + 1000]) for at in range(0, len(common), 1000)] + ["zy zz " * 300] * 4
+    rows = learn(line_table(spark, texts), str(tmp_path), k=4)
+    assert rows.select("line_id").distinct().count() == len(texts)
+    assert {"zy", "zz"} <= {row.term for row in spark.read.parquet(str(tmp_path / "leading_terms")).collect()}
+
+
+def test_every_text_of_a_tiny_corpus_has_a_mix(spark, tmp_path):
+    texts = line_table(spark, [f"the w{n} w{n // 2}" for n in range(13)])
+    rows = subjects.learn_topics(texts, str(tmp_path), iterations=1)
+    assert {row.line_id for row in rows.collect()} == set(range(1, 14))
+
+
+def neighbour_recall(spark, matrix, block_size):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     nearest = {(str(a), str(b)) for a, row in enumerate(np.argsort(-matrix @ matrix.T)) for b in row[1:6]}
     rows = [(str(term), vector) for term, vector in enumerate(matrix.tolist())]
-    vectors = spark.createDataFrame(rows, "term STRING, vector ARRAY<DOUBLE>")
-    found = {(row.term, row.related_term) for row in embeddings.nearest_terms(vectors, block_size=block_size).collect()}
-    assert len(found) == len(nearest) and len(found & nearest) >= least_recall * len(nearest)
+    vectors = spark.createDataFrame([*rows, ("unplaced", None)], "term STRING, vector ARRAY<DOUBLE>")
+    found = [(row.term, row.related_term) for row in nearest_terms(vectors, block_size=block_size).collect()]
+    assert len(set(found)) == len(found) == len(nearest) + 1 and ("unplaced", None) in found
+    return len(nearest.intersection(found)) / len(nearest)
+
+
+@pytest.mark.parametrize("block_size, least_recall", [(10_000, 1.0), (100, 0.9)])
+def test_the_neighbour_search_finds_what_brute_force_finds(spark, block_size, least_recall):
+    chance = np.random.default_rng(1)
+    matrix = np.repeat(chance.normal(size=(100, 32)), 10, axis=0) + 0.4 * chance.normal(size=(1000, 32))
+    assert neighbour_recall(spark, matrix, block_size) >= least_recall
+
+
+@pytest.mark.parametrize("terms", [500, 5000])
+def test_recall_holds_when_the_vocabulary_grows_tenfold(spark, terms):
+    chance = np.random.default_rng(2)
+    assert neighbour_recall(spark, chance.normal(size=(terms, 12)) @ chance.normal(size=(12, 32)), 32) >= 0.99
 
 
 @pytest.mark.parametrize(
@@ -220,7 +270,7 @@ def test_the_neighbour_search_finds_what_brute_force_finds(spark, block_size, le
 )
 def test_odd_tables_give_complete_rows_and_empty_tables_none(spark, odd_dir, empty_dir, query):
     odd, empty = query(spark, odd_dir), query(spark, empty_dir)
-    # Only the true outcome of an unscored post may be missing.
-    rows = odd.drop("well_received").collect()
+    # Only the true outcome of an unscored post may be missing, and the neighbours of a term without a vector.
+    rows = odd.drop("well_received").dropna(thresh=2).collect()
     assert rows and not any(None in tuple(row) for row in rows)
     assert empty.dtypes == odd.dtypes and empty.isEmpty()
