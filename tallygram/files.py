@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     system, location = _resolve(spark, folder)
@@ -29,11 +34,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     system, destination = _resolve(spark, target)

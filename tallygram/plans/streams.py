@@ -1,11 +1,15 @@
-"""The streaming jobs, each backfilled from an archived table in several batches."""
+"""The streaming jobs, each backfilled from an archived table in several batches.
+
+A query that is called again with the same ``output`` goes on where it stopped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygram.plans import sql
-from tallygram.sources.tables import read_table
+from tallygram.sources.tables import SCHEMAS, read_table
+from tallygram.streaming.base import StreamJob
 from tallygram.streaming.forum import DailyPostStream, UserActivityStream
 from tallygram.streaming.names import NameBlockStream
 from tallygram.streaming.replay import replay
@@ -18,10 +22,14 @@ from tallygram.streaming.text import (
 from tallygram.workspace import new_folder
 
 
+def _replay(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    return replay(job, f"{data_dir}/{table}.parquet", SCHEMAS[table])
+
+
 def stream_document_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Document frequencies kept current as titles arrive, with when each term was first and last seen."""
     job = DocumentFrequencyStream(spark, output or new_folder(spark, "frequency-stream"))
-    return replay(job, read_table(spark, data_dir, "title_lines"), "received_at")
+    return _replay(job, data_dir, "title_lines")
 
 
 STREAM_DOCUMENT_FREQUENCY_SQL = f"""
@@ -34,7 +42,7 @@ def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None
     """One alert whenever an arriving numbered title is the first of its id to match a saved search."""
     searches = read_table(spark, data_dir, "search_queries")
     job = SearchAlertStream(spark, output or new_folder(spark, "alert-stream"), searches)
-    return replay(job, read_table(spark, data_dir, "numbered_titles"), "received_at")
+    return _replay(job, data_dir, "numbered_titles")
 
 
 STREAM_SEARCH_ALERTS_SQL = f"""
@@ -47,7 +55,7 @@ FROM titles JOIN {sql.SEARCHES} ON list_has_all(terms, wanted) AND NOT list_has_
 def stream_inverted_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The index grown from arriving numbered titles; a term is published once it has more than three ids."""
     job = InvertedIndexStream(spark, output or new_folder(spark, "index-stream"))
-    return replay(job, read_table(spark, data_dir, "numbered_titles"), "received_at")
+    return _replay(job, data_dir, "numbered_titles")
 
 
 STREAM_INVERTED_INDEX_SQL = f"SELECT term, doc_id FROM {sql.POSTINGS} QUALIFY count(*) OVER (PARTITION BY term) > 3"
@@ -56,7 +64,7 @@ STREAM_INVERTED_INDEX_SQL = f"SELECT term, doc_id FROM {sql.POSTINGS} QUALIFY co
 def stream_windowed_ngrams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The phrases that are frequent in arriving titles, over four-week windows that slide by two weeks."""
     job = WindowedNgramStream(spark, output or new_folder(spark, "ngram-stream"))
-    return replay(job, read_table(spark, data_dir, "title_lines"), "received_at")
+    return _replay(job, data_dir, "title_lines")
 
 
 STREAM_WINDOWED_NGRAMS_SQL = f"""
@@ -72,7 +80,7 @@ FROM {sql.ngrams("windowed", "line_id, window_start")} GROUP BY window_start, ng
 def stream_name_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name blocks kept current as author lists arrive: members, mentions and first arrival per block."""
     job = NameBlockStream(spark, output or new_folder(spark, "block-stream"))
-    return replay(job, read_table(spark, data_dir, "name_lines"), "received_at")
+    return _replay(job, data_dir, "name_lines")
 
 
 STREAM_NAME_BLOCKS_SQL = f"""
@@ -85,7 +93,7 @@ def stream_user_activity(spark: SparkSession, data_dir: str, output: str | None
     """Each owner's post count and mean score from arriving dump lines, where a new version replaces the old."""
     users = read_table(spark, data_dir, "forum_users")
     job = UserActivityStream(spark, output or new_folder(spark, "activity-stream"), users)
-    return replay(job, read_table(spark, data_dir, "post_dump"), "received_at")
+    return _replay(job, data_dir, "post_dump")
 
 
 STREAM_USER_ACTIVITY_SQL = f"""
@@ -98,7 +106,7 @@ SELECT * EXCLUDE (report_line) FROM {sql.activity("latest", "forum_users")}
 def stream_daily_post_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily post statistics from a stream with redelivered rows; posts over a day late are kept apart."""
     job = DailyPostStream(spark, output or new_folder(spark, "daily-stream"))
-    return replay(job, read_table(spark, data_dir, "forum_posts"), "loaded_at")
+    return _replay(job, data_dir, "forum_posts")
 
 
 STREAM_DAILY_POST_STATS_SQL = f"""

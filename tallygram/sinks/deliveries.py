@@ -9,14 +9,14 @@ therefore simply be run again. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygram import files
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import with_keys
 from tallygram.operators.ordering import top_k
 from tallygram.sinks.publish import publishing
 from tallygram.workspace import Measured
@@ -24,6 +24,11 @@ from tallygram.workspace import Measured
 _LABEL = r"[A-Za-z0-9_.-]+"
 _FOLDER = re.compile(rf"(?P<number>[0-9]+)(?:-(?P<label>{_LABEL})|\.snapshot)")
 
+# A reader lists no more folders than this, however small they are.
+_MOST_DELIVERIES = 512
+
+_Pick = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     number: int
@@ -38,17 +43,21 @@ class _Part(NamedTuple):
 class AppendTable:
     """A table that holds the rows of all its deliveries.
 
-    After every ``compact_every`` deliveries the whole table is written as a snapshot, where readers
-    start from then on. The files of earlier folders are no longer read and may be expired; the folders
-    themselves are the record of what was delivered.
+    Rows are stored in the order of ``keys``, so that a few of them can be found without reading the rest.
+
+    Now and then the whole table is written as a snapshot, where readers start from then on: after at least
+    ``compact_every`` deliveries, once they hold half as much as the last snapshot. So the writing that a delivery
+    causes stays in proportion to its own size. The files of earlier folders are no longer read and may be expired;
+    the folders themselves are the record of what was delivered.
     """
 
-    compact_every: int | None = None
+    compact_every = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys)
 
     def labels(self) -> list[str]:
         """The finished deliveries, oldest first."""
@@ -62,8 +71,8 @@ class AppendTable:
         if any(part.label == label for part in parts):
             return False
         number = parts[-1].number + 1 if parts else 0
-        self._write(rows, f"{number:08d}-{label}")
-        if self.compact_every and len(_since_snapshot(parts)) >= self.compact_every:
+        self._write(rows.sortWithinPartitions(*self.keys) if self.keys else rows, f"{number:08d}-{label}")
+        if self._is_scattered():
             self.compact()
         return True
 
@@ -73,21 +82,37 @@ class AppendTable:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current table or, if the delivery ``before`` has been made, the table as that found it."""
+        return self.matching(None, before)
+
+    def matching(self, wanted: Measured | None, before: str | None = None) -> DataFrame:
+        """The rows of ``read`` with the keys of ``wanted``. They are picked out before deliveries are combined."""
         parts = self._parts()
         labels = [part.label for part in parts]
         if before is not None and before in labels:
             parts = parts[: labels.index(before)]
         parts = _since_snapshot(parts)
-        return self._combine(parts) if len(parts) > 1 else self._scan(parts)
+
+        def pick(rows: DataFrame) -> DataFrame:
+            return with_keys(rows, wanted, self.keys) if wanted else rows
+
+        return self._combine(parts, pick) if len(parts) > 1 else pick(self._scan(parts))
 
     def compact(self, rows: DataFrame | None = None) -> None:
         """Write a snapshot of the current table, or of ``rows`` in its place."""
         parts = self._parts()
         if parts:
-            self._write(self.read() if rows is None else rows, f"{parts[-1].number + 1:08d}.snapshot")
+            rows = self.read() if rows is None else rows
+            self._write(rows.orderBy(*self.keys) if self.keys else rows, f"{parts[-1].number + 1:08d}.snapshot")
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        return self._scan(parts)
+    def _is_scattered(self) -> bool:
+        parts = _since_snapshot(self._parts())
+        if len(parts) <= self.compact_every:
+            return False
+        base, *later = (files.size_in_bytes(self.spark, part.path) for part in parts)
+        return 2 * sum(later) >= base or len(later) >= _MOST_DELIVERIES
+
+    def _combine(self, parts: list[_Part], pick: _Pick) -> DataFrame:
+        return pick(self._scan(parts))
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
@@ -101,37 +126,22 @@ class AppendTable:
         return [_Part(int(match["number"]), match["label"], f"{self.path}/{match[0]}") for match in matches]
 
 
-class _KeyedTable(AppendTable):
-    """A table whose deliveries each hold at most one row per key."""
-
-    compact_every = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-
-    def matching(self, wanted: Measured, before: str | None = None) -> DataFrame:
-        """The rows with the keys of ``wanted``. If those are few, the table is filtered without being shuffled."""
-        return lookup(self.read(before), wanted.project(*self.keys), self.keys, "left_semi")
-
-
-class UpsertTable(_KeyedTable):
-    """A table in which a delivered row replaces the earlier row with its key."""
+class UpsertTable(AppendTable):
+    """A table in which a delivered row replaces the earlier row with its keys. A delivery holds a key only once."""
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+    def _combine(self, parts: list[_Part], pick: _Pick) -> DataFrame:
+        # Folder names start with the zero-padded delivery number, so later files have greater paths.
+        base, changes = pick(self._scan(parts[:1])), pick(self._scan(parts[1:]).select("*", "_metadata.file_path"))
         if len(parts) > 2:
-            # Folder names start with the zero-padded delivery number, so later files have greater paths.
-            dated = changes.selectExpr("*", "_metadata.file_path AS _file")
-            changes = top_k(dated, self.keys, [F.desc("_file")], 1).drop("_file")
-        return base.join(changes, self.keys, "left_anti").unionByName(changes).select(*base.columns)
+            changes = top_k(changes, self.keys, [F.desc("file_path")], 1)
+        return base.join(changes, self.keys, "left_anti").unionByName(changes.drop("file_path")).select(*base.columns)
 
 
-class SumTable(_KeyedTable):
-    """A table in which the numbers of a delivered row are added to those stored under its key."""
+class SumTable(AppendTable):
+    """A table that adds a delivered row's numbers to those under its keys. A delivery holds a key only once."""
 
-    def _combine(self, parts: list[_Part]) -> DataFrame:
-        rows = self._scan(parts)
+    def _combine(self, parts: list[_Part], pick: _Pick) -> DataFrame:
+        rows = pick(self._scan(parts))
         sums = [F.sum(column).alias(column) for column in rows.columns if column not in self.keys]
         return rows.groupBy(*self.keys).agg(*sums)
 

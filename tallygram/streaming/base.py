@@ -13,14 +13,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallygram.operators.joins import shuffle_width
 from tallygram.sinks.deliveries import AppendTable
 from tallygram.sources.faults import QUARANTINE_SCHEMA, rejected
+from tallygram.workspace import is_local
 
 PARTITIONS_SETTING = "spark.tallygram.streamPartitions"
 
@@ -37,23 +37,26 @@ _STARTING = threading.Lock()
 
 
 def stream_width(spark: SparkSession) -> int:
-    """The partitions of a stream, fixed at its first start: ``spark.tallygram.streamPartitions`` or one per core.
+    """The partitions of a stream, which are fixed at its first start.
 
-    The number for batch shuffles is usually too high, as every batch opens and commits each state partition.
+    That is ``spark.tallygram.streamPartitions`` or the session's shuffle partitions, never the cores that a cluster
+    happens to have just then. Only a single machine, which cannot grow, gets no more partitions than cores.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(PARTITIONS_SETTING, None) or min(cores, shuffle_width(spark)))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        width = min(width, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(PARTITIONS_SETTING, None) or width)
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType | str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
+    """The Parquet files that arrive anywhere under ``inbox``, as a stream. A batch has one file at least."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(inbox)
 
 
@@ -123,15 +126,17 @@ def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
             spark.conf.set(key, value)
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. For ``each_batch`` and ``into_table``.
+def first_arrivals(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Given a ``key``, only that is remembered.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle; a row is new as long as all its copies carry the time of the same batch.
+    All copies of a row meet in the task that holds its state, so tasks merge their own copies before the shuffle.
     """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
-    return seen.where("_new").drop("_new")
+    return rows.mapInArrow(_merge_copies, rows.schema).dropDuplicates([key] if key else None)
+
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def each_batch(rows: DataFrame, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.functions.dates import utc_date
 from tallygram.functions.numbers import exact_sum, parse_integer
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import with_keys
 from tallygram.operators.users import ACTIVITY_COLUMNS, activity_from_totals
 from tallygram.sinks.deliveries import AppendTable, UpsertTable
 from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
 from tallygram.sources.faults import usable
 from tallygram.sources.tables import SCHEMAS
-from tallygram.streaming.base import StreamJob, each_batch, first_arrivals
+from tallygram.streaming.base import StreamJob, each_batch, first_arrivals, into_table
 from tallygram.workspace import materialize, measure
 
 
@@ -52,7 +52,7 @@ class UserActivityStream(StreamJob):
 
         earlier = self.activity.matching(changes, before=label).select(*signed.columns)
         totals = changes.rows.union(earlier).groupBy("user_id").agg(*sums)
-        users = lookup(self.users, changes, "user_id", "left_semi")
+        users = with_keys(self.users, changes, ["user_id"])
         self.activity.deliver(label, activity_from_totals(totals, users))
 
     def _replace_versions(self, label: str, records: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ class DailyPostStream(StreamJob):
         posts = stream.select("post_id", day.alias("post_day"), late.alias("late"), timely_score.alias("score"))
         return {
             "days": each_batch(first_arrivals(posts), self._count),
-            "late_posts": each_batch(stream.where(late), self._keep_apart),
+            "late_posts": into_table(first_arrivals(stream.where(late), "post_id"), self.late_posts),
         }
 
     def _count(self, label: str, posts: DataFrame) -> None:
@@ -119,9 +119,6 @@ class DailyPostStream(StreamJob):
         touched = added.rows.unionByName(self.days.matching(added, before=label))
         self.days.deliver(label, touched.groupBy("post_day").agg(*sums, *extremes))
 
-    def _keep_apart(self, label: str, posts: DataFrame) -> None:
-        self.late_posts.deliver(label, posts.distinct().join(self.late_posts.read(label), "post_id", "left_anti"))
-
     def result(self) -> DataFrame:
         mean = "try_divide(double(total_score), scored) AS avg_score"
         return self.days.read().selectExpr("post_day", "posts", "late_posts", mean, "min_score", "max_score")

@@ -5,30 +5,36 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygram import files
-from tallygram.streaming.base import StreamJob, read_inbox, stream_width
+from tallygram.sinks.publish import publishing
+from tallygram.streaming.base import StreamJob, read_inbox
 
+BATCH_BYTES_SETTING = "spark.tallygram.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 128 << 20
 
-def replay(job: StreamJob, archive: DataFrame, arrival: str, batches: int = 3) -> DataFrame:
-    """Feed an archive to a job in order of ``arrival``, and return the job's result.
+# However small an archive is, no batch takes more than this share, so a stop never costs all the work.
+_LARGEST_SHARE = 0.4
+_FILES_FROM_ONE = 12
 
-    The archive is cut into ``batches`` of about equal size, which are moved into the job's inbox one by
-    one. The job stops after each and resumes from its checkpoint for the next, as a scheduled job does.
+
+def replay(job: StreamJob, archive: str, schema: str) -> DataFrame:
+    """Feed a Parquet table to a job in batches of bounded size, and return the job's result.
+
+    A folder is streamed where it lies. A batch consists of whole files, so a table that is a single file is first
+    cut up into the job's folder, once. Calling this again resumes after the last finished batch. A batch has at
+    most ``spark.tallygram.batchBytes``, by default 128 MiB per core, unless one file is larger.
     """
-    spark, pending, inbox = job.spark, f"{job.folder}/pending", f"{job.folder}/inbox"
-    files_per_batch = math.ceil(stream_width(spark) / batches)
-    # The row number breaks ties, so that rows which arrived together can still be split between tasks.
-    untied = archive.withColumn("_row", F.monotonically_increasing_id())
-    ordered = untied.repartitionByRange(batches * files_per_batch, arrival, "_row").drop("_row")
-    numbered = ordered.withColumn("batch", F.expr(f"spark_partition_id() div {files_per_batch}"))
-    numbered.write.partitionBy("batch").parquet(pending)
-
-    files.make_folder(spark, inbox)
-    stream = read_inbox(spark, inbox, archive.schema)
-    for batch in range(batches):
-        if files.exists(spark, f"{pending}/batch={batch}"):
-            files.rename(spark, f"{pending}/batch={batch}", f"{inbox}/{batch}")
-        job.catch_up(stream)
+    spark = job.spark
+    default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    table, inbox = spark.read.schema(schema).parquet(archive), archive
+    if not files.is_folder(spark, archive):
+        inbox = f"{job.folder}/inbox"
+        if not files.exists(spark, inbox):
+            pieces = max(_FILES_FROM_ONE, math.ceil(files.size_in_bytes(spark, archive) / limit))
+            with publishing(spark, inbox) as folder:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder.draft)
+    limit = min(limit, math.ceil(_LARGEST_SHARE * files.size_in_bytes(spark, inbox)))
+    job.catch_up(read_inbox(spark, inbox, schema, bytes_per_batch=limit))
     return job.result()

@@ -69,7 +69,7 @@ class InvertedIndexStream(StreamJob):
         super().__init__(spark, folder)
         self.min_docs = min_docs
         self.index = AppendTable(spark, f"{folder}/index", self._POSTING)
-        self.waiting = AppendTable(spark, f"{folder}/waiting", self._POSTING)
+        self.waiting = AppendTable(spark, f"{folder}/waiting", self._POSTING, ["term"])
         self.counts = SumTable(spark, f"{folder}/counts", "term STRING, doc_freq BIGINT", ["term"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -78,12 +78,13 @@ class InvertedIndexStream(StreamJob):
 
     def _publish(self, label: str, batch: DataFrame) -> None:
         unseen = materialize(batch)
-        earlier = self.counts.read(before=label).toDF("term", "earlier")
-        terms = measure(posting_counts(unseen).join(earlier, "term", "left").fillna(0))
+        added = measure(posting_counts(unseen))
+        earlier = self.counts.matching(added, before=label).toDF("term", "earlier")
+        terms = measure(added.rows.join(earlier, "term", "left").fillna(0))
         indexed = f"earlier + doc_freq >= {self.min_docs}"
         sorted_out = lookup(unseen, terms, "term", weight="doc_freq")
         crossing = terms.where(f"earlier < {self.min_docs} AND {indexed}")
-        released = lookup(self.waiting.read(before=label), crossing, "term", "left_semi", weight="earlier")
+        released = self.waiting.matching(crossing, before=label)
 
         self.index.deliver(label, sorted_out.where(indexed).select("term", "doc_id").union(released))
         self.waiting.deliver(label, sorted_out.where(f"NOT {indexed}").select("term", "doc_id"))

@@ -82,7 +82,7 @@ def test_index_files_are_in_term_order(at_scale, odd_dir, tmp_path, query, order
 DELIVERIES = {"a": [(1, 1), (2, 1)], "b": [(2, 5)], "c": [], "d": [(2, 7), (3, 1)]}
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
+@pytest.mark.parametrize("compact_every", [16, 2])
 @pytest.mark.parametrize(
     "kind, keys, before_d, after_d",
     [
@@ -101,7 +101,7 @@ def test_deliveries_combine_and_count_once(spark, tmp_path, kind, keys, before_d
     assert table.labels() == list(DELIVERIES)
     assert (rows_of(table.read(before="d")), rows_of(table.read())) == (before_d, after_d)
     assert rows_of(table.delivery("b")) == DELIVERIES["b"]
-    assert bool(list(tmp_path.glob("table/*.snapshot"))) == bool(compact_every)
+    assert bool(list(tmp_path.glob("table/*.snapshot"))) == (compact_every == 2)
 
 
 def test_a_delivery_that_fails_leaves_no_trace(spark, tmp_path):
