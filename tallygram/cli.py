@@ -11,6 +11,7 @@ from pathlib import Path
 
 from tallygram.jobs.reports import JOBS, ReportJob
 from tallygram.jobs.runner import run_jobs
+from tallygram.jobs.threads import publish_threads_of_files
 from tallygram.plans.catalogue import all_queries
 from tallygram.session import build_session
 from tallygram.sinks.publish import WriteMode
@@ -35,6 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("root", help="the folder under which the reports are published")
     batch.set_defaults(action=_run_jobs)
 
+    threads = commands.add_parser("threads", help="Join the answers of an XML dump to their questions.")
+    threads.add_argument("source")
+    threads.add_argument("output")
+    threads.add_argument("--strict", action="store_true")
+    threads.set_defaults(action=_threads)
+
     archive = commands.add_parser("archive", help="Load text files into a line table.")
     archive.add_argument("source")
     archive.add_argument("table")
@@ -84,6 +91,10 @@ def _run_jobs(options: argparse.Namespace) -> None:
         print(name, path, sep="\t")
 
 
+def _threads(options: argparse.Namespace) -> None:
+    publish_threads_of_files(build_session(), options.source, options.output, strict=options.strict)
+
+
 def _archive(options: argparse.Namespace) -> None:
     archive_text_files(build_session(), options.source).write.parquet(options.table)
 

@@ -26,7 +26,7 @@ from tallygram.operators import blocking, index, ngrams, posts, search, terms, u
 from tallygram.operators.aggregates import IdRange
 from tallygram.sinks import layouts
 from tallygram.sinks.publish import WriteMode, publishing
-from tallygram.sinks.text import key_value_line, text_order, write_key_values, write_keys
+from tallygram.sinks.text import key_value_line, read_key_values, text_order, write_key_values, write_keys
 from tallygram.sources import dumps
 from tallygram.sources.faults import rejected, screen
 from tallygram.sources.lines import name_mentions, parse_numbered_lines, read_lines
@@ -44,10 +44,11 @@ ACTIVITY_OWNERS = (20, 40)
 
 @dataclass(frozen=True)
 class Report:
-    """Where a report was published, and its content as typed rows."""
+    """Where a report was published, its content as typed rows, and where any report that it replaced now is."""
 
     path: str
     rows: DataFrame
+    retired: str
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,20 @@ class ReportJob(ABC):
             inputs = self.read(spark)
             fallible = [rows for rows in inputs if "fault" in rows.columns]
             usable = [screen(rows, strict=self.strict) if rows in fallible else rows for rows in inputs]
-            rows = materialize(self.compute(*usable))
+            rows = self.hold(self.compute(*usable))
             self.write(rows, folder.draft)
             if fallible and not self.strict:
                 reduce(DataFrame.union, map(rejected, fallible)).write.parquet(f"{folder.draft}/{REJECTED}")
             files.write_text(spark, f"{folder.draft}/{MANIFEST}", self.manifest())
-        return Report(folder.path, rows)
+        return Report(folder.path, self.published(rows, folder.path), folder.retired)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, for both the report and the caller."""
+        return materialize(rows)
+
+    def published(self, rows: DataFrame, path: str) -> DataFrame:
+        """The rows for the caller, which no longer depend on the input files."""
+        return rows
 
     def manifest(self) -> str:
         """The job with all its settings as JSON."""
@@ -112,22 +121,36 @@ class _NumberedLinesJob(ReportJob, ABC):
 
     full_text: bool = field(default=False, kw_only=True)
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        return read_lines(spark, self.source)
+
     def read(self, spark: SparkSession) -> list[DataFrame]:
-        parsed = parse_numbered_lines(read_lines(spark, self.source))
+        parsed = parse_numbered_lines(self.lines(spark))
         return [parsed.withColumn("text", F.col("full_text")) if self.full_text else parsed]
 
 
 @dataclass(frozen=True)
 class WordSearch(_NumberedLinesJob):
-    """The ids of the numbered lines that hold a whole word, ignoring case, in input order."""
+    """The ids of the numbered lines that hold a whole word, ignoring case, in the order of each input file.
+
+    ``files_in_order`` also keeps the files in the order of their names, at the cost of sorting the hits.
+    """
 
     name = "word_search"
 
     word: str = SEARCH_WORD
     tokenized: bool = False
+    files_in_order: bool = False
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        return read_lines(spark, self.source, with_splits=True)
 
     def compute(self, texts: DataFrame) -> DataFrame:
-        return search.filter_by_word(texts, "text", self.word, tokenized=self.tokenized).select("doc_id")
+        hits = search.filter_by_word(texts, "text", self.word, tokenized=self.tokenized)
+        if self.files_in_order:
+            hits = materialize(hits.selectExpr("doc_id", "split", "monotonically_increasing_id() AS row"))
+            hits = hits.orderBy("split", "row")
+        return hits.select("doc_id")
 
     def write(self, rows: DataFrame, path: str) -> None:
         write_keys(rows, path, "doc_id")
@@ -144,8 +167,15 @@ class InvertedIndex(_NumberedLinesJob):
     def compute(self, texts: DataFrame) -> DataFrame:
         return index.inverted_index(texts, self.min_docs)
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """A finished list may be huge, so it goes straight to the report and is read back from there."""
+        return rows
+
     def write(self, rows: DataFrame, path: str) -> None:
-        write_key_values(layouts.postings_layout(rows), path)
+        rows.toDF("key", "value").select(key_value_line()).write.text(path)
+
+    def published(self, rows: DataFrame, path: str) -> DataFrame:
+        return read_key_values(rows.sparkSession, path).toDF(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -175,10 +205,11 @@ class UserPostStats(ReportJob):
     against: str = "body_len"
 
     def read(self, spark: SparkSession) -> list[DataFrame]:
-        return [_read_dump(spark, self.source, dumps.POST_CONTENT, "owner_user_id", self.id_range)]
+        dump = _read_dump(spark, self.source, dumps.POST_CONTENT, "owner_user_id", self.id_range)
+        return [materialize(posts.post_features(dump, self.fill).drop("title", "body", "clean_body"))]
 
-    def compute(self, dump: DataFrame) -> DataFrame:
-        return layouts.metrics_long(posts.owner_statistics(dump, fill=self.fill, against=self.against))
+    def compute(self, features: DataFrame) -> DataFrame:
+        return layouts.metrics_long(posts.feature_statistics(features.where("user_id IS NOT NULL"), self.against))
 
     def write(self, rows: DataFrame, path: str) -> None:
         write_key_values(layouts.metrics_layout(rows), path, [text_order("user_id"), layouts.metric_order()])
@@ -195,8 +226,8 @@ class UserActivity(ReportJob):
 
     def read(self, spark: SparkSession) -> list[DataFrame]:
         return [
-            _read_dump(spark, self.source, (dumps.OWNER, dumps.SCORE), "owner_user_id", self.id_range),
-            _read_dump(spark, self.users_source, dumps.USER_SCHEMA, "user_id", self.id_range),
+            materialize(_read_dump(spark, self.source, (dumps.OWNER, dumps.SCORE), "owner_user_id", self.id_range)),
+            materialize(_read_dump(spark, self.users_source, dumps.USER_SCHEMA, "user_id", self.id_range)),
         ]
 
     def compute(self, post_dump: DataFrame, user_dump: DataFrame) -> DataFrame:
@@ -241,8 +272,8 @@ JOBS: dict[str, type[ReportJob]] = {
 def _read_dump(
     spark: SparkSession, path: str, schema: Sequence[dumps.Attribute], id_column: str, id_range: IdRange | None
 ) -> DataFrame:
-    """Parse a dump once, for both the report and the rejects: its faulty lines and its rows in range."""
+    """What the report and the rejects need of a dump: its rows in range, and its faulty lines."""
     parsed = dumps.parse_rows(read_lines(spark, path), schema)
     if id_range:
         parsed = parsed.where(F.col("fault").isNotNull() | F.col(id_column).between(*id_range))
-    return materialize(parsed.withColumn("line", F.expr("if(fault IS NULL, NULL, line)")))
+    return parsed.withColumn("line", F.expr("if(fault IS NULL, NULL, line)"))

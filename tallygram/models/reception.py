@@ -15,6 +15,7 @@ from tallygram.functions.markup import clean_body
 from tallygram.functions.text import distinct_tokens
 from tallygram.models import logistic
 from tallygram.operators.joins import lookup
+from tallygram.operators.posts import without_copies
 from tallygram.workspace import Measured, materialize, measure
 
 GOOD_SCORE = 3
@@ -53,7 +54,7 @@ def score(posts: DataFrame, path: str, good_score: int = GOOD_SCORE) -> DataFram
 
 def _texts(posts: DataFrame, good_score: int) -> DataFrame:
     outcome = f"score >= {good_score} AS well_received"
-    return posts.selectExpr("post_id", outcome, "title", "body").fillna("").distinct()
+    return without_copies(posts.selectExpr("post_id", outcome, "title", "body").fillna(""))
 
 
 def _terms(texts: DataFrame) -> DataFrame:

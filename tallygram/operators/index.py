@@ -9,13 +9,13 @@ from tallygram.functions.text import tokens
 from tallygram.operators.joins import lookup
 from tallygram.operators.ordering import number_rows
 from tallygram.operators.terms import distinct_terms
+from tallygram.workspace import materialize, measure
 
 # A term is indexed if it is found under more than 3 ids.
 MIN_DOCUMENTS = 4
 
 SEGMENT_LENGTH = 128
-
-_STRETCH_BITS = 20
+PIECE_IDS = 50_000
 
 
 def postings(texts: DataFrame) -> DataFrame:
@@ -33,29 +33,50 @@ def indexed_postings(pairs: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFra
     return lookup(pairs, posting_counts(pairs, min_docs), "term", "left_semi", weight="doc_freq")
 
 
-def id_lists(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, its distinct integer ids as ascending comma-joined text (``ids``) and their ``id_count``.
+def id_pieces(pairs: DataFrame, min_docs: int = 1, piece_ids: int = PIECE_IDS) -> DataFrame:
+    """The posting lists of distinct ``pairs`` in pieces of at most ``piece_ids`` ids, be those dense or sparse.
 
-    Ids are made distinct, sorted and printed in stretches of the id space that hold about a million at
-    most, so the work on a hot key is shared between tasks. Only finished text is brought together. A
-    list is still one value, which Spark limits to 2 GB; beyond that use ``segmented_postings``.
+    Per ``term`` and ``piece``, from 0: the ascending ``ids`` joined by commas, and their ``id_count``.
     """
-    stretches = (
-        rows.groupBy(key, F.shiftright(value, _STRETCH_BITS).alias("stretch"))
-        .agg(F.sort_array(F.collect_set(value)).alias("ids"))
-        .where("stretch IS NOT NULL")
-        .selectExpr(key, "size(ids) AS id_count", "struct(stretch, array_join(ids, ',') AS text) AS piece")
-    )
-    return stretches.groupBy(key).agg(
-        F.expr("array_join(sort_array(collect_list(piece)).text, ',') AS ids"),
-        F.expr("sum(id_count) AS id_count"),
+    return _joined(_with_pieces(pairs, min_docs, piece_ids)).where(f"is_long OR id_count >= {min_docs}").drop("is_long")
+
+
+def _with_pieces(pairs: DataFrame, min_docs: int, piece_ids: int) -> DataFrame:
+    """Add each posting's ``piece``. Only the lists that need several, marked ``is_long``, have to be ranked."""
+    pairs = materialize(pairs)
+    long = measure(posting_counts(pairs, max(min_docs, piece_ids + 1)))
+    whole = ["term", "doc_id", "0L AS piece", "false AS is_long"]
+    if not long.count:
+        return pairs.selectExpr(*whole)
+    marked = lookup(pairs, long, "term", "left", weight="doc_freq")
+    ranked = rank_within(marked.where("doc_freq IS NOT NULL").select("term", "doc_id"), "term", "doc_id")
+    cut = ranked.selectExpr("term", "doc_id", f"place div {piece_ids}", "true")
+    return marked.where("doc_freq IS NULL").selectExpr(*whole).union(cut)
+
+
+def _joined(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("term", "piece", "is_long").agg(
+        F.expr("array_join(sort_array(collect_list(doc_id)), ',') AS ids"), F.expr("count(1) AS id_count")
     )
 
 
-def inverted_index(texts: DataFrame, min_docs: int = MIN_DOCUMENTS) -> DataFrame:
-    """``term`` and its whole comma-joined ``doc_ids``, for the terms found under at least ``min_docs`` ids."""
-    lists = id_lists(distinct_terms(texts, "text", ["doc_id"]), "term", "doc_id")
-    return lists.where(f"id_count >= {min_docs}").selectExpr("term", "ids AS doc_ids")
+def inverted_index(texts: DataFrame, min_docs: int = MIN_DOCUMENTS, piece_ids: int = PIECE_IDS) -> DataFrame:
+    """``term`` and its whole comma-joined ``doc_ids`` in term order, for the terms with at least ``min_docs`` ids.
+
+    Many tasks sort and print the pieces of a long list. They are joined after the last shuffle, so the result can be
+    written as it is. A list is one value, which Spark limits to 2 GB; beyond that use ``id_pieces``.
+    """
+    placed = _with_pieces(postings(texts), min_docs, piece_ids)
+    singles = placed.where("NOT is_long").selectExpr("term", "doc_id AS piece", "string(doc_id) AS ids", "1L id_count")
+    return (
+        singles.union(_joined(placed.where("is_long")).drop("is_long"))
+        .repartitionByRange("term")
+        .groupBy("term")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(piece, ids))).ids, ',') AS doc_ids"), F.sum("id_count"))
+        .where(F.col("sum(id_count)") >= min_docs)
+        .select("term", "doc_ids")
+        .sortWithinPartitions("term")
+    )
 
 
 def term_dictionary(texts: DataFrame) -> DataFrame:
@@ -92,6 +113,13 @@ def segmented_postings(texts: DataFrame, min_docs: int = MIN_DOCUMENTS, length:
     )
 
 
+def decode_segments(segments: DataFrame) -> DataFrame:
+    """The ``(term, doc_id)`` pairs of ``segmented_postings``."""
+    next_id = "(ids, gap) -> array_append(ids, element_at(ids, -1) + bigint(gap))"
+    ids = f"aggregate(array_remove(split(gaps, ','), ''), array(first_id), {next_id})"
+    return segments.selectExpr("term", f"explode({ids}) AS doc_id")
+
+
 def positional_index(texts: DataFrame, text: str = "line", key: str = "line_id") -> DataFrame:
     """Per ``term`` and document, its ``term_freq`` and comma-joined ``positions`` from 1, in that order.
 

@@ -91,12 +91,17 @@ def frequent_ngrams(
     """``ngram`` and ``occurrences`` of the n-grams that occur at least ``min_count`` times.
 
     Most n-grams occur once, so summing within tasks barely shrinks their shuffle. But no n-gram is more
-    frequent than its rarest word. A first pass counts words, and if the frequent ones are few enough to
-    broadcast, n-grams that hold any other word are never formed.
+    frequent than any shorter one inside it. So the shortest size is counted first, and of the longer n-grams only
+    those are formed that consist of its frequent ones. Each size is counted once, and no pass is ever wasted.
     """
-    words = _count(texts.select(F.explode(_items(text, start)).alias("ngram")), "ngram")
-    places = _made_of(_places(texts, text, start), words.where(f"occurrences >= {min_count}"), 1, sizes)
-    return _count(_cut(places, sizes, start), "ngram").where(f"occurrences >= {min_count}")
+    places, is_frequent = _places(texts, text, start), f"occurrences >= {min_count}"
+    width = min((size for size in sizes if size > 1), default=1)
+    short, long = [size for size in sizes if size <= width], [size for size in sizes if size > width]
+    found = _count(_cut(places, short, start), "ngram").where(is_frequent)
+    if not long:
+        return found
+    found = materialize(found)
+    return found.union(_count(_cut(_made_of(places, found, width, long), long, start), "ngram").where(is_frequent))
 
 
 def _made_of(places: DataFrame, parts: DataFrame, width: int, sizes: Sequence[int]) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,12 +54,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], weight: str | No
         counts[place], first_rows[place], weights[place] = count, first_row, range_weight
 
     shifts = [start - first for start, first in zip(accumulate(counts, initial=1), first_rows)]
-    added = {"position": _per_range(shifts) + F.col("_row")}
+    numbered = ranges.withColumn("position", _per_range(shifts) + F.col("_row"))
     if weight:
-        so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-        offset = _per_range(list(accumulate(weights, initial=0)))
-        added["weight_before"] = offset + F.sum(weight).over(so_far) - F.col(weight)
-    return Numbered(ranges.withColumns(added).drop("_range", "_row"), sum(counts), sum(weights))
+        started = numbered.withColumn("weight_before", _per_range(list(accumulate(weights, initial=0))))
+        numbered = started.mapInArrow(partial(_add_running_weight, weight=weight), started.schema)
+    return Numbered(numbered.drop("_range", "_row"), sum(counts), sum(weights))
+
+
+def _add_running_weight(batches: Iterator[pa.RecordBatch], weight: str) -> Iterator[pa.RecordBatch]:
+    """A range is one sorted partition already, which a window would shuffle and sort again."""
+    carried = 0
+    for batch in batches:
+        earlier = pc.subtract(pc.cumulative_sum(batch[weight].cast(pa.int64()), start=carried), batch[weight])
+        yield pa.record_batch([*batch.columns[:-1], pc.add(batch["weight_before"], earlier)], schema=batch.schema)
+        carried += pc.sum(batch[weight], min_count=0).as_py()
 
 
 def _per_range(values: list[int]) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallygram.functions.text import tokens
 from tallygram.operators.joins import lookup, shuffle_width
-from tallygram.workspace import Measured, materialize, measure, new_folder
+from tallygram.workspace import Measured, materialize, measure, scratch_folder
 
 _BASE = 8
 
@@ -35,13 +35,14 @@ def maximal_frequent_phrases(
 
     # ``best`` maps a position of the run to the longest frequent phrase found there so far.
     state = runs.rows.selectExpr("*", "CAST(NULL AS MAP<INT, STRUCT<n: INT, code: STRING>>) AS best")
-    while step > 1:
-        chosen = _longest_frequent(_trials(state.where(f"size(terms) >= {step}"), step), min_lines)
-        chosen = measure(chosen, new_folder(texts.sparkSession, "phrases"))
-        if chosen.count:
-            state = runs.rows.join(chosen.rows, "run", "left")
-        step //= _BASE
-    return _uncontained(materialize(_spell_out(_frequent(_trials(state, 1), min_lines), runs.rows)))
+    with scratch_folder(texts.sparkSession, "phrases") as folder:
+        while step > 1:
+            chosen = _longest_frequent(_trials(state.where(f"size(terms) >= {step}"), step), min_lines)
+            chosen = measure(chosen, f"{folder}/{step}")
+            if chosen.count:
+                state = runs.rows.join(chosen.rows, "run", "left")
+            step //= _BASE
+        return _uncontained(materialize(_spell_out(_frequent(_trials(state, 1), min_lines), runs.rows)))
 
 
 def _by_line(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tallygram.functions.dates import utc_period_start
 from tallygram.functions.markup import clean_body
 from tallygram.functions.numbers import correlation
 from tallygram.operators.aggregates import IdRange, distribution_by_key, in_id_range, require_fields
-from tallygram.operators.joins import lookup
+from tallygram.operators.joins import fits_broadcast, lookup
 from tallygram.operators.ordering import number_rows, top_k
 from tallygram.operators.terms import distinct_terms, heaviest_terms
 from tallygram.workspace import materialize, measure
@@ -32,6 +32,15 @@ def distinct_posts(posts: DataFrame, *columns: Column | str) -> DataFrame:
     return posts.select("post_id", F.expr("owner_user_id AS user_id"), *columns).distinct()
 
 
+def without_copies(posts: DataFrame) -> DataFrame:
+    """Each post once, for work that needs its text. If few ids repeat, only the rows of those are shuffled."""
+    repeated = measure(posts.groupBy("post_id").count().where("count > 1").select("post_id"))
+    if not fits_broadcast(repeated):
+        return posts.distinct()
+    single, copies = (lookup(posts, repeated, "post_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
 def scored_posts(posts: DataFrame, *columns: Column | str) -> DataFrame:
     """``distinct_posts`` with their ``score``, for the posts that have an owner and a score."""
     return distinct_posts(require_fields(posts, ["owner_user_id", "score"]), "score", *columns)
@@ -65,9 +74,13 @@ def owner_statistics(
     Every row counts, copies too. The score is correlated ``against`` either ``body_len`` or ``view_count``.
     A ``fill`` of ``None`` skips missing values instead of replacing them.
     """
+    return feature_statistics(post_features(in_id_range(posts, "owner_user_id", id_range), fill), against)
+
+
+def feature_statistics(features: DataFrame, against: str = "body_len") -> DataFrame:
+    """``owner_statistics`` from the numbers of ``post_features`` alone."""
     if against not in ("body_len", "view_count"):
         raise ValueError("the score is correlated against body_len or view_count")
-    features = post_features(in_id_range(posts, "owner_user_id", id_range), fill)
     titles = distribution_by_key(features, ["user_id"], "title_len")
     correlations = features.groupBy("user_id").agg(correlation("score", against).alias(f"corr_score_{against}"))
     return titles.selectExpr("user_id", "records AS posts", *TITLE_STATISTICS).join(correlations, "user_id")

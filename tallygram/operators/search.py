@@ -12,7 +12,7 @@ from tallygram.functions.edits import MAX_EDITS, edit_keys
 from tallygram.functions.numbers import in_millionths
 from tallygram.functions.text import distinct_tokens, has_word, tokens, words
 from tallygram.operators.index import MIN_DOCUMENTS
-from tallygram.operators.joins import fits_broadcast, lookup
+from tallygram.operators.joins import fits_broadcast, lookup, with_keys
 from tallygram.operators.ordering import top_k
 from tallygram.operators.terms import distinct_terms, document_frequency
 from tallygram.workspace import Measured, measure
@@ -73,11 +73,9 @@ def match_searches(records: DataFrame, key: str, searches: Measured) -> DataFram
 def boolean_search(pairs: DataFrame, searches: DataFrame) -> DataFrame:
     """``query_id`` and ``doc_id`` of the documents that match, from ``(term, doc_id)`` postings."""
     prepared = prepare_searches(searches)
-    searched = prepared.rows.selectExpr("explode(concat(wanted, unwanted)) AS term")
+    searched = measure(prepared.rows.selectExpr("explode(concat(wanted, unwanted)) AS term"))
     # However large a document is, it keeps no more terms than the searches name.
-    documents = lookup(pairs, searched, "term", "left_semi").groupBy("doc_id").agg(
-        F.expr("collect_set(term) AS terms")
-    )
+    documents = with_keys(pairs, searched, ["term"]).groupBy("doc_id").agg(F.expr("collect_set(term) AS terms"))
     return match_searches(documents, "doc_id", prepared).select("query_id", "doc_id")
 
 

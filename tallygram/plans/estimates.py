@@ -9,7 +9,7 @@ from tallygram.functions.dates import utc_period_start
 from tallygram.functions.markup import clean_body
 from tallygram.operators import sketches
 from tallygram.operators.aggregates import require_fields
-from tallygram.operators.posts import distinct_posts
+from tallygram.operators.posts import without_copies
 from tallygram.sinks.tables import write_table
 from tallygram.sources.tables import read_table
 from tallygram.workspace import new_folder
@@ -47,7 +47,7 @@ def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many owners use each term in their posts, which tells common words from personal ones."""
-    posts = distinct_posts(_owned_bodies(spark, data_dir), "body")
+    posts = without_copies(_owned_bodies(spark, data_dir).selectExpr("post_id", "owner_user_id AS user_id", "body"))
     return sketches.term_reach(posts, clean_body("body"), "user_id").withColumnRenamed("texts", "posts")
 
 

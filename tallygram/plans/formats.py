@@ -14,10 +14,10 @@ from tallygram.plans import sql
 from tallygram.plans.reports import (
     DOCUMENT_FREQUENCY_SQL,
     FREQUENT_NGRAMS_SQL,
-    INVERTED_INDEX_SQL,
     WORD_SEARCH_SQL,
     text_files,
 )
+from tallygram.plans.steps import DISTINCT_IDS_BY_KEY_SQL
 from tallygram.sinks import layouts, text
 from tallygram.sinks.publish import WriteMode, publishing
 from tallygram.sources import dumps, lines
@@ -93,12 +93,15 @@ SELECT user_id || ':' || metric AS key, value FROM {sql.metrics(sql.owner_statis
 
 
 def postings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inverted index as its report prints it."""
+    """The inverted index in report layout. A very long list goes on in further lines, numbered by ``piece``."""
     titles = lines.numbered_texts(read_table(spark, data_dir, "numbered_titles", spread=True))
-    return layouts.postings_layout(index.inverted_index(titles))
+    return layouts.postings_layout(index.id_pieces(index.postings(titles), index.MIN_DOCUMENTS))
 
 
-POSTINGS_REPORT_SQL = f"SELECT term AS key, doc_ids AS value FROM ({INVERTED_INDEX_SQL})"
+POSTINGS_REPORT_SQL = f"""
+SELECT term AS key, ids AS value, piece FROM ({DISTINCT_IDS_BY_KEY_SQL})
+QUALIFY sum(id_count) OVER (PARTITION BY term) > 3
+"""
 
 
 def ngram_report(spark: SparkSession, data_dir: str) -> DataFrame:

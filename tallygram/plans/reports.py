@@ -1,19 +1,24 @@
-"""The seven report jobs with their standard settings, run on archived line tables.
+"""The whole jobs with their standard settings, run on archived line tables.
 
 The jobs read text files, so each query first restores those from its table.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygram import files
 from tallygram.jobs import reports, runner
+from tallygram.jobs.revisions import StatisticsReport
+from tallygram.jobs.threads import publish_threads
 from tallygram.plans import sql
 from tallygram.sinks.publish import publishing
 from tallygram.sources.archive import restore_text_files
 from tallygram.sources.tables import read_table
-from tallygram.workspace import new_folder
+from tallygram.workspace import new_folder, scratch_folder
 
 # The table behind each input setting of each job.
 JOB_INPUTS = {
@@ -26,19 +31,36 @@ JOB_INPUTS = {
     "frequent_ngrams": {"source": "abstract_lines"},
 }
 
+# The first version of the replaced report covers the lines that were received before this moment.
+FIRST_REPORT_UNTIL = datetime(2025, 7, 1, tzinfo=UTC)
+
 
-def text_files(spark: SparkSession, data_dir: str, table: str, path: str | None = None) -> str:
+def text_files(
+    spark: SparkSession, data_dir: str, table: str, path: str | None = None, *, ordered: bool = False
+) -> str:
     """A folder with the lines of a table as text files. One that was restored to ``path`` before is reused."""
     path = path or new_folder(spark, table)
     if not files.exists(spark, path):
         with publishing(spark, path) as folder:
-            restore_text_files(read_table(spark, data_dir, table, spread=True), folder.draft)
+            restore_text_files(read_table(spark, data_dir, table, spread=not ordered), folder.draft, ordered=ordered)
     return path
 
 
+def _settings(spark: SparkSession, data_dir: str, job: str, folder: str) -> dict[str, object]:
+    """A job's inputs, restored under ``folder``. Only the report of the word search depends on the order of lines."""
+    ordered = job == reports.WordSearch.name
+    inputs = {
+        setting: text_files(spark, data_dir, table, f"{folder}/{'ordered_' * ordered}{table}", ordered=ordered)
+        for setting, table in JOB_INPUTS[job].items()
+    }
+    # An archived file may span several restored ones.
+    return {**inputs, "files_in_order": True} if ordered else inputs
+
+
 def _run(job: type[reports.ReportJob], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    inputs = {setting: text_files(spark, data_dir, table) for setting, table in JOB_INPUTS[job.name].items()}
-    return job(**inputs).run(spark, output or new_folder(spark, job.name)).rows
+    with scratch_folder(spark, "restored") as folder:
+        settings = _settings(spark, data_dir, job.name, folder)
+        return job(**settings).run(spark, output or new_folder(spark, job.name)).rows
 
 
 def document_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,10 +139,7 @@ def run_jobs_with_restart(spark: SparkSession, data_dir: str, output: str | None
     the rest. Calling this again with the same ``output`` changes nothing.
     """
     root = output or new_folder(spark, "reports")
-    settings = {
-        job: {setting: text_files(spark, data_dir, table, f"{root}/input/{table}") for setting, table in inputs.items()}
-        for job, inputs in JOB_INPUTS.items()
-    }
+    settings = {job: _settings(spark, data_dir, job, f"{root}/input") for job in JOB_INPUTS}
     runner.run_jobs(spark, dict(list(settings.items())[:3]), root)
     return runner.count_report_lines(spark, runner.run_jobs(spark, settings, root))
 
@@ -134,3 +153,18 @@ UNION ALL SELECT 'user_post_stats', count(*) FROM ({USER_POST_STATS_SQL})
 UNION ALL SELECT 'user_activity', count(*) FROM ({USER_ACTIVITY_SQL})
 UNION ALL SELECT 'frequent_ngrams', count(*) FROM ({FREQUENT_NGRAMS_SQL})
 """
+
+
+def replace_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish all owners' statistics up to mid-2025, replace them by the full ones, and list the changes."""
+    dump = read_table(spark, data_dir, "post_dump", spread=True)
+    report = StatisticsReport(spark, output or new_folder(spark, "statistics"))
+    with scratch_folder(spark, "restored") as folder:
+        report.publish(restore_text_files(dump.where(F.col("received_at") < FIRST_REPORT_UNTIL), f"{folder}/earlier"))
+        return report.revise(restore_text_files(dump, f"{folder}/all"))
+
+
+def question_threads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each question of the post dump with its answers, the best of them and the wait for the first."""
+    dump = read_table(spark, data_dir, "post_dump", spread=True)
+    return publish_threads(dump, output or new_folder(spark, "threads"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygram.operators import index, linkage, search
-from tallygram.operators.terms import distinct_terms
+from tallygram.operators import index, linkage, search, stored_search
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
 from tallygram.sources.lines import numbered_texts
@@ -65,6 +64,19 @@ FROM placed GROUP BY term, segment
 """
 
 
+def proximity_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The abstracts that hold all terms of a saved search close together, found in the stored positional index."""
+    return stored_search.proximity_search(positional_index(spark, data_dir, output), _searches(spark, data_dir))
+
+
+def search_completions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The five best completions at each keystroke of a search's last word, from the stored dictionary and postings."""
+    output = output or new_folder(spark, "title-index")
+    dictionary = term_dictionary(spark, data_dir, f"{output}/dictionary")
+    segments = segmented_postings(spark, data_dir, f"{output}/segments")
+    return stored_search.complete_searches(dictionary, segments, _searches(spark, data_dir))
+
+
 def batch_word_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole-word search for all saved searches at once, over the full text of the numbered titles."""
     return search.search_words(_full_titles(spark, data_dir), _searches(spark, data_dir))
@@ -78,10 +90,11 @@ USING (word) WHERE word <> '' GROUP BY query_id, doc_id
 """
 
 
-def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each saved search, the numbered titles with all wanted terms and no unwanted one."""
-    postings = distinct_terms(_full_titles(spark, data_dir), "text", ["doc_id"])
-    return search.boolean_search(postings, _searches(spark, data_dir))
+def boolean_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For each saved search, the numbered titles with all wanted terms and no unwanted one, from stored postings."""
+    postings = index.postings(_full_titles(spark, data_dir))
+    stored = write_table(postings, output or new_folder(spark, "postings"), ["term", "doc_id"])
+    return search.boolean_search(stored, _searches(spark, data_dir))
 
 
 BOOLEAN_SEARCH_SQL = f"""

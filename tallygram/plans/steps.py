@@ -57,13 +57,15 @@ FILTER_BY_WORD_SQL = "SELECT line_id, line FROM title_lines WHERE contains(' ' |
 
 
 def distinct_ids_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids under each term of the numbered titles and their number, before the threshold."""
-    return index.id_lists(terms.distinct_terms(_numbered(spark, data_dir), "text", ["doc_id"]), "term", "doc_id")
+    """The ids under each term of the numbered titles and their number, in pieces of bounded size."""
+    return index.id_pieces(index.postings(_numbered(spark, data_dir)))
 
 
 DISTINCT_IDS_BY_KEY_SQL = f"""
-SELECT term, string_agg(doc_id::VARCHAR, ',' ORDER BY doc_id) AS ids, count(*) AS id_count
-FROM {sql.POSTINGS} GROUP BY term
+SELECT term, piece, string_agg(doc_id::VARCHAR, ',' ORDER BY doc_id) AS ids, count(*) AS id_count
+FROM (SELECT *, (row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1) // {index.PIECE_IDS} AS piece
+      FROM {sql.POSTINGS})
+GROUP BY term, piece
 """
 
 

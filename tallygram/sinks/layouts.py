@@ -32,9 +32,9 @@ def metrics_layout(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr("*", "concat(string(user_id), ':', metric) AS key")
 
 
-def postings_layout(index: DataFrame) -> DataFrame:
-    """A term and its comma-joined ids."""
-    return index.selectExpr("term AS key", "doc_ids AS value")
+def postings_layout(pieces: DataFrame) -> DataFrame:
+    """A term and one ``piece`` of its comma-joined ids."""
+    return pieces.selectExpr("term AS key", "ids AS value", "piece")
 
 
 def ngram_layout(counts: DataFrame, width: int = NGRAM_WIDTH) -> DataFrame:

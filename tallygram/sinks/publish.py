@@ -29,10 +29,14 @@ class WriteMode(Enum):
 
 @dataclass(frozen=True)
 class Publication:
-    """An output in the making: it is written to ``draft`` and will appear at ``path``."""
+    """An output in the making: it is written to ``draft`` and will appear at ``path``.
+
+    A folder that it replaces moves to ``retired``.
+    """
 
     draft: str
     path: str
+    retired: str
 
 
 @contextmanager
@@ -50,13 +54,23 @@ def publishing(
     target = _stamped(spark, path) if mode is WriteMode.TIMESTAMPED else path.rstrip("/")
     if mode is WriteMode.FAIL_IF_PRESENT and files.exists(spark, target):
         raise FileExistsError(f"the output folder {target} already exists")
-    publication = Publication(_hidden_sibling(target, "draft"), target)
+    publication = Publication(_hidden_sibling(target, "draft"), target, _hidden_sibling(target, "replaced"))
     yield publication
     if mode is WriteMode.REPLACE and files.exists(spark, target):
-        files.rename(spark, target, _hidden_sibling(target, "replaced"))
+        files.rename(spark, target, publication.retired)
     files.rename(spark, publication.draft, target)
 
 
+def readable_version(spark: SparkSession, path: str) -> str:
+    """``path``, or its last retired version if a replacement stopped between its two renames."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    if not files.exists(spark, path):
+        for sibling in reversed(files.list_names(spark, parent or ".")):
+            if sibling.rpartition("-")[0] == f"_replaced-{name}":
+                return posixpath.join(parent, sibling)
+    return path
+
+
 def _stamped(spark: SparkSession, path: str) -> str:
     """``path`` with the time appended, waiting for the next second if this one is taken."""
     while files.exists(spark, target := path + datetime.now(UTC).strftime(STAMP_FORMAT)):
@@ -66,4 +80,4 @@ def _stamped(spark: SparkSession, path: str) -> str:
 
 def _hidden_sibling(path: str, kind: str) -> str:
     parent, name = posixpath.split(path)
-    return posixpath.join(parent, f"_{kind}-{name}-{uuid.uuid4().hex}")
+    return posixpath.join(parent, f"_{kind}-{name}-{time.time_ns():016x}{uuid.uuid4().hex}")

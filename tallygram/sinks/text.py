@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,13 @@ def write_key_values(
     ordered.select(key_value_line()).write.text(path)
 
 
+def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+    """``key`` and ``value``, both as text, of a report whose keys hold no tab."""
+    return spark.read.text(path).selectExpr(
+        r"substring_index(value, '\t', 1) AS key", r"substring(value, instr(value, '\t') + 1) AS value"
+    )
+
+
 def write_keys(rows: DataFrame, path: str, key: str = "key") -> None:
     """Write one column as lines, in the order of the input and without a shuffle."""
     rows.select(text_order(key)).write.text(path)

@@ -38,8 +38,13 @@ def archive_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_text_files(lines: DataFrame, path: str) -> str:
-    """Write the lines of a line table as text files, one per task, for the jobs that read such files."""
+def restore_text_files(lines: DataFrame, path: str, *, ordered: bool = False) -> str:
+    """Write the lines of a line table as text files, one per task, for the jobs that read such files.
+
+    If ``ordered``, the new files in name order hold the archived ones in name order, each with its lines in order.
+    """
+    if ordered:
+        lines = lines.orderBy("file_name", "line_id")
     # Readers drop a byte order mark at the start of a file, so a first line that has one gets another.
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)

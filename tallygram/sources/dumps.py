@@ -6,6 +6,7 @@ row cannot swallow its neighbours, and values can stay escaped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,8 @@ from tallygram.sources.faults import screen
 from tallygram.sources.lines import read_lines
 
 # Pairs are consumed from left to right, so text such as ` Score=` inside a value never starts one.
-_PAIR_PATTERN = r'(?<![^ \t="])[^ \t="]+="[^"]*"'
+_ANY_NAME = r'[^ \t="]+'
+_PAIR_PATTERN = r'(?<![^ \t="])(?:((?:{wanted})="[^"]*")|{other}="[^"]*")'
 _PARSERS = {"string": lambda text: text, "bigint": parse_integer, "timestamp": parse_timestamp}
 
 
@@ -72,7 +74,8 @@ def with_attribute_texts(lines: DataFrame, columns: dict[str, str]) -> DataFrame
     """Add, for each attribute name in ``columns``, its last value in the line as text; null if it is absent."""
     values = [_last_value(F.lit(name)).alias(column) for name, column in columns.items()]
     # Filters are not pushed through a generator, so however many follow, a line is scanned once.
-    return _with_pairs(lines).select(*lines.columns, F.inline(F.array(F.struct(*values))))
+    pairs = _with_pairs(lines, "|".join(map(re.escape, columns)))
+    return pairs.select(*lines.columns, F.inline(F.array(F.struct(*values))))
 
 
 def attribute_values(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -131,9 +134,10 @@ def read_posts_and_users(
     )
 
 
-def _with_pairs(lines: DataFrame) -> DataFrame:
-    """Add a line's ``Name="value"`` pairs and their names, both last first."""
-    pairs = F.reverse(F.regexp_extract_all("line", F.lit(_PAIR_PATTERN), 0))
+def _with_pairs(lines: DataFrame, wanted: str = _ANY_NAME) -> DataFrame:
+    """Add a line's ``Name="value"`` pairs and their names, both last first. Only ``wanted`` names are copied out."""
+    found = F.regexp_extract_all("line", F.lit(_PAIR_PATTERN.format(wanted=wanted, other=_ANY_NAME)), 1)
+    pairs = F.reverse(F.array_remove(found, ""))
     names = F.expr("transform(_pairs, pair -> substring_index(pair, '=', 1))")
     return lines.withColumn("_pairs", pairs).withColumn("_names", names)
 

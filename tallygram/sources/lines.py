@@ -13,9 +13,13 @@ from tallygram.sources.faults import screen, usable
 MAX_NAMES_PER_LINE = 2
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` for every line of a UTF-8 text file or a folder of them."""
-    return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS line")
+def read_lines(spark: SparkSession, path: str, *, with_splits: bool = False) -> DataFrame:
+    """``file_name`` and ``line`` for every line of a UTF-8 text file or a folder of them.
+
+    ``with_splits`` adds the ``split``, the stretch of a file that one task reads in order. Splits sort as files do.
+    """
+    split = ["struct(_metadata.file_path, _metadata.file_block_start) AS split"] * with_splits
+    return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS line", *split)
 
 
 def parse_numbered_lines(lines: DataFrame, id_type: str = "bigint") -> DataFrame:
