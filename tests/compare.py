@@ -1,13 +1,25 @@
-"""Comparing a DataFrame with the result of a DuckDB statement over the same tables."""
+"""Comparing a DataFrame with the result of a DuckDB statement, or of plain Python, over the same tables."""
 
 from __future__ import annotations
 
+import inspect
+from types import SimpleNamespace
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallygram.sources.tables import SCHEMAS
+from tests.builders import stored_rows
+from tests.plain import forum, names, text
+
+DEFINITIONS = {
+    name: function
+    for module in (text, names, forum)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -22,6 +34,14 @@ def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
     assert_same_rows(rows.toArrow(), run_sql(statement, data_dir))
 
 
+def assert_matches_definition(actual: pa.Table, query: str, data_dir: str) -> None:
+    read = inspect.signature(DEFINITIONS[query]).parameters
+    tables = [[SimpleNamespace(**row) for row in stored_rows(data_dir, table)] for table in read]
+    expected = [dict(zip(actual.column_names, row, strict=True)) for row in DEFINITIONS[query](*tables)]
+    assert expected or not tables[0], "these tables do not exercise the query"
+    assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order; floating-point values may differ in the last digits."""
     assert actual.column_names == expected.column_names

@@ -63,6 +63,11 @@ def _post_dump(chance: random.Random) -> list[str]:
         )
         for _ in range(300)
     ]
+    kinds = random.Random(8)
+    for at, line in enumerate(records):
+        kind = kinds.choice([1, 2, 2, "02", 3, None, "x"])
+        thread = xml_row(PostTypeId=kind, ParentId=kinds.choice([*range(14), ""]))
+        records[at] = thread.removesuffix("/>") + line.removeprefix("  <row ")
     broken = ['<?xml version="1.0"?>', "<posts>", "", "<row ", "<row />"]
     broken += ['<!-- <row Id="1" /> -->', '<row Id="2" Body="cut']
     edges = ['\t<row Id="x" Id="9" OwnerUserId="30"\tScore="1" Score="2" score="3" ParentId="4"/> ']
@@ -134,7 +139,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "search_queries": [
             (query_id, text, chance.choice([None, None, "", "spark", "43 5"]))
             for query_id, text in enumerate(searches * 2)
-        ],
+        ]
+        + [(100, "spark the a/b", None), (101, "the data st", None), (102, "rest x", None), (103, "unseen the", None)],
         "name_probes": list(enumerate([None, "", "Ana Costa", "Ana Costa", " Ana Costa", "Axel Costa", "Solo"])),
         "documents": [
             (doc_id, text, chance.choice([None, "unknown", "en", "EN", ""])) for doc_id, text in enumerate(documents)

@@ -7,15 +7,14 @@ import re
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallygram.models.vectors import assign_dimensions
 from tallygram.operators import blocking, graphs, index, linkage, matching, ngrams, phrases, term_sets
 from tallygram.operators.aggregates import distribution_by_key
-from tallygram.operators.joins import BROADCAST_SETTING, lookup
+from tallygram.operators.joins import BROADCAST_SETTING, lookup, pairs_within
 from tallygram.operators.ordering import number_rows
 from tests.builders import (
     edit_distance,
@@ -94,7 +93,10 @@ def test_medians_are_exact(at_scale, continuous):
     }
 
 
-def test_long_chains_and_hubs_are_connected(spark):
+@pytest.mark.parametrize("task_edges", [0, 50, 10_000])
+def test_long_chains_and_hubs_are_connected(spark, task_edges):
+    spark = spark.newSession()
+    spark.conf.set(graphs.TASK_EDGES_SETTING, str(task_edges))
     chain, star, pair = range(300), range(1000, 1200), (-1, -2)
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair]
     components = defaultdict(set)
@@ -210,7 +212,50 @@ def test_segments_decode_to_the_whole_posting_list(at_scale):
     assert decoded == [ids[:128], ids[128:256], ids[256:]]
 
 
-def test_terms_beyond_the_last_dimension_share_the_upper_half(spark):
-    terms = frame(spark, [(f"w{rank}", 100 - rank) for rank in range(50)], "term STRING, doc_freq BIGINT")
-    dimensions = [row.dimension for row in assign_dimensions(terms, limit=8).rows.orderBy(F.desc("doc_freq")).collect()]
-    assert dimensions[:8] == list(range(8)) and set(dimensions[8:]) == {4, 5, 6, 7}
+@pytest.mark.parametrize("ids", [range(-100, 150), random.Random(8).sample(range(10**17), 250)])
+def test_long_posting_lists_are_built_from_bounded_pieces(at_scale, ids):
+    ids = [str(doc_id) for doc_id in sorted(ids)]
+    rows = [(int(doc_id), "the" + " few" * (at < 4) + " rare" * (at < 3)) for at, doc_id in enumerate(ids)]
+    texts = frame(at_scale, rows * 2, "doc_id BIGINT, text STRING")
+    assert rows_of(index.id_pieces(index.postings(texts), 4, piece_ids=124)) == [
+        ("few", 0, ",".join(ids[:4]), 4),
+        ("the", 0, ",".join(ids[:124]), 124),
+        ("the", 1, ",".join(ids[124:248]), 124),
+        ("the", 2, ",".join(ids[248:]), 2),
+    ]
+    assert index.inverted_index(texts, piece_ids=124).collect() == [("few", ",".join(ids[:4])), ("the", ",".join(ids))]
+
+
+def test_a_large_group_is_paired_by_many_tasks(at_scale):
+    rows = frame(at_scale, [(min(n, 100) // 100, n) for n in range(103)], "key BIGINT, n BIGINT")
+    pairs = pairs_within(rows, ["key"], block_rows=10).select("a.n", "b.n", F.spark_partition_id()).collect()
+    expected = [(a, b) for a in range(103) for b in range(103) if (a < 100) == (b < 100)]
+    assert sorted(pair[:2] for pair in pairs) == expected
+    assert max(Counter(pair[2] for pair in pairs).values()) < 0.35 * len(pairs)
+
+
+def test_long_names_with_a_common_start_do_not_share_a_bucket(spark, monkeypatch):
+    chance, largest = random.Random(9), []
+    names = [f"Association for the Study of {chance.randbytes(8).hex()} Costa" for _ in range(3000)]
+    planted = [(name, name.replace("Study", "Stu")) for name in names[:20]]
+
+    def note_largest_bucket(rows, keys):
+        largest.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return pairs_within(rows, keys)
+
+    monkeypatch.setattr(matching, "pairs_within", note_largest_bucket)
+    found = matching.similar_names(frame(spark, zip(names + [other for _, other in planted]), "name STRING"))
+    assert rows_of(found) == sorted((other, name, 2) for name, other in planted)
+    assert largest[0] <= matching.DIRECT_COMPARISON_LIMIT
+
+
+def test_a_hub_with_a_long_chain_takes_few_steps(spark, monkeypatch):
+    session, steps, settle = spark.newSession(), [], graphs._settle
+    session.conf.set(graphs.TASK_EDGES_SETTING, "400")
+    monkeypatch.setattr(graphs, "_settle", lambda *arguments: steps.append(1) or settle(*arguments))
+    chain, ring, leaves = range(1001), [0, *range(2001, 2100), 0], range(3000, 3300)
+    edges = [*pairwise(chain), *pairwise(ring), *((0, leaf) for leaf in leaves), *pairwise(range(-50, 0))]
+    hops = graphs.hop_distances(frame(session, edges, "a BIGINT, b BIGINT"), frame(session, [(0,)], "node BIGINT"))
+    around = [(2000 + step, min(step, 100 - step)) for step in range(1, 100)]
+    assert rows_of(hops) == [*zip(chain, chain), *around, *((leaf, 1) for leaf in leaves)]
+    assert 3 < len(steps) < 12

@@ -8,11 +8,14 @@ import pytest
 
 from tallygram.operators import ngrams, search, terms
 from tallygram.plans import forum, steps
+from tallygram.plans.search import boolean_search, proximity_search
+from tallygram.sinks.deliveries import SumTable, UpsertTable
 from tallygram.sources.dumps import POST_SCHEMA, parse_rows
 from tallygram.sources.faults import usable
 from tallygram.sources.lines import numbered_texts
 from tallygram.sources.tables import read_table
-from tests.builders import physical_plan
+from tallygram.workspace import measure
+from tests.builders import frame, physical_plan
 
 
 def shuffles(plan):
@@ -54,3 +57,19 @@ def test_top_posts_are_cut_before_the_shuffle(spark, odd_dir):
 def test_statistics_read_no_bodies_and_buffer_no_group(spark, odd_dir, query):
     text = physical_plan(query(spark, odd_dir))
     assert not re.search("body|collect_list|percentile|SinglePartition|Cartesian|NestedLoop", text)
+
+
+@pytest.mark.parametrize("query", [boolean_search, proximity_search])
+def test_a_search_reads_only_its_terms_of_the_stored_index(spark, odd_dir, query):
+    text = physical_plan(query(spark, odd_dir))
+    assert "In(term, [" in text and odd_dir not in text
+
+
+@pytest.mark.parametrize("kind, value", [(UpsertTable, 3), (SumTable, 6)])
+def test_a_few_keys_reach_every_scan_of_a_stored_table(spark, tmp_path, kind, value):
+    table = kind(spark, str(tmp_path), "key STRING, n BIGINT", ["key"])
+    for n in (1, 2, 3):
+        table.deliver(f"d{n}", frame(spark, [("a", n), ("b", n)], table.schema))
+    rows = table.matching(measure(frame(spark, [("a",), ("c",)], "key STRING")))
+    text = physical_plan(rows)
+    assert rows.collect() == [("a", value)] and text.count("In(key, [a,c])") == text.count("PushedFilters")

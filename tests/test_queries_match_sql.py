@@ -1,4 +1,7 @@
-"""Every query that has SQL gives what its SQL gives: on the sample tables, on odd ones and on empty ones."""
+"""Every query that has SQL gives what its SQL gives: on the sample tables, on odd ones and on empty ones.
+
+On the odd tables the same result is also held against the query's definition in plain Python, if it has one.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from tallygram.plans.catalogue import all_queries, statement_of
-from tests.compare import assert_matches_sql
+from tests.compare import DEFINITIONS, assert_matches_definition, assert_same_rows, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
@@ -21,8 +24,11 @@ CASES = {
 }
 
 
-def compare(name, session, folder):
-    assert_matches_sql(QUERIES[name](session, folder), statement_of(QUERIES[name]), folder)
+def compare(name, case, session, folder):
+    rows = QUERIES[name](session, folder).toArrow()
+    assert_same_rows(rows, run_sql(statement_of(QUERIES[name]), folder))
+    if name in DEFINITIONS and case == "odd":
+        assert_matches_definition(rows, name, folder)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +40,7 @@ def comparisons(request):
     for params in selected:
         session, folder = map(request.getfixturevalue, CASES[params["case"]])
         task = inheritable_thread_target(session)(compare)
-        started[params["name"], params["case"]] = pool.submit(task, params["name"], session, folder)
+        started[params["name"], params["case"]] = pool.submit(task, params["name"], params["case"], session, folder)
     yield started
     pool.shutdown(cancel_futures=True)
 

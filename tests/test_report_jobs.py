@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from pathlib import Path
 
@@ -11,8 +12,9 @@ import pytest
 from tallygram import cli
 from tallygram.jobs import reports
 from tallygram.jobs.runner import count_report_lines, run_jobs
+from tallygram.plans.reports import word_search
 from tallygram.sources.faults import MalformedInputError
-from tests.builders import report_lines, rows_of, text_file, xml_row
+from tests.builders import line_rows, report_lines, rows_of, text_file, write_tables, xml_row
 
 
 @pytest.fixture
@@ -195,3 +197,14 @@ def test_the_command_line_archives_files_and_queries_them(spark, tmp_path, capsy
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(1, "b b", 2, 1), (2, "a", 1, 1)]
     cli.main(["list"])
     assert "tokenize_corpus" in capsys.readouterr().out
+
+
+def test_the_archived_word_search_keeps_the_order_of_each_file(at_scale, tmp_path):
+    chance = random.Random(1)
+    lines = line_rows(f"{line_id}: the {chance.randbytes(12).hex()}" for line_id in range(1, 60_001))
+    chance.shuffle(lines)
+    tables = write_tables(tmp_path, numbered_titles=lines)
+    assert (tmp_path / "numbered_titles.parquet").stat().st_size > 1 << 20
+    word_search(at_scale, tables, str(tmp_path / "report-"))
+    (report,) = tmp_path.glob("report-*")
+    assert report_lines(report) == [str(row[0]) for row in sorted(lines, key=lambda row: (row[1], row[0]))]

@@ -11,10 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygram.plans import steps, streams
+from tallygram.plans.catalogue import all_queries
+from tallygram.sinks.deliveries import AppendTable
 from tallygram.sources.tables import SCHEMAS, read_table
 from tallygram.streaming.base import read_inbox
 from tallygram.streaming.forum import DailyPostStream, UserActivityStream
 from tallygram.streaming.names import NameBlockStream
+from tallygram.streaming.replay import BATCH_BYTES_SETTING
 from tallygram.streaming.text import (
     DocumentFrequencyStream,
     InvertedIndexStream,
@@ -22,7 +25,7 @@ from tallygram.streaming.text import (
     WindowedNgramStream,
 )
 from tests.builders import stored_rows
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_definition, assert_matches_sql
 
 MALFORMED_TITLES = {"no_colon": 2, "bad_id": 9, "no_text": 2}
 
@@ -44,7 +47,7 @@ def feed(spark, odd_dir, tmp_path, stop_once):
 
         rows = pq.read_table(f"{odd_dir}/{table}.parquet")
         order = random.Random(3).sample(range(len(rows)), len(rows))
-        stream = read_inbox(session, str(inbox), SCHEMAS[table], files_per_batch=1)
+        stream = read_inbox(session, str(inbox), SCHEMAS[table], bytes_per_batch=1)
         pq.write_table(rows.take(order[:10]), inbox / "first.parquet")
         job().catch_up(stream)
         pq.write_table(rows.take(order[10::2]), inbox / "second.parquet")
@@ -107,3 +110,33 @@ def test_daily_post_statistics(feed, odd_dir):
     posts = stored_rows(odd_dir, "forum_posts")
     late = {row["post_id"] for row in posts if row["loaded_at"] - row["created_at"] > timedelta(hours=24)}
     assert sorted(row.post_id for row in job.late_posts.read().collect()) == sorted(late)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_stopped_query_goes_on_when_it_is_called_again(spark, odd_dir, tmp_path, monkeypatch, name):
+    session, deliver, labels = spark.newSession(), AppendTable.deliver, set()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def stop_in_second_batch(table, label, rows):
+        stored = deliver(table, label, rows)
+        if label not in labels:
+            labels.add(label)
+            if label == "batch-1":
+                raise OSError("stopped for the test")
+        return stored
+
+    monkeypatch.setattr(AppendTable, "deliver", stop_in_second_batch)
+    query = all_queries()[name]
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        query(session, odd_dir, str(tmp_path))
+    assert_matches_definition(query(session, odd_dir, str(tmp_path)).toArrow(), name, odd_dir)
+    assert len(labels) >= 3
+
+
+def test_a_table_of_many_files_is_streamed_in_place_in_batches_of_bounded_size(spark, odd_dir, tmp_path):
+    session, table, folder = spark.newSession(), tmp_path / "title_lines.parquet", tmp_path / "job"
+    read_table(spark, odd_dir, "title_lines").repartition(5).write.parquet(str(table))
+    session.conf.set(BATCH_BYTES_SETTING, str(max(part.stat().st_size for part in table.glob("part-*"))))
+    rows = streams.stream_document_frequency(session, str(tmp_path), str(folder))
+    assert_matches_sql(rows, streams.STREAM_DOCUMENT_FREQUENCY_SQL, odd_dir)
+    assert len(list(folder.glob("frequencies/*-batch-*"))) == 5 and not (folder / "inbox").exists()
