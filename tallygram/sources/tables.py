@@ -27,7 +27,7 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING",
 }
 
-_UNIQUE_IDS = ("line_id", "pair_id", "doc_id")
+_UNIQUE_IDS = ("line_id", "pair_id", "doc_id", "page_id")
 
 # Below the first size a table is not worth spreading; above the second, per core, its scan is wide enough.
 _SPREAD_FROM_BYTES = 1 << 20
@@ -35,17 +35,20 @@ _SPREAD_UP_TO_BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder.
+    """The table ``<data_dir>/<name>.parquet``, with the schema of that name."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread=spread)
 
-    One task reads a whole Parquet row group, so a table of a few row groups leaves most cores idle.
-    Jobs that do much work per row pass ``spread`` to deal such a table out over all cores. A table that
-    is large enough to occupy them is never shuffled for this.
+
+def read_parquet(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
+    """A Parquet file or folder.
+
+    One task reads a whole row group, so a table of a few row groups leaves most cores idle. Jobs that do much
+    work per row, in any order, pass ``spread`` to deal such a table out over all cores. A table that has enough
+    files or bytes to occupy them is never shuffled for this.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if _SPREAD_FROM_BYTES <= files.size_in_bytes(spark, path) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-            # Hashing a unique id spreads rows as evenly as dealing them out in turn, which needs a sort first.
-            return table.repartition(cores, *(column for column in table.columns if column in _UNIQUE_IDS))
+    table, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    has_few_files = spread and len(table.inputFiles()) < cores
+    if has_few_files and _SPREAD_FROM_BYTES <= files.size_in_bytes(spark, path) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+        # Hashing a unique id spreads rows as evenly as dealing them out in turn, which needs a sort first.
+        return table.repartition(cores, *(column for column in table.columns if column in _UNIQUE_IDS))
     return table
