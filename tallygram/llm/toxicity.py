@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.llm.batches import map_texts
-from tallygram.llm.documents import or_empty
+from tallygram.llm.documents import or_empty, words
 from tallygram.llm.folding import Folder, spellings
 from tallygram.operators.joins import lookup
-from tallygram.workspace import Measured, measure
+from tallygram.workspace import Measured, materialize, measure
 
 # Harmless English phrases that hold a word which is abusive elsewhere.
 EXCEPTIONS = (
@@ -34,10 +34,12 @@ EXCEPTIONS = (
 PIVOT_WORDS = 100
 STEM_LENGTHS = (5, 6)
 
+_SKETCH_WORDS = 6
 _MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 5.0
 _RIDGE = 0.02
 _ITERATIONS = 1000
+_TOXIC_RATE = "sum(weight * toxic) / sum(weight)"
 
 
 @dataclass(frozen=True)
@@ -70,16 +72,17 @@ class Matcher:
         """How dense each term is that occurs, by its place in the lexicon. Repeating one term cannot exceed 1."""
         if not len(self._automaton):
             return {}
-        words = self._folder.words(text)
+        folded = self._folder.words(text)
         # Latest end first, and of those the longest: an exception then comes before all that it covers.
-        matches = sorted(self._automaton.iter(f" {' '.join(words)} "), key=lambda hit: (-hit[0], -hit[1][0]))
+        matches = sorted(self._automaton.iter(f" {' '.join(folded)} "), key=lambda hit: (-hit[0], -hit[1][0]))
         counts, excused_from = Counter(), math.inf
-        for end, (length, number) in matches:
+        for end, (size, number) in matches:
             if number is None:
-                excused_from = min(excused_from, end - length)
-            elif end - length < excused_from:
+                excused_from = min(excused_from, end - size)
+            elif end - size < excused_from:
                 counts[number] += 1
-        return {number: min(1.0, count * PIVOT_WORDS / (len(words) + PIVOT_WORDS)) for number, count in counts.items()}
+        length = len(folded) + PIVOT_WORDS
+        return {number: min(1.0, count * PIVOT_WORDS / length) for number, count in counts.items()}
 
     def score(self, text: str) -> float:
         log_odds = self._bias + sum(self._weights[number] * density for number, density in self.densities(text).items())
@@ -108,23 +111,40 @@ def learn_lexicon(
 ) -> Lexicon:
     """The lexicon that best tells the documents whose ``labels.toxic`` is 1 from those where it is 0.
 
-    Words and stems are counted in all labelled documents, and the ``max_terms`` that are most surely tied to the
-    label become the terms. Their weights, none negative, are fitted by logistic regression on at most
-    ``max_examples`` of those documents, chosen by hash. Null labels and ids are ignored; a document with several
-    labels has the greatest. Unless both labels occur, the lexicon is empty and calls nothing toxic.
+    Words and stems are counted in all labelled documents, where near copies share one count, and the ``max_terms``
+    that are most surely tied to the label become the terms. Their weights, none negative, are fitted by logistic
+    regression on at most ``max_examples`` of those documents, chosen by hash. Null labels and ids are ignored; a
+    document with several labels has the greatest. Unless both labels occur, the lexicon calls nothing toxic.
     """
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = lookup(docs.select("doc_id", or_empty("text")), known, "doc_id")
-    draws = measure(labelled.select(F.xxhash64("doc_id").alias("draw"), "toxic"), toxic="sum(toxic)")
-    if draws.totals["toxic"] in (None, 0, draws.count):
+    texts = docs.select("doc_id", or_empty("text"))
+    known = _weighted_labels(texts, labels)
+    if known.totals["toxic"] in (0, known.count):
         return Lexicon({}, exceptions=exceptions)
 
-    terms = _telling_terms(labelled, draws.totals["toxic"] / draws.count, max_terms)
+    labelled = lookup(texts, known, "doc_id", weight="copies")
+    terms = _telling_terms(labelled, known.totals["base_rate"], max_terms)
     matcher = Matcher(Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions))
-    weights, bias = _fit(_examples(labelled, draws, matcher, max_examples), len(terms))
+    weights, bias = _fit(_examples(labelled, known.totals["copies"], matcher, max_examples), len(terms))
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
+def _weighted_labels(texts: DataFrame, labels: DataFrame) -> Measured:
+    """Per labelled ``doc_id``: ``toxic``, the ``copies`` of its row, and a ``weight`` of one over its near copies.
+
+    Without that weight, every word of a toxic text that was posted a thousand times would look like an insult.
+    """
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    hashes = F.sort_array(F.array_distinct(F.transform(words("text"), lambda word: F.xxhash64(word))))
+    family = F.xxhash64(F.slice(hashes, 1, _SKETCH_WORDS)).alias("family")
+    members = materialize(lookup(texts, known, "doc_id").select("doc_id", "toxic", family))
+    weighted = (
+        lookup(members, members.groupBy("family").count(), "family", weight="count")
+        .groupBy("doc_id", "toxic")
+        .agg(F.count("*").alias("copies"), (1 / F.max("count")).alias("weight"))
+    )
+    return measure(weighted, toxic="count_if(toxic = 1)", copies="sum(copies)", base_rate=_TOXIC_RATE)
+
+
 def _telling_terms(labelled: DataFrame, base_rate: float, max_terms: int) -> list[str]:
     folder = Folder()
     folded = map_texts(labelled, lambda text: (list(set(folder.words(text))),), ["text"], "words ARRAY<STRING>")
@@ -133,9 +153,9 @@ def _telling_terms(labelled: DataFrame, base_rate: float, max_terms: int) -> lis
     # The log-likelihood ratio of a term's own rate of toxic documents against that of the corpus.
     surprise = rate * F.log(rate / base_rate) + F.nvl((1 - rate) * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
     ranked = (
-        folded.selectExpr(f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term", "toxic")
+        folded.selectExpr(f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term", "toxic", "weight")
         .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.avg("toxic").alias("rate"))
+        .agg(F.sum("weight").alias("documents"), F.expr(_TOXIC_RATE).alias("rate"))
         .where(rate * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * (1 - rate))
         .withColumn("evidence", F.col("documents") * surprise)
         .where(F.col("evidence") >= _MIN_EVIDENCE)
@@ -144,12 +164,12 @@ def _telling_terms(labelled: DataFrame, base_rate: float, max_terms: int) -> lis
     return [row.term for row in measure(ranked.limit(max_terms)).rows.collect()]
 
 
-def _examples(labelled: DataFrame, draws: Measured, matcher: Matcher, max_examples: int) -> pa.Table:
+def _examples(labelled: DataFrame, n_labelled: int, matcher: Matcher, max_examples: int) -> pa.Table:
     def describe(text: str) -> tuple[list[int], list[float]]:
         densities = matcher.densities(text)
         return list(densities), list(densities.values())
 
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(draws.count)))
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(n_labelled)))
     sample = drawn.where(F.col("draw") < max_examples)
     described = map_texts(sample, describe, ["text"], "terms ARRAY<INT>, densities ARRAY<DOUBLE>")
     return described.orderBy("draw", "doc_id").limit(max_examples).toArrow()

@@ -61,6 +61,14 @@ def test_planted_terms_are_learned_from_a_bounded_sample(at_scale):
     assert all(row.predicted == (row.doc_id % 8 == 0) for row in score_toxicity(docs, lexicon).collect())
 
 
+def test_the_words_of_a_much_copied_text_do_not_crowd_out_the_insults(spark):
+    chance = random.Random(2)
+    texts = [prose(chance, 1) + " zorp" * (n % 10 == 0) for n in range(200)] + [prose(chance, 9) + " zorp"] * 100
+    labels = frame(spark, [(n, int("zorp" in text)) for n, text in enumerate(texts)], LABELS)
+    weights = learn_lexicon(documents(spark, enumerate(texts)), labels).weights
+    assert weights["zorp"] > 5 and len(weights) < 10
+
+
 def test_odd_rows(spark):
     rows = [(None, "loser"), (1, None), (2, ""), (3, "idiot"), (3, "idiot"), (4, "9" * 10**6 + " a" * 10**5)]
     docs = with_clashing_columns(documents(spark, rows))
