@@ -22,6 +22,9 @@ from tallygram.workspace import Measured, measure
 _NODE = ["host", "template"]
 _COUNTS = ("urls", "labelled", "bad")
 
+# However bad the rest of a crawl is, a site is not condemned without evidence of its own.
+_MAX_PRIOR = 0.5
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -38,10 +41,14 @@ class TreeSettings:
     smoothing: float = 4.0
     max_depth: int = 8
 
+    def __post_init__(self) -> None:
+        if min(self.smoothing, self.min_share) <= 0:
+            raise ValueError(f"unusable settings: {self}")
+
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The share of bad addresses overall, that of each of the ``hosts``, and per level the branches of each node."""
+    """The ``prior`` share of bad addresses, that of each of the ``hosts``, and per level the branches of each node."""
 
     prior: float
     hosts: Measured
@@ -71,7 +78,7 @@ def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> Templ
         bad="coalesce(sum(bad), 0)",
         depth="coalesce(max(size(segments)), 0)",
     )
-    prior = paths.totals["bad"] / (paths.totals["labelled"] + settings.smoothing)
+    prior = min(_MAX_PRIOR, paths.totals["bad"] / (paths.totals["labelled"] + settings.smoothing))
     hosts = measure(_totals(paths.rows, "host").withColumn("purity", _smoothed(F.lit(prior), settings)))
 
     roots = hosts.project("host", "purity", "urls AS load", "struct(urls, labelled, bad) AS node")
@@ -114,7 +121,9 @@ def _branches(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
         "CASE size(segments) WHEN 0 THEN '*' WHEN 1 THEN replace(segments[0], '*', '%2A') "
         "ELSE '(' || array_join(slice(segments, 1, 4), '|') || if(size(segments) > 4, '|...)', ')') END"
     )
-    purity = _smoothed(F.col("purity"), settings)
+    # The parent's purity without this branch's own labels, which would otherwise count again at every level.
+    mass = F.col("node.labelled") + settings.smoothing
+    purity = _smoothed((F.col("purity") * mass - F.col("bad")) / (mass - F.col("labelled")), settings)
     branch = F.struct("segments", name.alias("name"), purity.alias("purity"), F.struct(*_COUNTS).alias("node"))
     return (
         children.withColumn("kind", kind)

@@ -66,11 +66,11 @@ def test_templates_are_generalised_merged_and_rejected(request, session):
 def test_purity_is_smoothed_towards_the_parent_and_serves_unseen_addresses(spark):
     labelled = [("h", f"/a/{n}", True) for n in range(12)] + [("h", "/b", False)] * 24
     tree = grow_tree(frame(spark, labelled, "host STRING, path STRING, bad BOOLEAN"), TreeSettings(max_depth=1))
-    host = (12 + 4 * 0.3) / (36 + 4)
+    host, rest_of_host = (12 + 4 * 0.3) / (36 + 4), 4 * 0.3 / (24 + 4)
     unseen = frame(spark, [("h", "/a/x/y"), ("h", "/c"), ("new", "/a"), (None, None)], "host STRING, path STRING")
     assert [row[2:] for row in rows_of(tree.classify(unseen))] == [
         ("/", 0.3),
-        ("/a/**", pytest.approx((12 + 4 * host) / (12 + 4))),
+        ("/a/**", pytest.approx((12 + 4 * rest_of_host) / (12 + 4))),
         ("/*", pytest.approx(host)),
         ("/*", 0.3),
     ]
