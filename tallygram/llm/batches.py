@@ -31,13 +31,13 @@ def map_texts(rows: DataFrame, function: Callable[..., tuple], texts: Sequence[s
     """Replace the columns ``texts`` by the ``fields`` that ``function`` returns for their values in each row."""
     kept = [field for field in rows.schema if field.name not in texts]
     schema = StructType([*kept, *StructType.fromDDL(fields)])
-    arrow_schema = to_arrow_schema(schema)
+    kinds = to_arrow_schema(schema).types[len(kept) :]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, texts):
             results = zip(*map(function, *(batch[name].to_pylist() for name in texts)))
-            added = [pa.array(values, kind) for values, kind in zip(results, arrow_schema.types[len(kept) :])]
-            yield pa.record_batch([*(batch[field.name] for field in kept), *added], schema=arrow_schema)
+            added = [pa.array(values, kind) for values, kind in zip(results, kinds)]
+            yield pa.record_batch([*(batch[field.name] for field in kept), *added], names=schema.names)
 
     return rows.mapInArrow(apply, schema)
 

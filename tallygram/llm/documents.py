@@ -10,7 +10,7 @@ from tallygram.sources.tables import read_parquet
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
 }
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,6 +31,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def decodable(column: str) -> Column:
+    """``or_empty`` for text that goes to Python, with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(column)).alias(column)
+
+
 def words(column: str) -> Column:
     """The runs of characters between ASCII white space; none for null."""
     return F.regexp_extract_all(or_empty(column), F.lit(WORD), 0)

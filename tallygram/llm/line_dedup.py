@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.llm.documents import DOCUMENT_KEY, WORD, document_key, keyed_rows
+from tallygram.llm.documents import DOCUMENT_KEY, WORD, decodable, document_key, keyed_rows
 from tallygram.llm.edit_join import EditJoin, line_id, link_lines
 from tallygram.operators.graphs import connected_components
 from tallygram.operators.joins import lookup
@@ -52,7 +52,7 @@ def _without_repeats(docs: DataFrame, settings: EditJoin) -> DataFrame:
 def _removals(docs: DataFrame, settings: EditJoin) -> DataFrame:
     """For each document that loses lines: its key, the lines ``removed``, and the ``copies`` of its row."""
     lines = (
-        docs.select(*document_key(), "text")
+        docs.select(*document_key(), decodable("text"))
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
     )

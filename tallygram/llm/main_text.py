@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.llm.batches import map_texts
-from tallygram.llm.documents import or_empty
+from tallygram.llm.documents import decodable
 from tallygram.llm.html_lines import Line, strip_markup
 
 _DECLARED_SHARE = 0.2
@@ -93,6 +93,6 @@ def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) ->
     A null or empty page, or one that is all furniture, gives the empty text. Null ids and addresses are passed on,
     repeated rows each get a row, and an empty table gives none. Nothing is shuffled.
     """
-    rows = pages.select("page_id", "url", or_empty("html"))
+    rows = pages.select("page_id", "url", decodable("html"))
     texts = map_texts(rows, lambda html: (main_text(html, settings),), ["html"], "text STRING")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallygram.llm.batches import map_texts
-from tallygram.llm.documents import or_empty
+from tallygram.llm.documents import decodable
 
 DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8
@@ -130,7 +130,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         tree = merkle_tree(text)
         return tree[0].hex(), store(tree)
 
-    return map_texts(docs.select("doc_id", or_empty("text")), describe, ["text"], "fingerprint STRING, tree BINARY")
+    return map_texts(docs.select("doc_id", decodable("text")), describe, ["text"], "fingerprint STRING, tree BINARY")
 
 
 def compare_stored_trees(pairs: DataFrame) -> DataFrame:
@@ -154,4 +154,4 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
 
     texts = ["text", *versions]
     fields = ", ".join(["fingerprint STRING", *(f"`{name}` {_COMPARISON}" for name in versions)])
-    return map_texts(docs.select(*keep, *map(or_empty, texts)), describe, texts, fields)
+    return map_texts(docs.select(*keep, *map(decodable, texts)), describe, texts, fields)

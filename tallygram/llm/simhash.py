@@ -84,7 +84,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least id."""
+    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that with the least id.
+
+    Of rows with one id, the hash of the text decides; of rows that are equal in both, any one stays.
+    """
     firsts = _grouped(docs, settings).groupBy("component").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
     # Copies merge before the shuffle, and the join uses the same partitions, so each text moves once.
     distinct = keyed_rows(docs).dropDuplicates(DOCUMENT_KEY)

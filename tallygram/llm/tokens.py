@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallygram.llm.batches import text_slices
-from tallygram.llm.documents import or_empty
+from tallygram.llm.documents import decodable
 
 ID_BYTES = 4
 
@@ -95,7 +95,7 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: Vocabulary = WORD
     and each of several repeated rows gives pieces of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition()})
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), decodable("text"))
     return texts.mapInArrow(partial(_cut, shared=shared, vocabulary=vocabulary, max_tokens=max_tokens), _PIECE_SCHEMA)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.llm.batches import map_texts
-from tallygram.llm.documents import or_empty, words
+from tallygram.llm.documents import decodable, words
 from tallygram.llm.folding import Folder, spellings
 from tallygram.operators.joins import lookup
 from tallygram.workspace import Measured, materialize, measure
@@ -96,7 +96,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     and an empty table gives none. Nothing is shuffled.
     """
     matcher = Matcher(lexicon)
-    texts = docs.select("doc_id", or_empty("text"))
+    texts = docs.select("doc_id", decodable("text"))
     scores = map_texts(texts, lambda text: (matcher.score(text),), ["text"], "score DOUBLE")
     return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -116,7 +116,7 @@ def learn_lexicon(
     regression on at most ``max_examples`` of those documents, chosen by hash. Null labels and ids are ignored; a
     document with several labels has the greatest. Unless both labels occur, the lexicon calls nothing toxic.
     """
-    texts = docs.select("doc_id", or_empty("text"))
+    texts = docs.select("doc_id", decodable("text"))
     known = _weighted_labels(texts, labels)
     if known.totals["toxic"] in (0, known.count):
         return Lexicon({}, exceptions=exceptions)

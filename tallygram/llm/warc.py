@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallygram import files
 from tallygram.llm.batches import SLICE_BYTES, text_slices
-from tallygram.llm.documents import or_empty
+from tallygram.llm.documents import decodable, or_empty
 from tallygram.llm.warc_records import Gap, Record, format_record, salvage, sha1_label
 from tallygram.operators.joins import lookup
 
@@ -70,7 +70,7 @@ def write_archives(
     are written alike. A null address is written as ``about:blank``, and an empty table gives archives without records.
     A file holds about ``archive_bytes`` of payloads at most.
     """
-    payloads = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
+    payloads = pages.select("page_id", decodable("url"), or_empty("html").cast("binary").alias("payload"))
     # SHA-1, which the format asks for, has known collisions and must not decide what is a copy.
     payloads = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = (
@@ -104,7 +104,7 @@ def _compress(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Recor
         yield pa.record_batch({"members": pa.array([members[:-1]], pa.binary())})
 
 
-def _page_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
+def _page_record(page_id: int | None, url: str, payload: bytes, original: int | None, date: str) -> bytes:
     digest = sha1_label(payload)
     is_revisit = original is not None and original != page_id
     fields = {
