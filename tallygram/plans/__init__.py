@@ -2,6 +2,6 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store
 something also take ``output``, the folder to store it in; without one they use a new folder in the
-shared workspace. Where plain SQL can state a result, that statement (DuckDB dialect) stands next to
-the query as ``<NAME>_SQL``, and the tests compare the two.
+shared workspace. Where a result is stated in plain SQL as well, that statement (DuckDB dialect) stands
+next to the query as ``<NAME>_SQL``, and the tests compare the two.
 """
