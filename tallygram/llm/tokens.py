@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -20,9 +22,10 @@ from tallygram.llm.documents import decodable
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
-_TEXTS_AT_ONCE = 64
+_KNOWN_WORD_BYTES = 8 << 20
+_MARKS = ".,"
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"{_PLAIN_LETTER}+")
 _PIECE_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 
 
@@ -31,60 +34,82 @@ class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends each document.
 
     ``folder`` defaults to the environment variable ``TOKENIZER_DIR``; executors need not see it. Set
-    ``drops_space`` for a tokenizer that splits at white space and discards it. Each distinct word is then
-    encoded only once, which gives the same ids several times faster.
+    ``word_by_word`` for a tokenizer that discards white space and encodes each run of letters on its own.
+    Each distinct word is then encoded only once, which gives the same ids several times faster.
     """
 
     file: str
     end_id: int
-    drops_space: bool = False
+    word_by_word: bool = False
     folder: str | None = None
 
     def definition(self) -> str:
         return Path(self.folder or os.environ["TOKENIZER_DIR"], self.file).read_text(encoding="utf-8")
 
 
-WORD_BPE = Vocabulary("word_bpe_49k.json", end_id=1, drops_space=True)
+WORD_BPE = Vocabulary("word_bpe_49k.json", end_id=1, word_by_word=True)
 
 
 class _Encoder:
-    """From UTF-8 texts to packed ids."""
+    """From texts to packed ids."""
 
-    def __init__(self, definition: str, vocabulary: Vocabulary) -> None:
+    def __init__(self, definition: str) -> None:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = vocabulary.drops_space
-        self.end = pack("<I", vocabulary.end_id)
-        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
-        return [ids + self.end for ids in (self._by_word(texts) if self.by_word else self._whole(texts.to_pylist()))]
+        return list(map(self.encode_one, texts.to_pylist()))
 
-    def _whole(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE]
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
+    def encode_one(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
-    def _by_word(self, texts: pa.StringArray) -> list[bytes]:
+
+class _WordEncoder(_Encoder):
+    """Gives the same ids for a tokenizer that works word by word, and remembers those of the words it has seen."""
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self.model = self.tokenizer.model
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.mark_ids = pa.array(map(self.encode_one, _MARKS), pa.binary())
+        # What normalising and splitting make of each plain letter. A word of those can go straight to the model.
+        normalise = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        self.spelling = {ord(letter): split(normalise(letter))[0][0] for letter in letters}
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self.known.get, distinct))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(new, self._whole([distinct[place] for place in new])):
-            ids[place] = found
-            if len(distinct[place]) <= _LONGEST_CACHED_WORD:
-                self.known[distinct[place]] = found
-        # Common words are met early, so those that came last make room.
-        if len(self.known) > _CACHED_WORDS:
-            for _ in range(len(self.known) - _CACHED_WORDS * 3 // 4):
-                self.known.popitem()
-        per_word = pa.array(ids, pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, per_word), b"").to_pylist()
+        # A word and the same word before a period or comma share their entry.
+        marked = pc.match_substring_regex(coded.dictionary, f"{_PLAIN_LETTER}[{_MARKS}]$")
+        stems = pc.if_else(marked, pc.ascii_rtrim(coded.dictionary, _MARKS), coded.dictionary)
+        marks = self.mark_ids.take(pc.index_in(pc.utf8_slice_codeunits(coded.dictionary, -1), pa.array(list(_MARKS))))
+        ids = pc.binary_join_element_wise(self._look_up(stems), pc.if_else(marked, marks, b""), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
+
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        # A dictionary lists words as they first occur, so the new ones follow those that are known.
+        known = len(self.known_words)
+        coded = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self.known_ids, pa.array(map(self._encode_word, new), pa.binary())])
+        # Common words are met early, so it is the latest that are forgotten.
+        room = np.searchsorted(pc.binary_length(coded.dictionary).to_numpy().cumsum(), _KNOWN_WORD_BYTES)
+        self.known_words, self.known_ids = coded.dictionary[:room], ids[:room]
+        return ids.take(coded.indices[known:])
+
+    def _encode_word(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self.encode_one(word)
+        return _packed([token.id for token in self.model.tokenize(word.translate(self.spelling))])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: Vocabulary = WORD_BPE) -> DataFrame:
@@ -104,11 +129,12 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that its encoder knows.
     if "encoder" not in shared.value:
-        shared.value["encoder"] = _Encoder(shared.value["definition"], vocabulary)
+        shared.value["encoder"] = (_WordEncoder if vocabulary.word_by_word else _Encoder)(shared.value["definition"])
     encoder = shared.value["encoder"]
     for batch in text_slices(batches, ["text"]):
         pieces = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids += _packed([vocabulary.end_id])
             total = len(ids) // ID_BYTES
             for start in range(0, total, max_tokens):
                 end = min(start + max_tokens, total)

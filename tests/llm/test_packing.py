@@ -24,6 +24,7 @@ ODD_TEXTS = [
     " \t\n",
     "It's  ΟΔΟΣ İ e\u0301 \u0301x 😀 12 a\u00a0b\u2003c\x0bd\x1fe <|endoftext|> \x00",
     "x" * 3000,
+    "it's. it's, a., ^ ^^ a^ é. e\u0301, .. , 7. <|endoftext|>. 'll,",
     prose(random.Random(1), 300),
 ]
 
