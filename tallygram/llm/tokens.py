@@ -10,7 +10,6 @@ from functools import partial
 from pathlib import Path
 from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -22,7 +21,7 @@ from tallygram.llm.documents import decodable
 
 ID_BYTES = 4
 
-_KNOWN_WORD_BYTES = 8 << 20
+_KNOWN_BYTES = 32 << 20
 _MARKS = ".,"
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _PLAIN_WORD = re.compile(f"{_PLAIN_LETTER}+")
@@ -92,15 +91,18 @@ class _WordEncoder(_Encoder):
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
     def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
-        # A dictionary lists words as they first occur, so the new ones follow those that are known.
-        known = len(self.known_words)
-        coded = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self.known_ids, pa.array(map(self._encode_word, new), pa.binary())])
-        # Common words are met early, so it is the latest that are forgotten.
-        room = np.searchsorted(pc.binary_length(coded.dictionary).to_numpy().cumsum(), _KNOWN_WORD_BYTES)
-        self.known_words, self.known_ids = coded.dictionary[:room], ids[:room]
-        return ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Only the words at hand are hashed into a table; the far more numerous known ones just probe it.
+        needed = pc.is_in(self.known_words, coded.dictionary)
+        old_words, old_ids = self.known_words.filter(needed), self.known_ids.filter(needed)
+        new_words = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, old_words)))
+        new_ids = pa.array(map(self._encode_word, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        # Common words are met early, so little is lost by remembering no more once the room is full.
+        if self.known_words.nbytes + self.known_ids.nbytes < _KNOWN_BYTES:
+            self.known_words = pa.concat_arrays([self.known_words, new_words])
+            self.known_ids = pa.concat_arrays([self.known_ids, new_ids])
+        places = pc.index_in(coded.dictionary, pa.concat_arrays([old_words, new_words]))
+        return pa.concat_arrays([old_ids, new_ids]).take(places.take(coded.indices))
 
     def _encode_word(self, word: str) -> bytes:
         if not _PLAIN_WORD.fullmatch(word):
@@ -142,3 +144,5 @@ def _cut(
         *numbers, ids = zip(*pieces)
         columns = [*(pa.array(values, pa.int64()) for values in numbers), pa.array(ids, pa.binary())]
         yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        # Arrow's allocator would keep the buffers of every slice for later.
+        pa.default_memory_pool().release_unused()
