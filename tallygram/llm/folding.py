@@ -28,14 +28,18 @@ class _Characters(dict):
     """A translation table that works out each character when it first occurs."""
 
     def __missing__(self, point: int) -> str:
-        folded = ""
-        for part in unicodedata.normalize("NFKD", chr(point)):
-            # Accents and invisible characters vanish; punctuation parts words.
-            if unicodedata.category(part) not in ("Mn", "Me", "Cf"):
-                is_kept = part.isalnum() or part in SUBSTITUTIONS or unicodedata.category(part) == "Mc"
-                folded += HOMOGLYPHS.get(part) or HOMOGLYPHS.get(part.lower(), part.lower()) if is_kept else " "
-        self[point] = folded
-        return folded
+        self[point] = "".join(map(_plain, unicodedata.normalize("NFKD", chr(point))))
+        return self[point]
+
+
+def _plain(character: str) -> str:
+    """Accents and invisible characters vanish, and punctuation parts words."""
+    category = unicodedata.category(character)
+    if category in ("Mn", "Me", "Cf"):
+        return ""
+    if character.isalnum() or character in SUBSTITUTIONS or category == "Mc":
+        return HOMOGLYPHS.get(character) or HOMOGLYPHS.get(character.lower(), character.lower())
+    return " "
 
 
 class Folder:

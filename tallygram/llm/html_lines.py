@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 # HTML elements by what they do to the text. Spacing tags take a line of their own, as in formatted source.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SPACING_TAGS = frozenset("article body center div h1 h2 h3 h4 h5 h6 main p section".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SPACING_TAGS = HEADING_TAGS | frozenset("article body center div main p section".split())
 BLOCK_TAGS = SPACING_TAGS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer form header "
     "hr li menu nav ol pre summary table td th tr ul".split()
@@ -160,7 +161,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> boo
     if attributes.get("role") in FURNITURE_ROLES:
         return True
     # Within running text, such names mark syntax or anchor a heading.
-    if tag in ("html", "body") or parent.block == "pre" or (tag[0] == "h" and tag in SPACING_TAGS and parent.article):
+    if tag in ("html", "body") or parent.block == "pre" or (tag in HEADING_TAGS and parent.article):
         return False
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}

@@ -12,7 +12,6 @@ from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
-MAX_HEADER_BYTES = 1 << 20
 MAX_RECORD_BYTES = 1 << 30
 REQUIRED_FIELDS = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 
@@ -66,8 +65,8 @@ class _Window:
         return bool(more)
 
     def has_more(self) -> bool:
-        """Whether any byte lies ahead, after reading enough to hold a header."""
-        while len(self.data) - self.at < MAX_HEADER_BYTES and self.widen():
+        """Whether any byte lies ahead, after reading enough to tell what starts here."""
+        while len(self.data) - self.at < _LONGEST_START and self.widen():
             pass
         return self.at < len(self.data)
 
@@ -146,12 +145,14 @@ def _parse(archive: bytes, start: int) -> Record:
     if not (version := _VERSION_LINE.match(archive, start)):
         raise _Damage("no version line")
     fields, position = {}, version.end()
-    while field := _FIELD.match(archive, position, start + MAX_HEADER_BYTES):
+    while field := _FIELD.match(archive, position):
         name = field[1].decode().lower()
         # A header that was cut short runs into that of the next record.
         if name in REQUIRED_FIELDS and name in fields:
             raise _Damage("malformed header")
         fields[name], position = field[2].replace(b"\r\n", b"").strip().decode(errors="replace"), field.end()
+    if archive.find(b"\n", position) < 0 and len(archive) - start < MAX_RECORD_BYTES:
+        raise _Truncation("truncated record")
     if not archive.startswith(b"\r\n", position) or not REQUIRED_FIELDS <= fields.keys():
         raise _Damage("malformed header")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > MAX_RECORD_BYTES:

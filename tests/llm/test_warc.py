@@ -34,7 +34,7 @@ MEMBERS = [gzip.compress(record, mtime=0) for record in PLAIN]
 def test_damage_to_one_record_costs_no_other(parts, hit, start, lost, noise):
     damaged = [*parts[:hit], parts[hit][:start] + noise + parts[hit][start + lost :], *parts[hit + 1 :]]
     found = list(salvage(BytesIO(b"".join(damaged))))
-    with patch.multiple(warc_records, _READ_AT_ONCE=7, MAX_HEADER_BYTES=200):
+    with patch.object(warc_records, "_READ_AT_ONCE", 7):
         assert [item[:2] for item in salvage(BytesIO(b"".join(damaged)))] == [item[:2] for item in found]
     payloads = [item.payload for item in found if isinstance(item, Record)]
     assert payloads in (PAYLOADS, PAYLOADS[:hit] + PAYLOADS[hit + 1 :])
@@ -79,7 +79,7 @@ def test_gaps_are_logged_beside_the_records(spark, tmp_path):
 
 def test_odd_pages_come_back_with_their_revisits(at_scale, tmp_path):
     rows = [(3, "u", "é😀\0"), (-1, None, "é😀\0"), (4, "a\r\n\r\nb", None), (5, "", ""), (None, "u", "")]
-    rows += [(6, "u", "x")] * 2
+    rows += [(6, "é" * 500_000, "x")] * 2
     pages(at_scale, rows).write.parquet(str(tmp_path / "pages.parquet"))
 
     def described(page_id, html, refers_to=None):
