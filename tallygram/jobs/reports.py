@@ -26,7 +26,7 @@ from tallygram.operators import blocking, index, ngrams, posts, search, terms, u
 from tallygram.operators.aggregates import IdRange
 from tallygram.sinks import layouts
 from tallygram.sinks.publish import WriteMode, publishing
-from tallygram.sinks.text import key_value_line, read_key_values, text_order, write_key_values, write_keys
+from tallygram.sinks.text import key_value_line, text_order, write_key_values, write_keys
 from tallygram.sources import dumps
 from tallygram.sources.faults import rejected, screen
 from tallygram.sources.lines import name_mentions, parse_numbered_lines, read_lines
@@ -72,16 +72,12 @@ class ReportJob(ABC):
             if fallible and not self.strict:
                 reduce(DataFrame.union, map(rejected, fallible)).write.parquet(f"{folder.draft}/{REJECTED}")
             files.write_text(spark, f"{folder.draft}/{MANIFEST}", self.manifest())
-        return Report(folder.path, self.published(rows, folder.path), folder.retired)
+        return Report(folder.path, rows, folder.retired)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, for both the report and the caller."""
         return materialize(rows)
 
-    def published(self, rows: DataFrame, path: str) -> DataFrame:
-        """The rows for the caller, which no longer depend on the input files."""
-        return rows
-
     def manifest(self) -> str:
         """The job with all its settings as JSON."""
         return json.dumps({"job": self.name, **asdict(self)}, sort_keys=True)
@@ -168,15 +164,12 @@ class InvertedIndex(_NumberedLinesJob):
         return index.inverted_index(texts, self.min_docs)
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """A finished list may be huge, so it goes straight to the report and is read back from there."""
+        """A finished list may be huge, so it goes straight to the report. Its postings are stored already."""
         return rows
 
     def write(self, rows: DataFrame, path: str) -> None:
         rows.toDF("key", "value").select(key_value_line()).write.text(path)
 
-    def published(self, rows: DataFrame, path: str) -> DataFrame:
-        return read_key_values(rows.sparkSession, path).toDF(*rows.columns)
-
 
 @dataclass(frozen=True)
 class NameBlocking(ReportJob):

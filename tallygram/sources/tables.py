@@ -47,8 +47,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str, *, spread: bool =
     files or bytes to occupy them is never shuffled for this.
     """
     table, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
-    has_few_files = spread and len(table.inputFiles()) < cores
-    if has_few_files and _SPREAD_FROM_BYTES <= files.size_in_bytes(spark, path) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+    is_small = spread and _SPREAD_FROM_BYTES <= files.size_in_bytes(spark, path) < cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    if is_small and len(table.inputFiles()) < cores:
         # Hashing a unique id spreads rows as evenly as dealing them out in turn, which needs a sort first.
         return table.repartition(cores, *(column for column in table.columns if column in _UNIQUE_IDS))
     return table

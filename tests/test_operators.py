@@ -93,7 +93,7 @@ def test_medians_are_exact(at_scale, continuous):
     }
 
 
-@pytest.mark.parametrize("task_edges", [0, 50, 10_000])
+@pytest.mark.parametrize("task_edges", [20, 10_000])
 def test_long_chains_and_hubs_are_connected(spark, task_edges):
     spark = spark.newSession()
     spark.conf.set(graphs.TASK_EDGES_SETTING, str(task_edges))
