@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygram.workspace import Measured, materialize, measure
@@ -21,6 +21,10 @@ _MAX_PUSHED_KEYS = 1000
 # Slices are hashed to tasks, and some tasks get more than others. Small slices even that out.
 _SLICES_PER_TASK = 8
 
+# A row of a Bloom filter holds 64 bits. With this many keys in each, it still rules out two rows in five.
+_FILTER_ROW_BYTES = 32
+_MAX_KEYS_PER_FILTER_ROW = 48
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to deal work out over: the session's shuffle partitions if it sets them, else its cores."""
@@ -43,6 +47,7 @@ def lookup(
     how: str = "inner",
     *,
     weight: str | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for ``inner``, ``left``, ``left_semi`` or ``left_anti``, safe against hot keys.
 
@@ -53,6 +58,9 @@ def lookup(
     ``weight`` names a count in ``table`` that depends only on the key and is about proportional to that
     key's rows. It saves the pass over ``rows`` that would find the hot keys. And where the heaviest keys fit
     a broadcast and cover most rows, as the commonest words do, only the remaining rows are shuffled.
+
+    ``sparse`` says that the rows are wide and that most match nothing. As long as a Bloom filter of the table's keys
+    fits a broadcast, the rows that it rules out are not shuffled. The keys must have one type on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
@@ -62,6 +70,11 @@ def lookup(
         # A stream cannot be probed ahead of time, so any key may turn out to be hot.
         slices = F.lit(_STREAM_SLICES)
         return _sliced_join(rows.withColumn("_slices", slices), table.rows.withColumn("_slices", slices), keys, how)
+    if sparse and (bloom := _bloom_filter(rows, table, keys)):
+        joined = lookup(rows.join(*bloom, "left_semi"), table, keys, how, weight=weight)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.join(*bloom, "left_anti"), allowMissingColumns=True)
     if not weight:
         sampled = rows.select(*keys).sample(_SKEW_PROBE_FRACTION, seed=0).groupBy(*keys).count()
         loads = measure(sampled, total="sum(count)")
@@ -108,6 +121,20 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_R
     return a.join(b.hint("merge"), tile).select(*keys, "a", "b")
 
 
+def _bloom_filter(rows: DataFrame, table: Measured, keys: list[str]) -> tuple[DataFrame, Column] | None:
+    """A broadcast table of bits, and the condition on which a row that may match joins it. None if it is too full."""
+    if rows.select(*keys).dtypes != table.rows.select(*keys).dtypes:
+        raise TypeError(f"a sparse lookup needs keys of one type on both sides: {keys}")
+    words = min(table.count, _broadcast_limit(rows.sparkSession) // _FILTER_ROW_BYTES)
+    if table.count >= words * _MAX_KEYS_PER_FILTER_ROW:
+        return None
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"({digest} >>> 12) % {words}"
+    mask = f"(1L << int({digest} & 63)) | (1L << int(({digest} >>> 6) & 63))"
+    bits = table.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    return F.broadcast(bits), F.expr(f"_word = {word} AND (({mask}) & ~_bits) = 0")
+
+
 def _weigh(table: Measured, weight: str) -> tuple[int, DataFrame | None]:
     """The total weight, and the heaviest keys if broadcasting them spares enough rows to pay for a second scan."""
     # One row per power of two, heaviest first.

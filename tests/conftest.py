@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygram.operators.joins import BROADCAST_SETTING
 from tallygram.session import build_session
 from tallygram.sinks.deliveries import AppendTable
 from tests.builders import large_scale_session, write_tables
@@ -31,6 +32,14 @@ def at_scale(spark: SparkSession) -> SparkSession:
     return large_scale_session(spark, partitions=5)
 
 
+@pytest.fixture(scope="session")
+def mid_scale(spark: SparkSession) -> SparkSession:
+    """A session in which a table of ten rows is too large to broadcast, but a Bloom filter of a hundred keys is not."""
+    session = large_scale_session(spark, partitions=3)
+    session.conf.set(BROADCAST_SETTING, "128")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -51,6 +51,29 @@ def test_a_lookup_that_broadcasts_only_the_heaviest_keys_equals_the_plain_join(s
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_the_plain_join(mid_scale, how):
+    rows = skewed_rows(mid_scale)
+    facts = [(0, 1), (0, 2), (None, 5), *((key, key) for key in range(-300, 300, 7))]
+    table = frame(mid_scale, facts, "key BIGINT, fact BIGINT")
+    joined = lookup(rows, table, "key", how, sparse=True)
+    assert "bit_or" in physical_plan(joined)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_sparse_lookup_leaves_most_rows_without_a_match_where_they_are(mid_scale):
+    joined = lookup(mid_scale.range(10_000, numPartitions=1), mid_scale.range(20), "id", "left", sparse=True)
+    loads = Counter(row[0] for row in joined.select(F.spark_partition_id(), "id").collect())
+    assert loads.total() == 10_000 and max(loads.values()) > 9000
+
+
+def test_a_sparse_lookup_needs_a_filter_that_fits_and_keys_of_one_type(mid_scale):
+    joined = lookup(mid_scale.range(3000), mid_scale.range(1000), "id", sparse=True)
+    assert "bit_or" not in physical_plan(joined) and joined.count() == 1000
+    with pytest.raises(TypeError, match="one type"):
+        lookup(mid_scale.range(30), mid_scale.range(20).selectExpr("int(id) AS id"), "id", sparse=True)
+
+
 @pytest.mark.parametrize("weight", ["count", None])
 def test_a_salted_lookup_deals_hot_and_missing_keys_out(spark, weight):
     session = large_scale_session(spark, partitions=40)
