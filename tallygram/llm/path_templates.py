@@ -32,7 +32,8 @@ class TreeSettings:
 
     A segment needs ``min_support`` addresses and ``min_share`` of its parent's to be more than a wildcard; the share
     bounds the segments that a node names. ``significance`` is the z-score that parts branches. ``smoothing`` is the
-    number of labels that the parent's purity is worth. Below ``max_depth`` segments a template ends in ``/**``.
+    number of labels that the parent's purity is worth. All of a path below ``max_depth`` segments is one last
+    segment, whose wildcard is ``**``, so an endless path adds no levels and no part of it is ignored.
     """
 
     min_support: int = 5
@@ -53,17 +54,18 @@ class TemplateTree:
     prior: float
     hosts: Measured
     levels: tuple[Measured, ...]
+    settings: TreeSettings
 
     def classify(self, urls: DataFrame) -> DataFrame:
         """Add the ``template`` and its ``purity`` to rows with a ``host`` and a ``path``; null counts as empty.
 
         A path that leaves the tree is judged by the last node it reached, and an unknown host by the prior.
         """
-        addressed = urls.select(F.struct("*").alias("row"), *_address())
+        addressed = urls.select(F.struct("*").alias("row"), *_address(self.settings))
         walking = lookup(addressed, self.hosts, "host", "left", weight="urls")
         walking = walking.withColumns({"template": F.lit(""), "purity": F.coalesce("purity", F.lit(self.prior))})
         for depth, level in enumerate(self.levels):
-            walking = _step(walking.select("row", "segments", "purity", *_NODE), level, depth)
+            walking = _step(walking.select("row", "segments", "purity", *_NODE), level, depth, self.settings)
         rest = F.when(F.size("segments") > len(self.levels), "/**").when(F.size("segments") == 0, "/").otherwise("")
         row = F.col("row").withField("template", F.concat("template", rest)).withField("purity", F.col("purity"))
         return walking.select(row.alias("row")).select("row.*")
@@ -71,7 +73,7 @@ class TemplateTree:
 
 def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> TemplateTree:
     """The tree of rows with ``host``, ``path`` and ``bad``. Rows where that is null shape it without a label."""
-    counted = urls.select(*_address(), "bad").groupBy("host", "segments")
+    counted = urls.select(*_address(settings), "bad").groupBy("host", "segments")
     paths = measure(
         counted.agg(F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")),
         labelled="coalesce(sum(labelled), 0)",
@@ -84,18 +86,20 @@ def grow_tree(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> Templ
     roots = hosts.project("host", "purity", "urls AS load", "struct(urls, labelled, bad) AS node")
     walking = lookup(paths.rows, roots, "host", weight="load").drop("load").withColumn("template", F.lit(""))
     levels = []
-    for depth in range(min(paths.totals["depth"], settings.max_depth)):
+    for depth in range(paths.totals["depth"]):
         walking = walking.where(F.size("segments") > depth)
         levels.append(measure(_branches(walking, depth, settings)))
-        walking = _step(walking, levels[-1], depth)
-    return TemplateTree(prior, hosts, tuple(levels))
+        walking = _step(walking, levels[-1], depth, settings)
+    return TemplateTree(prior, hosts, tuple(levels), settings)
 
 
-def _address() -> list[Column]:
+def _address(settings: TreeSettings) -> list[Column]:
     """The ``host``, and the ``segments`` of the path with ids and numbers replaced by wildcards."""
     ids = r"(?i)(?<![0-9a-z])([0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{16,})(?![0-9a-z])"
     shaped = F.regexp_replace(F.regexp_replace(F.coalesce("path", F.lit("")), ids, "{id}"), "[0-9]+", "{n}")
-    return [F.coalesce("host", F.lit("")).alias("host"), F.array_remove(F.split(shaped, "/"), "").alias("segments")]
+    tidied = F.array_join(F.array_remove(F.split(shaped, "/"), ""), "/")
+    segments = F.array_remove(F.split(tidied, "/", settings.max_depth + 1), "")
+    return [F.coalesce("host", F.lit("")).alias("host"), segments.alias("segments")]
 
 
 def _totals(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -107,7 +111,7 @@ def _smoothed(parent_purity: Column, settings: TreeSettings) -> Column:
 
 
 def _branches(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
-    """One row per node with its ``branches``, four at most. The wildcard's list of ``segments`` is empty."""
+    """One row per node with its ``branches``, four at most. The wildcard has no ``segments`` and no ``name``."""
     parent = [*_NODE, "node", "purity"]
     children = _totals(paths, *parent, F.col("segments")[depth].alias("segment"))
     is_rare = F.col("urls") < F.greatest(F.lit(settings.min_support), settings.min_share * F.col("node.urls"))
@@ -118,7 +122,7 @@ def _branches(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
     kind = F.when(is_rare, None).when(F.abs(z) >= settings.significance, F.signum(z)).otherwise(0)
     named = F.sort_array(F.collect_list(F.when(F.isnotnull("kind"), F.col("segment")))).alias("segments")
     name = F.expr(
-        "CASE size(segments) WHEN 0 THEN '*' WHEN 1 THEN replace(segments[0], '*', '%2A') "
+        "CASE size(segments) WHEN 0 THEN NULL WHEN 1 THEN replace(segments[0], '*', '%2A') "
         "ELSE '(' || array_join(slice(segments, 1, 4), '|') || if(size(segments) > 4, '|...)', ')') END"
     )
     # The parent's purity without this branch's own labels, which would otherwise count again at every level.
@@ -134,11 +138,12 @@ def _branches(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame
     )
 
 
-def _step(paths: DataFrame, level: Measured, depth: int) -> DataFrame:
+def _step(paths: DataFrame, level: Measured, depth: int, settings: TreeSettings) -> DataFrame:
     """Move each path that goes on from its node into the branch that names its next segment, else the wildcard."""
     fitting = f"filter(branches, b -> size(b.segments) = 0 OR array_contains(b.segments, segments[{depth}]))"
     goes_on = F.size("segments") > depth
-    name = F.when(goes_on, F.concat(F.lit("/"), F.coalesce("branch.name", F.lit("*")))).otherwise("")
+    wildcard = F.lit("**" if depth == settings.max_depth else "*")
+    name = F.when(goes_on, F.concat(F.lit("/"), F.coalesce("branch.name", wildcard))).otherwise("")
     moved = {
         "template": F.concat("template", name),
         "purity": F.coalesce("branch.purity", "purity"),

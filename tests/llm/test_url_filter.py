@@ -76,6 +76,17 @@ def test_purity_is_smoothed_towards_the_parent_and_serves_unseen_addresses(spark
     ]
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    labelled = [("h", f"/a/b//c/{n}/{end}/", end == "print") for n in range(30) for end in ("print", "story")]
+    tree = grow_tree(frame(spark, labelled, "host STRING, path STRING, bad BOOLEAN"), TreeSettings(max_depth=2))
+    unseen = frame(spark, [("h", f"/a/b/c/99/{end}") for end in ("new", "print", "story")], "host STRING, path STRING")
+    assert [(template, round(purity, 1)) for *_, template, purity in rows_of(tree.classify(unseen))] == [
+        ("/a/b/**", 0.5),
+        ("/a/b/c/{n}/print", 0.9),
+        ("/a/b/c/{n}/story", 0.1),
+    ]
+
+
 def test_odd_rows(spark):
     endless = 2, "a://d" + "/e" * 50_000, "<script" * 10**5
     rows = pages(spark, [(None, None, None), *[(1, "a://b/c", "")] * 2, endless])
