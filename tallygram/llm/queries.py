@@ -13,7 +13,7 @@ from tallygram.llm.packing import packing_manifest
 from tallygram.llm.quality import judge_quality
 from tallygram.llm.simhash import near_duplicate_groups
 from tallygram.llm.toxicity import learn_lexicon, score_toxicity
-from tallygram.llm.url_filter import UrlRule, is_junk_page, judge_urls
+from tallygram.llm.url_filter import UrlRule, has_spam_word, is_junk_page, judge_urls
 from tallygram.llm.warc import page_id_in, salvage_archives, write_archives
 from tallygram.workspace import new_folder
 
@@ -71,8 +71,8 @@ def _is_held_out() -> Column:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block the address of every page. Where no rule fits, a page's content is its label."""
-    return judge_urls(read_corpus(spark, data_dir, "pages"), is_junk_page(), URL_RULES)
+    """Whether to allow or block the address of every page. Spam words and junk content label it where no rule fits."""
+    return judge_urls(read_corpus(spark, data_dir, "pages"), has_spam_word() | is_junk_page(), URL_RULES)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,6 +15,9 @@ from tallygram.workspace import materialize
 
 REJECT_FROM = 0.7
 
+# Words by which gambling, pharmacy, loan, adult and piracy sites advertise themselves.
+SPAM_WORDS = "bets betting casino casinos cialis escorts gambling jackpot payday pills porn viagra warez xxx".split()
+
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _JUNK_SIGN_SHARE = 0.03
 
@@ -40,6 +43,14 @@ def is_junk_page(html: str = "html") -> Column:
     return F.try_divide(F.regexp_count(text, F.lit("[#*$%&|!]")), F.length(text)) > _JUNK_SIGN_SHARE
 
 
+def has_spam_word(url: str = "url", spam_words: Sequence[str] = SPAM_WORDS) -> Column:
+    """A cheap label for an address: whether a run of letters in it is one of the lower-case words. False for null.
+
+    It blocks nothing by itself. One article about a casino is outweighed by the rest of its template.
+    """
+    return F.arrays_overlap(F.split(F.lower(or_empty(url)), r"\P{L}+"), F.lit(list(spam_words)))
+
+
 def judge_urls(
     pages: DataFrame,
     bad: Column,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygram.llm import queries
 from tallygram.llm.path_templates import TreeSettings, grow_tree
-from tallygram.llm.url_filter import UrlRule, is_junk_page, judge_urls
+from tallygram.llm.url_filter import UrlRule, has_spam_word, is_junk_page, judge_urls
 from tests.builders import frame, rows_of, stored_rows
 from tests.llm.corpus import pages, sentence, with_clashing_columns
 
@@ -63,6 +63,13 @@ def test_templates_are_generalised_merged_and_rejected(request, session):
     ]
 
 
+def test_spam_words_condemn_a_site_but_not_one_article(spark):
+    urls = [f"http://{host}/news/{n}" for host in ("Big-CASINO7.test", "alphabets.test") for n in range(20)]
+    urls += ["http://alphabets.test/news/casino-opens", None]
+    judged = judge_urls(pages(spark, [(n, url, None) for n, url in enumerate(urls)]), has_spam_word())
+    assert rows_of(judged.where("verdict = 'block'").select("page_id")) == [(n,) for n in range(20)]
+
+
 def test_purity_is_smoothed_towards_the_parent_and_serves_unseen_addresses(spark):
     labelled = [("h", f"/a/{n}", True) for n in range(12)] + [("h", "/b", False)] * 24
     tree = grow_tree(frame(spark, labelled, "host STRING, path STRING, bad BOOLEAN"), TreeSettings(max_depth=1))
