@@ -26,7 +26,7 @@ from tallygram.llm.batches import map_texts, whole_groups
 from tallygram.llm.documents import DOCUMENT_KEY, document_key, keyed_rows, or_empty
 from tallygram.operators.graphs import connected_components, unite
 from tallygram.operators.joins import lookup
-from tallygram.workspace import materialize, measure
+from tallygram.workspace import Measured, materialize, measure
 
 BITS = 64
 SEED = 42
@@ -88,10 +88,24 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
     Of rows with one id, the hash of the text decides; of rows that are equal in both, any one stays.
     """
-    firsts = _grouped(docs, settings).groupBy("component").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
-    # Copies merge before the shuffle, and the join uses the same partitions, so each text moves once.
-    distinct = keyed_rows(docs).dropDuplicates(DOCUMENT_KEY)
-    return distinct.join(firsts.select("first.*").hint("merge"), DOCUMENT_KEY).select("row.*")
+    rows, surplus = keyed_rows(docs), _surplus(_grouped(docs, settings))
+    kept = lookup(rows, surplus, DOCUMENT_KEY, "left_anti", weight="copies", sparse=True)
+    if surplus.totals["staying"]:
+        repeated = lookup(rows, surplus.rows.where("stays"), DOCUMENT_KEY, "left_semi", weight="copies", sparse=True)
+        kept = kept.unionByName(repeated.dropDuplicates(DOCUMENT_KEY))
+    return kept.select("row.*")
+
+
+def _surplus(grouped: DataFrame) -> Measured:
+    """The documents of which a row must go: their key, the ``copies`` of their row, and whether one ``stays``."""
+    key = F.struct(*DOCUMENT_KEY)
+    groups = grouped.groupBy("component").agg(F.min(key).alias("first"), F.count("*").alias("members"))
+    documents = (
+        lookup(grouped, groups.where("members > 1"), "component", weight="members")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.count("*").alias("copies"), F.every(key == F.col("first")).alias("stays"))
+    )
+    return measure(documents.where("NOT stays OR copies > 1"), staying="count_if(stays)")
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:

@@ -67,5 +67,12 @@ def test_odd_rows(at_scale):
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(None,), (4,), (6,), (8,)]
 
 
+def test_the_least_id_of_each_group_stays_when_the_others_are_too_many_to_broadcast(mid_scale):
+    texts = [prose(random.Random(seed)) for seed in range(60)]
+    rows = [*enumerate(texts + texts[:20]), *enumerate(texts[:10])]
+    kept = drop_near_duplicates(with_clashing_columns(documents(mid_scale, rows)))
+    assert rows_of(kept.select("doc_id", "text")) == list(enumerate(texts))
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
