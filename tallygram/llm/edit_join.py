@@ -26,7 +26,6 @@ from xxhash import xxh3_64_intdigest
 from tallygram.llm.batches import expand_ranges, map_texts, text_slices, whole_groups
 from tallygram.llm.edit_distance import GramFilter, code_points, within_edits
 from tallygram.operators.joins import lookup, shuffle_width
-from tallygram.operators.ordering import top_k
 from tallygram.workspace import Measured, materialize, measure
 
 # A signature is a line's hash and a key. The two lowest bits of the key are flags.
@@ -135,8 +134,11 @@ def _even_spans(batch: pa.RecordBatch, settings: EditJoin) -> Iterator[tuple[int
 def _with_layouts(members: DataFrame, settings: EditJoin) -> DataFrame:
     """Each member once for every length that it must probe in its bucket, with the segment ``bounds`` used there."""
     indexed = members.where("indexed").withColumn("length", F.length("line"))
+    # Each line of a sample is drawn in a group of its own, so even the draw for one bucket is spread over tasks.
+    draw = F.xxhash64("line")
     samples = (
-        top_k(indexed, ["key", "length"], [F.xxhash64("line")], _LAYOUT_SAMPLE)
+        indexed.groupBy("key", "length", F.pmod(draw, F.lit(_LAYOUT_SAMPLE)))
+        .agg(F.min_by("line", draw).alias("line"))
         .groupBy("key", "length")
         .agg(F.min("line").alias("one"), F.concat_ws("", F.sort_array(F.collect_list("line"))).alias("all"))
     )
