@@ -9,7 +9,7 @@ from tallygram.llm.documents import DOCUMENT_KEY, WORD, decodable, document_key,
 from tallygram.llm.edit_join import EditJoin, line_id, link_lines
 from tallygram.operators.graphs import connected_components
 from tallygram.operators.joins import lookup
-from tallygram.workspace import measure
+from tallygram.workspace import materialize, measure
 
 
 def deduplicate_lines(docs: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
@@ -56,17 +56,25 @@ def _removals(docs: DataFrame, settings: EditJoin) -> DataFrame:
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
     )
-    places = measure(lines.select(line_id().alias("node"), *DOCUMENT_KEY, "line_no"))
+    places = measure(lines.select(line_id().alias("node"), F.struct(*DOCUMENT_KEY, "line_no").alias("place")))
     components = connected_components(link_lines(lines, places.count, settings))
-    classed = lookup(places.rows, components, "node", "left").select(
-        F.coalesce("component", "node").alias("class"), F.struct(*DOCUMENT_KEY, "line_no").alias("place")
-    )
-    firsts = classed.groupBy("class").agg(F.min("place").alias("first"), F.count("*").alias("size")).where("size > 1")
     removal = F.expr("(place.line_no AS line_no, first.key_id AS kept_doc_id, first.line_no AS kept_line_no)")
     return (
-        lookup(classed, firsts, "class", weight="size")
+        lookup(places.rows, _first_places(places.rows, components), "node", weight="size")
         .where("place <> first")
         .groupBy(*(f"place.{column}" for column in DOCUMENT_KEY))
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"), F.count("*").alias("copies"))
         .withColumn("copies", F.expr("copies DIV size(removed)"))
     )
+
+
+def _first_places(places: DataFrame, components: DataFrame) -> DataFrame:
+    """For each ``node`` whose class has several places: the class's ``first`` place, and the node's own ``size``."""
+    nodes = places.groupBy("node").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    # Most lines occur once and are close to none. They end here, in the partitions in which they were counted.
+    classed = nodes.join(components.hint("merge"), "node", "left")
+    repeated = materialize(classed.where("size > 1 OR component IS NOT NULL"))
+    linked = repeated.where("component IS NOT NULL")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("nodes"))
+    near = lookup(linked.drop("first"), firsts, "component", weight="nodes").drop("nodes")
+    return near.unionByName(repeated.where("component IS NULL")).drop("component")
