@@ -180,7 +180,7 @@ def _buckets(lines: DataFrame, n_lines: int, signer: Signer, settings: EditJoin)
         .groupBy("hash")
         .agg(F.collect_set(F.struct("key", "indexed")).alias("buckets"))
     )
-    found = materialize(lookup(lines.select("hash", "line"), shared, "hash").drop("hash").distinct())
+    found = materialize(lookup(lines.select("hash", "line"), shared, "hash", sparse=True).drop("hash").distinct())
     return found.select("line", F.inline("buckets"))
 
 

@@ -42,7 +42,7 @@ def _without_repeats(docs: DataFrame, settings: EditJoin) -> DataFrame:
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i])"
     has_word = F.filter("lines", lambda line: line.rlike(WORD))
     return (
-        lookup(keyed_rows(docs), _removals(docs, settings), DOCUMENT_KEY, "left", weight="copies")
+        lookup(keyed_rows(docs), _removals(docs, settings), DOCUMENT_KEY, "left", weight="copies", sparse=True)
         .withColumns({"lines": F.split("row.text", "\n"), "removed": F.coalesce("removed", F.array())})
         .withColumn("text", F.expr(f"if(size(removed) > 0, array_join({kept}, '\\n'), row.text)"))
         .withColumn("keeps_a_line", F.size(has_word) > F.size("removed"))

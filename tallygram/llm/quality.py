@@ -171,7 +171,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, keep_from: flo
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, rules, keep_from).where("NOT kept").groupBy(*DOCUMENT_KEY).count()
-    return lookup(keyed_rows(docs), rejected, DOCUMENT_KEY, "left_anti", weight="count").select("row.*")
+    return lookup(keyed_rows(docs), rejected, DOCUMENT_KEY, "left_anti", weight="count", sparse=True).select("row.*")
 
 
 def _verdicts(docs: DataFrame, rules: Sequence[Rule], keep_from: float) -> DataFrame:

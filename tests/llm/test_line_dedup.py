@@ -55,7 +55,9 @@ def test_close_lines_always_share_a_signature_and_pass_the_filters(max_edits):
         assert len(survivors) == 1 and within_edits(short, long, max_edits)
 
 
-@pytest.mark.parametrize("session, join", [("spark", EditJoin()), ("at_scale", EditJoin(2, 10, block_lines=6))])
+@pytest.mark.parametrize(
+    "session, join", [("spark", EditJoin()), ("mid_scale", EditJoin(2)), ("at_scale", EditJoin(2, 10, block_lines=6))]
+)
 def test_classes_are_those_of_all_close_pairs(request, session, join):
     chance = random.Random(1)
     seeds = [sentence(chance, size) for size in (1, 2, 3, 4, 4, 5, 9)] + ["ab" * 16]

@@ -57,14 +57,15 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert list(model.accuracies) == [pytest.approx(rule, abs=0.03) for rule in accuracies]
 
 
-def test_a_careless_rule_is_outvoted(at_scale):
+@pytest.mark.parametrize("session", ["mid_scale", "at_scale"])
+def test_a_careless_rule_is_outvoted(request, session):
     chance = random.Random(3)
     good = [prose(chance) for _ in range(80)]
     # Junk made up for the test.
     junk = [prose(chance).upper().replace(" ", "$$!! ") for _ in range(20)]
     rules = [*RULES, Rule("careless", "word_chars % 2 = 0", "word_chars % 2 = 1")]
     rows = [*enumerate(good + junk), (0, good[0]), (0, junk[0]), (None, None)]
-    docs = with_clashing_columns(documents(at_scale, rows))
+    docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
     kept = keep_good_documents(docs, rules)
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [(0, good[0]), *enumerate(good)]
