@@ -8,14 +8,20 @@ import numpy as np
 
 _GRAM_SIZES = (1, 3)
 _BIN_BITS = 7
+_NARROW_BAND = 128
+# The top bit of a word is left free for the carry of an addition.
+_WORD_BITS = 63
+_WORD = np.uint64((1 << _WORD_BITS) - 1)
+_WORDS_AT_ONCE = 16_000
+_FEW_PAIRS = 200
 _SCATTER = np.uint32(0x9E3779B1)
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``, by Myers' bit vectors in a band (Hyyrö, 2003).
 
-    Only the ``2 * limit + 1`` diagonals around the main one can hold such a path, so a column of the table is a
-    few bits however long the lines are. The distance is read along the diagonal that ends in the last cell; it
+    Only the ``2 * limit + 1`` diagonals around the main one can hold such a path, so a column of the table is that
+    many bits however long the lines are. The distance is read along the diagonal that ends in the last cell; it
     never falls there, which allows giving up early.
     """
     if len(a) < len(b):
@@ -26,6 +32,9 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     for _ in ("start", "end"):
         shared = _common_start(a, b)
         a, b = a[shared:][::-1], b[shared:][::-1]
+    # A wide band is slow, and long lines that are close seldom need all of it.
+    if len(a) <= limit or (limit > _NARROW_BAND and within_edits(a, b, limit // 8)):
+        return True
 
     band = (1 << 2 * limit + 1) - 1
     newest, goal = 1 << 2 * limit, 1 << limit + distance
@@ -50,6 +59,73 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return True
 
 
+def without_distant(
+    lines: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Drops pairs of indexes that are more than their ``limits`` apart. No line ``b`` may be longer than its ``a``.
+
+    Pairs with bands of like width are computed side by side. Where they are too few for that to pay, they all stay.
+    """
+    stays, widths = np.ones(len(a), bool), 2 * limits // _WORD_BITS + 1
+    for words in np.unique(widths).tolist():
+        alike = np.flatnonzero(widths == words)
+        if len(alike) > _FEW_PAIRS:
+            for some in np.array_split(alike, -(-len(alike) // max(_FEW_PAIRS, _WORDS_AT_ONCE // words))):
+                stays[some] = _each_within_edits(lines, a[some], b[some], limits[some], words)
+    return a[stays], b[stays]
+
+
+def _each_within_edits(
+    lines: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray, words: int
+) -> np.ndarray:
+    """``within_edits`` for arrays of pairs, in a band of so many ``words``."""
+    (longs, a), (shorts, b) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
+    texts, b = [lines[index] for index in (*longs, *shorts)], b + len(longs)
+    lengths = np.array([len(text) for text in texts])
+    middle, ahead = (words * _WORD_BITS - 1) // 2, words * _WORD_BITS // 2
+    # The same padding after both lines leaves the distance along their last diagonal as it is.
+    padded = int(lengths.max()) + ahead
+    points = code_points("".join(text.ljust(padded) for text in texts)).reshape(len(texts), padded)
+    symbols = np.zeros(points.max() + 1, np.int32)
+    alphabet = np.unique(points[: len(longs)])
+    symbols[alphabet] = np.arange(1, len(alphabet) + 1) * len(longs)
+    columns, owners = symbols.take(points.T), np.arange(len(longs))
+    places = np.zeros((words, (len(alphabet) + 1) * len(longs)), np.uint64)
+
+    offsets, gaps = np.arange(words)[:, None] * _WORD_BITS, lengths[a] - lengths[b]
+    goal_word, goal_bit = np.divmod(middle + gaps, _WORD_BITS)
+    goal = (offsets == goal_word * _WORD_BITS).astype(np.uint64) << goal_bit.astype(np.uint64)
+    rises = np.repeat(_WORD << np.clip(middle - offsets, 0, _WORD_BITS).astype(np.uint64) & _WORD, len(a), axis=1)
+    falls, spare, pairs, close = np.zeros_like(rises), limits - gaps, np.arange(len(a)), np.zeros(len(a), bool)
+    for column in range(-ahead, lengths[b].max()):
+        places = _halved(places)
+        places[-1, columns[column + ahead, : len(longs)] + owners] |= np.uint64(1 << _WORD_BITS - 1)
+        if column < 0:
+            continue
+        matches = places.take(columns[column].take(b) + a, axis=1)
+        sums = (matches & rises) + rises
+        for word in range(1, words):
+            sums[word] += sums[word - 1] >> _WORD_BITS
+        level = ((sums ^ rises) | matches | falls) & _WORD
+        spare -= ~(level & goal).any(axis=0)
+        grows, shrinks, lower = falls | ~(level | rises), level & rises, _halved(level)
+        rises, falls = (shrinks | ~(lower | grows)) & _WORD, lower & grows
+        if column % 32 == 0:
+            state, alive = (a, b, pairs, spare, goal, rises, falls), np.flatnonzero(spare >= 0)
+            a, b, pairs, spare, goal, rises, falls = (values.take(alive, axis=-1) for values in state)
+            if not len(alive):
+                break
+    close[pairs] = spare >= 0
+    return close
+
+
+def _halved(bits: np.ndarray) -> np.ndarray:
+    """Numbers with a row for each word, the lowest first, shifted right by one bit."""
+    shifted = bits >> 1
+    shifted[:-1] |= (bits[1:] & 1) << _WORD_BITS - 1
+    return shifted
+
+
 def _common_start(a: str, b: str) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
@@ -77,11 +153,12 @@ class GramFilter:
                     self._counts[_GRAM_SIZES.index(size), index] = bins
                 grams = (grams[:-1] ^ points[size:]) * _SCATTER
 
-    def survivors(self, a: np.ndarray, b: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of indexes that may be within ``limit`` edits, the likeliest first."""
+    def survivors(self, a: np.ndarray, b: np.ndarray, limit: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of indexes that may be within ``limit`` edits (one for all, or one each), the likeliest first."""
+        limits = np.broadcast_to(limit, a.shape)
         for size, counts in zip(_GRAM_SIZES, self._counts):
             changed = np.abs(counts[a] - counts[b]).sum(axis=1, dtype=np.int32)
-            possible = np.flatnonzero(changed <= 2 * size * limit)
+            possible = np.flatnonzero(changed <= 2 * size * limits)
             possible = possible[np.argsort(changed[possible], kind="stable")]
-            a, b = a[possible], b[possible]
+            a, b, limits = a[possible], b[possible], limits[possible]
         return a, b

@@ -2,11 +2,12 @@
 
 A line is indexed under ``max_edits + 1`` segments. That many edits leave one segment whole, so a line that is close
 holds it, and only at a few positions, which depend on the two lengths. Each line probes with those substrings.
+Long lines are allowed edits in proportion to their length, and get as many more segments from ``segment_keys``.
 
 1. Hashes of segments and probes are shuffled without any text, and those that no other line shares are dropped.
 2. The lines that are left go to one bucket per shared hash.
-3. A bucket that is too large for a task, as when many lines follow one template, is partitioned again, with its
-   segments placed where its lines differ. One that is still too large is cut into blocks, a task per two blocks.
+3. A bucket of short lines that is too large for a task, as when many follow one template, is partitioned again, with
+   its segments placed where its lines differ. Any that is still too large is cut into blocks, a task per two blocks.
 4. Lines of one bucket and of like length are verified by their banded edit distance.
 """
 
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallygram.llm.batches import expand_ranges, map_texts, text_slices, whole_groups
-from tallygram.llm.edit_distance import GramFilter, code_points, within_edits
+from tallygram.llm.edit_distance import GramFilter, code_points, within_edits, without_distant
+from tallygram.llm.segment_keys import length_band, segment_keys
 from tallygram.operators.joins import lookup, shuffle_width
 from tallygram.workspace import Measured, materialize, measure
 
@@ -33,6 +35,7 @@ _INDEXED, _CROWDED, _FLAG_BITS = 1, 2, 2
 _CROWD = 4
 _SIGNATURES_PER_SHARD = 500_000
 _SHARDS_PER_TASK = 8
+_CHARS_PER_SIGNATURE = 2
 _SIGNED_BYTES_AT_ONCE = 8 << 20
 _LAYOUT_SAMPLE = 16
 _BYTES_PER_LINE_WEIGHT = 4096
@@ -48,50 +51,85 @@ Signer = Callable[[pa.RecordBatch], Iterator[tuple[int, str, Sequence[Span]]]]
 class EditJoin:
     """Lines of at least ``min_length`` code points are linked at up to ``max_edits`` edits.
 
+    Where ``edit_percent`` of the longer line's length, rounded down, is more than that, they are linked at that many.
     ``block_lines`` is about the most lines of a bucket that a task compares with as many others.
     """
 
     max_edits: int = 3
     min_length: int = 24
     block_lines: int = 1024
+    edit_percent: int = 5
 
     def __post_init__(self) -> None:
-        if not 0 <= 2 * self.max_edits < self.min_length or self.block_lines < 1:
+        if not 0 <= 2 * self.max_edits < self.min_length or self.block_lines < 1 or not 0 <= self.edit_percent <= 25:
             raise ValueError(f"unusable settings: {self}")
 
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        """The edits allowed between a line of each length and one that is no longer."""
+        return np.maximum(self.max_edits, lengths.astype(np.int64) * self.edit_percent // 100)
+
 
 def line_id(line: str = "line") -> Column:
     """Sixteen bytes that stand for a line."""
     return F.unhex(F.substring(F.sha2(line, 256), 1, 32))
 
 
-def link_lines(lines: DataFrame, n_lines: int, settings: EditJoin = EditJoin()) -> DataFrame:
+def link_lines(lines: DataFrame, n_lines: int, n_chars: int, settings: EditJoin = EditJoin()) -> DataFrame:
     """Edges ``a``, ``b`` of ``line_id`` that connect the values of ``line`` just as all their close pairs would.
 
-    ``lines`` is scanned twice and may hold copies and nulls. ``n_lines``, about its number of rows, sizes the shuffle.
+    ``lines`` is scanned several times and may hold copies and nulls. ``n_lines`` and ``n_chars``, about its numbers of
+    rows and code points, size the shuffles.
     """
     lines = lines.where(F.length("line") >= settings.min_length).select("line", F.xxhash64("line").alias("hash"))
-    members = _buckets(lines, n_lines, partial(_even_spans, settings=settings), settings)
-    large = _large_buckets(members, settings)
-    if large.count:
-        sized = lookup(members, large, "key", "left", weight="size")
-        recut = _with_layouts(materialize(sized.where("size IS NOT NULL")), settings)
-        finer = _buckets(recut, large.totals["lines"], _balanced_spans, settings)
-        members = sized.where("size IS NULL").drop("size").unionByName(finer)
-        large = _large_buckets(finer, settings)
+    if settings.edit_percent:
+        # From this length on the percentage allows more. Lines just under it can be close to lines of either kind.
+        long_from = -(-100 * (settings.max_edits + 1) // settings.edit_percent)
+        short = lines.where(F.length("line") < long_from)
+        long = lines.where(F.length("line") >= long_from - settings.max_edits - 1)
+        members = _short_buckets(short, n_lines, settings).unionByName(_long_buckets(long, n_chars, settings))
+    else:
+        members = _short_buckets(lines, n_lines, settings)
 
     blocks = F.coalesce(F.ceil(F.col("size") / settings.block_lines), F.lit(1))
+    # Tiles hold few bytes but much work, so their partitions must not be merged by size.
     tiles = (
-        lookup(members, large, "key", "left", weight="size")
+        lookup(members, _large_buckets(members, settings), "key", "left", weight="size")
         .withColumn("own", F.pmod(F.xxhash64("line"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .selectExpr("key", "least(own, other) low", "greatest(own, other) high", "own > other side", "indexed", "line")
-        .repartition(*_TILE)
+        .repartition(shuffle_width(lines.sparkSession), *_TILE)
         .withColumn("length", F.length("line"))
         .sortWithinPartitions(*_TILE, "length", "line", "indexed")
         .withColumn("id", line_id())
     )
-    return tiles.mapInArrow(partial(_verify, limit=settings.max_edits), "a BINARY, b BINARY").distinct()
+    return tiles.mapInArrow(partial(_verify, settings=settings), "a BINARY, b BINARY").distinct()
+
+
+def _short_buckets(lines: DataFrame, n_lines: int, settings: EditJoin) -> DataFrame:
+    """``line``, ``key`` and ``indexed``, so that lines within ``max_edits`` meet."""
+    members = _buckets(lines, n_lines, partial(_even_spans, settings=settings), settings)
+    large = _large_buckets(members, settings)
+    if not large.count:
+        return members
+    sized = lookup(members, large, "key", "left", weight="size")
+    recut = _with_layouts(materialize(sized.where("size IS NOT NULL")), settings)
+    finer = _buckets(recut, large.totals["lines"], _balanced_spans, settings)
+    return sized.where("size IS NULL").drop("size").unionByName(finer)
+
+
+def _long_buckets(lines: DataFrame, n_chars: int, settings: EditJoin) -> DataFrame:
+    """``line``, ``key`` and ``indexed``, so that lines within ``edit_percent`` meet."""
+    sign = partial(_sign_long, percent=settings.edit_percent)
+    shared = materialize(_shared(lines, n_chars // _CHARS_PER_SIGNATURE, sign))
+    leaders = (
+        shared.groupBy("key")
+        .agg(*map(F.expr, ["min(hash) leader", "count(*) size", "max(indexed) AND min(hash) < max(hash) needed"]))
+        .where("needed")
+        .drop("needed")
+    )
+    # Near copies share most of their keys. Buckets with the same least member are merged, so texts travel less often.
+    merged = lookup(shared, leaders, "key", weight="size").selectExpr("hash", "leader AS key", "true AS indexed")
+    return _with_lines(merged, lines)
 
 
 def _probes(segments: Sequence[tuple[int, int]], longer_by: int) -> Iterator[Span]:
@@ -114,8 +152,7 @@ def _even_layout(length: int, settings: EditJoin) -> list[Span]:
     spans: dict[tuple[int, int, int], bool] = {}
     parts = settings.max_edits + 1
     for other in range(max(settings.min_length, length - settings.max_edits), length + 1):
-        dropped_bits = max(0, other.bit_length() - 3)
-        band = other >> dropped_bits << dropped_bits
+        band = length_band(other)
         width = band // parts
         segments = [*pairwise(range(0, parts * width, width)), (other - width, other)]
         for number, start, end, indexed in _probes(segments, length - other):
@@ -169,27 +206,27 @@ def _balanced_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, str, Sequence[
 
 def _buckets(lines: DataFrame, n_lines: int, signer: Signer, settings: EditJoin) -> DataFrame:
     """``line``, ``key`` and ``indexed`` for the signatures that distinct lines share."""
-    signatures = n_lines * (settings.max_edits + 1) ** 2
+    return _with_lines(_shared(lines, n_lines * (settings.max_edits + 1) ** 2, partial(_sign, signer=signer)), lines)
+
+
+def _shared(lines: DataFrame, signatures: int, sign: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
     shards = max(_SHARDS_PER_TASK * shuffle_width(lines.sparkSession), signatures // _SIGNATURES_PER_SHARD)
     # Sorting brings copies together, and makes a task that is run again send every signature where it went before.
-    shared = (
+    return (
         lines.sortWithinPartitions("hash", *lines.columns)
-        .mapInArrow(partial(_sign, signer=signer, shards=shards), "shard BIGINT, signatures BINARY")
+        .mapInArrow(partial(sign, shards=shards), "shard BIGINT, signatures BINARY")
         .groupBy("shard")
         .applyInArrow(_keep_shared, "hash BIGINT, key BIGINT, indexed BOOLEAN")
-        .groupBy("hash")
-        .agg(F.collect_set(F.struct("key", "indexed")).alias("buckets"))
     )
-    found = materialize(lookup(lines.select("hash", "line"), shared, "hash", sparse=True).drop("hash").distinct())
+
+
+def _with_lines(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    buckets = shared.groupBy("hash").agg(F.collect_set(F.struct("key", "indexed")).alias("buckets"))
+    found = materialize(lookup(lines.select("hash", "line"), buckets, "hash", sparse=True).drop("hash").distinct())
     return found.select("line", F.inline("buckets"))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], signer: Signer, shards: int) -> Iterator[pa.RecordBatch]:
-    """Pack signatures by the shard of their key.
-
-    A key that is crowded even within one slice of the input is known to be shared. One of its signatures goes to
-    its shard to say so and the others are scattered, so no shard gets more than a few per key and slice.
-    """
     for batch in text_slices(batches, ["line"], _SIGNED_BYTES_AT_ONCE):
         hashes, counts, digests, flags = [], [], [], []
         for line_hash, line, spans in signer(batch):
@@ -197,18 +234,35 @@ def _sign(batches: Iterator[pa.RecordBatch], signer: Signer, shards: int) -> Ite
             counts.append(len(spans))
             digests += [xxh3_64_intdigest(line[start:end].encode(), seed) for seed, start, end, _ in spans]
             flags += [span[3] for span in spans]
-        keys = np.array(digests, np.uint64) >> _FLAG_BITS
-        owners = np.repeat(np.array(hashes, np.int64).view(np.uint64), counts)
-        _, firsts, places, sizes = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        crowded = sizes[places] > _CROWD
-        homes = np.where(crowded, owners, keys)
-        homes[firsts] = keys[firsts]
-        homes %= shards
-        flagged = keys << _FLAG_BITS | (np.array(flags) * _INDEXED | crowded * _CROWDED).astype(np.uint64)
-        order = np.argsort(homes)
-        used, starts = np.unique(homes[order], return_index=True)
-        packed = [part.tobytes() for part in np.split(np.column_stack([flagged, owners])[order], starts[1:])]
-        yield pa.record_batch({"shard": used.astype(np.int64), "signatures": pa.array(packed, pa.binary())})
+        owners = np.repeat(np.array(hashes, np.int64), counts)
+        yield _pack(np.array(digests, np.uint64), owners, np.array(flags), shards)
+
+
+def _sign_long(batches: Iterator[pa.RecordBatch], percent: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, ["line"]):
+        lines = dict(zip(batch["line"].to_pylist(), batch["hash"].to_numpy().tolist()))
+        yield _pack(*segment_keys(lines, percent), shards)
+
+
+def _pack(digests: np.ndarray, owners: np.ndarray, indexed: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Pack signatures by the shard of their key.
+
+    A key that is crowded even within one slice of the input is known to be shared. One of its signatures goes to
+    its shard to say so and the others are scattered, so no shard gets more than a few per key and slice.
+    """
+    keys, owners = digests >> _FLAG_BITS, owners.view(np.uint64)
+    by_key = np.argsort(keys)
+    keys, owners, indexed = keys[by_key], owners[by_key], indexed[by_key]
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    sizes = np.diff(firsts, append=len(keys))
+    crowded = np.repeat(sizes > _CROWD, sizes)
+    earliest = by_key == np.repeat(np.minimum.reduceat(by_key, firsts), sizes)
+    homes = (np.where(crowded & ~earliest, owners, keys) % shards).astype(np.min_scalar_type(shards))
+    flagged = keys << _FLAG_BITS | (indexed * _INDEXED | crowded * _CROWDED).astype(np.uint64)
+    order = np.argsort(homes, kind="stable")
+    used, starts = np.unique(homes[order], return_index=True)
+    packed = [part.tobytes() for part in np.split(np.column_stack([flagged[order], owners[order]]), starts[1:])]
+    return pa.record_batch({"shard": used.astype(np.int64), "signatures": pa.array(packed, pa.binary())})
 
 
 def _keep_shared(shard: pa.Table) -> pa.Table:
@@ -230,28 +284,40 @@ def _large_buckets(members: DataFrame, settings: EditJoin) -> Measured:
     return measure(sizes.where(F.col("size") > settings.block_lines), lines="sum(size)")
 
 
-def _verify(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], settings: EditJoin) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the close pairs in each tile, whose lines come sorted by length."""
     for rows, bounds in whole_groups(batches, _TILE):
-        lines = rows["line"].to_pylist()
+        distinct = rows["line"].dictionary_encode()
+        lines, nodes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+        firsts = np.unique(nodes, return_index=True)[1]
         side, indexed = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed"))
         one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
+        limits = settings.edits(rows["length"].to_numpy()[firsts])
         places = np.repeat(bounds[:-1], np.diff(bounds)) << 32 | rows["length"].to_numpy()
-        partners = np.searchsorted(places, places + limit, "right") - np.arange(len(lines)) - 1
-        grams = GramFilter(lines, np.flatnonzero(partners | np.roll(partners, 1)))
+        shortest = np.searchsorted(places, places - limits[nodes])
+        partners = np.arange(len(nodes)) - shortest
+        grams = GramFilter(lines, np.unique(nodes[np.flatnonzero(partners | np.roll(partners, -1))]))
         parents, links = list(range(len(lines))), []
-        probing = np.flatnonzero(partners)
+        probing, roots = np.flatnonzero(partners), np.arange(len(lines))
         for start in range(0, len(probing), _LINES_AT_ONCE):
             some = probing[start : start + _LINES_AT_ONCE]
-            a, b = np.repeat(some, partners[some]), expand_ranges(some + 1, partners[some])
+            a, b = np.repeat(some, partners[some]), expand_ranges(shortest[some], partners[some])
             due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b])
-            for one, other in zip(*(found.tolist() for found in grams.survivors(a[due], b[due], limit))):
-                roots = _root(parents, one), _root(parents, other)
-                if roots[0] != roots[1] and within_edits(lines[one], lines[other], limit):
-                    parents[max(roots)] = min(roots)
-                    links.append((one, other))
+            a, b = nodes[a[due]], nodes[b[due]]
+            # One partner for each line comes first. Among near copies, that leaves the other pairs connected already.
+            for turn in (np.diff(a, prepend=-1) != 0, np.diff(a, prepend=-1) == 0):
+                turn &= roots[a] != roots[b]
+                pairs = grams.survivors(a[turn], b[turn], limits[a[turn]])
+                pairs = without_distant(lines, *pairs, limits[pairs[0]])
+                for one, other in zip(*(found.tolist() for found in pairs)):
+                    ends = _root(parents, one), _root(parents, other)
+                    if ends[0] != ends[1] and within_edits(lines[one], lines[other], int(limits[one])):
+                        parents[max(ends)] = min(ends)
+                        links.append((one, other))
+                met = np.unique(pairs)
+                roots[met] = [_root(parents, node) for node in met.tolist()]
         if links:
-            yield pa.record_batch([rows["id"].take(list(ends)) for ends in zip(*links)], names=["a", "b"])
+            yield pa.record_batch([rows["id"].take(firsts[list(ends)]) for ends in zip(*links)], names=["a", "b"])
 
 
 def _root(parents: list[int], node: int) -> int:

@@ -1,4 +1,4 @@
-"""Removing the lines that occur earlier in the corpus, exactly or within a few edits."""
+"""Removing the lines that occur earlier in the corpus, exactly or with few edits for their length."""
 
 from __future__ import annotations
 
@@ -56,8 +56,10 @@ def _removals(docs: DataFrame, settings: EditJoin) -> DataFrame:
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
     )
-    places = measure(lines.select(line_id().alias("node"), F.struct(*DOCUMENT_KEY, "line_no").alias("place")))
-    components = connected_components(link_lines(lines, places.count, settings))
+    place = F.struct(*DOCUMENT_KEY, "line_no").alias("place")
+    sized = lines.select(line_id().alias("node"), place, F.length("line").alias("chars"))
+    places = measure(sized, n_chars="coalesce(sum(chars), 0)").project("node", "place")
+    components = connected_components(link_lines(lines, places.count, places.totals["n_chars"], settings))
     removal = F.expr("(place.line_no AS line_no, first.key_id AS kept_doc_id, first.line_no AS kept_line_no)")
     return (
         lookup(places.rows, _first_places(places.rows, components), "node", weight="size")

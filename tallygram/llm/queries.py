@@ -29,7 +29,7 @@ FOLDS = 5
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier, exactly or within three edits, and where those stayed."""
+    """Every document without the lines that occur earlier, up to 3 edits or 5% apart, and where those stayed."""
     return deduplicate_lines(read_corpus(spark, data_dir, "documents"))
 
 

@@ -11,17 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygram.llm import edit_join
-from tallygram.llm.edit_distance import GramFilter, within_edits
+from tallygram.llm.edit_distance import GramFilter, within_edits, without_distant
 from tallygram.llm.edit_join import EditJoin
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
+from tallygram.llm.segment_keys import segment_keys
 from tests.builders import edit_distance, misspell, rows_of
 from tests.llm.corpus import documents, linked_groups, plain_words, sentence, with_clashing_columns
 
 
 def plain_dedup(texts, join):
     def are_close(a, b):
-        comparable = min(len(a), len(b)) >= join.min_length and abs(len(a) - len(b)) <= join.max_edits
-        return comparable and edit_distance(a, b) <= join.max_edits
+        limit = max(join.max_edits, max(len(a), len(b)) * join.edit_percent // 100)
+        comparable = min(len(a), len(b)) >= join.min_length and abs(len(a) - len(b)) <= limit
+        return comparable and edit_distance(a, b) <= limit
 
     classes = linked_groups({line for text in texts for line in text.split("\n") if plain_words(line)}, are_close)
     firsts, rows = {}, []
@@ -42,6 +44,17 @@ def test_the_banded_distance_agrees_with_the_full_table(a, b, limit):
     assert within_edits(a, b, limit) == (edit_distance(a, b) <= limit)
 
 
+@pytest.mark.parametrize("limit", [3, 31, 32, 62, 70, 140])
+def test_pairs_computed_side_by_side_agree_with_single_ones(limit):
+    chance = random.Random(limit)
+    seed = "".join(chance.choices("ab é😀", k=3 * limit + 20))
+    lines = sorted((misspell(seed, limit, chance)[chance.randint(0, limit) :] for _ in range(30)), key=len)
+    a, b = np.tril_indices(len(lines), -1)
+    expected = [(one, other) for one, other in zip(a, b) if within_edits(lines[one], lines[other], limit)]
+    assert 0 < len(expected) < len(a)
+    assert list(zip(*without_distant(lines, a, b, np.full(len(a), limit)))) == expected
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 5])
 def test_close_lines_always_share_a_signature_and_pass_the_filters(max_edits):
     chance, join = random.Random(max_edits), EditJoin(max_edits, min_length=2 * max_edits + 1)
@@ -69,6 +82,50 @@ def test_classes_are_those_of_all_close_pairs(request, session, join):
     assert rows_of(deduplicate_lines(docs, join)) == plain_dedup(texts, join)
 
 
+def test_long_lines_with_one_word_replaced_are_removed(spark):
+    chance = random.Random(3)
+    lines = [sentence(chance, size).split() for size in (51, 80, 150, 600, 5000)]
+    copies = [[*words[:at], "exchanged", *words[at + 1 :]] for words in lines for at in [len(words) // 3]]
+    texts = ["\n".join(map(" ".join, some)) for some in (lines, copies)]
+    assert rows_of(deduplicate_lines(documents(spark, enumerate(texts)))) == [
+        (0, texts[0], 5, 0, []),
+        (1, "", 5, 5, [(line_no, 0, line_no) for line_no in range(5)]),
+    ]
+
+
+@pytest.mark.parametrize("session, join", [("spark", EditJoin()), ("at_scale", EditJoin(block_lines=1))])
+def test_the_longer_line_sets_the_number_of_edits(request, session, join):
+    chance, texts, removed = random.Random(4), [], []
+    for length, limit in [(60, 3), (79, 3), (80, 4), (99, 4), (100, 5), (256, 12), (1030, 51), (4100, 205)]:
+        for edits in (limit, limit + 1):
+            for new in ("", "#"):
+                line, spots = sentence(chance, length)[:length], {at * length // edits for at in range(edits)}
+                texts.append(line + "\n" + "".join(new if at in spots else old for at, old in enumerate(line)))
+                removed.append(int(edits == limit))
+    found = deduplicate_lines(documents(request.getfixturevalue(session), enumerate(texts)), join)
+    assert rows_of(found.select("doc_id", "n_removed")) == list(enumerate(removed))
+
+
+@pytest.mark.parametrize("percent", [1, 5, 12, 25])
+def test_lines_within_the_percentage_always_share_a_key(percent):
+    chance = random.Random(percent)
+    for _ in range(800):
+        long = "".join(chance.choices("abcdefghé😀", k=chance.randint(100 // percent, chance.choice([200, 1500]))))
+        edits, parts, grown = len(long) * percent // 100, list(long), 0
+        # Evenly spread edits leave the fewest segments whole.
+        step, kinds = len(long) // (edits + 1), chance.choice([[-1], [0], [-1, 1], [-1, 0, 1]])
+        changes = []
+        for _ in range(edits):
+            changes.append(min(chance.choice(kinds), -grown))
+            grown += changes[-1]
+        changes.sort(reverse=chance.random() < 0.5)
+        for segment, change in zip(sorted(chance.sample(range(edits + 1), edits)), changes):
+            at = segment * step + step // 2
+            parts[at] = ["", "#", "#" + parts[at]][change + 1]
+        keys, _, indexed = segment_keys({long: 1}, percent)
+        assert np.isin(keys[indexed], segment_keys({"".join(parts): 2}, percent)[0]).any()
+
+
 def test_lines_of_one_template_are_cut_where_they_differ():
     chance = random.Random(2)
     lines = [f"{'x' * 200}{chance.randbytes(12).hex()}{'y' * 100}" for _ in range(16)]
