@@ -26,7 +26,8 @@ _DECLARED_SHARE = 0.2
 class LineBlocks:
     """The lines in a ``window``, and the characters in one that make a ``surge``; a page's peak always does.
 
-    Text between a surge and a dive is kept if it has at least ``min_share`` of the characters of the longest such.
+    Text between a surge and a dive is kept. Only where a page does not say where its content is, it also needs
+    ``min_share`` of the characters of the longest such.
     """
 
     window: int = 3
@@ -36,34 +37,52 @@ class LineBlocks:
 
 def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     """The blocks of a page's article, each with its white space reduced to single spaces, joined by line feeds."""
-    texts, lengths = _lay_out(strip_markup(html), settings.window)
+    lines = strip_markup(html)
+    parts = _content_parts(lines)
+    texts, lengths = _lay_out(lines, parts, settings.window)
     stretches = {span: sum(lengths[span.start : span.stop]) for span in _surges_to_dives(lengths, settings)}
-    enough = settings.min_share * max(stretches.values(), default=0)
+    enough = 0 if any(parts) else settings.min_share * max(stretches.values(), default=0)
     return "\n".join(texts[at] for span, size in stretches.items() if size >= enough for at in span if texts[at])
 
 
-def _lay_out(lines: list[Line], window: int) -> tuple[list[str], list[int]]:
+def _lay_out(lines: list[Line], parts: list[int], window: int) -> tuple[list[str], list[int]]:
     """All lines, blank ones too, and the length that each counts with.
 
-    Link text does not count. If the page says where its content is, only that counts, and an ``<article>`` is not
+    Link text does not count. If the page says where its content is, only that counts, and none of its ``parts`` is
     interrupted by its own links or layout.
     """
-    articles, in_main = _declared_content(lines)
+    declared = any(parts)
     texts, lengths, previous = [], [], 0
-    for line in lines:
-        continues = line.article in articles and line.article == previous
-        blank = min(line.blank_before, window - 1) if continues else line.blank_before
-        if articles:
-            length = len(line.text) if line.article in articles else 0
+    for line, part in zip(lines, parts):
+        blank = min(line.blank_before, window - 1) if part and part == previous else line.blank_before
+        if declared:
+            length = len(line.text) if part else 0
         else:
-            length = 0 if (in_main and not line.in_main) or 2 * line.link_chars > len(line.text) else len(line.text)
-            length = max(0, length - line.link_chars)
+            length = _plain_length(line)
         texts += [*[""] * blank, line.text]
         lengths += [*[0] * blank, length]
-        previous = line.article
+        previous = part
     return texts, lengths
 
 
+def _plain_length(line: Line) -> int:
+    """The characters outside links, or none if the line is mostly links."""
+    return 0 if 2 * line.link_chars > len(line.text) else len(line.text) - line.link_chars
+
+
+def _content_parts(lines: list[Line]) -> list[int]:
+    """For each line, a number for the credible ``<article>`` that holds it, or for ``<main>`` if there is none; else 0.
+
+    Links before the first and after the last text of ``<main>`` are taken for navigation.
+    """
+    articles, in_main = _declared_content(lines)
+    if articles:
+        return [line.article if line.article in articles else 0 for line in lines]
+    plain = [at for at, line in enumerate(lines) if in_main and line.in_main and (line.headline or _plain_length(line))]
+    body = range(plain[0], plain[-1] + 1) if plain else ()
+    return [int(line.in_main and at in body) for at, line in enumerate(lines)]
+
+
 def _declared_content(lines: list[Line]) -> tuple[set[int], bool]:
     """The articles that can be believed, and whether ``<main>`` can: they hold a headline or much of the text."""
     enough = _DECLARED_SHARE * sum(len(line.text) for line in lines)

@@ -41,6 +41,27 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("holder", ["<main>{}</main>", '<div role="main">{}</div>'], ids=["tag", "role"])
+@pytest.mark.parametrize(
+    "block", ["<section><p>{}</p></section>", "<p>{}</p><div><img src=x></div>"], ids=["sections", "images"]
+)
+def test_uneven_sections_of_main_are_all_kept(holder, block):
+    blocks = [sentence(random.Random(size), size) for size in (2, 140, 35, 3)]
+    content = holder.format(LINKS + "".join(map(block.format, blocks)) + LINKS)
+    assert main_text(f"<div>{NOISE}</div>{content}<div>{NOISE * 4}</div>") == "\n".join(blocks)
+
+
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_a_link_does_not_interrupt_declared_content(tag):
+    page = f"<{tag}>{STORY}<h2><a href=#end>At last</a></h2><p>Goodbye.</p></{tag}>"
+    assert main_text(page) == "\n".join([*BLOCKS, "At last", "Goodbye."])
+
+
+def test_a_short_article_is_kept_beside_a_long_one():
+    page = f"<article>{STORY}</article><article><h1>Part two</h1><p>{NOISE}</p></article>"
+    assert main_text(page) == "\n".join([*BLOCKS, "Part two", NOISE])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
