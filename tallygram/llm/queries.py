@@ -11,6 +11,7 @@ from tallygram.llm.main_text import extract_main_text
 from tallygram.llm.mixing import plan_mix
 from tallygram.llm.packing import packing_manifest
 from tallygram.llm.quality import judge_quality
+from tallygram.llm.quality_ranker import rank_by_labels
 from tallygram.llm.simhash import near_duplicate_groups
 from tallygram.llm.toxicity import learn_lexicon, score_toxicity
 from tallygram.llm.url_filter import UrlRule, has_spam_word, is_junk_page, judge_urls
@@ -66,6 +67,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, lexicon).select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a ranker that has not seen the labels of the ``held_out`` fifth."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
+    scores = rank_by_labels(read_corpus(spark, data_dir, "documents"), labels).scores
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 

@@ -14,7 +14,7 @@ def broken_dir(spark, tmp_path_factory):
     tables = {
         "documents": ["id AS doc_id", f"{text} AS text"],
         "pages": ["id AS page_id", f"{text} AS url", f"{text} AS html"],
-        "labels": ["id AS doc_id", "id % 2 AS toxic"],
+        "labels": ["id AS doc_id", "id % 2 AS toxic", "id % 2 AS quality"],
     }
     for name, columns in tables.items():
         spark.range(6, numPartitions=1).selectExpr(*columns).write.parquet(str(folder / f"{name}.parquet"))
@@ -31,6 +31,7 @@ def broken_dir(spark, tmp_path_factory):
         queries.source_mix,
         queries.simhash_groups,
         queries.toxicity_scores,
+        queries.quality_scores,
         queries.url_verdicts,
         queries.archived_pages,
     ],
