@@ -101,6 +101,12 @@ def with_keys(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFra
     return lookup(rows, wanted.project(*keys), keys, "left_semi").select(*rows.columns)
 
 
+def possibly_matching(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows that a Bloom filter of the table's keys lets through, or all if none fits a broadcast."""
+    bloom = _bloom_filter(rows, table, list(keys))
+    return rows.join(*bloom, "left_semi") if bloom else rows
+
+
 def pairs_within(rows: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``keys``, and the other columns as structs ``a`` and ``b``, for every ordered pair of rows that share them.
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 from tallygram import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLOT_BYTES = 16
 _OBSERVATION_SECONDS = 30
 
@@ -63,6 +64,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove(spark, folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of a query when it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, earlier)
+
+
 def materialize(rows: DataFrame, table: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a reliable checkpoint, or from a new Parquet ``table`` at that path.
 
