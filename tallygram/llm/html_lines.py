@@ -27,6 +27,12 @@ FURNITURE_WORDS = frozenset(
     "disclaimer footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that only say what kind of box an element is, or where. A name with any other word may mean something else.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content form header icons inner item items "
+    "left link links list main page panel post posts primary right section site slot stories text thread top unit "
+    "wrap wrapper".split()
+)
 # Class names such as "has-sidebar" or "tag-social" describe the content, not furniture.
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 CONTENT_WORDS = frozenset("article entry post story".split())
@@ -45,52 +51,73 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
-class Line(NamedTuple):
-    """A block of text. ``article`` numbers the ``<article>`` element that holds it, with 0 for none."""
+# How sure it is that an element is furniture: its name has such a word, is made of them, or its tag or role says so.
+UNMARKED, DOUBTFUL, NAMED, CERTAIN = range(4)
 
-    text: str
-    link_chars: int
-    blank_before: int
-    article: int
-    in_main: bool
-    headline: bool
 
+class Place(NamedTuple):
+    """An open element with what it inherits.
 
-class _Element(NamedTuple):
-    """An open element with what it inherits. ``block`` is the innermost block element, which may be itself."""
+    ``block`` is the innermost block element, which may be itself. ``article`` and ``mark`` number the innermost
+    ``<article>`` and the innermost element marked as furniture, with 0 for none. ``declared`` says that the place is
+    in an article or in ``<main>``, with no mark between.
+    """
 
     tag: str = ""
     block: str = ""
     unseen: bool = False
-    furniture: bool = False
-    in_form: bool = False
     in_link: bool = False
     in_main: bool = False
     article: int = 0
+    mark: int = 0
+    declared: bool = False
+
+
+class Line(NamedTuple):
+    """A block of text. Without text it is a picture, or a line that only markup would take."""
+
+    place: Place
+    text: str = ""
+    link_chars: int = 0
+    is_picture: bool = False
+
+
+class Page(NamedTuple):
+    """The ``lines`` in order, and for each of the ``marks`` the one around it and its own certainty."""
+
+    lines: list[Line]
+    marks: list[tuple[int, int]]
 
-    def shows_text(self) -> bool:
-        return not (self.unseen or self.furniture or self.in_form)
+    def certainties(self, void: int = 0) -> list[int]:
+        """For each mark, the greatest certainty of it and those around it. ``void`` and all around it do not count."""
+        ignored, found = set(), [UNMARKED]
+        while void:
+            ignored.add(void)
+            void = self.marks[void][0]
+        for mark, (outer, certainty) in enumerate(self.marks[1:], 1):
+            found.append(UNMARKED if mark in ignored else max(certainty, found[outer]))
+        return found
 
 
-def strip_markup(html: str) -> list[Line]:
-    """The text blocks of a page in order, without scripts, styles, forms and what is marked as page furniture."""
+def strip_markup(html: str) -> Page:
+    """The lines of a page, without scripts, styles and what is hidden."""
     stripper = _Stripper()
     # A reference of thousands of digits is out of range like any large one, but Python refuses to convert it.
     stripper.feed(_ENDLESS_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html))
     stripper.close()
     stripper.end_line()
-    return stripper.lines
+    return stripper.page
 
 
 class _Stripper(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[Line] = []
-        self._open = [_Element()]
+        self.page = Page([], [(0, UNMARKED)])
+        self._open = [Place()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder = self._open[0]
-        self._link_chars = self._blank = self._articles = 0
+        self._link_chars = self._articles = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in _ENDED_BY.get(self._open[-1].block, ()):
@@ -110,10 +137,12 @@ class _Stripper(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if (element := self._open[-1]).shows_text():
+        if not (element := self._open[-1]).unseen:
             self._holder = element
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if element.in_link else 0
+            # The headings of an article often link to themselves.
+            if element.in_link and not (element.declared and element.block in HEADING_TAGS):
+                self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![`` as the start of a comment, where Python's parser may raise."""
@@ -121,32 +150,34 @@ class _Stripper(HTMLParser):
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            holder = self._holder
-            self.lines.append(
-                Line(text, self._link_chars, self._blank, holder.article, holder.in_main, holder.block == "h1")
-            )
-            self._blank = 0
+            self.page.lines.append(Line(self._holder, text, self._link_chars))
         self._pieces, self._link_chars = [], 0
 
-    def _cross(self, element: _Element) -> None:
+    def _cross(self, element: Place) -> None:
         if element.tag in BLOCK_TAGS:
             self.end_line()
-            self._blank += element.tag in SPACING_TAGS and element.shows_text()
+        if (element.tag in SPACING_TAGS or element.tag == "img") and not element.unseen:
+            self.page.lines.append(Line(element, is_picture=element.tag == "img"))
 
-    def _enter(self, tag: str, attributes: dict[str, str]) -> _Element:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> Place:
         parent = self._open[-1]
         is_main = tag == "main" or attributes.get("role") == "main"
+        certainty = UNMARKED if is_main else _certainty(tag, attributes, parent)
+        is_marked = certainty != UNMARKED and tag in BLOCK_TAGS
+        if is_marked:
+            self.page.marks.append((parent.mark, certainty))
+        # Part of a line cannot be weighed, so it goes only if there is no doubt.
+        is_struck = certainty >= NAMED and not is_marked
         self._articles += tag == "article"
-        return _Element(
+        return Place(
             tag=tag,
             block=tag if tag in BLOCK_TAGS else parent.block,
-            unseen=parent.unseen or tag in UNSEEN_TAGS or _is_hidden(attributes),
-            # Whatever holds the main content is no furniture, and some sites wrap the whole page in one form.
-            furniture=not is_main and (parent.furniture or _is_furniture(tag, attributes, parent)),
-            in_form=tag == "form" or (parent.in_form and not is_main and tag != "article"),
+            unseen=parent.unseen or tag in UNSEEN_TAGS or _is_hidden(attributes) or is_struck,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             in_main=parent.in_main or is_main,
             article=self._articles if tag == "article" else parent.article,
+            mark=len(self.page.marks) - 1 if is_marked else 0 if is_main else parent.mark,
+            declared=is_main or tag == "article" or (parent.declared and not is_marked),
         )
 
 
@@ -154,18 +185,22 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
-    # An article within an article is a comment on it, and a header within one holds its headline.
-    if tag in FURNITURE_TAGS or tag == ("article" if parent.article else "header"):
-        return True
-    if attributes.get("role") in FURNITURE_ROLES:
-        return True
+def _certainty(tag: str, attributes: dict[str, str], parent: Place) -> int:
+    if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or (tag == "header" and not parent.declared):
+        return CERTAIN
+    # An article within an article is mostly a comment on it, but some sites wrap their content in one, or in a form.
+    if tag == "form" or (tag == "article" and parent.article):
+        return NAMED
     # Within running text, such names mark syntax or anchor a heading.
     if tag in ("html", "body") or parent.block == "pre" or (tag in HEADING_TAGS and parent.article):
-        return False
+        return UNMARKED
+    found = UNMARKED
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         page_header = "header" in words and not parent.article and not words & CONTENT_WORDS
         if (page_header or words & FURNITURE_WORDS) and not words & DESCRIBING_WORDS:
-            return True
-    return False
+            if words - FURNITURE_WORDS <= LAYOUT_WORDS:
+                return NAMED
+            # A section of the content is named after its subject.
+            found = UNMARKED if tag == "section" and parent.declared else DOUBTFUL
+    return found

@@ -2,14 +2,18 @@
 
 Once markup is stripped, an article is a run of long lines close together, and all else is short lines between blank
 ones. The text lengths are summed over a sliding window of lines. Where that sum surges, text begins; where it dives
-to nothing, the text ends.
+to nothing, the text ends. All text between a surge and its dive is kept, however little.
+
+What a page says about itself only weighs its lines. Those in an ``<article>`` count for more, and those beside it or
+in an element that sounds like furniture for less. A name that leaves no doubt takes its lines out, unless they are
+the page's main surge.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,52 +21,93 @@ from pyspark.sql import functions as F
 
 from tallygram.llm.batches import map_texts
 from tallygram.llm.documents import decodable
-from tallygram.llm.html_lines import Line, strip_markup
+from tallygram.llm.html_lines import DOUBTFUL, NAMED, UNMARKED, Line, Page, strip_markup
+
+_IN_ARTICLE = 4
+_BESIDE_CONTENT = 1 / 32
+_IN_FURNITURE = 1 / 10
 
-_DECLARED_SHARE = 0.2
+# A page is believed about where its content is if that has a headline, or this share of the text.
+_CREDIBLE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The lines in a ``window``, and the characters in one that make a ``surge``; a page's peak always does.
-
-    Text between a surge and a dive is kept. Only where a page does not say where its content is, it also needs
-    ``min_share`` of the characters of the longest such.
-    """
+    """The lines in a ``window``, and the characters in one that make a ``surge``. A headline or the peak always do."""
 
     window: int = 3
-    surge: int = 80
-    min_share: float = 1 / 3
+    surge: int = 160
 
 
-def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The blocks of a page's article, each with its white space reduced to single spaces, joined by line feeds."""
-    lines = strip_markup(html)
-    parts = _content_parts(lines)
-    texts, lengths = _lay_out(lines, parts, settings.window)
-    stretches = {span: sum(lengths[span.start : span.stop]) for span in _surges_to_dives(lengths, settings)}
-    enough = 0 if any(parts) else settings.min_share * max(stretches.values(), default=0)
-    return "\n".join(texts[at] for span, size in stretches.items() if size >= enough for at in span if texts[at])
+class _Stretch(NamedTuple):
+    """The lines from a surge to its dive, and the sum of their weighted lengths."""
 
+    mass: float
+    lines: list[Line]
 
-def _lay_out(lines: list[Line], parts: list[int], window: int) -> tuple[list[str], list[int]]:
-    """All lines, blank ones too, and the length that each counts with.
 
-    Link text does not count. If the page says where its content is, only that counts, and none of its ``parts`` is
-    interrupted by its own links or layout.
-    """
-    declared = any(parts)
-    texts, lengths, previous = [], [], 0
-    for line, part in zip(lines, parts):
-        blank = min(line.blank_before, window - 1) if part and part == previous else line.blank_before
-        if declared:
-            length = len(line.text) if part else 0
-        else:
-            length = _plain_length(line)
-        texts += [*[""] * blank, line.text]
-        lengths += [*[0] * blank, length]
-        previous = part
-    return texts, lengths
+def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
+    """The blocks of a page's article, each with its white space reduced to single spaces, joined by line feeds."""
+    page = strip_markup(html)
+    certainties = page.certainties(void=_mark_of_main_surge(page, settings))
+    lines = [line for line in page.lines if certainties[line.place.mark] <= DOUBTFUL]
+    discounts = (_IN_FURNITURE if certainties[line.place.mark] else 1 for line in lines)
+    weights = (weight * discount for weight, discount in zip(_declared_weights(lines), discounts))
+    return "\n".join(line.text for stretch in _stretches(lines, weights, settings) for line in stretch.lines)
+
+
+def _mark_of_main_surge(page: Page, settings: LineBlocks) -> int:
+    """The marked element that holds the heaviest stretch of a page, as a wrapper named after its sidebar does."""
+    certainties = page.certainties()
+    lines = [line for line in page.lines if certainties[line.place.mark] <= NAMED]
+    weights = (1 if not line.place.mark else 1 / 2 if line.place.declared else _IN_FURNITURE for line in lines)
+    stretches = [
+        (stretch.mass * (_IN_ARTICLE if has_headline else 1), stretch.lines[0].place.mark)
+        for stretch in _stretches(lines, weights, settings)
+        for has_headline in [any(map(_is_headline, stretch.lines))]
+        if has_headline or stretch.lines[0].place.declared or stretch.mass >= settings.surge
+    ]
+    return max(stretches)[1] if stretches else UNMARKED
+
+
+def _declared_weights(lines: list[Line]) -> list[float]:
+    """The weight of each line by the page's ``<article>`` elements, or else by its ``<main>``."""
+    enough = _CREDIBLE_SHARE * sum(map(_plain_length, lines))
+    in_article, in_main = [line.place.article for line in lines], [line.place.in_main for line in lines]
+    for inside, weight in ((in_article, _IN_ARTICLE), (in_main, 1)):
+        content = [line for line, is_inside in zip(lines, inside) if is_inside and line.text]
+        if any(map(_is_headline, content)) or sum(map(_plain_length, content)) > enough:
+            return [weight if is_inside else _BESIDE_CONTENT for is_inside in inside]
+    return [1] * len(lines)
+
+
+def _stretches(lines: list[Line], weights: Iterable[float], settings: LineBlocks) -> Iterator[_Stretch]:
+    """Lines of different weight or furniture lie a whole window apart. In declared content, gaps count half."""
+    rows, lengths, blank, earlier = [], [], 0, None
+    for line, weight in zip(lines, weights):
+        if not line.text:
+            blank = 0 if line.is_picture else blank + 1
+            continue
+        if (weight, line.place.mark) != earlier:
+            blank = settings.window
+        elif line.place.article or line.place.in_main:
+            blank = max(0, blank - 1) // 2
+        rows += [*[None] * blank, line]
+        lengths += [*[0] * blank, weight * max(_plain_length(line), settings.surge * _is_headline(line))]
+        blank, earlier = 0, (weight, line.place.mark)
+    for span in _surges_to_dives(lengths, settings):
+        yield _Stretch(sum(lengths[span]), list(filter(None, rows[span])))
+
+
+def _surges_to_dives(lengths: list[float], settings: LineBlocks) -> Iterator[slice]:
+    """The lines from the foot of each surge to the dive that follows it."""
+    if any(lengths):
+        # Each sum is that of the window which ends at its line.
+        sums = np.convolve(lengths, np.ones(settings.window))
+        surge = min(settings.surge, sums.max())
+        for rise, dive in np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2).tolist():
+            if sums[rise:dive].max() >= surge:
+                yield slice(rise, dive - settings.window + 1)
 
 
 def _plain_length(line: Line) -> int:
@@ -70,40 +115,8 @@ def _plain_length(line: Line) -> int:
     return 0 if 2 * line.link_chars > len(line.text) else len(line.text) - line.link_chars
 
 
-def _content_parts(lines: list[Line]) -> list[int]:
-    """For each line, a number for the credible ``<article>`` that holds it, or for ``<main>`` if there is none; else 0.
-
-    Links before the first and after the last text of ``<main>`` are taken for navigation.
-    """
-    articles, in_main = _declared_content(lines)
-    if articles:
-        return [line.article if line.article in articles else 0 for line in lines]
-    plain = [at for at, line in enumerate(lines) if in_main and line.in_main and (line.headline or _plain_length(line))]
-    body = range(plain[0], plain[-1] + 1) if plain else ()
-    return [int(line.in_main and at in body) for at, line in enumerate(lines)]
-
-
-def _declared_content(lines: list[Line]) -> tuple[set[int], bool]:
-    """The articles that can be believed, and whether ``<main>`` can: they hold a headline or much of the text."""
-    enough = _DECLARED_SHARE * sum(len(line.text) for line in lines)
-    articles: Counter[int] = Counter()
-    in_main = 0.0
-    for line in lines:
-        size = enough if line.headline else len(line.text) - line.link_chars
-        articles[line.article] += size
-        in_main += size * line.in_main
-    return {number for number, size in articles.items() if number and size >= enough}, in_main >= enough
-
-
-def _surges_to_dives(lengths: list[int], settings: LineBlocks) -> Iterator[range]:
-    """The lines from the foot of each surge to the dive that follows it."""
-    if any(lengths):
-        # Each sum is that of the window which ends at its line.
-        sums = np.convolve(lengths, np.ones(settings.window, np.int64))
-        surge = min(settings.surge, sums.max())
-        for rise, dive in np.flatnonzero(np.diff(np.r_[False, sums > 0, False])).reshape(-1, 2).tolist():
-            if sums[rise:dive].max() >= surge:
-                yield range(rise, dive - settings.window + 1)
+def _is_headline(line: Line) -> bool:
+    return line.place.block == "h1" and _plain_length(line) > 0
 
 
 def extract_main_text(pages: DataFrame, settings: LineBlocks = LineBlocks()) -> DataFrame:

@@ -32,6 +32,16 @@ LAYOUTS = {
     "interrupted": "<article>"
     + STORY.replace("<p>Short.", f'<div class="ad">{NOISE}</div><script>"</p>"</script><div><div><p>Short.')
     + f"</div></div><article><p>{NOISE}</article></article>",
+    "wrapped": f'<div>{NOISE}</div><div class="content-sidebar-wrap"><article>{STORY}</article>'
+    f'<div class="sidebar">{NOISE * 9}</div></div>',
+    "laid out": f'<div class="layout right-sidebar"><div>{STORY}</div><aside>{NOISE}</aside></div>',
+    "open for comments": f'<article class="post comments-open">{STORY}</article>'
+    f'<div id="comments"><article><p>{NOISE * 20}</article></div>',
+    "nested": f"<article><article>{STORY}</article></article>",
+    "menu within": f"<article>{STORY.replace('<p>Short.', LINKS + '<p>Short.')}{LINKS}</article>",
+    "unmarked comments": f"<main><div>{STORY}</div><section><div>"
+    + f"<div><div><p><a href=/u>A reader</a></p></div><div><p>{NOISE}</p></div></div>" * 5
+    + "</div></section></main>",
 }
 
 
@@ -57,6 +67,35 @@ def test_a_link_does_not_interrupt_declared_content(tag):
     assert main_text(page) == "\n".join([*BLOCKS, "At last", "Goodbye."])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<section><h1>{}</h1><p>{}</p></section><section><p>{}</p><p>{}</p></section>",
+        "<div><h1>{}</h1></div><div><p>{}</p><p>{}</p><div><img src=x></div><p>{}</p></div>",
+        "<article><h1>{}</h1><p>{}<p>{}</article><div></div><div></div><article><p>{}</article>",
+        '<article><h1>{}</h1><p>{}<p><span class="social-class">{}</span><section id="related-work"><p>{}</article>',
+    ],
+    ids=["sections", "headline and image", "articles", "names"],
+)
+def test_no_part_of_an_article_is_lost_for_being_small(layout):
+    blocks = [sentence(random.Random(size), size) for size in (2, 140, 35, 9)]
+    assert main_text(layout.format(*blocks)) == "\n".join(blocks)
+
+
+@given(st.lists(st.sampled_from([0, 0, 5, 30, 70, 200]), max_size=40), st.sampled_from([("div", 160), ("article", 40)]))
+@settings(max_examples=300, deadline=None)
+def test_lines_are_kept_as_a_plain_scan_of_all_windows_says(lengths, holder):
+    tag, surge = holder
+    sums = [sum(lengths[max(0, end - 2) : end + 1]) for end in range(len(lengths) + 2)]
+    surges = [end for end, total in enumerate(sums) if total >= min(surge, max(sums)) > 0]
+    kept = [
+        at for at in range(len(lengths)) if any(all(sums[min(at, end) : max(at + 2, end) + 1]) for end in surges)
+    ]
+    texts = [str(at).ljust(length, "x") for at, length in enumerate(lengths)]
+    items = (f"<li>{text}" if length else f"<li><a href=x>{text}</a>" for text, length in zip(texts, lengths))
+    assert main_text(f"<{tag}>{''.join(items)}</{tag}>") == "\n".join(texts[at] for at in kept)
+
+
 def test_a_short_article_is_kept_beside_a_long_one():
     page = f"<article>{STORY}</article><article><h1>Part two</h1><p>{NOISE}</p></article>"
     assert main_text(page) == "\n".join([*BLOCKS, "Part two", NOISE])
@@ -71,8 +110,9 @@ def test_a_short_article_is_kept_beside_a_long_one():
         ("<p hidden>no</p><p style='display: none'>no</p>plain", "plain"),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
         (f"<nav>{LINKS}</nav>{LINKS}", ""),
+        (f'<div class="ad">{NOISE}</div><article><h1></h1></article><footer>{NOISE}</footer>', ""),
     ],
-    ids=["references", "unclosed", "list", "hidden", "endless", "links"],
+    ids=["references", "unclosed", "list", "hidden", "endless", "links", "furniture"],
 )
 def test_blocks_are_decoded_and_trimmed(page, text):
     assert main_text(page) == text
