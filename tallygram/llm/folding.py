@@ -14,14 +14,13 @@ HOMOGLYPHS = {
     **dict(zip("ıɡłøđ", "iglod")),
 }
 
-# Digits and signs that are written for letters. A 1 may stand for an l as well; ``spellings`` allows for that.
+# Digits and signs that are written for letters. A 1 may stand for an l as well; ``may_spell`` allows for that.
 SUBSTITUTIONS = dict(zip("0134578@$", "oieastbas"))
 
 _SUBSTITUTES = re.compile(r"[0-9@$]+")
 _TO_LETTERS = str.maketrans(SUBSTITUTIONS)
 _SIGNS_TO_SPACES = str.maketrans("@$", "  ")
 _LONGEST_SIGN_RUN = 2
-_MOST_SPELLINGS = 64
 
 
 class _Characters(dict):
@@ -60,10 +59,11 @@ def _read_as_letters(found: re.Match[str]) -> str:
     return run.translate(_TO_LETTERS if in_word and not is_decoration else _SIGNS_TO_SPACES)
 
 
-def spellings(phrase: str) -> list[str]:
-    """A folded phrase, and what it folds to when a 1 is written for any of its first six l's."""
-    found = [""]
-    for letter in phrase:
-        choices = "li" if letter == "l" and len(found) < _MOST_SPELLINGS else letter
-        found = [start + choice for start in found for choice in choices]
-    return found
+def blurred(folded: str) -> str:
+    """A folded text in which l and i, which a 1 may stand for, look alike."""
+    return folded.replace("l", "i")
+
+
+def may_spell(found: str, phrase: str) -> bool:
+    """Whether a text that blurs like a phrase is that phrase, with a 1 written for any of its l's."""
+    return all(wanted == "l" for letter, wanted in zip(found, phrase) if letter == "l")

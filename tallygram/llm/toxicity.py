@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallygram.llm.batches import map_texts
 from tallygram.llm.documents import decodable, words
-from tallygram.llm.folding import Folder, spellings
+from tallygram.llm.folding import Folder, blurred, may_spell
 from tallygram.operators.joins import lookup
 from tallygram.workspace import Measured, materialize, measure
 
@@ -58,11 +58,11 @@ class Matcher:
         self._folder = Folder()
         self._weights, self._bias = list(lexicon.weights.values()), lexicon.bias
         terms = [(self._pattern(term), number) for number, term in enumerate(lexicon.weights)]
-        disguised = [(spelling, number) for pattern, number in terms for spelling in spellings(pattern)]
         self._automaton = ahocorasick.Automaton()
-        for pattern, number in [*disguised, *terms, *((self._pattern(phrase), None) for phrase in lexicon.exceptions)]:
+        for pattern, number in [*terms, *((self._pattern(phrase), None) for phrase in lexicon.exceptions)]:
             if pattern.strip():
-                self._automaton.add_word(pattern, (len(pattern), number))
+                _, alike = self._automaton.get(blurred(pattern), (0, {}))
+                self._automaton.add_word(blurred(pattern), (len(pattern), {**alike, pattern: number}))
         self._automaton.make_automaton()
 
     def _pattern(self, term: str) -> str:
@@ -73,10 +73,16 @@ class Matcher:
         if not len(self._automaton):
             return {}
         folded = self._folder.words(text)
+        spaced = f" {' '.join(folded)} "
         # Latest end first, and of those the longest: an exception then comes before all that it covers.
-        matches = sorted(self._automaton.iter(f" {' '.join(folded)} "), key=lambda hit: (-hit[0], -hit[1][0]))
+        matches = sorted(self._automaton.iter(blurred(spaced)), key=lambda hit: (-hit[0], -hit[1][0]))
         counts, excused_from = Counter(), math.inf
-        for end, (size, number) in matches:
+        for end, (size, alike) in matches:
+            found = spaced[end + 1 - size : end + 1]
+            readings = [found] if found in alike else [pattern for pattern in alike if may_spell(found, pattern)]
+            if not readings:
+                continue
+            number = alike[readings[0]]
             if number is None:
                 excused_from = min(excused_from, end - size)
             elif end - size < excused_from:
@@ -105,26 +111,28 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    max_terms: int = 2000,
     max_examples: int = 100_000,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
     """The lexicon that best tells the documents whose ``labels.toxic`` is 1 from those where it is 0.
 
-    Words and stems are counted in all labelled documents, where near copies share one count, and the ``max_terms``
-    that are most surely tied to the label become the terms. Their weights, none negative, are fitted by logistic
-    regression on at most ``max_examples`` of those documents, chosen by hash. Null labels and ids are ignored; a
-    document with several labels has the greatest. Unless both labels occur, the lexicon calls nothing toxic.
+    Words and stems are counted in all labelled documents, where near copies share one count, and all that are surely
+    tied to the label become terms. Their weights, none negative, are fitted by logistic regression on at most
+    ``max_examples`` of those documents, chosen by hash. A term that no toxic example holds could get no weight, so
+    the examples bound the lexicon too. Null labels and ids are ignored; a document with several labels has the
+    greatest. Unless both labels occur, the lexicon calls nothing toxic.
     """
     texts = docs.select("doc_id", decodable("text"))
     known = _weighted_labels(texts, labels)
     if known.totals["toxic"] in (0, known.count):
         return Lexicon({}, exceptions=exceptions)
 
-    labelled = lookup(texts, known, "doc_id", weight="copies")
-    terms = _telling_terms(labelled, known.totals["base_rate"], max_terms)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(known.totals["copies"]))
+    drawn = {"draw": draw, "is_example": draw < max_examples}
+    labelled = lookup(texts, known, "doc_id", weight="copies").withColumns(drawn)
+    terms = _telling_terms(labelled, known.totals["base_rate"])
     matcher = Matcher(Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions))
-    weights, bias = _fit(_examples(labelled, known.totals["copies"], matcher, max_examples), len(terms))
+    weights, bias = _fit(_examples(labelled, matcher, max_examples), len(terms))
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, bias, exceptions)
 
 
@@ -145,32 +153,38 @@ def _weighted_labels(texts: DataFrame, labels: DataFrame) -> Measured:
     return measure(weighted, toxic="count_if(toxic = 1)", copies="sum(copies)", base_rate=_TOXIC_RATE)
 
 
-def _telling_terms(labelled: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+def _telling_terms(labelled: DataFrame, base_rate: float) -> list[str]:
     folder = Folder()
     folded = map_texts(labelled, lambda text: (list(set(folder.words(text))),), ["text"], "words ARRAY<STRING>")
     stems = (f"transform(filter(words, w -> length(w) >= {n}), w -> left(w, {n}) || '*')" for n in STEM_LENGTHS)
     rate = F.col("rate")
     # The log-likelihood ratio of a term's own rate of toxic documents against that of the corpus.
     surprise = rate * F.log(rate / base_rate) + F.nvl((1 - rate) * F.log((1 - rate) / (1 - base_rate)), F.lit(0))
-    ranked = (
-        folded.selectExpr(f"explode(array_distinct(concat(words, {', '.join(stems)}))) AS term", "toxic", "weight")
+    tallies = ["count(*) n", "sum(weight) mass", f"{_TOXIC_RATE} rate", "any(is_example AND toxic = 1) seen"]
+    telling = (
+        folded.withColumn("term", F.expr(f"explode(array_distinct(concat(words, {', '.join(stems)})))"))
         .groupBy("term")
-        .agg(F.sum("weight").alias("documents"), F.expr(_TOXIC_RATE).alias("rate"))
-        .where(rate * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * (1 - rate))
-        .withColumn("evidence", F.col("documents") * surprise)
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .agg(*map(F.expr, tallies))
+        .where(F.col("seen") & (rate * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * (1 - rate)))
+        .where(F.col("mass") * surprise >= _MIN_EVIDENCE)
     )
-    return [row.term for row in measure(ranked.limit(max_terms)).rows.collect()]
-
-
-def _examples(labelled: DataFrame, n_labelled: int, matcher: Matcher, max_examples: int) -> pa.Table:
+    documents = dict(telling.select("term", "n").collect())
+    # A stem adds nothing if a longer term is found in just as many documents.
+    idle = {
+        stem
+        for term, count in documents.items()
+        for stem in (term[:n] + "*" for n in STEM_LENGTHS)
+        if stem != term and documents.get(stem) == count
+    }
+    return sorted(documents.keys() - idle)
+
+
+def _examples(labelled: DataFrame, matcher: Matcher, max_examples: int) -> pa.Table:
     def describe(text: str) -> tuple[list[int], list[float]]:
         densities = matcher.densities(text)
         return list(densities), list(densities.values())
 
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(n_labelled)))
-    sample = drawn.where(F.col("draw") < max_examples)
+    sample = labelled.where("is_example")
     described = map_texts(sample, describe, ["text"], "terms ARRAY<INT>, densities ARRAY<DOUBLE>")
     return described.orderBy("draw", "doc_id").limit(max_examples).toArrow()
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallygram.llm import queries
 from tallygram.llm.toxicity import Lexicon, Matcher, learn_lexicon, score_toxicity
@@ -34,6 +37,30 @@ def test_an_exception_excuses_only_what_it_covers():
     assert Matcher(LEXICON).densities("trash trash can loser") == {0: 100 / 104, 2: 100 / 104}
 
 
+def test_a_one_may_stand_for_every_l():
+    matcher = Matcher(Lexicon({"lol" * 9: 6, "fail": 6}))
+    assert matcher.score("1o1" * 9) > 0.9 and matcher.score("fa11") > 0.9 > 0.1 > matcher.score("fall")
+
+
+@given(st.lists(st.sampled_from("loser 1oser closer idiot 1diots ldiot trash can wild ass shut up".split())))
+@settings(max_examples=300, deadline=None)
+def test_the_automaton_counts_as_trying_every_term_at_every_word_does(words):
+    def spans(phrase):
+        pattern = "".join({"l": "[l1]", "i": "[i1]", "*": r"\w*"}.get(letter, letter) for letter in phrase)
+        size = len(phrase.split())
+        return [(at, at + size) for at in range(len(words)) if re.fullmatch(pattern, " ".join(words[at : at + size]))]
+
+    excused = [span for phrase in LEXICON.exceptions for span in spans(phrase)]
+    counts = Counter(
+        number
+        for number, term in enumerate(LEXICON.weights)
+        for start, end in spans(term)
+        if not any(low <= start and end <= high for low, high in excused)
+    )
+    expected = {number: min(1, 100 * count / (len(words) + 100)) for number, count in counts.items()}
+    assert Matcher(LEXICON).densities(" ".join(words)) == expected
+
+
 def test_scores_follow_density_over_the_whole_text():
     matcher, filler = Matcher(LEXICON), "word " * 5000
     assert matcher.score("loser") > 0.9 > 0.1 > matcher.score(filler + "loser") > matcher.score(filler)
@@ -61,6 +88,16 @@ def test_planted_terms_are_learned_from_a_bounded_sample(at_scale):
     assert all(row.predicted == (row.doc_id % 8 == 0) for row in score_toxicity(docs, lexicon).collect())
 
 
+def test_all_of_thousands_of_insults_are_learned_without_idle_stems(spark):
+    chance = random.Random(3)
+    insults = ["".join(chance.choices("bcdfghjkmnpqvwxz", k=9)) for _ in range(2500)]
+    texts = [f"{n} {insult}" for n, insult in enumerate(insults * 5)] + [f"{n} kind" for n in range(37_500)]
+    docs = documents(spark, enumerate(texts))
+    lexicon = learn_lexicon(docs, frame(spark, [(n, int(n < 12_500)) for n in range(len(texts))], LABELS))
+    assert set(insults) <= lexicon.weights.keys() and len(lexicon.weights) < 2550
+    assert score_toxicity(docs, lexicon).where("predicted <> int(doc_id < 12500)").isEmpty()
+
+
 def test_the_words_of_a_much_copied_text_do_not_crowd_out_the_insults(spark):
     chance = random.Random(2)
     texts = [prose(chance, 1) + " zorp" * (n % 10 == 0) for n in range(200)] + [prose(chance, 9) + " zorp"] * 100
