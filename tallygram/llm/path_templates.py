@@ -6,7 +6,8 @@ the others is tested against its siblings: those that are significantly worse me
 better into another, and the rest into a third. A node's purity, its share of bad addresses, is smoothed towards that
 of its parent, so a template is rejected only on enough evidence.
 
-The tree is a table and stays in Spark. Addresses are counted by path before any shuffle, so a host may be of any size.
+The tree is a table with a row per segment, and stays in Spark. Addresses are counted by path before any shuffle, so a
+host may have any number of them, in any number of sections.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.operators.joins import lookup
-from tallygram.workspace import Measured, measure
+from tallygram.operators.joins import fits_broadcast, lookup
+from tallygram.operators.ordering import top_k
+from tallygram.workspace import Measured, materialize, measure
 
 _NODE = ["host", "template"]
+_BRANCH = [*_NODE, "kind"]
+_SEGMENTS_IN_NAME = 4
 _COUNTS = ("urls", "labelled", "bad")
 
 # However bad the rest of a crawl is, a site is not condemned without evidence of its own.
@@ -30,20 +34,18 @@ _MAX_PRIOR = 0.5
 class TreeSettings:
     """How the tree grows.
 
-    A segment needs ``min_support`` addresses and ``min_share`` of its parent's to be more than a wildcard; the share
-    bounds the segments that a node names. ``significance`` is the z-score that parts branches. ``smoothing`` is the
-    number of labels that the parent's purity is worth. All of a path below ``max_depth`` segments is one last
-    segment, whose wildcard is ``**``, so an endless path adds no levels and no part of it is ignored.
+    A segment needs ``min_support`` addresses to be more than a wildcard. ``significance`` is the z-score that parts
+    branches. ``smoothing`` is the number of labels that the parent's purity is worth. All of a path below ``max_depth``
+    segments is one last segment, whose wildcard is ``**``, so an endless path adds no levels and none of it is ignored.
     """
 
     min_support: int = 5
-    min_share: float = 1 / 1024
     significance: float = 2.0
     smoothing: float = 4.0
     max_depth: int = 8
 
     def __post_init__(self) -> None:
-        if min(self.smoothing, self.min_share) <= 0:
+        if self.smoothing <= 0:
             raise ValueError(f"unusable settings: {self}")
 
 
@@ -111,36 +113,36 @@ def _smoothed(parent_purity: Column, settings: TreeSettings) -> Column:
 
 
 def _branches(paths: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
-    """One row per node with its ``branches``, four at most. The wildcard has no ``segments`` and no ``name``."""
-    parent = [*_NODE, "node", "purity"]
-    children = _totals(paths, *parent, F.col("segments")[depth].alias("segment"))
-    is_rare = F.col("urls") < F.greatest(F.lit(settings.min_support), settings.min_share * F.col("node.urls"))
+    """The ``branch`` that each ``segment`` of a node leads into, of four at most. The wildcard's segment is null."""
+    children = _totals(paths, *_NODE, "node", "purity", F.col("segments")[depth].alias("segment"))
+    is_rare = F.col("urls") < settings.min_support
     # The two-proportion z-test of a segment against all other addresses under its parent.
     rate = F.expr("try_divide(node.bad, node.labelled)")
     variance = F.col("labelled") * rate * (1 - rate) * (1 - F.expr("try_divide(labelled, node.labelled)"))
     z = F.try_divide(F.col("bad") - F.col("labelled") * rate, F.sqrt(variance))
-    kind = F.when(is_rare, None).when(F.abs(z) >= settings.significance, F.signum(z)).otherwise(0)
-    named = F.sort_array(F.collect_list(F.when(F.isnotnull("kind"), F.col("segment")))).alias("segments")
+    kind = F.when(is_rare, "rare").when(z >= settings.significance, "worse").when(z <= -settings.significance, "better")
+    sorted_out = children.withColumns({"kind": kind.otherwise("alike"), "segment": F.when(~is_rare, F.col("segment"))})
+    members = materialize(_totals(sorted_out, *_BRANCH, "node", "purity", "segment"))
+
+    shown = f"array_join(slice(firsts, 1, {_SEGMENTS_IN_NAME}), '|')"
     name = F.expr(
-        "CASE size(segments) WHEN 0 THEN NULL WHEN 1 THEN replace(segments[0], '*', '%2A') "
-        "ELSE '(' || array_join(slice(segments, 1, 4), '|') || if(size(segments) > 4, '|...)', ')') END"
+        "CASE size(firsts) WHEN 0 THEN NULL WHEN 1 THEN replace(firsts[0], '*', '%2A') "
+        f"ELSE '(' || {shown} || if(size(firsts) > {_SEGMENTS_IN_NAME}, '|...)', ')') END"
     )
+    firsts = top_k(members, _BRANCH, ["segment"], _SEGMENTS_IN_NAME + 1).groupBy(*_BRANCH)
+    firsts = firsts.agg(F.sort_array(F.collect_list("segment")).alias("firsts"))
     # The parent's purity without this branch's own labels, which would otherwise count again at every level.
     mass = F.col("node.labelled") + settings.smoothing
     purity = _smoothed((F.col("purity") * mass - F.col("bad")) / (mass - F.col("labelled")), settings)
-    branch = F.struct("segments", name.alias("name"), purity.alias("purity"), F.struct(*_COUNTS).alias("node"))
-    return (
-        children.withColumn("kind", kind)
-        .groupBy(*parent, "kind")
-        .agg(named, *(F.sum(count).alias(count) for count in _COUNTS))
-        .groupBy(*_NODE)
-        .agg(F.sort_array(F.collect_list(branch), asc=False).alias("branches"), F.sum("urls").alias("load"))
-    )
+    branch = F.struct(name.alias("name"), purity.alias("purity"), F.struct(*_COUNTS).alias("node"))
+    branches = _totals(members, *_BRANCH, "node", "purity").join(firsts, _BRANCH)
+    branches = branches.select(*_BRANCH, branch.alias("branch"), F.col("urls").alias("size"))
+    joined = lookup(members, branches, _BRANCH, weight="size")
+    return joined.selectExpr(*_NODE, "segment", "branch")
 
 
 def _step(paths: DataFrame, level: Measured, depth: int, settings: TreeSettings) -> DataFrame:
     """Move each path that goes on from its node into the branch that names its next segment, else the wildcard."""
-    fitting = f"filter(branches, b -> size(b.segments) = 0 OR array_contains(b.segments, segments[{depth}]))"
     goes_on = F.size("segments") > depth
     wildcard = F.lit("**" if depth == settings.max_depth else "*")
     name = F.when(goes_on, F.concat(F.lit("/"), F.coalesce("branch.name", wildcard))).otherwise("")
@@ -149,9 +151,14 @@ def _step(paths: DataFrame, level: Measured, depth: int, settings: TreeSettings)
         "purity": F.coalesce("branch.purity", "purity"),
         "node": F.col("branch.node"),
     }
-    return (
-        lookup(paths, level, _NODE, "left", weight="load")
-        .withColumn("branch", F.when(goes_on, F.expr(f"get({fitting}, 0)")))
+    stepping = paths.withColumn("segment", F.get("segments", depth))
+    named = lookup(stepping, level, [*_NODE, "segment"], "left")
+    wildcards = level.where("segment IS NULL").project(*_NODE, "branch AS wildcard")
+    stepped = (
+        lookup(named, wildcards, _NODE, "left")
+        .withColumn("branch", F.when(goes_on, F.coalesce("branch", "wildcard")))
         .withColumns(moved)
-        .drop("branch", "branches", "load")
+        .drop("segment", "branch", "wildcard")
     )
+    # A lookup that shuffles first samples its rows for hot keys, which would repeat the shuffles of all earlier levels.
+    return stepped if fits_broadcast(level) else materialize(stepped)

@@ -14,7 +14,7 @@ from tallygram.llm.quality import judge_quality
 from tallygram.llm.quality_ranker import rank_by_labels
 from tallygram.llm.simhash import near_duplicate_groups
 from tallygram.llm.toxicity import learn_lexicon, score_toxicity
-from tallygram.llm.url_filter import UrlRule, has_spam_word, is_junk_page, judge_urls
+from tallygram.llm.url_filter import UrlRule, has_spam_word, judge_urls, label_by_content
 from tallygram.llm.warc import page_id_in, salvage_archives, write_archives
 from tallygram.workspace import new_folder
 
@@ -80,7 +80,8 @@ def _is_held_out() -> Column:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block the address of every page. Spam words and junk content label it where no rule fits."""
-    return judge_urls(read_corpus(spark, data_dir, "pages"), has_spam_word() | is_junk_page(), URL_RULES)
+    labelled = label_by_content(read_corpus(spark, data_dir, "pages"))
+    return judge_urls(labelled, has_spam_word() | F.col("junk"), URL_RULES)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

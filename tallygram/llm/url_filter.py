@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.llm.documents import or_empty
+from tallygram.llm.main_text import extract_main_text
 from tallygram.llm.path_templates import TreeSettings, grow_tree
+from tallygram.llm.quality import MIN_WORDS, judge_quality
+from tallygram.operators.joins import lookup
 from tallygram.workspace import materialize
 
 REJECT_FROM = 0.7
@@ -19,7 +22,6 @@ REJECT_FROM = 0.7
 SPAM_WORDS = "bets betting casino casinos cialis escorts gambling jackpot payday pills porn viagra warez xxx".split()
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
-_JUNK_SIGN_SHARE = 0.03
 
 
 class UrlRule(NamedTuple):
@@ -36,11 +38,15 @@ class UrlRule(NamedTuple):
         return F.concat(F.lit("."), "host").endswith(f".{self.host}") & F.col("path").startswith(self.path)
 
 
-def is_junk_page(html: str = "html") -> Column:
-    """A cheap label for a fetched page: whether its text is littered with signs. Null for a page without text."""
-    code = r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*>"
-    text = F.regexp_replace(F.regexp_replace(html, code, ""), r"&(?!amp;)#?\w+;", " ")
-    return F.try_divide(F.regexp_count(text, F.lit("[#*$%&|!]")), F.length(text)) > _JUNK_SIGN_SHARE
+def label_by_content(pages: DataFrame) -> DataFrame:
+    """Per row: ``page_id``, ``url``, and ``junk``, whether the quality model rejects the main text of its ``html``.
+
+    That is null for a page that was not fetched, has too few words to tell, or has no id. Rows with one id are junk
+    if any of them is, and an empty table gives no rows.
+    """
+    verdicts = judge_quality(extract_main_text(pages).selectExpr("page_id AS doc_id", "text"))
+    labels = verdicts.where(F.col("n_words") >= MIN_WORDS).groupBy(F.col("doc_id").alias("page_id"))
+    return lookup(pages.select("page_id", "url"), labels.agg(F.expr("any(NOT kept) AS junk")), "page_id", "left")
 
 
 def has_spam_word(url: str = "url", spam_words: Sequence[str] = SPAM_WORDS) -> Column:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallygram.llm import queries
 from tallygram.llm.path_templates import TreeSettings, grow_tree
-from tallygram.llm.url_filter import UrlRule, has_spam_word, is_junk_page, judge_urls
+from tallygram.llm.url_filter import UrlRule, has_spam_word, judge_urls, label_by_content
 from tests.builders import frame, rows_of, stored_rows
-from tests.llm.corpus import pages, sentence, with_clashing_columns
+from tests.llm.corpus import pages, prose, sentence, with_clashing_columns
 
 ADDRESSES = [
     ("https://WWW.Example.ORG/es/1?x=/y#z", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -30,6 +32,68 @@ ADDRESSES = [
 ]
 
 
+def is_junk_page():
+    return F.col("html").contains("WIN")
+
+
+def plain_purities(visits, parent_purity):
+    """The purity of each of the ``(number, segments, bad)`` under a node, by growing the tree recursively."""
+
+    def labels(some):
+        return [bad for *_, bad in some if bad is not None]
+
+    known, branches = labels(visits), {}
+    purities = {number: parent_purity for number, segments, _ in visits if not segments}
+    for segment in {segments[0] for _, segments, _ in visits if segments}:
+        own = [(number, segments[1:], bad) for number, segments, bad in visits if segments[:1] == [segment]]
+        size, rate = len(labels(own)), sum(known) / max(1, len(known))
+        spread = math.sqrt(size * rate * (1 - rate) * (1 - size / max(1, len(known))))
+        z = (sum(labels(own)) - size * rate) / spread if spread else 0
+        branches.setdefault("rare" if len(own) < 5 else (z >= 2) - (z <= -2), []).extend(own)
+    for own in branches.values():
+        mass, size, bad = len(known) + 4, len(labels(own)), sum(labels(own))
+        purities |= plain_purities(own, (bad + 4 * (parent_purity * mass - bad) / (mass - size)) / (size + 4))
+    return purities
+
+
+def test_purities_are_those_of_a_plain_recursive_tree(spark):
+    chance, rows = random.Random(2), []
+    for number in range(1500):
+        names = chance.choices([*"abcdef", "p7", "p81", sentence(chance, 1)], k=chance.randint(0, 3))
+        bad = chance.random() < 0.1 + 0.7 * ("a" in names) + 0.3 * (names[-1:] == ["b"])
+        rows.append((number, chance.choice("hhhg"), "/".join(names), chance.choice([bad, bad, None])))
+    known = [bad for *_, bad in rows if bad is not None]
+    prior, expected = sum(known) / (len(known) + 4), {}
+    for host in "hg":
+        own = [(n, re.findall("[^/]+", re.sub("[0-9]+", "0", path)), bad) for n, at, path, bad in rows if at == host]
+        labels = [bad for *_, bad in own if bad is not None]
+        expected |= plain_purities(own, (sum(labels) + 4 * prior) / (len(labels) + 4))
+    urls = frame(spark, rows, "number BIGINT, host STRING, path STRING, bad BOOLEAN")
+    assert dict(grow_tree(urls).classify(urls).select("number", "purity").collect()) == pytest.approx(expected)
+
+
+def test_every_bad_section_of_a_host_with_thousands_is_rejected(spark):
+    section = "translate(string(id % 2200), '0123456789', 'ghijklmnop')"
+    urls = spark.range(110_000).selectExpr("id AS page_id", f"'http://wide.test/' || {section} || '/' || id AS url")
+    judged = judge_urls(urls, F.expr("page_id % 4 = 0"))
+    assert judged.where("(verdict = 'block') <> (page_id % 4 = 0)").isEmpty()
+
+
+def test_the_quality_of_fetched_pages_condemns_held_out_addresses(spark):
+    chance, rows, is_junk = random.Random(3), [], {}
+    for number in range(400):
+        section = chance.choice(["essays", "notes", "offers", "feeds"])
+        is_junk[number] = chance.random() < (0.95 if section in ("offers", "feeds") else 0.05)
+        text = prose(chance, 1, 5)
+        text = text.upper().replace(" ", chance.choice(["$$$ ", " | "])) if is_junk[number] else text
+        rows.append((number, f"http://site.test/{section}/{number}", f"<p>{text}" if number % 4 else None))
+    judged = judge_urls(label_by_content(with_clashing_columns(pages(spark, rows))), F.col("junk"))
+    held_out = judged.where("page_id % 4 = 0").collect()
+    assert sum((row.verdict == "block") == is_junk[row.page_id] for row in held_out) >= 90
+    odd = [(None, None, None), *[(1, "u", "")] * 2]
+    assert rows_of(label_by_content(pages(spark, odd))) == [(page_id, url, None) for page_id, url, _ in odd]
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     rows = pages(spark, [(number, case[0], "<p>text</p>") for number, case in enumerate(ADDRESSES)])
     judged = judge_urls(with_clashing_columns(rows), is_junk_page(), queries.URL_RULES).drop("template", "purity")
