@@ -1,8 +1,9 @@
 """Document fingerprints as Merkle trees: equal roots mean equal texts, and differing branches lead to the edits.
 
-The root covers sections, a section paragraphs, and a paragraph its sentences, which keep a text of one paragraph from
-being all or nothing. A paragraph is a line with its line feed. A section ends after a blank line or a paragraph whose
-digest says so; as that depends on content and not on position, an insertion changes only the section it falls in.
+The root covers sections, a section paragraphs, a paragraph its sentences, and a sentence chunks of a few words, which
+keep a text without punctuation from being all or nothing. A paragraph is a line with its line feed. A section ends
+after a blank line or a paragraph whose digest says so, and a chunk after certain characters. As that depends on content
+and not on position, an insertion changes only the nodes around it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ PARAGRAPHS_PER_SECTION = 8
 
 _PARAGRAPH = re.compile(r"[^\n]+\n?|\n")
 _SENTENCE = re.compile(r"[^.!?。\n]+[.!?。]*|[.!?。]+|\n")
+# A chunk has 12 to 64 code points, and ends at the first that is one more than a multiple of eight, such as a or i.
+_CHUNK = re.compile(f".{{11,63}}?[{re.escape(''.join(map(chr, range(1, 0xD800, 8))))}]|.{{1,64}}", re.DOTALL)
 _STORED_NODE = f"<{DIGEST_BYTES}sII"
 _SPANS = "ARRAY<STRUCT<start: BIGINT, length: BIGINT>>"
 _COMPARISON = f"STRUCT<fingerprint: STRING, likeness: DOUBLE, removed: {_SPANS}, added: {_SPANS}>"
@@ -46,21 +49,27 @@ class Comparison(NamedTuple):
     added: list[Span]
 
 
-def merkle_tree(text: str) -> Node:
-    """The tree of a text. Its leaves spell the text exactly, and each level hashes with a prefix of its own."""
-    sections, paragraphs = [], []
+def merkle_tree(text: str, known: dict[str, Node] | None = None) -> Node:
+    """The tree of a text. Its leaves spell the text exactly, and each level hashes with a prefix of its own.
+
+    Versions of a text share most paragraphs; those that are ``known`` are not hashed again, and new ones are added.
+    """
+    sections, paragraphs, known = [], [], {} if known is None else known
     for paragraph in _PARAGRAPH.findall(text):
-        sentences = [
-            (blake2s(b"\0" + sentence.encode()).digest()[:DIGEST_BYTES], len(sentence), ())
-            for sentence in _SENTENCE.findall(paragraph)
-        ]
-        paragraphs.append(_parent(b"\1", sentences))
+        if paragraph not in known:
+            known[paragraph] = _parent(b"\2", list(map(_sentence, _SENTENCE.findall(paragraph))))
+        paragraphs.append(known[paragraph])
         if paragraph.isspace() or paragraphs[-1][0][0] % PARAGRAPHS_PER_SECTION == 0:
-            sections.append(_parent(b"\2", paragraphs))
+            sections.append(_parent(b"\3", paragraphs))
             paragraphs = []
     if paragraphs:
-        sections.append(_parent(b"\2", paragraphs))
-    return _parent(b"\3", sections)
+        sections.append(_parent(b"\3", paragraphs))
+    return _parent(b"\4", sections)
+
+
+def _sentence(text: str) -> Node:
+    chunks = _CHUNK.findall(text)
+    return _parent(b"\1", [(blake2s(b"\0" + part.encode()).digest()[:DIGEST_BYTES], len(part), ()) for part in chunks])
 
 
 def _parent(level: bytes, children: list[Node]) -> Node:
@@ -71,7 +80,7 @@ def _parent(level: bytes, children: list[Node]) -> Node:
 def compare(tree: Node, other: Node) -> Comparison:
     """Descend both trees, level by level, only into the branches that the other tree lacks. Moves are not edits."""
     ours, theirs = [(0, tree)], [(0, other)]
-    for _ in ("sections", "paragraphs", "sentences"):
+    for _ in ("sections", "paragraphs", "sentences", "chunks"):
         ours, theirs = _children(_unmatched(ours, theirs)), _children(_unmatched(theirs, ours))
     removed, added = _spans(_unmatched(ours, theirs)), _spans(_unmatched(theirs, ours))
     changed = sum(length for _, length in removed + added)
@@ -134,7 +143,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def compare_stored_trees(pairs: DataFrame) -> DataFrame:
-    """``doc_id`` and the fields of a ``Comparison`` of the columns ``tree`` and ``other_tree``, without any text."""
+    """``doc_id`` and the fields of a ``Comparison`` of the columns ``tree`` and ``other_tree``, without any text.
+
+    A null or empty tree is that of the empty text. Null ids are passed on, repeated rows each get a row, and an empty
+    table gives none.
+    """
     trees = ["tree", "other_tree"]
     compared = map_texts(
         pairs.select("doc_id", *trees), lambda a, b: (compare(load(a), load(b)),), trees, f"result {_COMPARISON}"
@@ -149,8 +162,9 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
     """
 
     def describe(text: str, *others: str) -> tuple:
-        tree = merkle_tree(text)
-        return tree[0].hex(), *(compare(tree, merkle_tree(other)) for other in others)
+        known: dict[str, Node] = {}
+        tree = merkle_tree(text, known)
+        return tree[0].hex(), *(compare(tree, merkle_tree(other, known)) for other in others)
 
     texts = ["text", *versions]
     fields = ", ".join(["fingerprint STRING", *(f"`{name}` {_COMPARISON}" for name in versions)])

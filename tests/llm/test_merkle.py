@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 
 from tallygram.llm import merkle
 from tallygram.llm.merkle import compare, merkle_tree
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, stored_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 TEXTS = st.text("ab.!\n 😀", max_size=30)
@@ -23,6 +25,53 @@ def without(text, spans):
     return sorted(letter for at, letter in enumerate(text) if at not in gone)
 
 
+def cut(items, ends_here):
+    """Consecutive runs of the items, each ended when a test of the run and the next item says so."""
+    runs, start = [], 0
+    for end in range(1, len(items) + 1):
+        if end == len(items) or ends_here(items[start:end], items[end]):
+            runs.append(items[start:end])
+            start = end
+    return runs
+
+
+def plain_root_and_chunks(text):
+    """The tree as the module describes it, cut a character at a time."""
+
+    def node(level, content):
+        return hashlib.blake2s(bytes([level]) + b"".join(content)).digest()[:16]
+
+    paragraphs, all_chunks = [], Counter()
+    for line in cut(text, lambda run, _: run[-1] == "\n"):
+        sentences = []
+        for sentence in cut(line, lambda run, then: then == "\n" or (run[-1] in ".!?。" and then not in ".!?。")):
+            chunks = cut(sentence, lambda run, _: len(run) == 64 or (len(run) > 11 and ord(run[-1]) % 8 == 1))
+            sentences.append(node(1, [node(0, [chunk.encode()]) for chunk in chunks]))
+            all_chunks.update(chunks)
+        paragraphs.append((node(2, sentences), line))
+    sections = cut(paragraphs, lambda run, _: run[-1][1].isspace() or run[-1][0][0] % 8 == 0)
+    return node(4, [node(3, [digest for digest, _ in section]) for section in sections]).hex(), all_chunks
+
+
+def test_roots_and_likeness_of_the_sample_are_those_of_a_plain_tree(spark, data_dir):
+    texts = [row["text"] for row in stored_rows(data_dir, "documents")][:150]
+    rows = [(n, text, text[: len(text) // 2] + other) for n, (text, other) in enumerate(zip(texts, texts[1:]))]
+    expected = []
+    for doc_id, text, other in rows:
+        (root, chunks), (other_root, other_chunks) = plain_root_and_chunks(text), plain_root_and_chunks(other)
+        shared = sum(map(len, (chunks & other_chunks).elements()))
+        expected.append((doc_id, root, other_root, pytest.approx(2 * shared / (len(text) + len(other)))))
+    found = merkle.compare_versions(frame(spark, rows, "doc_id BIGINT, text STRING, other STRING"), ["other"])
+    assert rows_of(found.select("doc_id", "fingerprint", "other.fingerprint", "other.likeness")) == expected
+
+
+def test_a_text_without_punctuation_is_not_all_or_nothing():
+    text, other = (prose(random.Random(seed), 1, 200).replace(".", "") for seed in (3, 4))
+    half, tree = len(text) // 2, merkle_tree(text)
+    assert compare(tree, merkle_tree(text[:half] + other[:half])).likeness == pytest.approx(0.5, abs=0.02)
+    assert compare(tree, merkle_tree(f"{text[:100]}inserted{text[100:]}")).likeness > 0.98
+
+
 @given(TEXTS, TEXTS)
 @settings(max_examples=500, deadline=None)
 def test_roots_test_equality_and_spans_account_for_all_differences(a, b):
