@@ -12,23 +12,21 @@ from datetime import UTC, datetime
 from functools import partial
 from io import BytesIO
 from string import punctuation
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallygram import files
-from tallygram.llm.batches import SLICE_BYTES, text_slices
+from tallygram import files, task_files
+from tallygram.llm.batches import SLICE_BYTES, map_texts, text_slices
 from tallygram.llm.documents import decodable, or_empty
-from tallygram.llm.warc_records import Gap, Record, format_record, salvage, sha1_label
+from tallygram.llm.warc_records import MAX_RECORD_BYTES, Gap, Record, format_record, salvage, sha1_label
 from tallygram.operators.joins import lookup
 
 ARCHIVE_BYTES = 32 << 20
-STREAM_FROM_BYTES = 64 << 20
 
 _BLOCK_BYTES = 1 << 20
 _ENTRIES_AT_ONCE = 10_000
@@ -68,7 +66,8 @@ def write_archives(
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``, that
     with the least id is a response and the others revisit it. A null id ranks last, and rows equal in id and payload
     are written alike. A null address is written as ``about:blank``, and an empty table gives archives without records.
-    A file holds about ``archive_bytes`` of payloads at most.
+    A file holds about ``archive_bytes`` of payloads at most. On storage that PyArrow cannot reach, the files keep the
+    names that Spark gave them; the reader goes by content.
     """
     payloads = pages.select("page_id", decodable("url"), or_empty("html").cast("binary").alias("payload"))
     # SHA-1, which the format asks for, has known collisions and must not decide what is a copy.
@@ -81,16 +80,25 @@ def write_archives(
     )
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     blocks = (
-        lookup(payloads, originals, "content", "left", weight="copies")
+        lookup(payloads, originals, "content", "left", weight="copies", sparse=True)
         .select("page_id", "url", "payload", "original")
         .mapInArrow(partial(_compress, date=date), "members BINARY")
     )
     # The text writer passes bytes through and ends each row with its separator: here the block's own last byte.
     writer = blocks.select(F.col("members").cast("string")).write.option("lineSep", "\0")
     writer.option("maxRecordsPerFile", max(1, archive_bytes // _BLOCK_BYTES)).text(folder, compression="none")
-    for name in files.list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            files.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    if task_files.is_reachable(files.qualified(pages.sparkSession, folder)):
+        written = task_files.list_files(pages.sparkSession, folder).where("endswith(path, '.txt')").select("path")
+        map_texts(written, _name_as_archive, ["path"], "archive STRING").write.format("noop").mode("append").save()
+
+
+def _name_as_archive(path: str) -> tuple[str]:
+    """Rename a part file, unless an earlier attempt of the task has."""
+    system, location = task_files.locate(path)
+    archive = location.removesuffix(".txt") + ".warc.gz"
+    if task_files.is_reachable(path):
+        system.move(location, archive)
+    return (archive,)
 
 
 def _compress(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
@@ -122,36 +130,32 @@ def _page_record(page_id: int | None, url: str, payload: bytes, original: int |
     return format_record(fields, _HTTP_HEADER.format(len(payload)).encode() + (b"" if is_revisit else payload))
 
 
-def scan_archives(spark: SparkSession, folder: str, stream_from: int = STREAM_FROM_BYTES) -> DataFrame:
+def scan_archives(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """One row for each record and each gap of the files in a folder, with its ``archive``, ``offset`` and ``length``.
 
     A gap has a ``reason``. A record has its ``fields`` and ``payload``, and ``payload_bytes`` and ``payload_digest``;
     these are measured, except for a revisit, which states them.
 
-    Spark hands small files to the tasks whole. One of ``stream_from`` bytes or more is streamed through PyArrow
-    instead, so the executors' PyArrow must be able to reach its file system.
+    An empty folder or file gives no rows. ``max_record_bytes`` guards memory against false lengths and gzip bombs; a
+    larger record is logged as a gap. Archives of any size are streamed by PyArrow. Only from storage that it cannot
+    reach does Spark hand them to the tasks whole.
     """
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    small = archives.where(F.col("length") < stream_from).select("path", "content")
-    large = archives.where(F.col("length") >= stream_from).select("path", F.lit(None))
-    return small.union(large).mapInArrow(_scan, from_arrow_schema(_ENTRY))
-
-
-def _read(path: str, content: bytes | None) -> Iterator[Record | Gap]:
-    with _stream(path) if content is None else BytesIO(content) as archive:
-        yield from salvage(archive)
+    archives, streamed = task_files.list_files(spark, folder), task_files.is_reachable(files.qualified(spark, folder))
+    content = F.lit(None).cast("binary") if streamed else F.col("content")
+    scan = partial(_scan, max_record_bytes=max_record_bytes)
+    return archives.select("path", content.alias("content")).mapInArrow(scan, from_arrow_schema(_ENTRY))
 
 
-def _stream(path: str) -> BinaryIO:
-    system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
-    return system.open_input_stream(location, compression=None)
+def _read(path: str, content: bytes | None, max_record_bytes: int) -> Iterator[Record | Gap]:
+    with task_files.open_at(path) if content is None else BytesIO(content) as archive:
+        yield from salvage(archive, max_record_bytes)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[pa.RecordBatch]:
     entries, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for item in _read(path, content.as_py()):
+            for item in _read(path, content.as_py(), max_record_bytes):
                 entries.append({"archive": path, **item._asdict(), **_full_payload(item)})
                 size += len(entries[-1].get("payload", b""))
                 if size >= SLICE_BYTES or len(entries) >= _ENTRIES_AT_ONCE:
@@ -169,12 +173,14 @@ def _full_payload(item: Record | Gap) -> dict[str, object]:
     return {"payload_bytes": stated and int(stated[0]), "payload_digest": item.fields.get("warc-payload-digest")}
 
 
-def salvage_archives(spark: SparkSession, folder: str, output: str, *, payloads: bool = True) -> Salvaged:
+def salvage_archives(
+    spark: SparkSession, folder: str, output: str, *, payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Salvaged:
     """Scan archives once into a new Parquet table, whose partition ``quarantined=true`` is the log of the gaps.
 
-    Without ``payloads`` the records are only an index of the archives.
+    Without ``payloads`` the records are only an index of the archives. An empty folder gives an empty table.
     """
-    entries = scan_archives(spark, folder).withColumn("quarantined", F.isnotnull("reason"))
+    entries = scan_archives(spark, folder, max_record_bytes).withColumn("quarantined", F.isnotnull("reason"))
     entries = entries if payloads else entries.drop("payload")
     entries.write.partitionBy("quarantined").parquet(output)
     stored = spark.read.schema(entries.schema).parquet(output)

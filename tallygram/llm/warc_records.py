@@ -15,6 +15,9 @@ BLANK_LINE = b"\r\n\r\n"
 MAX_RECORD_BYTES = 1 << 30
 REQUIRED_FIELDS = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 
+# The only fields that can make a record fail its checks.
+_CHECKED_FIELDS = REQUIRED_FIELDS | {"content-type", "warc-block-digest", "warc-payload-digest", "warc-truncated"}
+
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
@@ -49,10 +52,13 @@ class _Truncation(_Damage):
 
 
 class _Window:
-    """The part of a stream that a scan has reached. ``data`` starts at the offset ``start``; ``at`` indexes it."""
+    """The part of a stream that a scan has reached. ``data`` starts at the offset ``start``; ``at`` indexes it.
+
+    A version line before the offset ``hopeless_until`` is known to start no sound record.
+    """
 
     def __init__(self, stream: BinaryIO) -> None:
-        self.data, self.start, self.at = b"", 0, 0
+        self.data, self.start, self.at, self.hopeless_until = b"", 0, 0, 0
         self._stream = stream
         self._ended = False
 
@@ -72,6 +78,9 @@ class _Window:
 
     def skip_to_next_start(self) -> None:
         self.at += 1
+        if (hopeful := self.hopeless_until - self.start) > self.at:
+            member = self.data.find(GZIP_MAGIC, self.at, hopeful + len(GZIP_MAGIC))
+            self.at = hopeful if member < 0 else member
         while not (candidate := _RECORD_START.search(self.data, self.at)):
             self.at = max(self.at, len(self.data) - _LONGEST_START)
             if not self.widen():
@@ -91,18 +100,19 @@ def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return header.encode() + block + BLANK_LINE
 
 
-def salvage(archive: BinaryIO, *, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(archive: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, *, inflate: bool = True) -> Iterator[Record | Gap]:
     """The records of an archive, plain or in gzip members, and the gaps between them; every byte is in one of them.
 
     A member must inflate and match its checksum. A record must have a version line, well-formed and required fields,
     its stated length, its closing blank line, and the digests that it states. After a failed check the scan goes on at
     the next gzip signature or version line that passes them all. Memory follows the largest record, not the archive.
+    A record that claims more than ``max_bytes``, or a member that inflates to more, fails its check.
     """
     window, gap = _Window(archive), None
     while window.has_more():
         offset = window.start + window.at
         try:
-            found, length = _read_at(window.data, window.at, inflate)
+            found, length = _read_at(window, max_bytes, inflate)
         except _Damage as damage:
             if not (isinstance(damage, _Truncation) and window.widen()):
                 gap = gap or Gap(offset, 0, str(damage))
@@ -117,15 +127,15 @@ def salvage(archive: BinaryIO, *, inflate: bool = True) -> Iterator[Record | Gap
         yield gap._replace(length=window.start + window.at - gap.offset)
 
 
-def _read_at(archive: bytes, start: int, inflate: bool) -> tuple[Iterator[Record | Gap], int]:
-    if inflate and archive.startswith(GZIP_MAGIC, start):
-        member, end = _inflate(archive, start)
-        return salvage(BytesIO(member), inflate=False), end - start
-    record = _parse(archive, start)
+def _read_at(window: _Window, max_bytes: int, inflate: bool) -> tuple[Iterator[Record | Gap], int]:
+    if inflate and window.data.startswith(GZIP_MAGIC, window.at):
+        member, end = _inflate(window.data, window.at, max_bytes)
+        return salvage(BytesIO(member), max_bytes, inflate=False), end - window.at
+    record = _parse(window, max_bytes)
     return iter([record]), record.length
 
 
-def _inflate(archive: bytes, start: int) -> tuple[bytes, int]:
+def _inflate(archive: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
     inflater, parts, size, position = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
         chunk = archive[position : position + _INFLATED_AT_ONCE]
@@ -136,26 +146,41 @@ def _inflate(archive: bytes, start: int) -> tuple[bytes, int]:
         except zlib.error:
             raise _Damage("corrupt member") from None
         position, size = position + len(chunk), size + len(parts[-1])
-        if size > MAX_RECORD_BYTES:
+        if size > max_bytes:
             raise _Damage("oversized member")
     return b"".join(parts), position - len(inflater.unused_data)
 
 
-def _parse(archive: bytes, start: int) -> Record:
-    if not (version := _VERSION_LINE.match(archive, start)):
+def _header(window: _Window, max_bytes: int) -> tuple[dict[str, str], int]:
+    """The fields of the header that starts here, and where they end.
+
+    A version line within a header starts a header that is the rest of this one. That must fare as this one does
+    unless it leaves out a field that matters, so the window is told how far it may skip, and the scan stays linear.
+    """
+    archive = window.data
+    if not (version := _VERSION_LINE.match(archive, window.at)):
         raise _Damage("no version line")
-    fields, position = {}, version.end()
+    fields, offsets, position = {}, {}, version.end()
     while field := _FIELD.match(archive, position):
         name = field[1].decode().lower()
         # A header that was cut short runs into that of the next record.
         if name in REQUIRED_FIELDS and name in fields:
+            window.hopeless_until = offsets[name]
             raise _Damage("malformed header")
-        fields[name], position = field[2].replace(b"\r\n", b"").strip().decode(errors="replace"), field.end()
-    if archive.find(b"\n", position) < 0 and len(archive) - start < MAX_RECORD_BYTES:
+        fields[name] = field[2].replace(b"\r\n", b"").strip().decode(errors="replace")
+        offsets[name], position = window.start + position, field.end()
+    window.hopeless_until = window.start + position
+    if archive.find(b"\n", position) < 0 and len(archive) - window.at < max_bytes:
         raise _Truncation("truncated record")
     if not archive.startswith(b"\r\n", position) or not REQUIRED_FIELDS <= fields.keys():
         raise _Damage("malformed header")
-    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > MAX_RECORD_BYTES:
+    window.hopeless_until = min(offsets[name] for name in _CHECKED_FIELDS & fields.keys())
+    return fields, position
+
+
+def _parse(window: _Window, max_bytes: int) -> Record:
+    archive, start, (fields, position) = window.data, window.at, _header(window, max_bytes)
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]) or int(fields["content-length"]) > max_bytes:
         raise _Damage("wrong length")
     end = position + 2 + int(fields["content-length"])
     if end + len(BLANK_LINE) > len(archive):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 from base64 import b32encode
 from io import BytesIO
 from itertools import accumulate
@@ -14,10 +15,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallygram import task_files
 from tallygram.llm import queries, warc_records
 from tallygram.llm.warc import page_id_in, salvage_archives, scan_archives, write_archives
 from tallygram.llm.warc_records import Gap, Record, format_record, salvage
-from tests.builders import rows_of
+from tests.builders import rows_of, stored_rows
 from tests.llm.corpus import pages, prose, with_clashing_columns
 
 # Each payload holds both of the marks that a salvaging reader searches for.
@@ -73,8 +75,30 @@ def test_gaps_are_logged_beside_the_records(spark, tmp_path):
         (len(MEMBERS[0]), 50, "corrupt member"),
         (len(MEMBERS[0]) + 50 + len(MEMBERS[2]), 70, "truncated member"),
     ]
-    whole, streamed = (scan_archives(spark, str(folder), size).drop("fields") for size in (10**6, 0))
-    assert rows_of(streamed) == rows_of(whole)
+    with patch.object(task_files, "is_reachable", lambda _: False):
+        whole = scan_archives(spark, str(folder)).drop("fields")
+    assert rows_of(scan_archives(spark, str(folder)).drop("fields")) == rows_of(whole)
+
+
+@pytest.mark.parametrize(
+    "line, ending",
+    [(b"a", b"\r\n"), (b"Content-Type", PLAIN[0][10:].replace(PAYLOADS[0], PAYLOADS[0].swapcase()))],
+    ids=["no fields", "wrong digest"],
+)
+def test_ten_megabytes_of_version_lines_in_a_header_are_passed_in_seconds(line, ending):
+    damage, began = (line + b": WARC/1.1\r\n") * (10_000_000 // (len(line) + 12)) + ending, time.monotonic()
+    gap, *records = salvage(BytesIO(damage + PLAIN[1] + MEMBERS[2]))
+    assert gap[:2] == (0, len(damage)) and [record.payload for record in records] == PAYLOADS[1:3]
+    assert time.monotonic() - began < 30
+
+
+def test_the_sample_pages_come_back_as_a_plain_count_says(spark, data_dir):
+    firsts, expected = {}, []
+    for page_id, html in sorted((row["page_id"], row["html"] or "") for row in stored_rows(data_dir, "pages")):
+        digest, first = b32encode(hashlib.sha1(html.encode()).digest()).decode(), firsts.setdefault(html, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(html.encode()), digest, *kind))
+    assert rows_of(queries.archived_pages(spark, data_dir)) == expected
 
 
 def test_odd_pages_come_back_with_their_revisits(at_scale, tmp_path):
@@ -113,3 +137,7 @@ def test_archives_are_standard_gzip_files_of_bounded_size(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_empty_folder(spark, tmp_path):
+    assert all(rows.isEmpty() for rows in salvage_archives(spark, str(tmp_path), str(tmp_path / "table")))
