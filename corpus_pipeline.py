@@ -3,54 +3,85 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/tallygram corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage is written as a Parquet table, which the next one reads. A run that is given the ``output`` of a stopped
-one goes on after its last complete stage. Null ids and texts, repeated rows and empty tables are treated as each
-stage's operator says; columns other than those of ``documents`` are dropped.
+one goes on after its last complete stage, but refuses a table that was made from other input or settings. Null ids and
+texts, repeated rows and empty tables are treated as each stage's operator says; columns other than those of
+``documents`` are dropped.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygram import files
 from tallygram.llm.documents import read_corpus
+from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.line_dedup import remove_repeated_lines
-from tallygram.llm.mixing import mix_sources
-from tallygram.llm.packing import packing_manifest
-from tallygram.llm.quality import keep_good_documents
-from tallygram.llm.simhash import drop_near_duplicates
+from tallygram.llm.mixing import Recipe, mix_sources
+from tallygram.llm.packing import SEQUENCE_TOKENS, packing_manifest, training_sequences
+from tallygram.llm.quality import KEEP_FROM, RULES, keep_good_documents
+from tallygram.llm.simhash import SimHash, drop_near_duplicates
+from tallygram.llm.tokens import WORD_BPE
 from tallygram.session import build_session
 from tallygram.sinks.publish import publishing
+from tallygram.task_files import listing_digest
 from tallygram.workspace import new_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+ORIGIN = "_ORIGIN.json"
+
+# What each stage passes to its operator.
+SETTINGS = {
+    "quality_rules": (RULES, KEEP_FROM),
+    "line_dedup": (EditJoin(),),
+    "simhash_near_dedup": (SimHash(),),
+    "source_mixing": (Recipe(),),
+    "packing": (SEQUENCE_TOKENS, WORD_BPE),
+}
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep. Null, empty and very short texts are among those that go."""
-    return keep_good_documents(docs.select(COLUMNS))
+    return keep_good_documents(docs.select(COLUMNS), *SETTINGS["quality_rules"])
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that occur earlier, and with their new ``n_chars``. Those that lose all lines go."""
-    return remove_repeated_lines(docs.select(COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
+    left = remove_repeated_lines(docs.select(COLUMNS), *SETTINGS["line_dedup"])
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, that with the least id, of each group of SimHash near duplicates."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """One row, that with the least id, of each group of SimHash near duplicates.
+
+    Repeated rows are such a group, and so are all texts without a word. An empty table stays empty.
+    """
+    return drop_near_duplicates(docs.select(COLUMNS), *SETTINGS["simhash_near_dedup"])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document from none to three times, under its own id, so that the sources meet their weights."""
-    return mix_sources(docs.select(COLUMNS))
+    """Each document from none to three times, under its own id, so that the sources meet their weights.
+
+    Null is a source, a null text has no words, repeated rows get equally many copies, and an empty table stays empty.
+    """
+    return mix_sources(docs.select(COLUMNS), *SETTINGS["source_mixing"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece in sequences of 2,048 tokens. Each copy of a document is packed on its own."""
-    return packing_manifest(docs)
+    """The place of every piece in sequences of 2,048 tokens. Each copy of a document is packed on its own.
+
+    A null or empty text is one token, null ids are passed on, and an empty table gives no rows.
+    """
+    return packing_manifest(docs, *SETTINGS["packing"])
+
+
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that ``pack`` lays out, with their padded token ids."""
+    return training_sequences(docs, *SETTINGS["packing"])
 
 
 STAGES = [
@@ -62,22 +93,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each under ``output`` or in the shared workspace."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, *, sequences: bool = False) -> DataFrame:
+    """Apply the stages to the table ``documents``, storing each under ``output`` or in the shared workspace.
+
+    The result is that of the last stage. With ``sequences``, their token ids are stored too, as ``<output>/sequences``.
+    """
     output = output or new_folder(spark, "corpus-pipeline")
-    docs = read_corpus(spark, sf_dir, "documents")
+    origin = {"documents": listing_digest(spark, f"{sf_dir}/documents.parquet")}
+    tables = [read_corpus(spark, sf_dir, "documents")]
     for name, stage in STAGES:
-        table = f"{output}/{name}"
-        if not files.exists(spark, table):
-            with publishing(spark, table) as publication:
-                stage(spark, docs, sf_dir).write.parquet(publication.draft)
-        docs = spark.read.parquet(table)
-    return docs
+        origin[name] = repr(SETTINGS[name])
+        tables.append(_stored(stage, tables[-1], sf_dir, f"{output}/{name}", origin))
+    if sequences:
+        _stored(fill_sequences, tables[-2], sf_dir, f"{output}/sequences", origin)
+    return tables[-1]
+
+
+def _stored(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, table: str, origin: dict) -> DataFrame:
+    """A stage's table, computed unless an earlier run has left it with the same ``origin``."""
+    spark = docs.sparkSession
+    if not files.exists(spark, table):
+        with publishing(spark, table) as publication:
+            stage(spark, docs, sf_dir).write.parquet(publication.draft)
+            files.write_text(spark, f"{publication.draft}/{ORIGIN}", json.dumps(origin))
+    record = f"{table}/{ORIGIN}"
+    if not files.exists(spark, record) or json.loads(files.read_text(spark, record)) != origin:
+        raise FileExistsError(f"{table} was made from other documents or settings; choose another output")
+    return spark.read.parquet(table)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder for the table of each stage")
+    parser.add_argument("--sequences", action="store_true", help="also write the padded token ids")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output)
+    run(build_session(), arguments.data_dir, arguments.output, sequences=arguments.sequences)
