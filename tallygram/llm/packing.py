@@ -122,7 +122,11 @@ def packing_manifest(docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabular
 def training_sequences(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, vocabulary: Vocabulary = WORD_BPE, pad_id: int = 0
 ) -> DataFrame:
-    """Per sequence: ``sequence_id``, the padded ``ids``, and the pieces' ``doc_ids`` and ``lengths``."""
+    """Per sequence: ``sequence_id``, the padded ``ids``, and the pieces' ``doc_ids`` and ``lengths``.
+
+    A null or empty text is just the end id, and a long one is cut. Null ids are passed on, repeated rows are each
+    packed, other columns are ignored, and an empty table gives no rows.
+    """
     placed = pack_pieces(token_pieces(docs, capacity, vocabulary), capacity)
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -99,6 +99,13 @@ def test_sequences_hold_the_ids_of_their_documents(spark):
         assert list(struct.unpack("<256I", row.ids)) == held + [7] * (256 - sum(row.lengths))
 
 
+def test_sequences_of_odd_rows(spark):
+    docs = with_clashing_columns(documents(spark, [(None, None), (1, ""), (1, "")]))
+    (sequence,) = training_sequences(docs.selectExpr("*", "0 AS ids", "0 AS pieces"), 4).collect()
+    assert struct.unpack("<4I", sequence.ids) == (1, 1, 1, 0) and sequence.doc_ids == [None, 1, 1]
+    assert training_sequences(documents(spark, [])).isEmpty()
+
+
 def test_an_empty_table_and_an_impossible_piece(spark):
     assert packing_manifest(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):

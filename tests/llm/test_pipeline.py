@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import struct
+import zlib
 from collections import Counter
 
 import pytest
@@ -32,7 +34,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
     with pytest.raises(OSError, match="stopped for the test"):
         corpus_pipeline.run(spark, str(tmp_path), str(output))
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stop) for name, _ in stages[:2]] + stages[2:])
-    pieces = corpus_pipeline.run(spark, str(tmp_path), str(output)).collect()
+    pieces = corpus_pipeline.run(spark, str(tmp_path), str(output), sequences=True).collect()
 
     good, lined, single, mixed = (spark.read.parquet(str(output / name)) for name, _ in stages[:4])
     assert all(table.columns == corpus_pipeline.COLUMNS for table in (good, lined, single, mixed))
@@ -44,6 +46,19 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, mon
     assert ids[3].keys() < ids[2].keys() and 1 < max(ids[3].values()) <= 3
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == ids[3]
 
+    sequences = {row.sequence_id: row for row in spark.read.parquet(str(output / "sequences")).collect()}
+    for piece in pieces:
+        held = sequences[piece.sequence_id]
+        assert zlib.crc32(held.ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+        assert not any(struct.unpack("<2048I", held.ids)[sum(held.lengths) :])
+
+    with monkeypatch.context() as changed, pytest.raises(FileExistsError, match="source_mixing"):
+        changed.setitem(corpus_pipeline.SETTINGS, "source_mixing", (corpus_pipeline.Recipe(weights=[1]),))
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    documents(spark, [(99, "more")]).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(FileExistsError, match="quality_rules"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, stage):
