@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 
-_GRAM_SIZES = (1, 3)
-_BIN_BITS = 7
 _NARROW_BAND = 128
 # The top bit of a word is left free for the carry of an addition.
 _WORD_BITS = 63
 _WORD = np.uint64((1 << _WORD_BITS) - 1)
-_WORDS_AT_ONCE = 16_000
-_FEW_PAIRS = 200
-_SCATTER = np.uint32(0x9E3779B1)
+_WORDS_AT_ONCE = 4_000
+_FEW_PAIRS = 40
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -59,20 +57,23 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return True
 
 
-def without_distant(
-    lines: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Drops pairs of indexes that are more than their ``limits`` apart. No line ``b`` may be longer than its ``a``.
+def are_close(lines: Sequence[str], a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Whether each pair of indexes is within its ``limits``. No line ``b`` may be longer than its ``a``.
 
-    Pairs with bands of like width are computed side by side. Where they are too few for that to pay, they all stay.
+    Pairs with bands of like width are computed side by side, unless they are too few for that to pay.
     """
-    stays, widths = np.ones(len(a), bool), 2 * limits // _WORD_BITS + 1
-    for words in np.unique(widths).tolist():
-        alike = np.flatnonzero(widths == words)
-        if len(alike) > _FEW_PAIRS:
-            for some in np.array_split(alike, -(-len(alike) // max(_FEW_PAIRS, _WORDS_AT_ONCE // words))):
-                stays[some] = _each_within_edits(lines, a[some], b[some], limits[some], words)
-    return a[stays], b[stays]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    # A path that strays from the main diagonal must come back to that of the last cell, which narrows the band.
+    close, widths = np.zeros(len(a), bool), (limits + sizes[a] - sizes[b]) // _WORD_BITS + 1
+    kinds = widths * _WORD_BITS + np.log2(limits + 1).astype(int)
+    for kind in np.unique(kinds).tolist():
+        alike, words = np.flatnonzero(kinds == kind), kind // _WORD_BITS
+        if len(alike) <= _FEW_PAIRS:
+            close[alike] = [within_edits(lines[a[at]], lines[b[at]], int(limits[at])) for at in alike]
+            continue
+        for some in np.array_split(alike, -(-len(alike) // max(_FEW_PAIRS, _WORDS_AT_ONCE // words))):
+            close[some] = _each_within_edits(lines, a[some], b[some], limits[some], words)
+    return close
 
 
 def _each_within_edits(
@@ -85,12 +86,14 @@ def _each_within_edits(
     middle, ahead = (words * _WORD_BITS - 1) // 2, words * _WORD_BITS // 2
     # The same padding after both lines leaves the distance along their last diagonal as it is.
     padded = int(lengths.max()) + ahead
-    points = code_points("".join(text.ljust(padded) for text in texts)).reshape(len(texts), padded)
+    points = code_points("".join([text.ljust(padded) for text in texts])).reshape(len(texts), padded)
     symbols = np.zeros(points.max() + 1, np.int32)
-    alphabet = np.unique(points[: len(longs)])
+    symbols[points[: len(longs)]] = 1
+    alphabet = np.flatnonzero(symbols)
     symbols[alphabet] = np.arange(1, len(alphabet) + 1) * len(longs)
-    columns, owners = symbols.take(points.T), np.arange(len(longs))
-    places = np.zeros((words, (len(alphabet) + 1) * len(longs)), np.uint64)
+    columns, owners = symbols[points].T.copy(), np.arange(len(longs))
+    # Where each symbol lies in each long line. The band slides along these bits, which move down a word at a time.
+    places = np.zeros((words + 1, (len(alphabet) + 1) * len(longs)), np.uint64)
 
     offsets, gaps = np.arange(words)[:, None] * _WORD_BITS, lengths[a] - lengths[b]
     goal_word, goal_bit = np.divmod(middle + gaps, _WORD_BITS)
@@ -98,16 +101,20 @@ def _each_within_edits(
     rises = np.repeat(_WORD << np.clip(middle - offsets, 0, _WORD_BITS).astype(np.uint64) & _WORD, len(a), axis=1)
     falls, spare, pairs, close = np.zeros_like(rises), limits - gaps, np.arange(len(a)), np.zeros(len(a), bool)
     for column in range(-ahead, lengths[b].max()):
-        places = _halved(places)
-        places[-1, columns[column + ahead, : len(longs)] + owners] |= np.uint64(1 << _WORD_BITS - 1)
+        slid = (column + ahead) % _WORD_BITS
+        if not slid:
+            places[:-1], places[-1] = places[1:], 0
+        word, bit = divmod(slid + words * _WORD_BITS - 1, _WORD_BITS)
+        places[word][columns[column + ahead, : len(longs)] + owners] |= np.uint64(1 << bit)
         if column < 0:
             continue
-        matches = places.take(columns[column].take(b) + a, axis=1)
+        window = places.take(columns[column].take(b) + a, axis=1)
+        matches = (window[:-1] >> slid | window[1:] << _WORD_BITS - slid) & _WORD
         sums = (matches & rises) + rises
         for word in range(1, words):
             sums[word] += sums[word - 1] >> _WORD_BITS
         level = ((sums ^ rises) | matches | falls) & _WORD
-        spare -= ~(level & goal).any(axis=0)
+        spare -= reduce(np.bitwise_or, level & goal) == 0
         grows, shrinks, lower = falls | ~(level | rises), level & rises, _halved(level)
         rises, falls = (shrinks | ~(lower | grows)) & _WORD, lower & grows
         if column % 32 == 0:
@@ -122,7 +129,8 @@ def _each_within_edits(
 def _halved(bits: np.ndarray) -> np.ndarray:
     """Numbers with a row for each word, the lowest first, shifted right by one bit."""
     shifted = bits >> 1
-    shifted[:-1] |= (bits[1:] & 1) << _WORD_BITS - 1
+    if len(bits) > 1:
+        shifted[:-1] |= (bits[1:] & 1) << _WORD_BITS - 1
     return shifted
 
 
@@ -136,29 +144,3 @@ def _common_start(a: str, b: str) -> int:
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-class GramFilter:
-    """Rules out pairs of lines in bulk: one edit removes at most q of a line's q-grams and adds at most q."""
-
-    def __init__(self, lines: Sequence[str], wanted: np.ndarray) -> None:
-        # Counts that share a bin or wrap around only make two lines look closer than they are.
-        self._counts = np.zeros((len(_GRAM_SIZES), len(lines), 1 << _BIN_BITS), np.int8)
-        for index in wanted:
-            points = code_points(lines[index])
-            grams = points * _SCATTER
-            for size in range(1, _GRAM_SIZES[-1] + 1):
-                if size in _GRAM_SIZES:
-                    bins = np.bincount(grams >> 32 - _BIN_BITS, minlength=1 << _BIN_BITS)
-                    self._counts[_GRAM_SIZES.index(size), index] = bins
-                grams = (grams[:-1] ^ points[size:]) * _SCATTER
-
-    def survivors(self, a: np.ndarray, b: np.ndarray, limit: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of indexes that may be within ``limit`` edits (one for all, or one each), the likeliest first."""
-        limits = np.broadcast_to(limit, a.shape)
-        for size, counts in zip(_GRAM_SIZES, self._counts):
-            changed = np.abs(counts[a] - counts[b]).sum(axis=1, dtype=np.int32)
-            possible = np.flatnonzero(changed <= 2 * size * limits)
-            possible = possible[np.argsort(changed[possible], kind="stable")]
-            a, b, limits = a[possible], b[possible], limits[possible]
-        return a, b

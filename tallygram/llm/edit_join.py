@@ -1,72 +1,38 @@
 """An exact self-join of lines by edit distance, after Pass-Join (Li, Deng, Wang and Feng, 2011).
 
-A line is indexed under ``max_edits + 1`` segments. That many edits leave one segment whole, so a line that is close
+A line is indexed under one segment more than it may have edits. Those leave a segment whole, so a line that is close
 holds it, and only at a few positions, which depend on the two lengths. Each line probes with those substrings.
-Long lines are allowed edits in proportion to their length, and get as many more segments from ``segment_keys``.
 
 1. Hashes of segments and probes are shuffled without any text, and those that no other line shares are dropped.
-2. The lines that are left go to one bucket per shared hash.
-3. A bucket of short lines that is too large for a task, as when many follow one template, is partitioned again, with
-   its segments placed where its lines differ. Any that is still too large is cut into blocks, a task per two blocks.
+2. The lines that are left go to buckets. ``short_lines`` and ``long_lines`` each cut their large ones again.
+3. A bucket that is still too large is cut into blocks, with a task for every two blocks.
 4. Lines of one bucket and of like length are verified by their banded edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tallygram.llm.batches import expand_ranges, map_texts, text_slices, whole_groups
-from tallygram.llm.edit_distance import GramFilter, code_points, within_edits, without_distant
-from tallygram.llm.segment_keys import length_band, segment_keys
+from tallygram.llm.batches import text_slices, whole_groups
+from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, like_lengths, sketches
+from tallygram.llm.edit_budget import EditJoin
+from tallygram.llm.edit_distance import are_close
+from tallygram.llm.line_table import HASH_BITS, fold, large_buckets
+from tallygram.llm.long_lines import long_buckets
+from tallygram.llm.short_lines import short_buckets
+from tallygram.operators.graphs import unite
 from tallygram.operators.joins import lookup, shuffle_width
-from tallygram.workspace import Measured, materialize, measure
 
-# A signature is a line's hash and a key. The two lowest bits of the key are flags.
-_INDEXED, _CROWDED, _FLAG_BITS = 1, 2, 2
-_CROWD = 4
-_SIGNATURES_PER_SHARD = 500_000
-_SHARDS_PER_TASK = 8
-_CHARS_PER_SIGNATURE = 2
-_SIGNED_BYTES_AT_ONCE = 8 << 20
-_LAYOUT_SAMPLE = 16
-_BYTES_PER_LINE_WEIGHT = 4096
-_LINES_AT_ONCE = 128
 _TILE = ["key", "low", "high"]
 
-# Which segment a substring stands for, where it lies, and whether the line is indexed under it.
-Span = tuple[int, int, int, bool]
-Signer = Callable[[pa.RecordBatch], Iterator[tuple[int, str, Sequence[Span]]]]
-
-
-@dataclass(frozen=True)
-class EditJoin:
-    """Lines of at least ``min_length`` code points are linked at up to ``max_edits`` edits.
-
-    Where ``edit_percent`` of the longer line's length, rounded down, is more than that, they are linked at that many.
-    ``block_lines`` is about the most lines of a bucket that a task compares with as many others.
-    """
-
-    max_edits: int = 3
-    min_length: int = 24
-    block_lines: int = 1024
-    edit_percent: int = 5
-
-    def __post_init__(self) -> None:
-        if not 0 <= 2 * self.max_edits < self.min_length or self.block_lines < 1 or not 0 <= self.edit_percent <= 25:
-            raise ValueError(f"unusable settings: {self}")
-
-    def edits(self, lengths: np.ndarray) -> np.ndarray:
-        """The edits allowed between a line of each length and one that is no longer."""
-        return np.maximum(self.max_edits, lengths.astype(np.int64) * self.edit_percent // 100)
+# Each line tries its likeliest partner, then a few more, then all. Among near copies, the first connects the rest.
+_TURNS = ((0, 1), (1, 4), (4, np.inf))
 
 
 def line_id(line: str = "line") -> Column:
@@ -74,26 +40,21 @@ def line_id(line: str = "line") -> Column:
     return F.unhex(F.substring(F.sha2(line, 256), 1, 32))
 
 
-def link_lines(lines: DataFrame, n_lines: int, n_chars: int, settings: EditJoin = EditJoin()) -> DataFrame:
+def link_lines(lines: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
     """Edges ``a``, ``b`` of ``line_id`` that connect the values of ``line`` just as all their close pairs would.
 
-    ``lines`` is scanned several times and may hold copies and nulls. ``n_lines`` and ``n_chars``, about its numbers of
-    rows and code points, size the shuffles.
+    ``lines`` is a table from ``store_lines``, and may hold copies.
     """
-    lines = lines.where(F.length("line") >= settings.min_length).select("line", F.xxhash64("line").alias("hash"))
+    # A tag tells 32,768 lengths apart, which bounds these rows.
+    lengths = lines.groupBy(F.shiftright("tag", HASH_BITS)).agg(F.count("*"), F.sum("length")).collect()
+    members = short_buckets(lines, sum(n for length, n, _ in lengths if length < settings.long_from()), settings)
     if settings.edit_percent:
-        # From this length on the percentage allows more. Lines just under it can be close to lines of either kind.
-        long_from = -(-100 * (settings.max_edits + 1) // settings.edit_percent)
-        short = lines.where(F.length("line") < long_from)
-        long = lines.where(F.length("line") >= long_from - settings.max_edits - 1)
-        members = _short_buckets(short, n_lines, settings).unionByName(_long_buckets(long, n_chars, settings))
-    else:
-        members = _short_buckets(lines, n_lines, settings)
+        members = members.unionByName(long_buckets(lines, {length: chars for length, _, chars in lengths}, settings))
 
     blocks = F.coalesce(F.ceil(F.col("size") / settings.block_lines), F.lit(1))
     # Tiles hold few bytes but much work, so their partitions must not be merged by size.
     tiles = (
-        lookup(members, _large_buckets(members, settings), "key", "left", weight="size")
+        lookup(members, large_buckets(members, settings.block_lines), "key", "left", weight="size")
         .withColumn("own", F.pmod(F.xxhash64("line"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .selectExpr("key", "least(own, other) low", "greatest(own, other) high", "own > other side", "indexed", "line")
@@ -105,223 +66,32 @@ def link_lines(lines: DataFrame, n_lines: int, n_chars: int, settings: EditJoin
     return tiles.mapInArrow(partial(_verify, settings=settings), "a BINARY, b BINARY").distinct()
 
 
-def _short_buckets(lines: DataFrame, n_lines: int, settings: EditJoin) -> DataFrame:
-    """``line``, ``key`` and ``indexed``, so that lines within ``max_edits`` meet."""
-    members = _buckets(lines, n_lines, partial(_even_spans, settings=settings), settings)
-    large = _large_buckets(members, settings)
-    if not large.count:
-        return members
-    sized = lookup(members, large, "key", "left", weight="size")
-    recut = _with_layouts(materialize(sized.where("size IS NOT NULL")), settings)
-    finer = _buckets(recut, large.totals["lines"], _balanced_spans, settings)
-    return sized.where("size IS NULL").drop("size").unionByName(finer)
-
-
-def _long_buckets(lines: DataFrame, n_chars: int, settings: EditJoin) -> DataFrame:
-    """``line``, ``key`` and ``indexed``, so that lines within ``edit_percent`` meet."""
-    sign = partial(_sign_long, percent=settings.edit_percent)
-    shared = materialize(_shared(lines, n_chars // _CHARS_PER_SIGNATURE, sign))
-    leaders = (
-        shared.groupBy("key")
-        .agg(*map(F.expr, ["min(hash) leader", "count(*) size", "max(indexed) AND min(hash) < max(hash) needed"]))
-        .where("needed")
-        .drop("needed")
-    )
-    # Near copies share most of their keys. Buckets with the same least member are merged, so texts travel less often.
-    merged = lookup(shared, leaders, "key", weight="size").selectExpr("hash", "leader AS key", "true AS indexed")
-    return _with_lines(merged, lines)
-
-
-def _probes(segments: Sequence[tuple[int, int]], longer_by: int) -> Iterator[Span]:
-    """Where a line must look for the segments of a line that is ``longer_by`` shorter.
-
-    Some segment is whole with no more edits before it than segments, and no more after it either.
-    """
-    for before, (start, end) in enumerate(segments):
-        after = len(segments) - 1 - before
-        for shift in range(max(-before, longer_by - after), min(before, longer_by + after) + 1):
-            yield before, start + shift, end + shift, shift == longer_by == 0
-
-
-def _even_layout(length: int, settings: EditJoin) -> list[Span]:
-    """The substrings of a line that meet the segments of all lines of its length or a little less.
-
-    Lengths that agree in their three leading bits share an index and a segment width, and the last segment is
-    anchored at the end. Then most probes for the several lengths are the same substrings.
-    """
-    spans: dict[tuple[int, int, int], bool] = {}
-    parts = settings.max_edits + 1
-    for other in range(max(settings.min_length, length - settings.max_edits), length + 1):
-        band = length_band(other)
-        width = band // parts
-        segments = [*pairwise(range(0, parts * width, width)), (other - width, other)]
-        for number, start, end, indexed in _probes(segments, length - other):
-            spans[band * parts + number, start, end] = indexed
-    return [(*span, indexed) for span, indexed in spans.items()]
-
-
-def _even_spans(batch: pa.RecordBatch, settings: EditJoin) -> Iterator[tuple[int, str, Sequence[Span]]]:
-    layouts = {}
-    for line, line_hash in dict(zip(batch["line"].to_pylist(), batch["hash"].to_numpy().tolist())).items():
-        if len(line) not in layouts:
-            layouts[len(line)] = _even_layout(len(line), settings)
-        yield line_hash, line, layouts[len(line)]
-
-
-def _with_layouts(members: DataFrame, settings: EditJoin) -> DataFrame:
-    """Each member once for every length that it must probe in its bucket, with the segment ``bounds`` used there."""
-    indexed = members.where("indexed").withColumn("length", F.length("line"))
-    # Each line of a sample is drawn in a group of its own, so even the draw for one bucket is spread over tasks.
-    draw = F.xxhash64("line")
-    samples = (
-        indexed.groupBy("key", "length", F.pmod(draw, F.lit(_LAYOUT_SAMPLE)))
-        .agg(F.min_by("line", draw).alias("line"))
-        .groupBy("key", "length")
-        .agg(F.min("line").alias("one"), F.concat_ws("", F.sort_array(F.collect_list("line"))).alias("all"))
-    )
-    layouts = map_texts(samples, partial(_balance, parts=settings.max_edits + 1), ["one", "all"], "bounds ARRAY<INT>")
-    lengths = F.sequence(F.length("line") - settings.max_edits, F.length("line"))
-    probing = lookup(members.withColumn("length", F.explode(lengths)), layouts, ["key", "length"])
-    scope = "xxhash64(key, length) >>> 1 AS scope"
-    return probing.selectExpr("line", "xxhash64(line) AS hash", scope, "bounds", "indexed")
-
-
-def _balance(one: str, sample: str, parts: int) -> tuple[list[int]]:
-    """Bounds that share out evenly the positions at which lines of one length differ. Any bounds would be exact."""
-    lines = code_points(sample).reshape(-1, len(one))
-    variety = np.cumsum((lines != np.median(lines, axis=0)).mean(axis=0) ** 2 + 0.01 / len(one))
-    bounds = [0]
-    for part in range(1, parts):
-        even = int(np.searchsorted(variety, variety[-1] * part / parts)) + 1
-        bounds.append(min(max(even, bounds[-1] + 1), len(one) - (parts - part)))
-    return ([*bounds, len(one)],)
-
-
-def _balanced_spans(batch: pa.RecordBatch) -> Iterator[tuple[int, str, Sequence[Span]]]:
-    columns = (batch[name].to_pylist() for name in ("hash", "line", "scope", "bounds", "indexed"))
-    for line_hash, line, scope, bounds, was_indexed in zip(*columns):
-        probes = _probes(list(pairwise(bounds)), len(line) - bounds[-1])
-        yield line_hash, line, [(scope + part, start, end, was_indexed and own) for part, start, end, own in probes]
-
-
-def _buckets(lines: DataFrame, n_lines: int, signer: Signer, settings: EditJoin) -> DataFrame:
-    """``line``, ``key`` and ``indexed`` for the signatures that distinct lines share."""
-    return _with_lines(_shared(lines, n_lines * (settings.max_edits + 1) ** 2, partial(_sign, signer=signer)), lines)
-
-
-def _shared(lines: DataFrame, signatures: int, sign: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    shards = max(_SHARDS_PER_TASK * shuffle_width(lines.sparkSession), signatures // _SIGNATURES_PER_SHARD)
-    # Sorting brings copies together, and makes a task that is run again send every signature where it went before.
-    return (
-        lines.sortWithinPartitions("hash", *lines.columns)
-        .mapInArrow(partial(sign, shards=shards), "shard BIGINT, signatures BINARY")
-        .groupBy("shard")
-        .applyInArrow(_keep_shared, "hash BIGINT, key BIGINT, indexed BOOLEAN")
-    )
-
-
-def _with_lines(shared: DataFrame, lines: DataFrame) -> DataFrame:
-    buckets = shared.groupBy("hash").agg(F.collect_set(F.struct("key", "indexed")).alias("buckets"))
-    found = materialize(lookup(lines.select("hash", "line"), buckets, "hash", sparse=True).drop("hash").distinct())
-    return found.select("line", F.inline("buckets"))
-
-
-def _sign(batches: Iterator[pa.RecordBatch], signer: Signer, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, ["line"], _SIGNED_BYTES_AT_ONCE):
-        hashes, counts, digests, flags = [], [], [], []
-        for line_hash, line, spans in signer(batch):
-            hashes.append(line_hash)
-            counts.append(len(spans))
-            digests += [xxh3_64_intdigest(line[start:end].encode(), seed) for seed, start, end, _ in spans]
-            flags += [span[3] for span in spans]
-        owners = np.repeat(np.array(hashes, np.int64), counts)
-        yield _pack(np.array(digests, np.uint64), owners, np.array(flags), shards)
-
-
-def _sign_long(batches: Iterator[pa.RecordBatch], percent: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, ["line"]):
-        lines = dict(zip(batch["line"].to_pylist(), batch["hash"].to_numpy().tolist()))
-        yield _pack(*segment_keys(lines, percent), shards)
-
-
-def _pack(digests: np.ndarray, owners: np.ndarray, indexed: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Pack signatures by the shard of their key.
-
-    A key that is crowded even within one slice of the input is known to be shared. One of its signatures goes to
-    its shard to say so and the others are scattered, so no shard gets more than a few per key and slice.
-    """
-    keys, owners = digests >> _FLAG_BITS, owners.view(np.uint64)
-    by_key = np.argsort(keys)
-    keys, owners, indexed = keys[by_key], owners[by_key], indexed[by_key]
-    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    sizes = np.diff(firsts, append=len(keys))
-    crowded = np.repeat(sizes > _CROWD, sizes)
-    earliest = by_key == np.repeat(np.minimum.reduceat(by_key, firsts), sizes)
-    homes = (np.where(crowded & ~earliest, owners, keys) % shards).astype(np.min_scalar_type(shards))
-    flagged = keys << _FLAG_BITS | (indexed * _INDEXED | crowded * _CROWDED).astype(np.uint64)
-    order = np.argsort(homes, kind="stable")
-    used, starts = np.unique(homes[order], return_index=True)
-    packed = [part.tobytes() for part in np.split(np.column_stack([flagged[order], owners[order]]), starts[1:])]
-    return pa.record_batch({"shard": used.astype(np.int64), "signatures": pa.array(packed, pa.binary())})
-
-
-def _keep_shared(shard: pa.Table) -> pa.Table:
-    """The signatures of the keys under which one line is indexed and another is found."""
-    flagged, owners = np.frombuffer(b"".join(shard["signatures"].to_pylist()), np.int64).reshape(-1, 2).T
-    order = np.argsort(flagged)
-    flagged, owners = flagged[order], owners[order]
-    keys = flagged >> _FLAG_BITS
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    flags = np.bitwise_or.reduceat(flagged, starts)
-    several = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
-    shared = np.repeat(several & (flags & _INDEXED > 0) | (flags & _CROWDED > 0), np.diff(starts, append=len(keys)))
-    return pa.table({"hash": owners[shared], "key": keys[shared], "indexed": flagged[shared] & _INDEXED > 0})
-
-
-def _large_buckets(members: DataFrame, settings: EditJoin) -> Measured:
-    # A long line counts several times, which bounds the bytes of a block as well.
-    sizes = members.groupBy("key").agg(F.expr(f"sum(1 + octet_length(line) DIV {_BYTES_PER_LINE_WEIGHT}) AS size"))
-    return measure(sizes.where(F.col("size") > settings.block_lines), lines="sum(size)")
-
-
 def _verify(batches: Iterator[pa.RecordBatch], settings: EditJoin) -> Iterator[pa.RecordBatch]:
-    """A spanning forest of the close pairs in each tile, whose lines come sorted by length."""
-    for rows, bounds in whole_groups(batches, _TILE):
+    """An edge from each line to the first that close pairs connect it with. A tile's lines come sorted by length."""
+    for rows, bounds in whole_groups(text_slices(batches, ["line"]), _TILE):
         distinct = rows["line"].dictionary_encode()
-        lines, nodes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
-        firsts = np.unique(nodes, return_index=True)[1]
-        side, indexed = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed"))
+        lines, nodes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy().astype(np.int64)
+        firsts, counts = np.unique(nodes, return_index=True)[1], sketches(fold(distinct.dictionary))
+        side, indexed, lengths = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed", "length"))
         one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
-        limits = settings.edits(rows["length"].to_numpy()[firsts])
-        places = np.repeat(bounds[:-1], np.diff(bounds)) << 32 | rows["length"].to_numpy()
-        shortest = np.searchsorted(places, places - limits[nodes])
-        partners = np.arange(len(nodes)) - shortest
-        grams = GramFilter(lines, np.unique(nodes[np.flatnonzero(partners | np.roll(partners, -1))]))
-        parents, links = list(range(len(lines))), []
-        probing, roots = np.flatnonzero(partners), np.arange(len(lines))
-        for start in range(0, len(probing), _LINES_AT_ONCE):
-            some = probing[start : start + _LINES_AT_ONCE]
-            a, b = np.repeat(some, partners[some]), expand_ranges(shortest[some], partners[some])
+        sizes, limits, roots = lengths[firsts], settings.edits(lengths[firsts]), np.arange(len(lines))
+        for a, b in like_lengths(lengths, limits[nodes], bounds):
             due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b])
+            due &= roots[nodes[a]] != roots[nodes[b]]
             a, b = nodes[a[due]], nodes[b[due]]
-            # One partner for each line comes first. Among near copies, that leaves the other pairs connected already.
-            for turn in (np.diff(a, prepend=-1) != 0, np.diff(a, prepend=-1) == 0):
-                turn &= roots[a] != roots[b]
-                pairs = grams.survivors(a[turn], b[turn], limits[a[turn]])
-                pairs = without_distant(lines, *pairs, limits[pairs[0]])
-                for one, other in zip(*(found.tolist() for found in pairs)):
-                    ends = _root(parents, one), _root(parents, other)
-                    if ends[0] != ends[1] and within_edits(lines[one], lines[other], int(limits[one])):
-                        parents[max(ends)] = min(ends)
-                        links.append((one, other))
-                met = np.unique(pairs)
-                roots[met] = [_root(parents, node) for node in met.tolist()]
-        if links:
-            yield pa.record_batch([rows["id"].take(firsts[list(ends)]) for ends in zip(*links)], names=["a", "b"])
-
-
-def _root(parents: list[int], node: int) -> int:
-    while parents[node] != node:
-        parents[node] = parents[parents[node]]
-        node = parents[node]
-    return node
+            a, b = _likeliest_first(a, b, changes(counts, sizes, a, b), limits)
+            choice = np.arange(len(a)) - np.searchsorted(a, a)
+            for first, stop in _TURNS:
+                turn = np.flatnonzero((choice >= first) & (choice < stop) & (roots[a] != roots[b]))
+                close = turn[are_close(lines, a[turn], b[turn], limits[a[turn]])]
+                roots = unite(roots, a[close], b[close])
+        linked = np.flatnonzero(roots != np.arange(len(lines)))
+        yield pa.record_batch([rows["id"].take(firsts[ends]) for ends in (linked, roots[linked])], names=["a", "b"])
+
+
+def _likeliest_first(a: np.ndarray, b: np.ndarray, changed: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs that their sketches allow, by ``a`` and then by how little those differ."""
+    possible = np.flatnonzero(changed <= CHANGES_PER_EDIT * limits[a])
+    possible = possible[np.unique(a[possible] * len(limits) + b[possible], return_index=True)[1]]
+    order = possible[np.argsort(a[possible] << 32 | changed[possible], kind="stable")]
+    return a[order], b[order]

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import whitespace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.llm.documents import DOCUMENT_KEY, WORD, decodable, document_key, keyed_rows
-from tallygram.llm.edit_join import EditJoin, line_id, link_lines
+from tallygram.llm.documents import DOCUMENT_KEY, decodable, document_key, keyed_rows
+from tallygram.llm.edit_budget import EditJoin
+from tallygram.llm.edit_join import line_id, link_lines
+from tallygram.llm.line_table import store_lines
 from tallygram.operators.graphs import connected_components
 from tallygram.operators.joins import lookup
-from tallygram.workspace import materialize, measure
+from tallygram.workspace import Measured, materialize, measure, releasing_shuffles, scratch_folder
 
 
 def deduplicate_lines(docs: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
@@ -40,7 +44,7 @@ def remove_repeated_lines(docs: DataFrame, settings: EditJoin = EditJoin()) -> D
 
 def _without_repeats(docs: DataFrame, settings: EditJoin) -> DataFrame:
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i])"
-    has_word = F.filter("lines", lambda line: line.rlike(WORD))
+    has_word = F.filter("lines", _has_word)
     return (
         lookup(keyed_rows(docs), _removals(docs, settings), DOCUMENT_KEY, "left", weight="copies", sparse=True)
         .withColumns({"lines": F.split("row.text", "\n"), "removed": F.coalesce("removed", F.array())})
@@ -49,25 +53,30 @@ def _without_repeats(docs: DataFrame, settings: EditJoin) -> DataFrame:
     )
 
 
-def _removals(docs: DataFrame, settings: EditJoin) -> DataFrame:
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(whitespace)) != ""
+
+
+def _removals(docs: DataFrame, settings: EditJoin) -> Measured:
     """For each document that loses lines: its key, the lines ``removed``, and the ``copies`` of its row."""
+    # For an inner explode the planner would add a filter that splits each text twice more.
     lines = (
         docs.select(*document_key(), decodable("text"))
-        .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .select(*DOCUMENT_KEY, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+        .where(_has_word(F.col("line")))
     )
     place = F.struct(*DOCUMENT_KEY, "line_no").alias("place")
-    sized = lines.select(line_id().alias("node"), place, F.length("line").alias("chars"))
-    places = measure(sized, n_chars="coalesce(sum(chars), 0)").project("node", "place")
-    components = connected_components(link_lines(lines, places.count, places.totals["n_chars"], settings))
     removal = F.expr("(place.line_no AS line_no, first.key_id AS kept_doc_id, first.line_no AS kept_line_no)")
-    return (
-        lookup(places.rows, _first_places(places.rows, components), "node", weight="size")
-        .where("place <> first")
-        .groupBy(*(f"place.{column}" for column in DOCUMENT_KEY))
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"), F.count("*").alias("copies"))
-        .withColumn("copies", F.expr("copies DIV size(removed)"))
-    )
+    with scratch_folder(docs.sparkSession, "lines") as folder, releasing_shuffles(docs.sparkSession):
+        stored = store_lines(lines.select("line", line_id().alias("node"), place), folder)
+        places, components = stored.select("node", "place"), connected_components(link_lines(stored, settings))
+        return measure(
+            lookup(places, _first_places(places, components), "node", weight="size", sparse=True)
+            .where("place <> first")
+            .groupBy(*(f"place.{column}" for column in DOCUMENT_KEY))
+            .agg(F.sort_array(F.collect_set(removal)).alias("removed"), F.count("*").alias("copies"))
+            .withColumn("copies", F.expr("copies DIV size(removed)"))
+        )
 
 
 def _first_places(places: DataFrame, components: DataFrame) -> DataFrame:

@@ -5,89 +5,131 @@ them whole. Probing each segment at each shift would take about ``k ** 2`` keys.
 
 - All lengths of a band have segments of one width at the same places.
 - Neighbouring segments form a cell, and a substring is probed once for the whole cell.
-- A substring is keyed by the least hash of its grams, which it mostly shares with the next (Schleimer et al., 2003).
+- A wide segment is indexed under a few overlapping grams, so that probing at every few places meets one of them.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from tallygram.llm.batches import expand_ranges
-from tallygram.llm.edit_distance import code_points
+from tallygram.llm.edit_budget import length_band
+from tallygram.llm.line_table import Folded
+from tallygram.llm.signatures import Signed
 
-_GRAM = 15
-_CELLS = 8
+ALL_BANDS = range(1 << 32)
+
+_CELLS = 16
+_LONGEST_STRIDE = 4
+_SHORTEST_GRAM, _LONGEST_GRAM = 14, 24
+_WORD_BYTES = 8
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def length_band(length: int) -> int:
-    """The least length with the same three leading bits."""
-    dropped_bits = max(0, length.bit_length() - 3)
-    return length >> dropped_bits << dropped_bits
-
-
-def segment_keys(lines: Mapping[str, int], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For lines with their hashes: the keys, the hash of each key's line, and whether that is indexed under it."""
-    alike = defaultdict(list)
-    for line in lines:
-        for search in _searches(len(line), percent):
-            alike[search].append(line)
-    found = []
-    for (band, edits, own_segments), group in alike.items():
-        # Both lines of a pair must cut alike, so these follow from the band alone, which spans at most a quarter more.
-        width = 100 * band // (percent * band + 100)
-        per_cell = band * 5 // 4 * percent // 100 // _CELLS + 1
-        cells, starts, indexed = _layout(width, per_cell, edits, own_segments)
-        lengths = np.array([len(line) for line in group])[:, None]
-        places = lengths.cumsum(axis=0) - lengths + np.minimum(starts, lengths - width)
-        keys = _least_grams("".join(group), width)[places] + _mix((band * _CELLS + cells).astype(np.uint64))
-        fresh = np.ones(keys.shape, bool)
-        fresh[:, 1:] = keys[:, 1:] != keys[:, :-1]
-        runs = np.flatnonzero(fresh)
-        owners = np.repeat(np.array([lines[line] for line in group], np.int64), fresh.sum(axis=1))
-        found.append((_mix(keys.ravel()[runs]), owners, np.logical_or.reduceat(np.tile(indexed, len(group)), runs)))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _searches(length: int, percent: int) -> Iterator[tuple[int, int, int]]:
-    """Each band that can hold a close line that is no shorter, the most edits there, and this line's own segments."""
-    longest = 100 * length // (100 - percent)
-    while (band := length_band(longest)) > length:
-        yield band, longest * percent // 100, 0
-        longest = band - 1
-    yield band, longest * percent // 100, length * percent // 100 + 1
+class Cut(NamedTuple):
+    """Keys for the ``percent`` of edits, in the length ``bands``.
 
+    Segments have ``width_percent`` of the greatest possible width. Narrower ones are more than a line needs, and it
+    is indexed under those that are rarest among the lines at hand. Any choice finds all close lines.
+    """
+
+    percent: int
+    width_percent: int = 100
+    bands: range = ALL_BANDS
+
+
+class _Search(NamedTuple):
+    """A band to search, the most ``edits`` and ``segments`` of a partner there, and the line's own, if it has any."""
+
+    band: int
+    width: int
+    edits: int
+    segments: int
+    own_segments: int = 0
+    own_edits: int = 0
+
+
+def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut) -> Signed:
+    """The signatures of lines with these tags."""
+    padded = np.concatenate([lines.letters, np.zeros(_WORD_BYTES, np.uint8)])
+    # The eight letters from each place on, as one number.
+    words, starts = np.ndarray(len(lines.letters), "<u8", padded, strides=1), lines.starts()
+    lengths = defaultdict(list)
+    for length in np.unique(lines.lengths).tolist():
+        for search in _searches(length, cut):
+            if search.band in cut.bands:
+                lengths[search].append(length)
+    found = [Signed(np.zeros(0, np.uint64), tags[:0], np.zeros(0, bool))]
+    for search, alike in lengths.items():
+        group = np.flatnonzero((lines.lengths >= alike[0]) & (lines.lengths <= alike[-1]))
+        keys, indexed = _keys(words, starts[group, None], lines.lengths[group, None], search)
+        found.append(Signed(keys.ravel(), np.repeat(tags[group], keys.shape[1]), indexed.ravel()))
+    return Signed(*map(np.concatenate, zip(*found)))
+
+
+def _searches(length: int, cut: Cut) -> Iterator[_Search]:
+    """Each band that can hold a close line that is no shorter."""
+
+    def segments(of_length: int, width: int) -> int:
+        return of_length * cut.percent // 100 + 1 if cut.width_percent == 100 else of_length // width
+
+    longest = 100 * length // (100 - cut.percent)
+    while longest >= length:
+        # Both lines of a pair must cut alike, so the width follows from the band alone.
+        band = length_band(longest)
+        width = max(1, cut.width_percent * band // (cut.percent * band + 100))
+        own = (segments(length, width), length * cut.percent // 100) if band <= length else ()
+        yield _Search(band, width, longest * cut.percent // 100, segments(longest, width), *own)
+        longest = band - 1
 
-def _layout(width: int, per_cell: int, edits: int, own_segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cell and start of each substring to probe with, and whether it is one of the line's own segments.
 
-    Some segment is whole with no more edits before it than segments, and no more after it either. In a line that is
-    no longer, the edits after it must undo any shift to the right.
+def _keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, search: _Search) -> tuple[np.ndarray, np.ndarray]:
+    """A row of keys for each line, and which of them it is indexed under."""
+    stride = min(max(search.width - _SHORTEST_GRAM + 1, 1), _LONGEST_STRIDE)
+    gram = min(search.width - stride + 1, _LONGEST_GRAM)
+    cells, offsets = _layout(search, stride)
+    places = starts + np.minimum(offsets, lengths - gram)
+    keys = _mix((search.band * _CELLS + cells).astype(np.uint64))
+    for part in range(0, gram, _WORD_BYTES):
+        letters = words[part:][places]
+        letters <<= 8 * max(0, part + _WORD_BYTES - gram)
+        letters ^= keys
+        keys = _mix(letters)
+
+    chosen = np.ones((len(keys), search.own_segments), bool)
+    if search.own_segments > search.own_edits + 1:
+        _, which, counts = np.unique(keys[:, : chosen.shape[1] * stride : stride], False, True, True)
+        chosen = counts[which].reshape(chosen.shape).argsort(kind="stable").argsort() <= search.own_edits
+    indexed = np.zeros(keys.shape, bool)
+    indexed[:, : search.own_segments * stride] = np.repeat(chosen, stride, axis=1)
+    return _mix(keys), indexed
+
+
+def _layout(search: _Search, stride: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell and the place of each gram: first those of the line's own segments, then the further probes.
+
+    Some indexed segment is whole with no more edits before it than segments, and no more after it either. In a line
+    that is no longer, the edits after it must undo any shift to the right.
     """
-    first = np.arange(0, edits + 1, per_cell)
-    last = np.minimum(first + per_cell - 1, edits)
-    low, high = first * width - first, last * width + np.minimum(last, edits - last)
-    cells, starts = np.repeat(first // per_cell, high - low + 1), expand_ranges(low, high - low + 1)
-    segments, shifts = np.divmod(starts, width)
-    return cells, starts, (shifts == 0) & (segments // per_cell == cells) & (segments < own_segments)
-
-
-def _least_grams(text: str, width: int) -> np.ndarray:
-    """The least hash of a gram in each substring of ``width`` code points."""
-    hashes, size, gram = code_points(text).astype(np.uint64), 1, min(_GRAM, width)
-    while size < gram:
-        step = min(size, gram - size)
-        hashes, size = _mix(hashes[:-step]) + hashes[step:], size + step
-    while size < width:
-        step = min(size - gram + 1, width - size)
-        hashes, size = np.minimum(hashes[:-step], hashes[step:]), size + step
-    return hashes
+    band, width, edits, segments, own_segments, _ = search
+    # A band spans at most a quarter more than its least length.
+    per_cell = band * 5 // 4 // width // _CELLS + 1
+    first = np.arange(0, segments, per_cell)
+    last = np.minimum(first + per_cell, segments) - 1
+    low = -((np.minimum(first, edits) - first * width) // stride)
+    high = (last * width + np.minimum(np.minimum(last, segments - 1 - last), edits // 2) + stride - 1) // stride
+    cells, places = np.repeat(first // per_cell, high - low + 1), expand_ranges(low, high - low + 1) * stride
+    segment, shift = np.divmod(places, width)
+    further = (shift >= stride) | (segment // per_cell != cells) | (segment >= own_segments)
+    own, own_shift = np.divmod(np.arange(own_segments * stride), stride)
+    return np.concatenate([own // per_cell, cells[further]]), np.concatenate([own * width + own_shift, places[further]])
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
-    mixed = values * _SCATTER
-    mixed ^= mixed >> 29
-    return mixed
+    values *= _SCATTER
+    values ^= values >> 32
+    return values

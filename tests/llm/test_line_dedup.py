@@ -10,22 +10,29 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygram.llm import edit_join
-from tallygram.llm.edit_distance import GramFilter, within_edits, without_distant
-from tallygram.llm.edit_join import EditJoin
+from tallygram.llm import long_lines, short_lines
+from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, sketches
+from tallygram.llm.edit_budget import EditJoin
+from tallygram.llm.edit_distance import are_close, within_edits
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tallygram.llm.segment_keys import segment_keys
+from tallygram.llm.line_table import fold
+from tallygram.llm.segment_keys import Cut, segment_keys
+from tallygram.llm.signatures import pack
 from tests.builders import edit_distance, misspell, rows_of
 from tests.llm.corpus import documents, linked_groups, plain_words, sentence, with_clashing_columns
 
 
+def keys_of(line, cut):
+    return segment_keys(fold(pa.array([line])), np.zeros(1, np.int64), cut)
+
+
 def plain_dedup(texts, join):
-    def are_close(a, b):
-        limit = max(join.max_edits, max(len(a), len(b)) * join.edit_percent // 100)
-        comparable = min(len(a), len(b)) >= join.min_length and abs(len(a) - len(b)) <= limit
-        return comparable and edit_distance(a, b) <= limit
+    def are_linked(a, b):
+        longer = max(len(a), len(b))
+        limit = max(min(join.max_edits, longer * join.max_edits // join.min_length), longer * join.edit_percent // 100)
+        return abs(len(a) - len(b)) <= limit and edit_distance(a, b) <= limit
 
-    classes = linked_groups({line for text in texts for line in text.split("\n") if plain_words(line)}, are_close)
+    classes = linked_groups({line for text in texts for line in text.split("\n") if plain_words(line)}, are_linked)
     firsts, rows = {}, []
     for doc_id, text in enumerate(texts):
         kept, removed = [], []
@@ -52,7 +59,8 @@ def test_pairs_computed_side_by_side_agree_with_single_ones(limit):
     a, b = np.tril_indices(len(lines), -1)
     expected = [(one, other) for one, other in zip(a, b) if within_edits(lines[one], lines[other], limit)]
     assert 0 < len(expected) < len(a)
-    assert list(zip(*without_distant(lines, a, b, np.full(len(a), limit)))) == expected
+    close = are_close(lines, a, b, np.full(len(a), limit))
+    assert list(zip(a[close], b[close])) == expected
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 5])
@@ -61,11 +69,12 @@ def test_close_lines_always_share_a_signature_and_pass_the_filters(max_edits):
     for _ in range(1500):
         line = "".join(chance.choices("abcdefghé", k=chance.randint(join.min_length + max_edits, 140)))
         short, long = sorted([line, misspell(line, max_edits, chance)], key=len)
-        index = {(seed, short[a:b]) for seed, a, b, indexed in edit_join._even_layout(len(short), join) if indexed}
+        index = {(seed, short[a:b]) for seed, a, b, indexed in short_lines._even_layout(len(short), join) if indexed}
         assert len(index) == max_edits + 1
-        assert index & {(seed, long[a:b]) for seed, a, b, _ in edit_join._even_layout(len(long), join)}
-        survivors, _ = GramFilter([short, long], np.arange(2)).survivors(np.array([0]), np.array([1]), max_edits)
-        assert len(survivors) == 1 and within_edits(short, long, max_edits)
+        assert index & {(seed, long[a:b]) for seed, a, b, _ in short_lines._even_layout(len(long), join)}
+        folded = fold(pa.array([short, long]))
+        (changed,) = changes(sketches(folded), folded.lengths, np.array([0]), np.array([1]))
+        assert changed <= CHANGES_PER_EDIT * max_edits and within_edits(short, long, max_edits)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +105,8 @@ def test_long_lines_with_one_word_replaced_are_removed(spark):
 @pytest.mark.parametrize("session, join", [("spark", EditJoin()), ("at_scale", EditJoin(block_lines=1))])
 def test_the_longer_line_sets_the_number_of_edits(request, session, join):
     chance, texts, removed = random.Random(4), [], []
-    for length, limit in [(60, 3), (79, 3), (80, 4), (99, 4), (100, 5), (256, 12), (1030, 51), (4100, 205)]:
+    short = [(7, 0), (8, 1), (15, 1), (16, 2), (23, 2), (24, 3), (60, 3), (79, 3)]
+    for length, limit in [*short, (80, 4), (99, 4), (100, 5), (256, 12), (1030, 51), (4100, 205)]:
         for edits in (limit, limit + 1):
             for new in ("", "#"):
                 line, spots = sentence(chance, length)[:length], {at * length // edits for at in range(edits)}
@@ -107,8 +117,9 @@ def test_the_longer_line_sets_the_number_of_edits(request, session, join):
 
 
 @pytest.mark.parametrize("percent", [1, 5, 12, 25])
-def test_lines_within_the_percentage_always_share_a_key(percent):
-    chance = random.Random(percent)
+@pytest.mark.parametrize("width_percent", [100, 60, 35])
+def test_lines_within_the_percentage_always_share_a_key(percent, width_percent):
+    chance, cut = random.Random(percent), Cut(percent, width_percent)
     for _ in range(800):
         long = "".join(chance.choices("abcdefghé😀", k=chance.randint(100 // percent, chance.choice([200, 1500]))))
         edits, parts, grown = len(long) * percent // 100, list(long), 0
@@ -122,22 +133,47 @@ def test_lines_within_the_percentage_always_share_a_key(percent):
         for segment, change in zip(sorted(chance.sample(range(edits + 1), edits)), changes):
             at = segment * step + step // 2
             parts[at] = ["", "#", "#" + parts[at]][change + 1]
-        keys, _, indexed = segment_keys({long: 1}, percent)
-        assert np.isin(keys[indexed], segment_keys({"".join(parts): 2}, percent)[0]).any()
+        # A neighbour with the same start makes the line choose its last segments, where it has a choice.
+        neighbour = long[: len(long) // 2].ljust(len(long), "?")
+        keys, tags, indexed = segment_keys(fold(pa.array([long, neighbour])), np.arange(2), cut)
+        probes = keys_of("".join(parts), cut).keys
+        assert np.isin(keys[indexed & (tags == 0)], probes).any()
+        keys, _, indexed = keys_of(long, cut)
+        assert np.isin(keys[indexed], probes).any()
+
+
+def test_waves_and_crowded_buckets_lose_no_pair(at_scale, monkeypatch):
+    chance, join = random.Random(5), EditJoin(block_lines=2)
+    start = sentence(chance, 30)
+    seeds = [(start[:shared] + sentence(chance, 30))[:98] for shared in [0] * 5 + [30] * 20 + [90] * 20]
+    texts = [*seeds, *(misspell(seed, chance.randint(3, 7), chance) for seed in seeds)]
+    monkeypatch.setattr(long_lines, "_WAVE_CHARS", 1)
+    assert rows_of(deduplicate_lines(documents(at_scale, enumerate(texts)), join)) == plain_dedup(texts, join)
+
+
+def test_lines_with_a_common_start_are_not_compared_with_one_another(spark, monkeypatch):
+    chance, fetched, fetch = random.Random(6), [], long_lines.with_lines
+    start = sentence(chance, 20)[:60]
+    texts = [(start + sentence(chance, 40))[:200] for _ in range(20_000)]
+    texts += [misspell(text, 5, chance) for text in texts[:10]]
+    monkeypatch.setattr(long_lines, "with_lines", lambda *tables: fetched.append(fetch(*tables)) or fetched[0])
+    found = deduplicate_lines(documents(spark, enumerate(texts))).where("n_removed > 0")
+    assert rows_of(found.select("doc_id")) == [(doc_id,) for doc_id in range(20_000, 20_010)]
+    assert fetched[0].count() < 100
 
 
 def test_lines_of_one_template_are_cut_where_they_differ():
     chance = random.Random(2)
     lines = [f"{'x' * 200}{chance.randbytes(12).hex()}{'y' * 100}" for _ in range(16)]
-    (bounds,) = edit_join._balance(lines[0], "".join(lines), parts=4)
+    (bounds,) = short_lines._balance(lines[0], "".join(lines), parts=4)
     assert bounds[0] == 0 and all(200 < bound < 224 for bound in bounds[1:4]) and bounds[4] == 324
 
 
 def test_a_segment_that_all_lines_share_is_spread_over_the_shards():
     lines = [f"{'the same start ' * 9}{number:06}" for number in range(4000)]
-    batch = pa.record_batch({"line": lines, "hash": [number * 7919 for number in range(len(lines))]})
-    (packed,) = edit_join._sign([batch], lambda rows: edit_join._even_spans(rows, EditJoin()), shards=20)
-    sizes = [len(blob) for blob in packed["signatures"].to_pylist()]
+    batch = pa.record_batch({"line": lines, "tag": [number * 7919 for number in range(len(lines))]})
+    (signed,) = short_lines._sign([batch], lambda rows: short_lines._even_spans(rows, EditJoin()))
+    sizes = [len(blob) for blob in pack(signed, shards=20, crowd=4)["signatures"].to_pylist()]
     assert len(sizes) == 20 and max(sizes) < 1.5 * min(sizes)
 
 
