@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import LINE_START, physical_lines, tokens
+from tallygram.operators.count_min import CountMin, frequent_runs
 from tallygram.operators.joins import fits_broadcast, lookup
 from tallygram.operators.ordering import top_k
-from tallygram.workspace import materialize, measure
+from tallygram.workspace import Measured, materialize, measure
 
 SIZES = (2, 3, 4)
 
@@ -93,6 +94,7 @@ def frequent_ngrams(
     Most n-grams occur once, so summing within tasks barely shrinks their shuffle. But no n-gram is more
     frequent than any shorter one inside it. So the shortest size is counted first, and of the longer n-grams only
     those are formed that consist of its frequent ones. Each size is counted once, and no pass is ever wasted.
+    Where the frequent ones are too many to broadcast, the longer sizes are left to ``sketched_ngrams``.
     """
     places, is_frequent = _places(texts, text, start), f"occurrences >= {min_count}"
     width = min((size for size in sizes if size > 1), default=1)
@@ -101,16 +103,37 @@ def frequent_ngrams(
     if not long:
         return found
     found = materialize(found)
-    return found.union(_count(_cut(_made_of(places, found, width, long), long, start), "ngram").where(is_frequent))
+    known = _hashed(found, width)
+    if not fits_broadcast(known):
+        return found.union(sketched_ngrams(texts, text, long, min_count, start=start))
+    return found.union(_count(_cut(_made_of(places, known, width, long), long, start), "ngram").where(is_frequent))
+
+
+def sketched_ngrams(
+    texts: DataFrame,
+    text: str = "line",
+    sizes: Sequence[int] = SIZES,
+    min_count: int = MIN_OCCURRENCES,
+    *,
+    start: str | None = LINE_START,
+    sketch: CountMin = CountMin(),
+) -> DataFrame:
+    """Exactly the ``frequent_ngrams`` of two or more items, pruned by a partitioned sketch instead of a broadcast."""
+    if not sizes or min(sizes) < 2:
+        raise ValueError("sketched n-grams have at least two items")
+    return frequent_runs(texts.select(_items(text, start).alias("items")), sizes, min_count, sketch)
 
 
-def _made_of(places: DataFrame, parts: DataFrame, width: int, sizes: Sequence[int]) -> DataFrame:
-    """End the ``room`` of each place before the first run of ``width`` items that is no ``ngram`` of ``parts``.
+def _hashed(parts: DataFrame, width: int) -> Measured:
+    words = ", ".join(f"split_part(ngram, ' ', {word + 1})" for word in range(width))
+    return measure(parts.selectExpr(f"xxhash64({words}) AS part"))
 
-    This only ever saves work, so it is left undone if the hashes of the parts are too many to broadcast.
+
+def _made_of(places: DataFrame, known: Measured, width: int, sizes: Sequence[int]) -> DataFrame:
+    """End the ``room`` of each place before the first run of ``width`` items whose hash is not ``known``.
+
+    This only ever saves work, so it is left undone if the hashes are too many to broadcast.
     """
-    words = ", ".join(f"split_part(ngram, ' ', {word + 1})" for word in range(width))
-    known = measure(parts.selectExpr(f"xxhash64({words}) AS part"))
     if not fits_broadcast(known):
         return places
     offsets = range(max(sizes) - width + 1)
@@ -198,7 +221,7 @@ def top_ngrams(documents: DataFrame, by: str, k: int = 100, text: str = "text",
     lines = documents.select(key, by, F.explode(physical_lines(text)).alias("line"))
     winners = measure(_commonest(lines, by, k))
     parts = expand_ngrams(winners.rows, "ngram", [2], start=None).distinct()
-    places = _made_of(_places(lines, "line", LINE_START, [key, by]), parts, 2, SIZES)
+    places = _made_of(_places(lines, "line", LINE_START, [key, by]), _hashed(parts, 2), 2, SIZES)
     hits = lookup(_cut(places, SIZES, LINE_START, [key, by]), winners, [by, "n", "ngram"], weight="occurrences")
     return hits.groupBy(by, "n", "freq_rank", "ngram", "occurrences").agg(F.count_distinct(key).alias("doc_freq"))
 
@@ -216,7 +239,7 @@ def _commonest(lines: DataFrame, by: str, k: int) -> DataFrame:
     bigrams = measure(count_ngrams(lines, sizes=[2], by=[by]), occurrences="coalesce(sum(occurrences), 0)")
     above_floor = f"occurrences > {max(1, bigrams.totals['occurrences'] // _FLOOR_ONE_IN)}"
     common = bigrams.rows.where(above_floor)
-    places = _made_of(_places(lines, "line", LINE_START, [by]), common.select("ngram").distinct(), 2, SIZES)
+    places = _made_of(_places(lines, "line", LINE_START, [by]), _hashed(common.select("ngram").distinct(), 2), 2, SIZES)
     longer = _count(_cut(places, SIZES[1:], LINE_START, [by]), by, "n", "ngram").where(above_floor)
     found = materialize(ranked(common.union(longer)))
 
