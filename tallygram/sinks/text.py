@@ -30,7 +30,7 @@ def write_key_values(
     ordered.select(key_value_line()).write.text(path)
 
 
-def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+def read_key_values(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``key`` and ``value``, both as text, of a report whose keys hold no tab."""
     return spark.read.text(path).selectExpr(
         r"substring_index(value, '\t', 1) AS key", r"substring(value, instr(value, '\t') + 1) AS value"
