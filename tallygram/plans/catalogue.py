@@ -19,12 +19,15 @@ from tallygram.plans import (
     reports,
     search,
     steps,
+    storage,
     streams,
 )
 
 Query = Callable[..., DataFrame]
 
-MODULES = (reports, ingestion, merges, corpus, search, names, forum, streams, estimates, models, formats, steps)
+MODULES = (
+    reports, ingestion, merges, storage, corpus, search, names, forum, streams, estimates, models, formats, steps,
+)
 
 
 def all_queries() -> dict[str, Query]:
