@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygram.operators import index, linkage, search, stored_search
+from tallygram.operators import bitmaps, index, linkage, search, similar, stored_search
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
 from tallygram.sources.lines import numbered_texts
@@ -104,6 +104,21 @@ JOIN {sql.SEARCHES} ON list_has_all(terms, wanted) AND NOT list_has_any(terms, u
 """
 
 
+def bitmap_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The boolean searches, answered from a stored index of compressed bitmaps without unpacking any posting list."""
+    output = output or new_folder(spark, "bitmap-index")
+    bitmaps.write_bitmap_index(_full_titles(spark, data_dir), output)
+    return bitmaps.search_bitmaps(spark, output, _searches(spark, data_dir))
+
+
+BITMAP_SEARCH_SQL = BOOLEAN_SEARCH_SQL
+
+
+def similar_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every abstract, the five others that are nearest to it by their weighted terms."""
+    return similar.similar_documents(read_table(spark, data_dir, "abstract_lines"))
+
+
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The abstracts that hold each saved search as an exact phrase, with the first hit in context."""
     return search.phrase_search(_abstracts(spark, data_dir), _searches(spark, data_dir))
