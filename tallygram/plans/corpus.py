@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygram.functions.dates import utc_period_start
-from tallygram.operators import ngrams, phrases, term_sets, terms
+from tallygram.operators import ngrams, phrases, suffixes, term_sets, terms
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
 from tallygram.sources.tables import read_table
@@ -208,3 +208,28 @@ SELECT * FROM frequent
 WHERE phrase NOT IN (SELECT regexp_replace(phrase, ' [^ ]*$', '') FROM frequent)
   AND phrase NOT IN (SELECT regexp_replace(phrase, '^[^ ]* ', '') FROM frequent)
 """
+
+
+def recurring_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-, 3- and 4-grams that occur at least ten times in the abstracts, found without any broadcast."""
+    return ngrams.sketched_ngrams(_abstracts(spark, data_dir), min_count=10)
+
+
+RECURRING_NGRAMS_SQL = f"""
+SELECT ngram, count(*) AS occurrences FROM {sql.ngrams("abstract_lines")} GROUP BY ngram HAVING count(*) >= 10
+"""
+
+
+def _suffix_array(spark: SparkSession, data_dir: str, output: str | None) -> suffixes.SuffixArray:
+    return suffixes.write_suffix_array(_abstracts(spark, data_dir), output or new_folder(spark, "suffix-array"))
+
+
+def corpus_suffix_array(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored rank of every word suffix of the abstracts, and the tokens it shares with the suffix before it."""
+    return _suffix_array(spark, data_dir, output).suffixes.select("line_id", "position", "suffix_rank", "shared")
+
+
+def title_quotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How often the abstracts quote each distinct title word for word, counted from their stored suffix array."""
+    titles = read_table(spark, data_dir, "title_lines").selectExpr("line AS phrase")
+    return suffixes.count_phrases(_suffix_array(spark, data_dir, output), titles).toDF("title", "quotations")
