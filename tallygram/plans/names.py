@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygram.jobs.reports import PROBE_NAME
-from tallygram.operators import blocking, coauthors, matching
+from tallygram.operators import blocking, coauthors, matching, meta_blocking
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
 from tallygram.sources.lines import name_lists, name_mentions
@@ -211,3 +211,10 @@ WITH RECURSIVE links AS MATERIALIZED {sql.COAUTHORS}, total AS (SELECT count(DIS
     FROM ranks JOIN links USING (name) WHERE step < 15 GROUP BY step, coauthor)
 SELECT name, coauthors, centrality FROM ranks WHERE step = 15
 """
+
+
+def pruned_name_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The likeliest matches among the names that share a block, five per name, stored with a report on their recall."""
+    judgements, output = read_table(spark, data_dir, "name_judgements"), output or new_folder(spark, "pruned-pairs")
+    pairs, _ = meta_blocking.publish_pruned_pairs(_mentions(spark, data_dir), judgements, output)
+    return pairs
