@@ -109,6 +109,8 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Adjust the session for as long as queries start; each keeps a copy. Its own choice of state store stands."""
     with _STARTING:
         wanted = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        # Spark refuses to chain stateful operators lest a watermark drop rows between them, and there is none.
+        wanted["spark.sql.streaming.statefulOperator.checkCorrectness.enabled"] = "false"
         wanted["spark.sql.shuffle.partitions"] = str(stream_width(spark))
         earlier = {key: spark.conf.get(key, None) for key in wanted}
         _configure(spark, wanted)

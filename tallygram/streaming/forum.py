@@ -8,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.functions.dates import utc_date
 from tallygram.functions.numbers import exact_sum, parse_integer
-from tallygram.operators.joins import with_keys
 from tallygram.operators.users import ACTIVITY_COLUMNS, activity_from_totals
 from tallygram.sinks.deliveries import AppendTable, UpsertTable
 from tallygram.sources.dumps import OWNER, POST_ID, SCORE, Attribute, parse_rows
 from tallygram.sources.faults import usable
 from tallygram.sources.tables import SCHEMAS
 from tallygram.streaming.base import StreamJob, each_batch, first_arrivals, into_table
-from tallygram.workspace import materialize, measure
+from tallygram.streaming.keyed import score_changes
+from tallygram.workspace import measure
 
 
 class UserActivityStream(StreamJob):
@@ -23,6 +23,7 @@ class UserActivityStream(StreamJob):
 
     A batch turns every replaced version into a negative entry for its owner and every new one into a
     positive entry. The work on an owner is then proportional to the changes, not to all their posts.
+    Versions and totals are keyed state, so a batch writes the owners it touched and reads no table.
     """
 
     # Owner and score are read as text: a version in which they are broken still replaces the one before it.
@@ -31,51 +32,20 @@ class UserActivityStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame) -> None:
         super().__init__(spark, folder)
         self.users = users
-        version = "post_id BIGINT, line_id BIGINT, user_id BIGINT, score BIGINT"
-        activity = (
-            "user_id BIGINT, name STRING, posts BIGINT, avg_score DOUBLE, up_votes BIGINT, total_score DECIMAL(38, 0)"
-        )
-        self.versions = UpsertTable(spark, f"{folder}/versions", version, ["post_id"])
-        self.activity = UpsertTable(spark, f"{folder}/activity", activity, ["user_id"])
+        schema = "user_id BIGINT, posts BIGINT, total_score DECIMAL(38, 0)"
+        self.activity = UpsertTable(spark, f"{folder}/activity", schema, ["user_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_rows(stream, self._SCHEMA)
         numbers = {"user_id": parse_integer(F.col("owner")), "score": parse_integer(F.col("score"))}
         records = usable(parsed).withColumns(numbers).select("post_id", "line_id", "user_id", "score")
-        return {"activity": each_batch(records, self._apply), "quarantine": self._set_aside(parsed)}
-
-    def _apply(self, label: str, records: DataFrame) -> None:
-        entries = self._replace_versions(label, records).where("user_id IS NOT NULL AND score IS NOT NULL")
-        signed = entries.selectExpr("user_id", "sign AS posts", "sign * score AS total_score")
-        sums = F.expr("sum(posts) AS posts"), exact_sum("total_score").alias("total_score")
-        changes = measure(signed.groupBy("user_id").agg(*sums))
-
-        earlier = self.activity.matching(changes, before=label).select(*signed.columns)
-        totals = changes.rows.union(earlier).groupBy("user_id").agg(*sums)
-        users = with_keys(self.users, changes, ["user_id"])
-        self.activity.deliver(label, activity_from_totals(totals, users))
-
-    def _replace_versions(self, label: str, records: DataFrame) -> DataFrame:
-        """Store the newer versions, and return them with the ``sign`` 1 and those they replace with -1."""
-        latest = measure(
-            records.groupBy("post_id").agg(
-                F.expr("max(line_id) AS line_id"),
-                F.expr("max_by(user_id, line_id) AS user_id"),
-                F.expr("max_by(score, line_id) AS score"),
-            )
-        )
-        stored = materialize(self.versions.matching(latest, before=label))
-        compared = latest.rows.join(stored.selectExpr("post_id", "line_id AS stored_line"), "post_id", "left")
-        newer = compared.where("stored_line IS NULL OR line_id > stored_line").drop("stored_line")
-        self.versions.deliver(label, newer)
-
-        added = self.versions.delivery(label)
-        replaced = stored.join(added, "post_id", "left_semi")
-        return added.selectExpr("*", "1 AS sign").unionByName(replaced.selectExpr("*", "-1 AS sign"))
+        signed = score_changes(records).selectExpr("user_id", "sign", "sign * score AS score")
+        totals = signed.groupBy("user_id").agg(F.expr("sum(sign) AS posts"), exact_sum("score").alias("total_score"))
+        return {"activity": into_table(totals, self.activity), "quarantine": self._set_aside(parsed)}
 
     def result(self) -> DataFrame:
-        """The owners who have a scored post now; one whose posts were all replaced stays stored with none."""
-        return self.activity.read().where("posts > 0").select(*ACTIVITY_COLUMNS)
+        """The owners who have a scored post now, with their users. One who has none left stays stored with 0."""
+        return activity_from_totals(self.activity.read().where("posts > 0"), self.users).select(*ACTIVITY_COLUMNS)
 
 
 class DailyPostStream(StreamJob):

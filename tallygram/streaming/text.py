@@ -8,15 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygram.functions.dates import utc_date
 from tallygram.functions.text import tokens
-from tallygram.operators.index import MIN_DOCUMENTS, posting_counts
-from tallygram.operators.joins import lookup
+from tallygram.operators.index import MIN_DOCUMENTS
 from tallygram.operators.ngrams import count_ngrams
 from tallygram.operators.search import match_searches, prepare_searches
 from tallygram.operators.terms import distinct_terms
 from tallygram.sinks.deliveries import AppendTable, SumTable, UpsertTable
 from tallygram.sources.lines import numbered_texts, parse_numbered_lines
 from tallygram.streaming.base import StreamJob, each_batch, first_arrivals, into_table
-from tallygram.workspace import materialize, measure
+from tallygram.streaming.keyed import release_postings
 
 
 class DocumentFrequencyStream(StreamJob):
@@ -59,36 +58,19 @@ class SearchAlertStream(StreamJob):
 class InvertedIndexStream(StreamJob):
     """Appends a term's postings to the index once it has ``min_docs`` of them, and each later one as it comes.
 
-    The stream's state is keyed by posting, not by term, so a common term is spread over all tasks. Per
-    term only a count is kept, and the fewer than ``min_docs`` postings that had to wait.
+    What has been seen is keyed by posting, not by term, so a common term is spread over all tasks. Per term the
+    state holds only the fewer than ``min_docs`` postings that have to wait. A batch never reads the index.
     """
 
-    _POSTING = "term STRING, doc_id BIGINT"
-
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = MIN_DOCUMENTS) -> None:
         super().__init__(spark, folder)
         self.min_docs = min_docs
-        self.index = AppendTable(spark, f"{folder}/index", self._POSTING)
-        self.waiting = AppendTable(spark, f"{folder}/waiting", self._POSTING, ["term"])
-        self.counts = SumTable(spark, f"{folder}/counts", "term STRING, doc_freq BIGINT", ["term"])
+        self.index = AppendTable(spark, f"{folder}/index", "term STRING, doc_id BIGINT")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         unseen = first_arrivals(distinct_terms(numbered_texts(stream), "text", ["doc_id"]))
-        return {"index": each_batch(unseen, self._publish), "quarantine": self._set_aside(parse_numbered_lines(stream))}
-
-    def _publish(self, label: str, batch: DataFrame) -> None:
-        unseen = materialize(batch)
-        added = measure(posting_counts(unseen))
-        earlier = self.counts.matching(added, before=label).toDF("term", "earlier")
-        terms = measure(added.rows.join(earlier, "term", "left").fillna(0))
-        indexed = f"earlier + doc_freq >= {self.min_docs}"
-        sorted_out = lookup(unseen, terms, "term", weight="doc_freq")
-        crossing = terms.where(f"earlier < {self.min_docs} AND {indexed}")
-        released = self.waiting.matching(crossing, before=label)
-
-        self.index.deliver(label, sorted_out.where(indexed).select("term", "doc_id").union(released))
-        self.waiting.deliver(label, sorted_out.where(f"NOT {indexed}").select("term", "doc_id"))
-        self.counts.deliver(label, terms.rows.select("term", "doc_freq"))
+        published = into_table(release_postings(unseen, self.min_docs), self.index)
+        return {"index": published, "quarantine": self._set_aside(parse_numbered_lines(stream))}
 
     def result(self) -> DataFrame:
         return self.index.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +25,7 @@ from tallygram.streaming.text import (
     SearchAlertStream,
     WindowedNgramStream,
 )
-from tests.builders import stored_rows
+from tests.builders import line_table, stored_rows
 from tests.compare import assert_matches_definition, assert_matches_sql
 
 MALFORMED_TITLES = {"no_colon": 2, "bad_id": 9, "no_text": 2}
@@ -64,6 +65,10 @@ def feed(spark, odd_dir, tmp_path, stop_once):
     return run
 
 
+def no_table_is_read():
+    return patch.object(AppendTable, "_scan", side_effect=AssertionError("a batch has read its history"))
+
+
 def test_document_frequencies(feed, odd_dir):
     job = feed(DocumentFrequencyStream, "title_lines", stop_after="frequencies")
     assert_matches_sql(job.result(), streams.STREAM_DOCUMENT_FREQUENCY_SQL, odd_dir)
@@ -76,13 +81,23 @@ def test_search_alerts(feed, odd_dir):
     assert Counter(row.reason for row in job.quarantine().collect()) == MALFORMED_TITLES
 
 
-@pytest.mark.parametrize("stop_after", ["index", "counts"])
-def test_inverted_index(feed, odd_dir, stop_after):
-    job = feed(InvertedIndexStream, "numbered_titles", stop_after=stop_after)
+def test_inverted_index(feed, odd_dir):
+    with no_table_is_read():
+        job = feed(InvertedIndexStream, "numbered_titles", stop_after="index")
     assert_matches_sql(job.result(), streams.STREAM_INVERTED_INDEX_SQL, odd_dir)
     assert Counter(row.reason for row in job.quarantine().collect()) == MALFORMED_TITLES
     published_first = Counter(row.term for row in job.index.delivery("batch-0").collect())
-    assert min(published_first.values()) > 3 and not job.waiting.delivery("batch-0").isEmpty()
+    assert min(published_first.values()) > 3
+
+
+def test_postings_wait_across_restarts_and_are_released_together(spark, tmp_path):
+    inbox, published = str(tmp_path / "inbox"), []
+    for doc_ids in ([1, 2**59 + 1, 1], [1, 3, 4], [4, 5]):
+        line_table(spark, [f"{doc_id}: rare" for doc_id in doc_ids]).write.parquet(inbox, mode="append")
+        job = InvertedIndexStream(spark, str(tmp_path / "job"))
+        job.catch_up(read_inbox(spark, inbox, SCHEMAS["numbered_titles"]))
+        published.append(sorted(row.doc_id for row in job.index.delivery(job.index.labels()[-1]).collect()))
+    assert published == [[], [1, 3, 4, 2**59 + 1], [5]]
 
 
 def test_windowed_ngrams(feed, odd_dir):
@@ -97,9 +112,9 @@ def test_name_blocks(feed, odd_dir, stop_after):
     assert_matches_sql(job.members.read(), steps.DISTINCT_BLOCK_MEMBERS_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("stop_after", ["versions", "activity"])
-def test_user_activity(feed, odd_dir, stop_after):
-    job = feed(UserActivityStream, "post_dump", "forum_users", stop_after=stop_after)
+def test_user_activity(feed, odd_dir):
+    with no_table_is_read():
+        job = feed(UserActivityStream, "post_dump", "forum_users", stop_after="activity")
     assert_matches_sql(job.result(), streams.STREAM_USER_ACTIVITY_SQL, odd_dir)
     assert {row.reason for row in job.quarantine().collect()} == {"cut_short", "bad_number:Id", "missing:Id"}
 
