@@ -30,11 +30,13 @@ from tallygram.sinks.text import key_value_line, text_order, write_key_values, w
 from tallygram.sources import dumps
 from tallygram.sources.faults import rejected, screen
 from tallygram.sources.lines import name_mentions, parse_numbered_lines, read_lines
-from tallygram.workspace import materialize
+from tallygram.workspace import materialize, measure
 
 MANIFEST = "_MANIFEST.json"
 REJECTED = "_rejected"
 
+_HITS_PER_TASK = 1_000_000
+
 # What the standard reports look for.
 SEARCH_WORD = "The"
 PROBE_NAME = "Zoéra T. Valdrimek"
@@ -143,10 +145,15 @@ class WordSearch(_NumberedLinesJob):
 
     def compute(self, texts: DataFrame) -> DataFrame:
         hits = search.filter_by_word(texts, "text", self.word, tokenized=self.tokenized)
-        if self.files_in_order:
-            hits = materialize(hits.selectExpr("doc_id", "split", "monotonically_increasing_id() AS row"))
-            hits = hits.orderBy("split", "row")
-        return hits.select("doc_id")
+        if not self.files_in_order:
+            return materialize(hits.select("doc_id"))
+        placed = measure(hits.selectExpr("doc_id", "split", "monotonically_increasing_id() AS row"))
+        rows = placed.rows.coalesce(1) if placed.count <= _HITS_PER_TASK else placed.rows
+        return rows.orderBy("split", "row").select("doc_id")
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """The hits are stored already."""
+        return rows
 
     def write(self, rows: DataFrame, path: str) -> None:
         write_keys(rows, path, "doc_id")

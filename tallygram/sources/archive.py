@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygram.functions.arrays import long_array
 from tallygram.operators.joins import lookup
 from tallygram.operators.ordering import number_rows
 from tallygram.workspace import materialize
@@ -42,11 +45,31 @@ def restore_text_files(lines: DataFrame, path: str, *, ordered: bool = False) ->
     """Write the lines of a line table as text files, one per task, for the jobs that read such files.
 
     If ``ordered``, the new files in name order hold the archived ones in name order, each with its lines in order.
+    The text is shuffled for that only if the parts of the table are interleaved.
     """
-    if ordered:
+    pieces = []
+    if ordered and (ranks := _task_ranks(lines)):
+        pieces = ["piece"]
+        piece = F.format_string("%09d", long_array(ranks)[F.spark_partition_id()])
+        lines = lines.withColumn("piece", piece).sortWithinPartitions("piece", "file_name", "line_id")
+    elif ordered:
         lines = lines.orderBy("file_name", "line_id")
     # Readers drop a byte order mark at the start of a file, so a first line that has one gets another.
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     guard = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    lines.select(F.concat_ws("", guard, "line")).write.text(path)
+    lines.select(*pieces, F.concat_ws("", guard, "line")).write.partitionBy(*pieces).text(path)
     return path
+
+
+def _task_ranks(lines: DataFrame) -> list[int] | None:
+    """The place of each task's lines among those of all tasks, unless two tasks have lines between each other's."""
+    ranks = [0] * lines.rdd.getNumPartitions()
+    if len(ranks) > 1:
+        origin = F.struct(F.col("file_name").cast("binary"), "line_id")
+        by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.min(origin), F.max(origin))
+        spans = sorted((first, last, task) for task, first, last in by_task.collect())
+        if any(earlier[1] > later[0] for earlier, later in pairwise(spans)):
+            return None
+        for rank, (*_, task) in enumerate(spans):
+            ranks[task] = rank
+    return ranks

@@ -12,9 +12,10 @@ import pytest
 from tallygram import cli
 from tallygram.jobs import reports
 from tallygram.jobs.runner import count_report_lines, run_jobs
-from tallygram.plans.reports import word_search
+from tallygram.plans.reports import text_files, word_search
 from tallygram.sources.faults import MalformedInputError
-from tests.builders import line_rows, report_lines, rows_of, text_file, write_tables, xml_row
+from tallygram.sources.tables import LINE_SCHEMA
+from tests.builders import frame, line_rows, report_lines, rows_of, text_file, write_tables, xml_row
 
 
 @pytest.fixture
@@ -208,3 +209,15 @@ def test_the_archived_word_search_keeps_the_order_of_each_file(at_scale, tmp_pat
     word_search(at_scale, tables, str(tmp_path / "report-"))
     (report,) = tmp_path.glob("report-*")
     assert report_lines(report) == [str(row[0]) for row in sorted(lines, key=lambda row: (row[1], row[0]))]
+
+
+@pytest.mark.parametrize("interleaved", [False, True])
+def test_the_text_is_shuffled_into_order_only_if_the_parts_of_its_table_are_interleaved(spark, tmp_path, interleaved):
+    lines = sorted(line_rows(f"{line_id}: the" for line_id in range(1, 301)), key=lambda row: (row[1], row[0]))
+    parts = [lines[start::3] for start in range(3)] if interleaved else [lines[:20], lines[20:250], lines[250:]]
+    for part in parts:
+        frame(spark, part[::-1], LINE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/numbered_titles.parquet", "append")
+    text_files(spark, str(tmp_path), "numbered_titles", str(tmp_path / "restored"), ordered=True)
+    assert len(list(tmp_path.glob("restored/piece=*"))) == (0 if interleaved else 3)
+    word_search(spark, str(tmp_path), str(tmp_path / "report-"))
+    assert report_lines(*tmp_path.glob("report-*")) == [str(row[0]) for row in lines]
