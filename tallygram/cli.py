@@ -5,17 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import MISSING, fields
 from pathlib import Path
 
 from tallygram.jobs.reports import JOBS, ReportJob
 from tallygram.jobs.runner import run_jobs
+from tallygram.jobs.standing import open_history, post_standing, store_history
 from tallygram.jobs.threads import publish_threads_of_files
 from tallygram.plans.catalogue import all_queries
 from tallygram.session import build_session
+from tallygram.sinks.clustering import cluster_table
 from tallygram.sinks.publish import WriteMode
+from tallygram.sinks.text import read_key_values
+from tallygram.sinks.versions import VersionedReport
 from tallygram.sources.archive import archive_text_files
+from tallygram.sources.gzip_lines import ingest_gzip
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("table")
     archive.set_defaults(action=_archive)
 
+    for action in (_gunzip, _cluster, _store_history, _standing, _publish, _roll_back, _versions):
+        _describe_command(commands.add_parser(action.__name__[1:].replace("_", "-"), help=_summary(action)), action)
+
     query = commands.add_parser("query", help="Run a ready-made query over a folder of Parquet tables.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
@@ -75,6 +83,14 @@ def _describe_job(parser: argparse.ArgumentParser, job: type[ReportJob]) -> None
     parser.set_defaults(action=_run_job)
 
 
+def _describe_command(parser: argparse.ArgumentParser, action: Callable[..., None]) -> None:
+    """A function's parameters become positional arguments, or options if they have a default."""
+    parameters = inspect.signature(action).parameters
+    for name, parameter in parameters.items():
+        parser.add_argument(name if parameter.default is parameter.empty else f"--{name}")
+    parser.set_defaults(action=lambda options: action(**{name: getattr(options, name) for name in parameters}))
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -99,6 +115,44 @@ def _archive(options: argparse.Namespace) -> None:
     archive_text_files(build_session(), options.source).write.parquet(options.table)
 
 
+def _gunzip(source: str, table: str, index: str | None = None) -> None:
+    """Load a folder of gzip files into a table of numbered lines, with several tasks per file."""
+    ingest_gzip(build_session(), source, table, index)
+
+
+def _cluster(source: str, table: str, key: str, first_column: str, second_column: str) -> None:
+    """Rewrite a Parquet table, once per key, so that a range of either column lies in few files."""
+    cluster_table(build_session(), source, table, (first_column, second_column), key)
+
+
+def _store_history(posts: str, users: str, history: str) -> None:
+    """Store the scores of a table of posts, and a table of users, in buckets of the user id."""
+    store_history(*map(build_session().read.parquet, (posts, users)), history)
+
+
+def _standing(history: str, batch: str, result: str) -> None:
+    """Set a table of new posts against a stored history."""
+    spark = build_session()
+    post_standing(open_history(spark, history), spark.read.parquet(batch)).write.parquet(result)
+
+
+def _publish(source: str, report: str) -> None:
+    """Publish files of key and value lines as the next version of a report."""
+    spark = build_session()
+    print(VersionedReport(spark, report).publish(read_key_values(spark, source)).number)
+
+
+def _roll_back(report: str, version: str) -> None:
+    """Make the content of an earlier version of a report current again."""
+    print(VersionedReport(build_session(), report).roll_back(int(version)).number)
+
+
+def _versions(report: str) -> None:
+    """List the versions of a report with their files, the current one first."""
+    for version in VersionedReport(build_session(), report).history():
+        print(version.number, *version.parts, sep="\t")
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     stores = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
