@@ -80,7 +80,7 @@ def _is_held_out() -> Column:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block the address of every page. Spam words and junk content label it where no rule fits."""
-    labelled = label_by_content(read_corpus(spark, data_dir, "pages"))
+    labelled = label_by_content(read_corpus(spark, data_dir, "pages"), URL_RULES)
     return judge_urls(labelled, has_spam_word() | F.col("junk"), URL_RULES)
 
 

@@ -38,13 +38,14 @@ class UrlRule(NamedTuple):
         return F.concat(F.lit("."), "host").endswith(f".{self.host}") & F.col("path").startswith(self.path)
 
 
-def label_by_content(pages: DataFrame) -> DataFrame:
+def label_by_content(pages: DataFrame, rules: Sequence[UrlRule] = ()) -> DataFrame:
     """Per row: ``page_id``, ``url``, and ``junk``, whether the quality model rejects the main text of its ``html``.
 
-    That is null for a page that was not fetched, has too few words to tell, or has no id. Rows with one id are junk
-    if any of them is, and an empty table gives no rows.
+    That is null for a page that was not fetched, has too few words to tell or no id, or is labelled by one of the
+    ``rules`` anyway. Rows with one id are junk if any of them is, and an empty table gives no rows.
     """
-    verdicts = judge_quality(extract_main_text(pages).selectExpr("page_id AS doc_id", "text"))
+    unruled = pages.select("page_id", "url", "html", *_host_and_path()).where(F.isnull(_deciding_rule(rules)))
+    verdicts = judge_quality(extract_main_text(unruled).selectExpr("page_id AS doc_id", "text"))
     labels = verdicts.where(F.col("n_words") >= MIN_WORDS).groupBy(F.col("doc_id").alias("page_id"))
     return lookup(pages.select("page_id", "url"), labels.agg(F.expr("any(NOT kept) AS junk")), "page_id", "left")
 
@@ -73,13 +74,9 @@ def judge_urls(
     A null address, or one without ``://``, has an empty host and path. Null ids are passed on, repeated rows each
     count and get a row, and an empty table gives none.
     """
-    host = F.translate(F.regexp_extract(or_empty("url"), _ADDRESS, 1), ascii_uppercase, ascii_lowercase)
-    path = F.regexp_extract(or_empty("url"), _ADDRESS, 2)
-    ranked = sorted(rules, key=lambda rule: (len(rule.name()), rule.verdict), reverse=True)
-    cases = (F.when(rule.fits(), F.lit([rule.name(), rule.verdict])) for rule in ranked)
     ruled = materialize(
-        pages.select("page_id", host.alias("host"), path.alias("path"), bad.alias("bad"))
-        .withColumn("rule", F.coalesce(*cases, F.lit(None).cast("array<string>")))
+        pages.select("page_id", *_host_and_path(), bad.alias("bad"))
+        .withColumn("rule", _deciding_rule(rules))
         .withColumn("bad", F.expr("coalesce(rule[1] = 'block', bad)"))
     )
     learned = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
@@ -89,3 +86,15 @@ def judge_urls(
         .withColumns({"rule": F.col("rule")[0], "verdict": F.coalesce(F.col("rule")[1], learned)})
         .select("page_id", "host", "path", "rule", "verdict", "template", "purity")
     )
+
+
+def _host_and_path() -> list[Column]:
+    host, path = (F.regexp_extract(or_empty("url"), _ADDRESS, part) for part in (1, 2))
+    return [F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")]
+
+
+def _deciding_rule(rules: Sequence[UrlRule]) -> Column:
+    """The name and the verdict of the longest rule that fits, or null."""
+    ranked = sorted(rules, key=lambda rule: (len(rule.name()), rule.verdict), reverse=True)
+    cases = (F.when(rule.fits(), F.lit([rule.name(), rule.verdict])) for rule in ranked)
+    return F.coalesce(*cases, F.lit(None).cast("array<string>"))
