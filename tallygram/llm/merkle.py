@@ -11,9 +11,9 @@ from __future__ import annotations
 import re
 import struct
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from hashlib import blake2s
-from itertools import accumulate
+from itertools import accumulate, compress, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ PARAGRAPHS_PER_SECTION = 8
 _PARAGRAPH = re.compile(r"[^\n]+\n?|\n")
 _SENTENCE = re.compile(r"[^.!?。\n]+[.!?。]*|[.!?。]+|\n")
 # A chunk has 12 to 64 code points, and ends at the first that is one more than a multiple of eight, such as a or i.
-_CHUNK = re.compile(f".{{11,63}}?[{re.escape(''.join(map(chr, range(1, 0xD800, 8))))}]|.{{1,64}}", re.DOTALL)
+_CHUNK = re.compile(f".{{11}}[^{re.escape(''.join(map(chr, range(1, 0xD800, 8))))}]{{0,52}}.|.+", re.DOTALL)
 _STORED_NODE = f"<{DIGEST_BYTES}sII"
 _SPANS = "ARRAY<STRUCT<start: BIGINT, length: BIGINT>>"
 _COMPARISON = f"STRUCT<fingerprint: STRING, likeness: DOUBLE, removed: {_SPANS}, added: {_SPANS}>"
@@ -69,7 +69,21 @@ def merkle_tree(text: str, known: dict[str, Node] | None = None) -> Node:
 
 def _sentence(text: str) -> Node:
     chunks = _CHUNK.findall(text)
-    return _parent(b"\1", [(blake2s(b"\0" + part.encode()).digest()[:DIGEST_BYTES], len(part), ()) for part in chunks])
+    digests = [blake2s(b"\0" + chunk.encode()).digest()[:DIGEST_BYTES] for chunk in chunks]
+    leaves = tuple(zip(digests, map(len, chunks), repeat(())))
+    return blake2s(b"\1" + b"".join(digests)).digest()[:DIGEST_BYTES], len(text), leaves
+
+
+class _TreeBuilder:
+    """Builds the trees of one row after another. In a history, a row's text is a version of its neighbour as well."""
+
+    def __init__(self) -> None:
+        self._last_row: dict[str, Node] = {}
+
+    def trees(self, texts: Sequence[str]) -> list[Node]:
+        known: dict[str, Node] = {}
+        self._last_row = {text: self._last_row.get(text) or merkle_tree(text, known) for text in texts}
+        return [self._last_row[text] for text in texts]
 
 
 def _parent(level: bytes, children: list[Node]) -> Node:
@@ -80,30 +94,47 @@ def _parent(level: bytes, children: list[Node]) -> Node:
 def compare(tree: Node, other: Node) -> Comparison:
     """Descend both trees, level by level, only into the branches that the other tree lacks. Moves are not edits."""
     ours, theirs = [(0, tree)], [(0, other)]
-    for _ in ("sections", "paragraphs", "sentences", "chunks"):
+    for _ in ("sections", "paragraphs", "sentences"):
         ours, theirs = _children(_unmatched(ours, theirs)), _children(_unmatched(theirs, ours))
+    ours, theirs = _unmatched(ours, theirs), _unmatched(theirs, ours)
+    common = _leaves(ours) & _leaves(theirs)
+    ours, theirs = _opened(ours, common), _opened(theirs, common)
     removed, added = _spans(_unmatched(ours, theirs)), _spans(_unmatched(theirs, ours))
     changed = sum(length for _, length in removed + added)
     return Comparison(other[0].hex(), 1 - changed / max(1, tree[1] + other[1]), removed, added)
 
 
-def _unmatched(nodes: list[tuple[int, Node]], others: list[tuple[int, Node]]) -> Iterator[tuple[int, Node]]:
-    partners = Counter([node[0] for _, node in others])
-    for start, node in nodes:
-        if partners.get(node[0]):
-            partners[node[0]] -= 1
-        else:
-            yield start, node
+def _unmatched(nodes: list[tuple[int, Node]], others: list[tuple[int, Node]]) -> list[tuple[int, Node]]:
+    own, offered = ([node[0] for _, node in side] for side in (nodes, others))
+    if not (common := set(own).intersection(offered)):
+        return nodes
+    partners, left = Counter(filter(common.__contains__, offered)), list(nodes)
+    for at in compress(range(len(own)), map(common.__contains__, own)):
+        if partners[own[at]]:
+            partners[own[at]] -= 1
+            left[at] = None
+    return list(filter(None, left))
+
+
+def _leaves(sentences: list[tuple[int, Node]]) -> set[Node]:
+    return set().union(*[node[2] for _, node in sentences])
 
 
-def _children(nodes: Iterator[tuple[int, Node]]) -> list[tuple[int, Node]]:
+def _opened(sentences: list[tuple[int, Node]], common: set[Node]) -> list[tuple[int, Node]]:
+    """The chunks of the sentences that have a ``common`` one. The others differ as a whole, and stay as they are."""
+    if not common:
+        return sentences
+    return [part for one in sentences for part in ([one] if common.isdisjoint(one[1][2]) else _children([one]))]
+
+
+def _children(nodes: list[tuple[int, Node]]) -> list[tuple[int, Node]]:
     placed = []
     for start, (_, _, children) in nodes:
         placed += zip(accumulate([child[1] for child in children], initial=start), children)
     return placed
 
 
-def _spans(nodes: Iterator[tuple[int, Node]]) -> list[Span]:
+def _spans(nodes: list[tuple[int, Node]]) -> list[Span]:
     bounds = []
     for start, node in nodes:
         if bounds and bounds[-1] == start:
@@ -160,11 +191,11 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
 
     Null texts are empty, and two empty texts have the likeness 1. Each row gives one row; nothing is shuffled.
     """
+    builder = _TreeBuilder()
 
-    def describe(text: str, *others: str) -> tuple:
-        known: dict[str, Node] = {}
-        tree = merkle_tree(text, known)
-        return tree[0].hex(), *(compare(tree, merkle_tree(other, known)) for other in others)
+    def describe(*texts: str) -> tuple:
+        tree, *others = builder.trees(texts)
+        return tree[0].hex(), *(compare(tree, other) for other in others)
 
     texts = ["text", *versions]
     fields = ", ".join(["fingerprint STRING", *(f"`{name}` {_COMPARISON}" for name in versions)])
