@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallygram.llm import queries
 from tallygram.llm.mixing import Recipe, mix_sources, plan_mix
@@ -75,3 +77,17 @@ def test_named_weights(spark):
 
 def test_an_empty_table(spark):
     assert plan_mix(documents(spark, [])).isEmpty() and mix_sources(documents(spark, [])).isEmpty()
+
+
+def test_copies_are_those_of_a_plain_draw(spark):
+    def chained_hash(*parts):
+        return xxh64_intdigest(parts[-1], chained_hash(*parts[:-1])) if parts else 42
+
+    rows = [(doc_id, "word " * (1 + doc_id % 7), "abcd"[doc_id % 4]) for doc_id in range(400)]
+    sizes = Counter(source for _, text, source in rows for _ in plain_words(text))
+    rates, expected = {source: target / sizes[source] for source, target in plain_targets(sizes).items()}, []
+    for doc_id, text, source in rows:
+        key = struct.pack("<q", doc_id), struct.pack("<Q", chained_hash(text.encode(), bytes(4)))
+        draw = chained_hash(struct.pack("<i", Recipe().seed), *key) / 2**64
+        expected.append((doc_id, math.floor(rates[source]) + (draw < rates[source] % 1)))
+    assert rows_of(plan_mix(documents(spark, rows)).select("doc_id", "copies")) == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -80,3 +81,27 @@ def test_a_clean_corpus_loses_nothing_and_an_empty_one_gives_nothing(spark):
 def test_signals_need_no_python_and_no_shuffle(spark, data_dir):
     plan = physical_plan(text_signals(spark.read.parquet(f"{data_dir}/documents.parquet")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+
+
+def test_the_fit_over_patterns_is_that_of_plain_steps_over_all_documents():
+    chance = random.Random(7)
+    kinds = [(9, 1, 1)] * 150 + [(2, 1, 7)] * 50
+    votes = [tuple(chance.choices([1, 0, -1], odds, k=4)) for odds in kinds]
+    share, on_good, on_bad = 0.5, [0.98] * 4, [0.4] * 4
+
+    def likelihood(cast, accuracies, right):
+        return math.prod(hit if vote == right else 1 - hit for vote, hit in zip(cast, accuracies) if vote)
+
+    def accuracy(masses, rule, right, prior):
+        hits = sum(mass for mass, cast in zip(masses, votes) if cast[rule] == right)
+        return (hits + 5 * prior) / (sum(mass for mass, cast in zip(masses, votes) if cast[rule]) + 5)
+
+    for _ in range(200):
+        joint = [(share * likelihood(cast, on_good, 1), (1 - share) * likelihood(cast, on_bad, -1)) for cast in votes]
+        beliefs = [good / (good + bad) for good, bad in joint]
+        share = (sum(beliefs) + 1) / (len(votes) + 2)
+        on_good = [accuracy(beliefs, rule, 1, 0.98) for rule in range(4)]
+        on_bad = [accuracy([1 - belief for belief in beliefs], rule, -1, 0.4) for rule in range(4)]
+    model = fit_label_model(list(Counter(votes).items()), 4)
+    assert model.good_share == pytest.approx(share, abs=1e-5)
+    assert list(model.accuracies) == [pytest.approx(pair, abs=1e-5) for pair in zip(on_good, on_bad)]
