@@ -84,8 +84,9 @@ def rate_pruning(names: DataFrame, kept: DataFrame, judgements: DataFrame) -> Pr
     """A pair is true if any judgement calls it one person. The pairs before pruning follow from the block sizes."""
     keys = names.select(surname_key("name").alias("a"), prefix_key("name").alias("b"))
     # A pair that shares both blocks is counted in each, and taken off once.
-    sizes = keys.selectExpr("stack(3, a, 1, b, 1, a || ' ' || b, -1) AS (block, sign)").dropna().groupBy("block", "sign")
-    (before,) = sizes.count().selectExpr("coalesce(sum(sign * (count * (count - 1) DIV 2)), 0)").first()
+    signed = keys.selectExpr("stack(3, a, 1, b, 1, a || ' ' || b, -1) AS (block, sign)").dropna()
+    sizes = signed.groupBy("block", "sign").count()
+    (before,) = sizes.selectExpr("coalesce(sum(sign * (count * (count - 1) DIV 2)), 0)").first()
 
     a, b = trim_name("name_a"), trim_name("name_b")
     share_a_block = (surname_key(a) == surname_key(b)) | (prefix_key(a) == prefix_key(b))
