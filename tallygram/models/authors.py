@@ -50,7 +50,7 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     """
     mentions = _mentions(lines)
     spellings, forms = _forms(count_names(mentions))
-    placed = lookup(mentions, spellings, "name", weight="mentions")
+    placed = materialize(lookup(mentions, spellings, "name", weight="mentions"))
     coauthors = measure(placed.where("coauthor IS NOT NULL").select("node", "coauthor").distinct())
 
     candidates = _candidates(forms, coauthors)
