@@ -157,7 +157,7 @@ def load(stored: bytes | None) -> Node:
 
 def _read_node(nodes: Iterator[tuple[bytes, int, int]]) -> Node:
     digest, size, children = next(nodes)
-    return digest, size, [_read_node(nodes) for _ in range(children)]
+    return digest, size, tuple(_read_node(nodes) for _ in range(children))
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
