@@ -11,7 +11,7 @@ from tallygram import files, task_files
 from tallygram.sinks.versions import VersionedReport
 from tests.builders import frame, rows_of
 
-FIRST = [("﻿mark", "1")]
+FIRST = [("\ufeffmark", "1")]
 SECOND = [(f"term {number:03}", str(number)) for number in range(200)]
 
 
