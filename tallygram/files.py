@@ -66,9 +66,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
+def read_text(spark: SparkSession, path: str, *, maybe_torn: bool = False) -> str:
+    """The content of a small file.
+
+    On a local disk its checksum is a second file. With ``maybe_torn`` that is not tested, since a writer that was
+    stopped may have completed only one of the two.
+    """
     system, location = _resolve(spark, path)
+    if maybe_torn and system.getUri().getScheme() == "file":
+        system = system.getLocal(system.getConf()).getRawFileSystem()
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

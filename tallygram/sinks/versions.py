@@ -8,8 +8,6 @@ Nothing is ever renamed, copied, changed or deleted. A report has one writer at
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
@@ -20,19 +18,20 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygram import files, task_files
+from tallygram.sinks.commits import CommitLog
 from tallygram.sinks.text import key_value_line, read_key_values, text_order
 
-_ENTRY_NAME = re.compile(r"[0-9]+\.json")
-
 
 class Version(NamedTuple):
-    """A committed version: its ``number`` from 1, its ``parts`` in order, and any version that it ``restores``."""
+    """A committed version: its ``number`` from 1, its ``parts`` in order, what it ``restores``, and any ``label``."""
 
     number: int
     parts: list[str]
     restores: int | None = None
+    label: str | None = None
 
 
 class VersionedReport:
@@ -42,9 +41,14 @@ class VersionedReport:
         self.spark = spark
         self.path = files.qualified(spark, path)
 
-    def publish(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> Version:
-        """Make ``key`` and ``value`` the current version, by default in text order of the key. It may be empty."""
-        return self.commit(self.stage(rows, order))
+    def publish(self, rows: DataFrame, order: Sequence[Column | str] = (), label: str | None = None) -> Version:
+        """Make ``key`` and ``value`` the current version, by default in text order of the key. It may be empty.
+
+        A ``label`` is published once. So a job that stopped just after its commit can be run again without adding a
+        version, and without undoing a rollback that was made in between.
+        """
+        done = next((version for version in self.history() if version.label == label), None) if label else None
+        return done or self.commit(self.stage(rows, order), label=label)
 
     def stage(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> list[str]:
         """Write the parts of a report, which no reader sees before they are committed."""
@@ -52,12 +56,11 @@ class VersionedReport:
         write = partial(_write_part, root=self.path, folder=f"data/{uuid.uuid4().hex}")
         return sorted(part for (part,) in lines.mapInArrow(write, "part STRING").collect())
 
-    def commit(self, parts: list[str], restores: int | None = None) -> Version:
+    def commit(self, parts: list[str], restores: int | None = None, label: str | None = None) -> Version:
         """Make staged parts the current version."""
-        entries, current = self._entries(), self.current()
-        version = Version(current.number + 1 if current else 1, parts, restores)
-        slot = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        files.write_text(self.spark, f"{self.path}/_log/{slot:012d}.json", json.dumps(version._asdict()))
+        log = self._log()
+        version = Version(next((entry["number"] for entry in log.entries()), 0) + 1, parts, restores, label)
+        log.append(version._asdict())
         return version
 
     def roll_back(self, number: int) -> Version:
@@ -66,13 +69,7 @@ class VersionedReport:
 
     def history(self) -> Iterator[Version]:
         """The versions, newest first."""
-        for name in reversed(self._entries()):
-            with task_files.open_at(f"{self.path}/_log/{name}") as entry:
-                text = entry.read()
-            try:
-                yield Version(**json.loads(text))
-            except json.JSONDecodeError:
-                continue
+        return (Version(**entry) for entry in self._log().entries())
 
     def current(self) -> Version | None:
         """The newest version, if there is any."""
@@ -89,8 +86,19 @@ class VersionedReport:
         """``key`` and ``value``, as text, of a numbered version or of the current one."""
         return read_key_values(self.spark, [f"{self.path}/{part}" for part in self.version(number).parts])
 
-    def _entries(self) -> list[str]:
-        return list(filter(_ENTRY_NAME.fullmatch, files.list_names(self.spark, f"{self.path}/_log")))
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """``key`` and ``value`` of the lines in which two versions differ; the second is by default the current one.
+
+        ``change`` is how many more times the second has the line: 1 for a new line, -1 for one that is gone. So a key
+        whose value changed has two rows. Versions with the same files, as after a rollback, are not read.
+        """
+        old, new = self.version(since), self.version(until)
+        gone, come = (self.read(it.number).withColumn("change", F.lit(sign)) for it, sign in ((old, -1), (new, 1)))
+        lines = gone.union(come).where(F.lit(old.parts != new.parts))
+        return lines.groupBy("key", "value").agg(F.sum("change").alias("change")).where("change <> 0")
+
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_log")
 
 
 def _write_part(batches: Iterator[pa.RecordBatch], root: str, folder: str) -> Iterator[pa.RecordBatch]:
