@@ -11,7 +11,7 @@ from pathlib import Path
 
 from tallygram.jobs.reports import JOBS, ReportJob
 from tallygram.jobs.runner import run_jobs
-from tallygram.jobs.standing import open_history, post_standing, store_history
+from tallygram.jobs.standing import extend_history, open_history, post_standing, refresh_users, store_history
 from tallygram.jobs.threads import publish_threads_of_files
 from tallygram.plans.catalogue import all_queries
 from tallygram.session import build_session
@@ -52,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("table")
     archive.set_defaults(action=_archive)
 
-    for action in (_gunzip, _cluster, _store_history, _standing, _publish, _roll_back, _versions):
+    tables = _gunzip, _cluster, _store_history, _standing, _extend_history
+    for action in (*tables, _publish, _roll_back, _versions, _changes):
         _describe_command(commands.add_parser(action.__name__[1:].replace("_", "-"), help=_summary(action)), action)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of Parquet tables.")
@@ -136,10 +137,18 @@ def _standing(history: str, batch: str, result: str) -> None:
     post_standing(open_history(spark, history), spark.read.parquet(batch)).write.parquet(result)
 
 
-def _publish(source: str, report: str) -> None:
-    """Publish files of key and value lines as the next version of a report."""
+def _extend_history(history: str, batch: str, label: str, users: str | None = None) -> None:
+    """Add a table of new posts, and any new or changed users, to a stored history, once per label."""
     spark = build_session()
-    print(VersionedReport(spark, report).publish(read_key_values(spark, source)).number)
+    extended = extend_history(open_history(spark, history), spark.read.parquet(batch), label)
+    if users:
+        refresh_users(extended, spark.read.parquet(users), label)
+
+
+def _publish(source: str, report: str, label: str | None = None) -> None:
+    """Publish files of key and value lines as the next version of a report, once per label."""
+    spark = build_session()
+    print(VersionedReport(spark, report).publish(read_key_values(spark, source), label=label).number)
 
 
 def _roll_back(report: str, version: str) -> None:
@@ -153,6 +162,11 @@ def _versions(report: str) -> None:
         print(version.number, *version.parts, sep="\t")
 
 
+def _changes(report: str, since: str, result: str, until: str | None = None) -> None:
+    """Write the lines that a report has gained and lost since a version, as a table."""
+    VersionedReport(build_session(), report).changes(int(since), int(until) if until else None).write.parquet(result)
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     stores = {"output": options.output} if "output" in inspect.signature(query).parameters else {}

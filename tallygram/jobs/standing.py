@@ -1,7 +1,7 @@
 """Setting new posts against the stored history of their owners.
 
 The history and the users are stored once, in the same buckets of the user id. A batch then reads only the buckets of
-its owners, and only the batch is shuffled.
+its owners, and only the batch is shuffled. Adding the batch to the history afterwards rewrites only those buckets.
 """
 
 from __future__ import annotations
@@ -44,13 +44,31 @@ def store_history(posts: DataFrame, users: DataFrame, path: str, buckets: int |
     """
     spark = posts.sparkSession
     buckets = buckets or min(max(shuffle_width(spark), _MIN_BUCKETS), _MAX_BUCKETS)
-    chosen = one_row_per_user(users).selectExpr("user_id", "display_name AS name", "up_votes")
     with publishing(spark, path) as folder:
-        write_bucketed(_distributions(posts), f"{folder.draft}/scores", "user_id", buckets)
-        write_bucketed(chosen, f"{folder.draft}/users", "user_id", buckets)
+        write_bucketed(_distributions(_score_counts(posts)), f"{folder.draft}/scores", "user_id", buckets)
+        write_bucketed(_chosen_users(users), f"{folder.draft}/users", "user_id", buckets)
     return open_history(spark, path)
 
 
+def extend_history(history: OwnerHistory, batch: DataFrame, label: str) -> OwnerHistory:
+    """The history with a batch of new posts in it, just as if they had been stored with the others.
+
+    The earlier posts are not needed. Copies of a post count once if they come in the same batch, and a ``label`` is
+    added only once, so a load that was stopped can be run again.
+    """
+    if label in history.scores.labels:
+        return history
+    added = materialize(_score_counts(batch))
+    counts = _stored_counts(history.scores.matching(added)).unionByName(added)
+    merged = counts.groupBy("user_id", "score").agg(F.sum("count").alias("count"))
+    return history._replace(scores=history.scores.update(label, _distributions(merged)))
+
+
+def refresh_users(history: OwnerHistory, users: DataFrame, label: str) -> OwnerHistory:
+    """The history with the usable row of each of these users in place of any stored one. All others stay."""
+    return history._replace(users=history.users.update(label, _chosen_users(users)))
+
+
 def post_standing(history: OwnerHistory, batch: DataFrame) -> DataFrame:
     """Per post of a batch: its owner, their ``earlier_posts`` and ``earlier_mean``, and how many it has ``beaten``.
 
@@ -83,13 +101,28 @@ def post_standing(history: OwnerHistory, batch: DataFrame) -> DataFrame:
     )
 
 
-def _distributions(posts: DataFrame) -> DataFrame:
+def _chosen_users(users: DataFrame) -> DataFrame:
+    return one_row_per_user(users).selectExpr("user_id", "display_name AS name", "up_votes")
+
+
+def _score_counts(posts: DataFrame) -> DataFrame:
+    return scored_posts(posts).groupBy("user_id", "score").count()
+
+
+def _stored_counts(distributions: DataFrame) -> DataFrame:
+    """The ``_score_counts`` that stored rows were made from."""
+    earlier_rows = Window.partitionBy("user_id").orderBy("above")
+    started = distributions.withColumn("below", F.lag(F.element_at("at_most", -1), 1, 0).over(earlier_rows))
+    steps = "transform(scores, (score, i) -> (score AS score, at_most[i] - nvl(get(at_most, i - 1), below) AS count))"
+    return started.selectExpr("user_id", f"inline({steps})")
+
+
+def _distributions(counts: DataFrame) -> DataFrame:
     """Each owner's distinct ``scores``, with the posts that score ``at_most`` each, in rows of bounded size.
 
     A row answers for the scores ``above`` one bound and ``up_to`` another, and repeats the owner's totals.
     """
-    histogram = materialize(scored_posts(posts).groupBy("user_id", "score").count())
-    levels = number_rows(histogram, ["user_id", "score"], "count").rows
+    levels = number_rows(materialize(counts), ["user_id", "score"], "count").rows
     owners = levels.groupBy("user_id").agg(
         F.expr("min(position) AS first"),
         F.expr("min(weight_before) AS others"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygram.jobs.standing import post_standing, store_history
+from tallygram.jobs.standing import extend_history, post_standing, store_history
 from tallygram.operators import terms
 from tallygram.plans import sql
 from tallygram.sinks.clustering import cluster_table
@@ -19,6 +20,7 @@ from tallygram.workspace import new_folder
 FIRST_VERSION_UNTIL = datetime(2025, 7, 1, tzinfo=UTC)
 ABANDONED_VERSION_UNTIL = datetime(2025, 10, 1, tzinfo=UTC)
 HISTORY_UNTIL = datetime(2023, 12, 1, tzinfo=UTC)
+LOAD_STARTS = (datetime(2023, 10, 1, tzinfo=UTC), datetime(2023, 11, 1, tzinfo=UTC), HISTORY_UNTIL)
 
 
 def report_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,6 +76,39 @@ GROUP BY new.post_id, new.user_id, new.score, display_name, up_votes
 """
 
 
+def monthly_post_standing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each post compares with its owner's posts of all earlier loads, from a stored history that grows.
+
+    The ``load`` of October 2023, that of November, and the rest from December on are each set against the history and
+    then added to it.
+    """
+    posts, loaded = read_table(spark, data_dir, "forum_posts"), F.col("loaded_at")
+    users = read_table(spark, data_dir, "forum_users")
+    history = store_history(posts.where(loaded < LOAD_STARTS[0]), users, output or new_folder(spark, "owner-history"))
+    standings = []
+    for start, end in pairwise([*LOAD_STARTS, None]):
+        batch, label = posts.where((loaded >= start) & (loaded < end if end else True)), f"{start:%Y-%m}"
+        standings.append(post_standing(history, batch).withColumn("load", F.lit(label)))
+        history = extend_history(history, batch, label)
+    return reduce(DataFrame.union, standings)
+
+
+MONTHLY_POST_STANDING_SQL = f"""
+SELECT new.post_id, new.user_id, display_name AS name, up_votes, count(old.score) AS earlier_posts,
+       avg(old.score) AS earlier_mean,
+       CASE WHEN new.score IS NOT NULL THEN count(*) FILTER (old.score < new.score) END AS beaten,
+       strftime(new.start, '%Y-%m') AS "load"
+FROM (SELECT post_id, user_id, score, max(start) AS start
+      FROM {sql.POSTS}
+      JOIN (VALUES (TIMESTAMP '2023-10-01'), (TIMESTAMP '2023-11-01'), (TIMESTAMP '2023-12-01')) AS loads(start)
+        ON loaded_at >= start
+      GROUP BY post_id, user_id, score) AS new
+LEFT JOIN {sql.USERS} USING (user_id)
+LEFT JOIN {sql.SCORED_POSTS} AS old ON old.user_id = new.user_id AND old.loaded_at < new.start
+GROUP BY new.post_id, new.user_id, new.score, new.start, display_name, up_votes
+"""
+
+
 def post_file_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The file of every post, after the table is rewritten so that reads by owner and by time skip most files."""
     source, columns = f"{data_dir}/forum_posts.parquet", ("owner_user_id", "created_at")

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 
+from tallygram import cli, files
 from tallygram.jobs import standing
+from tallygram.sinks import buckets
 from tallygram.sinks.buckets import BucketedTable, write_bucketed
+from tallygram.sinks.commits import StaleCommitError
 from tallygram.sources.tables import SCHEMAS
 from tests.builders import frame, physical_plan, post, post_table, rows_of
 
@@ -57,3 +61,78 @@ def test_standing_beside_an_owner_with_thousands_of_scores(spark, tmp_path, monk
     assert rows_of(halves[0].union(halves[1])) == expected
     # The batch is counted and then dealt out. Neither stored table moves.
     assert exchanges(answers[0]) == ["Exchange"] * 2 and physical_plan(answers[0]).count("Bucketed: true") == 2
+
+
+def test_updates_equal_those_of_a_plain_list(at_scale, tmp_path):
+    chance, path = random.Random(2), str(tmp_path / "it's a table")
+    plain = [("first", key) for key in [None, *range(40), *range(10)]]
+    table = write_bucketed(frame(at_scale, plain, "note STRING, id BIGINT"), path, "id", 8)
+    opened = [(table, plain)]
+    for step, (n_rows, n_withdrawn) in enumerate([(3, 0), (0, 0), (6, 6), (0, 50), (2, 1)]):
+        rows = [(f"update {step}", chance.randrange(50)) for _ in range(n_rows)] * 2
+        withdrawn = chance.sample(range(50), n_withdrawn)
+        narrow = frame(at_scale, rows, "note STRING, id BIGINT").selectExpr("int(id) AS id", "1 AS extra", "note")
+        table = table.update(str(step), narrow, frame(at_scale, [(key,) for key in [None, *withdrawn]], "id BIGINT"))
+        plain = [row for row in plain if row[1] not in {*withdrawn, *(key for _, key in rows)}] + rows
+        opened.append((table, plain))
+    for table, plain in opened:
+        assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(plain, key=repr)
+    assert rows_of(table.matching(at_scale.range(50)).select("note", "id")) == sorted(rows)
+    with pytest.raises(ValueError, match="have no id"):
+        table.update("keyless", frame(at_scale, [("lost", None)], "note STRING, id BIGINT"))
+
+
+def test_an_update_opens_and_writes_only_its_buckets_and_moves_no_stored_row(spark, tmp_path):
+    table = write_bucketed(spark.range(1000).selectExpr("id", "0L AS value"), str(tmp_path / "t"), "id", 32)
+    change = frame(spark, [(3, 1), (2000, 1)], "id BIGINT, value BIGINT")
+    touched = table.touched_by(change)
+    before = dict(rows_of(table.read(touched)))
+    for file in tmp_path.glob("t/part-*"):
+        if int(file.name.split("_")[1][:5]) not in touched:
+            file.write_bytes(b"damage that is made up for the test")
+    with patch.object(buckets, "_write_files", wraps=buckets._write_files) as write:
+        updated = table.update("two rows", change)
+    assert dict(rows_of(updated.read(touched))) == before | {3: 1, 2000: 1}
+    assert {int(file.name.split("_")[1][:5]) for file in tmp_path.glob("t/update-*/part-*")} == set(touched)
+    stored_side = re.search(r"SortMergeJoin.*?Scan parquet", physical_plan(write.call_args.args[0]), re.DOTALL)[0]
+    assert "Exchange" not in stored_side and exchanges(updated.read().join(table.read(), "id")) == []
+
+
+def test_stopped_repeated_and_stale_updates(spark, tmp_path):
+    def values(value):
+        return spark.range(5).selectExpr("id", f"{value} AS value")
+
+    def tear(spark, path, text, write=files.write_text):
+        write(spark, path, text[:-1])
+        raise OSError("stopped for the test")
+
+    path = str(tmp_path / "t")
+    write_bucketed(values(0), path, "id", 4)
+    for stop in (OSError("stopped for the test"), tear):
+        with patch.object(files, "write_text", side_effect=stop), pytest.raises(OSError, match="stopped for the test"):
+            BucketedTable(spark, path).update("load", values(1))
+        assert rows_of(BucketedTable(spark, path).read()) == rows_of(values(0))
+    stale = BucketedTable(spark, path)
+    BucketedTable(spark, path).update("load", values(1)).update("load", values(2))
+    with pytest.raises(StaleCommitError):
+        stale.update("another load", values(3))
+    assert rows_of(BucketedTable(spark, path).read()) == rows_of(values(1))
+
+
+def test_an_extended_history_equals_one_that_was_stored_whole(spark, tmp_path):
+    chance, owners, scores = random.Random(3), [7] * 6 + [None, -1, 8, 9], [None, *range(-2000, 2000)]
+    earlier = [post(post_id, chance.choice(owners), chance.choice(scores)) for post_id in range(5000)]
+    batch = [post(5000 + at, chance.choice([7, 7, 7, 8, 10, None]), chance.choice(scores)) for at in range(3000)]
+    batch += [post(9000, 7, -(2**63)), post(9001, 7, 2**63 - 1)]
+    users, changed = [(7, "Ann", 1), (8, "Bo", 3)], [(7, "Anne", 0), (8, "", 4), (10, "New", 0)]
+    grown, new_posts, new_users = (str(tmp_path / name) for name in ("grown", "posts", "users"))
+    standing.store_history(post_table(spark, earlier), frame(spark, users, SCHEMAS["forum_users"]), grown)
+    post_table(spark, batch * 2).write.parquet(new_posts)
+    frame(spark, changed, SCHEMAS["forum_users"]).write.parquet(new_users)
+    for _ in range(2):
+        cli.main(["extend-history", grown, new_posts, "march", "--users", new_users])
+
+    everyone = frame(spark, [changed[0], users[1], changed[2]], SCHEMAS["forum_users"])
+    whole = standing.store_history(post_table(spark, earlier + batch), everyone, str(tmp_path / "whole"))
+    for found, expected in zip(standing.open_history(spark, grown), whole):
+        assert rows_of(found.read()) == rows_of(expected.read())

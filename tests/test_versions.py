@@ -7,9 +7,9 @@ from unittest.mock import patch
 import pytest
 from pyspark import TaskContext
 
-from tallygram import files, task_files
+from tallygram import cli, files, task_files
 from tallygram.sinks.versions import VersionedReport
-from tests.builders import frame, rows_of
+from tests.builders import frame, physical_plan, rows_of
 
 FIRST = [("\ufeffmark", "1")]
 SECOND = [(f"term {number:03}", str(number)) for number in range(200)]
@@ -66,3 +66,35 @@ def test_the_file_of_a_lost_task_is_in_no_version(spark, tmp_path):
     with patch.object(task_files, "create", create_and_fail_once):
         version = report.publish(table(spark, SECOND))
     assert rows_of(report.read()) == SECOND and len(list(tmp_path.rglob("part-*"))) == 2 * len(version.parts)
+
+
+def test_an_entry_that_is_torn_on_disk_is_skipped(spark, tmp_path):
+    report = VersionedReport(spark, str(tmp_path))
+    report.publish(table(spark, FIRST))
+    report.publish(table(spark, SECOND))
+    # The damage is made up for the test. The entry no longer fits the checksum beside it.
+    entry = max(tmp_path.glob("_log/*.json"))
+    entry.write_bytes(entry.read_bytes()[:20])
+    assert rows_of(report.read()) == FIRST and report.publish(table(spark, SECOND)).number == 2
+
+
+def test_a_label_is_published_once_and_undoes_no_rollback(spark, tmp_path):
+    report = VersionedReport(spark, str(tmp_path))
+    report.publish(table(spark, FIRST))
+    second = report.publish(table(spark, SECOND), label="july")
+    report.roll_back(1)
+    assert report.publish(table(spark, SECOND), label="july") == second and report.current().number == 3
+
+
+def test_the_changes_between_two_versions(spark, tmp_path):
+    report = VersionedReport(spark, str(tmp_path / "report"))
+    report.publish(table(spark, [("same", "1"), ("gone", "1"), ("changed", "1"), ("repeated", "1")]))
+    report.publish(table(spark, [("same", "1"), ("new", "1"), ("changed", "2"), *[("repeated", "1")] * 3]))
+    cli.main(["changes", report.path, "1", str(tmp_path / "changes")])
+    expected = [("changed", "1", -1), ("changed", "2", 1), ("gone", "1", -1), ("new", "1", 1), ("repeated", "1", 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "changes"))) == expected
+    report.roll_back(1)
+    assert rows_of(report.changes(2)) == [(key, value, -change) for key, value, change in expected]
+    assert report.changes(1).isEmpty() and "Scan text" not in physical_plan(report.changes(1))
+    report.publish(table(spark, []))
+    assert [row.change for row in report.changes(3, 4).collect()] == [-1] * 4
