@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import ClassVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +72,9 @@ class ReportJob(ABC):
             inputs = self.read(spark)
             fallible = [rows for rows in inputs if "fault" in rows.columns]
             usable = [screen(rows, strict=self.strict) if rows in fallible else rows for rows in inputs]
-            rows = self.hold(self.compute(*usable))
-            self.write(rows, folder.draft)
-            if fallible and not self.strict:
-                reduce(DataFrame.union, map(rejected, fallible)).write.parquet(f"{folder.draft}/{REJECTED}")
+            with _quarantining([] if self.strict else fallible, folder.draft):
+                rows = self.hold(self.compute(*usable))
+                self.write(rows, folder.draft)
             files.write_text(spark, f"{folder.draft}/{MANIFEST}", self.manifest())
         return Report(folder.path, rows, folder.retired)
 
@@ -97,6 +99,20 @@ class ReportJob(ABC):
         """Print the rows as text files."""
 
 
+@contextmanager
+def _quarantining(inputs: Sequence[DataFrame], draft: str) -> Iterator[None]:
+    """Write the malformed lines while the block writes the ``draft``, on the cores that it leaves idle."""
+    if not inputs:
+        yield
+        return
+    lines, beside = reduce(DataFrame.union, map(rejected, inputs)), draft + REJECTED
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(inheritable_thread_target(lines.sparkSession)(lines.write.parquet), beside)
+        yield
+    writing.result()
+    files.rename(lines.sparkSession, beside, f"{draft}/{REJECTED}")
+
+
 @dataclass(frozen=True)
 class DocumentFrequency(ReportJob):
     """In how many lines each term occurs or, without ``per_record``, how often."""

@@ -47,8 +47,10 @@ def restore_text_files(lines: DataFrame, path: str, *, ordered: bool = False) ->
     If ``ordered``, the new files in name order hold the archived ones in name order, each with its lines in order.
     The text is shuffled for that only if the parts of the table are interleaved.
     """
-    pieces = []
-    if ordered and (ranks := _task_ranks(lines)):
+    pieces, ranks = [], _task_ranks(lines) if ordered else None
+    if ranks == [0]:
+        lines = lines.sortWithinPartitions("file_name", "line_id")
+    elif ranks:
         pieces = ["piece"]
         piece = F.format_string("%09d", long_array(ranks)[F.spark_partition_id()])
         lines = lines.withColumn("piece", piece).sortWithinPartitions("piece", "file_name", "line_id")
