@@ -21,10 +21,15 @@ _CHECKED_FIELDS = REQUIRED_FIELDS | {"content-type", "warc-block-digest", "warc-
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
+_TEXT_END = re.compile(b"\0|" + re.escape(GZIP_MAGIC))
 _LONGEST_START = len(b"WARC/1.1\r\n")
 _INFLATED_AT_ONCE = 1 << 14
 _READ_AT_ONCE = 8 << 20
 
+# The fixed part of a gzip header, and the flags of its optional fields (RFC 1952).
+_FIXED_HEADER_BYTES = 10
+_HAS_EXTRA, _HAS_NAME, _HAS_COMMENT = 4, 8, 16
+
 
 class Record(NamedTuple):
     """A sound record and the bytes of the archive that hold it. Field names are in lower case."""
@@ -135,7 +140,26 @@ def _read_at(window: _Window, max_bytes: int, inflate: bool) -> tuple[Iterator[R
     return iter([record]), record.length
 
 
+def _check_member_header(archive: bytes, start: int) -> None:
+    """A name or comment is text, so one that runs into a gzip signature was cut short.
+
+    zlib would read on to the next zero byte from each signature in turn, which takes quadratic time.
+    """
+    position = start + _FIXED_HEADER_BYTES
+    if position > len(archive):
+        raise _Truncation("truncated member")
+    flags = archive[start + len(GZIP_MAGIC)]
+    if flags & _HAS_EXTRA:
+        position += 2 + int.from_bytes(archive[position : position + 2], "little")
+    for flag in (_HAS_NAME, _HAS_COMMENT):
+        if flags & flag and (end := _TEXT_END.search(archive, position)):
+            if end[0] == GZIP_MAGIC:
+                raise _Damage("corrupt member")
+            position = end.end()
+
+
 def _inflate(archive: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+    _check_member_header(archive, start)
     inflater, parts, size, position = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
         chunk = archive[position : position + _INFLATED_AT_ONCE]

@@ -92,6 +92,20 @@ def test_ten_megabytes_of_version_lines_in_a_header_are_passed_in_seconds(line,
     assert time.monotonic() - began < 30
 
 
+@pytest.mark.parametrize("flags", [b"", b"\x08", b"\x10"], ids=["all fields", "name", "comment"])
+def test_a_megabyte_of_gzip_signatures_is_passed_in_seconds(flags):
+    damage, began = (warc_records.GZIP_MAGIC + flags) * 300_000, time.monotonic()
+    gap, *records = salvage(BytesIO(damage + MEMBERS[1] + PLAIN[2]))
+    assert gap[:2] == (0, len(damage)) and [record.payload for record in records] == PAYLOADS[1:3]
+    assert time.monotonic() - began < 30
+
+
+def test_a_member_with_all_optional_fields_is_sound():
+    fields = b"\x07\0ab\x03\0" + warc_records.GZIP_MAGIC + b"a name\0a comment\0"
+    member = warc_records.GZIP_MAGIC + b"\x1c" + MEMBERS[0][4:10] + fields + MEMBERS[0][10:]
+    assert [record.payload for record in salvage(BytesIO(member + MEMBERS[1]))] == PAYLOADS[:2]
+
+
 def test_the_sample_pages_come_back_as_a_plain_count_says(spark, data_dir):
     firsts, expected = {}, []
     for page_id, html in sorted((row["page_id"], row["html"] or "") for row in stored_rows(data_dir, "pages")):
