@@ -6,15 +6,17 @@ utilities of the whole corpus. Nothing but the text enters a score.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygram import files
 from tallygram.llm.batches import map_texts
 from tallygram.llm.bradley_terry import fit_utilities, preferences_from_labels
 from tallygram.llm.documents import decodable
@@ -49,6 +51,18 @@ class QualityRanker:
         """
         return _scores(describe_texts(docs), self)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the ranker to a new JSON file, so that later crawls are held to the same border."""
+        files.write_text(spark, path, json.dumps({"weights": dict(self.weights), "border": self.border}, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityRanker:
+        """A saved ranker. One that was fitted to other features is refused."""
+        ranker = cls(**json.loads(files.read_text(spark, path)))
+        if unmatched := ranker.weights.keys() ^ set(FEATURES):
+            raise ValueError(f"{path} was fitted to other features: {sorted(unmatched)}")
+        return ranker
+
 
 class Ranking(NamedTuple):
     """A ``ranker``, the ``reject_share`` that set its border, and its ``scores`` of the corpus it was made for."""

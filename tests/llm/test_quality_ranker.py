@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygram.llm.bradley_terry import fit_utilities, preferences_from_labels
-from tallygram.llm.quality_ranker import rank_by_labels, rank_by_preferences
+from tallygram.llm.quality_ranker import QualityRanker, rank_by_labels, rank_by_preferences
 from tallygram.llm.queries import quality_scores
 from tallygram.llm.text_features import FEATURES, Describer
 from tests.builders import frame, rows_of, stored_rows
@@ -99,3 +99,14 @@ def test_without_a_pair_all_documents_tie(spark, labels, predicted):
 
 def test_an_empty_table(spark):
     assert rank_by_labels(documents(spark, []), frame(spark, [(1, 1), (2, 0)], LABELS)).scores.isEmpty()
+
+
+def test_a_saved_ranker_scores_alike_and_one_of_other_features_is_refused(spark, tmp_path):
+    chance, path, other = random.Random(1), str(tmp_path / "ranker.json"), str(tmp_path / "other.json")
+    ranker = QualityRanker({name: chance.gauss() for name in FEATURES}, border=0.25)
+    ranker.save(spark, path)
+    docs = documents(spark, [(1, prose(chance, 2)), (2, ""), (3, None)])
+    assert rows_of(QualityRanker.load(spark, path).score(docs)) == rows_of(ranker.score(docs))
+    QualityRanker({**ranker.weights, "colour": 1.0}).save(spark, other)
+    with pytest.raises(ValueError, match="colour"):
+        QualityRanker.load(spark, other)
