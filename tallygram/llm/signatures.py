@@ -19,7 +19,8 @@ from tallygram.operators.joins import shuffle_width
 
 _INDEXED, _CROWDED, _FLAG_BITS = 1, 2, 2
 _SIGNATURE = np.dtype([("word", "<u4"), ("tag", "<i8")])
-_LOW_HALF = (1 << 32) - 1
+_DIGIT_BITS = 16
+_SIEVE_BITS = 19
 _PER_SHARD = 250_000
 _SHARDS_PER_TASK = 2
 
@@ -75,7 +76,7 @@ def pack(signed: Signed, shards: int, crowd: int) -> pa.RecordBatch:
         scattered[firsts] = False
         homes[scattered] = tags[scattered] % shards
         sizes = np.bincount(homes)
-    order, used = _order(homes), np.flatnonzero(sizes)
+    order, used = _by_shard(homes, shards), np.flatnonzero(sizes)
     packed = np.empty(len(keys), _SIGNATURE)
     packed["word"], packed["tag"] = words.take(order), tags.take(order)
     offsets = np.r_[0, np.cumsum(sizes[used]) * _SIGNATURE.itemsize].astype(np.int32)
@@ -83,23 +84,30 @@ def pack(signed: Signed, shards: int, crowd: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": used, "signatures": values})
 
 
-def _order(values: np.ndarray) -> np.ndarray:
-    """A stable argsort of 32-bit values. Sorting each with its place, as one number, is several times faster."""
-    both = values.astype(np.uint64)
-    both <<= 32
-    both |= np.arange(len(values), dtype=np.uint32)
-    both.sort()
-    both &= _LOW_HALF
-    return both.view(np.int64)
+def _by_shard(homes: np.ndarray, shards: int) -> np.ndarray:
+    """A stable argsort. NumPy sorts 16-bit numbers by counting, so wider ones are sorted a digit at a time."""
+    order = homes.astype(np.uint16).argsort(kind="stable")
+    for done in range(_DIGIT_BITS, (shards - 1).bit_length(), _DIGIT_BITS):
+        order = order[(homes >> done).astype(np.uint16)[order].argsort(kind="stable")]
+    return order
+
+
+def _maybe_shared(words: np.ndarray) -> np.ndarray:
+    """The places of all words whose key is crowded, or is repeated and indexed, and of a few others."""
+    ordered = np.sort(words)
+    # The flags are the lowest bits, so an indexed word follows the probes for its key.
+    wanted = np.r_[False, ordered[1:] ^ ordered[:-1] < 1 << _FLAG_BITS] & (ordered & _INDEXED > 0)
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[ordered[wanted | (ordered & _CROWDED > 0)] >> 32 - _SIEVE_BITS] = True
+    return np.flatnonzero(sieve.take(words >> 32 - _SIEVE_BITS))
 
 
 def _keep_shared(shard: pa.Table, settings: EditJoin) -> pa.Table:
     signatures = np.frombuffer(b"".join(shard["signatures"].to_pylist()), _SIGNATURE)
-    order = _order(signatures["word"])
-    words = signatures["word"].take(order)
-    same = words[1:] ^ words[:-1] < 1 << _FLAG_BITS
-    repeated = np.flatnonzero(np.r_[True, same] | np.r_[same, True] | (words & _CROWDED > 0))
-    words, tags = words[repeated].astype(np.int64), signatures["tag"][order[repeated]]
+    places = _maybe_shared(signatures["word"].copy())
+    # Where no key is shared, any one signature gives the empty table.
+    signatures = signatures[places] if len(places) else signatures[:1]
+    words, tags = signatures["word"].astype(np.int64), signatures["tag"]
     by_length = np.lexsort([tags, words >> _FLAG_BITS])
     words, tags = words[by_length], tags[by_length]
     keys, lengths = words >> _FLAG_BITS, tags >> HASH_BITS

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tallygram.llm.edit_distance import are_close, within_edits
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
 from tallygram.llm.line_table import fold
 from tallygram.llm.segment_keys import Cut, segment_keys
-from tallygram.llm.signatures import pack
+from tallygram.llm.signatures import Signed, pack
 from tests.builders import edit_distance, misspell, rows_of
 from tests.llm.corpus import documents, linked_groups, plain_words, sentence, with_clashing_columns
 
@@ -177,6 +178,14 @@ def test_a_segment_that_all_lines_share_is_spread_over_the_shards():
     assert len(sizes) == 20 and max(sizes) < 1.5 * min(sizes)
 
 
+@pytest.mark.parametrize("shards", [7, 200_000])
+def test_signatures_reach_the_shard_of_their_key(shards):
+    keys = np.random.default_rng(1).integers(0, 2**64, 3000, np.uint64)
+    packed = pack(Signed(keys, np.arange(len(keys)), np.ones(len(keys), bool)), shards, crowd=1000).to_pylist()
+    homes = {tag: row["shard"] for row in packed for _, tag in struct.iter_unpack("<Iq", row["signatures"])}
+    assert homes == {tag: (key >> 32) * shards >> 32 for tag, key in enumerate(keys.tolist())}
+
+
 def test_odd_rows(spark):
     long = " ".join(sentence(random.Random(seed)) for seed in range(4000))
     edited = f"!{long[:150_000]}{long[150_001:]}?"
