@@ -27,6 +27,18 @@ def text_slices(
                 yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches put together until they reach ``n_bytes`` or ``n_rows``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= n_bytes or sum(map(len, held)) >= n_rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_texts(rows: DataFrame, function: Callable[..., tuple], texts: Sequence[str], fields: str) -> DataFrame:
     """Replace the columns ``texts`` by the ``fields`` that ``function`` returns for their values in each row."""
     kept = [field for field in rows.schema if field.name not in texts]

@@ -15,25 +15,30 @@ SKETCH_BYTES = 128
 CHANGES_PER_EDIT = 4
 
 _PAIRS_AT_ONCE = 200_000
-_SKETCHES_AT_ONCE = 4096
+_BYTES_AT_ONCE = 1 << 18
 _SCATTER = np.uint16(40503)
 
 
-def sketches(lines: Folded) -> np.ndarray:
-    """Each line's counts of letter pairs, by hash. Counts that share a bin or wrap around only look more alike."""
+def sketches(lines: Folded, width: int = SKETCH_BYTES) -> np.ndarray:
+    """Each line's counts of letter pairs, by hash. Counts that share a bin or wrap around only look more alike.
+
+    The ``width``, in bins, is a power of two.
+    """
     following = np.roll(lines.letters, -1).astype(np.uint16)
     following[np.cumsum(lines.lengths) - 1] = 0
-    bins = (following * 251 + lines.letters) * _SCATTER // ((1 << 16) // SKETCH_BYTES)
-    slots = np.repeat(np.arange(len(lines.lengths)) * SKETCH_BYTES, lines.lengths)
+    bins = (following * 251 + lines.letters) * _SCATTER >> 17 - width.bit_length()
+    slots = np.repeat(np.arange(len(lines.lengths)) * width, lines.lengths)
     slots += bins
-    return np.bincount(slots, minlength=len(lines.lengths) * SKETCH_BYTES).astype(np.int8).reshape(-1, SKETCH_BYTES)
+    counts = np.zeros(len(lines.lengths) * width, np.int8)
+    np.add.at(counts, slots, np.int8(1))
+    return counts.reshape(-1, width)
 
 
 def changes(counts: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """By how much the sketches and the lengths of each pair of indexes differ."""
-    changed = np.empty(len(a), np.uint16)
-    for start in range(0, len(a), _SKETCHES_AT_ONCE):
-        some = slice(start, start + _SKETCHES_AT_ONCE)
+    changed, at_once = np.empty(len(a), np.uint16), _BYTES_AT_ONCE // counts.shape[1]
+    for start in range(0, len(a), at_once):
+        some = slice(start, start + at_once)
         gaps = np.abs(counts.take(a[some], axis=0) - counts.take(b[some], axis=0))
         changed[some] = gaps.view(np.uint8).sum(axis=1, dtype=np.uint16)
     return changed + np.abs(lengths[a] - lengths[b])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.llm.batches import text_slices, whole_groups
+from tallygram.llm.batches import gathered, text_slices, whole_groups
 from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, like_lengths, sketches
 from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.edit_distance import are_close
@@ -32,7 +32,13 @@ from tallygram.operators.joins import lookup, shuffle_width
 _TILE = ["key", "low", "high"]
 
 # Each line tries its likeliest partner, then a few more, then all. Among near copies, the first connects the rest.
-_TURNS = ((0, 1), (1, 4), (4, np.inf))
+_TURNS = ((0, 1), (1, 16), (16, np.inf))
+
+# A column of the band costs nearly as much for fifty pairs as for a thousand, so many tiles are verified together.
+_BYTES_AT_ONCE, _ROWS_AT_ONCE, _PAIRS_AT_ONCE = 24 << 20, 60_000, 200_000
+
+# These sketches are not shuffled, so they can be wide enough for few changes to cancel out.
+_SKETCH_WIDTH = 512
 
 
 def line_id(line: str = "line") -> Column:
@@ -68,30 +74,38 @@ def link_lines(lines: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
 
 def _verify(batches: Iterator[pa.RecordBatch], settings: EditJoin) -> Iterator[pa.RecordBatch]:
     """An edge from each line to the first that close pairs connect it with. A tile's lines come sorted by length."""
-    for rows, bounds in whole_groups(text_slices(batches, ["line"]), _TILE):
-        distinct = rows["line"].dictionary_encode()
-        lines, nodes = distinct.dictionary.to_pylist(), distinct.indices.to_numpy().astype(np.int64)
-        firsts, counts = np.unique(nodes, return_index=True)[1], sketches(fold(distinct.dictionary))
-        side, indexed, lengths = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed", "length"))
-        one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
-        sizes, limits, roots = lengths[firsts], settings.edits(lengths[firsts]), np.arange(len(lines))
-        for a, b in like_lengths(lengths, limits[nodes], bounds):
-            due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b])
-            due &= roots[nodes[a]] != roots[nodes[b]]
-            a, b = nodes[a[due]], nodes[b[due]]
-            a, b = _likeliest_first(a, b, changes(counts, sizes, a, b), limits)
-            choice = np.arange(len(a)) - np.searchsorted(a, a)
-            for first, stop in _TURNS:
-                turn = np.flatnonzero((choice >= first) & (choice < stop) & (roots[a] != roots[b]))
-                close = turn[are_close(lines, a[turn], b[turn], limits[a[turn]])]
-                roots = unite(roots, a[close], b[close])
-        linked = np.flatnonzero(roots != np.arange(len(lines)))
-        yield pa.record_batch([rows["id"].take(firsts[ends]) for ends in (linked, roots[linked])], names=["a", "b"])
-
-
-def _likeliest_first(a: np.ndarray, b: np.ndarray, changed: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs that their sketches allow, by ``a`` and then by how little those differ."""
-    possible = np.flatnonzero(changed <= CHANGES_PER_EDIT * limits[a])
-    possible = possible[np.unique(a[possible] * len(limits) + b[possible], return_index=True)[1]]
-    order = possible[np.argsort(a[possible] << 32 | changed[possible], kind="stable")]
-    return a[order], b[order]
+    for rows, bounds in whole_groups(gathered(text_slices(batches, ["line"]), _BYTES_AT_ONCE, _ROWS_AT_ONCE), _TILE):
+        yield _link_tiles(rows, bounds, settings)
+
+
+def _link_tiles(rows: pa.RecordBatch, bounds: np.ndarray, settings: EditJoin) -> pa.RecordBatch:
+    nodes = rows["id"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    distinct = rows.take(np.unique(nodes, return_index=True)[1])
+    counts = np.concatenate([sketches(fold(some["line"]), _SKETCH_WIDTH) for some in text_slices([distinct], ["line"])])
+    side, indexed, lengths = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed", "length"))
+    one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
+    lines, sizes = distinct["line"].to_pylist(), distinct["length"].to_numpy()
+    limits, roots, waiting = settings.edits(sizes), np.arange(len(lines)), np.zeros((3, 0), np.int64)
+    for a, b in like_lengths(lengths, limits[nodes], bounds):
+        due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b])
+        due &= roots[nodes[a]] != roots[nodes[b]]
+        a, b = nodes[a[due]], nodes[b[due]]
+        changed = changes(counts, sizes, a, b)
+        waiting = np.hstack([waiting, np.stack([a, b, changed])[:, changed <= CHANGES_PER_EDIT * limits[a]]])
+        if waiting.shape[1] >= _PAIRS_AT_ONCE:
+            roots, waiting = _unite_close(lines, limits, roots, waiting), waiting[:, :0]
+    roots = _unite_close(lines, limits, roots, waiting)
+    linked = np.flatnonzero(roots != np.arange(len(lines)))
+    return pa.record_batch([distinct["id"].take(ends) for ends in (linked, roots[linked])], names=["a", "b"])
+
+
+def _unite_close(lines: list[str], limits: np.ndarray, roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The roots once the close ones are linked. A column of ``pairs`` is two lines and their ``changes``."""
+    pairs = pairs[:, np.unique(pairs[0] * len(lines) + pairs[1], return_index=True)[1]]
+    a, b, _ = pairs[:, np.argsort(pairs[0] << 32 | pairs[2], kind="stable")]
+    choice = np.arange(len(a)) - np.searchsorted(a, a)
+    for first, stop in _TURNS:
+        turn = np.flatnonzero((choice >= first) & (choice < stop) & (roots[a] != roots[b]))
+        close = turn[are_close(lines, a[turn], b[turn], limits[a[turn]])]
+        roots = unite(roots, a[close], b[close])
+    return roots
