@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygram.llm.near_words import Cells, near_word_pairs
@@ -36,11 +36,15 @@ def letter_runs(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have none, and repeated rows each give theirs.
     """
-    # ``lower`` is much faster, and does the same to a run without other capitals.
-    lowered = F.when(F.octet_length("run") == F.length("run"), F.lower("run"))
     runs = docs.select("doc_id", F.explode_outer(F.regexp_extract_all("text", F.lit(LETTER_RUN), 0)).alias("run"))
-    word = lowered.otherwise(F.translate("run", ascii_uppercase, ascii_lowercase))
-    return runs.where("run IS NOT NULL").select("doc_id", word.alias("word"))
+    return runs.where("run IS NOT NULL").select("doc_id", word_of("run").alias("word"))
+
+
+def word_of(run: str) -> Column:
+    """A run of letters with A to Z in lower case."""
+    # ``lower`` is much faster, and does the same to a run without other capitals.
+    lowered = F.when(F.octet_length(run) == F.length(run), F.lower(run))
+    return lowered.otherwise(F.translate(run, ascii_uppercase, ascii_lowercase))
 
 
 def group_spellings(occurrences: DataFrame, settings: Spellings = Spellings()) -> DataFrame:
