@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from io import BufferedReader
@@ -11,6 +12,10 @@ from tallygram import task_files
 
 MAGIC = b"\x1f\x8b\x08"
 
+# A header's name runs to the next zero byte, so trying each signature in a run without one would take quadratic time.
+# Only the last is tried, if that byte is near. A true member that this passes over is found from the one before it.
+_LIKELY_START = re.compile(rb"%s(?:(?!%s)[^\0])*+\0" % (MAGIC, MAGIC))
+
 _BUFFER_BYTES = 1 << 20
 _READ_BYTES = 32 << 10
 _TEXT_BYTES = 1 << 20
@@ -72,8 +77,8 @@ class GzipFile(BufferedReader):
     def _find_magic(self, low: int, high: int) -> int:
         for start in range(low, high, _READ_BYTES):
             self.seek(start)
-            if (at := self.read(_READ_BYTES + len(MAGIC) - 1).find(MAGIC)) >= 0:
-                return start + at
+            if found := _LIKELY_START.search(self.read(2 * _READ_BYTES)):
+                return start + found.start()
         return high
 
     def _inflate(self) -> Iterator[bytes]:

@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 
 from tallygram import cli
 from tallygram.sources import gzip_lines
+from tallygram.sources.gzip_members import MAGIC, GzipFile
 from tests.builders import rows_of
 
 CHANCE = random.Random(1)
@@ -23,6 +24,10 @@ def members(text, size, level=1):
     return [gzip.compress(text[start : start + size], level) for start in range(0, len(text), size)]
 
 
+def with_text_flag(member):
+    return MAGIC + b"\1" + member[4:]
+
+
 def read_whole(folder):
     rows = []
     for path in sorted(folder.iterdir()):
@@ -47,6 +52,7 @@ def delivery(tmp_path):
         "bytes.gz": members(TEXT[:200], 1),
         "nested.gz": members(TEXT[:3000] + decoy + TEXT[:3000], 9000, level=0),
         "long line.gz": members(b"x" * 3_000_000 + b"\n" + CHANCE.randbytes(9000).hex().encode(), 2_000_000),
+        "signed.gz": [part[:4] + MAGIC + part[7:] for part in map(with_text_flag, members(TEXT, 701))],
         "no text.gz": [gzip.compress(b"")],
         "no bytes.gz": [],
     }
@@ -94,3 +100,12 @@ def test_damage_fails_the_job_and_names_its_file(spark, tmp_path, damage):
 def test_an_empty_folder(spark, tmp_path):
     (tmp_path / "delivery").mkdir()
     assert gzip_lines.ingest_gzip(spark, str(tmp_path / "delivery"), str(tmp_path / "lines")).isEmpty()
+
+
+def test_a_run_of_signatures_is_not_inflated_from_each_of_them(tmp_path):
+    # Each of these headers announces a name, which never ends.
+    run, member = (MAGIC + b"\x08") * 250_000, gzip.compress(TEXT)
+    (path := tmp_path / "signatures.gz").write_bytes(run + member)
+    with GzipFile(f"file:{path}") as file, patch.object(file, "stretch", wraps=file.stretch) as tried:
+        found = list(file.stretches_within(0, len(run + member)))
+    assert [stretch.member_starts for stretch in found] == [[len(run)]] and tried.call_count < 3
