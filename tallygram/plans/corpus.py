@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygram.functions.dates import utc_period_start
-from tallygram.operators import ngrams, phrases, suffixes, term_sets, terms
+from tallygram.operators import ngrams, phrases, suffix_ngrams, suffixes, term_sets, terms
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
 from tallygram.sources.tables import read_table
@@ -233,3 +233,22 @@ def title_quotations(spark: SparkSession, data_dir: str, output: str | None = No
     """How often the abstracts quote each distinct title word for word, counted from their stored suffix array."""
     titles = read_table(spark, data_dir, "title_lines").selectExpr("line AS phrase")
     return suffixes.count_phrases(_suffix_array(spark, data_dir, output), titles).toDF("title", "quotations")
+
+
+def long_frequent_ngrams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The runs of 5, 10, 20 and 40 words that occur three times or more in the abstracts, from their suffix array."""
+    return suffix_ngrams.repeated_ngrams(_suffix_array(spark, data_dir, output), (5, 10, 20, 40), min_count=3)
+
+
+LONG_FREQUENT_NGRAMS_SQL = f"""
+SELECT n, array_to_string(ahead[1:n], ' ') AS ngram, count(*) AS occurrences
+FROM (SELECT list(term) OVER (PARTITION BY line_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 39 FOLLOWING) AS ahead
+      FROM {sql.ABSTRACT_TOKENS})
+JOIN (VALUES (5::BIGINT), (10), (20), (40)) AS sizes(n) ON len(ahead) >= n
+GROUP BY n, ngram HAVING count(*) >= 3
+"""
+
+
+def ngram_variety(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """For every length, how many n-grams the abstracts hold and how many differ, to size count tables exactly."""
+    return suffix_ngrams.ngram_variety(_suffix_array(spark, data_dir, output))

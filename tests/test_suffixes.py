@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
 
+from tallygram.operators.suffix_ngrams import ngram_variety, repeated_ngrams
 from tallygram.operators.suffixes import count_phrases, write_suffix_array
 from tallygram.plans import corpus
 from tests.builders import frame, line_table, plain_tokens, rows_of, stored_rows
@@ -32,6 +34,16 @@ def plain_counts(lines, phrases):
     }
 
 
+def plain_runs(lines, n):
+    tokenized = map(plain_tokens, lines)
+    return Counter(" ".join(words[at : at + n]) for words in tokenized for at in range(len(words) - n + 1))
+
+
+def plain_variety(lines):
+    longest = max(len(plain_tokens(line)) for line in lines)
+    return [(n, runs.total(), len(runs)) for n in range(1, longest + 1) for runs in [plain_runs(lines, n)]]
+
+
 @pytest.mark.parametrize("session, growth", [("spark", 2), ("at_scale", 16)])
 def test_periodic_repeated_and_nearly_equal_lines(request, tmp_path, session, growth):
     chance, spark = random.Random(1), request.getfixturevalue(session)
@@ -46,6 +58,13 @@ def test_periodic_repeated_and_nearly_equal_lines(request, tmp_path, session, gr
     counted = count_phrases(stored, frame(spark, zip(phrases), "phrase STRING"))
     assert sorted(map(tuple, counted.collect()), key=repr) == sorted(plain_counts(lines, phrases).items(), key=repr)
 
+    for sizes, min_count in (range(1, 47), 2), ([40, 7, 7], 4):
+        runs = [(n, *counted) for n in set(sizes) for counted in plain_runs(lines, n).items()]
+        assert rows_of(repeated_ngrams(stored, sizes, min_count)) == sorted(run for run in runs if run[2] >= min_count)
+    assert rows_of(ngram_variety(stored)) == plain_variety(lines)
+    with pytest.raises(ValueError, match="two occurrences"):
+        repeated_ngrams(stored, [3], min_count=1)
+
 
 def test_the_queries_on_the_odd_tables(spark, odd_dir, tmp_path):
     abstracts = {row["line_id"]: row["line"] for row in stored_rows(odd_dir, "abstract_lines")}
@@ -59,3 +78,4 @@ def test_the_queries_on_the_odd_tables(spark, odd_dir, tmp_path):
 def test_empty_tables(spark, empty_dir):
     found = corpus.corpus_suffix_array(spark, empty_dir)
     assert found.columns == COLUMNS and found.isEmpty() and corpus.title_quotations(spark, empty_dir).isEmpty()
+    assert corpus.ngram_variety(spark, empty_dir).isEmpty()
