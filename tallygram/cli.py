@@ -11,8 +11,16 @@ from pathlib import Path
 
 from tallygram.jobs.reports import JOBS, ReportJob
 from tallygram.jobs.runner import run_jobs
-from tallygram.jobs.standing import extend_history, open_history, post_standing, refresh_users, store_history
+from tallygram.jobs.standing import (
+    compact_history,
+    extend_history,
+    open_history,
+    post_standing,
+    refresh_users,
+    store_history,
+)
 from tallygram.jobs.threads import publish_threads_of_files
+from tallygram.operators.bitmaps import BitmapIndex, search_bitmaps, write_bitmap_index
 from tallygram.plans.catalogue import all_queries
 from tallygram.session import build_session
 from tallygram.sinks.clustering import cluster_table
@@ -52,8 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("table")
     archive.set_defaults(action=_archive)
 
-    tables = _gunzip, _cluster, _store_history, _standing, _extend_history
-    for action in (*tables, _publish, _roll_back, _versions, _changes):
+    tables = _gunzip, _cluster, _store_history, _standing, _extend_history, _compact_history
+    for action in (*tables, _index, _search, _compact_index, _publish, _roll_back, _versions, _changes):
         _describe_command(commands.add_parser(action.__name__[1:].replace("_", "-"), help=_summary(action)), action)
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of Parquet tables.")
@@ -145,6 +153,31 @@ def _extend_history(history: str, batch: str, label: str, users: str | None = No
         refresh_users(extended, spark.read.parquet(users), label)
 
 
+def _compact_history(history: str, copy: str, buckets: str | None = None) -> None:
+    """Copy a stored history without the files that its loads have superseded."""
+    compact_history(open_history(build_session(), history), copy, int(buckets) if buckets else None)
+
+
+def _index(texts: str, index: str, label: str | None = None) -> None:
+    """Build the bitmap index of a table of doc_id and text or, given a label, update one with it."""
+    spark = build_session()
+    if label:
+        BitmapIndex(spark, index).update(label, spark.read.parquet(texts))
+    else:
+        write_bitmap_index(spark.read.parquet(texts), index)
+
+
+def _search(index: str, searches: str, result: str) -> None:
+    """Answer a table of saved searches from a bitmap index."""
+    spark = build_session()
+    search_bitmaps(spark, index, spark.read.parquet(searches)).write.parquet(result)
+
+
+def _compact_index(index: str, copy: str) -> None:
+    """Copy a bitmap index into one segment, without its replaced and withdrawn texts."""
+    BitmapIndex(build_session(), index).compact(copy)
+
+
 def _publish(source: str, report: str, label: str | None = None) -> None:
     """Publish files of key and value lines as the next version of a report, once per label."""
     spark = build_session()

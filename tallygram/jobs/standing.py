@@ -16,13 +16,13 @@ from tallygram.operators.joins import lookup, shuffle_width
 from tallygram.operators.ordering import number_rows
 from tallygram.operators.posts import distinct_posts, scored_posts
 from tallygram.operators.users import one_row_per_user
-from tallygram.sinks.buckets import BucketedTable, write_bucketed
+from tallygram.sinks.buckets import MAX_BUCKETS, BucketedTable, write_bucketed
 from tallygram.sinks.publish import publishing
 from tallygram.workspace import materialize
 
 SCORES_PER_ROW = 1023
 
-_MIN_BUCKETS, _MAX_BUCKETS = 16, 100_000
+_MIN_BUCKETS = 16
 
 
 class OwnerHistory(NamedTuple):
@@ -43,7 +43,7 @@ def store_history(posts: DataFrame, users: DataFrame, path: str, buckets: int |
     ``buckets`` follows the session's shuffle partitions by default. The more there are, the less a small batch reads.
     """
     spark = posts.sparkSession
-    buckets = buckets or min(max(shuffle_width(spark), _MIN_BUCKETS), _MAX_BUCKETS)
+    buckets = buckets or min(max(shuffle_width(spark), _MIN_BUCKETS), MAX_BUCKETS)
     with publishing(spark, path) as folder:
         write_bucketed(_distributions(_score_counts(posts)), f"{folder.draft}/scores", "user_id", buckets)
         write_bucketed(_chosen_users(users), f"{folder.draft}/users", "user_id", buckets)
@@ -69,6 +69,15 @@ def refresh_users(history: OwnerHistory, users: DataFrame, label: str) -> OwnerH
     return history._replace(users=history.users.update(label, _chosen_users(users)))
 
 
+def compact_history(history: OwnerHistory, path: str, buckets: int | None = None) -> OwnerHistory:
+    """Publish a copy that has only the current files, and more or fewer ``buckets`` if that number is given."""
+    spark = history.scores.spark
+    with publishing(spark, path) as folder:
+        for name, table in history._asdict().items():
+            table.compact(f"{folder.draft}/{name}", buckets)
+    return open_history(spark, path)
+
+
 def post_standing(history: OwnerHistory, batch: DataFrame) -> DataFrame:
     """Per post of a batch: its owner, their ``earlier_posts`` and ``earlier_mean``, and how many it has ``beaten``.
 

@@ -3,10 +3,14 @@
 Documents are numbered densely and cut into chunks of 65,536. A term has one container for each chunk that holds it:
 the sorted 16-bit numbers if they are few, else a bit for every document. So no value exceeds 8 KiB, a stop word costs
 one bit per document, and a search combines containers chunk by chunk. Only its hits ever become rows.
+
+An update changes no stored file. It adds a segment, with chunks of its own for the new texts and with the places that
+they make stale in earlier chunks. One entry of the index's log commits both.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,6 +22,7 @@ from tallygram.operators.joins import lookup, with_keys
 from tallygram.operators.ordering import number_rows
 from tallygram.operators.search import prepare_searches
 from tallygram.operators.terms import distinct_terms
+from tallygram.sinks.commits import CommitLog
 from tallygram.sinks.publish import publishing
 from tallygram.sinks.tables import write_table
 from tallygram.workspace import materialize, measure
@@ -25,48 +30,130 @@ from tallygram.workspace import materialize, measure
 CHUNK_DOCUMENTS = 1 << 16
 BITMAP_BYTES = CHUNK_DOCUMENTS // 8
 
-_SEARCHES_AT_ONCE = 64
-
-
-def write_bitmap_index(texts: DataFrame, path: str) -> None:
+_SEARCHES_AT_ONCE = _CONTAINERS_AT_ONCE = 64
+
+_TABLES = {
+    "containers": "term STRING, chunk BIGINT, container BINARY",
+    "chunks": "chunk BIGINT, doc_ids ARRAY<BIGINT>",
+    "stale": "chunk BIGINT, place INT",
+}
+_SLOT = ["chunk", "place"]
+
+
+class BitmapIndex:
+    """The index at a path as it is now: the folders of its ``segments``, and the ``labels`` of its updates."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path, self._log = spark, path, CommitLog(spark, f"{path}/_log")
+        entries = list(self._log.entries())
+        self.labels = {label for entry in entries for label in entry["labels"]}
+        self.segments = [path, *(f"{path}/{entry['segment']}" for entry in entries if "segment" in entry)]
+
+    def search(self, searches: DataFrame) -> DataFrame:
+        """``query_id`` and ``doc_id`` for the documents with every term of ``query_text`` and none of ``exclude_text``.
+
+        A search without terms finds nothing. Only the containers of the terms asked for are read.
+        """
+        signed = "inline(transform(concat(wanted, unwanted), (term, at) -> (term, at < size(wanted)))) (term, wanted)"
+        prepared = prepare_searches(searches).rows.withColumn("wanted", F.array_distinct("wanted"))
+        terms = measure(prepared.selectExpr("query_id", "size(wanted) AS needed", signed))
+        hits = (
+            lookup(with_keys(self._read("containers"), terms, ["term"]), terms, "term")
+            .groupBy("query_id", "chunk", "needed")
+            .agg(
+                F.expr("collect_list(container) FILTER (WHERE wanted) AS all_of"),
+                F.expr("collect_list(container) FILTER (WHERE NOT wanted) AS none_of"),
+            )
+            .where("size(all_of) = needed")
+            .mapInArrow(_combine_all, "query_id BIGINT, chunk BIGINT, places ARRAY<INT>")
+        )
+        found = hits.where("size(places) > 0").join(self._chunks().hint("merge"), "chunk")
+        doc_ids = "transform(array_except(places, stale), place -> doc_ids[place])"
+        return found.selectExpr("query_id", f"explode({doc_ids}) AS doc_id")
+
+    def update(self, label: str, texts: DataFrame) -> BitmapIndex:
+        """The index after each ``doc_id`` of ``texts`` has just its ``text`` there. A null text withdraws a document.
+
+        Of what is stored, only the ids are read. An update that stops has no effect, and one whose ``label`` is
+        committed is skipped. If the index was updated after it was opened, ``StaleCommitError`` is raised.
+        """
+        if label in self.labels:
+            return self
+        segment = f"segment-{uuid.uuid4().hex}"
+        folder = f"{self.path}/{segment}"
+        ids = _index_texts(texts, folder, first_chunk=len(self.segments) << 32)
+        stale = lookup(self._documents(), ids, "doc_id", weight="count", sparse=True)
+        stale.select(*_SLOT).write.parquet(f"{folder}/stale")
+        self._log.append({"labels": [label], "segment": segment})
+        return BitmapIndex(self.spark, self.path)
+
+    def compact(self, path: str) -> BitmapIndex:
+        """Publish a copy with full chunks and no stale place, which knows the same ``labels``. No text is needed."""
+        documents = materialize(self._documents().selectExpr("doc_id", f"chunk * {CHUNK_DOCUMENTS} + place AS slot"))
+        numbered = _numbered(documents, first_chunk=0)
+        postings = (
+            self._read("containers")
+            .mapInArrow(_decode_all, "term STRING, chunk BIGINT, places ARRAY<INT>")
+            .selectExpr("term", f"explode(transform(places, place -> chunk * {CHUNK_DOCUMENTS} + place)) AS slot")
+        )
+        moved = lookup(postings, numbered.selectExpr("slot", *_SLOT, "1L AS load"), "slot", weight="load")
+        with publishing(self.spark, path) as folder:
+            _write_segment(moved, numbered, folder.draft)
+            CommitLog(self.spark, f"{folder.draft}/_log").append({"labels": sorted(self.labels)})
+        return BitmapIndex(self.spark, path)
+
+    def _read(self, table: str) -> DataFrame:
+        folders = self.segments[1:] if table == "stale" else self.segments
+        return self.spark.read.schema(_TABLES[table]).parquet(*(f"{folder}/{table}" for folder in folders))
+
+    def _chunks(self) -> DataFrame:
+        """Each ``chunk`` with its ``doc_ids`` and its ``stale`` places."""
+        none = F.array().cast("array<int>")
+        if len(self.segments) == 1:
+            return self._read("chunks").withColumn("stale", none)
+        stale = self._read("stale").groupBy("chunk").agg(F.collect_set("place").alias("stale"))
+        chunks = self._read("chunks").join(stale.hint("merge"), "chunk", "left")
+        return chunks.withColumn("stale", F.coalesce("stale", none))
+
+    def _documents(self) -> DataFrame:
+        """Each ``doc_id`` with its current ``chunk`` and ``place``."""
+        current = "transform(array_except(sequence(0, size(doc_ids) - 1), stale), place -> (place, doc_ids[place]))"
+        return self._chunks().selectExpr("chunk", f"inline({current}) AS (place, doc_id)")
+
+
+def write_bitmap_index(texts: DataFrame, path: str) -> BitmapIndex:
     """Publish the index of ``doc_id`` and ``text``. Rows that share an id form one document; a null id is none."""
-    ids = materialize(texts.dropna(subset="doc_id").groupBy("doc_id").count())
-    chunk, place = f"(position - 1) DIV {CHUNK_DOCUMENTS} AS chunk", f"int((position - 1) % {CHUNK_DOCUMENTS}) AS place"
-    numbered = number_rows(ids, ["doc_id"]).rows.selectExpr("doc_id", "count", chunk, place)
-    placed = lookup(texts.select("doc_id", "text"), numbered, "doc_id", weight="count")
-    containers = (
-        distinct_terms(placed, "text", ["chunk", "place"])
-        .groupBy("term", "chunk")
-        .agg(F.expr("sort_array(collect_set(place)) AS places"))
-        .mapInArrow(_encode_all, "term STRING, chunk BIGINT, container BINARY")
-    )
-    chunks = numbered.groupBy("chunk").agg(F.expr("sort_array(collect_list(doc_id)) AS doc_ids"))
     with publishing(texts.sparkSession, path) as folder:
-        write_table(materialize(containers), f"{folder.draft}/containers", ["term", "chunk"])
-        write_table(chunks, f"{folder.draft}/chunks")
+        _index_texts(texts, folder.draft, first_chunk=0)
+    return BitmapIndex(texts.sparkSession, path)
 
 
 def search_bitmaps(spark: SparkSession, path: str, searches: DataFrame) -> DataFrame:
-    """``query_id`` and ``doc_id`` for the documents with every term of ``query_text`` and none of ``exclude_text``.
+    """``BitmapIndex.search`` in the index at a path."""
+    return BitmapIndex(spark, path).search(searches)
+
+
+def _index_texts(texts: DataFrame, folder: str, first_chunk: int) -> DataFrame:
+    """Write a segment of the documents that have a text. Returns every ``doc_id`` with the ``count`` of its rows."""
+    texts = texts.selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id")
+    ids = materialize(texts.groupBy("doc_id").agg(F.expr("count(1) AS count"), F.expr("count(text) > 0 AS has_text")))
+    numbered = _numbered(ids.where("has_text"), first_chunk)
+    placed = lookup(texts, numbered.select("doc_id", "count", *_SLOT), "doc_id", weight="count")
+    _write_segment(distinct_terms(placed, "text", _SLOT), numbered, folder)
+    return ids
 
-    A search without terms finds nothing. Only the containers of the terms asked for are read.
-    """
-    signed = "transform(concat(wanted, unwanted), (term, place) -> (term, place < size(wanted)))"
-    prepared = prepare_searches(searches).rows.withColumn("wanted", F.array_distinct("wanted"))
-    terms = measure(prepared.selectExpr("query_id", "size(wanted) AS needed", f"inline({signed}) AS (term, wanted)"))
-    containers = with_keys(spark.read.parquet(f"{path}/containers"), terms, ["term"])
-    hits = (
-        lookup(containers, terms, "term")
-        .groupBy("query_id", "chunk", "needed")
-        .agg(
-            F.expr("collect_list(container) FILTER (WHERE wanted) AS all_of"),
-            F.expr("collect_list(container) FILTER (WHERE NOT wanted) AS none_of"),
-        )
-        .where("size(all_of) = needed")
-        .mapInArrow(_combine_all, "query_id BIGINT, chunk BIGINT, places ARRAY<INT>")
-    )
-    found = hits.where("size(places) > 0").join(spark.read.parquet(f"{path}/chunks").hint("merge"), "chunk")
-    return found.selectExpr("query_id", "explode(transform(places, place -> doc_ids[place])) AS doc_id")
+
+def _numbered(documents: DataFrame, first_chunk: int) -> DataFrame:
+    chunk, place = f"{first_chunk} + (position - 1) DIV {CHUNK_DOCUMENTS}", f"int((position - 1) % {CHUNK_DOCUMENTS})"
+    return number_rows(documents, ["doc_id"]).rows.withColumns({"chunk": F.expr(chunk), "place": F.expr(place)})
+
+
+def _write_segment(postings: DataFrame, documents: DataFrame, folder: str) -> None:
+    places = postings.groupBy("term", "chunk").agg(F.expr("sort_array(collect_set(place)) AS places"))
+    containers = materialize(places.mapInArrow(_encode_all, _TABLES["containers"]))
+    write_table(containers, f"{folder}/containers", ["term", "chunk"])
+    chunks = documents.groupBy("chunk").agg(F.expr("sort_array(collect_list(doc_id)) AS doc_ids"))
+    write_table(chunks, f"{folder}/chunks")
 
 
 def encode(places: np.ndarray) -> bytes:
@@ -76,6 +163,13 @@ def encode(places: np.ndarray) -> bytes:
     return np.packbits(np.bincount(places, minlength=CHUNK_DOCUMENTS), bitorder="little").tobytes()
 
 
+def decode(container: bytes) -> np.ndarray:
+    """The ascending places in a container."""
+    if len(container) < BITMAP_BYTES:
+        return np.frombuffer(container, "<u2").astype(np.int32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(container, np.uint8), bitorder="little")).astype(np.int32)
+
+
 def combine(all_of: Sequence[bytes], none_of: Sequence[bytes]) -> np.ndarray:
     """The places that are in all of some containers and in none of some others.
 
@@ -104,6 +198,14 @@ def _encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("places").append_column("container", pa.array(map(encode, places), pa.binary()))
 
 
+def _decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _CONTAINERS_AT_ONCE):
+            some = batch.slice(start, _CONTAINERS_AT_ONCE)
+            places = list(map(decode, some["container"].to_pylist()))
+            yield some.drop_columns("container").append_column("places", pa.array(places, pa.list_(pa.int32())))
+
+
 def _combine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _SEARCHES_AT_ONCE):

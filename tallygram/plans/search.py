@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallygram.operators import bitmaps, index, linkage, search, similar, stored_search
 from tallygram.plans import sql
 from tallygram.sinks.tables import write_table
-from tallygram.sources.lines import numbered_texts
+from tallygram.sources.lines import numbered_texts, parse_numbered_lines
 from tallygram.sources.tables import read_table
 from tallygram.workspace import new_folder
 
+UPDATE_STARTS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2025, 10, 1, tzinfo=UTC))
+
 
 def _full_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered_texts(read_table(spark, data_dir, "numbered_titles", spread=True), full_text=True)
@@ -114,6 +120,35 @@ def bitmap_search(spark: SparkSession, data_dir: str, output: str | None = None)
 BITMAP_SEARCH_SQL = BOOLEAN_SEARCH_SQL
 
 
+def updated_bitmap_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The boolean searches over each id's latest title, from a bitmap index that is updated and never rebuilt.
+
+    The titles received before July 2025 are indexed. Those of the third quarter, and then all later ones, add to them
+    or replace them. An id without a text withdraws its title.
+    """
+    lines, received = parse_numbered_lines(read_table(spark, data_dir, "numbered_titles")), F.col("received_at")
+    with_id = lines.where("fault IS NULL OR fault = 'no_text'")
+    titles = with_id.withColumn("text", F.when(F.isnull("fault"), F.col("full_text")))
+
+    def latest(delivery: DataFrame) -> DataFrame:
+        return delivery.groupBy("doc_id").agg(F.max_by("text", F.struct(received, "line_id")).alias("text"))
+
+    output = output or new_folder(spark, "bitmap-index")
+    stored = bitmaps.write_bitmap_index(latest(titles.where(received < UPDATE_STARTS[0])), output)
+    for start, end in pairwise([*UPDATE_STARTS, None]):
+        delivery = titles.where((received >= start) & (received < end if end else True))
+        stored = stored.update(f"{start:%Y-%m}", latest(delivery))
+    return stored.search(_searches(spark, data_dir))
+
+
+UPDATED_BITMAP_SEARCH_SQL = f"""
+SELECT query_id, doc_id
+FROM (SELECT doc_id, {sql.terms("full_text")} AS terms FROM {sql.NUMBERED}
+      QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY received_at DESC, line_id DESC) = 1)
+JOIN {sql.SEARCHES} ON list_has_all(terms, wanted) AND NOT list_has_any(terms, unwanted)
+"""
+
+
 def similar_abstracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every abstract, the five others that are nearest to it by their weighted terms."""
     return similar.similar_documents(read_table(spark, data_dir, "abstract_lines"))

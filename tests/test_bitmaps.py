@@ -3,19 +3,48 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import numpy as np
+import pytest
 
-from tallygram.operators.bitmaps import BITMAP_BYTES, combine, encode, search_bitmaps, write_bitmap_index
+from tallygram import cli, files
+from tallygram.operators.bitmaps import (
+    BITMAP_BYTES,
+    BitmapIndex,
+    combine,
+    decode,
+    encode,
+    search_bitmaps,
+    write_bitmap_index,
+)
+from tallygram.sinks.commits import StaleCommitError
 from tallygram.sources.tables import SCHEMAS
 from tests.builders import frame, rows_of
 
+TEXTS = "doc_id BIGINT, text STRING"
+SEARCHES = [(0, "a", None), (1, "a b", "c"), (2, "d", "a e"), (3, "unseen", None)]
+
+
+def plain_hits(documents):
+    return sorted(
+        (query_id, doc_id)
+        for query_id, wanted, unwanted in SEARCHES
+        for doc_id, terms in documents.items()
+        if terms.issuperset(wanted.split()) and terms.isdisjoint((unwanted or "").split())
+    )
+
+
+def hits(index):
+    return rows_of(index.search(frame(index.spark, SEARCHES, SCHEMAS["search_queries"])))
+
 
 def test_containers_of_both_kinds_combine_as_sets_do():
     chance = random.Random(1)
     sets = [set(chance.sample(range(65_536), size)) for size in (1, 900, 4095, 4096, 30_000, 60_000, 65_536)]
     containers = [encode(np.array(sorted(places))) for places in sets]
     assert list(map(len, containers)) == [2, 1800, 8190, *[BITMAP_BYTES] * 4]
+    assert [set(decode(container)) for container in containers] == sets
     for _ in range(150):
         wanted, unwanted = (chance.sample(range(len(sets)), chance.randint(least, least + 2)) for least in (1, 0))
         expected = set.intersection(*(sets[at] for at in wanted)).difference(*(sets[at] for at in unwanted))
@@ -44,3 +73,43 @@ def test_searches_over_several_chunks_with_a_stop_word(spark, tmp_path):
         for at, matches in enumerate(searches.values())
         for number in filter(matches, range(140_000))
     ]
+
+
+def test_updates_and_compaction_equal_those_of_a_dictionary(mid_scale, tmp_path):
+    chance, documents = random.Random(2), {}
+
+    def deliver(n_rows):
+        rows = [(chance.randrange(-20, 20), " ".join(chance.sample("abcde", 2))) for _ in range(n_rows)]
+        rows += [(chance.randrange(-20, 20), chance.choice([None, ""])) for _ in range(n_rows // 3)]
+        documents.update({doc_id: set() for doc_id, _ in rows})
+        for doc_id, text in rows:
+            documents[doc_id].update((text or "").split())
+        return frame(mid_scale, [*rows, (None, "a")], TEXTS)
+
+    first = index = write_bitmap_index(deliver(40), str(tmp_path / "index"))
+    first_hits = plain_hits(documents)
+    for label, n_rows in ("some", 20), ("none", 0), ("more", 20):
+        index = index.update(label, deliver(n_rows))
+    compacted = index.compact(str(tmp_path / "compacted"))
+    assert hits(index) == hits(compacted) == plain_hits(documents) != first_hits == hits(first)
+    assert len(compacted.segments) == 1 and compacted.labels == {"some", "none", "more"}
+    assert hits(compacted.update("later", deliver(9))) == plain_hits(documents)
+
+
+def test_an_update_reads_no_container_and_takes_effect_once_or_not_at_all(spark, tmp_path):
+    path, batch, asked, found = (str(tmp_path / name) for name in ("index", "batch", "searches", "found"))
+    stale = write_bitmap_index(frame(spark, [(1, "a"), (2, "a b")], TEXTS), path)
+    frame(spark, [(1, None), (3, "d")], TEXTS).write.parquet(batch)
+    frame(spark, SEARCHES, SCHEMAS["search_queries"]).write.parquet(asked)
+    stop = OSError("stopped for the test")
+    with patch.object(files, "write_text", side_effect=stop), pytest.raises(OSError, match="stopped for the test"):
+        stale.update("load", frame(spark, [(2, None)], TEXTS))
+
+    containers = (tmp_path / "index/containers").rename(tmp_path / "out of reach")
+    cli.main(["index", batch, path, "--label", "load"])
+    containers.rename(tmp_path / "index/containers")
+    BitmapIndex(spark, path).update("load", frame(spark, [(2, None)], TEXTS))
+    with pytest.raises(StaleCommitError):
+        stale.update("another load", frame(spark, [(3, "a")], TEXTS))
+    cli.main(["search", path, asked, found])
+    assert rows_of(spark.read.parquet(found)) == plain_hits({2: {"a", "b"}, 3: {"d"}})

@@ -131,8 +131,14 @@ def test_an_extended_history_equals_one_that_was_stored_whole(spark, tmp_path):
     frame(spark, changed, SCHEMAS["forum_users"]).write.parquet(new_users)
     for _ in range(2):
         cli.main(["extend-history", grown, new_posts, "march", "--users", new_users])
+    compacted = str(tmp_path / "compacted")
+    cli.main(["compact-history", grown, compacted, "--buckets", "5"])
+    cli.main(["extend-history", compacted, new_posts, "march"])
 
     everyone = frame(spark, [changed[0], users[1], changed[2]], SCHEMAS["forum_users"])
     whole = standing.store_history(post_table(spark, earlier + batch), everyone, str(tmp_path / "whole"))
     for found, expected in zip(standing.open_history(spark, grown), whole):
         assert rows_of(found.read()) == rows_of(expected.read())
+    for found, expected in zip(standing.open_history(spark, compacted), whole):
+        assert found.buckets == 5 and rows_of(found.matching(expected.scan())) == rows_of(expected.read())
+    assert not list(tmp_path.glob("compacted/*/update-*"))
