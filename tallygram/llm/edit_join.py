@@ -6,7 +6,8 @@ holds it, and only at a few positions, which depend on the two lengths. Each lin
 1. Hashes of segments and probes are shuffled without any text, and those that no other line shares are dropped.
 2. The lines that are left go to buckets. ``short_lines`` and ``long_lines`` each cut their large ones again.
 3. A bucket that is still too large is cut into blocks, with a task for every two blocks.
-4. Lines of one bucket and of like length are verified by their banded edit distance.
+4. Lines of one bucket and of like length are verified by their banded edit distance. Variants of one line share
+   many buckets, and each two of them are verified only in the first.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def link_lines(lines: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
         lookup(members, large_buckets(members, settings.block_lines), "key", "left", weight="size")
         .withColumn("own", F.pmod(F.xxhash64("line"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .selectExpr("key", "least(own, other) low", "greatest(own, other) high", "own > other side", "indexed", "line")
+        .selectExpr(*members.columns, "least(own, other) low", "greatest(own, other) high", "own > other side")
         .repartition(shuffle_width(lines.sparkSession), *_TILE)
         .withColumn("length", F.length("line"))
         .sortWithinPartitions(*_TILE, "length", "line", "indexed")
@@ -83,11 +85,11 @@ def _link_tiles(rows: pa.RecordBatch, bounds: np.ndarray, settings: EditJoin) ->
     distinct = rows.take(np.unique(nodes, return_index=True)[1])
     counts = np.concatenate([sketches(fold(some["line"]), _SKETCH_WIDTH) for some in text_slices([distinct], ["line"])])
     side, indexed, lengths = (rows[name].to_numpy(zero_copy_only=False) for name in ("side", "indexed", "length"))
-    one_block = rows["low"].to_numpy() == rows["high"].to_numpy()
+    one_block, met = rows["low"].to_numpy() == rows["high"].to_numpy(), _earlier_buckets(rows["earlier"], bounds)
     lines, sizes = distinct["line"].to_pylist(), distinct["length"].to_numpy()
     limits, roots, waiting = settings.edits(sizes), np.arange(len(lines)), np.zeros((3, 0), np.int64)
     for a, b in like_lengths(lengths, limits[nodes], bounds):
-        due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b])
+        due = (one_block[a] | (side[a] != side[b])) & (indexed[a] | indexed[b]) & (met[a] & met[b] == 0)
         due &= roots[nodes[a]] != roots[nodes[b]]
         a, b = nodes[a[due]], nodes[b[due]]
         changed = changes(counts, sizes, a, b)
@@ -99,6 +101,17 @@ def _link_tiles(rows: pa.RecordBatch, bounds: np.ndarray, settings: EditJoin) ->
     return pa.record_batch([distinct["id"].take(ends) for ends in (linked, roots[linked])], names=["a", "b"])
 
 
+def _earlier_buckets(earlier: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Each row's ``earlier`` keys as bits. Only the 64 commonest of a tile get one; pairs in others meet again."""
+    rows, keys = pc.list_parent_indices(earlier).to_numpy(), earlier.flatten().dictionary_encode().indices.to_numpy()
+    found, which, sizes = np.unique(np.searchsorted(bounds, rows, "right") << 32 | keys, False, True, True)
+    tiles = found >> 32
+    bits = (np.lexsort([-sizes, tiles]).argsort() - np.searchsorted(tiles, tiles))[which].astype(np.uint64)
+    masks = np.zeros(len(earlier), np.uint64)
+    np.bitwise_or.at(masks, rows[bits < 64], np.uint64(1) << bits[bits < 64])
+    return masks
+
+
 def _unite_close(lines: list[str], limits: np.ndarray, roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The roots once the close ones are linked. A column of ``pairs`` is two lines and their ``changes``."""
     pairs = pairs[:, np.unique(pairs[0] * len(lines) + pairs[1], return_index=True)[1]]

@@ -55,9 +55,14 @@ def store_lines(rows: DataFrame, path: str) -> DataFrame:
 
 
 def with_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rows of ``tag``, ``key`` and ``indexed`` with the ``line`` in place of the tag. A text is fetched only once."""
+    """Rows of ``tag``, ``key`` and ``indexed`` with the ``line`` in place of the tag. A text is fetched only once.
+
+    ``earlier`` lists the lesser keys under which the line is indexed.
+    """
     found = lookup(lines.select("tag", "line"), buckets_by_tag(members), "tag", sparse=True)
-    return materialize(found.drop("tag").distinct()).select("line", F.inline("buckets"))
+    earlier = "filter(buckets, other -> other.indexed AND other.key < key).key AS earlier"
+    fetched = materialize(found.drop("tag").distinct()).select("*", F.inline("buckets"))
+    return fetched.selectExpr("line", "key", "indexed", earlier)
 
 
 def buckets_by_tag(members: DataFrame) -> DataFrame:

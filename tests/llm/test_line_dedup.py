@@ -11,15 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygram.llm import long_lines, short_lines
+from tallygram.llm import edit_join, long_lines, short_lines
 from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, sketches
 from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.edit_distance import are_close, within_edits
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tallygram.llm.line_table import fold
+from tallygram.llm.line_table import fold, tagged, with_lines
 from tallygram.llm.segment_keys import Cut, segment_keys
 from tallygram.llm.signatures import Signed, pack
-from tests.builders import edit_distance, misspell, rows_of
+from tests.builders import edit_distance, frame, misspell, rows_of
 from tests.llm.corpus import documents, linked_groups, plain_words, sentence, with_clashing_columns
 
 
@@ -207,3 +207,13 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_two_lines_are_verified_only_in_the_first_bucket_that_indexes_both(spark):
+    lines = tagged(frame(spark, [("x" * 90,), ("x" * 91,), ("x" * 92,)], "line STRING"))
+    members = lines.selectExpr("tag", "explode(sequence(if(length = 92, 69L, 0L), 70L)) AS key", "true AS indexed")
+    tiles = with_lines(members, lines).selectExpr("*", "0L low", "0L high", "false side", "length(line) length")
+    rows = tiles.withColumn("id", edit_join.line_id()).orderBy("length").toArrow()
+    by_bucket = (rows.filter(rows["key"].to_numpy() == key).to_batches() for key in range(71))
+    edges = [sum(map(len, edit_join._verify(batches, EditJoin()))) for batches in by_bucket]
+    assert edges == [1, *[0] * 68, 2, 0]
