@@ -1,34 +1,43 @@
 """A suffix array over the tokens of a corpus, from which n-grams of any length can be counted.
 
 A suffix runs from a token to the end of its line. Suffixes are sorted by their first few tokens, their head, which
-settles nearly all. The rest are refined by prefix doubling with discarding (Dementiev et al., 2008): the ranks of the
-suffixes further along the line stand in for their tokens, so each step multiplies the length that is compared, and no
-suffix is ever spelled out. Only lines that still have a tie take part in a step.
+settles nearly all, and the ties by a few more. The rest are refined by prefix doubling with discarding (Dementiev et
+al., 2008): the ranks of the suffixes further along the line stand in for their tokens, so each step multiplies the
+length that is compared, and no suffix is ever spelled out. Only suffixes that are still tied take part in a step.
+
+All suffixes are thus shuffled twice, by head and by rank, and the files of each shuffle are freed before the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygram.functions.arrays import common_start
+from tallygram.functions.arrays import common_start, long_array
+from tallygram.functions.suffix_keys import escaped, run_key, shared_tokens, spelled
 from tallygram.functions.text import tokens
-from tallygram.operators.joins import lookup, with_keys
+from tallygram.operators.joins import lookup, tasks_for, with_keys
 from tallygram.operators.ordering import number_rows
 from tallygram.sinks.publish import publishing
-from tallygram.sinks.tables import write_table
-from tallygram.workspace import Measured, materialize, measure
+from tallygram.workspace import materialize, measure, releasing_shuffles, scratch_folder, store_compactly
 
 HEAD_TOKENS = 6
 
 # A step costs several shuffles, so it compares this many ranks at once rather than two.
 GROWTH = 16
 
-_RANKS_PER_BLOCK = 1 << 14
+SUFFIXES_PER_TASK = 1_000_000
+
+_TOKENS_AFTER_HEAD = 10
 _PLACE = ["line_id", "start"]
+_TIE = ["rank", "key", "goes_on"]
 
 
 class SuffixArray(NamedTuple):
@@ -54,13 +63,20 @@ def write_suffix_array(texts: DataFrame, path: str, growth: int = GROWTH) -> Suf
     """
     if growth < 2:
         raise ValueError("a step must at least double the length that is compared")
-    with publishing(texts.sparkSession, path) as folder:
-        lines = write_table(texts.select("line_id", tokens("line").alias("tokens")), f"{folder.draft}/lines")
-        suffixes = _with_shared(_ranked(lines, growth), lines).selectExpr(
-            "line_id", "start AS position", "rank AS suffix_rank", "shared", "head[0] AS term", "head"
+    spark = texts.sparkSession
+    with publishing(spark, path) as folder, scratch_folder(spark, "suffixes") as scratch, releasing_shuffles(spark):
+        lines = store_compactly(texts.select("line_id", tokens("line").alias("tokens")), f"{folder.draft}/lines")
+        lines = lines.where("size(tokens) > 0")
+        count = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        suffixes = (
+            _assembled(_steps(lines, count, growth, scratch), lines, scratch)
+            .repartitionByRange(tasks_for(spark, count, SUFFIXES_PER_TASK), "slot")
+            .sortWithinPartitions("slot")
+            .withColumn("head", F.split(spelled("key"), " "))
+            .selectExpr("line_id", "start AS position", "slot AS suffix_rank", "shared", "head[0] AS term", "head")
         )
-        write_table(suffixes, f"{folder.draft}/suffixes", ["suffix_rank"])
-    return open_suffix_array(texts.sparkSession, path)
+        store_compactly(suffixes, f"{folder.draft}/suffixes")
+    return open_suffix_array(spark, path)
 
 
 def count_phrases(stored: SuffixArray, phrases: DataFrame) -> DataFrame:
@@ -90,83 +106,148 @@ def count_phrases(stored: SuffixArray, phrases: DataFrame) -> DataFrame:
     return asked.rows.join(counts, "id", "left").selectExpr("phrase", "coalesce(occurrences, 0) AS occurrences")
 
 
-def _ranked(lines: DataFrame, growth: int) -> DataFrame:
-    """Each suffix with its ``head``, the token ``before`` it, its ``rank``, and the ``reach`` that gave it that rank.
+def _steps(lines: DataFrame, count: int, growth: int, folder: str) -> list[DataFrame]:
+    """What ``_refine`` makes of all ``count`` suffixes, and then of the ties that are left, until there are none.
 
-    It shares no more tokens than that reach with the suffix before it.
+    The ``reach`` of a step is the number of tokens that it has compared.
+    """
+    spark, start = lines.sparkSession, F.col("start")
+    ready = lines.withColumn("tokens", escaped("tokens"))
+    heads = (
+        ready.repartition(tasks_for(spark, count, SUFFIXES_PER_TASK), "line_id")
+        .selectExpr("*", "1L AS rank", "explode(sequence(1, size(tokens))) AS start")
+        .withColumn("key", run_key("tokens", start, HEAD_TOKENS))
+        .withColumn("goes_on", F.size("tokens") >= start + HEAD_TOKENS)
+    )
+    step = _refine(heads.drop("tokens"), count, f"{folder}/heads")
+    steps, stride, depth = [step], _TOKENS_AFTER_HEAD, HEAD_TOKENS + _TOKENS_AFTER_HEAD
+    keyed = (
+        step.where("tied")
+        .select(*_PLACE, "rank")
+        .join(ready, "line_id")
+        .withColumn("before", F.get("tokens", start - 2))
+        .withColumn("key", run_key("tokens", start + HEAD_TOKENS, stride))
+        .withColumn("goes_on", F.size("tokens") >= start + depth)
+    )
+    while count := step.where("tied").count():
+        keyed = store_compactly(keyed.select(*_PLACE, *_TIE, "before"), f"{folder}/ties-{depth}")
+        step = _refine(keyed, count, f"{folder}/step-{depth}").withColumn("reach", F.lit(depth))
+        steps.append(step)
+        # The suffix one stride after a tie was tied a step ago, so it is among these rows. The first rank that is not
+        # tied decides the order, whichever rows follow it.
+        along_line = Window.partitionBy("line_id", start % stride).orderBy("start")
+        further = F.array(*(F.lead("rank", hop + 1, 0).over(along_line) for hop in range(growth)))
+        keyed = step.withColumns({"key": further, "goes_on": F.lit(True)}).where("tied")
+        stride *= growth
+        depth += stride
+    return steps
+
+
+def _refine(suffixes: DataFrame, count: int, table: str) -> DataFrame:
+    """Part the suffixes of each ``rank`` by their ``key``, and give each a ``slot`` of its own in that order.
+
+    Those that stay ``tied`` have the first of their slots as their new rank. ``shared`` counts the tokens that a key
+    has in common with that of the slot before; it is null unless this step has parted the two.
     """
-    suffixes = lines.selectExpr("*", "posexplode(tokens) AS (place, term)").selectExpr(
-        "line_id",
-        "place + 1 AS start",
-        "get(tokens, place - 1) AS before",
-        f"slice(tokens, place + 1, {HEAD_TOKENS}) AS key",
-        f"size(tokens) - place > {HEAD_TOKENS} AS goes_on",
-        "1L AS rank",
-        "0L AS reach",
+    ranges = (
+        suffixes.repartitionByRange(tasks_for(suffixes.sparkSession, count, SUFFIXES_PER_TASK), *_TIE, *_PLACE)
+        .sortWithinPartitions(*_TIE, *_PLACE)
+        .withColumns({"key": F.col("key").cast("string"), "part": F.spark_partition_id()})
     )
-    step = headed = _refine(suffixes, HEAD_TOKENS)
-    state = headed.rows.select(*_PLACE, "rank", "reach", "tied")
-    settled, depth, along_line = [state.limit(0)], HEAD_TOKENS, Window.partitionBy("line_id").orderBy("start")
-    while step.totals["tied"]:
-        unsettled_lines = step.rows.where("tied").groupBy("line_id").count()
-        state = materialize(lookup(state, unsettled_lines, "line_id", "left_semi", weight="count"))
-        further = (F.lead("rank", min(depth * hop, 2**31 - 1), 0).over(along_line) for hop in range(1, growth))
-        keyed = state.withColumns({"key": F.array(*further), "goes_on": F.lit(True)}).where("tied").drop("tied")
-        depth *= growth
-        step = _refine(materialize(keyed), depth)
-        refined = step.rows.select(*state.columns)
-        settled.append(refined.where("NOT tied"))
-        state = state.where("NOT tied").union(refined)
-    late = headed.rows.where("tied").select(*_PLACE, "before", "key").join(reduce(DataFrame.union, settled), _PLACE)
-    return headed.rows.where("NOT tied").unionByName(late).withColumnRenamed("key", "head")
-
-
-def _refine(suffixes: DataFrame, depth: int) -> Measured:
-    """Part the suffixes of each ``rank`` by their ``key``. Those that stay ``tied`` share the first of their ranks."""
-    numbered = number_rows(suffixes, ["rank", "key", "goes_on", *_PLACE]).rows
-    groups = numbered.groupBy("rank").agg(F.expr("min(position) AS group_start"), F.expr("count(1) AS size"))
-    tie = ["rank", "key", "goes_on"]
-    ties = numbered.where("goes_on").groupBy(*tie).agg(F.expr("min(position) AS tie_start"), F.expr("count(1) AS ties"))
-    placed = lookup(numbered, ties.where("ties > 1"), tie, "left", weight="ties", sparse=True)
-    moved = F.coalesce("tie_start", "position") - F.col("group_start")
-    refined = lookup(placed, groups, "rank", weight="size").withColumns(
+    added = "row INT, last BOOLEAN, in_group INT, in_tie INT, tie_goes_on BOOLEAN, shared INT"
+    stored = store_compactly(ranges.mapInArrow(_compare_neighbours, f"{ranges.schema.toDDL()}, {added}"), table)
+    # Only the first and the last row of each range are collected.
+    carried = _carried(sorted(stored.where("row = 0 OR last").collect(), key=lambda end: (end.part, end.row)))
+    joined = stored.withColumns({name: long_array(values)[F.col("part")] for name, values in carried.items()})
+    joined = joined.withColumns(
         {
-            "rank": F.col("rank") + moved,
-            "reach": F.when(moved > 0, depth).otherwise(F.col("reach")),
-            "tied": F.isnotnull("ties"),
+            "in_group": F.expr("in_group + if(in_group = row, group_before, 0)"),
+            "in_tie": F.expr("in_tie + if(in_tie = row, tie_before, 0)"),
         }
     )
-    return measure(refined.select(*suffixes.drop("goes_on").columns, "tied"), tied="any(tied)")
-
+    return joined.selectExpr(
+        *suffixes.drop("rank", "goes_on").columns,
+        "rank + in_group AS slot",
+        "rank + in_group - in_tie AS rank",
+        "in_tie > 0 OR tie_goes_on OR (last AND tie_after > 0) AS tied",
+        "if(in_group > 0 AND in_tie = 0, int(if(row = 0, shared_before, shared)), NULL) AS shared",
+    )
 
-def _with_shared(ranked: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the tokens ``shared`` with the previous suffix, which the heads tell unless a later step parted the two.
 
-    If the same token stands before both, they share one less than the suffixes that start there (Kärkkäinen, Manzini
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each row of a sorted range how many before it are ``in_group`` and ``in_tie`` with it."""
+    if batches := list(batches):
+        rows = pa.concat_batches(batches)
+        batches.clear()
+        ranks, goes_on = (rows[name].to_numpy(zero_copy_only=False) for name in ("rank", "goes_on"))
+        keys, row = rows["key"], np.arange(rows.num_rows, dtype=np.int32)
+        grouped = ranks[1:] == ranks[:-1]
+        tied = grouped & goes_on[:-1] & pc.equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False)
+        added = {
+            "row": row,
+            "last": row == row[-1],
+            "in_group": row - np.maximum.accumulate(row * np.r_[True, ~grouped]),
+            "in_tie": row - np.maximum.accumulate(row * np.r_[True, ~tied]),
+            "tie_goes_on": np.r_[tied, False],
+            "shared": shared_tokens(keys),
+        }
+        yield from pa.table({**dict(zip(rows.schema.names, rows.columns)), **added}).to_batches(1 << 16)
+
+
+def _carried(ends: list[Row]) -> dict[str, list[int]]:
+    """By range, what it cannot see: the rows of its first group and tie in earlier ranges, and its two neighbours."""
+    parts = ends[-1].part + 1 if ends else 1
+    groups, ties, after, shared = ([0] * parts for _ in range(4))
+    common = shared_tokens(pa.array([end.key for end in ends], pa.string())).tolist()
+    for last, first, tokens_in_common in zip(ends, ends[1:], common[1:]):
+        if first.part != last.part and first.rank == last.rank:
+            groups[first.part] = last.in_group + 1 + (groups[last.part] if last.in_group == last.row else 0)
+            shared[first.part] = tokens_in_common
+            if last.goes_on and first.key == last.key:
+                ties[first.part] = last.in_tie + 1 + (ties[last.part] if last.in_tie == last.row else 0)
+                after[last.part] = 1
+    return {"group_before": groups, "tie_before": ties, "tie_after": after, "shared_before": shared}
+
+
+def _assembled(steps: list[DataFrame], lines: DataFrame, folder: str) -> DataFrame:
+    """Each ``slot`` with the ``key`` of its head, the suffix that has settled in it, and the tokens ``shared``."""
+    heads = steps[0].selectExpr("slot", "key", *_PLACE, "if(slot = 1, 0, shared) AS shared", "tied")
+    if len(steps) == 1:
+        return heads.drop("tied")
+    facts = [
+        heads.where("tied").select("slot", "key", "shared"),
+        steps[1].where("shared IS NOT NULL").selectExpr("slot", f"shared + {HEAD_TOKENS} AS shared"),
+        *(step.where("NOT tied").select("slot", *_PLACE) for step in steps[1:]),
+    ]
+    if len(steps) > 2:
+        deep = reduce(DataFrame.union, steps[2:]).where("NOT tied")
+        facts.append(_deeply_shared(deep, steps[1].where("slot > rank").select("slot"), lines))
+    gathered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts).groupBy("slot")
+    late = gathered.agg(*(F.max(column).alias(column) for column in ("key", *_PLACE, "shared")))
+    return heads.where("NOT tied").drop("tied").union(store_compactly(late, f"{folder}/late"))
+
+
+def _deeply_shared(deep: DataFrame, slots: DataFrame, lines: DataFrame) -> DataFrame:
+    """The tokens ``shared`` in the ``slots`` that only ranks have parted from the one before.
+
+    If the same token stands before both suffixes, they share one less than those that start there (Kärkkäinen, Manzini
     and Puglisi, 2009). Only the others are compared token by token, which is little work even in periodic text.
     """
-    block = f"rank DIV {_RANKS_PER_BLOCK}"
-    previous = F.lag(F.struct(*_PLACE, "before", "head")).over(Window.partitionBy("block").orderBy("rank"))
-    paired = materialize(
-        ranked.selectExpr("*", f"explode(sequence({block}, (rank + 1) DIV {_RANKS_PER_BLOCK})) AS block")
-        .withColumn("previous", previous)
-        .where(f"block = {block}")
-        .withColumn("shared", F.when(F.col("rank") > 1, common_start("head", "previous.head")).otherwise(0))
-        .withColumn("follows", F.expr("coalesce(before = previous.before, false)"))
-        .selectExpr("*", "previous.line_id AS other_line", "previous.start AS other_start")
-        .drop("previous", "before", "block")
+    previous = deep.selectExpr("slot + 1 AS slot", "line_id AS other_line", "start AS other_start", "before AS other")
+    paired = (
+        deep.join(slots, "slot", "left_semi")
+        .join(previous, "slot")
+        .selectExpr("slot", *_PLACE, "reach", "other_line", "other_start", "coalesce(before = other, false) AS follows")
     )
-    deep = paired.where(f"reach > {HEAD_TOKENS}")
     compared = (
-        deep.where("NOT follows")
+        paired.where("NOT follows")
         .join(lines, "line_id")
         .withColumn("own", F.expr("slice(tokens, start, int(least(reach, size(tokens))))"))
         .drop("tokens")
         .join(lines.toDF("other_line", "others"), "other_line")
         .withColumn("end", F.col("start") + common_start("own", F.expr("slice(others, other_start, size(own))")))
-        .select(*deep.columns, "end")
+        .select(*paired.columns, "end")
     )
     end = F.last("end", ignorenulls=True).over(Window.partitionBy("line_id").orderBy("start"))
-    followed = compared.unionByName(deep.where("follows"), allowMissingColumns=True)
-    measured = materialize(followed.withColumn("shared", end - F.col("start")).drop("end"))
-    return paired.where(f"reach <= {HEAD_TOKENS}").unionByName(measured)
+    followed = compared.unionByName(paired.where("follows"), allowMissingColumns=True)
+    return followed.select("slot", (end - F.col("start")).alias("shared"))

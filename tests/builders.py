@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -114,6 +114,19 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_meter(spark: SparkSession) -> Callable[[], int]:
+    """A function that tells how many bytes the application has shuffled since now."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    return lambda: written.getCount() - before
+
+
+def random_lines(count: int, length: int, vocabulary: int) -> list[str]:
+    chance, words = random.Random(count), [f"word{number}" for number in range(vocabulary)]
+    return [" ".join(chance.choices(words, k=length)) for _ in range(count)]
+
+
 def plain_tokens(text: str | None) -> list[str]:
     spaced = "".join(" " if letter in "\t\r\n\f\"!'?()-.:;=,[]" else letter for letter in (text or "").lower())
     return [piece for piece in spaced.split(" ") if piece]

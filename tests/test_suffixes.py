@@ -8,10 +8,11 @@ from os.path import commonprefix
 
 import pytest
 
+from tallygram.operators import suffixes
 from tallygram.operators.suffix_ngrams import ngram_variety, repeated_ngrams
 from tallygram.operators.suffixes import count_phrases, write_suffix_array
 from tallygram.plans import corpus
-from tests.builders import frame, line_table, plain_tokens, rows_of, stored_rows
+from tests.builders import frame, line_table, plain_tokens, random_lines, rows_of, shuffle_meter, stored_rows
 
 COLUMNS = ["line_id", "position", "suffix_rank", "shared"]
 
@@ -79,3 +80,21 @@ def test_empty_tables(spark, empty_dir):
     found = corpus.corpus_suffix_array(spark, empty_dir)
     assert found.columns == COLUMNS and found.isEmpty() and corpus.title_quotations(spark, empty_dir).isEmpty()
     assert corpus.ngram_variety(spark, empty_dir).isEmpty()
+
+
+def test_a_token_costs_few_shuffled_bytes_though_every_line_has_a_tie(spark, tmp_path):
+    lines = [f"{line} all the rights in this text are reserved" for line in random_lines(1000, 60, 5000)]
+    shuffled = shuffle_meter(spark)
+    stored = write_suffix_array(line_table(spark, lines), str(tmp_path / "array"))
+    assert 0 < shuffled() < 150 * 68_000
+    assert rows_of(stored.suffixes.select(COLUMNS)) == plain_suffix_array(enumerate(lines, 1))
+
+
+def test_ties_that_span_many_tasks_and_tokens_with_control_characters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffixes, "SUFFIXES_PER_TASK", 7)
+    # The control characters are made up for the test.
+    lines = ["a " * 60, "a " * 30 + "b", "a\0 a", "a\x01\x01 a \0", "a\x01\x02 a\x02", "a a\0b"]
+    stored = write_suffix_array(line_table(spark, lines), str(tmp_path / "array"))
+    assert rows_of(stored.suffixes.select(COLUMNS)) == plain_suffix_array(enumerate(lines, 1))
+    heads = stored.suffixes.where("position = 1").select("line_id", "head")
+    assert rows_of(heads) == [(line_id, plain_tokens(line)[:6]) for line_id, line in enumerate(lines, 1)]
