@@ -1,7 +1,11 @@
 """Maximal frequent phrases of any length.
 
+Nearly all are short. Every position of the corpus is shuffled once, with the few tokens that start there, and in
+sorted order the lines that hold each short phrase can be counted at once. Longer phrases can only lie in the runs of
+text that consist of the longest frequent ones of these.
+
 Growing phrases by one token per pass takes as many passes as the longest phrase has tokens, and listing
-all phrases of a line is quadratic in its length. Instead, every position of the corpus looks for its
+all phrases of a run is quadratic in its length. Instead, every position of the runs looks for its
 longest frequent phrase one base-8 digit of the length at a time: it tries multiples of 64 tokens, say,
 then adds multiples of 8, then single tokens. Passes, and rows per position, are logarithmic in the length.
 
@@ -12,37 +16,111 @@ is removed at the end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygram.functions.suffix_keys import SEPARATOR, escaped, run_key, shared_tokens, spelled
 from tallygram.functions.text import tokens
-from tallygram.operators.joins import lookup, shuffle_width
-from tallygram.workspace import Measured, materialize, measure, scratch_folder
+from tallygram.operators.joins import lookup, shuffle_width, tasks_for
+from tallygram.workspace import Measured, materialize, measure, releasing_shuffles, scratch_folder, store_compactly
 
 _BASE = 8
+_WINDOW_TOKENS = 6
+_WINDOWS_PER_TASK = 1_000_000
 
 
 def maximal_frequent_phrases(
     texts: DataFrame, min_lines: int = 10, text: str = "line", key: str = "line_id"
 ) -> DataFrame:
     """Each ``phrase`` of ``n`` >= 2 tokens that ``min_lines`` distinct ``lines`` hold and no such phrase extends."""
-    distinct = texts.groupBy(text).agg(F.min(key).alias("line_id"))
-    lines = materialize(_with_pairs(_by_line(distinct).select("line_id", tokens(text).alias("terms"))))
-    runs = _promising_runs(lines, min_lines)
+    spark, distinct = texts.sparkSession, texts.groupBy(text).agg(F.min(key).alias("line_id"))
+    with scratch_folder(spark, "phrases") as folder, releasing_shuffles(spark):
+        lines = store_compactly(distinct.select("line_id", escaped(tokens(text)).alias("terms")), f"{folder}/lines")
+        lines = lines.where("size(terms) > 1")
+        frequent = store_compactly(_short_phrases(lines, min_lines), f"{folder}/short")
+        runs = _promising_runs(lines, frequent.where(f"n = {_WINDOW_TOKENS}"))
+        short = frequent.select(spelled("key").alias("phrase"), "n", "lines")
+        ends = "explode(array(substring_index(phrase, ' ', n - 1), substring_index(phrase, ' ', 1 - n))) AS phrase"
+        short = short.where(f"n < {_WINDOW_TOKENS}").join(short.selectExpr(ends).distinct(), "phrase", "left_anti")
+        return materialize(short.union(_long_phrases(runs, min_lines, folder).withColumn("phrase", spelled("phrase"))))
+
+
+def _windows(lines: DataFrame, at_least: int) -> DataFrame:
+    """The ``key`` of the window at each ``start``, from 0, that has so many tokens left in its line."""
+    starts = f"explode(sequence(0, size(terms) - {at_least})) AS start"
+    placed = lines.where(f"size(terms) >= {at_least}").selectExpr("*", starts)
+    return placed.select("line_id", "start", run_key("terms", F.col("start") + 1, _WINDOW_TOKENS).alias("key"))
+
+
+def _short_phrases(lines: DataFrame, min_lines: int) -> DataFrame:
+    """``key``, ``n`` and ``lines`` of all frequent phrases that fit a window."""
+    counted = f"key STRING, n INT, line_id {dict(lines.dtypes)['line_id']}, lines BIGINT"
+    tasks = tasks_for(lines.sparkSession, lines.agg(F.sum(F.size("terms"))).first()[0] or 0, _WINDOWS_PER_TASK)
+    return (
+        _windows(lines.repartition(tasks, "line_id"), 2)
+        .drop("start")
+        .repartitionByRange(tasks, "key", "line_id")
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_count_range, min_lines=min_lines), counted)
+        .distinct()
+        .groupBy("key", "n")
+        .agg(F.expr("sum(lines) AS lines"))
+        .where(f"lines >= {min_lines}")
+    )
+
+
+def _count_range(batches: Iterator[pa.RecordBatch], min_lines: int) -> Iterator[pa.RecordBatch]:
+    """The frequent beginnings of a sorted range of windows, with their numbers of ``lines``.
+
+    Those of its first and its last window may go on in other ranges. They get a row for each line instead.
+    """
+    if not (batches := list(batches)):
+        return
+    keys, ids = (pa.concat_arrays([batch[name] for batch in batches]) for name in ("key", "line_id"))
+    batches.clear()
+    shared, sizes = shared_tokens(keys), pc.count_substring(keys, SEPARATOR).to_numpy() + 1
+    owners = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    for n in range(2, _WINDOW_TOKENS + 1):
+        phrases = np.cumsum(shared < n)
+        at_edge = (phrases == 1) | (phrases == phrases[-1])
+        rows = np.flatnonzero((sizes >= n) & (at_edge | (np.bincount(phrases)[phrases] >= min_lines)))
+        rows = rows[np.unique(phrases[rows] << 32 | owners[rows], return_index=True)[1]]
+        open_rows, closed = rows[at_edge[rows]], rows[~at_edge[rows]]
+        _, firsts, counts = np.unique(phrases[closed], return_index=True, return_counts=True)
+        rows = np.r_[open_rows, closed[firsts[counts >= min_lines]]]
+        beginnings = pc.list_slice(pc.split_pattern(keys.take(rows), SEPARATOR), 0, n)
+        yield pa.record_batch(
+            {
+                "key": pc.binary_join(beginnings, pa.scalar(SEPARATOR, keys.type)),
+                "n": np.full(len(rows), n, np.int32),
+                "line_id": ids.take(rows),
+                "lines": np.r_[np.ones_like(open_rows), counts[counts >= min_lines]],
+            }
+        )
+
+
+def _long_phrases(runs: Measured, min_lines: int, folder: str) -> DataFrame:
+    """The maximal frequent phrases that fill a window or more."""
     step = 1
     while step * _BASE <= runs.totals["longest"]:
         step *= _BASE
 
     # ``best`` maps a position of the run to the longest frequent phrase found there so far.
     state = runs.rows.selectExpr("*", "CAST(NULL AS MAP<INT, STRUCT<n: INT, code: STRING>>) AS best")
-    with scratch_folder(texts.sparkSession, "phrases") as folder:
-        while step > 1:
-            chosen = _longest_frequent(_trials(state.where(f"size(terms) >= {step}"), step), min_lines)
-            chosen = measure(chosen, f"{folder}/{step}")
-            if chosen.count:
-                state = runs.rows.join(chosen.rows, "run", "left")
-            step //= _BASE
-        return _uncontained(materialize(_spell_out(_frequent(_trials(state, 1), min_lines), runs.rows)))
+    while step > 1:
+        chosen = _longest_frequent(_trials(state.where(f"size(terms) >= {step}"), step), min_lines)
+        chosen = measure(chosen, f"{folder}/{step}")
+        if chosen.count:
+            state = runs.rows.join(chosen.rows, "run", "left")
+        step //= _BASE
+    found = _frequent(_trials(state, 1).where(f"n >= {_WINDOW_TOKENS}"), min_lines)
+    return _uncontained(materialize(_spell_out(found, runs.rows)))
 
 
 def _by_line(rows: DataFrame) -> DataFrame:
@@ -56,21 +134,21 @@ def _with_pairs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pairs", F.expr(pairs))
 
 
-def _promising_runs(lines: DataFrame, min_lines: int) -> Measured:
-    """Cut the lines between every two tokens that are not a frequent pair; no frequent phrase spans a cut.
+def _promising_runs(lines: DataFrame, frequent: DataFrame) -> Measured:
+    """The stretches of the lines in which every full window is ``frequent``; no longer phrase reaches beyond one.
 
     Near copies that are left with the same runs become one line, with its number of ``copies``.
     """
-    held = lines.selectExpr("explode(array_distinct(pairs)) AS pair")
-    counts = held.groupBy("pair").count().where(f"count >= {min_lines}")
-    placed = _by_line(lines).selectExpr("line_id", "posexplode(pairs) AS (start, pair)")
+    # A collision of hashes only makes a run longer than it need be.
+    counts = frequent.selectExpr("xxhash64(key) AS digest", "lines")
+    placed = _windows(lines, _WINDOW_TOKENS).selectExpr("line_id", "start", "xxhash64(key) AS digest")
     # Along a run, the start and the row number rise together.
     island = F.col("start") - F.row_number().over(Window.partitionBy("line_id").orderBy("start"))
     runs = (
-        lookup(placed, counts, "pair", "left_semi", weight="count")
+        lookup(placed, counts, "digest", "left_semi", weight="lines", sparse=True)
         .withColumn("island", island)
         .groupBy("line_id", "island")
-        .agg(F.expr("min(start) AS start"), F.expr("int(count(1)) + 1 AS length"))
+        .agg(F.expr("min(start) AS start"), F.expr(f"int(count(1)) + {_WINDOW_TOKENS - 1} AS length"))
         .join(lines.hint("merge"), "line_id")
         .selectExpr("line_id", "array_join(slice(terms, start + 1, length), ' ') AS text")
         .groupBy("line_id")

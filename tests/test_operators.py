@@ -24,7 +24,9 @@ from tests.builders import (
     misspell,
     physical_plan,
     plain_ngrams,
+    random_lines,
     rows_of,
+    shuffle_meter,
 )
 
 
@@ -282,3 +284,9 @@ def test_a_hub_with_a_long_chain_takes_few_steps(spark, monkeypatch):
     around = [(2000 + step, min(step, 100 - step)) for step in range(1, 100)]
     assert rows_of(hops) == [*zip(chain, chain), *around, *((leaf, 1) for leaf in leaves)]
     assert 3 < len(steps) < 12
+
+
+def test_phrases_cost_few_shuffled_bytes_per_token_where_every_pair_is_frequent(spark):
+    texts, shuffled = random_lines(2000, 20, 25), shuffle_meter(spark)
+    assert rows_of(phrases.maximal_frequent_phrases(line_table(spark, texts))) == plain_maximal_phrases(texts, 10)
+    assert shuffled() < 100 * 40_000
