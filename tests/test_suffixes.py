@@ -12,7 +12,17 @@ from tallygram.operators import suffixes
 from tallygram.operators.suffix_ngrams import ngram_variety, repeated_ngrams
 from tallygram.operators.suffixes import count_phrases, write_suffix_array
 from tallygram.plans import corpus
-from tests.builders import frame, line_table, plain_tokens, random_lines, rows_of, shuffle_meter, stored_rows
+from tests.builders import (
+    frame,
+    line_rows,
+    line_table,
+    plain_tokens,
+    random_lines,
+    rows_of,
+    shuffle_meter,
+    stored_rows,
+    write_tables,
+)
 
 COLUMNS = ["line_id", "position", "suffix_rank", "shared"]
 
@@ -98,3 +108,10 @@ def test_ties_that_span_many_tasks_and_tokens_with_control_characters(spark, tmp
     assert rows_of(stored.suffixes.select(COLUMNS)) == plain_suffix_array(enumerate(lines, 1))
     heads = stored.suffixes.where("position = 1").select("line_id", "head")
     assert rows_of(heads) == [(line_id, plain_tokens(line)[:6]) for line_id, line in enumerate(lines, 1)]
+
+
+def test_long_ngrams_cost_few_shuffled_bytes_per_token(spark, tmp_path):
+    lines, shuffled = [f"{line} a b c d e" for line in random_lines(500, 55, 5000)], shuffle_meter(spark)
+    found = corpus.long_frequent_ngrams(spark, write_tables(tmp_path, abstract_lines=line_rows(lines)))
+    assert rows_of(found) == sorted((5, *run) for run in plain_runs(lines, 5).items() if run[1] >= 3)
+    assert shuffled() < 150 * 30_000
