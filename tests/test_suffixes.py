@@ -115,3 +115,9 @@ def test_long_ngrams_cost_few_shuffled_bytes_per_token(spark, tmp_path):
     found = corpus.long_frequent_ngrams(spark, write_tables(tmp_path, abstract_lines=line_rows(lines)))
     assert rows_of(found) == sorted((5, *run) for run in plain_runs(lines, 5).items() if run[1] >= 3)
     assert shuffled() < 150 * 30_000
+
+
+def test_the_variety_costs_few_shuffled_bytes_per_token(spark, tmp_path):
+    lines, shuffled = random_lines(1000, 30, 5000), shuffle_meter(spark)
+    found = corpus.ngram_variety(spark, write_tables(tmp_path, abstract_lines=line_rows(lines)))
+    assert rows_of(found) == plain_variety(lines) and shuffled() < 150 * 30_000
