@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallygram.functions.arrays import common_start, long_array
 from tallygram.functions.suffix_keys import escaped, run_key, shared_tokens, spelled
 from tallygram.functions.text import tokens
-from tallygram.operators.joins import lookup, tasks_for, with_keys
+from tallygram.operators.joins import lookup, possibly_matching, tasks_for, with_keys
 from tallygram.operators.ordering import number_rows
 from tallygram.sinks.publish import publishing
 from tallygram.workspace import materialize, measure, releasing_shuffles, scratch_folder, store_compactly
@@ -83,27 +83,59 @@ def count_phrases(stored: SuffixArray, phrases: DataFrame) -> DataFrame:
     """Each distinct ``phrase`` with the ``occurrences`` of its tokens in a row, overlapping ones too; 0 without tokens.
 
     The suffixes that start with a phrase have consecutive ranks, and all but the first share its whole length with the
-    one before. So however often a long phrase occurs, only the first suffix of each such run is compared with it.
+    one before. So however often a long phrase occurs, only the first suffix of each such run is spelled out, and only
+    once for all the phrases of that head and length.
     """
     worded = phrases.select("phrase").distinct().select("phrase", tokens("phrase").alias("words"))
-    facts = "monotonically_increasing_id() AS id", "get(words, 0) AS term", "array_size(words) AS n"
-    asked = measure(
-        worded.selectExpr("*", *facts, f"slice(words, 1, {HEAD_TOKENS}) AS prefix"),
-        widths="concat_ws(',', '1', collect_set(string(nullif(array_size(prefix), 0))))",
+    facts = "array_join(words, ' ') AS text", "get(words, 0) AS term", "array_size(words) AS n"
+    with releasing_shuffles(phrases.sparkSession):
+        asked = measure(worded.selectExpr("phrase", *facts, f"xxhash64(slice(words, 1, {HEAD_TOKENS})) AS prefix"))
+        suffixes = with_keys(stored.suffixes, measure(asked.rows.select("term").distinct()), ["term"])
+        short = _count_short(suffixes, asked.rows.where(f"n BETWEEN 1 AND {HEAD_TOKENS}"))
+        long = _count_long(SuffixArray(suffixes, stored.lines), asked.rows.where(f"n > {HEAD_TOKENS}"))
+    counted = asked.rows.join(short.union(long), "text", "left")
+    return counted.selectExpr("phrase", "coalesce(occurrences, 0) AS occurrences")
+
+
+def _count_short(suffixes: DataFrame, asked: DataFrame) -> DataFrame:
+    """``text`` and ``occurrences`` of the phrases that a head holds whole, and of a few that nobody asked for."""
+    wanted = measure(asked.select("prefix", "n"), widths="concat_ws(',', '1', collect_set(string(n)))")
+    beginnings = (
+        suffixes.selectExpr("head", f"explode(array_distinct(array({wanted.totals['widths']}))) AS n")
+        .where("n <= size(head)")
+        .selectExpr("*", "xxhash64(slice(head, 1, n)) AS prefix")
     )
-    prefixes = f"explode(array_distinct(transform(array({asked.totals['widths']}), n -> slice(head, 1, n)))) AS prefix"
-    offered = with_keys(stored.suffixes, asked, ["term"]).selectExpr("*", prefixes)
-    runs = materialize(
-        lookup(offered, asked.project("id", "prefix", "n"), "prefix")
-        .groupBy("id", F.expr("if(shared < n, (suffix_rank, line_id, position), NULL) AS opener"))
-        .agg(F.expr("max(suffix_rank) + 1 AS beyond"))
-        .select("id", "opener.*", "beyond")
+    return (
+        possibly_matching(beginnings, wanted, ["prefix"])
+        .groupBy(F.expr("array_join(slice(head, 1, n), ' ') AS text"))
+        .agg(F.expr("count(1) AS occurrences"))
     )
-    spelled = lookup(lookup(runs.dropna(), asked, "id"), stored.lines.join(runs, "line_id", "left_semi"), "line_id")
-    firsts = spelled.where("slice(tokens, position, n) = words").selectExpr("id", "suffix_rank AS first")
-    end = "least(min(suffix_rank) FILTER (WHERE suffix_rank > first), max(beyond))"
-    counts = lookup(runs, firsts, "id").groupBy("id", "first").agg(F.expr(f"{end} - first AS occurrences"))
-    return asked.rows.join(counts, "id", "left").selectExpr("phrase", "coalesce(occurrences, 0) AS occurrences")
+
+
+def _count_long(stored: SuffixArray, asked: DataFrame) -> DataFrame:
+    """``text`` and ``occurrences`` of the phrases that go beyond a head."""
+    lengths = asked.groupBy("prefix").agg(F.expr("collect_set(n) AS lengths"))
+    headed = stored.suffixes.selectExpr("xxhash64(head) prefix", "suffix_rank", "shared", "line_id", "position start")
+    offered = materialize(lookup(headed, lengths, "prefix", sparse=True))
+    wanted = measure(asked.select("text", "prefix").distinct())
+    openers = (
+        offered.where("shared < array_max(lengths)")
+        .join(stored.lines, "line_id")
+        .selectExpr("suffix_rank AS first", "tokens", "start", "explode(filter(lengths, n -> n > shared)) AS n")
+        .where("start + n - 1 <= size(tokens)")
+        .selectExpr("first", "n", "array_join(slice(tokens, start, n), ' ') AS text")
+    )
+    # Only one suffix opens the run of a text, so no key is hot here.
+    firsts = materialize(possibly_matching(openers, wanted, ["text"]).join(wanted.rows, "text"))
+    found = firsts.groupBy("prefix").agg(F.expr("collect_set(n) AS found"))
+    repeats = lookup(offered, found, "prefix").selectExpr("suffix_rank", "explode(filter(found, n -> n <= shared)) n")
+    # Within a run of consecutive ranks, a repeat's rank and its number differ by the same amount.
+    runs = (
+        number_rows(repeats, ["n", "suffix_rank"])
+        .rows.groupBy("n", F.col("suffix_rank") - F.col("position"))
+        .agg(F.expr("min(suffix_rank) - 1 AS first"), F.expr("count(1) AS repeats"))
+    )
+    return firsts.join(runs, ["n", "first"], "left").selectExpr("text", "1 + coalesce(repeats, 0) AS occurrences")
 
 
 def _steps(lines: DataFrame, count: int, growth: int, folder: str) -> list[DataFrame]:

@@ -121,3 +121,11 @@ def test_the_variety_costs_few_shuffled_bytes_per_token(spark, tmp_path):
     lines, shuffled = random_lines(1000, 30, 5000), shuffle_meter(spark)
     found = corpus.ngram_variety(spark, write_tables(tmp_path, abstract_lines=line_rows(lines)))
     assert rows_of(found) == plain_variety(lines) and shuffled() < 150 * 30_000
+
+
+def test_phrases_with_a_common_head_are_not_paired_with_its_occurrences(spark, tmp_path):
+    lines = [f"a study of the effects of {number} on {number}" for number in range(1000)]
+    stored = write_suffix_array(line_table(spark, lines + lines[:10]), str(tmp_path / "array"))
+    shuffled = shuffle_meter(spark)
+    counted = dict(count_phrases(stored, frame(spark, zip(lines), "phrase STRING")).collect())
+    assert counted == Counter(lines + lines[:10]) and shuffled() < 1000 * len(lines)
