@@ -69,9 +69,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         unfinished = [rows.slice(starts[-1])]
     for rows in unfinished:
         yield rows, np.array([0, rows.num_rows])
-
-
-def expand_ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from ``starts[i]``, for one ``i`` after the other."""
-    ends = np.cumsum(counts)
-    return np.repeat(starts - (ends - counts), counts) + np.arange(counts.sum())

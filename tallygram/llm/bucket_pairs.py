@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tallygram.llm.batches import expand_ranges
+from tallygram.functions.arrays import expand_ranges
 from tallygram.llm.line_table import Folded
 
 SKETCH_BYTES = 128

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallygram.llm.batches import expand_ranges
+from tallygram.functions.arrays import expand_ranges
+
 
 MAX_COUNT = 127
 

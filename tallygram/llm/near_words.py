@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygram.llm.batches import expand_ranges, text_slices
+from tallygram.functions.arrays import expand_ranges
+from tallygram.llm.batches import text_slices
 from tallygram.llm.edit_distance import code_points
 from tallygram.llm.kd_tree import MAX_COUNT, KdTree
 from tallygram.operators.joins import lookup, shuffle_width

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallygram.llm.batches import expand_ranges
+from tallygram.functions.arrays import expand_ranges
 from tallygram.llm.edit_budget import length_band
 from tallygram.llm.line_table import Folded
 from tallygram.llm.signatures import Signed

@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallygram.operators.similar import similar_documents
 from tallygram.plans.search import similar_abstracts
-from tests.builders import plain_tokens, stored_rows
+from tests.builders import line_table, plain_tokens, random_lines, shuffle_meter, stored_rows
 
 
 def all_cosines(rows):
@@ -40,3 +41,9 @@ def test_cosines_are_exact_and_nearly_the_best(request, session, folder):
 
 def test_empty_tables(spark, empty_dir):
     assert similar_abstracts(spark, empty_dir).isEmpty()
+
+
+def test_lists_and_vectors_are_not_shuffled_once_for_each_document_that_asks(spark):
+    lines, shuffled = random_lines(2000, 30, 300), shuffle_meter(spark)
+    assert len(similar_documents(line_table(spark, lines)).collect()) == 5 * len(lines)
+    assert shuffled() < (3000 + 200 * spark.sparkContext.defaultParallelism) * len(lines)
