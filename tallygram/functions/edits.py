@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygram.functions.arrays import expand_ranges
+
 MAX_EDITS = 2
 
-_LONG_TEXT = 32
+LONG_TEXT = 32
+
+_PAIRS_AT_ONCE = 1 << 18
 
 
 def edit_keys(text: str, max_edits: int = MAX_EDITS) -> Column:
@@ -33,8 +42,8 @@ def edit_cuts(text: str, max_edits: int = MAX_EDITS) -> Column:
     cuts = _segment_cuts(text, "shorter", max_edits)
     segments = f"flatten(transform(sequence({length} - {max_edits}, {length}), shorter -> {cuts}))"
     return F.expr(
-        f"concat(if({length} <= {_LONG_TEXT + max_edits}, {deletions}, array()),"
-        f" if({length} > {_LONG_TEXT}, {segments}, array()))"
+        f"concat(if({length} <= {LONG_TEXT + max_edits}, {deletions}, array()),"
+        f" if({length} > {LONG_TEXT}, {segments}, array()))"
     )
 
 
@@ -58,3 +67,42 @@ def _segment_cuts(text: str, shorter: str, max_edits: int) -> str:
     after = f"({max_edits} - part)"
     shifts = f"sequence(greatest(-part, {longer_by} - {after}), least(part, {longer_by} + {after}))"
     return f"flatten(transform(sequence(0, {max_edits}), part -> transform({shifts}, shift -> {cut})))"
+
+
+def deletion_pairs(texts: Sequence[str], max_edits: int = MAX_EDITS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Within a task: the indexes ``a < b`` of short texts that up to ``max_edits`` deletions each can make equal.
+
+    All close pairs are among them, once; they still have to be verified.
+    """
+    lengths = np.array([len(text) for text in texts])
+    points, starts = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), np.cumsum(lengths) - lengths
+    members, partners = [], []
+    for left in range(max(0, lengths.min() - max_edits), lengths.max() + 1):
+        keys = []
+        for length in range(left, left + max_edits + 1):
+            if len(rows := np.flatnonzero(lengths == length)):
+                hashes = points[starts[rows, None] + np.arange(length)].astype(np.int64) @ _factors(length, left)
+                keys.append((hashes >> len(texts).bit_length()) * len(texts) + rows[:, None])
+        if keys:
+            keys = np.sort(np.concatenate(keys, axis=None))
+            variants, rows = np.divmod(keys[np.r_[True, keys[1:] != keys[:-1]]], len(texts))
+            earlier = np.arange(len(rows)) - np.searchsorted(variants, variants)
+            shared = (earlier > 0) | np.r_[earlier[1:] > 0, False]
+            members.append(rows[shared])
+            partners.append(earlier[shared])
+    members, partners = np.concatenate(members), np.concatenate(partners)
+    order = members.argsort()
+    chunks = np.cumsum(np.bincount(members, partners))[members[order]] // _PAIRS_AT_ONCE
+    for some in np.split(order, np.flatnonzero(np.diff(chunks)) + 1):
+        a = members[expand_ranges(some - partners[some], partners[some])]
+        yield np.divmod(np.unique(a * len(texts) + members[some].repeat(partners[some])), len(texts))
+
+
+@cache
+def _factors(length: int, left: int) -> np.ndarray:
+    """A column for each way to leave ``left`` of ``length`` code points. Its product with a text hashes those."""
+    factors = np.random.default_rng(left).integers(-(2**63), 2**63, left)
+    choices = list(combinations(range(length), left))
+    columns = np.zeros((length, len(choices)), np.int64)
+    columns[np.array(choices, int), np.arange(len(choices))[:, None]] = factors
+    return columns

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallygram.functions.edits import MAX_EDITS, edit_cuts, segment_cuts
+from tallygram.functions.edits import LONG_TEXT, MAX_EDITS, deletion_pairs, edit_cuts, segment_cuts
 from tallygram.functions.names import initial_and_stem, name_words
 from tallygram.operators.graphs import connected_components
 from tallygram.operators.joins import lookup, pairs_within, shuffle_width
@@ -17,6 +19,9 @@ from tallygram.workspace import materialize, measure
 # Up to this many names, comparing them directly costs less per name than forming their edit keys.
 DIRECT_COMPARISON_LIMIT = 256
 
+# A short name has over a hundred edit keys. Up to this many names, one task matches them, and none is shuffled.
+TASK_NAMES = 100_000
+
 # Each cut takes a third off the names, so after this many a shared part of 85% is gone.
 _MAX_CUTS = 5
 
@@ -33,9 +38,10 @@ def similar_names(
     """``name_a``, ``name_b`` and ``distance`` of all near spellings that share a block and their initial.
 
     Sharing either block and the initial is the same as sharing ``initial_and_stem``, so every name is in
-    exactly one group here. A group of more than ``direct_limit`` names is split by edit keys. Where that many
-    long names share a segment, it is cut out and their rests are keyed again. No match is lost, and a bucket
-    that stays large is compared by several tasks. Columns in ``keep`` come along for both names.
+    exactly one group here. A group of more than ``direct_limit`` names is split by edit keys, which for short names
+    are shuffled only if the group exceeds ``TASK_NAMES``. Where more than ``direct_limit`` long names share a segment,
+    it is cut out and their rests are keyed again. No match is lost, and a bucket that stays large is compared by
+    several tasks. Columns in ``keep`` come along for both names.
     """
 
     def split(rows: DataFrame, cuts: Column) -> DataFrame:
@@ -45,18 +51,24 @@ def similar_names(
     stem = initial_and_stem("name").alias("stem")
     open_buckets = materialize(names.select(F.xxhash64(stem).alias("bucket"), stem, "name", *keep))
     columns, cuts, settled = open_buckets.columns, edit_cuts("name", max_edits), []
-    for _ in range(_MAX_CUTS):
+    in_tasks = []
+    for depth in range(_MAX_CUTS):
         large = measure(open_buckets.groupBy("bucket").agg(F.expr("count(1) AS size")).where(f"size > {direct_limit}"))
         if not large.count:
             break
         sized = lookup(open_buckets, large, "bucket", "left", weight="size")
-        keyed = materialize(split(sized.where("size IS NOT NULL"), cuts))
+        crowded = sized.where("size IS NOT NULL")
+        if not depth:
+            short = crowded.where(f"size <= {TASK_NAMES} AND length(name) <= {LONG_TEXT + max_edits}")
+            in_tasks.append(_pairs_by_deletions(short, keep, max_edits))
+            crowded = crowded.where(f"size > {TASK_NAMES} OR length(name) > {LONG_TEXT}")
+        keyed = materialize(split(crowded, cuts))
         settled += [sized.where("size IS NULL"), keyed.where("rest IS NULL")]
         open_buckets, cuts = keyed.where("rest IS NOT NULL"), segment_cuts("rest", "shorter", max_edits)
 
     members = reduce(DataFrame.union, (rows.select(columns) for rows in [open_buckets, *settled]))
     return (
-        pairs_within(members, ["bucket", "stem"])
+        reduce(DataFrame.union, in_tasks, pairs_within(members, ["bucket", "stem"]).select("a", "b"))
         .where(f"a.name < b.name AND levenshtein(a.name, b.name, {max_edits}) >= 0")
         .selectExpr(*(f"{side}.{column} AS {column}_{side}" for side in "ab" for column in ("name", *keep)))
         .distinct()
@@ -64,6 +76,22 @@ def similar_names(
     )
 
 
+def _pairs_by_deletions(names: DataFrame, keep: Sequence[str], max_edits: int) -> DataFrame:
+    """Structs ``a`` and ``b``, in the order of their names, for the names of one ``stem`` that may be close."""
+    rows = names.select("stem", F.struct(F.col("name").cast("binary").alias("name"), *keep).alias("row"))
+    sent, wanted = rows.schema["row"].dataType, names.select("name", *keep).schema.toNullable()
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.concat_arrays([batch["row"] for batch in batches]).sort(by="name")
+        for a, b in deletion_pairs([name.decode(errors="replace") for name in group.field(0).to_pylist()], max_edits):
+            yield pa.record_batch({"a": group.take(a), "b": group.take(b)})
+
+    # Groups hold few bytes but much work, so their partitions must not be merged by size.
+    groups = rows.repartition(shuffle_width(names.sparkSession), "stem").groupBy("stem")
+    pairs = groups.applyInArrow(pair, StructType().add("a", sent).add("b", sent))
+    return pairs.select(*(F.col(side).cast(wanted) for side in "ab"))
+
+
 def name_clusters(names: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each ``name`` with the ``canonical_name`` and ``cluster_size`` of all names chained to it by matches."""
     nodes = identify(names)

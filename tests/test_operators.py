@@ -290,3 +290,17 @@ def test_phrases_cost_few_shuffled_bytes_per_token_where_every_pair_is_frequent(
     texts, shuffled = random_lines(2000, 20, 25), shuffle_meter(spark)
     assert rows_of(phrases.maximal_frequent_phrases(line_table(spark, texts))) == plain_maximal_phrases(texts, 10)
     assert shuffled() < 100 * 40_000
+
+
+def names_of_one_block():
+    chance = random.Random(10)
+    names = [f"A{chance.randbytes(7).hex()} Costa" for _ in range(1000)]
+    return names, [name + "s" for name in names[:20]]
+
+
+def test_the_edit_keys_of_a_large_block_are_shuffled_only_if_it_exceeds_a_task(spark, monkeypatch):
+    (names, variants), shuffled = names_of_one_block(), shuffle_meter(spark)
+    table, expected = frame(spark, zip(names + variants), "name STRING"), sorted(zip(names, variants, [1] * 20))
+    assert rows_of(matching.similar_names(table)) == expected and shuffled() < 500 * len(names)
+    monkeypatch.setattr(matching, "TASK_NAMES", 500)
+    assert rows_of(matching.similar_names(table)) == expected
