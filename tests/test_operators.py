@@ -304,3 +304,10 @@ def test_the_edit_keys_of_a_large_block_are_shuffled_only_if_it_exceeds_a_task(s
     assert rows_of(matching.similar_names(table)) == expected and shuffled() < 500 * len(names)
     monkeypatch.setattr(matching, "TASK_NAMES", 500)
     assert rows_of(matching.similar_names(table)) == expected
+
+
+def test_clustering_a_large_block_shuffles_few_bytes_per_name(spark):
+    (names, variants), shuffled = names_of_one_block(), shuffle_meter(spark)
+    found = matching.name_clusters(blocking.count_names(frame(spark, zip(names + variants), "name STRING")))
+    assert rows_of(found.where("name <> canonical_name")) == sorted(zip(variants, names, [2] * 20))
+    assert shuffled() < 1000 * len(names)
