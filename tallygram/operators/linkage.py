@@ -8,6 +8,9 @@ when single terms no longer are.
 Titles made from one template would still all meet on its words. But entries of one size that agree from
 such a pair onwards are equally good for a text whose overlap begins there, so only the one with the lowest
 id takes part.
+
+Sets that meet by chance grow with the square of the corpus. So a signature comes with the number of terms after it
+and a 64-bit sketch of them. These bound the overlap, which rules nearly all such pairs out before they are shuffled.
 """
 
 from __future__ import annotations
@@ -76,7 +79,11 @@ def _comparable_sets(bags: DataFrame, threshold: Fraction) -> Measured:
 
 
 def _signatures(sets: DataFrame, threshold: Fraction, paired_up_to: int, single_from: int) -> DataFrame:
-    """Each way in which a set's overlap with a match can begin: a ``signature`` and the place ``last`` it ends at."""
+    """Each way in which a set's overlap with a match can begin: a ``signature`` and the place ``last`` it ends at.
+
+    ``later`` terms follow that place, and each of them sets one of the ``bits``.
+    """
+    bits = "aggregate(slice(terms, last + 2, size), 0L, (bits, term) -> bits | shiftleft(1L, hash(term) & 63))"
     seconds = f"if(size <= {paired_up_to}, sequence(first + 1, spare + 1), array())"
     alone = f"if(size >= {single_from}, array(first), array())"
     return (
@@ -84,6 +91,7 @@ def _signatures(sets: DataFrame, threshold: Fraction, paired_up_to: int, single_
         .selectExpr("*", "explode(sequence(0, spare)) AS first")
         .selectExpr("*", f"explode(concat({seconds}, {alone})) AS last")
         .selectExpr("*", "xxhash64(terms[first], get(terms, last)) AS signature")
+        .selectExpr("*", "greatest(size(terms) - last - 1, 0) AS later", f"{bits} AS bits")
     )
 
 
@@ -94,17 +102,20 @@ def _best_matches(sets: Measured, threshold: Fraction) -> DataFrame:
     entries = (
         _signatures(sets.rows.where("doc_id IS NOT NULL"), threshold, int(limit / threshold), int(limit * threshold))
         .selectExpr("*", "md5(array_join(slice(terms, last + 1, size), ' ')) AS remainder")
-        .groupBy("signature", F.expr("size AS entry_size"), "remainder")
+        .groupBy("signature", "remainder", *(F.col(name).alias(f"entry_{name}") for name in ("size", "later", "bits")))
         .agg(F.expr("min_by(bag_id, doc_id) AS entry_id"))
         .drop("remainder")
     )
+    # A bit that only one side sets stands for at least one term that the other lacks.
+    most = "2 + least(later - bit_count(bits & ~entry_bits), entry_later - bit_count(entry_bits & ~bits))"
     candidates = (
-        lookup(probes.select("bag_id", "size", "signature"), entries, "signature")
+        lookup(probes.select("bag_id", "size", "signature", "later", "bits"), entries, "signature")
+        .where(f"({most}) * {top + bottom}L >= (size + entry_size) * {top}L")
         .where(f"least(size, entry_size) * {bottom} >= greatest(size, entry_size) * {top}")
         .selectExpr("bag_id", "entry_id", "size + entry_size AS sizes")
         .distinct()
     )
-    candidates = lookup(candidates, sets.project("bag_id", "terms"), "bag_id")
+    candidates = lookup(materialize(candidates), sets.project("bag_id", "terms"), "bag_id")
     candidates = lookup(candidates, sets.project("bag_id AS entry_id", "terms AS entry", "doc_id"), "entry_id")
     matches = (
         candidates.selectExpr("bag_id", "doc_id", "sizes", "size(array_intersect(terms, entry)) AS common")

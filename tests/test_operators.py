@@ -311,3 +311,18 @@ def test_clustering_a_large_block_shuffles_few_bytes_per_name(spark):
     found = matching.name_clusters(blocking.count_names(frame(spark, zip(names + variants), "name STRING")))
     assert rows_of(found.where("name <> canonical_name")) == sorted(zip(variants, names, [2] * 20))
     assert shuffled() < 1000 * len(names)
+
+
+def test_titles_that_share_only_their_rarest_terms_are_not_compared(spark, monkeypatch):
+    chance, words, compared = random.Random(11), [f"w{number}" for number in range(40)], []
+    titles = [f"first{n % 10} second{n % 10} {' '.join(chance.sample(words, 12))}" for n in range(1000)]
+
+    def note_candidates(rows, table, on, **options):
+        if on == "bag_id":
+            compared.append(rows.count())
+        return lookup(rows, table, on, **options)
+
+    monkeypatch.setattr(linkage, "lookup", note_candidates)
+    entries = frame(spark, enumerate(titles[:500]), "doc_id BIGINT, text STRING")
+    found = linkage.link_texts(line_table(spark, [f"{titles[7]} revisited", *titles[500:]]), entries)
+    assert rows_of(found) == [(1, 7, 14 / 15)] and compared[0] < 500
