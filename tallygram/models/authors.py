@@ -8,7 +8,7 @@ cannot chain Ana to Abel; and each of its mentions goes to whichever of them has
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.edits import edit_keys
@@ -16,7 +16,7 @@ from tallygram.functions.names import fold_name, name_suffix
 from tallygram.models import name_match
 from tallygram.operators.blocking import count_names
 from tallygram.operators.graphs import both_ways
-from tallygram.operators.joins import lookup, pairs_within
+from tallygram.operators.joins import lookup, pairs_within, tasks_for
 from tallygram.operators.matching import cluster, similar_names
 from tallygram.operators.ordering import number_rows, top_k
 from tallygram.sources.lines import name_lists
@@ -26,6 +26,9 @@ from tallygram.workspace import Measured, materialize, measure
 # co-authors that the better one has too. A count would instead tie all prolific authors together.
 COAUTHOR_ODDS = 20.0
 
+# A form has an edit key per letter, and a task sorts those of about this many.
+_FORMS_PER_TASK = 50_000
+
 # The ways in which a name's ``words`` may be written shorter. Their order never matters.
 _SURNAME, _MIDDLE = "slice(words, -1, 1)", "slice(words, 2, greatest(0, size(words) - 2))"
 _SHORTENINGS = [
@@ -54,21 +57,22 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     coauthors = measure(placed.where("coauthor IS NOT NULL").select("node", "coauthor").distinct())
 
     candidates = _candidates(forms, coauthors)
-    scored = name_match.score(candidates, model_path).selectExpr(
-        *candidates.columns, "probability / greatest(1 - probability, 1e-9) AS odds"
+    scored = materialize(
+        name_match.score(candidates, model_path).selectExpr(
+            *candidates.columns, "probability / greatest(1 - probability, 1e-9) AS odds"
+        )
     )
-    theirs = lookup(materialize(scored), coauthors.project("node AS node_a", "coauthor"), "node_a", "left")
-    others = coauthors.project("node AS node_b", "coauthor", "true AS shared")
-    evidence = materialize(lookup(theirs, others, ["node_b", "coauthor"], "left"))
+    evidence = materialize(_common_coauthors(scored, coauthors))
 
     def likeliest(pairs: DataFrame, within: list[str], company: str) -> DataFrame:
         likely = pairs.withColumn("odds", F.expr(f"odds * pow({COAUTHOR_ODDS}D, {company})"))
         likely = likely.where(f"odds / (1 + odds) >= {min_probability}D")
         return top_k(likely, within, [F.desc("odds"), F.desc("mentions_b"), "name_b"], 1).select(*within, "node_b")
 
-    in_company = evidence.groupBy(*scored.columns).agg(F.expr("count(shared) / count(1) AS company"))
+    shares = evidence.groupBy("node_a", "node_b").agg(F.expr("count(1) / max(coauthors_a) AS company"))
+    in_company = scored.join(shares, ["node_a", "node_b"], "left").fillna({"company": 0})
     persons = _persons(forms.rows, likeliest(in_company, ["node_a"], "company"))
-    by_coauthor = likeliest(evidence.where("shared AND is_ambiguous"), ["node_a", "coauthor"], "1")
+    by_coauthor = likeliest(evidence.where("is_ambiguous"), ["node_a", "coauthor"], "1")
     settled = lookup(placed, by_coauthor.toDF("node", "coauthor", "meant"), ["node", "coauthor"], "left")
     settled = settled.selectExpr("line_id", "position", "name", "coalesce(meant, node) AS node")
     person = ["person_id", "canonical_name"]
@@ -78,6 +82,23 @@ def resolve(lines: DataFrame, model_path: str, min_probability: float = 0.5) ->
     )
 
 
+def _common_coauthors(pairs: DataFrame, coauthors: Measured) -> DataFrame:
+    """Each pair of forms once for every ``coauthor`` of both, with the number of ``coauthors_a`` that the first has.
+
+    A common abbreviation has both many co-authors and many partners, so a pair tries those of the form with fewer.
+    """
+    degrees, sized = measure(coauthors.rows.groupBy("node").count()), pairs
+    for side in "ab":
+        counted = degrees.project(f"node AS node_{side}", f"count AS coauthors_{side}")
+        sized = lookup(sized, counted, f"node_{side}", weight=f"coauthors_{side}")
+    fewer = "coauthors_a <= coauthors_b"
+    ends = f"if({fewer}, node_a, node_b) AS node", f"if({fewer}, node_b, node_a) AS other"
+    sized = materialize(sized.selectExpr("*", *ends))
+    tried = lookup(sized.select("node", "other"), coauthors, "node")
+    common = lookup(tried, coauthors.project("node AS other", "coauthor"), ["other", "coauthor"], sparse=True)
+    return sized.join(common, ["node", "other"]).select(*pairs.columns, "coauthors_a", "coauthor")
+
+
 def _mentions(lines: DataFrame) -> DataFrame:
     """Each ``name`` with the ``coauthor`` on its line, cut to initial and surname so that spellings meet."""
     return (
@@ -119,7 +140,7 @@ def _candidates(forms: Measured, coauthors: Measured) -> DataFrame:
     near = similar_names(forms.rows.selectExpr("folded AS name").distinct()).select("name_a", "name_b")
     # A slip in the initial or the start of the surname leaves the block. Then a common co-author has to vouch.
     in_company = lookup(coauthors.rows, forms.project("node", "folded", "mentions"), "node", weight="mentions")
-    keyed = in_company.select("coauthor", F.explode(edit_keys("folded", 1)).alias("key"), "folded")
+    keyed = _keys_in_company(in_company.select("coauthor", "folded"), coauthors)
     vouched = pairs_within(keyed, ["coauthor", "key"]).where("a < b").select("a.folded", "b.folded")
     misspelt = both_ways(near.union(vouched).distinct()).selectExpr("source AS folded", "split(target, ' ') AS variant")
 
@@ -141,6 +162,24 @@ def _candidates(forms: Measured, coauthors: Measured) -> DataFrame:
     )
 
 
+def _keys_in_company(forms: DataFrame, coauthors: Measured) -> DataFrame:
+    """Each ``coauthor`` and ``folded`` form with every edit ``key`` that another form of that co-author may share.
+
+    Nearly all keys are one form's alone. Unless the co-author has too many forms for a task, those are never shuffled.
+    """
+    prolific = measure(coauthors.rows.groupBy("coauthor").count().where(f"count > {_FORMS_PER_TASK}"))
+    few, many = (lookup(forms, prolific, "coauthor", how, weight="count") for how in ("left_anti", "left_semi"))
+    columns = "coauthor", F.explode(edit_keys("folded", 1)).alias("key"), "folded"
+    shared = (
+        few.repartition(tasks_for(forms.sparkSession, coauthors.count, _FORMS_PER_TASK), "coauthor")
+        .select(*columns)
+        .withColumn("holders", F.count("*").over(Window.partitionBy("key", "coauthor")))
+        .where("holders > 1")
+        .drop("holders")
+    )
+    return shared.union(many.select(*columns)) if prolific.count else shared
+
+
 def _persons(forms: DataFrame, links: DataFrame) -> Measured:
     """Each form's ``node`` and ``uses`` with its ``person_id`` and ``canonical_name``."""
     best_spelling = "max(struct(full, mentions, name)).name"

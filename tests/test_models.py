@@ -15,6 +15,7 @@ from tallygram.models import authors, embeddings, language, name_match, regressi
 from tallygram.models.neighbours import nearest_terms
 from tallygram.plans import models
 from tallygram.sources.tables import read_table
+from tallygram.workspace import measure
 from tests.builders import frame, line_table, plain_clean, plain_tokens, post, rows_of, stored_rows, utc, write_tables
 
 
@@ -274,3 +275,17 @@ def test_odd_tables_give_complete_rows_and_empty_tables_none(spark, odd_dir, emp
     rows = odd.drop("well_received").dropna(thresh=2).collect()
     assert rows and not any(None in tuple(row) for row in rows)
     assert empty.dtypes == odd.dtypes and empty.isEmpty()
+
+
+def test_a_form_with_many_partners_does_not_offer_each_all_its_coauthors(spark, monkeypatch):
+    sizes, lookup = [], authors.lookup
+
+    def note_size(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(authors, "lookup", note_size)
+    known = [*((0, f"c{n}") for n in range(200)), *((n, f"c{2 * n}") for n in range(1, 200))]
+    pairs = spark.range(1, 200).selectExpr("0L AS node_a", "id AS node_b")
+    common = authors._common_coauthors(pairs, measure(frame(spark, known, "node BIGINT, coauthor STRING")))
+    assert rows_of(common) == [(0, n, 200, f"c{2 * n}") for n in range(1, 100)] and max(sizes) < 200
