@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.text import LINE_START, physical_lines, tokens
 from tallygram.operators.count_min import CountMin, frequent_runs
-from tallygram.operators.joins import fits_broadcast, lookup
+from tallygram.operators.joins import fits_broadcast, lookup, tasks_for
 from tallygram.operators.ordering import top_k
 from tallygram.workspace import Measured, materialize, measure
 
@@ -18,6 +22,10 @@ SIZES = (2, 3, 4)
 # An n-gram is frequent if it occurs more than 1,000 times.
 MIN_OCCURRENCES = 1001
 
+# A count takes about a hundred bytes of memory per byte of text, so a task counts no more than this at once.
+TEXT_BYTES_PER_TASK = 4 << 20
+_ITEMS_AT_ONCE = 400_000
+
 # In natural text, the commonest n-grams of a language each make up far more than one in this many.
 _FLOOR_ONE_IN = 1_000_000
 
@@ -73,8 +81,63 @@ def count_ngrams(
     start: str | None = LINE_START,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``n``, ``ngram`` and ``occurrences`` of every n-gram, within each group of ``by``."""
-    return _count(expand_ngrams(texts, text, sizes, start=start, keep=by), *by, "n", "ngram")
+    """``n``, ``ngram`` and ``occurrences`` of every n-gram, within each group of ``by``.
+
+    Most n-grams occur once, so a table of counts grows with the text that it covers. The text is therefore measured
+    first. If it is large, it is counted in batches of bounded size, and as many tasks add those up as it calls for.
+    """
+    expanded = expand_ngrams(texts, text, sizes, start=start, keep=by)
+    size = 0 if texts.isStreaming else texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    if size <= TEXT_BYTES_PER_TASK:
+        return _count(expanded, *by, "n", "ngram")
+    schema = expanded.schema.toNullable().add("occurrences", "long")
+    return (
+        texts.select(*by, _items(text, start).alias("items"))
+        .mapInArrow(partial(_count_batches, sizes=set(sizes), marked=start is not None), schema)
+        .repartition(tasks_for(texts.sparkSession, size, TEXT_BYTES_PER_TASK), *by, "ngram")
+        .mapInArrow(_add_counts, schema)
+    )
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], sizes: set[int], marked: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["items"]).fill_null(0).to_numpy().astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _ITEMS_AT_ONCE)) + 1
+        for first, some in zip([0, *cuts], np.split(lengths, cuts)):
+            yield from _count_batch(batch.slice(first, len(some)), some, sizes, marked)
+
+
+def _count_batch(lines: pa.RecordBatch, lengths: np.ndarray, sizes: set[int], marked: bool) -> Iterator[pa.RecordBatch]:
+    """An n-gram is numbered by the one that it extends and its last item, so only distinct ones are spelled out."""
+    items, groups, line = lines["items"].flatten(), lines.drop_columns("items"), np.arange(len(lengths)).repeat(lengths)
+    terms, places, numbers = items.dictionary_encode().indices.to_numpy(), np.arange(len(items)), np.zeros_like(lengths)
+    for column in groups.columns:
+        values = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64)
+        numbers = np.unique(numbers << 32 | values, return_inverse=True)[1]
+    numbers, room = numbers[line], np.cumsum(lengths)[line] - places
+    for n in range(1, max(sizes) + 1):
+        fits = room[places] >= n
+        places = places[fits]
+        distinct, numbers = np.unique(numbers[fits] << 32 | terms[places + n - 1], return_inverse=True)
+        if n in sizes:
+            counted = room[places] < lengths[line[places]] if marked and n == 1 else slice(None)
+            counts, examples = np.bincount(numbers[counted], minlength=len(distinct)), np.empty_like(distinct)
+            examples[numbers] = places
+            counts, examples = counts[counts > 0], examples[counts > 0]
+            words = (items.take(examples + word) for word in range(n))
+            found = {
+                "n": np.full(len(counts), n, np.int32),
+                "ngram": pc.binary_join_element_wise(*words, pa.scalar(" ", items.type)),
+                "occurrences": counts,
+            }
+            yield pa.record_batch({name: groups[name].take(line[examples]) for name in groups.schema.names} | found)
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        names = batches[0].schema.names
+        counts = pa.Table.from_batches(batches).group_by(names[:-1], use_threads=False)
+        yield from counts.aggregate([("occurrences", "sum")]).rename_columns(names).to_batches(1 << 16)
 
 
 def _count(rows: DataFrame, *keys: str) -> DataFrame:
@@ -162,10 +225,15 @@ def continuations(counts: DataFrame, k: int = 3, min_total: int = 4) -> DataFram
         "substring_index(ngram, ' ', -1) AS next_term",
         "occurrences",
     )
-    totals = split.groupBy("context").agg(F.expr("sum(occurrences) AS total")).where(f"total >= {min_total}")
-    best = top_k(split, ["context"], [F.desc("occurrences"), "next_term"], k, "choice")
-    return best.join(totals.hint("merge"), "context").selectExpr(
-        "context", "choice", "next_term", "occurrences", "occurrences / total AS probability"
+    # A context has one row per next term, however often it occurs. So the counts are shuffled and sorted only once.
+    # Contexts often begin alike, and a hash in front spares the sort from comparing their texts.
+    likeliest = Window.partitionBy("digest", "context").orderBy(F.desc("occurrences"), "next_term")
+    whole = likeliest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        split.withColumn("digest", F.xxhash64("context"))
+        .withColumns({"choice": F.row_number().over(likeliest), "total": F.sum("occurrences").over(whole)})
+        .where(f"choice <= {k} AND total >= {min_total}")
+        .selectExpr("context", "choice", "next_term", "occurrences", "occurrences / total AS probability")
     )
 
 

@@ -326,3 +326,14 @@ def test_titles_that_share_only_their_rarest_terms_are_not_compared(spark, monke
     entries = frame(spark, enumerate(titles[:500]), "doc_id BIGINT, text STRING")
     found = linkage.link_texts(line_table(spark, [f"{titles[7]} revisited", *titles[500:]]), entries)
     assert rows_of(found) == [(1, 7, 14 / 15)] and compared[0] < 500
+
+
+@pytest.mark.parametrize("start", ["#", None])
+def test_a_large_text_is_counted_alike_by_as_many_tasks_as_it_needs(spark, monkeypatch, start):
+    lines = [*random_lines(200, 12, 9), "", None, "# é #", "word1"]
+    texts = frame(spark, [([None, "x", "y"][n % 3], line) for n, line in enumerate(lines)], "lang STRING, line STRING")
+    expected = rows_of(ngrams.count_ngrams(texts, sizes=[1, 2, 4], start=start, by=["lang"]))
+    monkeypatch.setattr(ngrams, "TEXT_BYTES_PER_TASK", 1000)
+    counts = ngrams.count_ngrams(texts, sizes=[1, 2, 4], start=start, by=["lang"])
+    assert rows_of(counts) == expected
+    assert max(n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()) < len(expected) / 10
