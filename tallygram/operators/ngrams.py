@@ -22,6 +22,9 @@ SIZES = (2, 3, 4)
 # An n-gram is frequent if it occurs more than 1,000 times.
 MIN_OCCURRENCES = 1001
 
+# A context is worth completing if it was continued more than three times.
+MIN_CONTEXT = 4
+
 # A count takes about a hundred bytes of memory per byte of text, so a task counts no more than this at once.
 TEXT_BYTES_PER_TASK = 4 << 20
 _ITEMS_AT_ONCE = 400_000
@@ -80,22 +83,26 @@ def count_ngrams(
     *,
     start: str | None = LINE_START,
     by: Sequence[str] = (),
+    min_context: int = 1,
 ) -> DataFrame:
     """``n``, ``ngram`` and ``occurrences`` of every n-gram, within each group of ``by``.
 
     Most n-grams occur once, so a table of counts grows with the text that it covers. The text is therefore measured
     first. If it is large, it is counted in batches of bounded size, and as many tasks add those up as it calls for.
+    Those may leave out an n-gram if its context, all items but the last, is continued under ``min_context`` times.
     """
     expanded = expand_ngrams(texts, text, sizes, start=start, keep=by)
     size = 0 if texts.isStreaming else texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     if size <= TEXT_BYTES_PER_TASK:
         return _count(expanded, *by, "n", "ngram")
+    # The contexts of single items are too common to get a task each.
+    home = F.expr("substring_index(ngram, ' ', greatest(n - 1, 2))" if min_context > 1 else "ngram")
     schema = expanded.schema.toNullable().add("occurrences", "long")
     return (
         texts.select(*by, _items(text, start).alias("items"))
         .mapInArrow(partial(_count_batches, sizes=set(sizes), marked=start is not None), schema)
-        .repartition(tasks_for(texts.sparkSession, size, TEXT_BYTES_PER_TASK), *by, "ngram")
-        .mapInArrow(_add_counts, schema)
+        .repartition(tasks_for(texts.sparkSession, size, TEXT_BYTES_PER_TASK), *by, home)
+        .mapInArrow(partial(_add_counts, min_context=min_context), schema)
     )
 
 
@@ -133,11 +140,17 @@ def _count_batch(lines: pa.RecordBatch, lengths: np.ndarray, sizes: set[int], ma
             yield pa.record_batch({name: groups[name].take(line[examples]) for name in groups.schema.names} | found)
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_counts(batches: Iterator[pa.RecordBatch], min_context: int) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         names = batches[0].schema.names
-        counts = pa.Table.from_batches(batches).group_by(names[:-1], use_threads=False)
-        yield from counts.aggregate([("occurrences", "sum")]).rename_columns(names).to_batches(1 << 16)
+        groups = pa.Table.from_batches(batches).group_by(names[:-1], use_threads=False)
+        counts = groups.aggregate([("occurrences", "sum")]).rename_columns(names)
+        if min_context > 1:
+            parts = pc.split_pattern(counts["ngram"].combine_chunks(), " ", max_splits=1, reverse=True)
+            contexts = pc.list_element(parts, 0).dictionary_encode().indices.to_numpy()
+            totals = np.bincount(contexts, counts["occurrences"].to_numpy())[contexts]
+            counts = counts.filter((totals >= min_context) | (counts["n"].to_numpy() < 3))
+        yield from counts.to_batches(1 << 16)
 
 
 def _count(rows: DataFrame, *keys: str) -> DataFrame:
@@ -218,7 +231,7 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
     return spectrum.withColumn("ngrams_at_least", F.sum("ngrams").over(downwards))
 
 
-def continuations(counts: DataFrame, k: int = 3, min_total: int = 4) -> DataFrame:
+def continuations(counts: DataFrame, k: int = 3, min_total: int = MIN_CONTEXT) -> DataFrame:
     """The ``k`` likeliest next terms of each ``context`` that was continued at least ``min_total`` times."""
     split = counts.selectExpr(
         "substring_index(ngram, ' ', n - 1) AS context",

@@ -145,7 +145,7 @@ FROM counts WHERE occurrences >= 5 AND observed > 8 * expected
 
 def ngram_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A completion table: the three likeliest words after each context of one to three."""
-    return ngrams.continuations(ngrams.count_ngrams(_abstracts(spark, data_dir)))
+    return ngrams.continuations(ngrams.count_ngrams(_abstracts(spark, data_dir), min_context=ngrams.MIN_CONTEXT))
 
 
 NGRAM_CONTINUATIONS_SQL = f"""

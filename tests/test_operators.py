@@ -337,3 +337,12 @@ def test_a_large_text_is_counted_alike_by_as_many_tasks_as_it_needs(spark, monke
     counts = ngrams.count_ngrams(texts, sizes=[1, 2, 4], start=start, by=["lang"])
     assert rows_of(counts) == expected
     assert max(n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()) < len(expected) / 10
+
+
+def test_rare_contexts_are_left_out_early_without_changing_a_continuation(spark, monkeypatch):
+    texts = line_table(spark, random_lines(200, 12, 12))
+    every = ngrams.count_ngrams(texts)
+    monkeypatch.setattr(ngrams, "TEXT_BYTES_PER_TASK", 2000)
+    pruned = ngrams.count_ngrams(texts, min_context=ngrams.MIN_CONTEXT)
+    assert pruned.count() < 0.7 * every.count()
+    assert rows_of(ngrams.continuations(pruned)) == rows_of(ngrams.continuations(every))
