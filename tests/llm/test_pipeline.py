@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tallygram.llm.edit_distance import within_edits
 from tests.builders import rows_of
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, linked_groups, prose, sentence, with_clashing_columns
 
 
 def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
@@ -67,3 +68,13 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, name, stage):
     found, nothing = stage(spark, with_clashing_columns(odd), ""), stage(spark, documents(spark, []), "")
     assert not found.where("doc_id = 2").isEmpty() and nothing.isEmpty() and nothing.dtypes == found.dtypes
     assert name == "packing" or found.dtypes == odd.dtypes
+
+
+def test_variants_of_a_line_that_share_many_buckets_keep_their_classes(spark):
+    chance = random.Random(2)
+    words = sentence(chance, 60).split()
+    lines = [" ".join(chance.randbytes(3).hex() if chance.random() < 0.04 else w for w in words) for _ in range(120)]
+    classes = linked_groups(set(lines), lambda a, b: within_edits(a, b, max(len(a), len(b)) // 20))
+    firsts = sorted({min(map(lines.index, classes[line])) for line in lines})
+    left = corpus_pipeline.deduplicate_lines(spark, documents(spark, enumerate(lines)), "")
+    assert 1 < len(firsts) < len(set(lines)) and rows_of(left.select("doc_id")) == list(zip(firsts))
