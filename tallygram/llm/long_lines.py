@@ -5,6 +5,9 @@
    under its rarest ones, which leaves the boilerplate out, and they meet again.
 3. Most lines meet by a chance phrase. Sketches split each bucket into the groups that may be close, and only the
    texts of those are fetched.
+
+Variants of one line fill many buckets with nearly the same members. Such buckets are merged before they are screened,
+and such groups before their texts are fetched, so that the pairs of those variants are formed once.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygram.llm.batches import whole_groups
@@ -38,6 +41,9 @@ _CHARS_PER_SIGNATURE = 2
 # Comparing sketches is cheap enough for a task to take this many blocks of a bucket at once.
 _SCREENED_BLOCKS = 8
 
+# Up to this size, the pairs of a bucket cost less than finding another to merge it into.
+_FEW_LINES = 16
+
 
 def long_buckets(lines: DataFrame, chars: Mapping[int, int], settings: EditJoin) -> DataFrame:
     """``line``, ``key`` and ``indexed`` for stored lines, of whose code points ``chars`` is a histogram by length."""
@@ -46,7 +52,7 @@ def long_buckets(lines: DataFrame, chars: Mapping[int, int], settings: EditJoin)
     for bands, n_chars in _waves(chars, settings):
         wave = lines.where(F.col("length").between(bands.start - int(settings.edits(bands.start)), bands.stop - 1))
         waves.append(_meetings(wave, Cut(settings.edit_percent, bands=bands), n_chars, settings))
-    fitting, first_crowds = _by_size(reduce(DataFrame.union, waves), settings)
+    fitting, first_crowds = _by_size(_merge_overlapping(reduce(DataFrame.union, waves)), settings)
 
     crowds = first_crowds
     for width_percent in _NARROWER:
@@ -61,7 +67,7 @@ def long_buckets(lines: DataFrame, chars: Mapping[int, int], settings: EditJoin)
         # No cut parts these lines. Their first buckets are the purest that they have had.
         stuck = lookup(first_crowds, crowds.groupBy("tag").count(), "tag", "left_semi", weight="count")
         groups = groups.union(stuck.select("tag", "leader"))
-    return with_lines(groups.withColumn("indexed", F.lit(True)), lines)
+    return with_lines(_merge_overlapping(materialize(groups.distinct()).withColumn("indexed", F.lit(True))), lines)
 
 
 def _waves(chars: Mapping[int, int], settings: EditJoin) -> Iterator[tuple[range, int]]:
@@ -88,6 +94,22 @@ def _meetings(lines: DataFrame, cut: Cut, n_chars: int, settings: EditJoin) -> D
     return materialize(shared.groupBy(F.col("leader").alias("key"), "tag").agg(F.max("indexed").alias("indexed")))
 
 
+def _merge_overlapping(members: DataFrame) -> DataFrame:
+    """Move each bucket, whole, into the home of over half of its lines. All lines that met still meet.
+
+    A line's home is the bucket with the most indexed lines among those that it is indexed in.
+    """
+    sizes = members.groupBy("key").agg(F.expr("count(1) AS size"), F.expr("count_if(indexed) AS hosts"))
+    large = measure(sizes.where(F.col("size") > _FEW_LINES))
+    if large.count < 2:
+        return members
+    home = F.max(F.when(F.col("indexed"), F.struct("hosts", "key"))).over(Window.partitionBy("tag"))["key"]
+    votes = lookup(members, large, "key", weight="size").withColumn("home", home).groupBy("key", "size", "home").count()
+    moved = lookup(members, votes.where("2 * count > size AND home <> key"), "key", "left", weight="size")
+    merged = moved.groupBy(F.coalesce("home", "key").alias("key"), "tag")
+    return materialize(merged.agg(F.max("indexed").alias("indexed")))
+
+
 def _by_size(members: DataFrame, settings: EditJoin) -> tuple[DataFrame, DataFrame | None]:
     """The members of buckets that fit a task, and those of the crowded ones, if any, with ``size`` and ``leader``.
 

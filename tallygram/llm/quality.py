@@ -130,8 +130,8 @@ def _maximise(patterns: VoteCounts, beliefs: list[float], n_rules: int) -> Label
 def text_signals(docs: DataFrame) -> DataFrame:
     """``doc_id``, the document's key and the counts that rules look at, from each whole text. Nothing is shuffled."""
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
-    window = ", ".join(f"words[i + {offset}]" for offset in range(WINDOW_WORDS))
-    windows = f"transform(sequence(0, size(words) - {WINDOW_WORDS}), i -> xxhash64({window}))"
+    # Nearly all of a text is small letters and spaces, which no pattern below counts. One letter stands for each run.
+    marks = F.regexp_replace(or_empty("text"), "[a-z][a-z ]*", "a").alias("marks")
     # Sorting puts equal windows side by side. Most texts have none, which a hash set tells faster.
     ranked = "sort_array(transform(windows, (hash, at) -> named_struct('hash', hash, 'at', at)))"
     repeated = "filter(ranked, (this, i) -> this.hash IN (get(ranked, i - 1).hash, get(ranked, i + 1).hash))"
@@ -139,25 +139,36 @@ def text_signals(docs: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count("marks", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr(f"coalesce(aggregate({newly_covered}, 0, (total, n) -> total + n), 0)"),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_function_words": F.size(F.filter("words", lambda word: word.isin(FUNCTION_WORDS))),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_sentences": F.regexp_count("text", F.lit(r"[.?!](?<![.?!]{2})(?!\S)")),
+        "n_capitals": F.regexp_count("marks", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("marks", F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_sentences": F.regexp_count("marks", F.lit(r"[.?!](?<![.?!]{2})(?!\S)")),
     }
     return (
-        docs.select("doc_id", *document_key(), or_empty("text"), words("text").alias("words"), lines.alias("lines"))
-        .withColumn("windows", F.expr(f"CASE WHEN size(words) >= {WINDOW_WORDS} THEN {windows} END"))
+        docs.select("doc_id", *document_key(), marks, words("text").alias("words"), lines.alias("lines"))
+        .transform(_with_windows)
         .withColumn("ranked", F.expr(f"CASE WHEN size(array_distinct(windows)) < size(windows) THEN {ranked} END"))
         .withColumn("repeats", F.expr(f"sort_array({repeated}.at)"))
         .select("doc_id", *DOCUMENT_KEY, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
+def _with_windows(docs: DataFrame) -> DataFrame:
+    """Add the hashes of all ``windows`` of the ``words``. A run of words is hashed from the hashes of its halves."""
+    runs, width = "words", 1
+    while width < WINDOW_WORDS:
+        shift = min(width, WINDOW_WORDS - width)
+        halves = (f"slice({runs}, {start}, greatest(0, size({runs}) - {shift}))" for start in (1, 1 + shift))
+        docs = docs.withColumn("windows", F.zip_with(*map(F.expr, halves), lambda a, b: F.xxhash64(a, b)))
+        runs, width = "windows", width + shift
+    return docs
+
+
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, keep_from: float = KEEP_FROM) -> DataFrame:
     """Per row: ``doc_id``, the signals, the ``votes``, the posterior ``quality``, ``base_failed`` and ``kept``.
 

@@ -217,3 +217,14 @@ def test_two_lines_are_verified_only_in_the_first_bucket_that_indexes_both(spark
     by_bucket = (rows.filter(rows["key"].to_numpy() == key).to_batches() for key in range(71))
     edges = [sum(map(len, edit_join._verify(batches, EditJoin()))) for batches in by_bucket]
     assert edges == [1, *[0] * 68, 2, 0]
+
+
+def test_variants_of_a_line_are_verified_in_few_buckets(spark, monkeypatch):
+    chance, fetched, fetch = random.Random(7), [], long_lines.with_lines
+    words = sentence(chance, 60).split()
+    texts = [" ".join(chance.randbytes(3).hex() if chance.random() < 0.05 else w for w in words) for _ in range(200)]
+    classes = linked_groups(set(texts), lambda a, b: within_edits(a, b, max(len(a), len(b)) // 20))
+    monkeypatch.setattr(long_lines, "with_lines", lambda *tables: fetched.append(fetch(*tables)) or fetched[0])
+    kept = deduplicate_lines(documents(spark, enumerate(texts))).where("n_removed = 0")
+    assert rows_of(kept.select("doc_id")) == sorted({(min(map(texts.index, group)),) for group in classes.values()})
+    assert fetched[0].count() < 3 * len(texts)

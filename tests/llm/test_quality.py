@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -105,3 +106,11 @@ def test_the_fit_over_patterns_is_that_of_plain_steps_over_all_documents():
     model = fit_label_model(list(Counter(votes).items()), 4)
     assert model.good_share == pytest.approx(share, abs=1e-5)
     assert list(model.accuracies) == [pytest.approx(pair, abs=1e-5) for pair in zip(on_good, on_bad)]
+
+
+def test_marks_are_counted_whatever_stands_around_them(spark):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("ab  \n.?!AÉé1#", k=size)) for size in range(200)]
+    patterns = {"n_capitals": "[AÉ]", "n_non_letters": "[.?!1#]", "n_sentences": r"(?<![.?!])[.?!](?!\S)"}
+    expected = [(n, *(len(re.findall(pattern, text)) for pattern in patterns.values())) for n, text in enumerate(texts)]
+    assert rows_of(text_signals(documents(spark, enumerate(texts))).select("doc_id", *patterns)) == expected
