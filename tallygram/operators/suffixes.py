@@ -1,11 +1,12 @@
 """A suffix array over the tokens of a corpus, from which n-grams of any length can be counted.
 
-A suffix runs from a token to the end of its line. Suffixes are sorted by their first few tokens, their head, which
-settles nearly all, and the ties by a few more. The rest are refined by prefix doubling with discarding (Dementiev et
-al., 2008): the ranks of the suffixes further along the line stand in for their tokens, so each step multiplies the
-length that is compared, and no suffix is ever spelled out. Only suffixes that are still tied take part in a step.
+A suffix runs from a token to the end of its line. Its first few tokens, its head, settle the place of nearly every
+suffix. Those whose head is repeated are found by its hash, and are first sorted among themselves by a few more tokens.
+Their ties are refined by prefix doubling with discarding (Dementiev et al., 2008): the ranks of the suffixes further
+along the line stand in for their tokens, so each step multiplies the length that is compared, and no suffix is ever
+spelled out. Only suffixes that are still tied take part in a step.
 
-All suffixes are thus shuffled twice, by head and by rank, and the files of each shuffle are freed before the next.
+The heads of all suffixes are thus shuffled only once, in compressed runs, and go straight into the stored array.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygram.functions.arrays import common_start, long_array
-from tallygram.functions.suffix_keys import escaped, run_key, shared_tokens, spelled
+from tallygram.functions.suffix_keys import SEPARATOR, escaped, run_key, shared_tokens, spelled
 from tallygram.functions.text import tokens
 from tallygram.operators.joins import lookup, possibly_matching, tasks_for, with_keys
 from tallygram.operators.ordering import number_rows
+from tallygram.operators.packed_sort import map_sorted_ranges
 from tallygram.sinks.publish import publishing
 from tallygram.workspace import materialize, measure, releasing_shuffles, scratch_folder, store_compactly
 
@@ -35,6 +37,9 @@ GROWTH = 16
 
 SUFFIXES_PER_TASK = 1_000_000
 
+# A hash has this many bits more than the number of suffixes, so under one head in a hundred only seems repeated.
+_SPARE_HASH_BITS = 7
+
 _TOKENS_AFTER_HEAD = 10
 _PLACE = ["line_id", "start"]
 _TIE = ["rank", "key", "goes_on"]
@@ -68,10 +73,11 @@ def write_suffix_array(texts: DataFrame, path: str, growth: int = GROWTH) -> Suf
         lines = store_compactly(texts.select("line_id", tokens("line").alias("tokens")), f"{folder.draft}/lines")
         lines = lines.where("size(tokens) > 0")
         count = lines.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        marked = store_compactly(_with_repeats(lines, count), f"{scratch}/lines")
+        heads = _single_heads(marked).unionByName(_repeated_heads(marked, growth, f"{scratch}/repeats"))
+        ranked = heads.select(*_PLACE, "slot", "shared", "key").schema.toNullable().toDDL()
         suffixes = (
-            _assembled(_steps(lines, count, growth, scratch), lines, scratch)
-            .repartitionByRange(tasks_for(spark, count, SUFFIXES_PER_TASK), "slot")
-            .sortWithinPartitions("slot")
+            map_sorted_ranges(heads, ["key", "slot", *_PLACE], count, SUFFIXES_PER_TASK, _rank_range, ranked)
             .withColumn("head", F.split(spelled("key"), " "))
             .selectExpr("line_id", "start AS position", "slot AS suffix_rank", "shared", "head[0] AS term", "head")
         )
@@ -138,31 +144,70 @@ def _count_long(stored: SuffixArray, asked: DataFrame) -> DataFrame:
     return firsts.join(runs, ["n", "first"], "left").selectExpr("text", "1 + coalesce(repeats, 0) AS occurrences")
 
 
-def _steps(lines: DataFrame, count: int, growth: int, folder: str) -> list[DataFrame]:
-    """What ``_refine`` makes of all ``count`` suffixes, and then of the ties that are left, until there are none.
+def _with_repeats(lines: DataFrame, count: int) -> DataFrame:
+    """Lines with ``escaped`` tokens, and the starts of their ``repeats``: suffixes whose head another goes on from too.
 
-    The ``reach`` of a step is the number of tokens that it has compared.
+    A few more suffixes are listed by chance, which changes no rank.
     """
-    spark, start = lines.sparkSession, F.col("start")
-    ready = lines.withColumn("tokens", escaped("tokens"))
-    heads = (
-        ready.repartition(tasks_for(spark, count, SUFFIXES_PER_TASK), "line_id")
-        .selectExpr("*", "1L AS rank", "explode(sequence(1, size(tokens))) AS start")
-        .withColumn("key", run_key("tokens", start, HEAD_TOKENS))
-        .withColumn("goes_on", F.size("tokens") >= start + HEAD_TOKENS)
+    bits = count.bit_length() + _SPARE_HASH_BITS
+    hashed = (
+        lines.where(f"size(tokens) > {HEAD_TOKENS}")
+        .selectExpr("*", f"explode(sequence(1, size(tokens) - {HEAD_TOKENS})) AS start")
+        .selectExpr(f"xxhash64(slice(tokens, start, {HEAD_TOKENS})) >>> {64 - bits} AS hash", *_PLACE)
+    )
+    places = hashed.select(_PLACE).schema.toDDL()
+    repeats = map_sorted_ranges(hashed, hashed.columns, count, SUFFIXES_PER_TASK, _equal_neighbours, places)
+    by_line = repeats.groupBy("line_id").agg(F.expr("sort_array(collect_set(start)) AS repeats"), F.expr("1 AS load"))
+    marked = lookup(lines, by_line, "line_id", "left", weight="load", sparse=True)
+    return marked.select("line_id", escaped("tokens").alias("tokens"), F.expr("coalesce(repeats, array()) AS repeats"))
+
+
+def _equal_neighbours(rows: pa.Table, _: int) -> pa.Table:
+    equal = np.diff(rows["hash"].to_numpy()) == 0
+    return rows.select(_PLACE).filter(np.r_[equal, False] | np.r_[False, equal])
+
+
+def _single_heads(marked: DataFrame) -> DataFrame:
+    """The suffixes that are no repeats. The ``slot`` puts one that ends with its head before all that go on from it."""
+    start = F.explode(F.array_except(F.sequence(F.lit(1), F.size("tokens")), "repeats"))
+    return marked.select("line_id", "tokens", start.alias("start")).select(
+        run_key("tokens", F.col("start"), HEAD_TOKENS).alias("key"),
+        F.expr(f"bigint(size(tokens) >= start + {HEAD_TOKENS}) AS slot"),
+        *_PLACE,
+        F.lit(0).alias("shared"),
     )
-    step = _refine(heads.drop("tokens"), count, f"{folder}/heads")
-    steps, stride, depth = [step], _TOKENS_AFTER_HEAD, HEAD_TOKENS + _TOKENS_AFTER_HEAD
+
+
+def _repeated_heads(marked: DataFrame, growth: int, table: str) -> DataFrame:
+    """The repeats, with their ``slot`` and the tokens ``shared`` as if there were no other suffixes."""
+    lines = marked.where("size(repeats) > 0")
+    with scratch_folder(marked.sparkSession, "ties") as folder:
+        return store_compactly(_assembled(_steps(lines, growth, folder), lines.drop("repeats")), table)
+
+
+def _rank_range(rows: pa.Table, before: int) -> pa.Table:
+    """Give each suffix of a sorted range its ``slot`` among all. Only two repeats can share more than a head."""
+    overlap, keys = min(before, 1), rows["key"].combine_chunks()
+    slots = np.arange(len(rows)) + before + 1 - overlap
+    shared = np.maximum(shared_tokens(keys), rows["shared"].to_numpy())
+    return pa.table({**{name: rows[name] for name in _PLACE}, "slot": slots, "shared": shared, "key": keys})[overlap:]
+
+
+def _steps(lines: DataFrame, growth: int, folder: str) -> list[DataFrame]:
+    """What ``_refine`` makes of the ``repeats``, and then of the ties that are left, until there are none.
+
+    The ``reach`` of a step is the number of tokens that it has compared.
+    """
+    start, count = F.col("start"), lines.agg(F.sum(F.size("repeats"))).first()[0] or 0
+    steps, stride, depth = [], _TOKENS_AFTER_HEAD, HEAD_TOKENS + _TOKENS_AFTER_HEAD
     keyed = (
-        step.where("tied")
-        .select(*_PLACE, "rank")
-        .join(ready, "line_id")
+        lines.selectExpr("line_id", "tokens", "1L AS rank", "explode(repeats) AS start")
         .withColumn("before", F.get("tokens", start - 2))
-        .withColumn("key", run_key("tokens", start + HEAD_TOKENS, stride))
+        .withColumn("key", run_key("tokens", start, depth))
         .withColumn("goes_on", F.size("tokens") >= start + depth)
     )
-    while count := step.where("tied").count():
-        keyed = store_compactly(keyed.select(*_PLACE, *_TIE, "before"), f"{folder}/ties-{depth}")
+    while not steps or (count := steps[-1].where("tied").count()):
+        keyed = keyed.select(*_PLACE, *_TIE, "before")
         step = _refine(keyed, count, f"{folder}/step-{depth}").withColumn("reach", F.lit(depth))
         steps.append(step)
         # The suffix one stride after a tie was tied a step ago, so it is among these rows. The first rank that is not
@@ -241,22 +286,22 @@ def _carried(ends: list[Row]) -> dict[str, list[int]]:
     return {"group_before": groups, "tie_before": ties, "tie_after": after, "shared_before": shared}
 
 
-def _assembled(steps: list[DataFrame], lines: DataFrame, folder: str) -> DataFrame:
+def _assembled(steps: list[DataFrame], lines: DataFrame) -> DataFrame:
     """Each ``slot`` with the ``key`` of its head, the suffix that has settled in it, and the tokens ``shared``."""
-    heads = steps[0].selectExpr("slot", "key", *_PLACE, "if(slot = 1, 0, shared) AS shared", "tied")
-    if len(steps) == 1:
-        return heads.drop("tied")
-    facts = [
-        heads.where("tied").select("slot", "key", "shared"),
-        steps[1].where("shared IS NOT NULL").selectExpr("slot", f"shared + {HEAD_TOKENS} AS shared"),
-        *(step.where("NOT tied").select("slot", *_PLACE) for step in steps[1:]),
-    ]
-    if len(steps) > 2:
-        deep = reduce(DataFrame.union, steps[2:]).where("NOT tied")
-        facts.append(_deeply_shared(deep, steps[1].where("slot > rank").select("slot"), lines))
-    gathered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts).groupBy("slot")
-    late = gathered.agg(*(F.max(column).alias(column) for column in ("key", *_PLACE, "shared")))
-    return heads.where("NOT tied").drop("tied").union(store_compactly(late, f"{folder}/late"))
+    first, *later = steps
+    head = F.substring_index("key", SEPARATOR, HEAD_TOKENS)
+    heads = first.select("slot", head.alias("key"), *_PLACE, "shared", "tied")
+    settled = heads.where("NOT tied").drop("tied")
+    if later:
+        deep = reduce(DataFrame.union, later).where("NOT tied")
+        facts = [
+            heads.where("tied").select("slot", "key", "shared"),
+            deep.select("slot", *_PLACE),
+            _deeply_shared(deep, first.where("slot > rank").select("slot"), lines),
+        ]
+        gathered = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), facts).groupBy("slot")
+        settled = settled.union(gathered.agg(*(F.max(column).alias(column) for column in ("key", *_PLACE, "shared"))))
+    return settled.fillna(0, "shared")
 
 
 def _deeply_shared(deep: DataFrame, slots: DataFrame, lines: DataFrame) -> DataFrame:

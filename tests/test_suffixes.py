@@ -129,3 +129,12 @@ def test_phrases_with_a_common_head_are_not_paired_with_its_occurrences(spark, t
     shuffled = shuffle_meter(spark)
     counted = dict(count_phrases(stored, frame(spark, zip(lines), "phrase STRING")).collect())
     assert counted == Counter(lines + lines[:10]) and shuffled() < 1000 * len(lines)
+
+
+def test_long_ngrams_shuffle_the_head_of_a_suffix_once_and_compressed(spark, tmp_path):
+    lines = random_lines(1000, 60, 5000)
+    lines, shuffled = lines + lines[:2] * 2, shuffle_meter(spark)
+    found = corpus.long_frequent_ngrams(spark, write_tables(tmp_path, abstract_lines=line_rows(lines)))
+    runs = [(n, *run) for n in (5, 10, 20, 40) for run in plain_runs(lines, n).items() if run[1] >= 3]
+    assert rows_of(found) == sorted(runs)
+    assert shuffled() < 35 * 60_000
