@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallygram.functions.edits import LONG_TEXT, MAX_EDITS, deletion_pairs, edit_cuts, segment_cuts
 from tallygram.functions.names import initial_and_stem, name_words
-from tallygram.operators.graphs import connected_components
+from tallygram.operators.graphs import connected_components, spanning_edges
 from tallygram.operators.joins import lookup, pairs_within, shuffle_width
 from tallygram.workspace import materialize, measure
 
@@ -43,6 +43,12 @@ def similar_names(
     it is cut out and their rests are keyed again. No match is lost, and a bucket that stays large is compared by
     several tasks. Columns in ``keep`` come along for both names.
     """
+    pairs = _matches(names, max_edits, keep, direct_limit).distinct()
+    return pairs.withColumn("distance", F.levenshtein("name_a", "name_b", max_edits))
+
+
+def _matches(names: DataFrame, max_edits: int, keep: Sequence[str], direct_limit: int) -> DataFrame:
+    """The pairs of ``similar_names``, some more than once, still in the tasks that have found them."""
 
     def split(rows: DataFrame, cuts: Column) -> DataFrame:
         cut = rows.repartition(shuffle_width(names.sparkSession), "name").withColumn("cut", F.explode(cuts))
@@ -67,13 +73,10 @@ def similar_names(
         open_buckets, cuts = keyed.where("rest IS NOT NULL"), segment_cuts("rest", "shorter", max_edits)
 
     members = reduce(DataFrame.union, (rows.select(columns) for rows in [open_buckets, *settled]))
-    return (
-        reduce(DataFrame.union, in_tasks, pairs_within(members, ["bucket", "stem"]).select("a", "b"))
-        .where(f"a.name < b.name AND levenshtein(a.name, b.name, {max_edits}) >= 0")
-        .selectExpr(*(f"{side}.{column} AS {column}_{side}" for side in "ab" for column in ("name", *keep)))
-        .distinct()
-        .withColumn("distance", F.levenshtein("name_a", "name_b", max_edits))
-    )
+    fields = [f"{side}.{column} AS {column}_{side}" for side in "ab" for column in ("name", *keep)]
+    # The structs are unpacked before the union: Spark fails to bind a join whose fields it has pruned through one.
+    pairs = (some.selectExpr(*fields) for some in [pairs_within(members, ["bucket", "stem"]), *in_tasks])
+    return reduce(DataFrame.union, pairs).where(f"name_a < name_b AND levenshtein(name_a, name_b, {max_edits}) >= 0")
 
 
 def _pairs_by_deletions(names: DataFrame, keep: Sequence[str], max_edits: int) -> DataFrame:
@@ -95,7 +98,8 @@ def _pairs_by_deletions(names: DataFrame, keep: Sequence[str], max_edits: int) -
 def name_clusters(names: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each ``name`` with the ``canonical_name`` and ``cluster_size`` of all names chained to it by matches."""
     nodes = identify(names)
-    links = similar_names(nodes, max_edits, keep=["node"]).select("node_a", "node_b")
+    # Matches grow with the square of a cluster's spellings, so only enough of them to connect it are shuffled.
+    links = spanning_edges(_matches(nodes, max_edits, ["node"], DIRECT_COMPARISON_LIMIT).select("node_a", "node_b"))
     return cluster(nodes, links).select("name", "canonical_name", "cluster_size")
 
 

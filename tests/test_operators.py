@@ -346,3 +346,29 @@ def test_rare_contexts_are_left_out_early_without_changing_a_continuation(spark,
     pruned = ngrams.count_ngrams(texts, min_context=ngrams.MIN_CONTEXT)
     assert pruned.count() < 0.7 * every.count()
     assert rows_of(ngrams.continuations(pruned)) == rows_of(ngrams.continuations(every))
+
+
+def test_a_dense_cluster_reaches_the_graph_as_about_one_edge_per_name(spark, monkeypatch):
+    dense, edges = [f"A{a}{b} Costa" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"], []
+
+    def note_edges(links):
+        edges.append(links.count())
+        return graphs.connected_components(links)
+
+    monkeypatch.setattr(matching, "connected_components", note_edges)
+    found = matching.name_clusters(blocking.count_names(frame(spark, zip(dense), "name STRING")))
+    assert rows_of(found) == [(name, dense[0], len(dense)) for name in dense] and edges[0] < len(dense)
+
+
+def test_large_and_small_blocks_are_clustered_together(spark):
+    (names, variants), small = names_of_one_block(), ["Eva Lund", "Eve Lund"]
+    found = matching.name_clusters(blocking.count_names(frame(spark, zip(names + variants + small), "name STRING")))
+    expected = [*sorted(zip(variants, names, [2] * 20)), ("Eve Lund", "Eva Lund", 2)]
+    assert rows_of(found.where("name <> canonical_name")) == expected
+
+
+def test_a_forest_that_outgrows_its_task_loses_no_link(spark):
+    length = 3 * graphs.DEFAULT_TASK_EDGES // 2
+    chain = spark.range(length, numPartitions=1).selectExpr("id", "id + 1 AS following")
+    found = graphs.connected_components(graphs.spanning_edges(chain))
+    assert rows_of(found.groupBy("component").count().select("count")) == [(length + 1,)]
