@@ -310,6 +310,7 @@ def _deeply_shared(deep: DataFrame, slots: DataFrame, lines: DataFrame) -> DataF
     If the same token stands before both suffixes, they share one less than those that start there (Kärkkäinen, Manzini
     and Puglisi, 2009). Only the others are compared token by token, which is little work even in periodic text.
     """
+    lines = possibly_matching(lines, measure(deep.select("line_id").distinct()), ["line_id"])
     previous = deep.selectExpr("slot + 1 AS slot", "line_id AS other_line", "start AS other_start", "before AS other")
     paired = (
         deep.join(slots, "slot", "left_semi")

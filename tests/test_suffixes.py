@@ -138,3 +138,11 @@ def test_long_ngrams_shuffle_the_head_of_a_suffix_once_and_compressed(spark, tmp
     runs = [(n, *run) for n in (5, 10, 20, 40) for run in plain_runs(lines, n).items() if run[1] >= 3]
     assert rows_of(found) == sorted(runs)
     assert shuffled() < 35 * 60_000
+
+
+def test_the_variety_moves_only_the_lines_that_hold_a_long_tie(spark, tmp_path):
+    lines = [f"{line} all the rights here are now reserved" for line in random_lines(1000, 100, 5000)]
+    lines, shuffled = lines + lines[:2], shuffle_meter(spark)
+    found = rows_of(corpus.ngram_variety(spark, write_tables(tmp_path, abstract_lines=line_rows(lines))))
+    assert shuffled() < 45 * 107_000
+    assert found == plain_variety(lines)
