@@ -3,8 +3,8 @@
 1. Signatures are shuffled in waves of neighbouring lengths, so that only a share of them is on disk at a time.
 2. Lines that crowd a bucket, as those with common boilerplate do, are cut into narrower segments. Each is indexed
    under its rarest ones, which leaves the boilerplate out, and they meet again.
-3. Most lines meet by a chance phrase. Sketches split each bucket into the groups that may be close, and only the
-   texts of those are fetched.
+3. Lines that share a phrase by chance are mostly parted in their shard, by the letters that follow it. Sketches split
+   each bucket that is left into the groups that may be close, and only the texts of those are fetched.
 
 Variants of one line fill many buckets with nearly the same members. Such buckets are merged before they are screened,
 and such groups before their texts are fetched, so that the pairs of those variants are formed once.
@@ -36,7 +36,7 @@ _NARROWER = (60, 35)
 
 _MAX_WAVES = 5
 _WAVE_CHARS = 64 << 20
-_CHARS_PER_SIGNATURE = 2
+_CHARS_PER_SIGNATURE = 3
 
 # Comparing sketches is cheap enough for a task to take this many blocks of a bucket at once.
 _SCREENED_BLOCKS = 8
@@ -88,7 +88,8 @@ def _meetings(lines: DataFrame, cut: Cut, n_chars: int, settings: EditJoin) -> D
     """``key``, ``tag`` and ``indexed``. Near copies share most keys, so buckets with one least member are merged."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Signed]:
-        return (segment_keys(fold(rows["line"]), rows["tag"].to_numpy(), cut) for rows in without_copies(batches))
+        for rows in without_copies(batches):
+            yield segment_keys(fold(rows["line"]), rows["tag"].to_numpy(), cut, sequels=True)
 
     shared = shared_keys(lines.select("tag", "line"), sign, n_chars // _CHARS_PER_SIGNATURE, settings)
     return materialize(shared.groupBy(F.col("leader").alias("key"), "tag").agg(F.max("indexed").alias("indexed")))

@@ -5,21 +5,29 @@ them whole. Probing each segment at each shift would take about ``k ** 2`` keys.
 
 - All lengths of a band have segments of one width at the same places.
 - Neighbouring segments form a cell, and a substring is probed once for the whole cell.
-- A wide segment is indexed under a few overlapping grams, so that probing at every few places meets one of them.
+- A wide segment is indexed under one of a few overlapping grams, which its own letters pick. Substrings that start
+  side by side mostly pick the same gram, so a probe stands for several places (Groot Koerkamp and Pibiri, 2024).
+
+Take the last indexed segment with at least as many edits before it as indexed segments. It is whole, and the next
+``width`` letters hold at most one edit (after Qin and Xiao, 2018). A key can carry a digest of that sequel, which tells
+most lines that share a phrase by chance from those that are close.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallygram.functions.arrays import expand_ranges
 from tallygram.llm.edit_budget import length_band
 from tallygram.llm.line_table import Folded
-from tallygram.llm.signatures import Signed
+from tallygram.llm.signatures import SEQUEL_BITS, Signed
 
 ALL_BANDS = range(1 << 32)
 
@@ -29,6 +37,11 @@ _SHORTEST_GRAM, _LONGEST_GRAM = 14, 24
 _WORD_BYTES = 8
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
+# A gram is picked by the least hash of four letters. The low bits of that hash hold its place.
+_HASHED_LETTERS, _PLACE = 4, np.uint16(31)
+_SHORT_SCATTER = np.uint16(40503)
+_LETTERS_AT_ONCE = 1 << 16
+
 
 class Cut(NamedTuple):
     """Keys for the ``percent`` of edits, in the length ``bands``.
@@ -52,12 +65,22 @@ class _Search(NamedTuple):
     own_segments: int = 0
     own_edits: int = 0
 
+    @property
+    def stride(self) -> int:
+        """Among how many grams a segment picks."""
+        return min(max(self.width - _SHORTEST_GRAM + 1, 1), _LONGEST_STRIDE)
+
+    @property
+    def gram(self) -> int:
+        return min(self.width - self.stride + 1, _LONGEST_GRAM)
 
-def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut) -> Signed:
-    """The signatures of lines with these tags."""
-    padded = np.concatenate([lines.letters, np.zeros(_WORD_BYTES, np.uint8)])
+
+def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut, *, sequels: bool = False) -> Signed:
+    """The signatures of lines with these tags. With ``sequels``, the low bits of each key hold its sequel."""
+    padded = np.concatenate([lines.letters, np.zeros(lines.lengths.max() + 2 * _LONGEST_GRAM, np.uint8)])
     # The eight letters from each place on, as one number.
     words, starts = np.ndarray(len(lines.letters), "<u8", padded, strides=1), lines.starts()
+    picks, parities, ends = cache(partial(_picks, padded)), _parities(lines.letters), starts + lines.lengths
     lengths = defaultdict(list)
     for length in np.unique(lines.lengths).tolist():
         for search in _searches(length, cut):
@@ -66,8 +89,13 @@ def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut) -> Signed:
     found = [Signed(np.zeros(0, np.uint64), tags[:0], np.zeros(0, bool))]
     for search, alike in lengths.items():
         group = np.flatnonzero((lines.lengths >= alike[0]) & (lines.lengths <= alike[-1]))
-        keys, indexed = _keys(words, starts[group, None], lines.lengths[group, None], search)
-        found.append(Signed(keys.ravel(), np.repeat(tags[group], keys.shape[1]), indexed.ravel()))
+        counts, cells, places, own = _grams(picks(search.gram, search.stride), starts[group], ends[group], search)
+        keys = _keys(words, cells, places, search)
+        indexed = _indexed(keys, own, search)
+        if sequels:
+            stops = np.minimum(places + (search.gram + search.width), np.repeat(ends[group], counts))
+            keys |= parities[search.gram :].take(places) ^ parities.take(stops)
+        found.append(Signed(keys, np.repeat(tags[group], counts), indexed))
     return Signed(*map(np.concatenate, zip(*found)))
 
 
@@ -87,30 +115,68 @@ def _searches(length: int, cut: Cut) -> Iterator[_Search]:
         longest = band - 1
 
 
-def _keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, search: _Search) -> tuple[np.ndarray, np.ndarray]:
-    """A row of keys for each line, and which of them it is indexed under."""
-    stride = min(max(search.width - _SHORTEST_GRAM + 1, 1), _LONGEST_STRIDE)
-    gram = min(search.width - stride + 1, _LONGEST_GRAM)
-    cells, offsets = _layout(search, stride)
-    places = starts + np.minimum(offsets, lengths - gram)
-    keys = _mix((search.band * _CELLS + cells).astype(np.uint64))
-    for part in range(0, gram, _WORD_BYTES):
+def _picks(letters: np.ndarray, gram: int, stride: int) -> np.ndarray:
+    """For a segment at each place: how far into it its gram starts. Only letters of the segment decide that."""
+    picks, window = np.zeros_like(letters), max(0, gram + stride - _HASHED_LETTERS) // stride * stride
+    for start in range(0, len(letters) - gram - stride, _LETTERS_AT_ONCE):
+        some = letters[start : start + _LETTERS_AT_ONCE + gram + stride].astype(np.uint16)
+        pairs, covered = some[:-1] * 251 + some[1:], 1
+        least = (pairs[:-2] * _SHORT_SCATTER + pairs[2:]) * _SHORT_SCATTER & ~_PLACE
+        while covered < window:
+            step = min(covered, window - covered)
+            least, covered = np.minimum(least[:-step], least[step:] + step), covered + step
+        place = least & _PLACE
+        picks[start : start + len(place)] = place - place // stride * stride
+    return picks
+
+
+def _parities(letters: np.ndarray) -> np.ndarray:
+    """Before each place, a bit for each class of letters: whether their count is odd."""
+    bits = np.zeros(len(letters) + 1, np.uint16)
+    np.left_shift(np.uint16(1), letters & SEQUEL_BITS - 1, out=bits[1:])
+    return np.bitwise_xor.accumulate(bits, out=bits)
+
+
+def _grams(picks: np.ndarray, starts: np.ndarray, ends: np.ndarray, search: _Search) -> tuple[np.ndarray, ...]:
+    """How many grams each line has, the cell and the place of each, and a row per line with those of its segments."""
+    cells, offsets, own = _layout(search)
+    bounds = np.searchsorted(cells, np.arange(cells[-1] + 2)).tolist()
+    by_line = sliding_window_view(picks, offsets[-1] + 1)[starts]
+    picked = np.hstack([by_line[:, offsets[start] : offsets[stop - 1] + 1] for start, stop in pairwise(bounds)])
+    is_new = np.ones(picked.shape, bool)
+    is_new[:, 1:] = (picked[:, 1:] + 1 != picked[:, :-1]) | (cells[1:] != cells[:-1])
+    is_new &= offsets.astype(np.int32) <= (ends - starts - search.width).astype(np.int32)[:, None]
+    found, rows = np.flatnonzero(is_new), np.arange(len(starts)) * len(offsets)
+    counts = np.diff(np.searchsorted(found, rows), append=len(found))
+    columns = found - np.repeat(rows, counts)
+    places = np.repeat(starts, counts) + offsets.take(columns) + picked.take(found)
+    return counts, cells.take(columns), places, np.searchsorted(found, rows[:, None] + own, "right") - 1
+
+
+def _keys(words: np.ndarray, cells: np.ndarray, places: np.ndarray, search: _Search) -> np.ndarray:
+    keys = _mix(np.arange(_CELLS + 1, dtype=np.uint64) + search.band * _CELLS).take(cells)
+    for part in range(0, search.gram, _WORD_BYTES):
         letters = words[part:][places]
-        letters <<= 8 * max(0, part + _WORD_BYTES - gram)
+        letters <<= 8 * max(0, part + _WORD_BYTES - search.gram)
         letters ^= keys
         keys = _mix(letters)
+    keys *= _SCATTER
+    keys &= ~np.uint64((1 << SEQUEL_BITS) - 1)
+    return keys
+
 
-    chosen = np.ones((len(keys), search.own_segments), bool)
+def _indexed(keys: np.ndarray, own: np.ndarray, search: _Search) -> np.ndarray:
+    """Under which keys the lines are indexed: those of their ``own`` segments, or as many rare ones as they need."""
     if search.own_segments > search.own_edits + 1:
-        _, which, counts = np.unique(keys[:, : chosen.shape[1] * stride : stride], False, True, True)
-        chosen = counts[which].reshape(chosen.shape).argsort(kind="stable").argsort() <= search.own_edits
-    indexed = np.zeros(keys.shape, bool)
-    indexed[:, : search.own_segments * stride] = np.repeat(chosen, stride, axis=1)
-    return _mix(keys), indexed
+        _, which, counts = np.unique(keys[own], False, True, True)
+        own = own[counts[which].reshape(own.shape).argsort(kind="stable").argsort() <= search.own_edits]
+    indexed = np.zeros(len(keys), bool)
+    indexed[own] = True
+    return indexed
 
 
-def _layout(search: _Search, stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell and the place of each gram: first those of the line's own segments, then the further probes.
+def _layout(search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell and the place of each substring that is probed, and which of them are the line's own segments.
 
     Some indexed segment is whole with no more edits before it than segments, and no more after it either. In a line
     that is no longer, the edits after it must undo any shift to the right.
@@ -120,13 +186,11 @@ def _layout(search: _Search, stride: int) -> tuple[np.ndarray, np.ndarray]:
     per_cell = band * 5 // 4 // width // _CELLS + 1
     first = np.arange(0, segments, per_cell)
     last = np.minimum(first + per_cell, segments) - 1
-    low = -((np.minimum(first, edits) - first * width) // stride)
-    high = (last * width + np.minimum(np.minimum(last, segments - 1 - last), edits // 2) + stride - 1) // stride
-    cells, places = np.repeat(first // per_cell, high - low + 1), expand_ranges(low, high - low + 1) * stride
-    segment, shift = np.divmod(places, width)
-    further = (shift >= stride) | (segment // per_cell != cells) | (segment >= own_segments)
-    own, own_shift = np.divmod(np.arange(own_segments * stride), stride)
-    return np.concatenate([own // per_cell, cells[further]]), np.concatenate([own * width + own_shift, places[further]])
+    low = first * width - np.minimum(first, edits)
+    sizes = last * width + np.minimum(np.minimum(last, segments - 1 - last), edits // 2) - low + 1
+    own = np.arange(own_segments)
+    own = (np.cumsum(sizes) - sizes - low)[own // per_cell] + own * width
+    return np.repeat(first // per_cell, sizes), expand_ranges(low, sizes), own
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from tallygram.llm.batches import map_texts, text_slices
 from tallygram.llm.edit_budget import EditJoin, length_band
 from tallygram.llm.edit_distance import code_points
 from tallygram.llm.line_table import large_buckets, tagged, with_lines
-from tallygram.llm.signatures import Signed, shared_keys
+from tallygram.llm.signatures import SEQUEL_BITS, Signed, shared_keys
 from tallygram.operators.joins import lookup
 from tallygram.workspace import materialize
 
@@ -132,4 +132,5 @@ def _sign(batches: Iterator[pa.RecordBatch], spanner: Spanner) -> Iterator[Signe
             counts.append(len(spans))
             digests += [xxh3_64_intdigest(line[start:end].encode(), seed) for seed, start, end, _ in spans]
             flags += [span[3] for span in spans]
-        yield Signed(np.array(digests, np.uint64), np.repeat(np.array(tags, np.int64), counts), np.array(flags, bool))
+        keys = np.array(digests, np.uint64) << SEQUEL_BITS
+        yield Signed(keys, np.repeat(np.array(tags, np.int64), counts), np.array(flags, bool))

@@ -1,7 +1,10 @@
 """Finding the keys that several lines share, without moving any text.
 
-A signature is 12 bytes: a line's tag, and a word with 30 bits of a key and two flags. The other bits of the key pick
-its shard. The signatures of a slice of lines travel as one value per shard.
+A signature is 14 bytes: a line's tag, a word with 30 bits of a key and two flags, and the key's sequel. The top bits of
+the key pick its shard. The signatures of a slice of lines travel as one row per shard.
+
+A sequel is a digest of the letters that follow a key, in which an edit flips at most two bits. Phrases that lines share
+by chance grow with the square of the corpus; their sequels differ, so they end in the shard.
 """
 
 from __future__ import annotations
@@ -13,10 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallygram.llm.bucket_pairs import like_lengths
 from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.line_table import HASH_BITS
+from tallygram.operators.graphs import unite
 from tallygram.operators.joins import shuffle_width
 
+SEQUEL_BITS = 16
+_FLIPS_PER_EDIT = 2
+
 _INDEXED, _CROWDED, _FLAG_BITS = 1, 2, 2
 _SIGNATURE = np.dtype([("word", "<u4"), ("tag", "<i8")])
 _DIGIT_BITS = 16
@@ -24,9 +32,15 @@ _SIEVE_BITS = 19
 _PER_SHARD = 250_000
 _SHARDS_PER_TASK = 2
 
+# Where a line has more partners of like length, its bucket is passed on whole. That bounds the pairs of a shard.
+_MOST_PARTNERS = 512
+
 
 class Signed(NamedTuple):
-    """For each signature of a slice of lines: its key, the tag of its line, and whether that is indexed under it."""
+    """For each signature of a slice of lines: its key, the tag of its line, and whether that is indexed under it.
+
+    The lowest ``SEQUEL_BITS`` of a key are its sequel, or zero for none. They need not be equal for lines to meet.
+    """
 
     keys: np.ndarray
     tags: np.ndarray
@@ -39,8 +53,9 @@ Signer = Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]]
 def shared_keys(lines: DataFrame, sign: Signer, n_signatures: int, settings: EditJoin) -> DataFrame:
     """``tag``, ``key`` and ``indexed`` where one line is indexed under a key, and another of like length has it.
 
-    ``leader`` also names the bucket, and is the same for all buckets with the same least tag. ``lines`` must be
-    sorted within tasks, so that one which is run again sends every signature where it went before.
+    Their sequels must be at most an edit apart. ``leader`` also names the bucket, and is the same for all buckets with
+    the same least tag. ``lines`` must be sorted within tasks, so that one which is run again sends every signature
+    where it went before.
     """
     full_shards = n_signatures // _PER_SHARD + 1
     shards = max(_SHARDS_PER_TASK * shuffle_width(lines.sparkSession), full_shards)
@@ -54,7 +69,7 @@ def shared_keys(lines: DataFrame, sign: Signer, n_signatures: int, settings: Edi
         return _keep_shared(shard, settings)
 
     return (
-        lines.mapInArrow(send, "shard BIGINT, signatures BINARY")
+        lines.mapInArrow(send, "shard BIGINT, signatures BINARY, sequels BINARY")
         .groupBy("shard")
         .applyInArrow(receive, "tag BIGINT, key BIGINT, indexed BOOLEAN, leader BIGINT")
     )
@@ -67,7 +82,9 @@ def pack(signed: Signed, shards: int, crowd: int) -> pa.RecordBatch:
     of each goes to its shard to say so, and the others are scattered.
     """
     keys, tags, indexed = signed
-    words, homes = keys.astype(np.uint32) << _FLAG_BITS | indexed, ((keys >> 32) * shards >> 32).view(np.int64)
+    sequels, homes = keys.astype(np.uint16), ((keys >> 32) * shards >> 32).view(np.int64)
+    keys = keys >> SEQUEL_BITS
+    words = keys.astype(np.uint32) << _FLAG_BITS | indexed
     sizes = np.bincount(homes)
     if sizes.max() > len(keys) // shards + crowd:
         _, firsts, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
@@ -79,9 +96,22 @@ def pack(signed: Signed, shards: int, crowd: int) -> pa.RecordBatch:
     order, used = _by_shard(homes, shards), np.flatnonzero(sizes)
     packed = np.empty(len(keys), _SIGNATURE)
     packed["word"], packed["tag"] = words.take(order), tags.take(order)
-    offsets = np.r_[0, np.cumsum(sizes[used]) * _SIGNATURE.itemsize].astype(np.int32)
-    values = pa.Array.from_buffers(pa.binary(), len(used), [None, *map(pa.py_buffer, [offsets, packed.view(np.uint8)])])
-    return pa.record_batch({"shard": used, "signatures": values})
+    bounds = np.r_[0, np.cumsum(sizes[used])]
+    values = {"signatures": _to_binary(packed, bounds), "sequels": _to_binary(sequels.take(order), bounds)}
+    return pa.record_batch({"shard": used, **values})
+
+
+def _to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [(bounds * values.itemsize).astype(np.int32), values.view(np.uint8)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def _from_binary(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The values of all rows, end to end. Those of a single chunk are not copied."""
+    binary = (column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()).cast(pa.large_binary())
+    _, offsets, data = binary.buffers()
+    start, stop = np.frombuffer(offsets, np.int64, binary.offset + len(binary) + 1)[[binary.offset, -1]]
+    return np.frombuffer(data[start:stop], kind)
 
 
 def _by_shard(homes: np.ndarray, shards: int) -> np.ndarray:
@@ -103,27 +133,53 @@ def _maybe_shared(words: np.ndarray) -> np.ndarray:
 
 
 def _keep_shared(shard: pa.Table, settings: EditJoin) -> pa.Table:
-    signatures = np.frombuffer(b"".join(shard["signatures"].to_pylist()), _SIGNATURE)
+    signatures = _from_binary(shard["signatures"], _SIGNATURE)
     places = _maybe_shared(signatures["word"].copy())
     # Where no key is shared, any one signature gives the empty table.
-    signatures = signatures[places] if len(places) else signatures[:1]
-    words, tags = signatures["word"].astype(np.int64), signatures["tag"]
+    places = places if len(places) else np.zeros(1, np.int64)
+    words, tags = signatures["word"][places].astype(np.int64), signatures["tag"][places]
     by_length = np.lexsort([tags, words >> _FLAG_BITS])
     words, tags = words[by_length], tags[by_length]
-    keys, lengths = words >> _FLAG_BITS, tags >> HASH_BITS
+    sequels = _from_binary(shard["sequels"], np.dtype(np.uint16))[places[by_length]]
+    is_new = np.r_[True, (words[1:] != words[:-1]) | (tags[1:] != tags[:-1]) | (sequels[1:] != sequels[:-1])]
+    words, tags, sequels = words[is_new], tags[is_new], sequels[is_new]
+    keys, indexed = words >> _FLAG_BITS, words & _INDEXED > 0
 
     new_key = np.r_[True, keys[1:] != keys[:-1]]
     crowded = _per_run(np.bitwise_or, words, new_key) & _CROWDED > 0
-    # No close pair spans a gap in the lengths of a key's lines.
-    new_bucket = new_key | np.r_[True, np.diff(lengths) > settings.edits(lengths[1:])]
-    leaders, has_index = _per_run(np.minimum, tags, new_bucket), _per_run(np.bitwise_or, words, new_bucket) & _INDEXED
+    roots = _buckets(new_key, tags >> HASH_BITS, indexed, sequels, crowded, settings)
+    leaders, has_index, has_company = tags[roots], np.zeros(len(roots), bool), np.zeros(len(roots), bool)
+    has_index[roots[indexed]], has_company[roots[tags != leaders]] = True, True
     found = {
         "tag": tags,
         "key": np.where(crowded, keys, leaders ^ keys),
-        "indexed": words & _INDEXED > 0,
+        "indexed": indexed,
         "leader": np.where(crowded, keys, leaders),
     }
-    return pa.table(found).filter(crowded | (has_index > 0) & (leaders < _per_run(np.maximum, tags, new_bucket)))
+    return pa.table(found).filter(crowded | (has_index & has_company)[roots])
+
+
+def _buckets(
+    new_key: np.ndarray,
+    lengths: np.ndarray,
+    indexed: np.ndarray,
+    sequels: np.ndarray,
+    crowded: np.ndarray,
+    settings: EditJoin,
+) -> np.ndarray:
+    """For each signature, the first that pairs of like length and sequel connect it with. Keys are sorted by length."""
+    limits, rows = settings.edits(lengths), np.arange(len(lengths))
+    # No close pair spans a gap in the lengths of a key's lines.
+    opens_run = new_key | np.r_[True, np.diff(lengths) > limits[1:]]
+    firsts = _per_run(np.minimum, rows, opens_run)
+    places = firsts << 32 | lengths
+    partners = rows - np.searchsorted(places, places - limits)
+    stays_whole = crowded | (_per_run(np.maximum, partners, opens_run) > _MOST_PARTNERS)
+    roots, bounds = np.where(stays_whole, firsts, rows), np.r_[np.flatnonzero(opens_run | stays_whole), len(rows)]
+    for a, b in like_lengths(lengths, limits, bounds):
+        met = (indexed[a] | indexed[b]) & (np.bitwise_count(sequels[a] ^ sequels[b]) <= _FLIPS_PER_EDIT)
+        roots = unite(roots, a[met], b[met])
+    return roots
 
 
 def _per_run(combine: np.ufunc, values: np.ndarray, opens_run: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import struct
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygram.llm import edit_join, long_lines, short_lines
+from tallygram.llm import edit_join, long_lines, short_lines, signatures
 from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, sketches
 from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.edit_distance import are_close, within_edits
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tallygram.llm.line_table import fold, tagged, with_lines
+from tallygram.llm.line_table import HASH_BITS, fold, tagged, with_lines
 from tallygram.llm.segment_keys import Cut, segment_keys
 from tallygram.llm.signatures import Signed, pack
 from tests.builders import edit_distance, frame, misspell, rows_of
@@ -228,3 +229,37 @@ def test_variants_of_a_line_are_verified_in_few_buckets(spark, monkeypatch):
     kept = deduplicate_lines(documents(spark, enumerate(texts))).where("n_removed = 0")
     assert rows_of(kept.select("doc_id")) == sorted({(min(map(texts.index, group)),) for group in classes.values()})
     assert fetched[0].count() < 3 * len(texts)
+
+
+def signed_lines(lines, cut):
+    tags = np.array([len(line) << HASH_BITS | number for number, line in enumerate(lines)])
+    return segment_keys(fold(pa.array(lines)), tags, cut, sequels=True)
+
+
+@pytest.mark.parametrize("percent, width_percent", [(5, 100), (5, 35), (12, 100), (25, 60)])
+def test_the_letters_after_a_key_never_part_close_lines(percent, width_percent):
+    chance, join = random.Random(percent), EditJoin(edit_percent=percent)
+    for _ in range(300):
+        long = "".join(chance.choices("abcdefghijklmnop é😀", k=chance.randint(join.long_from(), 700)))
+        edits, parts, grown = len(long) * percent // 100, list(long), 0
+        # Edits crowd into every second stretch, so that a whole segment is often followed by two of them.
+        step = chance.choice([1, 2]) * len(long) // (edits + 1)
+        spots = [at for at in range(len(long)) if at // step % 2] if chance.random() < 0.5 else range(len(long))
+        for at in chance.sample(spots, edits):
+            change = min(chance.choice([-1, 0, 1]), -grown)
+            parts[at], grown = ["", "#", "#" + parts[at]][change + 1], grown + change
+        signed = signed_lines([long, "".join(parts)], Cut(percent, width_percent))
+        met = signatures._keep_shared(pa.table(pack(signed, shards=1, crowd=1000)), join)
+        assert len(set(met["tag"].to_pylist())) == 2
+
+
+def test_lines_that_share_phrases_by_chance_reach_no_join(spark, monkeypatch):
+    chance, joined, merge = random.Random(8), [], long_lines._merge_overlapping
+    # Made-up lines of random letters. Each has one of 400 phrases, which more and more lines share as they grow.
+    phrases = ["".join(chance.choices(ascii_lowercase, k=19)) for _ in range(400)]
+    texts = [chance.choice(phrases) + "".join(chance.choices(ascii_lowercase, k=181)) for _ in range(2000)]
+    texts += [misspell(text, 8, chance) for text in texts[:10]]
+    monkeypatch.setattr(long_lines, "_merge_overlapping", lambda rows: joined.append(rows.count()) or merge(rows))
+    found = deduplicate_lines(documents(spark, enumerate(texts))).where("n_removed > 0")
+    assert rows_of(found.select("doc_id")) == [(doc_id,) for doc_id in range(2000, 2010)]
+    assert joined[0] < len(texts) // 10
