@@ -29,7 +29,7 @@ from tallygram.llm.line_table import HASH_BITS, fold, large_buckets
 from tallygram.llm.long_lines import long_buckets
 from tallygram.llm.short_lines import short_buckets
 from tallygram.operators.graphs import unite
-from tallygram.operators.joins import lookup, shuffle_width
+from tallygram.operators.joins import lookup
 
 _TILE = ["key", "low", "high"]
 
@@ -60,13 +60,13 @@ def link_lines(lines: DataFrame, settings: EditJoin = EditJoin()) -> DataFrame:
         members = members.unionByName(long_buckets(lines, {length: chars for length, _, chars in lengths}, settings))
 
     blocks = F.coalesce(F.ceil(F.col("size") / settings.block_lines), F.lit(1))
-    # Tiles hold few bytes but much work, so their partitions must not be merged by size.
+    # A tile's size bounds its work per byte. So Spark may merge small partitions, which fills the verifying batches.
     tiles = (
         lookup(members, large_buckets(members, settings.block_lines), "key", "left", weight="size")
         .withColumn("own", F.pmod(F.xxhash64("line"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .selectExpr(*members.columns, "least(own, other) low", "greatest(own, other) high", "own > other side")
-        .repartition(shuffle_width(lines.sparkSession), *_TILE)
+        .repartition(*_TILE)
         .withColumn("length", F.length("line"))
         .sortWithinPartitions(*_TILE, "length", "line", "indexed")
         .withColumn("id", line_id())

@@ -98,15 +98,16 @@ def _meetings(lines: DataFrame, cut: Cut, n_chars: int, settings: EditJoin) -> D
 def _merge_overlapping(members: DataFrame) -> DataFrame:
     """Move each bucket, whole, into the home of over half of its lines. All lines that met still meet.
 
-    A line's home is the bucket with the most indexed lines among those that it is indexed in.
+    A line's home is the least key that it is indexed under. Buckets are named by their least line, so variants of one
+    line mostly agree on that without knowing the size of any bucket.
     """
-    sizes = members.groupBy("key").agg(F.expr("count(1) AS size"), F.expr("count_if(indexed) AS hosts"))
-    large = measure(sizes.where(F.col("size") > _FEW_LINES))
-    if large.count < 2:
+    home = F.min(F.when(F.col("indexed"), F.col("key"))).over(Window.partitionBy("tag"))
+    votes = members.withColumn("home", home).groupBy("key", "home").count()
+    tally = votes.groupBy("key").agg(*map(F.expr, ["sum(count) size", "max(count) votes", "max_by(home, count) home"]))
+    moves = measure(tally.where(f"size > {_FEW_LINES} AND 2 * votes > size AND home <> key"))
+    if not moves.count:
         return members
-    home = F.max(F.when(F.col("indexed"), F.struct("hosts", "key"))).over(Window.partitionBy("tag"))["key"]
-    votes = lookup(members, large, "key", weight="size").withColumn("home", home).groupBy("key", "size", "home").count()
-    moved = lookup(members, votes.where("2 * count > size AND home <> key"), "key", "left", weight="size")
+    moved = lookup(members, moves, "key", "left", weight="size")
     merged = moved.groupBy(F.coalesce("home", "key").alias("key"), "tag")
     return materialize(merged.agg(F.max("indexed").alias("indexed")))
 

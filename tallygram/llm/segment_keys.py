@@ -3,8 +3,8 @@
 A line that may have ``k`` edits is indexed under ``k + 1`` segments, and a close line that is no longer holds one of
 them whole. Probing each segment at each shift would take about ``k ** 2`` keys. Three things make that linear:
 
-- All lengths of a band have segments of one width at the same places.
-- Neighbouring segments form a cell, and a substring is probed once for the whole cell.
+- All lengths of a band have segments of one width at the same places, and bands of one width share their keys.
+- Neighbouring segments form a cell, and a substring is probed once for the whole cell. Cells grow with the shifts.
 - A wide segment is indexed under one of a few overlapping grams, which its own letters pick. Substrings that start
   side by side mostly pick the same gram, so a probe stands for several places (Groot Koerkamp and Pibiri, 2024).
 
@@ -16,7 +16,7 @@ most lines that share a phrase by chance from those that are close.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import cache, partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,7 +31,8 @@ from tallygram.llm.signatures import SEQUEL_BITS, Signed
 
 ALL_BANDS = range(1 << 32)
 
-_CELLS = 16
+# A cell holds a quarter as many segments as come before it, and at least one.
+_CELL_GROWTH = 4
 _LONGEST_STRIDE = 4
 _SHORTEST_GRAM, _LONGEST_GRAM = 14, 24
 _WORD_BYTES = 8
@@ -56,9 +57,8 @@ class Cut(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """A band to search, the most ``edits`` and ``segments`` of a partner there, and the line's own, if it has any."""
+    """A width to search, the most ``edits`` and ``segments`` of a partner there, and the line's own, if it has any."""
 
-    band: int
     width: int
     edits: int
     segments: int
@@ -84,8 +84,7 @@ def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut, *, sequels: bool = F
     lengths = defaultdict(list)
     for length in np.unique(lines.lengths).tolist():
         for search in _searches(length, cut):
-            if search.band in cut.bands:
-                lengths[search].append(length)
+            lengths[search].append(length)
     found = [Signed(np.zeros(0, np.uint64), tags[:0], np.zeros(0, bool))]
     for search, alike in lengths.items():
         group = np.flatnonzero((lines.lengths >= alike[0]) & (lines.lengths <= alike[-1]))
@@ -99,20 +98,23 @@ def segment_keys(lines: Folded, tags: np.ndarray, cut: Cut, *, sequels: bool = F
     return Signed(*map(np.concatenate, zip(*found)))
 
 
-def _searches(length: int, cut: Cut) -> Iterator[_Search]:
-    """Each band that can hold a close line that is no shorter."""
+def _searches(length: int, cut: Cut) -> Iterable[_Search]:
+    """One for each width of the bands that can hold a close line that is no shorter."""
 
     def segments(of_length: int, width: int) -> int:
         return of_length * cut.percent // 100 + 1 if cut.width_percent == 100 else of_length // width
 
-    longest = 100 * length // (100 - cut.percent)
+    longest, searches = 100 * length // (100 - cut.percent), {}
     while longest >= length:
         # Both lines of a pair must cut alike, so the width follows from the band alone.
         band = length_band(longest)
-        width = max(1, cut.width_percent * band // (cut.percent * band + 100))
-        own = (segments(length, width), length * cut.percent // 100) if band <= length else ()
-        yield _Search(band, width, longest * cut.percent // 100, segments(longest, width), *own)
+        if band in cut.bands:
+            width = max(1, cut.width_percent * band // (cut.percent * band + 100))
+            partner = searches.get(width, (width, longest * cut.percent // 100, segments(longest, width)))[:3]
+            own = (segments(length, width), length * cut.percent // 100) if band <= length else ()
+            searches[width] = _Search(*partner, *own)
         longest = band - 1
+    return searches.values()
 
 
 def _picks(letters: np.ndarray, gram: int, stride: int) -> np.ndarray:
@@ -154,7 +156,7 @@ def _grams(picks: np.ndarray, starts: np.ndarray, ends: np.ndarray, search: _Sea
 
 
 def _keys(words: np.ndarray, cells: np.ndarray, places: np.ndarray, search: _Search) -> np.ndarray:
-    keys = _mix(np.arange(_CELLS + 1, dtype=np.uint64) + search.band * _CELLS).take(cells)
+    keys = _mix(np.arange(cells.max(initial=0) + 1, dtype=np.uint64) + (search.width << 32)).take(cells)
     for part in range(0, search.gram, _WORD_BYTES):
         letters = words[part:][places]
         letters <<= 8 * max(0, part + _WORD_BYTES - search.gram)
@@ -181,16 +183,16 @@ def _layout(search: _Search) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Some indexed segment is whole with no more edits before it than segments, and no more after it either. In a line
     that is no longer, the edits after it must undo any shift to the right.
     """
-    band, width, edits, segments, own_segments, _ = search
-    # A band spans at most a quarter more than its least length.
-    per_cell = band * 5 // 4 // width // _CELLS + 1
-    first = np.arange(0, segments, per_cell)
-    last = np.minimum(first + per_cell, segments) - 1
+    width, edits, segments, own_segments, _ = search
+    bounds = [0]
+    while bounds[-1] < segments:
+        bounds.append(bounds[-1] + max(1, bounds[-1] // _CELL_GROWTH))
+    first, last = np.array(bounds[:-1]), np.minimum(bounds[1:], segments) - 1
     low = first * width - np.minimum(first, edits)
     sizes = last * width + np.minimum(np.minimum(last, segments - 1 - last), edits // 2) - low + 1
     own = np.arange(own_segments)
-    own = (np.cumsum(sizes) - sizes - low)[own // per_cell] + own * width
-    return np.repeat(first // per_cell, sizes), expand_ranges(low, sizes), own
+    own = (np.cumsum(sizes) - sizes - low)[np.searchsorted(last, own)] + own * width
+    return np.repeat(np.arange(len(sizes)), sizes), expand_ranges(low, sizes), own
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -27,7 +27,6 @@ _FLIPS_PER_EDIT = 2
 
 _INDEXED, _CROWDED, _FLAG_BITS = 1, 2, 2
 _SIGNATURE = np.dtype([("word", "<u4"), ("tag", "<i8")])
-_DIGIT_BITS = 16
 _SIEVE_BITS = 19
 _PER_SHARD = 250_000
 _SHARDS_PER_TASK = 2
@@ -115,11 +114,12 @@ def _from_binary(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
 
 
 def _by_shard(homes: np.ndarray, shards: int) -> np.ndarray:
-    """A stable argsort. NumPy sorts 16-bit numbers by counting, so wider ones are sorted a digit at a time."""
-    order = homes.astype(np.uint16).argsort(kind="stable")
-    for done in range(_DIGIT_BITS, (shards - 1).bit_length(), _DIGIT_BITS):
-        order = order[(homes >> done).astype(np.uint16)[order].argsort(kind="stable")]
-    return order
+    """A stable argsort. Sorting numbers that end in their own index is several times faster than ``argsort``."""
+    bits = len(homes).bit_length()
+    kind = np.uint32 if shards << bits <= 1 << 32 else np.uint64
+    numbered = homes.astype(kind) << bits | np.arange(len(homes), dtype=kind)
+    numbered.sort()
+    return (numbered & (1 << bits) - 1).astype(np.int64)
 
 
 def _maybe_shared(words: np.ndarray) -> np.ndarray:

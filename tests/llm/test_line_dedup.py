@@ -17,10 +17,10 @@ from tallygram.llm.bucket_pairs import CHANGES_PER_EDIT, changes, sketches
 from tallygram.llm.edit_budget import EditJoin
 from tallygram.llm.edit_distance import are_close, within_edits
 from tallygram.llm.line_dedup import deduplicate_lines, remove_repeated_lines
-from tallygram.llm.line_table import HASH_BITS, fold, tagged, with_lines
+from tallygram.llm.line_table import HASH_BITS, fold, store_lines, tagged, with_lines
 from tallygram.llm.segment_keys import Cut, segment_keys
 from tallygram.llm.signatures import Signed, pack
-from tests.builders import edit_distance, frame, misspell, rows_of
+from tests.builders import edit_distance, frame, misspell, physical_plan, rows_of
 from tests.llm.corpus import documents, linked_groups, plain_words, sentence, with_clashing_columns
 
 
@@ -263,3 +263,28 @@ def test_lines_that_share_phrases_by_chance_reach_no_join(spark, monkeypatch):
     found = deduplicate_lines(documents(spark, enumerate(texts))).where("n_removed > 0")
     assert rows_of(found.select("doc_id")) == [(doc_id,) for doc_id in range(2000, 2010)]
     assert joined[0] < len(texts) // 10
+
+
+@pytest.mark.parametrize("length", [500, 1000, 2000, 8000])
+def test_a_long_line_has_few_signatures_whatever_band_its_partners_are_in(length):
+    chance = random.Random(length)
+    lines = ["".join(chance.choices(ascii_lowercase, k=length)) for _ in range(20)]
+    assert len(signed_lines(lines, Cut(5)).keys) < 0.4 * length * len(lines)
+
+
+def test_small_tiles_may_share_a_verifying_task(spark, tmp_path):
+    chance = random.Random(9)
+    seeds = [sentence(chance, 30) for _ in range(50)]
+    lines = [(line,) for seed in seeds for line in (seed, seed + "!")]
+    edges = edit_join.link_lines(store_lines(frame(spark, lines, "line STRING"), str(tmp_path / "lines")))
+    assert len(edges.collect()) == len(seeds)
+    assert "REPARTITION_BY_NUM" not in physical_plan(edges)
+
+
+def test_overlapping_buckets_are_merged_with_one_lookup(spark, monkeypatch):
+    lookups, lookup = [], long_lines.lookup
+    rows = [(key, tag, True) for key in range(10) for tag in range(key, 40)] + [(50, 50, True), (50, 39, False)]
+    monkeypatch.setattr(long_lines, "lookup", lambda *args, **named: lookups.append(args) or lookup(*args, **named))
+    merged = long_lines._merge_overlapping(frame(spark, rows, "key BIGINT, tag BIGINT, indexed BOOLEAN"))
+    assert rows_of(merged) == [*((0, tag, True) for tag in range(40)), (50, 39, False), (50, 50, True)]
+    assert len(lookups) == 1
